@@ -64,6 +64,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def days_between(start: Column, end: Column) -> Column:
+    """The time from one moment to another in days, with fractions."""
+    return seconds_between(start, end).cast("double") / (HOURS_PER_DAY * SECONDS_PER_HOUR)
+
+
 def whole_hours_between(start: Column, end: Column) -> Column:
     """The full hours that pass from one time to a later one."""
     return (end - start).cast("interval hour").cast("bigint")

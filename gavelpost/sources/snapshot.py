@@ -6,15 +6,15 @@ from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.operators.joins import union_all
 from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SNAPSHOT_TABLES, SPECS, SourceError, TableSpec
-from gavelpost.sources.tables import Tables
+from gavelpost.sources.tables import Tables, read_tables
 from gavelpost.storage.files import Location
-from gavelpost.storage.versions import new_version, publish, require_version
+from gavelpost.storage.versions import latest_version, new_version, publish
 
 REPORT_COLUMNS = ("table_name", "row_count", "repeated_rows", "distinct_keys", "rows_with_null")
 
@@ -41,9 +41,10 @@ def land_snapshot(tables: Tables, snapshots: Location) -> DataFrame:
     return report.select(*REPORT_COLUMNS)
 
 
-def latest_snapshot(snapshots: Location) -> Tables:
-    """The tables of the newest complete snapshot."""
-    return Tables(snapshots.spark, require_version(snapshots).path)
+def open_source(spark: SparkSession, folder: str) -> Tables:
+    """The newest complete snapshot in a folder or, if it has none, the tables in the folder."""
+    snapshot = latest_version(Location(spark, folder))
+    return read_tables(spark, snapshot.path if snapshot else folder)
 
 
 def _profile(table: DataFrame, spec: TableSpec) -> DataFrame:
