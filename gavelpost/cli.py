@@ -20,6 +20,7 @@ from gavelpost.session import build_session
 from gavelpost.sources.database import Database
 from gavelpost.sources.schemas import SPECS, SourceError
 from gavelpost.sources.snapshot import open_source
+from gavelpost.storage.scratch import staging_scope
 from gavelpost.streaming.feeds import Feed
 
 RULES = {"current": CURRENT_RULES, "legacy": LEGACY_RULES, "tenant": TENANT_RULES}
@@ -44,14 +45,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = options.action(build_session(options.master), options)
+        with staging_scope():
+            result = options.action(build_session(options.master), options)
+            if options.save:
+                result.write.parquet(options.save)
+            else:
+                result.show(truncate=60)
     except SourceError as error:
         log.error("%s", error)
         return 1
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=60)
     return 0
 
 
@@ -169,4 +171,6 @@ def _add_run_options(parser: argparse.ArgumentParser, required: bool) -> None:
 
 
 def _add_assignments(parser: argparse.ArgumentParser, flag: str, form: str, text: str) -> None:
-    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar=form, help=text)
+    parser.add_argument(
+        flag, type=_assignment, action="append", default=[], metavar=form, help=text
+    )

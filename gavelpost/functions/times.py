@@ -29,6 +29,11 @@ def add_hours(time: Column | str, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), time)
 
 
+def add_minutes(time: Column | str, minutes: Column | int) -> Column:
+    """Shift a time by a number of minutes."""
+    return F.timestamp_add("MINUTE", F.lit(minutes), time)
+
+
 def add_days(time: Column | str, days: int) -> Column:
     """Shift a time by days of 24 hours."""
     return add_hours(time, days * HOURS_PER_DAY)

@@ -17,7 +17,7 @@ SELECT account_id, kind, {NOW}, 72, 'inserted'
 FROM passing ANTI JOIN reminder_state USING (account_id, kind)
 """
 
-# DuckDB gives a repeated wall time its later offset, so the offset of the day before is tried first.
+# DuckDB gives a repeated wall time its later offset, so that of the day before is tried first.
 LAST_RUN_IMPORT_SQL = """
 WITH zoned AS (
     SELECT s.account_id, s.kind, date_trunc('second', s.last_run) AS wall,

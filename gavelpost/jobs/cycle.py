@@ -74,7 +74,7 @@ def decisions_of_run(
             return store.read(AUDIT, kind, run.run_id).select(*DECISION_COLUMNS)
         return plan_decisions(with_stored_cursors(tables, store, kind, run), kind, run)
 
-    return union_all(map(of_kind, kinds))
+    return union_all(side_by_side(tables.spark, [partial(of_kind, kind) for kind in kinds]))
 
 
 def write_audit(attempt: Attempt, decisions: DataFrame, run: Run) -> DataFrame:

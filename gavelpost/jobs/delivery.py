@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.functions.contacts import mailbox
 from gavelpost.functions.money import sum_money
-from gavelpost.functions.times import moment
+from gavelpost.functions.times import add_minutes, moment
 from gavelpost.jobs.cycle import decisions_of_run, write_audit, write_outbox
 from gavelpost.operators.decisions import LOW_PRIORITY, flatten_requests, queued
 from gavelpost.operators.ordered import number_repeating_rows, number_rows
@@ -168,7 +168,7 @@ def outbox_send_schedule(
     turns = number_repeating_rows(messages, ["account_id"], in_account, "turn")
     numbered = number_rows(turns, [], ["turn", "account_id"], "send_no")
     minute = F.floor((F.col("send_no") - 1) / per_minute)
-    send_at = F.timestamp_add("MINUTE", minute, moment(run.now)).alias("send_at")
+    send_at = add_minutes(moment(run.now), minute).alias("send_at")
     schedule = numbered.select(
         "send_no", "account_id", "turn", "kind", "subject_id", "user_id", send_at
     )
@@ -184,7 +184,7 @@ def audience_export(
     mailing service can work through one auction at a time.
     """
     tables = read_tables(spark, source)
-    audience = selection.audience(tables, selection.auctions_due(tables, run))
+    audience = selection.audience(tables, selection.staged_auctions_due(tables, run))
     pairs = audience.select("auction_id", "user_id", "account_id")
     numbered = number_repeating_rows(pairs, [], ["auction_id", "user_id"], "row_no")
     with new_version(output_folder(spark, out) / "audience") as version:

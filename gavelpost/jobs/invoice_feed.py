@@ -69,7 +69,7 @@ def ledger_incremental_refresh(
     touched = latest.select("invoice_id")
     repriced = selection.pending_ledger(tables.replace(invoice=latest.where(~is_delete())))
     fresh = stage(repriced.select(*LEDGER_COLUMNS))
-    ledger.upsert(before + 1, fresh, removed=touched.join(fresh, "invoice_id", "left_anti"))
+    ledger.upsert(before + 1, fresh, removed=touched)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("invoice_id", F.struct("account_id", "balance").alias(name))

@@ -6,6 +6,8 @@ A template is text with ``{{field}}`` placeholders. The fields are ``username``,
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,6 @@ STANDARD_BODIES = {
 }
 
 _ADDRESS = ("run_id", "kind", "template_key", "account_id", "user_id", "invoice_id", "auction_id")
-_PLACEHOLDER = r"\{\{\w+\}\}"
 
 
 def reminder_email_rendering(
@@ -60,53 +61,49 @@ def reminder_email_rendering(
     zones = account_zones(tables.accounts).select("account_id", "zone")
     messages = queued(decisions_of_run(tables, store, run)).join(zones, "account_id", "left")
 
-    subject, body = _by_kind(STANDARD_SUBJECTS), _by_kind(STANDARD_BODIES)
+    fields = _fields()
+    subject, body = _by_kind(STANDARD_SUBJECTS, fields), _by_kind(STANDARD_BODIES, fields)
     if templates is not None:
         keys = ["account_id", "template_key"]
-        messages = messages.join(templates.select(*keys, "subject", "body"), keys, "left")
+        own = [_as_format(F.col(part), fields).alias(part) for part in ("subject", "body")]
+        messages = messages.join(templates.select(*keys, *own), keys, "left")
         subject, body = F.coalesce("subject", subject), F.coalesce("body", body)
 
-    fields = F.col("fields")
-    # A line break in a subject would let a user name add mail headers.
-    one_line_subject = F.translate(fill_template(subject, fields), "\r\n", "  ")
-    emails = (
-        messages.withColumns({"fields": _fields(), "run_id": F.lit(run.run_id)})
-        .withColumns({"subject": one_line_subject, "body": fill_template(body, fields)})
-        .select(*_ADDRESS, "email", "subject", "body")
+    emails = messages.withColumn("run_id", F.lit(run.run_id)).select(
+        *_ADDRESS,
+        "email",
+        # A line break in a subject would let a user name add mail headers.
+        F.regexp_replace(F.printf(subject, *fields.values()), r"\R", " ").alias("subject"),
+        F.printf(body, *fields.values()).alias("body"),
     )
     return publish(emails, store.root / "emails")
 
 
-def fill_template(template: Column, fields: Column) -> Column:
-    """Put the values of a map in for the placeholders that are its keys; others stay as written.
+def _as_format(template: Column, fields: Iterable[str]) -> Column:
+    """Turn a template into a ``printf`` format; unknown placeholders stay as they are written.
 
-    This takes one pass, so a value that looks like a placeholder is not filled in itself.
+    A format is filled in one pass, so a value that looks like a placeholder is left alone.
     """
-    return F.array_join(
-        F.zip_with(
-            F.split(template, _PLACEHOLDER),
-            F.regexp_extract_all(template, F.lit(_PLACEHOLDER), 0),
-            lambda text, name: F.concat_ws("", text, F.coalesce(fields[name], name)),
-        ),
-        "",
-    )
+    slots = {"{{" + name + "}}": f"%{place}$s" for place, name in enumerate(fields, start=1)}
+    for text, replacement in {"%": "%%", **slots}.items():
+        template = F.replace(template, F.lit(text), F.lit(replacement))
+    return template
 
 
-def _fields() -> Column:
+def _fields() -> dict[str, Column]:
     zone = F.coalesce("zone", F.lit(FALLBACK_ZONE))
     deadline = F.convert_timezone(F.lit("UTC"), zone, F.col("anchor")).cast("string")
     subject_id = F.coalesce("invoice_id", "auction_id").cast("string")
-    values = {
+    return {
         "username": F.coalesce(F.nullif("username", F.lit("")), F.lit("bidder")),
         "email": F.col("email"),
         "subject_no": F.coalesce(F.nullif("subject_no", F.lit("")), subject_id),
-        "balance": F.col("balance").cast("string"),
-        "deadline": F.substring_index(deadline, ":", 2),
+        "balance": F.coalesce(F.col("balance").cast("string"), F.lit("")),
+        "deadline": F.coalesce(F.substring_index(deadline, ":", 2), F.lit("")),
         "time_zone": zone,
     }
-    placeholders = F.lit(["{{" + name + "}}" for name in values])
-    return F.map_from_arrays(placeholders, F.array(*(F.nvl(v, F.lit("")) for v in values.values())))
 
 
-def _by_kind(texts: dict[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))[F.col("kind")]
+def _by_kind(templates: Mapping[str, str], fields: Iterable[str]) -> Column:
+    formats = F.array(*(_as_format(F.lit(text), fields) for text in templates.values()))
+    return F.map_from_arrays(F.lit(list(templates)), formats)[F.col("kind")]

@@ -150,7 +150,8 @@ def _classify(
     rows = stage(rows.select(*ids, *design.entities, *design.features, time, "label"))
     train(design, rows.where(F.col(time) < moment(periods.learn_before)), model)
     scored = predict(design, rows.where(F.col(time) >= moment(periods.score_from)), model)
-    report_quality(model, ranking_quality(scored.where(F.col(time) < moment(periods.assess_before))))
+    settled = scored.where(F.col(time) < moment(periods.assess_before))
+    report_quality(model, ranking_quality(settled))
     return scored
 
 

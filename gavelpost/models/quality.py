@@ -44,8 +44,8 @@ def ranking_quality(held_out: DataFrame) -> dict:
         ranked_right += more_positives * (negatives + more_negatives / 2)
         positives += more_positives
         negatives += more_negatives
-    pairs = positives * negatives
-    return {"rows": positives + negatives, "area_under_roc": ranked_right / pairs if pairs else None}
+    area = ranked_right / (positives * negatives) if positives and negatives else None
+    return {"rows": positives + negatives, "area_under_roc": area}
 
 
 def error_quality(held_out: DataFrame, actual: Column, predicted: Column, guess: Column) -> dict:

@@ -86,8 +86,8 @@ def auction_recommendations(
 def _history(tables: Tables, learn_before: datetime) -> DataFrame:
     """The pairs to learn from, with their auction and a ``freshness`` that halves as they age."""
     registered, cutoff = F.col("registered_on"), moment(learn_before)
-    auctions = tables.auction.select(
-        F.col("id").alias("auction_id"), "account_id", "category", is_open(tables.codes).alias("is_open")
+    auctions = tables.auction.withColumn("is_open", is_open(tables.codes)).select(
+        F.col("id").alias("auction_id"), "account_id", "category", "is_open"
     )
     pairs = first_registrations(tables.auction_bidder.where(registered < cutoff))
     freshness = F.pow(0.5, days_between(registered, cutoff) / HALF_LIFE_DAYS)
@@ -115,7 +115,7 @@ def _interests(history: DataFrame) -> DataFrame:
 
 
 def _appeals(candidates: DataFrame) -> DataFrame:
-    """One registration is added to each shelf, so that a dead shelf's best auction has no appeal."""
+    """Each shelf counts one extra registration, so that the best of a dead shelf has no appeal."""
     shelved = _on_shelves(candidates)
     totals = shelved.groupBy("shelf").agg(F.round(F.sum("momentum") + 1, 9).alias("total"))
     appeal = F.col("momentum") / F.col("total")

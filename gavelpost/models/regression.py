@@ -54,7 +54,8 @@ def train(design: Design, examples: DataFrame, folder: Location) -> None:
         for entity in design.entities:
             mean = design.mean(F.col("_score"))
             offset = F.sum(F.col("label") - mean) / (F.sum(design.curvature(mean)) + _OFFSET_PRIOR)
-            scored.groupBy(entity).agg(offset.alias("offset")).write.parquet((version / entity).path)
+            offsets = scored.groupBy(entity).agg(offset.alias("offset"))
+            offsets.write.parquet((version / entity).path)
             scored = _add_offsets(scored, version, entity)
 
 

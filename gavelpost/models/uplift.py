@@ -75,7 +75,7 @@ def _invoices(tables: Tables, run: Run) -> DataFrame:
 
 
 def _daily_risk(invoices: DataFrame, now: datetime) -> DataFrame:
-    """Per cohort and ``day``, the invoices ``issued``, those ``at_risk`` of payment and ``paid``."""
+    """Per cohort and ``day``, the invoices ``issued``, ``at_risk`` of payment and ``paid``."""
     first_day, pay_day, today = map(day_number, ("invoice_date", "paid_on", moment(now)))
     both_ends = F.stack(F.lit(2), first_day, F.lit(False), pay_day, F.lit(True))
     is_payment, day = F.col("is_payment"), F.col("day")

@@ -42,6 +42,7 @@ def scan_in_order(
     scanned = stage(
         rows.repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
         .select(
             "*",
             *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),

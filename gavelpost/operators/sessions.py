@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelpost.functions.times import EPOCH, moment
+from gavelpost.functions.times import EPOCH, add_minutes, moment
 from gavelpost.operators.joins import lookup_join
 
 
@@ -20,9 +20,7 @@ def with_session(rows: DataFrame, key: str, time: str, gap_minutes: int) -> Data
     slotted = rows.withColumn("_slot", F.floor(minutes / gap_minutes))
     slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     in_order = Window.partitionBy(key).orderBy("_slot")
-    carries_on = F.col("first") <= F.timestamp_add(
-        "MINUTE", F.lit(gap_minutes), F.lag("last").over(in_order)
-    )
+    carries_on = F.col("first") <= add_minutes(F.lag("last").over(in_order), gap_minutes)
     start = F.max(F.when(carries_on, None).otherwise(F.col("first"))).over(in_order)
     sessions = slots.select(key, "_slot", start.alias("session_start"))
     return lookup_join(slotted, sessions, [key, "_slot"]).drop("_slot")

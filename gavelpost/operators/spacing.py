@@ -15,71 +15,76 @@ from gavelpost.storage.scratch import stage, stage_and_count
 LARGEST_FOLDED_GROUP = 10_000
 
 
-def spaced_moments(
+def spaced_events(
     events: DataFrame,
     by: Sequence[str],
-    time: str,
+    order: Sequence[str],
     wait_hours: str,
     largest_folded_group: int = LARGEST_FOLDED_GROUP,
 ) -> DataFrame:
-    """The moments at which each group's events are accepted, with the group and its wait.
-
-    A group accepts its first event, and then each that comes at least its wait after the last
-    accepted one; events in between do not restart the wait. The wait is a positive integer, and
-    the columns of ``by``, if any, are ids.
-
-    Every step depends on the one before. Groups with up to ``largest_folded_group`` distinct
-    moments are therefore folded in one go; larger ones are solved with joins and never gathered.
+    """Keep each group's first event, and each that comes a full wait after the last one kept.
+
+    Events in between do not restart the wait, so every step depends on the one before. Groups of
+    up to ``largest_folded_group`` events are therefore folded in one go. Larger ones give the same
+    result through joins, and are never gathered in one place.
+
+    Args:
+        events: The input; copies of a row count once.
+        by: The id columns, if any, that form a group together with the wait.
+        order: The time column, then columns that settle ties.
+        wait_hours: A column with a positive integer.
+        largest_folded_group: The most events that may be held in one array.
     """
-    keys = [*by, wait_hours]
-    moments = events.select(*keys, F.col(time).alias("_at")).distinct()
-    large = moments.groupBy(keys).count().where(F.col("count") > largest_folded_group)
-    if large.isEmpty():
-        return _fold(moments, keys, wait_hours).withColumnRenamed("_at", time)
-    folded = _fold(lookup_join(moments, large, keys, "left_anti"), keys, wait_hours)
-    hopped = _hop(stage(lookup_join(moments, large, keys, "left_semi")), keys, wait_hours)
-    return folded.unionByName(hopped).withColumnRenamed("_at", time)
-
-
-def _fold(moments: DataFrame, keys: list[str], wait_hours: str) -> DataFrame:
-    def accept(accepted: Column, at: Column) -> Column:
-        is_due = at >= add_hours(F.element_at(accepted, -1), F.col(wait_hours))
-        return F.when(is_due, F.array_append(accepted, at)).otherwise(accepted)
-
-    in_order = moments.groupBy(keys).agg(F.sort_array(F.collect_list("_at")).alias("_all"))
-    accepted = F.aggregate("_all", F.slice("_all", 1, 1), accept)
-    return in_order.select(*keys, F.explode(accepted).alias("_at"))
-
-
-def _hop(moments: DataFrame, keys: list[str], wait_hours: str) -> DataFrame:
-    """Follow the hops from each group's first moment, doubling their reach with every pass."""
-    place = [*keys, "_at"]
-    hops = stage(_next_allowed(moments, keys, wait_hours))
-    accepted = stage(moments.groupBy(keys).agg(F.min("_at").alias("_at")))
+    keys, time = [*by, wait_hours], order[0]
+    others = [name for name in events.columns if name not in (*keys, *order)]
+    packed, total = stage_and_count(events.select(*keys, F.struct(*order, *others).alias("event")))
+    large = packed.groupBy(keys).count().where(F.col("count") > largest_folded_group)
+    if total <= largest_folded_group or large.isEmpty():
+        kept = _fold(packed, keys, time)
+    else:
+        folded = _fold(lookup_join(packed, large, keys, "left_anti"), keys, time)
+        kept = folded.unionByName(_hop(lookup_join(packed, large, keys, "left_semi"), keys, time))
+    return kept.select(*keys, "event.*").select(*events.columns)
+
+
+def _fold(events: DataFrame, keys: list[str], time: str) -> DataFrame:
+    def keep_if_due(kept: Column, event: Column) -> Column:
+        is_due = event[time] >= add_hours(F.element_at(kept, -1)[time], F.col(keys[-1]))
+        return F.when(is_due, F.array_append(kept, event)).otherwise(kept)
+
+    in_order = events.groupBy(keys).agg(F.sort_array(F.collect_list("event")).alias("events"))
+    kept = F.aggregate("events", F.slice("events", 1, 1), keep_if_due)
+    return in_order.select(*keys, F.explode(kept).alias("event"))
+
+
+def _hop(events: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Hop from each group's first moment to the next allowed, doubling the reach in every pass."""
+    place = [*keys, "at"]
+    timed = events.withColumn("at", F.col("event")[time])
+    firsts = stage(timed.groupBy(place).agg(F.min("event").alias("event")))
+    hops = _next_allowed(firsts.select(place), keys)
+    kept = stage(firsts.groupBy(keys).agg(F.min("at").alias("at")))
     while True:
-        reached = accepted.join(hops, place).select(*keys, F.col("_next").alias("_at"))
+        reached = kept.join(hops, place).select(*keys, F.col("next").alias("at"))
         reached, any_reached = stage_and_count(reached)
         if not any_reached:
-            return accepted
-        accepted = accepted.unionByName(reached)
-        onward = hops.select(*keys, F.col("_at").alias("_next"), F.col("_next").alias("_after"))
-        doubled = lookup_join(hops, onward, [*keys, "_next"])
-        hops = stage(doubled.select(*place, F.col("_after").alias("_next")))
-
-
-def _next_allowed(moments: DataFrame, keys: list[str], wait_hours: str) -> DataFrame:
-    """For each moment, the group's first one after its wait, found by going back in time."""
-    at = F.col("_at")
-    arrivals = moments.withColumns({"_mark": at, "_wait_over": F.lit(False)})
-    waits = moments.withColumns(
-        {"_mark": add_hours(at, F.col(wait_hours)), "_wait_over": F.lit(True)}
-    )
-    backwards = seconds_between(F.col("_mark"), moment(EPOCH))
+            return firsts.join(kept, place, "left_semi").drop("at")
+        kept = kept.unionByName(reached)
+        onward = hops.select(*keys, F.col("at").alias("next"), F.col("next").alias("after"))
+        doubled = lookup_join(hops, onward, [*keys, "next"])
+        hops = stage(doubled.select(*place, F.col("after").alias("next")))
+
+
+def _next_allowed(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """For each moment, the group's ``next`` one after its wait, found by going back in time."""
+    at, wait_over = F.col("at"), F.col("wait_over")
+    arrivals = moments.withColumns({"mark": at, "wait_over": F.lit(False)})
+    waits = moments.withColumns({"mark": add_hours(at, F.col(keys[-1])), "wait_over": F.lit(True)})
+    backwards = seconds_between(F.col("mark"), moment(EPOCH))
     timeline = scan_in_order(
-        union_all([arrivals, waits]).withColumn("_mark", backwards),
+        union_all([arrivals, waits]).withColumn("mark", backwards),
         by=keys,
-        order=["_mark", "_wait_over"],
-        previous={"_next": F.when(~F.col("_wait_over"), at)},
+        order=["mark", "wait_over"],
+        previous={"next": F.when(~wait_over, at)},
     )
-    hops = timeline.where(F.col("_wait_over") & F.col("_next").isNotNull())
-    return hops.select(*keys, "_at", "_next")
+    return timeline.where(wait_over & F.col("next").isNotNull()).select(*keys, "at", "next")

@@ -1 +1 @@
-"""The operators put together into the lazy plans that decide who gets which reminder."""
+"""The operators put together into the plans that decide who gets which reminder."""

@@ -9,7 +9,7 @@ from gavelpost.domain import PAYMENT, PAYMENT_FREQUENCY
 from gavelpost.functions.times import whole_seconds
 from gavelpost.operators.eligibility import billed_invoices, in_active_account, is_paid, is_pending
 from gavelpost.operators.joins import lookup_join
-from gavelpost.operators.spacing import spaced_moments
+from gavelpost.operators.spacing import spaced_events
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Tables
 from gavelpost.storage.scratch import stage
@@ -55,7 +55,7 @@ def passing_calls(tables: Tables, calls: DataFrame) -> DataFrame:
     accounts = payment_frequencies(tables)
     frequencies = accounts.agg(F.collect_set("frequency")).scalar()
     trials = calls.withColumn("frequencies", frequencies).select(
-        "run_at", F.explode("frequencies").alias("frequency")
+        *calls.columns, F.explode("frequencies").alias("frequency")
     )
-    passed = spaced_moments(stage(trials), [], "run_at", "frequency").join(calls, "run_at")
+    passed = spaced_events(trials, [], ["run_at"], "frequency")
     return lookup_join(accounts, passed, "frequency").select("account_id", "run_id", "run_at")

@@ -1,4 +1,4 @@
-"""The payment, pickup and registration reminders as lazy plans from tables to decisions."""
+"""The payment, pickup and registration reminders as plans from tables to decisions."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def advancing_cursors(tables: Tables, kind: str, run: Run) -> DataFrame:
 def find_candidates(tables: Tables, kind: str, run: Run) -> DataFrame:
     """Everything that calls for a reminder of this kind in this run."""
     if kind == REGISTRATION:
-        due = selection.auctions_due(tables, run)
+        due = selection.staged_auctions_due(tables, run)
         return decisions.auction_candidates(selection.audience(tables, due))
     # The gate goes first, so invoices of resting accounts never reach a shuffle.
     gated = tables.replace(invoice=admitted(tables.invoice, tables, kind, run))

@@ -10,6 +10,7 @@ from gavelpost.functions.times import moment
 from gavelpost.operators import cadence, deadlines, eligibility, fulfilment, ledger
 from gavelpost.operators.joins import lookup_join
 from gavelpost.sources.tables import Tables
+from gavelpost.storage.scratch import stage
 
 
 def pending_ledger(tables: Tables) -> DataFrame:
@@ -86,6 +87,15 @@ def auctions_due(tables: Tables, run: Run) -> DataFrame:
     )
 
 
+def staged_auctions_due(tables: Tables, run: Run) -> DataFrame:
+    """What a message needs of the due auctions, worked out at once.
+
+    Spark cannot guess how few they are. Once it knows, it can broadcast them and spare the
+    registrations, the largest table, a shuffle.
+    """
+    return stage(auctions_due(tables, run).select("auction_id", "account_id", "sale_no", "anchor"))
+
+
 def audience(tables: Tables, auctions: DataFrame) -> DataFrame:
     """The registrations of eligible bidders for the auctions, with contact details."""
     return deadlines.auction_audience(auctions, tables.auction_bidder, tables.users, tables.codes)

@@ -24,7 +24,6 @@ from gavelpost.operators.joins import lookup_join
 from gavelpost.operators.similarity import similar_sets
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
-from gavelpost.storage.scratch import stage
 
 __all__ = [
     "audience_funnel",
@@ -41,8 +40,7 @@ _PAIR = ["auction_id", "user_id"]
 def audience_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """Count, per due auction, the registrations that each rule removes and those left to queue."""
     tables = read_tables(spark, source)
-    auctions = selection.auctions_due(tables, run).select("auction_id", "account_id")
-    due = stage(with_template(auctions, tables.accounts, run.template_key(REGISTRATION)))
+    due = selection.staged_auctions_due(tables, run).select("auction_id", "account_id")
     exit_taken = (
         F.when(~F.col("user_exists"), "unknown_user")
         .when(~eligibility.is_active_user(tables.codes), "inactive_user")
@@ -53,8 +51,9 @@ def audience_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
     copies = F.col("count")
     counts = (
         lookup_join(tables.auction_bidder, due, "auction_id")
-        .groupBy(*_PAIR, "template_off")
+        .groupBy(*_PAIR, "account_id")
         .count()
+        .transform(with_template, tables.accounts, run.template_key(REGISTRATION))
         .transform(eligibility.with_user_state, tables.users)
         .withColumn("exit", exit_taken)
         .groupBy("auction_id")
@@ -64,7 +63,7 @@ def audience_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
             F.sum(F.when(F.col("exit") == QUEUED, copies - 1)).alias("repeat_messages"),
         )
     )
-    return due.select(*auctions.columns).join(counts, "auction_id", "left").fillna(0)
+    return due.join(counts, "auction_id", "left").fillna(0)
 
 
 def late_registrations(spark: SparkSession, source: Source) -> DataFrame:

@@ -47,8 +47,8 @@ REGISTRATION_CONVERSION_SQL = f"""
 WITH invoices AS (
     SELECT *, id NOT IN (
         SELECT invoice_id FROM invoice_item
-        WHERE active
-            AND lot_item_id NOT IN (SELECT lot_item_id FROM auction_lot_item WHERE lot_status_id = 3)
+        WHERE lot_item_id NOT IN (SELECT lot_item_id FROM auction_lot_item WHERE lot_status_id = 3)
+            AND active
     ) AS is_collected
     FROM invoice WHERE invoice_status_id IN (1, 2)
 ), pairs AS (

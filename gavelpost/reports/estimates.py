@@ -82,17 +82,14 @@ def approx_account_overlap(spark: SparkSession, source: Source) -> DataFrame:
         tiled = sketches.select("account_id", "sketch", row, column)
         return tiled.toDF(f"account_{name}", name, *tile).repartition(bands * bands, *tile)
 
-    shared, combined = F.theta_intersection("a", "b"), F.theta_union("a", "b", _SKETCH_BITS)
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    both = F.theta_sketch_estimate("a") + F.theta_sketch_estimate("b")
     return (
         side("a", own_band, any_band)
         .join(side("b", any_band, own_band).hint("merge"), tile)
         .where(F.col("account_a") < F.col("account_b"))
-        .select(
-            "account_a",
-            "account_b",
-            F.theta_sketch_estimate(shared).alias("shared_bidders"),
-            F.theta_sketch_estimate(combined).alias("combined_bidders"),
-        )
+        .withColumns({"shared_bidders": shared, "combined_bidders": both - shared})
+        .select("account_a", "account_b", "shared_bidders", "combined_bidders")
     )
 
 

@@ -16,7 +16,7 @@ from gavelpost.operators.decisions import with_email, with_template
 from gavelpost.operators.joins import lookup_join
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
-from gavelpost.storage.scratch import output_folder
+from gavelpost.storage.scratch import output_folder, stage
 from gavelpost.storage.versions import publish_and_count
 
 __all__ = [
@@ -83,7 +83,8 @@ def upcoming_reminder_load(
     """Project the registration reminders of each coming hour, to plan mail capacity."""
     tables = read_tables(spark, source)
     is_coming = (F.col("lead_hours") > 0) & (F.col("remind_at") > moment(run.now))
-    coming = selection.auction_calendar(tables).where(F.col("is_open") & is_coming)
+    calendar = selection.auction_calendar(tables).where(F.col("is_open") & is_coming)
+    coming = stage(calendar.select("auction_id", "account_id", "remind_at"))
     templated = with_template(coming, tables.accounts, run.template_key(REGISTRATION))
     sending = templated.where(~F.col("template_off")).select("auction_id")
     sizes = with_email(selection.audience(tables, sending)).groupBy("auction_id").count()

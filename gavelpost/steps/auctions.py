@@ -104,5 +104,5 @@ def unflagged_users(spark: SparkSession, source: Source) -> DataFrame:
 def auction_audience(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """The registration job's candidates."""
     tables = read_tables(spark, source)
-    audience = selection.audience(tables, selection.auctions_due(tables, run))
+    audience = selection.audience(tables, selection.staged_auctions_due(tables, run))
     return audience.select("auction_id", "user_id", "registered_on")

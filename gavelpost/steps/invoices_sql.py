@@ -20,7 +20,9 @@ SELECT id, account_id, bidder_id
 FROM invoice WHERE account_id IN (SELECT id FROM accounts WHERE active)
 """
 
-WITH_DISCOUNT_RATE_SQL = f"SELECT invoice_id AS id, account_id, cash_discount, {_RATE} FROM {_PRICED}"
+WITH_DISCOUNT_RATE_SQL = f"""
+SELECT invoice_id AS id, account_id, cash_discount, {_RATE} FROM {_PRICED}
+"""
 
 ROUND_MONEY_SQL = f"SELECT invoice_id, bid_total, premium, tax FROM {_PRICED}"
 

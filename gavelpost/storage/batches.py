@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelpost.operators.changes import latest_by_key, replace_by_key
+from gavelpost.operators.joins import union_all
 from gavelpost.storage.files import Location
 from gavelpost.storage.versions import COMPLETE, VERSION_PATTERN, publish
 
@@ -54,7 +55,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_every = compact_every
         self._copies = AppendTable(folder / "full", schema)
-        self._changes = AppendTable(folder / "changes", f"{schema}, batch bigint, removed boolean")
+        self._changes = AppendTable(folder / "changes", f"{schema}, batch bigint, present boolean")
 
     def last_batch_id(self) -> int | None:
         """The newest batch that the table holds; ``None`` before the first."""
@@ -65,11 +66,11 @@ class KeyedTable:
         self._copies.append(batch_id, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and take out the keys in ``removed``; no key may repeat."""
-        changes = rows.withColumn("removed", F.lit(False))
+        """Take out the keys in ``removed``, then insert or replace ``rows``, one per key."""
+        changes = rows.withColumn("present", F.lit(True))
         if removed is not None:
-            gone = removed.select(*self._keys, F.lit(True).alias("removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+            gone = removed.select(*self._keys, F.lit(False).alias("present"))
+            changes = latest_by_key(union_all([changes, gone]), self._keys, ["present"])
         self._changes.append(batch_id, changes.withColumn("batch", F.lit(batch_id).cast("bigint")))
         _, pending = self._parts(batch_id)
         if len(pending) >= self._compact_every:
@@ -92,9 +93,9 @@ class KeyedTable:
         if len(pending) > 1:
             changes = latest_by_key(changes, self._keys, ["batch"])
         if copy:
-            kept = stored.withColumn("removed", F.lit(False))
+            kept = stored.withColumn("present", F.lit(True))
             changes = replace_by_key(kept, changes.drop("batch"), self._keys)
-        return changes.where(~F.col("removed")).select(columns)
+        return changes.where(F.col("present")).select(columns)
 
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The last full copy up to a batch, if any, and the batches of changes after it."""

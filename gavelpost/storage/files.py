@@ -42,6 +42,11 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete a folder with its contents. Only staged rows are ever removed."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from gavelpost.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors see. Only a local session may go without the setting."""
@@ -36,14 +41,17 @@ def output_folder(spark: SparkSession, out: str | None) -> Location:
     return fresh_folder(spark, "output") if out is None else Location(spark, str(out))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into the shared folder and read them back, in their own session by default.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size.
     """
-    path = fresh_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = reader or rows.sparkSession
+    folder = fresh_folder(spark, "stage")
+    rows.write.parquet(folder.path)
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -52,3 +60,19 @@ def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
     count = F.count("*") if condition is None else F.count_if(condition)
     staged = stage(rows.observe(counter, count.alias("rows")))
     return staged, counter.get["rows"]
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the folders that ``stage`` made during it.
+
+    A lazy result may rest on staged rows, so it has to be written or collected inside the block.
+    """
+    staged: list[Location] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in staged:
+            folder.remove()

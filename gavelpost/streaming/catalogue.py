@@ -23,7 +23,7 @@ def stream_first_lot_close(
     spark: SparkSession, source: Source, out: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each open timed auction's first and last lot close, and when to remind its bidders."""
-    job = StreamJob(spark, source, out, feed, "first_lot_close")
+    job = StreamJob(spark, source, out, feed, "first_lot_close", stateful=True)
     codes = job.tables.codes
     table = KeyedTable(job.folder / "table", CLOSE_SCHEMA, ["auction_id"])
     auctions = open_auctions(selection.scheduled_auctions(job.tables), codes)

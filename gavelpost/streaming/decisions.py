@@ -53,7 +53,7 @@ def stream_pickup_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Queue one pickup reminder per paid invoice, when its first line on a waiting lot arrives."""
-    job = StreamJob(spark, source, out, feed, "pickup_stream")
+    job = StreamJob(spark, source, out, feed, "pickup_stream", stateful=True)
     waiting = stage(selection.waiting_lots(job.tables).select("lot_item_id"))
     lines = fulfilment.lines_on_lots(job.read("invoice_item"), waiting)
     paid = selection.paid_invoices(job.tables)
@@ -75,7 +75,7 @@ def stream_registration_decisions(
 ) -> DataFrame:
     """Remind bidders as they register for an auction that is due at the run's clock."""
     job = StreamJob(spark, source, out, feed, "registration_stream")
-    due = stage(selection.auctions_due(job.tables, run))
+    due = selection.staged_auctions_due(job.tables, run)
 
     def candidates(registrations: DataFrame) -> DataFrame:
         arrived = job.tables.replace(auction_bidder=registrations)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpost.functions.times import moment
 from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Source, read_tables
-from gavelpost.storage.scratch import output_folder
+from gavelpost.storage.scratch import output_folder, stage, staging_scope
 from gavelpost.storage.versions import latest_version, new_version
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No row is ever too late for these jobs, so their state has no watermark and must live on disk.
 _STATE_SETTINGS = {
@@ -48,16 +49,27 @@ class Feed:
 
 
 class StreamJob:
-    """One streaming job with its static tables and its own folder below the output folder."""
+    """One streaming job with its static tables and its own folder below the output folder.
+
+    A job is ``stateful`` if its stream aggregates or joins in Spark's state store.
+    """
 
     def __init__(
-        self, spark: SparkSession, source: Source, out: str | None, feed: Feed, name: str
+        self,
+        spark: SparkSession,
+        source: Source,
+        out: str | None,
+        feed: Feed,
+        name: str,
+        stateful: bool = False,
     ) -> None:
         self.tables = read_tables(spark, source)
         self.out = output_folder(spark, out)
         self.folder = self.out / name
         self._spark = spark
         self._feed = feed
+        self._stateful = stateful
+        self._stream_session = _stream_session(spark, feed) if stateful else spark
 
     def read(self, table: str) -> DataFrame:
         """A table's arriving rows, as a stream with the declared schema."""
@@ -65,7 +77,7 @@ class StreamJob:
             path, files = f"{self._feed.folder}/{table}", self._feed.files_per_batch
         else:
             path, files = self._replay(table)
-        reader = self._spark.readStream.schema(SPECS[table].ddl)
+        reader = self._stream_session.readStream.schema(SPECS[table].ddl)
         # Files that are moved in keep their old modification time, and must not be skipped for it.
         return reader.options(maxFilesPerTrigger=files, maxFileAge="36500d").parquet(path)
 
@@ -76,18 +88,25 @@ class StreamJob:
 
         After a stop the last batch may come again, with the same number and rows.
         """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with staging_scope():
+                # State is saved by reading the batch in full, once. Staging does that, and brings
+                # the rows back to a session in which adaptive execution can split busy keys.
+                handle(stage(batch, self._spark) if self._stateful else batch, batch_id)
+
         every = self._feed.every
-        writer = (
+        query = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(handle)
+            .foreachBatch(on_batch)
+            .start()
         )
-        partitions = self._feed.state_partitions or self._spark.sparkContext.defaultParallelism
-        # A query copies the session's settings as it starts.
-        with _settings(self._spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-            query = writer.start()
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _replay(self, table: str) -> tuple[str, int]:
         """A folder that holds the table, and how many of its files make a batch.
@@ -106,6 +125,19 @@ class StreamJob:
         return copy.path, math.ceil(len(copy.find("*.parquet")) / batches)
 
 
+def time_range(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
+    """The earliest and latest time in a batch as literals; null if it has none.
+
+    A filter on them reaches the Parquet reader, so stored rows that a batch cannot affect are
+    skipped, and its cost follows how late its rows are rather than how long the job has run.
+    """
+    earliest, latest = (
+        moment(bound) if bound else F.lit(None).cast("timestamp_ntz")
+        for bound in rows.agg(F.min(time), F.max(time)).first()
+    )
+    return earliest, latest
+
+
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of a stream once, in the batch that first brings it; needs output mode 'update'.
 
@@ -117,16 +149,11 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.agg(is_new.alias("_new")).where(F.col("_new")).drop("_new")
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _stream_session(spark: SparkSession, feed: Feed) -> SparkSession:
+    """A copy of the caller's session, with the settings for state unless it has its own."""
+    session = spark.newSession()
+    partitions = feed.state_partitions or spark.sparkContext.defaultParallelism
+    for key, value in {**_STATE_SETTINGS, **spark.conf.getAll, _PARTITIONS: partitions}.items():
+        if key in _STATE_SETTINGS or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

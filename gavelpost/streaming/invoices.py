@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpost.functions.times import add_hours
 from gavelpost.operators.changes import CHANGE_ORDER, is_delete
 from gavelpost.operators.joins import lookup_join
 from gavelpost.operators.ledger import PRICING_INPUTS, price_invoices
-from gavelpost.operators.spacing import spaced_moments
+from gavelpost.operators.spacing import spaced_events
 from gavelpost.plans import selection
 from gavelpost.plans.payment_history import payment_frequencies
 from gavelpost.sources.tables import Source
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob
+from gavelpost.streaming.feeds import Feed, StreamJob, time_range
 
 __all__ = ["stream_invoice_balances", "stream_reminder_cooldown"]
 
@@ -38,7 +39,7 @@ def stream_invoice_balances(
 
     A deleted invoice keeps a row, so that an older change that arrives later cannot revive it.
     """
-    job = StreamJob(spark, source, out, feed, "invoice_balances")
+    job = StreamJob(spark, source, out, feed, "invoice_balances", stateful=True)
     balances = KeyedTable(job.folder / "table", BALANCE_SCHEMA, ["invoice_id"])
     owner = (*_CUSTOMER, "invoice_status_id")
     amounts = (F.when(~is_delete(), F.col(name)).alias(name) for name in PRICING_INPUTS)
@@ -66,44 +67,37 @@ def stream_reminder_cooldown(
     """
     job = StreamJob(spark, source, out, feed, "reminder_cooldown")
     seen = AppendTable(job.folder / "triggers", TRIGGER_SCHEMA)
-    accepted = KeyedTable(job.folder / "table", TRIGGER_SCHEMA, [*_CUSTOMER, "change_id"])
+    accepted = KeyedTable(job.folder / "table", TRIGGER_SCHEMA, [*_CUSTOMER, "changed_on"])
     frequencies = payment_frequencies(job.tables)
+    changed_on = F.col("changed_on")
 
     def replay(changes: DataFrame, batch_id: int) -> None:
         owing = selection.debts(job.tables.replace(invoice=changes.where(~is_delete())))
         seen.append(batch_id, owing.join(frequencies, "account_id", "left_semi").select(_TRIGGER))
-        touched = seen.read([batch_id]).groupBy(_CUSTOMER).agg(F.min("changed_on").alias("since"))
-        before = accepted.read(as_of=batch_id - 1, within=touched.select(_CUSTOMER))
-        restarts = stage(_restart_points(touched, before))
+        arrived = seen.read([batch_id]).join(frequencies, "account_id")
+        horizon, _ = time_range(arrived, add_hours(changed_on, -F.col("frequency")))
+        before = accepted.read(as_of=batch_id - 1).where(changed_on >= horizon)
+        restarts = stage(_restart_points(arrived, before))
 
         def from_restart(triggers: DataFrame) -> DataFrame:
-            joined = lookup_join(triggers, restarts, _CUSTOMER)
-            return joined.where(F.col("changed_on") >= F.col("restart")).select(_TRIGGER)
+            joined = lookup_join(triggers.where(changed_on >= horizon), restarts, _CUSTOMER)
+            return joined.where(changed_on >= F.col("restart")).drop("restart")
 
-        now = stage(_accept(from_restart(seen.read()).join(frequencies, "account_id")))
-        accepted.upsert(batch_id, now, from_restart(before).join(now, "change_id", "left_anti"))
+        triggers = from_restart(seen.read()).join(frequencies, "account_id")
+        replayed = spaced_events(triggers, _CUSTOMER, CHANGE_ORDER, "frequency")
+        accepted.upsert(batch_id, replayed.select(_TRIGGER), removed=from_restart(before))
 
     job.run(job.read("invoice_change"), replay)
     return accepted.read()
 
 
-def _restart_points(touched: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per bidder, the last acceptance before ``since``, which still stands, or else ``since``."""
+def _restart_points(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per bidder with a new trigger, the last acceptance before the first of them, or that one."""
     standing = F.when(F.col("changed_on") < F.col("since"), F.col("changed_on"))
     return (
-        touched.join(accepted, _CUSTOMER, "left")
+        arrived.groupBy(_CUSTOMER)
+        .agg(F.min("changed_on").alias("since"))
+        .join(accepted, _CUSTOMER, "left")
         .groupBy(_CUSTOMER)
         .agg(F.coalesce(F.max(standing), F.min("since")).alias("restart"))
     )
-
-
-def _accept(triggers: DataFrame) -> DataFrame:
-    """The triggers that their ``frequency`` lets through; of simultaneous ones, the first logged."""
-    moments = spaced_moments(triggers, _CUSTOMER, "changed_on", "frequency")
-    slot = [*_CUSTOMER, "changed_on"]
-    return (
-        lookup_join(triggers, moments, slot, "left_semi")
-        .groupBy(slot)
-        .agg(F.min(F.struct("change_id", "invoice_id", "balance")).alias("first"))
-        .select(*slot, "first.*")
-    )

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.functions.times import add_days, hour_start, whole_hours_between
+from gavelpost.functions.times import add_days, add_minutes, hour_start, whole_hours_between
 from gavelpost.operators.decisions import has_email
 from gavelpost.operators.eligibility import billed_invoices, eligible_bidders
 from gavelpost.operators.joins import lookup_join, union_all
@@ -18,7 +18,7 @@ from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Source
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals
+from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals, time_range
 
 __all__ = [
     "stream_registration_dedup",
@@ -27,16 +27,21 @@ __all__ = [
     "stream_registration_invoice_match",
 ]
 
+REGISTRATION_SCHEMA = SPECS["auction_bidder"].ddl
 PAIR_SCHEMA = "auction_id bigint, user_id bigint, account_id bigint"
 HOUR_SCHEMA = """
     account_id bigint, hour_start timestamp_ntz, registrations bigint, eligible bigint,
     reachable bigint
 """
-SET_ASIDE_SCHEMA = f"{SPECS['auction_bidder'].ddl}, reason string"
+SET_ASIDE_SCHEMA = f"{REGISTRATION_SCHEMA}, reason string"
 BURST_SCHEMA = """
     user_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, registrations bigint,
     auctions bigint
 """
+PURCHASE_SCHEMA = """
+    invoice_id bigint, auction_id bigint, user_id bigint, account_id bigint,
+    invoice_date timestamp_ntz
+"""
 MATCH_SCHEMA = """
     invoice_id bigint, registered_on timestamp_ntz, auction_id bigint, user_id bigint,
     account_id bigint, hours_between bigint
@@ -49,7 +54,7 @@ def stream_registration_dedup(
     spark: SparkSession, source: Source, out: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Pass each pair of auction and user on once, however much later it is repeated."""
-    job = StreamJob(spark, source, out, feed, "clean_registrations")
+    job = StreamJob(spark, source, out, feed, "clean_registrations", stateful=True)
     clean = AppendTable(job.folder / "table", PAIR_SCHEMA)
     owners = selection.auction_owners(job.tables)
 
@@ -94,9 +99,9 @@ def stream_hourly_registrations(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = lookup_join(batch, owners, "auction_id", "left").withColumn("reason", reason)
-        placed, unplaced = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
-        writes = [partial(add_to_hours, placed, batch_id), partial(set_aside.append, batch_id, unplaced)]
-        side_by_side(spark, writes)
+        count = partial(add_to_hours, rows.where(F.isnull("reason")), batch_id)
+        keep_apart = partial(set_aside.append, batch_id, rows.where(F.isnotnull("reason")))
+        side_by_side(spark, [count, keep_apart])
 
     job.run(job.read("auction_bidder"), handle)
     return hours.read()
@@ -109,36 +114,49 @@ def stream_registration_bursts(
     feed: Feed = Feed(),
     gap_minutes: int = 30,
 ) -> DataFrame:
-    """Group each bidder's registrations into sittings, which a longer gap than this separates.
+    """Group each bidder's registrations into sittings, which a gap of over ``gap_minutes`` ends.
 
-    A batch merges its rows with the stored bursts of its bidders, and rewrites just those that
-    gained a row; a late row may fuse two. Their distinct auctions are counted again from a log
-    of when each pair was seen, because such counts cannot be added up.
+    A late row may lengthen a stored burst or fuse two. So a batch regroups the registrations of
+    each of its bidders, from the first burst that it could touch, and replaces those bursts.
     """
     job = StreamJob(spark, source, out, feed, "registration_bursts")
-    bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "first_at"])
-    seen = AppendTable(job.folder / "seen", SPECS["auction_bidder"].ddl)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, batch.where(F.isnotnull("registered_on")))
-        users = seen.read([batch_id]).select("user_id").distinct()
-        history = lookup_join(seen.read(), users, "user_id", "left_semi")
-        current = stage(
-            with_session(history, "user_id", "registered_on", gap_minutes)
-            .groupBy("user_id", F.col("session_start").alias("first_at"))
-            .agg(
-                F.max("registered_on").alias("last_at"),
-                F.count("*").alias("registrations"),
-                F.count_distinct("auction_id").alias("auctions"),
-            )
-        )
-        before = bursts.read(as_of=batch_id - 1, within=users)
-        bursts.upsert(batch_id, current, before.join(current, ["user_id", "first_at"], "left_anti"))
-
-    job.run(job.read("auction_bidder"), merge)
+    bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "first_at", "last_at"])
+    seen = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA)
+    registered, restart = F.col("registered_on"), F.col("restart")
+
+    def regroup(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch_id, batch.where(registered.isNotNull()))
+        arrived = seen.read([batch_id])
+        earliest, _ = time_range(arrived, registered)
+        touched = arrived.groupBy("user_id").agg(F.min(registered).alias("restart"))
+        stored = bursts.read(as_of=batch_id - 1)
+        recent = stored.where(F.col("last_at") >= add_minutes(earliest, -gap_minutes))
+        is_near = F.col("last_at") >= add_minutes(restart, -gap_minutes)
+        reopened = stage(lookup_join(recent, touched, "user_id").where(is_near))
+
+        restarts = reopened.groupBy("user_id").agg(F.min("first_at").alias("restart"))
+        horizon, _ = time_range(reopened, "first_at")
+        older = seen.read(range(batch_id)).where(registered >= horizon)
+        regrouped = lookup_join(older, restarts, "user_id").where(registered >= restart)
+        rows = arrived.unionByName(regrouped.drop("restart"))
+        bursts.upsert(batch_id, _bursts(rows, gap_minutes), removed=reopened)
+
+    job.run(job.read("auction_bidder"), regroup)
     return bursts.read()
 
 
+def _bursts(registrations: DataFrame, gap_minutes: int) -> DataFrame:
+    return (
+        with_session(registrations, "user_id", "registered_on", gap_minutes)
+        .groupBy("user_id", F.col("session_start").alias("first_at"))
+        .agg(
+            F.max("registered_on").alias("last_at"),
+            F.count("*").alias("registrations"),
+            F.count_distinct("auction_id").alias("auctions"),
+        )
+    )
+
+
 def stream_registration_invoice_match(
     spark: SparkSession,
     source: Source,
@@ -148,20 +166,46 @@ def stream_registration_invoice_match(
 ) -> DataFrame:
     """Match arriving invoices to the registrations, in the days before, that led to them.
 
-    Either side may come first. Exact copies of a registration match once.
+    Either side may come first, by any length of time, and exact copies of a registration match
+    once. Without a watermark Spark's own stream-stream join would keep both tables in its state
+    store for ever, so they are kept as Parquet and each batch reads only the days it can match.
     """
     job = StreamJob(spark, source, out, feed, "registration_invoice_matches")
+    registrations = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA)
+    purchases = AppendTable(job.folder / "purchases", PURCHASE_SCHEMA)
     matches = AppendTable(job.folder / "table", MATCH_SCHEMA)
     registered, invoiced = F.col("registered_on"), F.col("invoice_date")
-    registrations = job.read("auction_bidder").where(registered.isNotNull()).dropDuplicates()
-    invoices = billed_invoices(job.read("invoice"), job.tables.codes).select(
+    registration_feed = job.read("auction_bidder")
+    purchase_feed = billed_invoices(job.read("invoice"), job.tables.codes).select(
         "invoice_id", "auction_id", F.col("bidder_id").alias("user_id"), "account_id", invoiced
     )
-    matched = (
-        registrations.join(invoices, _PAIR)
-        .where(registered.between(add_days(invoiced, -within_days), invoiced))
-        .withColumn("hours_between", whole_hours_between(registered, invoiced))
-        .drop(invoiced)
-    )
-    job.run(matched, lambda batch, batch_id: matches.append(batch_id, batch))
+
+    def match(some_registrations: DataFrame, some_purchases: DataFrame) -> DataFrame:
+        return (
+            lookup_join(some_registrations, some_purchases, _PAIR)
+            .where(registered.between(add_days(invoiced, -within_days), invoiced))
+            .withColumn("hours_between", whole_hours_between(registered, invoiced))
+            .drop("invoice_date")
+        )
+
+    def with_new_registrations(batch: DataFrame, batch_id: int) -> DataFrame:
+        first, last = time_range(batch, registered)
+        known = registrations.read(range(batch_id)).where(registered.between(first, last))
+        arrived = batch.select(known.columns).dropna().distinct()
+        registrations.append(batch_id, arrived.join(known, known.columns, "left_anti"))
+        in_reach = purchases.read().where(invoiced.between(first, add_days(last, within_days)))
+        return match(registrations.read([batch_id]), in_reach)
+
+    def with_older_registrations(batch_id: int) -> DataFrame:
+        arrived = purchases.read([batch_id])
+        first, last = time_range(arrived, invoiced)
+        older = registrations.read(range(batch_id))
+        return match(older.where(registered.between(add_days(first, -within_days), last)), arrived)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        purchases.append(batch_id, batch.select(purchase_feed.columns).dropna())
+        found = [with_new_registrations(batch, batch_id), with_older_registrations(batch_id)]
+        matches.append(batch_id, union_all(found))
+
+    job.run(union_all([registration_feed, purchase_feed]), handle)
     return matches.read()

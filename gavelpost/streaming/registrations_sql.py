@@ -22,7 +22,8 @@ WITH gaps AS (
     FROM auction_bidder WHERE registered_on IS NOT NULL
     WINDOW in_order AS (PARTITION BY user_id ORDER BY registered_on)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY registered_on) AS burst
+    SELECT *,
+        count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY registered_on) AS burst
     FROM gaps
 )
 SELECT user_id, min(registered_on) AS first_at, max(registered_on) AS last_at,
