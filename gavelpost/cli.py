@@ -41,6 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.run = _run(options)
         except ValueError as error:
             parser.error(str(error))
+    if options.command == "query":
+        known = inspect.signature(all_queries()[options.name]).parameters
+        if unknown := [name for name, _ in options.set + options.table if name not in known]:
+            parser.error(f"{options.name} has no parameters {unknown}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -16,7 +16,7 @@ from gavelpost.functions.money import sum_money
 from gavelpost.functions.times import calendar_days_between, moment
 from gavelpost.operators.eligibility import billed_invoices, is_pending
 from gavelpost.sources.tables import Source, Tables, read_tables
-from gavelpost.storage.scratch import output_folder, stage_and_count
+from gavelpost.storage.scratch import output_folder, stage
 from gavelpost.storage.versions import new_version
 
 __all__ = ["bidder_segments"]
@@ -36,8 +36,9 @@ def bidder_segments(
     K-means runs on the standardised logarithms of those traits. The scaling and the centres are
     saved as a Spark ML pipeline model in ``bidder_segments``.
     """
-    profiles, bidders = stage_and_count(_profiles(read_tables(spark, source), now))
-    if not bidders:
+    profiles = stage(_profiles(read_tables(spark, source), now))
+    # Spark's k-means fails on fewer than two different points.
+    if not any(profiles.agg(*(F.min(trait) < F.max(trait) for trait in TRAITS)).first()):
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(F.array(*map(F.log1p, TRAITS))))
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)

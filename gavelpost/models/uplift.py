@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, PAYMENT, QUEUED, Run
@@ -118,9 +118,9 @@ def _exposure(daily: DataFrame, reminder_days: DataFrame) -> DataFrame:
         .agg(
             F.sum("issued").alias("invoices"),
             F.sum("at_risk").cast("double").alias("days"),
-            F.sum("paid").alias("paid"),
+            F.sum("paid").alias("payments"),
             F.sum(is_on * F.col("at_risk")).alias("days_on"),
-            F.sum(is_on * F.col("paid")).alias("paid_on"),
+            F.sum(is_on * F.col("paid")).alias("payments_on"),
         )
     )
 
@@ -131,11 +131,14 @@ def _uplifts(cohorts: DataFrame) -> DataFrame:
     Days are only compared within a cohort, and the differences pooled with Mantel-Haenszel
     weights, so it does not matter that some accounts are paid faster than others.
     """
-    days, days_on = F.col("days"), F.col("days_on")
-    rate, weight = F.col("paid") / days, days_on * (days - days_on) / days
+    days_on, days_off = F.col("days_on"), F.col("days") - F.col("days_on")
+    rate_on = F.try_divide("payments_on", days_on)
+    rate_off = F.try_divide(F.col("payments") - F.col("payments_on"), days_off)
+    variance = _variance(rate_on, days_on) + _variance(rate_off, days_off)
+    weight = days_on * days_off / F.col("days")
     differences = cohorts.groupBy("segment", "frequency", "reached").agg(
-        F.try_divide(F.sum(F.col("paid_on") - days_on * rate), F.sum(weight)).alias("difference"),
-        F.try_divide(F.sum(weight * rate * (1 - rate)), F.sum(weight) ** 2).alias("variance"),
+        F.try_divide(F.sum(weight * (rate_on - rate_off)), F.sum(weight)).alias("difference"),
+        F.try_divide(F.sum(weight**2 * variance), F.sum(weight) ** 2).alias("variance"),
     )
     of_reached = F.max(F.when(F.col("reached"), F.col("difference")))
     of_others = F.coalesce(F.max(F.when(~F.col("reached"), F.col("difference"))), F.lit(0.0))
@@ -145,11 +148,15 @@ def _uplifts(cohorts: DataFrame) -> DataFrame:
     )
 
 
+def _variance(rate: Column, trials: Column) -> Column:
+    return F.try_divide(rate * (1 - rate), trials)
+
+
 def _recommend(cohorts: DataFrame, uplifts: DataFrame, message_cost_days: float) -> DataFrame:
     sure_uplift = F.greatest(F.col("uplift") - _CAUTION * F.col("uplift_error"), F.lit(0.0))
     prompted = F.when(F.col("reached"), sure_uplift * F.col("days_on")).otherwise(0)
     # Half a payment is added, so that a segment that has never paid has a finite wait.
-    unprompted = F.greatest(F.sum(F.col("paid") - prompted), F.lit(0.0)) + 0.5
+    unprompted = F.greatest(F.sum(F.col("payments") - prompted), F.lit(0.0)) + 0.5
     segments = (
         cohorts.join(uplifts, ["segment", "frequency"])
         .groupBy("account_id", "segment", F.col("frequency").alias("frequency_hours"))

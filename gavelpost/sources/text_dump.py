@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gavelpost.storage.scratch import stage
 
@@ -74,8 +75,14 @@ def read_dump(
 
 
 def _parse(text: Column, data_type: str) -> Column:
-    value = _unescape(text) if data_type == "string" else text.try_cast(data_type)
-    return F.when(text != NULL_MARKER, value)
+    """The value of a field; null for the null marker and for what does not fit the type."""
+    if data_type == "string":
+        return F.when(text != NULL_MARKER, _unescape(text))
+    if data_type.startswith("decimal"):
+        scale = DataType.fromDDL(data_type).scale
+        would_lose_digits = text.rlike(rf"\.\d{{{scale}}}0*[1-9]")
+        return F.when(~would_lose_digits, text.try_cast(data_type))
+    return F.when(text != NULL_MARKER, text.try_cast(data_type))
 
 
 def _escape(text: Column) -> Column:

@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from functools import cache
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -131,6 +133,14 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def statement_of(query):
+    """The constant ``<NAME>_SQL`` in the ``_sql`` module beside a query, if there is one."""
+    module = f"{query.__module__}_sql"
+    if find_spec(module):
+        return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None)
+    return None
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over a folder of tables and return an Arrow table."""
     with duckdb.connect() as connection:

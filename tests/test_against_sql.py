@@ -1,27 +1,14 @@
 """Every query that has a statement in SQL gives the same rows as that statement."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gavelpost.catalog import all_queries
 from tests.messy_tables import messy_rows
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, statement_of, write_tables
 
-QUERIES = all_queries()
-
-
-def statement_of(name):
-    """The constant ``<NAME>_SQL`` in the ``_sql`` module beside a query, if there is one."""
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-    return None
-
-
-STATED = [name for name in QUERIES if statement_of(name)]
+QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
@@ -49,7 +36,7 @@ def results(request, spark, spread_spark, sample_data, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(results, name):
     folder, futures = results
-    assert_same_rows(futures[name].result(), run_sql(statement_of(name), folder))
+    assert_same_rows(futures[name].result(), run_sql(statement_of(QUERIES[name]), folder))
