@@ -19,8 +19,6 @@ TEMPLATE_DISABLED = "template_disabled"
 PAYMENT_FREQUENCY = "payment_frequency_hours"
 PICKUP_FREQUENCY = "pickup_frequency_hours"
 
-FALLBACK_ZONE = "UTC"
-
 
 @dataclass(frozen=True)
 class Codes:

@@ -46,7 +46,8 @@ def last_run_import(spark: SparkSession, source: Source, out: str | None = None)
     imported = cadence.import_last_runs(tables.reminder_state, zones)
     stored = publish(imported, folder / "reminder_state")
 
-    unknown = zones.where(~F.col("zone").eqNullSafe(F.col("time_zone"))).drop("zone")
+    named = tables.accounts.select(F.col("id").alias("account_id"), "time_zone")
+    unknown = named.join(zones, "account_id", "left_anti")
     if count := publish_and_count(unknown, folder / "unknown_zones"):
         log.warning("%d accounts have no known time zone and were read as UTC", count)
     return stored.select(

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, FALLBACK_ZONE, PAYMENT, PICKUP, REGISTRATION, Run
+from gavelpost.domain import DEFAULT_RUN, PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.jobs.cycle import decisions_of_run
+from gavelpost.operators.cadence import with_zone
 from gavelpost.operators.decisions import queued
 from gavelpost.sources.tables import Source, read_tables
 from gavelpost.sources.zones import account_zones
@@ -58,8 +59,8 @@ def reminder_email_rendering(
     Times are given in the account's zone.
     """
     tables, store = read_tables(spark, source), RunStore(spark, out)
-    zones = account_zones(tables.accounts).select("account_id", "zone")
-    messages = queued(decisions_of_run(tables, store, run)).join(zones, "account_id", "left")
+    decisions = queued(decisions_of_run(tables, store, run))
+    messages = with_zone(decisions, account_zones(tables.accounts))
 
     fields = _fields()
     subject, body = _by_kind(STANDARD_SUBJECTS, fields), _by_kind(STANDARD_BODIES, fields)
@@ -91,8 +92,7 @@ def _as_format(template: Column, fields: Iterable[str]) -> Column:
 
 
 def _fields() -> dict[str, Column]:
-    zone = F.coalesce("zone", F.lit(FALLBACK_ZONE))
-    deadline = F.convert_timezone(F.lit("UTC"), zone, F.col("anchor")).cast("string")
+    deadline = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), F.col("anchor")).cast("string")
     subject_id = F.coalesce("invoice_id", "auction_id").cast("string")
     return {
         "username": F.coalesce(F.nullif("username", F.lit("")), F.lit("bidder")),
@@ -100,7 +100,7 @@ def _fields() -> dict[str, Column]:
         "subject_no": F.coalesce(F.nullif("subject_no", F.lit("")), subject_id),
         "balance": F.coalesce(F.col("balance").cast("string"), F.lit("")),
         "deadline": F.coalesce(F.substring_index(deadline, ":", 2), F.lit("")),
-        "time_zone": zone,
+        "time_zone": F.col("time_zone"),
     }
 
 

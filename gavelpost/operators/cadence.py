@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpost.domain import FALLBACK_ZONE, PAYMENT_FREQUENCY, PICKUP_FREQUENCY, REGISTRATION, Run
+from gavelpost.domain import PAYMENT_FREQUENCY, PICKUP_FREQUENCY, REGISTRATION, Run
 from gavelpost.functions.times import add_hours, moment, whole_seconds
 from gavelpost.operators.eligibility import account_ids
 
@@ -120,16 +120,17 @@ def advance_last_run(state: DataFrame, passed: DataFrame, run: Run) -> DataFrame
     )
 
 
+def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the account's ``time_zone`` and ``zone_id``, or UTC if ``zones`` has none for it."""
+    return rows.join(zones, "account_id", "left").fillna("UTC", ["time_zone", "zone_id"])
+
+
 def import_last_runs(state: DataFrame, zones: DataFrame) -> DataFrame:
-    """Convert last runs from the wall clock of their account's ``zone`` to whole seconds of UTC.
+    """Convert last runs from the wall clock of their account's zone to whole seconds of UTC.
 
-    Adds the ``source_zone`` used, which is UTC for an unknown account. A time that a clock change
-    skips or repeats takes the offset from before the change.
+    Adds the ``source_zone`` used. A time that a clock change skips or repeats takes the offset
+    from before the change.
     """
-    utc = F.convert_timezone(F.col("source_zone"), F.lit("UTC"), whole_seconds(F.col("last_run")))
-    return (
-        state.join(zones.select("account_id", "zone"), "account_id", "left")
-        .withColumn("source_zone", F.coalesce("zone", F.lit(FALLBACK_ZONE)))
-        .withColumn("last_run", utc)
-        .drop("zone")
-    )
+    utc = F.convert_timezone(F.col("zone_id"), F.lit("UTC"), whole_seconds(F.col("last_run")))
+    converted = with_zone(state, zones).withColumn("last_run", utc)
+    return converted.withColumnRenamed("time_zone", "source_zone").drop("zone_id")

@@ -12,7 +12,7 @@ from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.storage.scratch import stage, stage_and_count
 
-LARGEST_FOLDED_GROUP = 10_000
+LARGEST_FOLDED_GROUP = 100_000
 
 
 def spaced_events(

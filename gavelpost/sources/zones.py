@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import FALLBACK_ZONE
-
-# Java's copy of the IANA database adds the SystemV zones, and knows these three only as aliases.
+# Java's copy of the IANA database adds the SystemV zones and lacks these names, given here with
+# the zones that they stand for.
 _JAVA_ONLY_PREFIX = "SystemV/"
-_ALIASED_ZONES = ("EST", "HST", "MST")
-
-
-def known_zones(spark: SparkSession) -> list[str]:
-    """The names in the IANA time zone database that Spark can convert with."""
+_MISSING_FROM_JAVA = {
+    "EST": "-05:00",
+    "GMT+0": "UTC",
+    "GMT-0": "UTC",
+    "HST": "-10:00",
+    "MST": "-07:00",
+    "ROC": "Asia/Taipei",
+}
+
+
+def known_zones(spark: SparkSession) -> dict[str, str]:
+    """The names in the IANA time zone database, each with the id that Spark knows it by."""
     jvm = spark._jvm
     available = jvm.java.lang.String.join(" ", jvm.java.time.ZoneId.getAvailableZoneIds()).split()
-    return sorted(
-        name for name in {*available, *_ALIASED_ZONES} if not name.startswith(_JAVA_ONLY_PREFIX)
-    )
+    own = {name: name for name in sorted(available) if not name.startswith(_JAVA_ONLY_PREFIX)}
+    return _MISSING_FROM_JAVA | own
 
 
 def account_zones(accounts: DataFrame) -> DataFrame:
-    """Each ``account_id`` with its stored ``time_zone`` and the ``zone`` to use for it.
-
-    That is the stored one if it is exactly a known name, and otherwise UTC.
-    """
+    """The accounts whose ``time_zone`` is exactly a known name, with its ``zone_id``."""
     # One literal instead of hundreds keeps the plan quick to build.
-    names = F.split(F.lit(" ".join(known_zones(accounts.sparkSession))), " ")
-    stored = F.col("time_zone")
-    zone = F.when(F.array_contains(names, stored), stored).otherwise(FALLBACK_ZONE)
-    return accounts.select(F.col("id").alias("account_id"), stored, zone.alias("zone"))
+    pairs = ",".join(f"{name}={zone}" for name, zone in known_zones(accounts.sparkSession).items())
+    zone_id = F.str_to_map(F.lit(pairs), F.lit(","), F.lit("="))[F.col("time_zone")]
+    zones = accounts.select(F.col("id").alias("account_id"), "time_zone", zone_id.alias("zone_id"))
+    return zones.dropna()

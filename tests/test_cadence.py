@@ -98,7 +98,7 @@ def test_import_converts_local_cursors_once(spark, out):
         ("America/New_York", "2023-03-12 02:30:00", "2023-03-12 07:30:00"),
         ("America/New_York", "2023-11-05 01:30:00", "2023-11-05 05:30:00"),
         ("Asia/Kolkata", "2024-01-15 05:30:00", "2024-01-15 00:00:00"),
-        ("EST", "2024-07-15 07:00:00", "2024-07-15 12:00:00"),
+        ("ROC", "2024-07-15 20:00:00", "2024-07-15 12:00:00"),
         ("PST", "2024-01-15 07:00:00", "2024-01-15 07:00:00"),
         ("+02:00", "2024-01-15 07:00:00", "2024-01-15 07:00:00"),
         (None, "1969-12-31 23:59:59.500", "1969-12-31 23:59:59"),

@@ -181,7 +181,7 @@ def test_uplift_finds_the_bidders_whom_reminders_move(spark):
         for day in range(issued, 0):
             is_reminder_day = day % every_days[account_id] == 0
             pays = chance.random() < 0.04 + lift * is_reminder_day
-            if account_id == 2 and bidder_id <= one_time_buyers:
+            if account_id == 1:
                 trials[lift, is_reminder_day].append(pays)
             if pays:
                 return row | {"invoice_status_id": 2, "paid_on": days(day + 0.5)}
@@ -199,6 +199,7 @@ def test_uplift_finds_the_bidders_whom_reminders_move(spark):
     )
     found = {(row.account_id, row.segment): row for row in reminder_uplift(spark, tables).collect()}
     moved, unmoved = found[2, "one_time"], found[3, "regular"]
+    # The second account is advised from what the first one's frequency did to such buyers.
     reached, unreached = (np.mean(trials[n, True]) - np.mean(trials[n, False]) for n in (0.2, 0))
     assert moved.uplift == pytest.approx(reached - unreached)
     assert abs(moved.uplift - 0.2) < 3 * moved.uplift_error < 0.04
