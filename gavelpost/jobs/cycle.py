@@ -129,7 +129,7 @@ def _report_cursor_errors(attempt: Attempt, tables: Tables) -> None:
     counter = Observation()
     errors = cadence.cursor_errors(tables.reminder_state)
     attempt.write(CURSOR_ERRORS, errors.observe(counter, F.count("*").alias("accounts")))
-    log_cursor_errors(counter.get["accounts"], (attempt.store.root / CURSOR_ERRORS.name).path)
+    log_cursor_errors(counter.get["accounts"], attempt.folder(CURSOR_ERRORS).path)
 
 
 def _advance_cursors(attempt: Attempt, tables: Tables, run: Run) -> int:

@@ -22,13 +22,14 @@ ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _BACKSLASH = "\\"
 
 
-def write_dump(table: DataFrame, path: str) -> None:
-    """Write a table as text, one file per partition."""
+def write_dump(table: DataFrame, path: str, min_files: int = 4) -> None:
+    """Write a table as text: one file per partition, but several even if it has only one."""
     texts = [
         (_escape(F.col(name)) if kind == "string" else F.col(name).cast("string")).alias(name)
         for name, kind in table.dtypes
     ]
-    table.select(texts).write.csv(
+    rows_per_file = max(1, table.count() // min_files)
+    table.select(texts).write.option("maxRecordsPerFile", rows_per_file).csv(
         path,
         sep=SEPARATOR,
         header=True,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from gavelpost.operators.changes import latest_by_key, replace_by_key
 from gavelpost.operators.joins import union_all
-from gavelpost.storage.files import Location
-from gavelpost.storage.versions import COMPLETE, VERSION_PATTERN, publish
+from gavelpost.storage.files import Location, read_folders
 
 
 class AppendTable:
-    """Rows that are only ever added, in one folder per batch."""
+    """Rows that are only ever added, in one folder per batch.
+
+    A folder counts once an empty file of the same name is in ``commits``.
+    """
 
     def __init__(self, folder: Location, schema: str) -> None:
         self._folder = folder
+        self._commits = folder / "commits"
         self._schema = schema
 
     def batch_ids(self) -> list[int]:
@@ -26,19 +30,19 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch unless it is already there."""
-        if batch_id not in self._complete():
-            publish(rows, self._folder / f"{batch_id:012d}")
+        if not self._commits.count(f"{batch_id:012d}-*"):
+            name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet((self._folder / name).path)
+            (self._commits / name).create()
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         complete = self._complete()
-        wanted = complete if batch_ids is None else batch_ids
-        reader = self._folder.spark.read.schema(self._schema)
-        return reader.parquet(*(complete[batch_id].path for batch_id in wanted))
+        wanted = [complete[batch_id] for batch_id in (complete if batch_ids is None else batch_ids)]
+        return read_folders(self._folder.spark, wanted, self._schema)
 
     def _complete(self) -> dict[int, Location]:
-        markers = self._folder.find(f"[0-9]*/{VERSION_PATTERN}/{COMPLETE}")
-        return {int(batch): self._folder / batch / version for batch, version, _ in markers}
+        return {int(name.split("-")[0]): self._folder / name for (name,) in self._commits.find("*")}
 
 
 class KeyedTable:

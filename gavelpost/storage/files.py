@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -19,10 +22,13 @@ class Location:
 
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The sorted matches of a glob below this folder, each as the names along its path."""
-        file_system, path = (self / pattern)._resolve()
         depth = pattern.count("/") + 1
-        matches = file_system.globStatus(path) or []
-        return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        paths = (match.getPath().toString() for match in self._glob(pattern))
+        return sorted(tuple(path.split("/")[-depth:]) for path in paths)
+
+    def count(self, pattern: str) -> int:
+        """How many matches a glob has below this folder."""
+        return len(self._glob(pattern))
 
     def create(self, text: str = "") -> None:
         """Write a new small file; an existing one is an error."""
@@ -47,6 +53,19 @@ class Location:
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
-    def _resolve(self):
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or []
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[Location], schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows in any number of folders. Spark drops the joins that follow if there are none."""
+    if not folders:
+        return spark.range(0).limit(0).to(StructType.fromDDL(schema))
+    return spark.read.load([folder.path for folder in folders], file_format, schema)

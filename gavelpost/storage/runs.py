@@ -1,9 +1,9 @@
 """What reminder runs leave behind: outbox, audit log, cursors and counters.
 
 An attempt writes each of its tables to ``<table>/kind=<kind>/run=<run id>/attempt=<name>`` and
-then creates one empty file at the same path under ``commits``. Readers see committed attempts
-only, so a run's messages and its moved cursors appear together or not at all. Of several
-committed attempts at one run, the last that wrote a table holds that table's rows.
+then creates the empty file ``commits/kind=<kind>/<name>,<run id>,<table>,<table>...``. Readers go
+by those files alone, so a run's messages and its moved cursors appear together or not at all. Of
+several committed attempts at one run, the last that wrote a table holds that table's rows.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
+from itertools import takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelpost.storage.files import Location
+from gavelpost.storage.files import Location, read_folders
 from gavelpost.storage.scratch import output_folder
 
 _COMMITS = "commits"
@@ -31,6 +32,14 @@ class RunTable:
     schema: str
     file_format: str = "parquet"
 
+    def folder(self, root: Location, kind: str, run_id: str, attempt: str) -> Location:
+        """Where one attempt's rows lie."""
+        return root / self.name / f"kind={kind}" / f"run={_escape(run_id)}" / f"attempt={attempt}"
+
+    def read(self, spark: SparkSession, *folders: Location) -> DataFrame:
+        """The rows in some of those folders."""
+        return read_folders(spark, folders, self.schema, self.file_format)
+
 
 OUTBOX = RunTable(
     "outbox",
@@ -89,12 +98,6 @@ class OverlappingRunError(RuntimeError):
     """Another run of the same kind committed while this attempt was under way."""
 
 
-def _run_folder(kind: str | None, run_id: str | None) -> str:
-    """The path of a kind and run below a table, with a wildcard for either that is not given."""
-    kind_name, run_name = ("*" if name is None else quote(name, safe="") for name in (kind, run_id))
-    return f"kind={kind_name}/run={run_name}"
-
-
 class RunStore:
     """The outputs of all runs under one root folder. Each kind has one writer at a time."""
 
@@ -104,81 +107,79 @@ class RunStore:
 
     def begin(self, kind: str, run_id: str) -> Attempt:
         """Start an attempt. Nothing that it writes is visible before its commit."""
-        return Attempt(self, kind, run_id, self.commit_count(kind), uuid.uuid4().hex[:12])
-
-    def commit_count(self, kind: str) -> int:
-        """How many attempts of a kind have been committed."""
-        return len((self.root / _COMMITS).find(f"{_run_folder(kind, None)}/attempt=*"))
+        return Attempt(self.root, kind, run_id)
 
     def holds(self, table: RunTable, kind: str, run_id: str) -> bool:
         """Whether a run has committed this table."""
-        return bool(self._folders(table, kind, run_id))
+        return bool(self._visible(table, kind, run_id))
 
     def read(
         self, table: RunTable, kind: str | None = None, run_id: str | None = None
     ) -> DataFrame:
         """The committed rows of a table, for all kinds and runs unless one is named."""
-        return self._load(table, list(self._folders(table, kind, run_id).values()))
+        return table.read(self.spark, *self._visible(table, kind, run_id).values())
 
     def read_record(self, table: RunTable, kind: str, run_id: str) -> dict | None:
         """The single row that a run stored with ``Attempt.write_record``, if it committed."""
-        folder = self._folders(table, kind, run_id).get(_run_folder(kind, run_id))
+        folder = self._visible(table, kind, run_id).get((kind, run_id))
         return json.loads((folder / _RECORD_FILE).read_text()) if folder else None
 
     def read_before(self, table: RunTable, kind: str, run_id: str) -> DataFrame | None:
         """The table as the run before this one left it; a run yet to commit comes last."""
-        previous = None
-        for run, folder in self._folders(table, kind, None).items():
-            if run == _run_folder(kind, run_id):
-                break
-            previous = folder
-        return self._load(table, [previous]) if previous else None
-
-    def _folders(
-        self, table: RunTable, kind: str | None, run_id: str | None
-    ) -> dict[str, Location]:
-        """The visible folder of each matching run, in the order in which they first committed."""
-        pattern = f"{_run_folder(kind, run_id)}/attempt=*"
-        committed = set((self.root / _COMMITS).find(pattern))
-        written = (self.root / table.name).find(pattern)
-        attempts = sorted(committed.intersection(written), key=lambda names: names[-1])
-        return {
-            "/".join(names[:-1]): self.root / table.name / "/".join(names) for names in attempts
-        }
+        visible = self._visible(table, kind, None)
+        earlier = list(takewhile(lambda run: run != (kind, run_id), visible))
+        return table.read(self.spark, visible[earlier[-1]]) if earlier else None
 
-    def _load(self, table: RunTable, folders: list[Location]) -> DataFrame:
-        reader = self.spark.read.schema(table.schema).format(table.file_format)
-        return reader.load([folder.path for folder in folders])
+    def _visible(
+        self, table: RunTable, kind: str | None, run_id: str | None
+    ) -> dict[tuple[str, str], Location]:
+        """The table's folder for each matching kind and run, in the order of first commits."""
+        pattern = f"kind={kind or '*'}/*,{_escape(run_id) if run_id else '*'},*"
+        folders = {}
+        for kind_folder, marker in (self.root / _COMMITS).find(pattern):
+            attempt, escaped_run_id, *written = marker.split(",")
+            run = kind_folder.removeprefix("kind="), unquote(escaped_run_id)
+            if table.name in written:
+                folders[run] = table.folder(self.root, *run, attempt)
+        return folders
 
 
-@dataclass(frozen=True)
 class Attempt:
     """One try at writing the outputs of a kind and run."""
 
-    store: RunStore
-    kind: str
-    run_id: str
-    earlier_commits: int
-    token: str
+    def __init__(self, root: Location, kind: str, run_id: str) -> None:
+        self.kind = kind
+        self.run_id = run_id
+        self._root = root
+        self._commits = root / _COMMITS / f"kind={kind}"
+        self._earlier_commits = self._commits.count("*")
+        self._name = f"{self._earlier_commits + 1:09d}-{uuid.uuid4().hex[:12]}"
+        self._written: set[str] = set()
+
+    def folder(self, table: RunTable) -> Location:
+        """Where this attempt's part of a table lies."""
+        return table.folder(self._root, self.kind, self.run_id, self._name)
 
     def write(self, table: RunTable, rows: DataFrame) -> DataFrame:
         """Write this attempt's part of a table and return it as read back."""
-        path = self._location(table.name).path
-        rows.write.format(table.file_format).save(path)
-        return self.store.spark.read.schema(table.schema).format(table.file_format).load(path)
+        rows.write.save(self.folder(table).path, table.file_format)
+        self._written.add(table.name)
+        return table.read(self._root.spark, self.folder(table))
 
     def write_record(self, table: RunTable, record: Mapping[str, object]) -> None:
         """Write this attempt's part of a JSON table that has one row per kind and run."""
-        (self._location(table.name) / _RECORD_FILE).create(json.dumps(record) + "\n")
+        (self.folder(table) / _RECORD_FILE).create(json.dumps(record) + "\n")
+        self._written.add(table.name)
 
     def commit(self) -> None:
         """Make everything that this attempt wrote visible at once."""
-        if self.store.commit_count(self.kind) != self.earlier_commits:
+        if self._commits.count("*") != self._earlier_commits:
             raise OverlappingRunError(
                 f"{self.kind} run {self.run_id} was overtaken by another run; start it again"
             )
-        self._location(_COMMITS).create()
+        marker = ",".join([self._name, _escape(self.run_id), *sorted(self._written)])
+        (self._commits / marker).create()
+
 
-    def _location(self, table_name: str) -> Location:
-        attempt = f"attempt={self.earlier_commits + 1:09d}-{self.token}"
-        return self.store.root / table_name / _run_folder(self.kind, self.run_id) / attempt
+def _escape(run_id: str) -> str:
+    return quote(run_id, safe="")

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpost.session import is_local
 from gavelpost.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gavelpost-"))
         path = context.getCheckpointDir()

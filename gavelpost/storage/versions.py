@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 from gavelpost.storage.files import Location
 
-COMPLETE = "_COMPLETE"
-VERSION_PATTERN = "v[0-9]*"
+_COMPLETE = "_COMPLETE"
+_VERSION_PATTERN = "v[0-9]*"
 
 
 @contextmanager
 def new_version(table: Location) -> Iterator[Location]:
     """Give the folder of the next version, and mark it complete if the block succeeds."""
-    taken = [int(name[1:]) for (name,) in table.find(VERSION_PATTERN)]
+    taken = [int(name[1:]) for (name,) in table.find(_VERSION_PATTERN)]
     version = table / f"v{max(taken, default=0) + 1:06d}"
     yield version
-    (version / COMPLETE).create()
+    (version / _COMPLETE).create()
 
 
 def latest_version(table: Location) -> Location | None:
     """The folder of the newest complete version, if there is one."""
-    complete = table.find(f"{VERSION_PATTERN}/{COMPLETE}")
+    complete = table.find(f"{_VERSION_PATTERN}/{_COMPLETE}")
     return table / complete[-1][0] if complete else None
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.functions.times import moment
+from gavelpost.session import is_local
 from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Source, read_tables
+from gavelpost.storage.files import Location
 from gavelpost.storage.scratch import output_folder, stage, staging_scope
 from gavelpost.storage.versions import latest_version, new_version
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No row is ever too late for these jobs, so their state has no watermark and must live on disk.
 _STATE_SETTINGS = {
@@ -38,7 +39,8 @@ class Feed:
         replay_batches: Into how many batches a replayed table is cut.
         every: A trigger interval such as '1 minute' keeps the job running. Without it the job
             works off what has arrived and returns, and the next call resumes from there.
-        state_partitions: Into how many parts the state is split, for good; by default one per core.
+        state_partitions: Into how many parts the state is split, for good. By default the
+            session's shuffle partitions, or one per core on a single machine.
     """
 
     folder: str | None = None
@@ -114,15 +116,17 @@ class StreamJob:
         A table with enough files is streamed where it lies; any other is copied in parts, once.
         """
         rows, batches = self.tables[table], self._feed.replay_batches
-        if self.tables.is_stored(table) and (files := len(rows.inputFiles())) >= batches:
-            return self.tables.path(table), math.ceil(files / batches)
+        if self.tables.is_stored(table):
+            stored = Location(self._spark, self.tables.path(table))
+            if (files := stored.count("*.parquet")) >= batches:
+                return stored.path, math.ceil(files / batches)
         copies = self.folder / "replay" / table
         copy = latest_version(copies)
         if copy is None:
             with new_version(copies) as copy:
                 per_file = max(1, math.ceil(rows.count() / batches))
                 rows.write.option("maxRecordsPerFile", per_file).parquet(copy.path)
-        return copy.path, math.ceil(len(copy.find("*.parquet")) / batches)
+        return copy.path, math.ceil(copy.count("*.parquet") / batches)
 
 
 def time_range(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
@@ -152,8 +156,10 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _stream_session(spark: SparkSession, feed: Feed) -> SparkSession:
     """A copy of the caller's session, with the settings for state unless it has its own."""
     session = spark.newSession()
-    partitions = feed.state_partitions or spark.sparkContext.defaultParallelism
-    for key, value in {**_STATE_SETTINGS, **spark.conf.getAll, _PARTITIONS: partitions}.items():
+    for key, value in {**_STATE_SETTINGS, **spark.conf.getAll}.items():
         if key in _STATE_SETTINGS or session.conf.isModifiable(key):
             session.conf.set(key, value)
+    if feed.state_partitions or is_local(spark):
+        partitions = feed.state_partitions or spark.sparkContext.defaultParallelism
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
