@@ -7,13 +7,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelpost.catalog import all_queries, summary
-from gavelpost.domain import CURRENT_RULES, DEFAULT_RUN, KINDS, LEGACY_RULES, TENANT_RULES, Run
+from gavelpost.domain import CURRENT_RULES, KINDS, LEGACY_RULES, TENANT_RULES, Run
 from gavelpost.jobs.ingest import import_database, load_dump
 from gavelpost.jobs.reminders import reminder_cycle
 from gavelpost.session import build_session
@@ -92,7 +92,7 @@ def _load_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(options: argparse.Namespace) -> Run:
     return Run(
-        options.run_id,
+        f"{options.now:%Y%m%dT%H%M%S}" if options.run_id is None else options.run_id,
         options.now,
         rules=RULES[options.rules],
         script_interval_hours=options.interval,
@@ -154,12 +154,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_run_options(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument("--source", required=True, help="folder of Parquet tables, or of snapshots")
-    parser.add_argument("--run-id", required=required, default=DEFAULT_RUN.run_id)
+    parser.add_argument("--run-id", required=required, help="a retry repeats it, with its clock")
     parser.add_argument(
         "--now",
         required=required,
         type=datetime.fromisoformat,
-        default=DEFAULT_RUN.now,
+        default=datetime.now(timezone.utc),
         help="the clock in ISO format; UTC unless it has an offset",
     )
     parser.add_argument("--rules", choices=RULES, default="current")
@@ -167,7 +167,7 @@ def _add_run_options(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument(
         "--interval",
         type=int,
-        default=DEFAULT_RUN.script_interval_hours,
+        default=Run.script_interval_hours,
         help="hours between calls, for accounts without a cursor",
     )
     _add_assignments(parser, "--template", "KIND=KEY", "another template for a kind")

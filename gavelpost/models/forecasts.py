@@ -8,11 +8,12 @@ No feature of a scored row depends on the outcome of any scored row.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpost.domain import DEFAULT_CLOCK
 from gavelpost.functions.times import add_days, days_between, moment
 from gavelpost.models.quality import error_quality, ranking_quality, report_quality
 from gavelpost.models.regression import LINEAR, LOGISTIC, Design, predict, train
@@ -30,18 +31,33 @@ __all__ = [
     "purchase_propensity",
 ]
 
+SCORED_MONTHS = 3
+PAYMENT_TERM_DAYS = 30
+TIME_TO_SETTLE = timedelta(days=PAYMENT_TERM_DAYS)
+
 
 @dataclass(frozen=True)
 class Periods:
     """Which rows teach a model, which it scores, and which of those are old enough to test it."""
 
-    learn_before: datetime = datetime(2023, 10, 1)
-    score_from: datetime = datetime(2023, 10, 1)
-    assess_before: datetime = datetime(2023, 12, 16)
+    learn_before: datetime
+    score_from: datetime
+    assess_before: datetime
+
+    @classmethod
+    def ending(cls, now: datetime, scored_months: int, waiting_months: int = 0) -> Periods:
+        """Score the current month and ``scored_months`` before it, and learn from what is older.
+
+        ``waiting_months`` leaves a gap between the two, for outcomes that take time to show.
+        """
+
+        def month_start(months_ago: int) -> datetime:
+            year, month = divmod(now.year * 12 + now.month - 1 - months_ago, 12)
+            return datetime(year, month + 1, 1)
 
+        learn_before = month_start(scored_months + waiting_months)
+        return cls(learn_before, month_start(scored_months), now - TIME_TO_SETTLE)
 
-# Lateness shows only when the payment term is over, so learning stops a term before scoring starts.
-LATENESS_PERIODS = Periods(learn_before=datetime(2023, 9, 1))
 
 _CUSTOMER = ("account_id", "bidder_id")
 _AMOUNT_FEATURES = ("log_bid", "no_bid")
@@ -55,13 +71,15 @@ PURCHASE = Design(LOGISTIC, ("log_listings", "log_bidders"), ("account_id", "use
 def late_payment_risk(
     spark: SparkSession,
     source: Source,
+    now: datetime = DEFAULT_CLOCK,
     out: str | None = None,
-    periods: Periods = LATENESS_PERIODS,
-    term_days: int = 30,
+    scored_months: int = SCORED_MONTHS,
 ) -> DataFrame:
     """Estimate the probability that each new invoice is not paid within the payment term."""
     tables = read_tables(spark, source)
-    on_time = is_paid(tables.codes) & (F.col("paid_on") <= add_days("invoice_date", term_days))
+    periods = Periods.ending(now, scored_months, waiting_months=1)
+    due = add_days("invoice_date", PAYMENT_TERM_DAYS)
+    on_time = is_paid(tables.codes) & (F.col("paid_on") <= due)
     invoices = _invoices(tables).withColumn("label", _as_number(~on_time.eqNullSafe(True)))
     model = output_folder(spark, out) / "late_payment_risk"
     scored = _classify(LATENESS, invoices, ["invoice_id"], "invoice_date", periods, model)
@@ -69,14 +87,19 @@ def late_payment_risk(
 
 
 def days_to_pay_estimate(
-    spark: SparkSession, source: Source, out: str | None = None, periods: Periods = Periods()
+    spark: SparkSession,
+    source: Source,
+    now: datetime = DEFAULT_CLOCK,
+    out: str | None = None,
+    scored_months: int = SCORED_MONTHS,
 ) -> DataFrame:
     """Estimate the days that each new invoice will take to be paid.
 
     The model learns the logarithm of the delay, so it aims at the typical delay and a few very
     late payments do not drag it up.
     """
-    tables, model = read_tables(spark, source), output_folder(spark, out) / "days_to_pay_estimate"
+    tables, periods = read_tables(spark, source), Periods.ending(now, scored_months)
+    model = output_folder(spark, out) / "days_to_pay_estimate"
     days, delay = days_between(F.col("invoice_date"), F.col("paid_on")), F.col("delay")
     invoices = _invoices(tables).withColumn(
         "delay", F.when(is_paid(tables.codes) & (days >= 0), days)
@@ -93,10 +116,14 @@ def days_to_pay_estimate(
 
 
 def uncollected_lot_risk(
-    spark: SparkSession, source: Source, out: str | None = None, periods: Periods = Periods()
+    spark: SparkSession,
+    source: Source,
+    now: datetime = DEFAULT_CLOCK,
+    out: str | None = None,
+    scored_months: int = SCORED_MONTHS,
 ) -> DataFrame:
     """Estimate the probability that each newly paid invoice leaves a lot uncollected."""
-    tables = read_tables(spark, source)
+    tables, periods = read_tables(spark, source), Periods.ending(now, scored_months)
     lines = active_rows(tables.invoice_item).groupBy("invoice_id").count()
     left = uncollected_invoice_ids(tables.invoice_item, tables.auction_lot_item, tables.codes)
     invoices = (
@@ -119,10 +146,15 @@ def uncollected_lot_risk(
 
 
 def purchase_propensity(
-    spark: SparkSession, source: Source, out: str | None = None, periods: Periods = Periods()
+    spark: SparkSession,
+    source: Source,
+    now: datetime = DEFAULT_CLOCK,
+    out: str | None = None,
+    scored_months: int = SCORED_MONTHS,
 ) -> DataFrame:
     """Estimate the probability that each bidder registered for a new auction buys in it."""
-    tables, pair = read_tables(spark, source), ["auction_id", "user_id"]
+    tables, periods = read_tables(spark, source), Periods.ending(now, scored_months)
+    pair = ["auction_id", "user_id"]
     pairs = tables.auction_bidder.select(pair).distinct()
     bidders = pairs.groupBy("auction_id").agg(F.count("*").alias("bidders"))
     listings = tables.auction_lot_item.groupBy("auction_id").agg(F.count("*").alias("listings"))

@@ -11,12 +11,13 @@ first ten they have not yet joined on each of their shelves, and nothing else ne
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gavelpost.domain import DEFAULT_CLOCK
 from gavelpost.functions.times import days_between, moment
 from gavelpost.models.quality import report_quality
 from gavelpost.operators.deadlines import first_registrations
@@ -40,16 +41,18 @@ _PAGE_SIZE = 16
 def auction_recommendations(
     spark: SparkSession,
     source: Source,
+    now: datetime = DEFAULT_CLOCK,
     out: str | None = None,
-    learn_before: datetime = datetime(2024, 1, 8),
+    held_out_days: int = 7,
     places: int = 10,
 ) -> DataFrame:
     """Suggest to each bidder the best open auctions that they have not registered for.
 
-    Model and suggestions are stored under ``auction_recommendations``. Later registrations serve
-    to count the hits, beside those of suggesting the most popular auctions to everyone.
+    Model and suggestions are stored under ``auction_recommendations``. The registrations of the
+    last ``held_out_days`` are not learnt from. They serve to count the hits, beside those of
+    suggesting the most popular auctions to everyone.
     """
-    tables = read_tables(spark, source)
+    tables, learn_before = read_tables(spark, source), now - timedelta(days=held_out_days)
     folder = output_folder(spark, out) / "auction_recommendations"
     history = stage(_history(tables, learn_before))
     candidates = (

@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelpost.functions.times import EPOCH, add_minutes, moment
 from gavelpost.operators.joins import lookup_join
 
 
-def with_session(rows: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
-    """Add ``session_start``, the time of the first row of each row's session.
+def sessions(rows: DataFrame, key: str, time: str, subject: str, gap_minutes: int) -> DataFrame:
+    """Group each key's rows into sessions, which end after more than ``gap_minutes`` of silence.
 
-    A key's next session starts after more than ``gap_minutes`` without a row. Time is cut into
-    slots of that length, within which no session can end. Only the slots are put in order, and a
-    key has no more of those than the calendar does, however many rows it has.
+    Returns the key, ``first_at``, ``last_at``, and the numbers of ``rows`` and of distinct
+    ``subjects``. None of the three input columns may be null.
+
+    Time is cut into slots as long as the gap, within which no session can end. Only the slots are
+    put in order, and a key has no more of those than the calendar, however many rows it has.
     """
-    minutes = (F.col(time) - moment(EPOCH)).cast("interval minute").cast("bigint")
-    slotted = rows.withColumn("_slot", F.floor(minutes / gap_minutes))
-    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    carries_on = F.col("first") <= add_minutes(F.lag("last").over(in_order), gap_minutes)
-    start = F.max(F.when(carries_on, None).otherwise(F.col("first"))).over(in_order)
-    sessions = slots.select(key, "_slot", start.alias("session_start"))
-    return lookup_join(slotted, sessions, [key, "_slot"]).drop("_slot")
+
+    def slot_of(at: Column) -> Column:
+        return F.floor((at - moment(EPOCH)).cast("interval minute").cast("bigint") / gap_minutes)
+
+    first_at, last_at = F.col("first_at"), F.col("last_at")
+    slotted = rows.withColumn("slot", slot_of(F.col(time)))
+    slots = slotted.groupBy(key, "slot").agg(
+        F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("rows")
+    )
+    in_order = Window.partitionBy(key).orderBy("slot")
+    carries_on = first_at <= add_minutes(F.lag(last_at).over(in_order), gap_minutes)
+    session_start = F.max(F.when(carries_on, None).otherwise(first_at)).over(in_order)
+    spans = (
+        slots.withColumn("first_at", session_start)
+        .groupBy(key, first_at)
+        .agg(F.max(last_at).alias("last_at"), F.sum("rows").alias("rows"))
+    )
+
+    # Distinct counts do not add up, so a session of several rows has to look at them again.
+    is_single = F.col("rows") == 1
+    its_slots = F.explode(F.sequence(slot_of(first_at), slot_of(last_at)))
+    recounted = (
+        lookup_join(slotted, spans.where(~is_single).withColumn("slot", its_slots), [key, "slot"])
+        .groupBy(spans.columns)
+        .agg(F.count_distinct(subject).alias("subjects"))
+    )
+    return recounted.unionByName(spans.where(is_single).withColumn("subjects", F.lit(1)))

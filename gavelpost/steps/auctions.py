@@ -22,6 +22,7 @@ __all__ = [
     "active_users",
     "unflagged_users",
     "auction_audience",
+    "audience_by_auction",
 ]
 
 _WINDOW = ("auction_id", "account_id", "anchor", "window_start", "window_end")
@@ -106,3 +107,8 @@ def auction_audience(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN
     tables = read_tables(spark, source)
     audience = selection.audience(tables, selection.staged_auctions_due(tables, run))
     return audience.select("auction_id", "user_id", "registered_on")
+
+
+def audience_by_auction(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The registration job's candidates in order of auction and user, for reading through."""
+    return auction_audience(spark, source, run).orderBy("auction_id", "user_id")

@@ -42,3 +42,5 @@ ACTIVE_USERS_SQL = "SELECT * FROM users WHERE user_status_id = 1"
 UNFLAGGED_USERS_SQL = "SELECT * FROM users WHERE flag NOT IN (1, 2)"
 
 AUCTION_AUDIENCE_SQL = f"SELECT auction_id, user_id, registered_on FROM {AUDIENCE}"
+
+AUDIENCE_BY_AUCTION_SQL = f"{AUCTION_AUDIENCE_SQL} ORDER BY auction_id, user_id"

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelpost.operators import eligibility, ledger
+from gavelpost.operators import changes, eligibility, ledger
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
 
 __all__ = [
+    "replace_by_key",
     "invoices_with_status",
     "with_active_bidder",
     "in_active_account",
@@ -27,6 +28,14 @@ __all__ = [
 _OWNER = ("account_id", "bidder_id")
 
 
+def replace_by_key(spark: SparkSession, source: Source) -> DataFrame:
+    """The last known owner and status of every invoice there has been, deleted ones included."""
+    tables, columns = read_tables(spark, source), ("invoice_id", *_OWNER, "invoice_status_id")
+    stored = tables.invoice.withColumnRenamed("id", "invoice_id").select(*columns)
+    changed = changes.latest_changes(tables.invoice_change).select(*columns)
+    return changes.replace_by_key(stored, changed, ["invoice_id"])
+
+
 def invoices_with_status(spark: SparkSession, source: Source) -> DataFrame:
     """The pending and the paid invoices, where the payment and the pickup job start."""
     tables = read_tables(spark, source)

@@ -1,10 +1,17 @@
 """What the invoice steps return, as plain DuckDB SQL for tests to compare with."""
 
-from gavelpost.plans.selection_sql import DEBTS, INVOICES, PICKUPS, priced
+from gavelpost.plans.selection_sql import DEBTS, INVOICES, LATEST_CHANGES, PICKUPS, priced
 
 _PRICED = priced(INVOICES)
 _RATE = "CAST(rate AS DECIMAL(7, 4)) AS discount_pct"
 
+REPLACE_BY_KEY_SQL = f"""
+SELECT invoice_id, account_id, bidder_id, invoice_status_id FROM {LATEST_CHANGES}
+UNION ALL
+SELECT id, account_id, bidder_id, invoice_status_id
+FROM invoice WHERE id NOT IN (SELECT invoice_id FROM invoice_change)
+"""
+
 INVOICES_WITH_STATUS_SQL = f"""
 SELECT invoice_id, account_id, bidder_id, invoice_status_id
 FROM {INVOICES} WHERE invoice_status_id IN (1, 2)

@@ -74,7 +74,7 @@ class KeyedTable:
         changes = rows.withColumn("present", F.lit(True))
         if removed is not None:
             gone = removed.select(*self._keys, F.lit(False).alias("present"))
-            changes = latest_by_key(union_all([changes, gone]), self._keys, ["present"])
+            changes = union_all([changes, gone])
         self._changes.append(batch_id, changes.withColumn("batch", F.lit(batch_id).cast("bigint")))
         _, pending = self._parts(batch_id)
         if len(pending) >= self._compact_every:
@@ -92,14 +92,9 @@ class KeyedTable:
         if within is not None:
             stored = stored.join(within, within.columns, "left_semi")
             changes = changes.join(within, within.columns, "left_semi")
-        if not pending:
-            return stored.select(columns)
-        if len(pending) > 1:
-            changes = latest_by_key(changes, self._keys, ["batch"])
-        if copy:
-            kept = stored.withColumn("present", F.lit(True))
-            changes = replace_by_key(kept, changes.drop("batch"), self._keys)
-        return changes.where(F.col("present")).select(columns)
+        latest = latest_by_key(changes, self._keys, ["batch", "present"]).drop("batch")
+        merged = replace_by_key(stored.withColumn("present", F.lit(True)), latest, self._keys)
+        return merged.where(F.col("present")).select(columns)
 
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The last full copy up to a batch, if any, and the batches of changes after it."""

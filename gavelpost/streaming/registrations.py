@@ -11,7 +11,7 @@ from gavelpost.functions.times import add_days, add_minutes, hour_start, whole_h
 from gavelpost.operators.decisions import has_email
 from gavelpost.operators.eligibility import billed_invoices, eligible_bidders
 from gavelpost.operators.joins import lookup_join, union_all
-from gavelpost.operators.sessions import with_session
+from gavelpost.operators.sessions import sessions
 from gavelpost.plans import selection
 from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SPECS
@@ -122,39 +122,36 @@ def stream_registration_bursts(
     job = StreamJob(spark, source, out, feed, "registration_bursts")
     bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "first_at", "last_at"])
     seen = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA)
-    registered, restart = F.col("registered_on"), F.col("restart")
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, batch.where(registered.isNotNull()))
+        seen.append(batch_id, batch.where(F.isnotnull("registered_on")))
         arrived = seen.read([batch_id])
-        earliest, _ = time_range(arrived, registered)
-        touched = arrived.groupBy("user_id").agg(F.min(registered).alias("restart"))
-        stored = bursts.read(as_of=batch_id - 1)
-        recent = stored.where(F.col("last_at") >= add_minutes(earliest, -gap_minutes))
-        is_near = F.col("last_at") >= add_minutes(restart, -gap_minutes)
-        reopened = stage(lookup_join(recent, touched, "user_id").where(is_near))
-
-        restarts = reopened.groupBy("user_id").agg(F.min("first_at").alias("restart"))
-        horizon, _ = time_range(reopened, "first_at")
-        older = seen.read(range(batch_id)).where(registered >= horizon)
-        regrouped = lookup_join(older, restarts, "user_id").where(registered >= restart)
-        rows = arrived.unionByName(regrouped.drop("restart"))
-        bursts.upsert(batch_id, _bursts(rows, gap_minutes), removed=reopened)
+        reopened = stage(_reopened_bursts(bursts.read(as_of=batch_id - 1), arrived, gap_minutes))
+        rows = arrived.unionByName(_rows_of_bursts(seen.read(range(batch_id)), reopened))
+        regrouped = sessions(rows, "user_id", "registered_on", "auction_id", gap_minutes)
+        named = regrouped.withColumnsRenamed({"rows": "registrations", "subjects": "auctions"})
+        bursts.upsert(batch_id, named, removed=reopened)
 
     job.run(job.read("auction_bidder"), regroup)
     return bursts.read()
 
 
-def _bursts(registrations: DataFrame, gap_minutes: int) -> DataFrame:
-    return (
-        with_session(registrations, "user_id", "registered_on", gap_minutes)
-        .groupBy("user_id", F.col("session_start").alias("first_at"))
-        .agg(
-            F.max("registered_on").alias("last_at"),
-            F.count("*").alias("registrations"),
-            F.count_distinct("auction_id").alias("auctions"),
-        )
-    )
+def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+    """The bursts that had not yet ended when their bidder's earliest new row happened."""
+    reach = add_minutes("registered_on", -gap_minutes)
+    horizon, _ = time_range(arrived, reach)
+    touched = arrived.groupBy("user_id").agg(F.min(reach).alias("reach"))
+    recent = bursts.where(F.col("last_at") >= horizon)
+    return lookup_join(recent, touched, "user_id").where(F.col("last_at") >= F.col("reach"))
+
+
+def _rows_of_bursts(registrations: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Each bidder's registrations from the first of the given bursts on."""
+    registered = F.col("registered_on")
+    horizon, _ = time_range(bursts, "first_at")
+    starts = bursts.groupBy("user_id").agg(F.min("first_at").alias("start"))
+    recent = lookup_join(registrations.where(registered >= horizon), starts, "user_id")
+    return recent.where(registered >= F.col("start")).drop("start")
 
 
 def stream_registration_invoice_match(

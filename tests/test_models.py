@@ -56,7 +56,7 @@ def large_sample(sample_data):
     [("late_payment_risk", 0.72), ("uncollected_lot_risk", 0.62), ("purchase_propensity", 0.72)],
 )
 def test_classifiers_rank_held_out_rows_well(spark, large_sample, out, name, least_area):
-    scored = getattr(forecasts, name)(spark, large_sample, out).toArrow().to_pandas()
+    scored = getattr(forecasts, name)(spark, large_sample, out=out).toArrow().to_pandas()
     truth = run_sql(f"FROM ({OUTCOMES[name]}) WHERE time >= '2023-10-01'", large_sample).to_pandas()
     joined = truth.merge(scored)
     assert len(joined) == len(truth) == len(scored)
@@ -70,7 +70,7 @@ def test_classifiers_rank_held_out_rows_well(spark, large_sample, out, name, lea
 
 
 def test_days_to_pay_beat_the_usual_delay(spark, large_sample, out):
-    scored = forecasts.days_to_pay_estimate(spark, large_sample, out).toArrow().to_pandas()
+    scored = forecasts.days_to_pay_estimate(spark, large_sample, out=out).toArrow().to_pandas()
     delays = """
         SELECT id AS invoice_id, paid_on, epoch(paid_on - invoice_date) / 86400 AS delay
         FROM invoice WHERE invoice_status_id = 2 AND delay >= 0
@@ -86,7 +86,7 @@ def test_days_to_pay_beat_the_usual_delay(spark, large_sample, out):
 @pytest.mark.parametrize("job", [forecasts.late_payment_risk, forecasts.days_to_pay_estimate])
 def test_forecasts_do_not_depend_on_how_scored_invoices_were_paid(spark, sample_data, job):
     tables = read_tables(spark, str(sample_data / "sf0.001"))
-    is_scored = F.col("invoice_date") >= moment(forecasts.Periods.score_from)
+    is_scored = F.col("invoice_date") >= moment(datetime(2023, 10, 1))
     unpaid = {"invoice_status_id": 1, "paid_on": None, "total_payment": None}
     is_reset = is_scored & (F.col("invoice_status_id") == 2)
     blind = {name: F.when(is_reset, value).otherwise(F.col(name)) for name, value in unpaid.items()}
@@ -108,6 +108,13 @@ def test_models_give_finite_figures_with_odd_or_no_history(spark, tmp_path, rows
         assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in result)
 
 
+def test_periods_follow_the_clock():
+    periods = forecasts.Periods.ending(datetime(2024, 1, 15), scored_months=3, waiting_months=1)
+    assert periods.learn_before == datetime(2023, 9, 1)
+    assert periods.score_from == datetime(2023, 10, 1)
+    assert periods.assess_before == datetime(2023, 12, 16)
+
+
 def test_a_forecast_without_any_history_is_even(spark):
     tables = make_tables(spark, invoice=[{}, {"bid_total": None}])
     assert values(forecasts.late_payment_risk(spark, tables), "risk") == pytest.approx([0.5, 0.5])
@@ -133,7 +140,7 @@ def test_a_single_bidder_is_one_segment(spark):
 
 
 def test_recommendations_beat_popularity(spark, large_sample, out):
-    suggested = auction_recommendations(spark, large_sample, out).toArrow().to_pandas()
+    suggested = auction_recommendations(spark, large_sample, out=out).toArrow().to_pandas()
     later = """
         SELECT DISTINCT user_id, auction_id FROM auction_bidder WHERE registered_on >= '2024-01-08'
     """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gavelpost.operators.graphs import connected_components, follow_links
 from gavelpost.operators.joins import join_on_shared_days, lookup_join
 from gavelpost.operators.ordered import exact_median, number_repeating_rows, scan_in_order
-from gavelpost.operators.sessions import with_session
+from gavelpost.operators.sessions import sessions
 from gavelpost.operators.similarity import similar_sets
 from gavelpost.operators.spacing import spaced_events
 from gavelpost.operators.timetable import Timetable
@@ -140,10 +140,13 @@ def test_spacing_is_the_same_for_folded_and_for_large_groups(spark, chance, larg
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     just_over = timedelta(microseconds=1)
     times = [hours(-0.25), hours(0.25), hours(0.25), hours(0.75), hours(1.25) + just_over]
-    rows = [(1, time) for time in times] + [(2, hours(0.5))]
-    found = with_session(frame(spark, rows, "id bigint, at timestamp_ntz"), "id", "at", 30)
-    starts = [start for *_, start in values(found, "id", "at", "session_start")]
-    assert starts == [times[0]] * 4 + [times[-1], hours(0.5)]
+    rows = [(1, time, page) for time, page in zip(times, "abaab")] + [(2, hours(0.5), "a")]
+    visits = frame(spark, rows, "id bigint, at timestamp_ntz, page string")
+    assert values(sessions(visits, "id", "at", "page", gap_minutes=30)) == [
+        (1, times[0], times[3], 4, 2),
+        (1, times[4], times[4], 1, 1),
+        (2, hours(0.5), hours(0.5), 1, 1),
+    ]
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 5), (0.3, 1), (1.0, 2)])
