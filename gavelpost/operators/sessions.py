@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelpost.functions.times import EPOCH, add_minutes, moment
 from gavelpost.operators.joins import lookup_join
+from gavelpost.storage.scratch import stage
 
 
 def sessions(rows: DataFrame, key: str, time: str, subject: str, gap_minutes: int) -> DataFrame:
@@ -30,7 +31,7 @@ def sessions(rows: DataFrame, key: str, time: str, subject: str, gap_minutes: in
     in_order = Window.partitionBy(key).orderBy("slot")
     carries_on = first_at <= add_minutes(F.lag(last_at).over(in_order), gap_minutes)
     session_start = F.max(F.when(carries_on, None).otherwise(first_at)).over(in_order)
-    spans = (
+    spans = stage(
         slots.withColumn("first_at", session_start)
         .groupBy(key, first_at)
         .agg(F.max(last_at).alias("last_at"), F.sum("rows").alias("rows"))

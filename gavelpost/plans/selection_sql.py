@@ -10,9 +10,8 @@ NOW = f"TIMESTAMP '{DEFAULT_CLOCK}'"
 
 ELIGIBLE_USER = "(u.user_status_id = 1 AND u.flag NOT IN (1, 2))"
 HAS_EMAIL = "(coalesce(u.email, '') NOT IN ('', '0'))"
-MAILBOX = (
-    "translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-)
+MAILBOX = "translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+WELL_FORMED = r"'[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'"
 
 INVOICES = "(SELECT id AS invoice_id, * EXCLUDE (id) FROM invoice)"
 DISTINCT_CHANGES = "(SELECT DISTINCT * FROM invoice_change)"

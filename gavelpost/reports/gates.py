@@ -13,6 +13,7 @@ from gavelpost.domain import (
     INVOICE_KINDS,
     LEGACY_RULES,
     PAYMENT,
+    PICKUP,
     QUEUED,
     TENANT_RULES,
     Run,
@@ -21,7 +22,14 @@ from gavelpost.functions.money import AMOUNT_SUM, money_or_zero, sum_money
 from gavelpost.jobs.cycle import decisions_of_run
 from gavelpost.operators.cadence import PASS
 from gavelpost.operators.decisions import outcome, with_template
-from gavelpost.operators.eligibility import account_ids, is_active_user, is_pending, with_user_state
+from gavelpost.operators.eligibility import (
+    account_ids,
+    is_active_user,
+    is_paid,
+    is_pending,
+    with_user_state,
+)
+from gavelpost.operators.fulfilment import lines_on_lots, uncollected_invoice_ids
 from gavelpost.operators.joins import union_all
 from gavelpost.operators.ledger import charges, price_invoices
 from gavelpost.plans import selection
@@ -33,6 +41,7 @@ __all__ = [
     "frequency_gate",
     "payment_gate_variants",
     "payment_exclusion_reasons",
+    "pickup_exclusion_reasons",
     "reminder_outcome_cube",
 ]
 
@@ -105,6 +114,38 @@ def payment_exclusion_reasons(
     )
 
 
+def pickup_exclusion_reasons(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Name the first rule to drop each paid invoice that has a lot never received but no reminder.
+
+    'lot_not_tracked' means that none of its lots is active, held by an active account and listed
+    with a known status other than received.
+    """
+    tables = read_tables(spark, source)
+    codes = tables.codes
+    uncollected = uncollected_invoice_ids(tables.invoice_item, tables.auction_lot_item, codes)
+    tracked = lines_on_lots(tables.invoice_item, selection.waiting_lots(tables))
+    reason = (
+        F.when(~F.col("user_exists"), "unknown_bidder")
+        .when(~is_active_user(codes), "inactive_bidder")
+        .when(F.isnull("count"), "lot_not_tracked")
+        .when(F.col("verdict") != PASS, "gate")
+        .otherwise(outcome())
+    )
+    return (
+        tables.invoice.where(is_paid(codes))
+        .withColumnRenamed("id", "invoice_id")
+        .join(uncollected, "invoice_id", "left_semi")
+        .join(tracked.groupBy("invoice_id").count(), "invoice_id", "left")
+        .transform(with_user_state, tables.users, "bidder_id")
+        .transform(with_verdict, tables, PICKUP, run)
+        .transform(with_template, tables.accounts, run.template_key(PICKUP))
+        .select("invoice_id", "account_id", "bidder_id", reason.alias("reason"))
+        .where(F.col("reason") != QUEUED)
+    )
+
+
 def reminder_outcome_cube(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:

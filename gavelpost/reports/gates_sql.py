@@ -8,7 +8,7 @@ from gavelpost.plans.reminders_sql import (
     outcome,
     own_setting,
 )
-from gavelpost.plans.selection_sql import BILLED, DEBTS, INVOICES
+from gavelpost.plans.selection_sql import BILLED, DEBTS, INVOICES, PICKUPS
 
 FREQUENCY_GATE_SQL = f"SELECT * FROM {OWN_VERDICTS}"
 
@@ -54,6 +54,26 @@ WITH explained AS (
 SELECT * FROM explained WHERE reason <> 'queued'
 """
 
+PICKUP_EXCLUSION_REASONS_SQL = f"""
+WITH explained AS (
+    SELECT invoice_id, account_id, bidder_id,
+        CASE
+            WHEN u.id IS NULL THEN 'unknown_bidder'
+            WHEN u.user_status_id IS DISTINCT FROM 1 THEN 'inactive_bidder'
+            WHEN invoice_id NOT IN (SELECT invoice_id FROM {PICKUPS}) THEN 'lot_not_tracked'
+            WHEN invoice_id NOT IN (SELECT invoice_id FROM {gated(INVOICES, "pickup")}) THEN 'gate'
+            ELSE {outcome("account_id", "pickup_reminder")}
+        END AS reason
+    FROM {INVOICES} LEFT JOIN users u ON u.id = bidder_id
+    WHERE invoice_status_id = 2 AND invoice_id IN (
+        SELECT invoice_id FROM invoice_item
+        WHERE lot_item_id NOT IN (SELECT lot_item_id FROM auction_lot_item WHERE lot_status_id = 3)
+            AND active
+    )
+)
+SELECT * FROM explained WHERE reason <> 'queued'
+"""
+
 REMINDER_OUTCOME_CUBE_SQL = f"""
 SELECT kind, account_id, outcome, count(*) AS decisions, count(DISTINCT user_id) AS users,
     count(DISTINCT invoice_id) AS invoices, count(DISTINCT auction_id) AS auctions

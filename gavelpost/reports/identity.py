@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.functions.contacts import email_key, phone_key
+from gavelpost.functions.contacts import email_class, email_key, phone_key
+from gavelpost.functions.money import sum_money
+from gavelpost.operators.decisions import has_email
 from gavelpost.operators.eligibility import eligible_bidders, is_pending, open_auctions
 from gavelpost.operators.graphs import connected_components
 from gavelpost.operators.joins import lookup_join
+from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
 
-__all__ = ["duplicate_bidder_clusters", "blocked_bidder_aliases"]
+__all__ = ["duplicate_bidder_clusters", "blocked_bidder_aliases", "linked_bidder_debts"]
 
 
 def duplicate_bidder_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,6 +55,34 @@ def blocked_bidder_aliases(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def linked_bidder_debts(spark: SparkSession, source: Source) -> DataFrame:
+    """Add up what each group of linked logins owes, across accounts.
+
+    ``unreachable`` is the part owed by logins without an email, and ``contact_id`` the group's
+    oldest login with a well-formed one, through which that part could be chased.
+    """
+    tables = read_tables(spark, source)
+    logins = linked_users(tables.users)
+    debts = selection.debts(tables).withColumnRenamed("bidder_id", "user_id")
+    owed = (
+        lookup_join(debts, logins, "user_id")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.count_distinct("user_id").alias("debtors"),
+            F.count("*").alias("invoices"),
+            sum_money("balance").alias("owed"),
+            sum_money(F.when(~has_email(), F.col("balance"))).alias("unreachable"),
+        )
+    )
+    reachable = tables.users.where(email_class(F.col("email")) == "valid")
+    contacts = (
+        logins.join(reachable.select(F.col("id").alias("user_id")), "user_id")
+        .groupBy("cluster_id")
+        .agg(F.min("user_id").alias("contact_id"))
+    )
+    return owed.join(contacts, "cluster_id", "left")
+
+
 def linked_users(users: DataFrame) -> DataFrame:
     """Each ``user_id`` that shares a contact with another, with its cluster's id and size.
 

@@ -1,6 +1,6 @@
 """What the identity reports return, as plain DuckDB SQL for tests to compare with."""
 
-from gavelpost.plans.selection_sql import ELIGIBLE_USER, MAILBOX
+from gavelpost.plans.selection_sql import DEBTS, ELIGIBLE_USER, HAS_EMAIL, MAILBOX, WELL_FORMED
 
 DUPLICATE_BIDDER_CLUSTERS_SQL = f"""
 WITH RECURSIVE contacts AS (
@@ -34,3 +34,14 @@ JOIN tainted USING (cluster_id)
 JOIN auction a ON a.id = auction_id AND a.auction_status_id IN (1, 2)
 JOIN users u ON u.id = user_id AND {ELIGIBLE_USER}
 """
+
+LINKED_BIDDER_DEBTS_SQL = f"""
+SELECT cluster_id, cluster_size, count(DISTINCT bidder_id) AS debtors, count(balance) AS invoices,
+    CAST(sum(balance) AS DECIMAL(22, 2)) AS owed,
+    CAST(coalesce(sum(balance) FILTER (NOT {HAS_EMAIL}), 0) AS DECIMAL(22, 2)) AS unreachable,
+    min(u.id) FILTER (regexp_full_match(u.email, {WELL_FORMED})) AS contact_id
+FROM ({DUPLICATE_BIDDER_CLUSTERS_SQL})
+JOIN users u ON u.id = user_id
+LEFT JOIN {DEBTS} ON bidder_id = user_id
+GROUP BY cluster_id, cluster_size HAVING cluster_size > 1 AND invoices > 0
+"""

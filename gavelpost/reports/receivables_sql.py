@@ -8,6 +8,7 @@ from gavelpost.plans.selection_sql import (
     INVOICES,
     LEDGER,
     NOW,
+    WELL_FORMED,
     ledger_of,
 )
 
@@ -48,14 +49,12 @@ FROM debtors JOIN users u ON u.id = bidder_id
 QUALIFY place <= 10
 """
 
-_WELL_FORMED = r"'[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'"
-
 DEBTOR_EMAIL_REACHABILITY_SQL = f"""
 SELECT account_id,
     CASE
         WHEN NOT {HAS_EMAIL} THEN 'missing'
-        WHEN regexp_full_match(u.email, {_WELL_FORMED}) THEN 'valid'
-        WHEN regexp_full_match(trim(u.email, ' '), {_WELL_FORMED}) THEN 'padded'
+        WHEN regexp_full_match(u.email, {WELL_FORMED}) THEN 'valid'
+        WHEN regexp_full_match(trim(u.email, ' '), {WELL_FORMED}) THEN 'padded'
         ELSE 'malformed'
     END AS email_class,
     count(DISTINCT bidder_id) AS debtors, count(*) AS invoices,

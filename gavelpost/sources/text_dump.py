@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from gavelpost.storage.scratch import stage
-
 SEPARATOR = "\t"
 NULL_MARKER = r"\N"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
@@ -42,12 +40,10 @@ def write_dump(table: DataFrame, path: str, min_files: int = 4) -> None:
     )
 
 
-def read_dump(
-    spark: SparkSession, path: str, columns: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
+def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a dump with declared column types.
 
-    Returns the typed rows, and the records that do not parse as ``raw_text`` and ``problem``.
+    Each record also has its ``raw_text``, and a ``problem`` if it does not parse.
     """
     line = F.col("value")
     records = (
@@ -64,15 +60,7 @@ def read_dump(
         if data_type != "string":
             lost = F.isnull(name) & (texts[name] != NULL_MARKER)
             problem = problem.when(lost, f"{name} is not a {data_type}")
-    is_sound = F.isnull("problem")
-    # Parsing is the costly part, so it is done once for both results.
-    checked = stage(
-        parsed.withColumn("problem", problem).select(
-            *columns, "problem", F.when(~is_sound, F.col("raw_text")).alias("raw_text")
-        )
-    )
-    rejects = checked.where(~is_sound).select("raw_text", "problem")
-    return checked.where(is_sound).select(*columns), rejects
+    return parsed.select(*columns, "raw_text", problem.alias("problem"))
 
 
 def _parse(text: Column, data_type: str) -> Column:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,15 @@ class OverlappingRunError(RuntimeError):
     """Another run of the same kind committed while this attempt was under way."""
 
 
+class _Commit(NamedTuple):
+    """A committed attempt, with its place among those of its kind and its folder in one table."""
+
+    kind: str
+    run_id: str
+    position: int
+    folder: Location
+
+
 class RunStore:
     """The outputs of all runs under one root folder. Each kind has one writer at a time."""
 
@@ -130,18 +140,33 @@ class RunStore:
         earlier = list(takewhile(lambda run: run != (kind, run_id), visible))
         return table.read(self.spark, visible[earlier[-1]]) if earlier else None
 
+    def read_since(self, table: RunTable, kind: str, position: int = 0) -> tuple[DataFrame, int]:
+        """For consumers such as mail workers: the runs committed after a position, and the new one.
+
+        A run that is published again comes again, whole.
+        """
+        commits = [commit for commit in self._commits(table, kind) if commit.position > position]
+        folders = {commit.run_id: commit.folder for commit in commits}
+        reached = max((commit.position for commit in commits), default=position)
+        return table.read(self.spark, *folders.values()), reached
+
     def _visible(
         self, table: RunTable, kind: str | None, run_id: str | None
     ) -> dict[tuple[str, str], Location]:
         """The table's folder for each matching kind and run, in the order of first commits."""
+        commits = self._commits(table, kind, run_id)
+        return {(commit.kind, commit.run_id): commit.folder for commit in commits}
+
+    def _commits(
+        self, table: RunTable, kind: str | None, run_id: str | None = None
+    ) -> Iterator[_Commit]:
         pattern = f"kind={kind or '*'}/*,{_escape(run_id) if run_id else '*'},*"
-        folders = {}
         for kind_folder, marker in (self.root / _COMMITS).find(pattern):
             attempt, escaped_run_id, *written = marker.split(",")
             run = kind_folder.removeprefix("kind="), unquote(escaped_run_id)
-            if table.name in written:
-                folders[run] = table.folder(self.root, *run, attempt)
-        return folders
+            if table.name in written and run_id in (None, run[1]):
+                position = int(attempt.split("-")[0])
+                yield _Commit(*run, position, table.folder(self.root, *run, attempt))
 
 
 class Attempt:

@@ -8,6 +8,7 @@ import pytest
 
 from gavelpost.domain import DEFAULT_RUN, PAYMENT
 from gavelpost.jobs import delivery
+from gavelpost.jobs.catch_up import registration_catch_up
 from gavelpost.jobs.cycle import run_cycle
 from gavelpost.jobs.invoice_feed import stale_reminder_retraction
 from gavelpost.jobs.rendering import reminder_email_rendering
@@ -127,3 +128,22 @@ def test_retractions_leave_the_outbox_alone_and_are_never_doubled(spark, store,
     stored = values(store.read(RETRACTIONS), "invoice_id", "action", "new_balance")
     assert stored == [(1, "correct", 60), (2, "withdraw", None)]
     assert files_below(f"{out}/outbox") == outbox and store.read(OUTBOX).count() == 3
+
+
+def test_a_catch_up_reaches_each_missed_bidder_once(spark, store, out):
+    reminded, in_a_gap, due_now, begun = ({"start_date_gmt": hours(n)} for n in (3, 10, 23, 0))
+    tables = make_tables(
+        spark,
+        users=[{}, {}],
+        reminder_run=[{"run_at": hours(-20), "script_interval_hours": 2}],
+        reminder_state=[{"kind": "registration", "script_interval_hours": 2}],
+        auction=[reminded, in_a_gap, due_now, begun],
+        auction_bidder=[
+            {"user_id": 2, "registered_on": hours(-19)},
+            *({"auction_id": auction_id} for auction_id in (1, 2, 2, 3, 4)),
+        ],
+    )
+    caught_up = registration_catch_up(spark, tables, out=out)
+    assert values(caught_up, "auction_id", "user_id") == [(1, 2), (2, 1)]
+    assert registration_catch_up(spark, tables, replace(DEFAULT_RUN, run_id="next"), out).isEmpty()
+    assert store.read(OUTBOX).count() == 2 and store.read(STATE).isEmpty()

@@ -50,6 +50,18 @@ def test_committing_a_run_again_replaces_only_that_run(spark, rows, out):
     assert values(store.read_before(NOTES, "payment", "8"), "key") == [2]
 
 
+def test_a_consumer_gets_each_committed_run_once(spark, rows, out):
+    store = RunStore(spark, out)
+    commit(store, "1", rows((1, "first")))
+    store.begin("payment", "unfinished").write(NOTES, rows((0, "never committed")))
+    first, position = store.read_since(NOTES, "payment")
+    commit(store, "2", rows((2, "second")))
+    second, position = store.read_since(NOTES, "payment", position)
+    nothing, unchanged = store.read_since(NOTES, "payment", position)
+    assert [values(new, "key") for new in (first, second, nothing)] == [[1], [2], []]
+    assert unchanged == position
+
+
 def test_of_two_overlapping_attempts_only_the_first_commits(spark, rows, out):
     store = RunStore(spark, out)
     slow = store.begin("payment", "1")
