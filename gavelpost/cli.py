@@ -20,6 +20,7 @@ from gavelpost.session import build_session
 from gavelpost.sources.database import Database
 from gavelpost.sources.schemas import SPECS, SourceError
 from gavelpost.sources.snapshot import open_source
+from gavelpost.storage.runs import RunConflictError
 from gavelpost.storage.scratch import staging_scope
 from gavelpost.streaming.feeds import Feed
 
@@ -29,12 +30,11 @@ log = logging.getLogger("gavelpost")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0, or 1 if the source tables are unusable."""
+    """Run one command and return the exit status: 1 for unusable tables or a conflicting run."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:36}{summary(query)}")
+        print("\n".join(f"{name:36}{summary(query)}" for name, query in all_queries().items()))
         return 0
     if "run_id" in options:
         try:
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(options.save)
             else:
                 result.show(truncate=60)
-    except SourceError as error:
+    except (SourceError, RunConflictError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -26,7 +26,16 @@ from gavelpost.operators.joins import union_all
 from gavelpost.plans.reminders import INPUTS, advancing_cursors, plan_decisions
 from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Tables
-from gavelpost.storage.runs import AUDIT, COUNTERS, CURSOR_ERRORS, OUTBOX, STATE, Attempt, RunStore
+from gavelpost.storage.runs import (
+    AUDIT,
+    COUNTERS,
+    CURSOR_ERRORS,
+    OUTBOX,
+    STATE,
+    Attempt,
+    RunConflictError,
+    RunStore,
+)
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +105,7 @@ def log_cursor_errors(count: int, folder: str) -> None:
 def _is_finished(store: RunStore, kind: str, run: Run) -> bool:
     counters = store.read_record(COUNTERS, kind, run.run_id)
     if counters and counters["run_at"] != run.now.isoformat():
-        raise ValueError(f"{kind} run {run.run_id} already took place at {counters['run_at']}")
+        raise RunConflictError(f"{kind} run {run.run_id} took place at {counters['run_at']}")
     return counters is not None
 
 

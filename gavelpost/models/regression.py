@@ -24,8 +24,6 @@ LINEAR = "gaussian"
 
 # How firmly an offset is held at zero, in the units of one linear example.
 _OFFSET_PRIOR = 1.0
-# Two made-up examples of this weight keep the fit defined without history or with one outcome only.
-_PRIOR_WEIGHT = 0.001
 
 
 @dataclass(frozen=True)
@@ -70,15 +68,23 @@ def predict(design: Design, rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def _fit_regression(design: Design, examples: DataFrame) -> GeneralizedLinearRegressionModel:
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
-    )
-    real = examples.select("label", *design.features, F.lit(1.0).alias("weight"))
+    rows = union_all([examples.select("label", *design.features), _prior(design, examples)])
     assembler = VectorAssembler(inputCols=list(design.features), outputCol="features")
-    estimator = GeneralizedLinearRegression(
-        family=design.family, weightCol="weight", regParam=1e-4, tol=1e-2
-    )
-    return estimator.fit(assembler.transform(union_all([real, prior]).fillna(0)))
+    estimator = GeneralizedLinearRegression(family=design.family, regParam=1e-6, tol=1e-2)
+    return estimator.fit(assembler.transform(rows))
+
+
+def _prior(design: Design, examples: DataFrame) -> DataFrame:
+    """Add-one smoothing for a regression: both labels once at the origin and once on each axis.
+
+    The fit is then well defined even without history, with one outcome only, or with a feature
+    that is constant or tells the outcomes apart perfectly.
+    """
+    points = examples.sparkSession.range(2 * (len(design.features) + 1), numPartitions=1)
+    axis = F.floor(F.col("id") / 2)
+    units = {name: (axis == place).cast("double") for place, name in enumerate(design.features)}
+    label = (F.col("id") - 2 * axis).cast("double")
+    return points.withColumns({"label": label, **units}).drop("id")
 
 
 def _linear_score(design: Design, regression: GeneralizedLinearRegressionModel) -> Column:

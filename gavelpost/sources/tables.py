@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from gavelpost.domain import Codes
 from gavelpost.session import side_by_side
@@ -37,7 +37,7 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SPECS[name].ddl).parquet(self.path(name))
+            self._opened[name] = self._read(name, self.spark.read.schema(SPECS[name].ddl))
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -70,11 +70,14 @@ class Tables:
         side_by_side(self.spark, [partial(self._validate, name) for name in names])
 
     def _validate(self, name: str) -> None:
+        found = self._read(name, self.spark.read) if self.is_stored(name) else self[name]
+        SPECS[name].check(found.schema)
+
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
         try:
-            found = self.spark.read.parquet(self.path(name)) if self.is_stored(name) else self[name]
+            return reader.parquet(self.path(name))
         except AnalysisException as error:
             raise SourceError(f"table {name} is missing or unreadable: {error}") from error
-        SPECS[name].check(found.schema)
 
 
 Source = str | Tables

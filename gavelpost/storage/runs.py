@@ -95,8 +95,8 @@ DEFERRED = RunTable(
 )
 
 
-class OverlappingRunError(RuntimeError):
-    """Another run of the same kind committed while this attempt was under way."""
+class RunConflictError(RuntimeError):
+    """A run was overtaken by another of its kind, or its id is taken by one with another clock."""
 
 
 class _Commit(NamedTuple):
@@ -199,7 +199,7 @@ class Attempt:
     def commit(self) -> None:
         """Make everything that this attempt wrote visible at once."""
         if self._commits.count("*") != self._earlier_commits:
-            raise OverlappingRunError(
+            raise RunConflictError(
                 f"{self.kind} run {self.run_id} was overtaken by another run; start it again"
             )
         marker = ",".join([self._name, _escape(self.run_id), *sorted(self._written)])

@@ -9,7 +9,15 @@ from gavelpost.domain import DEFAULT_RUN, LEGACY_RULES, PAYMENT, REGISTRATION
 from gavelpost.jobs.cycle import run_cycle
 from gavelpost.jobs.reminders import late_notice_campaign, reminder_cycle, scheduled_reminder_runs
 from gavelpost.sources.schemas import SourceError
-from gavelpost.storage.runs import AUDIT, COUNTERS, CURSOR_ERRORS, OUTBOX, STATE, RunStore
+from gavelpost.storage.runs import (
+    AUDIT,
+    COUNTERS,
+    CURSOR_ERRORS,
+    OUTBOX,
+    STATE,
+    RunConflictError,
+    RunStore,
+)
 from tests.support import NOW, days, files_below, frame, hours, make_tables, values
 
 
@@ -41,7 +49,7 @@ def test_a_stop_after_the_outbox_loses_and_repeats_nothing(spark, store, out):
     run_cycle(tables, store, DEFAULT_RUN, [PAYMENT])
     assert files_below(out) == finished
 
-    with pytest.raises(ValueError, match="already took place"):
+    with pytest.raises(RunConflictError, match="took place at 2024-01-15"):
         run_cycle(tables, store, replace(DEFAULT_RUN, now=days(1)), [PAYMENT])
 
 

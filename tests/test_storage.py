@@ -7,7 +7,7 @@ import pytest
 
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.files import Location
-from gavelpost.storage.runs import OverlappingRunError, RunStore, RunTable
+from gavelpost.storage.runs import RunConflictError, RunStore, RunTable
 from gavelpost.storage.scratch import shared_folder, stage, staging_scope
 from gavelpost.storage.versions import new_version, publish, read_published
 from tests.support import frame, values
@@ -67,7 +67,7 @@ def test_of_two_overlapping_attempts_only_the_first_commits(spark, rows, out):
     slow = store.begin("payment", "1")
     slow.write(NOTES, rows((1, "slow")))
     commit(store, "2", rows((2, "quick")))
-    with pytest.raises(OverlappingRunError):
+    with pytest.raises(RunConflictError):
         slow.commit()
     assert values(store.read(NOTES), "value") == ["quick"]
 
