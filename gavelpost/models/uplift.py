@@ -46,7 +46,8 @@ def reminder_uplift(
 
     There is one row per account and bidder segment. ``daily_pay_rate`` is the chance of payment
     on a day without a reminder, and ``uplift`` what a reminder at the best frequency adds to it.
-    The uplifts of all segments and frequencies are stored as ``reminder_uplift``.
+    ``days_saved`` is the gain per invoice over not reminding at all. The uplifts of all segments
+    and frequencies are stored as ``reminder_uplift``.
     """
     tables = read_tables(spark, source)
     frequencies = payment_history.payment_frequencies(tables)
@@ -149,12 +150,15 @@ def _uplifts(cohorts: DataFrame) -> DataFrame:
 
 
 def _variance(rate: Column, trials: Column) -> Column:
-    return F.try_divide(rate * (1 - rate), trials)
+    """Of an observed rate. One success and one failure are added, so few trials never look sure."""
+    smoothed = (rate * trials + 1) / (trials + 2)
+    return smoothed * (1 - smoothed) / (trials + 2)
 
 
 def _recommend(cohorts: DataFrame, uplifts: DataFrame, message_cost_days: float) -> DataFrame:
     sure_uplift = F.greatest(F.col("uplift") - _CAUTION * F.col("uplift_error"), F.lit(0.0))
     prompted = F.when(F.col("reached"), sure_uplift * F.col("days_on")).otherwise(0)
+    reached_invoices = F.when(F.col("reached"), F.col("invoices")).otherwise(0)
     # Half a payment is added, so that a segment that has never paid has a finite wait.
     unprompted = F.greatest(F.sum(F.col("payments") - prompted), F.lit(0.0)) + 0.5
     segments = (
@@ -162,16 +166,22 @@ def _recommend(cohorts: DataFrame, uplifts: DataFrame, message_cost_days: float)
         .groupBy("account_id", "segment", F.col("frequency").alias("frequency_hours"))
         .agg(
             F.sum("invoices").alias("invoices"),
+            (F.sum(reached_invoices) / F.sum("invoices")).alias("reached_share"),
             (unprompted / (F.sum("days") + 1)).alias("daily_pay_rate"),
         )
     )
     messages_a_day = HOURS_PER_DAY / F.col("frequency")
-    wait = 1 / (F.col("daily_pay_rate") + sure_uplift * F.least(messages_a_day, F.lit(1.0)))
-    cost = F.col("invoices") * wait * (1 + message_cost_days * messages_a_day)
+    usual_rate = F.col("daily_pay_rate")
+    prompted_rate = usual_rate + sure_uplift * F.least(messages_a_day, F.lit(1.0))
+    days_saved = F.col("reached_share") * (1 / usual_rate - 1 / prompted_rate)
+    messages = F.col("reached_share") * messages_a_day / prompted_rate
+    cost = F.col("invoices") * (message_cost_days * messages - days_saved)
     account_cost = F.sum(cost).over(Window.partitionBy("account_id", "frequency"))
     cheapest_first = Window.partitionBy("account_id").orderBy("account_cost", F.desc("frequency"))
     return (
-        segments.join(uplifts, "segment")
+        segments.withColumn("in_use", uplifts.agg(F.collect_set("frequency")).scalar())
+        .withColumn("frequency", F.explode("in_use"))
+        .join(uplifts, ["segment", "frequency"], "left")
         .withColumn("account_cost", account_cost)
         .withColumn("choice", F.rank().over(cheapest_first))
         .where(F.col("choice") == 1)
@@ -180,6 +190,6 @@ def _recommend(cohorts: DataFrame, uplifts: DataFrame, message_cost_days: float)
             F.col("frequency").alias("best_frequency_hours"),
             "uplift",
             "uplift_error",
-            (1 / F.col("daily_pay_rate") - wait).alias("days_saved"),
+            days_saved.alias("days_saved"),
         )
     )

@@ -30,7 +30,7 @@ def scan_in_order(
     Args:
         rows: The input.
         by: The columns that form a group; none for one group of all rows.
-        order: Sort columns, ascending with nulls first. Rows that tie stay in one slice.
+        order: Sort columns, ascending with nulls first. Rows that tie come in any order.
         sums: New columns that hold the sum of a value up to and including the row.
         previous: New columns that hold the last non-null value before the row.
     """
@@ -45,13 +45,14 @@ def scan_in_order(
         .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
         .select(
             "*",
+            F.count("*").over(so_far).alias("_place"),
             *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
             *(F.last(value, True).over(earlier).alias(name) for name, value in previous.items()),
         )
     )
     group = F.struct(*by) if by else F.lit(0)
     # The carry-over has one row per shuffle partition, whatever the size of the data.
-    joined = scanned.join(F.broadcast(_carry_over(scanned, group, order, sums, previous)), "_slice")
+    joined = scanned.join(F.broadcast(_carry_over(scanned, group, sums, previous)), "_slice")
 
     def carried(name: str) -> Column:
         return F.when(group == F.col("_group"), F.col("_carried")[name])
@@ -70,27 +71,18 @@ def scan_in_order(
 
 
 def _carry_over(
-    scanned: DataFrame,
-    group: Column,
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    previous: Mapping[str, Column],
+    scanned: DataFrame, group: Column, sums: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> DataFrame:
     """For each slice, the group that it starts with and that group's values in earlier slices."""
     reached = F.struct(*sums, *(F.coalesce(v, name).alias(name) for name, v in previous.items()))
     edges = scanned.groupBy("_slice").agg(
         F.min(group).alias("first_group"),
         F.max(group).alias("last_group"),
-        F.max_by(reached, F.struct(group, *order)).alias("reached"),
-    )
-    starts_and_ends = edges.select(
-        "_slice",
-        F.stack(
-            F.lit(2),
-            *(F.lit(False), "first_group", F.lit(None)),
-            *(F.lit(True), "last_group", "reached"),
-        ).alias("is_end", "_group", "reached"),
+        F.max_by(reached, F.struct(group, "_place")).alias("reached"),
     )
+    start, end = (F.lit(False), "first_group", F.lit(None)), (F.lit(True), "last_group", "reached")
+    both = F.stack(F.lit(2), *start, *end).alias("is_end", "_group", "reached")
+    starts_and_ends = edges.select("_slice", both)
     so_far = Window.partitionBy("_group").orderBy("_slice", "is_end")
     carried = F.struct(
         *(F.sum(F.col("reached")[name]).over(so_far).alias(name) for name in sums),
@@ -123,7 +115,7 @@ def number_repeating_rows(
 
 
 def exact_median(counts: DataFrame, by: str, value: str, weight: str) -> DataFrame:
-    """Each group's ``median``, from its distinct values and how often each occurs.
+    """Each group's ``median``, from its values and how often each occurs.
 
     The median of an even count is the mean of the middle two.
     """

@@ -48,13 +48,13 @@ class AppendTable:
 class KeyedTable:
     """The current row of each key.
 
-    An upsert writes only the rows that changed, so its cost follows the batch and not the table.
-    Readers lay those changes over the last full copy, which is renewed every ``compact_every``
-    batches.
+    An upsert writes only the rows that changed, and readers lay those over the last full copy.
+    That copy is written anew every ``compact_every`` batches: more often makes reads cheaper, less
+    often writes.
     """
 
     def __init__(
-        self, folder: Location, schema: str, keys: Sequence[str], compact_every: int = 16
+        self, folder: Location, schema: str, keys: Sequence[str], compact_every: int = 64
     ) -> None:
         self._keys = list(keys)
         self._compact_every = compact_every

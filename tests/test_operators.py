@@ -47,6 +47,12 @@ def test_running_columns_carry_over_from_slice_to_slice(spread_spark, chance):
     assert len(scanned.inputFiles()) > 1
 
 
+def test_rows_that_tie_at_the_end_of_a_slice_all_carry_over(spread_spark):
+    rows = spread_spark.range(90).select(F.floor(F.col("id") / 3).alias("place"))
+    scanned = scan_in_order(rows, by=[], order=["place"], sums={"total": F.lit(1)})
+    assert values(scanned, "place", "total") == [(n // 3, n + 1) for n in range(90)]
+
+
 def test_very_many_copies_of_a_row_are_numbered_in_order(spread_spark):
     rows = spread_spark.range(25_010).select(F.least("id", F.lit(5)).alias("value"))
     numbered = number_repeating_rows(rows, [], ["value"], "number").toArrow()
