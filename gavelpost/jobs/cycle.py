@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -102,11 +103,26 @@ def log_cursor_errors(count: int, folder: str) -> None:
         log.error("%d accounts have a last run but no script interval; see %s", count, folder)
 
 
+def _identity(kind: str, run: Run) -> dict[str, object]:
+    """What a retry has in common with the run that it repeats."""
+    return {
+        "run_id": run.run_id,
+        "run_at": run.now.isoformat(),
+        "kind": kind,
+        "template_key": run.template_key(kind),
+        "rules": asdict(run.rules),
+    }
+
+
 def _is_finished(store: RunStore, kind: str, run: Run) -> bool:
-    counters = store.read_record(COUNTERS, kind, run.run_id)
-    if counters and counters["run_at"] != run.now.isoformat():
-        raise RunConflictError(f"{kind} run {run.run_id} took place at {counters['run_at']}")
-    return counters is not None
+    """Whether the run is done. Another run under its id must not pass for it and be skipped."""
+    record = store.read_record(COUNTERS, kind, run.run_id)
+    if record is None:
+        return False
+    identity = _identity(kind, run)
+    if others := {name: record[name] for name in identity if record[name] != identity[name]}:
+        raise RunConflictError(f"{kind} run {run.run_id} already took place with {others}")
+    return True
 
 
 def _run_job(
@@ -127,9 +143,7 @@ def _run_job(
     if after_outbox:
         after_outbox(attempt)
     counters = {**counts.asDict(), "accounts_advanced": _advance_cursors(attempt, tables, run)}
-    attempt.write_record(
-        COUNTERS, {"run_id": run.run_id, "run_at": run.now.isoformat(), "kind": kind, **counters}
-    )
+    attempt.write_record(COUNTERS, _identity(kind, run) | counters)
     attempt.commit()
     log.info("%s run %s is complete: %s", kind, run.run_id, counters)
 

@@ -73,7 +73,10 @@ def reminder_audit_log(
 def user_reminder_digest(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
-    """Fold all that an account has for one bidder in a run into one message of kind 'digest'."""
+    """Fold all that an account has for one bidder in a run into one message of kind 'digest'.
+
+    Mail workers that send digests read that kind of the outbox instead of the other three.
+    """
     tables, store = read_tables(spark, source), RunStore(spark, out)
 
     def subjects(kind: str) -> Column:

@@ -96,7 +96,7 @@ DEFERRED = RunTable(
 
 
 class RunConflictError(RuntimeError):
-    """A run was overtaken by another of its kind, or its id is taken by one with another clock."""
+    """A run was overtaken by another of its kind, or a different run has taken its id."""
 
 
 class _Commit(NamedTuple):

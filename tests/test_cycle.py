@@ -49,8 +49,9 @@ def test_a_stop_after_the_outbox_loses_and_repeats_nothing(spark, store, out):
     run_cycle(tables, store, DEFAULT_RUN, [PAYMENT])
     assert files_below(out) == finished
 
-    with pytest.raises(RunConflictError, match="took place at 2024-01-15"):
-        run_cycle(tables, store, replace(DEFAULT_RUN, now=days(1)), [PAYMENT])
+    for change in ({"now": days(1)}, {"rules": LEGACY_RULES}, {"template_keys": {PAYMENT: "x"}}):
+        with pytest.raises(RunConflictError, match="run 007 already took place"):
+            run_cycle(tables, store, replace(DEFAULT_RUN, **change), [PAYMENT])
 
 
 def test_a_failing_kind_keeps_its_cursor_and_does_not_hold_up_the_others(spark, store):

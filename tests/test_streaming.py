@@ -1,12 +1,15 @@
 """Streams resume after a stop without losing or repeating output, and take late rows in."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gavelpost import Tables
 from gavelpost.catalog import all_queries
 from gavelpost.storage.batches import AppendTable
 from gavelpost.storage.files import Location
@@ -71,7 +74,9 @@ def deliver(tmp_path):
     def write(table, *rows):
         folder = tmp_path / "feed" / table
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{len(files_below(folder))}.parquet")
+        # A file has to appear whole, so it is written under a name that Spark ignores.
+        pq.write_table(arrow_table(table, rows), folder / "_next")
+        (folder / "_next").rename(folder / f"{len(files_below(folder))}.parquet")
         return Feed(folder=str(folder.parent), state_partitions=2)
 
     return write
@@ -86,6 +91,34 @@ def test_a_second_start_without_new_rows_adds_nothing(spark, deliver, out):
     assert values(RunStore(spark, out).read(OUTBOX), "priority") == ["low", "low"]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, deliver, out):
+    store, tables = RunStore(spark, out), make_tables(spark)
+    feed = replace(deliver("invoice", {"id": 1}), every="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(decisions.stream_payment_decisions, spark, tables, out=out, feed=feed)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("invoice", {"id": 2})
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "invoice_id") == [1, 2]
+    assert len(set(values(store.read(OUTBOX), "run_id"))) == 2
+
+
+def test_a_table_of_many_files_is_replayed_in_batches_where_it_lies(spark, tmp_path, out):
+    usual = make_tables(spark, invoice=[{}] * 6)
+    usual.invoice.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "invoice.parquet"))
+    others = {name: usual[name] for name in ("accounts", "auction_parameters", "users")}
+    tables = Tables(spark, str(tmp_path), others)
+    assert decisions.stream_payment_decisions(spark, tables, out=out).count() == 6
+    assert len(set(values(RunStore(spark, out).read(OUTBOX), "run_id"))) == 3
+    assert not Path(out, "payment_stream", "replay").exists()
+
+
 def test_an_invoice_is_decided_once_across_restarts(spark, deliver, out):
     paid = {"invoice_status_id": 2}
     tables = make_tables(spark, invoice=[paid, paid], lot_item=[{}], auction_lot_item=[{}])
