@@ -32,6 +32,7 @@ class Tables:
         self._folder = folder
         self._given = dict(frames or {})
         self._opened: dict[str, DataFrame] = {}
+        self._validated: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
@@ -67,7 +68,9 @@ class Tables:
         A read with a declared schema fills a missing column with nulls, so jobs call this before
         they write anything. It looks at file footers only.
         """
-        side_by_side(self.spark, [partial(self._validate, name) for name in names])
+        unchecked = [name for name in names if name not in self._validated]
+        side_by_side(self.spark, [partial(self._validate, name) for name in unchecked])
+        self._validated.update(unchecked)
 
     def _validate(self, name: str) -> None:
         found = self._read(name, self.spark.read) if self.is_stored(name) else self[name]

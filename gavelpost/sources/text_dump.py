@@ -43,12 +43,13 @@ def write_dump(table: DataFrame, path: str, min_files: int = 4) -> None:
 def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a dump with declared column types.
 
-    Each record also has its ``raw_text``, and a ``problem`` if it does not parse.
+    Each record also has its ``raw_text``, and a ``problem`` if it does not parse. A header with
+    the columns in another order fails the read, since its records might parse and yet be wrong.
     """
     line = F.col("value")
     records = (
         spark.read.text(path)
-        .where(line != SEPARATOR.join(columns))
+        .where(~_is_header(line, list(columns)))
         .select(line.alias("raw_text"), F.split(line, SEPARATOR).alias("fields"))
     )
     texts = {name: F.get("fields", place) for place, name in enumerate(columns)}
@@ -63,6 +64,17 @@ def read_dump(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     return parsed.select(*columns, "raw_text", problem.alias("problem"))
 
 
+def _is_header(line: Column, names: list[str]) -> Column:
+    header = SEPARATOR.join(names)
+    is_reordered = F.sort_array(F.split(line, SEPARATOR)) == F.lit(sorted(names))
+    return (
+        F.when(F.octet_length(line) != len(header), False)
+        .when(line == header, True)
+        .when(is_reordered, F.raise_error(f"the dump's columns must be in the order {names}"))
+        .otherwise(False)
+    )
+
+
 def _parse(text: Column, data_type: str) -> Column:
     """The value of a field; null for the null marker and for what does not fit the type."""
     if data_type == "string":

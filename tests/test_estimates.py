@@ -54,8 +54,9 @@ def test_overlap_of_large_audiences(spark, crowded):
     assert [shared, combined] == pytest.approx([40_000, 160_000], abs=0.03 * 160_000)
 
 
-def test_quantiles_are_balances_of_nearly_the_right_rank(spark, sample_data):
-    folder = str(sample_data / "sf0.1")
+@pytest.mark.parametrize("messy", [False, True])
+def test_quantiles_are_balances_of_nearly_the_right_rank(spark, sample_data, tmp_path, messy):
+    folder = write_tables(tmp_path, **messy_rows(seed=3)) if messy else str(sample_data / "sf0.1")
     groups = f"""
         SELECT account_id, list(balance ORDER BY balance) FROM ({INVOICE_LEDGER_SQL})
         WHERE balance > 0 GROUP BY ROLLUP (account_id)

@@ -108,6 +108,15 @@ def test_models_give_finite_figures_with_odd_or_no_history(spark, tmp_path, rows
         assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in result)
 
 
+def test_a_bidder_with_a_late_history_is_riskier_than_an_unseen_or_a_prompt_one(spark):
+    late = {"bidder_id": 1, "invoice_date": days(-200)}
+    prompt = late | {"bidder_id": 3, "invoice_status_id": 2, "paid_on": days(-170)}
+    new = [{"bidder_id": bidder_id, "bid_total": None} for bidder_id in (1, 2, 3)]
+    tables = make_tables(spark, invoice=[late, prompt] * 20 + new)
+    risks = [risk for *_, risk in values(forecasts.late_payment_risk(spark, tables))]
+    assert risks[0] > 0.8 and risks[1] == pytest.approx(0.5) and risks[2] < 0.2
+
+
 def test_periods_follow_the_clock():
     periods = forecasts.Periods.ending(datetime(2024, 1, 15), scored_months=3, waiting_months=1)
     assert periods.learn_before == datetime(2023, 9, 1)
