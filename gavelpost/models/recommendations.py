@@ -78,7 +78,8 @@ def auction_recommendations(
     def popularity_hits() -> int:
         by_size = {"shelf": F.lit(_PLATFORM_SHELF).cast("bigint"), "appeal": F.col("bidders")}
         everyone = interests.where(F.col("shelf") == _PLATFORM_SHELF)
-        return hits(_suggest(everyone, _shelves(candidates.withColumns(by_size)), joined, places))
+        ranking = stage(_shelves(candidates.withColumns(by_size)))
+        return hits(_suggest(everyone, ranking, joined, places))
 
     store = partial(publish, _suggest(interests, shelves, joined, places), folder / "suggestions")
     suggestions, baseline = side_by_side(spark, [store, popularity_hits])
@@ -135,16 +136,33 @@ def _shelves(appeals: DataFrame) -> DataFrame:
     )
 
 
+def _with_floor(interests: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """Add the ``depth`` at which a shelf alone fills a bidder's places, and their ``floor``.
+
+    That is the best score at such a depth; no lower score can win a place. A bidder has one row
+    per shelf here, however many registrations they have.
+    """
+    ranks = shelves.select("shelf", F.inline("entries")).withColumnRenamed("rank", "depth")
+    floor = F.max(F.col("interest") * F.col("appeal")).over(Window.partitionBy("user_id"))
+    return (
+        interests.withColumn("depth", F.col("joined") + places)
+        .transform(lookup_join, ranks, ["shelf", "depth"], "left")
+        .select("user_id", "shelf", "interest", "depth", F.nvl(floor, F.lit(0.0)).alias("floor"))
+    )
+
+
 def _suggest(interests: DataFrame, shelves: DataFrame, joined: DataFrame, places: int) -> DataFrame:
-    depth = F.col("joined") + places
-    pages = F.sequence(F.lit(1).cast("bigint"), F.ceil(depth / _PAGE_SIZE))
+    pages = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("depth") / _PAGE_SIZE))
+    score = F.col("interest") * F.col("appeal")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "auction_id")
     return (
-        lookup_join(interests.withColumn("page", F.explode(pages)), shelves, ["shelf", "page"])
-        .select("user_id", "interest", "joined", F.inline("entries"))
-        .where(F.col("rank") <= depth)
+        _with_floor(interests, shelves, places)
+        .withColumn("page", F.explode(pages))
+        .transform(lookup_join, shelves, ["shelf", "page"])
+        .select("user_id", "interest", "depth", "floor", F.inline("entries"))
+        .where((F.col("rank") <= F.col("depth")) & (score >= F.col("floor")))
         .groupBy(_PAIR)
-        .agg(F.max(F.col("interest") * F.col("appeal")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(joined, _PAIR, "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("place"), "auction_id", "score")
         .where(F.col("place") <= places)

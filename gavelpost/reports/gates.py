@@ -36,6 +36,7 @@ from gavelpost.plans import selection
 from gavelpost.plans.reminders import with_verdict
 from gavelpost.sources.tables import Source, read_tables
 from gavelpost.storage.runs import RunStore
+from gavelpost.storage.scratch import stage
 
 __all__ = [
     "frequency_gate",
@@ -154,8 +155,9 @@ def reminder_outcome_cube(
     A run decides each invoice at most once, so invoices add up like decisions do. Only users and
     auctions need distinct counts, and each is reduced to one row per finest cell before the cube.
     """
-    decisions = decisions_of_run(read_tables(spark, source), RunStore(spark, out), run)
     cell = ["kind", "account_id", "outcome"]
+    decided = decisions_of_run(read_tables(spark, source), RunStore(spark, out), run)
+    decisions = stage(decided.select(*cell, "user_id", "invoice_id", "auction_id"))
     users = (
         decisions.groupBy(*cell, "user_id")
         .agg(F.count("*").alias("decisions"), F.count("invoice_id").alias("invoices"))
