@@ -7,6 +7,7 @@ nearest examples vote, weighted by their closeness, and the vote is calibrated o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -27,7 +28,7 @@ from gavelpost.llm.logistic import fit_ridge, sigmoid
 OTHER_TERMS = "<other>"
 
 # Words also count by their first letters, which lets inflected forms support each other.
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6)
 # Added to a neighbour's cosine distance, so that an identical example cannot outvote all others.
 _SOFTENING = 0.05
 
@@ -78,7 +79,7 @@ def fit_toxicity(
     neighbours: int = 9,
     max_examples: int = 20_000,
     max_terms: int = 4096,
-    min_evidence: float = 20.0,
+    strictness: float = 2.0,
     min_odds_ratio: float = 10.0,
 ) -> ToxicityModel:
     """Index labelled examples. The model's size is bounded by ``max_examples`` and ``max_terms``.
@@ -90,11 +91,12 @@ def fit_toxicity(
         neighbours: How many examples vote.
         max_examples: The size of the sample of labelled documents.
         max_terms: The most terms with a dimension of their own; the strongest are taken.
-        min_evidence: The G statistic that a term must reach against the labels.
+        strictness: A term's G statistic against the labels must reach this multiple of the
+            logarithm of the number of examples, as more examples bring more chance findings.
         min_odds_ratio: How many times a term must multiply the odds that a text is toxic.
     """
     examples = labelled_examples(docs, labels, "toxic", max_examples)
-    telling = _telling_terms(examples, max_terms, min_evidence, min_odds_ratio)
+    telling = _telling_terms(examples, max_terms, strictness, min_odds_ratio)
     vocabulary = pa.array([OTHER_TERMS, *telling])
     idf = _inverse_document_frequency(docs if corpus is None else corpus, vocabulary)
 
@@ -135,7 +137,8 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> Vectors:
     numbers = np.stack([pc.index_in(form, vocabulary).fill_null(0).to_numpy() for form in forms])
     telling = numbers.any(axis=0)[words]
     terms = numbers[:, words[telling]]
-    cells, counts = np.unique((rows[telling] * len(vocabulary) + terms)[terms > 0], False, False, True)
+    cells = (rows[telling] * len(vocabulary) + terms)[terms > 0]
+    cells, counts = np.unique(cells, return_counts=True)
     others = np.bincount(rows[~telling])
     cells = np.append(cells, np.flatnonzero(others) * len(vocabulary))
     order = np.argsort(cells)
@@ -175,43 +178,52 @@ def _unit_tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
 
 
 def _telling_terms(
-    examples: DataFrame, most: int, min_evidence: float, min_odds_ratio: float
+    examples: DataFrame, most: int, strictness: float, min_odds_ratio: float
 ) -> list[str]:
-    """The terms that are both surely and strongly more common in toxic examples."""
+    """The terms whose use, or repeated use, is surely and strongly more common in toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                rows, words, forms = _terms(batch["text"][part])
-                labels = batch["label"][part].to_numpy()
-                for form in forms:
-                    coded = pc.dictionary_encode(form, "encode")
-                    cells = np.unique(rows * len(form) + coded.indices.to_numpy()[words])
-                    row, term = np.divmod(cells, max(len(form), 1))
-                    size = len(coded.dictionary)
-                    held = (np.bincount(term[labels[row] == y], minlength=size) for y in (1, 0))
-                    yield pa.record_batch([coded.dictionary, *held], ["term", "toxic", "clean"])
+                yield from _uses(batch["text"][part], batch["label"][part].to_numpy())
 
     totals = examples.agg(*(F.count_if(F.col("label") == y) for y in (1, 0))).first()
     if not all(totals):
         return []
     counted = (
         examples.select("label", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(count, "term string, toxic long, clean long")
+        .mapInArrow(count, "term string, least long, toxic long, clean long")
         .where(F.length("term") > 0)
-        .groupBy("term")
+        .groupBy("term", "least")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     having = F.col("toxic"), F.col("clean")
     lacking = totals[0] - having[0], totals[1] - having[1]
-    evidence = 2 * sum(
-        F.when(seen > 0, seen * F.log(seen / (side[0] + side[1]) * sum(totals) / total)).otherwise(0)
+    g_statistic = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / sum(side) * sum(totals) / total)).otherwise(0)
         for side in (having, lacking)
         for seen, total in zip(side, totals)
     )
     odds_ratio = (having[0] + 0.5) / (having[1] + 0.5) * (lacking[1] + 0.5) / (lacking[0] + 0.5)
-    telling = counted.where((evidence >= min_evidence) & (odds_ratio >= min_odds_ratio))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()]
+    sure = g_statistic >= strictness * math.log(sum(totals))
+    telling = counted.where(sure & (odds_ratio >= min_odds_ratio)).groupBy("term")
+    strongest = telling.agg(F.max(g_statistic).alias("g")).orderBy(F.desc("g"), "term")
+    return [row.term for row in strongest.limit(most).collect()]
+
+
+def _uses(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """In how many ``toxic`` and ``clean`` texts each ``term`` occurs at ``least`` once or twice."""
+    rows, words, forms = _terms(texts)
+    for form in forms:
+        coded = pc.dictionary_encode(form, "encode")
+        size = max(len(coded.dictionary), 1)
+        cells, times = np.unique(rows * size + coded.indices.to_numpy()[words], return_counts=True)
+        for least in (1, 2):
+            row, term = np.divmod(cells[times >= least], size)
+            toxic, clean = (np.bincount(term[labels[row] == y], minlength=size) for y in (1, 0))
+            used = np.flatnonzero(toxic + clean)
+            columns = coded.dictionary.take(used), np.full(len(used), least), toxic[used], clean[used]
+            yield pa.record_batch(list(columns), ["term", "least", "toxic", "clean"])
 
 
 def _inverse_document_frequency(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
