@@ -1,10 +1,10 @@
 """A graph of each vector's nearest neighbours by cosine, refined by NN-descent.
 
-A neighbour of a neighbour is likely a neighbour (Dong, Charikar and Li, 2011). In each round the
+A neighbour of a neighbour is likely a neighbour (Dong, Charikar and Li, 2011). In each sweep the
 neighbours of every node, in both directions, are compared with each other, and lists take what is
 better than their last entry. Leaves of random projections seed the lists, and a few more in each
-round reach across gaps in the graph. A list that holds nothing but links is *saturated* and
-doubles in length. Rounds end when an audit against brute force is satisfied and little changes.
+sweep reach across gaps in the graph. A list that holds nothing but links is *saturated* and
+doubles in length. Sweeps end when an audit against brute force is satisfied and little changes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,12 @@ class Descent:
     Attributes:
         neighbours: The length that lists start with.
         max_neighbours: A list that is saturated at this length marks its node as ``crowded``.
-        trees: The random projections that seed the lists. Each round adds a quarter as many.
+        trees: The random projections that seed the lists. Each sweep adds a quarter as many.
         block_rows: The most vectors that are compared with each other at once.
         audit_size: The most vectors that are collected and compared with all rows.
         target_recall: The share of the audited links that the lists must hold.
-        settled_gain: The share of new links in a round below which the graph counts as settled.
-        max_rounds: When to give up, with a warning, if the recall is not reached.
+        settled_gain: The share of new links in a sweep below which the graph counts as settled.
+        max_sweeps: When to give up, with a warning, if the recall is not reached.
         seed: Decides the projections.
     """
 
@@ -53,7 +54,7 @@ class Descent:
     audit_size: int = 1024
     target_recall: float = 0.99
     settled_gain: float = 0.001
-    max_rounds: int = 12
+    max_sweeps: int = 12
     seed: int = 0
 
 
@@ -69,7 +70,7 @@ def neighbour_graph(
     true_links = _audit(nodes, count, threshold, effort)
     graph = _with_lists(nodes.withColumn("entries", F.lit(None).cast(_ENTRIES)), threshold, effort)
     found = 0
-    for number in range(effort.max_rounds + 1):
+    for number in range(effort.max_sweeps + 1):
         trees = max(1, effort.trees // 4) if number else effort.trees
         groups = [_leaves(graph, trees, (effort.seed, number))]
         if number:
@@ -79,12 +80,12 @@ def neighbour_graph(
         graph = stage(_with_lists(merged, threshold, effort))
 
         before, (found, recall) = found, _progress(graph, true_links, effort)
-        log.info("round %d: %d links listed, audited recall %.4f", number, found, recall)
+        log.info("sweep %d: %d links listed, audited recall %.4f", number, found, recall)
         settled = number > 0 and found - before <= effort.settled_gain * found
         if settled and recall >= effort.target_recall:
             break
     if recall < effort.target_recall:
-        log.warning("the audited recall is only %.4f after %d rounds", recall, effort.max_rounds)
+        log.warning("the audited recall is only %.4f after %d sweeps", recall, effort.max_sweeps)
     return graph, recall
 
 
@@ -149,7 +150,7 @@ def _neighbourhoods(graph: DataFrame, effort: Descent) -> DataFrame:
 def _local_join(members: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     """Compare the members of each group, and offer each the best that it does not have yet.
 
-    Two members that were both on the lists before the last round have met already.
+    Two members that were both on the lists before the last sweep have met already.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -213,8 +214,12 @@ def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> d
 
 
 def _progress(graph: DataFrame, true_links: dict[int, int], effort: Descent) -> tuple[int, float]:
-    """The links on all lists, and the share of the audited links that their lists could hold."""
-    audited = F.when(F.col("node").isin(list(true_links)), F.col("links"))
-    listed, recalled = graph.agg(F.sum("links"), F.sum(audited)).first()
-    wanted = sum(min(links, effort.max_neighbours) for links in true_links.values())
-    return listed or 0, min(1.0, recalled / wanted) if wanted else 1.0
+    """The links on all lists, and the audited nodes' mean share of the links that they could hold.
+
+    A crowded node counts as one link, so that crowds, which are easy to find, hide no missed pairs.
+    """
+    audited = F.when(F.col("node").isin(list(true_links)), F.struct("node", "links"))
+    counted = F.when(F.col("crowded"), 1).otherwise(F.col("links"))
+    listed, checked = graph.agg(F.sum(counted), F.collect_list(audited)).first()
+    shares = [links / min(true_links[node], effort.max_neighbours) for node, links in checked]
+    return listed or 0, min(1.0, fmean(shares or [1.0]))

@@ -39,12 +39,12 @@ def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
 def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
     draw = np.random.default_rng(1)
     vectors = np.vstack([cloud(draw, 10, 0.1) for _ in range(40)]).astype(np.float32)
-    true_links = sum(row[1] for row in brute_force(vectors, np.zeros(400)))
+    true_links = [row[1] for row in brute_force(vectors, np.zeros(400))]
 
-    def recall(rounds):
-        effort = Descent(neighbours=4, trees=1, block_rows=24, max_rounds=rounds)
+    def recall(sweeps):
+        effort = Descent(neighbours=4, trees=1, block_rows=24, max_sweeps=sweeps)
         rows = near_duplicate_vectors(embeddings(spark, vectors), effort=effort).collect()
-        found = sum(row.n_links for row in rows) / true_links
+        found = np.mean([r.n_links / true_links[r.vec_id] for r in rows if true_links[r.vec_id]])
         assert abs(rows[0].audited_recall - found) < 0.01
         return found
 
