@@ -32,10 +32,10 @@ def near_duplicate_vectors(
     - ``n_links``: the other rows linked to it directly. Repeated rows link to each other.
     - ``component_id``: the smallest ``vec_id`` that links reach, its own included.
     - ``kept``: whether that is its own id; false for a null id.
-    - ``audited_recall``: the share of a sample's true links that the graph found.
+    - ``audited_recall``: the share of its true links that a sampled vector has in the graph.
 
     Unusable vectors and null labels link with nothing, nor do vectors of different lengths. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -104,7 +104,8 @@ def _count_in_tiles(
     members: DataFrame, crowds: DataFrame, threshold: float, effort: Descent
 ) -> DataFrame:
     """Cut each crowd into blocks and compare each pair of blocks in a task of its own."""
-    sizes = crowds.groupBy("component").agg(F.ceil(F.count("*") / effort.block_rows).alias("blocks"))
+    needed = F.ceil(F.count("*") / effort.block_rows)
+    sizes = crowds.groupBy("component").agg(needed.alias("blocks"))
     block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
     tiles = (
         lookup_join(members, sizes, "component")

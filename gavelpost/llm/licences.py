@@ -48,7 +48,7 @@ def scan_licences(
       sentences but no rule matches; ``none`` otherwise, also for null and empty texts.
 
     Args:
-        docs: Rows with a ``text``. Each is scanned on its own, repeated or not.
+        docs: Rows with a ``text``. Each gives one row, repeated or not; an empty table none.
         sentences: A pattern over normalised text for each identifier.
         rules: The licences, in order of precedence.
         stems: Lower-case word stems, of which each of the sentences holds at least one.

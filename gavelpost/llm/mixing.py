@@ -67,7 +67,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     A null language or source is a node of its own. A null or empty text costs nothing, and a leaf
     without any tokens gets no budget. Epochs count from 0, and the new columns replace any of the
     same names. The prefix is a filter on a hash, so texts are not shuffled while the leaves fit a
-    broadcast.
+    broadcast. An empty table gives no rows.
     """
     size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
     path = F.array(_domain(recipe), F.col("lang").cast("string"), F.col("source").cast("string"))
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add a ``budget`` of tokens to leaves, which are rows of a ``path`` and the ``tokens`` held."""
+    """Add a ``budget`` of tokens to leaves: rows of a ``path`` and the ``tokens`` held."""
     levels = []
     nodes = leaves.select("path", "tokens", (F.col("tokens") * recipe.max_epochs).alias("supply"))
     for depth in range(_LEVELS, 0, -1):

@@ -61,7 +61,8 @@ def build_index(
     """Code all vectors, and find the radius that holds ``target_recall`` of true neighbours.
 
     Rows with a null id, unusable vectors and those of another length than most take no part. A
-    repeated id counts once, with the vector that sorts first. Other columns are ignored.
+    repeated id counts once, with the vector that sorts first. Other columns are ignored, and an
+    empty table gives an index in which nothing is found.
 
     Args:
         embeddings: Rows of ``vec_id`` and ``embedding``.
@@ -112,8 +113,8 @@ def search(
 
     def probe(shard: int, held: pa.Table, block: pa.Table) -> Iterator[dict[str, np.ndarray]]:
         codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint16).reshape(len(held), -1)
-        tables, ids, vectors = MultiIndex(codes), held["vec_id"].to_numpy(), matrix(held["embedding"])
-        points = matrix(block["embedding"])
+        tables, ids = MultiIndex(codes), held["vec_id"].to_numpy()
+        vectors, points = matrix(held["embedding"]), matrix(block["embedding"])
         for own, point, code in zip(block["vec_id"].to_numpy(), points, coder.codes(points)):
             reach, enough = radius, min(k + 1, len(ids)) if own % shards == shard else 0
             while len(found := tables.within(code, reach)) < enough:

@@ -166,7 +166,8 @@ def _local_join(members: DataFrame, threshold: float, effort: Descent) -> DataFr
             room = np.maximum(effort.neighbours, 2 * (cosines >= threshold).sum(axis=1))
             fits = np.arange(best.shape[1]) < room[:, None]
             row, rank = np.nonzero(fits & (cosines > floor[:, None]))
-            yield {"node": nodes[row], "other": nodes[best[row, rank]], "cosine": cosines[row, rank]}
+            other = best[row, rank]
+            yield {"node": nodes[row], "other": nodes[other], "cosine": cosines[row, rank]}
 
     schema = "node long, other long, cosine double"
     return members.mapInArrow(lambda batches: merged_batches(compare(batches)), schema)
@@ -196,15 +197,16 @@ def _merge(graph: DataFrame, offers: DataFrame, threshold: float, effort: Descen
 def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> dict[int, int]:
     """The true number of links of those sampled nodes that have any, by brute force."""
     vectors = nodes.select("node", "scope", "embedding")
-    sample = hash_sample(vectors, F.struct("scope", "embedding"), effort.audit_size, count).toArrow()
+    point = F.struct("scope", "embedding")
+    sample = hash_sample(vectors, point, effort.audit_size, count).toArrow()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         sampled_scopes = sample["scope"].to_numpy()
         for batch in batches:
             scopes = batch["scope"].to_numpy()
             for scope in np.intersect1d(scopes, sampled_scopes):
-                audited, rows = sample.filter(sampled_scopes == scope), batch.filter(scopes == scope)
-                ids = audited["node"].to_numpy()
+                audited = sample.filter(sampled_scopes == scope)
+                ids, rows = audited["node"].to_numpy(), batch.filter(scopes == scope)
                 cosines = unit_rows(audited["embedding"]) @ unit_rows(rows["embedding"]).T
                 linked = (cosines >= threshold) & (ids[:, None] != rows["node"].to_numpy())
                 yield {"node": ids, "links": linked.sum(axis=1)}

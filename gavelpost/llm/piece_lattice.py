@@ -75,9 +75,8 @@ class Lattice:
             taken = [ids[places[i] : places[i + 1]].tolist() for i in contested]
             elsewhere = total - scores[which[contested]].sum()
             others = self._departures(data, taken, (places[contested] - places[first]).tolist())
-            alternatives.append(
-                [((elsewhere + score) * SCORE_UNIT, edits) for score, edits in islice(others, n - 1)]
-            )
+            scored = (((elsewhere + score) * SCORE_UNIT, edits) for score, edits in others)
+            alternatives.append(list(islice(scored, n - 1)))
         best = pa.ListArray.from_arrays(places[firsts], chosen.values)
         return best, pa.array(totals * SCORE_UNIT), pa.array(alternatives, ALTERNATIVES)
 
@@ -114,11 +113,11 @@ class Lattice:
     def _departures(
         self, data: bytes, taken: list[list[int]], places: list[int]
     ) -> Iterator[tuple[int, list[tuple]]]:
-        """The other paths through bordered segments, as edits of the ids ``taken`` at ``places``."""
+        """Other paths through bordered segments, as edits of the ids ``taken`` at ``places``."""
         for score, path in self.paths(data):
             parts = (list(ids) for inside, ids in groupby(path, self.border.__ne__) if inside)
-            edits = [(at, len(old), new) for at, old, new in zip(places, taken, parts) if new != old]
-            if edits:
+            aligned = zip(places, taken, parts)
+            if edits := [(at, len(old), new) for at, old, new in aligned if new != old]:
                 yield score, edits
 
     def _arcs_into(self, data: bytes, end: int) -> list[tuple[int, int]]:
@@ -148,7 +147,8 @@ class Lattice:
         cut[offsets] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(offsets)
+        segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return segments, cuts.searchsorted(offsets)
 
     def _forward(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The best ids, their score and the regret of each segment, which starts with a border."""

@@ -54,7 +54,8 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4) -> Dat
     - ``lossless``: whether ``ids`` decode to the text. They always do for a model that has byte
       pieces and does not normalise.
 
-    A null or empty text has no ids, a score of 0 and no alternatives.
+    A null or empty text has no ids, a score of 0 and no alternatives. There is one row for each
+    given, repeats included, and so none for an empty table.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -94,9 +94,10 @@ def pii_spans(model: PiiModel, text: Column | str = "text", threshold: float = 0
             overlaps = (other["start"] < span["end"]) & (span["start"] < other["end"])
             return (other["base"] & (other["kind"] == span["kind"]) & overlaps).eqNullSafe(True)
 
-        return F.filter(
-            ordered, lambda s, i: ~echoes(s, F.get(ordered, i - 1)) & ~echoes(s, F.get(ordered, i + 1))
-        )
+        def is_own(span: Column, i: Column) -> Column:
+            return ~echoes(span, F.get(ordered, i - 1)) & ~echoes(span, F.get(ordered, i + 1))
+
+        return F.filter(ordered, is_own)
 
     scored = F.transform(_candidates(text_or_empty(text)), judged)
     accepted = F.filter(scored, lambda span: span["base"] | (span["probability"] >= threshold))
@@ -105,7 +106,10 @@ def pii_spans(model: PiiModel, text: Column | str = "text", threshold: float = 0
 
 
 def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
-    """Add each row's ``pii_spans`` as the column ``pii``, in place of any of that name."""
+    """Add each row's ``pii_spans`` as the column ``pii``, in place of any of that name.
+
+    There is one row for each given, repeats included, and no shuffle.
+    """
     found = F.struct(pii_spans(model, "text", threshold).alias("pii"))
     return docs.drop("pii").select("*", F.inline(F.array(found)))
 

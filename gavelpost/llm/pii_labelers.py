@@ -159,8 +159,8 @@ KINDS = (
         base_check=lambda value: _is_card(value, 16),
         loose=(
             rf"(?=[0-9]){_NUMBER_START}[0-9]{{4}}"
-            rf"(?:[0-9]{{9,15}}|([ .-])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})"
-            rf"{_NUMBER_END}"
+            rf"(?:[0-9]{{9,15}}|([ .-])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}"
+            rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_NUMBER_END}"
         ),
         well_formed=lambda value: _is_card(value, 13),
         # The leading digits of the large card networks, and those that no bank card has.

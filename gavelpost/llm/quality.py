@@ -107,6 +107,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
     Null and empty texts are scored on statistics of zero. A model that saw no labels gives 0.5.
     Repeated rows are scored alike, and columns that have the names of the new ones are replaced.
+    An empty table gives no rows.
     """
     statistics = text_statistics("text", model.statistics)
     judged = let(statistics, lambda measured: F.struct(*model.compile(measured)))

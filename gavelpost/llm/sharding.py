@@ -76,7 +76,7 @@ def assign_shards(
 
     A group is never split, so one that exceeds an even share has a shard to itself. Null groups
     are one group, null sizes count as zero, and repeated rows take consecutive slots. Columns
-    already named ``shard`` or ``slot`` are replaced.
+    already named ``shard`` or ``slot`` are replaced. An empty table gives no rows.
 
     Args:
         rows: The rows to place. All their columns are shuffled, so pass only those needed.

@@ -63,7 +63,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Fingerprints at most ``radius`` bits apart are linked, and ``component_id`` is the smallest
     ``doc_id`` that links reach. Null and blank texts link like any others. A null id is never the
-    smallest unless its group has no other. Other columns are ignored.
+    smallest unless its group has no other. Other columns are ignored, and an empty table gives
+    no rows.
     """
     grouped = _with_keeper(docs, shingle_words, radius)
     return grouped.select(

@@ -112,7 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) ->
     Evidence is a list of ``doc_id``, ``toxic`` and ``cosine``, nearest first; examples that tie
     come in the fixed order of the index. A null, empty or wordless text has no neighbours and
     scores like a vote of 0. A model without examples gives every text a score near 0. Repeated
-    rows are scored alike, and columns that have the names of the new ones are replaced.
+    rows are scored alike, and columns that have the names of the new ones are replaced. An empty
+    table gives no rows.
     """
     witness = pa.struct({"doc_id": model.example_ids.type, "toxic": "int32", "cosine": "float64"})
     result = pa.struct({"toxicity": pa.float64(), "evidence": pa.list_(witness)})
@@ -222,8 +223,9 @@ def _uses(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
             row, term = np.divmod(cells[times >= least], size)
             toxic, clean = (np.bincount(term[labels[row] == y], minlength=size) for y in (1, 0))
             used = np.flatnonzero(toxic + clean)
-            columns = coded.dictionary.take(used), np.full(len(used), least), toxic[used], clean[used]
-            yield pa.record_batch(list(columns), ["term", "least", "toxic", "clean"])
+            counts = np.full(len(used), least), toxic[used], clean[used]
+            columns = [coded.dictionary.take(used), *counts]
+            yield pa.record_batch(columns, ["term", "least", "toxic", "clean"])
 
 
 def _inverse_document_frequency(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:

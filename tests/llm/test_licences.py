@@ -35,12 +35,12 @@ CASES = [
     ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "share_alike"),
     ("released under LGPLv2.1+", ["LGPL-2.1-or-later"], "share_alike"),
     ("Distributed under the GPL.", ["GPL"], "share_alike"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "share_alike"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "share_alike"),
     ("no stop\nLICENCED UNDER THE APACHE LICENCE, V2.0\nmore", ["Apache-2.0"], "permissive"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
-    ("Available under Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"], "share_alike"),
-    ("Released under the MIT License. Hm. All rights reserved.", ["MIT", "all-rights-reserved"], "reserved"),
+    ("Shared under Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"], "share_alike"),
+    ("Released under MIT. Hm. All rights reserved.", ["MIT", "all-rights-reserved"], "reserved"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Example Fair Licence.", [], "unknown"),
     ("She studied at MIT and lost her driving licence.", [], "none"),

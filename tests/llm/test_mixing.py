@@ -51,7 +51,8 @@ def test_each_leaf_takes_whole_epochs_and_the_shortest_prefix(spread_spark):
         expected += [entry for entry, before in zip(stream, spent) if before < budget]
 
     assert values(mix(docs.repartition(5), recipe), "doc_id", "epoch", "tokens") == sorted(expected)
-    assert values(mix(docs, replace(recipe, seed=8)), "doc_id", "epoch", "tokens") != sorted(expected)
+    reseeded = mix(docs, replace(recipe, seed=8))
+    assert values(reseeded, "doc_id", "epoch", "tokens") != sorted(expected)
 
 
 def test_odd_rows_are_repeated_like_any_others(spread_spark):

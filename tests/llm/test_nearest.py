@@ -16,7 +16,8 @@ def test_probing_retrieves_every_code_within_the_radius(radius):
     codes = np.packbits(bits, axis=1).view(np.uint16)
     index = MultiIndex(codes)
     for code in codes[:30]:
-        assert list(index.within(code, radius)) == list(np.flatnonzero(hamming(codes, code) <= radius))
+        expected = np.flatnonzero(hamming(codes, code) <= radius)
+        assert list(index.within(code, radius)) == list(expected)
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():

@@ -72,7 +72,7 @@ def test_a_unigram_model_gives_its_own_n_best(tmp_path):
     def entry(piece, score, kind=1):
         """A piece in the wire format of a model file."""
         data = piece.encode()
-        fields = bytes([10, len(data)]) + data + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        fields = bytes([10, len(data)]) + data + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(fields)]) + fields
 
     # A made-up model without byte pieces.

@@ -30,7 +30,8 @@ LEADING_COLUMNS = {
     ),
     queries.piece_encodings: "doc_id:bigint,ids:array<int>,score:double",
     queries.balanced_shards: (
-        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,"
+        "slot:bigint,grown_shard:int"
     ),
     queries.simhash_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double",

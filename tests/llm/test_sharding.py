@@ -55,7 +55,8 @@ def test_many_buckets_even_out_a_heavy_group(spread_spark):
 
 def test_odd_rows_each_get_one_slot(spread_spark):
     docs = documents(spread_spark, [prose(n % 20) for n in range(50)], ODD_DOCUMENTS)
-    placed = sharding.assign_shards(with_clashes(docs, "shard", "group", "row", "bytes"), 3).collect()
+    clashing = with_clashes(docs, "shard", "group", "row", "bytes")
+    placed = sharding.assign_shards(clashing, 3).collect()
     slots, homes = defaultdict(list), defaultdict(set)
     for row in placed:
         slots[row.shard].append(row.slot)
