@@ -8,7 +8,7 @@ nearest examples vote, weighted by their closeness, and the vote is calibrated o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from gavelpost.llm.block_max import BlockMaxIndex
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.frames import text_or_empty
 from gavelpost.llm.logistic import fit_ridge, sigmoid
+from gavelpost.storage.scratch import stage
 
 OTHER_TERMS = "<other>"
 
@@ -79,7 +80,7 @@ def fit_toxicity(
     neighbours: int = 9,
     max_examples: int = 20_000,
     max_terms: int = 4096,
-    strictness: float = 2.0,
+    strictness: Sequence[float] = (4.0, 3.0),
     min_odds_ratio: float = 10.0,
 ) -> ToxicityModel:
     """Index labelled examples. The model's size is bounded by ``max_examples`` and ``max_terms``.
@@ -91,12 +92,16 @@ def fit_toxicity(
         neighbours: How many examples vote.
         max_examples: The size of the sample of labelled documents.
         max_terms: The most terms with a dimension of their own; the strongest are taken.
-        strictness: A term's G statistic against the labels must reach this multiple of the
-            logarithm of the number of examples, as more examples bring more chance findings.
+        strictness: For each search for terms, the multiple of the logarithm of the number of
+            examples that a term's G statistic must reach. A later search sees only the examples
+            that no term explains yet, among which rare terms stand out and chance ones do not.
         min_odds_ratio: How many times a term must multiply the odds that a text is toxic.
     """
     examples = labelled_examples(docs, labels, "toxic", max_examples)
-    telling = _telling_terms(examples, max_terms, strictness, min_odds_ratio)
+    telling: list[str] = []
+    for factor in strictness:
+        unexplained = _without_terms(examples, telling) if telling else examples
+        telling += _telling_terms(unexplained, max_terms - len(telling), factor, min_odds_ratio)
     vocabulary = pa.array([OTHER_TERMS, *telling])
     idf = _inverse_document_frequency(docs if corpus is None else corpus, vocabulary)
 
@@ -178,6 +183,16 @@ def _unit_tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
     return counts._replace(values=weights / norms[counts.rows])
 
 
+def _without_terms(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
+    vocabulary = pa.array([OTHER_TERMS, *terms])
+
+    def holds_none(texts: pa.Array) -> pa.Array:
+        counts = term_counts(texts, vocabulary)
+        return pa.array(np.bincount(counts.rows[counts.terms > 0], minlength=len(texts)) == 0)
+
+    return stage(examples.where(map_texts("text", holds_none, pa.bool_())))
+
+
 def _telling_terms(
     examples: DataFrame, most: int, strictness: float, min_odds_ratio: float
 ) -> list[str]:

@@ -55,10 +55,7 @@ def test_blocks_that_cannot_matter_are_not_read(monkeypatch):
 
 def test_held_out_texts_are_told_apart(fitted):
     _, rows = fitted
-    flagged = {row.doc_id for row in rows[400:601] if row.toxicity >= 0.5}
-    toxic = set(range(402, 601, 6))
-    # With so few examples, a rare word now and then looks telling by chance.
-    assert flagged >= toxic and len(flagged - toxic) <= 3
+    assert [row.toxicity >= 0.5 for row in rows[400:601]] == [n % 6 == 0 for n in range(400, 601)]
     assert np.mean([row.toxicity for row in rows[400:600]]) == pytest.approx(1 / 6, abs=0.02)
 
 
