@@ -22,6 +22,19 @@ from gavelpost.llm.frames import read_table, text_or_empty
 from gavelpost.llm.piece_vocabulary import load_vocabulary
 from gavelpost.llm.pii_labelers import KINDS
 
+__all__ = [
+    "personal_data",
+    "piece_encodings",
+    "embedding_duplicates",
+    "balanced_shards",
+    "simhash_duplicates",
+    "nearest_embeddings",
+    "quality_scores",
+    "licence_notices",
+    "training_mix",
+    "toxicity_scores",
+]
+
 # The number of folds, and the fold whose labels are kept for testing.
 QUALITY_FOLDS, QUALITY_TEST_FOLD = 3, 1
 TOXICITY_FOLDS, TOXICITY_TEST_FOLD = 5, 0

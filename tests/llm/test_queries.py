@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from gavelpost.llm import queries
+from gavelpost.llm.__main__ import main
 from gavelpost.storage.scratch import stage
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -88,6 +89,12 @@ def test_each_class_of_the_held_out_sample_is_predicted_well(spark, sample_data,
     assert (tested.predicted == tested[label]).groupby(tested[label]).mean().min() >= 0.9
 
 
+def test_the_command_line_saves_a_result(spark, sample_data, out):
+    main(["licence_notices", "--source", str(sample_data / "sf0.001"), "--save", out])
+    source = pq.read_table(sample_data / "sf0.001" / "documents.parquet")
+    assert pq.read_table(out).num_rows == source.num_rows
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     # The insult and the address are made up.
     texts = [prose(n) + " zorkwit" * (n % 4 == 0) for n in range(80)]
