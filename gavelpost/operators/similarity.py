@@ -1,10 +1,11 @@
 """An exact Jaccard self-join that never pairs up everything a busy member belongs to.
 
 Each set's members are ranked from the rarest to the most common. Two sets can only be similar if
-they already share two members among their rarest few, so only those are joined, and a member of
-nearly every set is never one of them. The surviving pairs are then counted in full. See Xiao,
-Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", and Wang, Li and
-Feng, "Can we beat the prefix filtering?".
+they share a member among their rarest few, so only those are joined. A member of nearly every set
+is one of them only if it and the still more common ones would be overlap enough. Pairs without a
+second rare member in common are dropped, and the rest are counted in full. See Xiao, Wang, Lin and
+Yu, "Efficient similarity joins for near duplicate detection", and Wang, Li and Feng, "Can we beat
+the prefix filtering?".
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     members = stage(members.select("set_id", "member").distinct())
-    pairs = _candidate_pairs(_rarest_first(members, min_size), min_similarity)
+    ranked = rarest_first(members, min_size)
+    pairs = _witnessed(candidate_pairs(ranked, min_similarity), ranked, min_similarity)
 
     of_small = lookup_join(members.withColumnRenamed("set_id", "small"), pairs, "small")
     of_large = members.withColumnRenamed("set_id", "large")
@@ -61,7 +63,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     )
 
 
-def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+def rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """Members with the ``size`` of their set and how many of it are ``left`` from them on."""
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     spread = members.groupBy("member").agg(F.count("*").alias("sets"))
@@ -71,33 +73,54 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     return ranked.where(F.col("sets") > 1).withColumn("left", F.col("size") - F.col("rank") + 1)
 
 
-def _candidate_pairs(ranked: DataFrame, min_similarity: float) -> DataFrame:
+def candidate_pairs(ranked: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` set, with sizes, that rare members do not rule out."""
-
-    def overlap_needed(size: Column, other_size: Column) -> Column:
-        return F.ceil((size + other_size) * (min_similarity / (1 + min_similarity)) - _SLACK)
-
-    def can_witness(left: Column, overlap: Column) -> Column:
-        return left + (_WITNESSES - 1) >= overlap
-
-    def side(name: str, smallest_partner: Column) -> DataFrame:
-        rare = can_witness(F.col("left"), overlap_needed(F.col("size"), smallest_partner))
-        columns = ranked.where(rare).select("member", "set_id", "size", "left")
-        return columns.toDF("member", name, f"{name}_size", f"{name}_left")
-
-    small = side("small", smallest_partner=F.col("size"))
-    large = side("large", smallest_partner=F.col("size") * min_similarity)
+    small, large = _rare_members(ranked, min_similarity, witnesses=1)
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
-    overlap = overlap_needed(small_size, large_size)
     return (
         lookup_join(large, small, "member")
-        .where(in_order & (small_size >= overlap))
-        .where(can_witness(F.least("small_left", "large_left"), overlap))
-        .groupBy("small", "large", small_size, large_size)
+        .where(in_order & _can_witness(min_similarity, witnesses=1))
+        .select("small", "large", small_size, large_size)
+        .distinct()
+    )
+
+
+def _witnessed(pairs: DataFrame, ranked: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share enough rare members. These are looked up by pair and never make one."""
+    small, large = _rare_members(ranked, min_similarity, _WITNESSES)
+    of_small = lookup_join(small.drop("small_size"), pairs, "small")
+    overlap = _overlap_needed(F.col("small_size"), F.col("large_size"), min_similarity)
+    return (
+        lookup_join(of_small, large.drop("large_size"), ["large", "member"])
+        .where(_can_witness(min_similarity, _WITNESSES))
+        .groupBy(*pairs.columns)
         .count()
         .where(F.col("count") >= F.least(overlap, F.lit(_WITNESSES)))
         .drop("count")
     )
+
+
+def _rare_members(
+    ranked: DataFrame, min_similarity: float, witnesses: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members that could witness for their set as the ``small`` and as the ``large`` one."""
+
+    def side(name: str, smallest_partner: Column) -> DataFrame:
+        overlap = _overlap_needed(F.col("size"), smallest_partner, min_similarity)
+        rare = ranked.where(F.col("left") + witnesses > overlap)
+        columns = rare.select("member", "set_id", "size", "left")
+        return columns.toDF("member", name, f"{name}_size", f"{name}_left")
+
+    return side("small", F.col("size")), side("large", F.col("size") * min_similarity)
+
+
+def _can_witness(min_similarity: float, witnesses: int) -> Column:
+    overlap = _overlap_needed(F.col("small_size"), F.col("large_size"), min_similarity)
+    return F.least("small_left", "large_left") + witnesses > overlap
+
+
+def _overlap_needed(size: Column, other_size: Column, min_similarity: float) -> Column:
+    return F.ceil((size + other_size) * (min_similarity / (1 + min_similarity)) - _SLACK)

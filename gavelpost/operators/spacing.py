@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelpost.functions.times import EPOCH, add_hours, moment, seconds_between
@@ -12,79 +12,61 @@ from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.storage.scratch import stage, stage_and_count
 
-LARGEST_FOLDED_GROUP = 100_000
-
 
 def spaced_events(
-    events: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    wait_hours: str,
-    largest_folded_group: int = LARGEST_FOLDED_GROUP,
+    events: DataFrame, by: Sequence[str], order: Sequence[str], wait_hours: str
 ) -> DataFrame:
     """Keep each group's first event, and each that comes a full wait after the last one kept.
 
-    Events in between do not restart the wait, so every step depends on the one before. Groups of
-    up to ``largest_folded_group`` events are therefore folded in one go. Larger ones give the same
-    result through joins, and are never gathered in one place.
+    Events in between do not restart the wait, so every step depends on the one before. Each pass
+    hops from all moments that are known to be kept to the next allowed, and doubles the length of
+    the hops. A chain ends where it meets a kept moment, so the passes grow with the logarithm of
+    the longest unbroken run of close events. No group is ever gathered in one place.
 
     Args:
         events: The input; copies of a row count once.
         by: The id columns, if any, that form a group together with the wait.
         order: The time column, then columns that settle ties.
         wait_hours: A column with a positive integer.
-        largest_folded_group: The most events that may be held in one array.
     """
-    keys, time = [*by, wait_hours], order[0]
+    keys = [*by, wait_hours]
+    place, can_hop = [*keys, "at"], F.col("kept") & F.col("next").isNotNull()
     others = [name for name in events.columns if name not in (*keys, *order)]
-    packed, total = stage_and_count(events.select(*keys, F.struct(*order, *others).alias("event")))
-    large = packed.groupBy(keys).count().where(F.col("count") > largest_folded_group)
-    if total <= largest_folded_group or large.isEmpty():
-        kept = _fold(packed, keys, time)
-    else:
-        folded = _fold(lookup_join(packed, large, keys, "left_anti"), keys, time)
-        kept = folded.unionByName(_hop(lookup_join(packed, large, keys, "left_semi"), keys, time))
-    return kept.select(*keys, "event.*").select(*events.columns)
-
-
-def _fold(events: DataFrame, keys: list[str], time: str) -> DataFrame:
-    def keep_if_due(kept: Column, event: Column) -> Column:
-        is_due = event[time] >= add_hours(F.element_at(kept, -1)[time], F.col(keys[-1]))
-        return F.when(is_due, F.array_append(kept, event)).otherwise(kept)
-
-    in_order = events.groupBy(keys).agg(F.sort_array(F.collect_list("event")).alias("events"))
-    kept = F.aggregate("events", F.slice("events", 1, 1), keep_if_due)
-    return in_order.select(*keys, F.explode(kept).alias("event"))
+    moments = events.groupBy(*keys, F.col(order[0]).alias("at"))
+    firsts = stage(moments.agg(F.min(F.struct(*order, *others)).alias("event")))
 
+    chains, unfinished = stage_and_count(_chains(firsts.select(place), keys), can_hop)
+    while unfinished:
+        reached = chains.where(can_hop).select(*keys, "next", "kept").toDF(*place, "reached")
+        onward = chains.where("NOT kept").select(*place, "next").toDF(*keys, "next", "after")
+        doubled = lookup_join(chains.join(reached, place, "left"), onward, [*keys, "next"], "left")
+        kept = F.coalesce("reached", "kept").alias("kept")
+        hopped = doubled.select(*place, F.col("after").alias("next"), kept)
+        chains, unfinished = stage_and_count(hopped, can_hop)
+    accepted = firsts.join(chains.where("kept"), place, "left_semi")
+    return accepted.select(*keys, "event.*").select(*events.columns)
 
-def _hop(events: DataFrame, keys: list[str], time: str) -> DataFrame:
-    """Hop from each group's first moment to the next allowed, doubling the reach in every pass."""
-    place = [*keys, "at"]
-    timed = events.withColumn("at", F.col("event")[time])
-    firsts = stage(timed.groupBy(place).agg(F.min("event").alias("event")))
-    hops = _next_allowed(firsts.select(place), keys)
-    kept = stage(firsts.groupBy(keys).agg(F.min("at").alias("at")))
-    while True:
-        reached = kept.join(hops, place).select(*keys, F.col("next").alias("at"))
-        reached, any_reached = stage_and_count(reached)
-        if not any_reached:
-            return firsts.join(kept, place, "left_semi").drop("at")
-        kept = kept.unionByName(reached)
-        onward = hops.select(*keys, F.col("at").alias("next"), F.col("next").alias("after"))
-        doubled = lookup_join(hops, onward, [*keys, "next"])
-        hops = stage(doubled.select(*place, F.col("after").alias("next")))
 
+def _chains(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """For each moment, the ``next`` one after its wait, and whether it is ``kept`` in any case.
 
-def _next_allowed(moments: DataFrame, keys: list[str]) -> DataFrame:
-    """For each moment, the group's ``next`` one after its wait, found by going back in time."""
-    at, wait_over = F.col("at"), F.col("wait_over")
-    arrivals = moments.withColumns({"mark": at, "wait_over": F.lit(False)})
-    waits = moments.withColumns({"mark": add_hours(at, F.col(keys[-1])), "wait_over": F.lit(True)})
-    backwards = seconds_between(F.col("mark"), moment(EPOCH))
+    That holds if no other moment lies within one wait before it.
+    """
+    at, wait = F.col("at"), F.col(keys[-1])
+    marks = {0: add_hours(at, -wait), 1: at, 2: add_hours(at, wait)}
+    # Going back in time, each mark finds the first moment after it, or from it on if it sorts last.
     timeline = scan_in_order(
-        union_all([arrivals, waits]).withColumn("mark", backwards),
+        union_all(
+            moments.withColumns({"mark": seconds_between(mark, moment(EPOCH)), "role": F.lit(role)})
+            for role, mark in marks.items()
+        ),
         by=keys,
-        order=["mark", "wait_over"],
-        previous={"next": F.when(~wait_over, at)},
+        order=["mark", "role"],
+        previous={"found": F.when(F.col("role") == 1, at)},
+    )
+    first_near, successor, allowed = (
+        F.max(F.when(F.col("role") == role, F.col("found"))) for role in marks
+    )
+    return timeline.groupBy(*keys, at).agg(
+        F.when(allowed != successor, allowed).alias("next"), (first_near == at).alias("kept")
     )
-    return timeline.where(wait_over & F.col("next").isNotNull()).select(*keys, "at", "next")

@@ -13,7 +13,7 @@ from gavelpost.operators.graphs import connected_components, follow_links
 from gavelpost.operators.joins import join_on_shared_days, lookup_join
 from gavelpost.operators.ordered import exact_median, number_repeating_rows, scan_in_order
 from gavelpost.operators.sessions import sessions
-from gavelpost.operators.similarity import similar_sets
+from gavelpost.operators.similarity import candidate_pairs, rarest_first, similar_sets
 from gavelpost.operators.spacing import spaced_events
 from gavelpost.operators.timetable import Timetable
 from tests.support import NOW, frame, hours, values
@@ -126,8 +126,7 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     assert sorted(components.values()) == [[-5, *range(100, 140)], [*range(61)], [200, 201, 202]]
 
 
-@pytest.mark.parametrize("largest_folded_group", [1000, 10])
-def test_spacing_is_the_same_for_folded_and_for_large_groups(spark, chance, largest_folded_group):
+def test_spacing_equals_a_plain_loop(spark, chance):
     events = [
         (group, wait, hours(chance.randint(0, 60) / 2), number)
         for number, (group, wait) in enumerate([(1, 4)] * 90 + [(2, 7)] * 20 + [(3, 4)] * 6)
@@ -139,10 +138,20 @@ def test_spacing_is_the_same_for_folded_and_for_large_groups(spark, chance, larg
             expected.append((group, wait, at, number))
 
     rows = frame(spark, events + events[::9], "id bigint, wait int, at timestamp_ntz, number int")
-    kept = spaced_events(rows, ["id"], ["at", "number"], "wait", largest_folded_group)
+    kept = spaced_events(rows, ["id"], ["at", "number"], "wait")
     assert values(kept) == expected
 
 
+def test_spacing_of_one_very_busy_key(spark, chance):
+    times = [hours(chance.randint(0, 800_000) / 4) for _ in range(120_000)]
+    expected = []
+    for time in sorted(times):
+        if not expected or time >= expected[-1] + timedelta(hours=3):
+            expected.append(time)
+    rows = frame(spark, [(1, 3, time) for time in times], "id bigint, wait int, at timestamp_ntz")
+    assert values(spaced_events(rows, ["id"], ["at"], "wait"), "at") == expected
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     just_over = timedelta(microseconds=1)
     times = [hours(-0.25), hours(0.25), hours(0.25), hours(0.75), hours(1.25) + just_over]
@@ -169,3 +178,12 @@ def test_no_similar_pair_is_missed(spark, chance, threshold, min_size):
     members = frame(spark, rows + rows[::5], "set_id bigint, member bigint")
     found = similar_sets(members, threshold, min_size)
     assert expected and values(found, "set_a", "set_b", "shared") == expected
+
+
+def test_members_of_every_set_make_no_candidates_by_themselves(spark):
+    own = F.col("id") * 2
+    with_three_shared = F.explode(F.array(own, own + 1, *map(F.lit, (-1, -2, -3))))
+    members = spark.range(20_000).select("id", with_three_shared).toDF("set_id", "member")
+    twin = members.where("set_id = 7").withColumn("set_id", F.lit(20_000))
+    candidates = candidate_pairs(rarest_first(members.union(twin), 5), 0.5)
+    assert values(candidates, "small", "large") == [(7, 20_000)]
