@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelpost.catalog import all_queries, summary
-from gavelpost.domain import CURRENT_RULES, KINDS, LEGACY_RULES, TENANT_RULES, Run
+from gavelpost.domain import CURRENT_RULES, KINDS, LEGACY_RULES, LISTED_END, TENANT_RULES, Run
 from gavelpost.jobs.ingest import import_database, load_dump
 from gavelpost.jobs.reminders import reminder_cycle
 from gavelpost.session import build_session
@@ -71,6 +71,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     shared = {
         "run": options.run,
         "now": options.run.now,
+        "lot_end": options.run.lot_end,
         "out": options.out,
         "feed": Feed(folder=options.feed, every=options.every),
     }
@@ -99,6 +100,8 @@ def _run(options: argparse.Namespace) -> Run:
         main_account_id=options.main_account,
         template_keys=dict(options.template),
         names=dict(options.label),
+        lot_end=options.lot_end,
+        mailbox_limit=options.mailbox_limit,
     )
 
 
@@ -170,6 +173,8 @@ def _add_run_options(parser: argparse.ArgumentParser, required: bool) -> None:
         default=Run.script_interval_hours,
         help="hours between calls, for accounts without a cursor",
     )
+    parser.add_argument("--lot-end", default=LISTED_END, help="SQL for when a timed lot ends")
+    parser.add_argument("--mailbox-limit", type=int, help="the most messages per mailbox and run")
     _add_assignments(parser, "--template", "KIND=KEY", "another template for a kind")
     _add_assignments(parser, "--label", "KIND=NAME", "a kind's label in the audit log")
 

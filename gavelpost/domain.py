@@ -19,6 +19,8 @@ TEMPLATE_DISABLED = "template_disabled"
 PAYMENT_FREQUENCY = "payment_frequency_hours"
 PICKUP_FREQUENCY = "pickup_frequency_hours"
 
+LISTED_END = "end_date_gmt"
+
 
 @dataclass(frozen=True)
 class Codes:
@@ -92,6 +94,9 @@ class Run:
         main_account_id: Whose settings apply to everyone; by default the smallest account id.
         template_keys: Templates, by kind, that replace the usual ``<kind>_reminder``.
         names: Labels, by kind, for the audit log.
+        lot_end: When a lot of a timed auction ends, as Spark SQL over the columns of its listing
+            and of that auction.
+        mailbox_limit: The most messages that one mailbox gets from this run. The rest are deferred.
     """
 
     run_id: str
@@ -101,10 +106,14 @@ class Run:
     main_account_id: int | None = None
     template_keys: Mapping[str, str] = field(default_factory=dict)
     names: Mapping[str, str] = field(default_factory=dict)
+    lot_end: str = LISTED_END
+    mailbox_limit: int | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.run_id, str) or not self.run_id:
             raise ValueError(f"a run id is non-empty text, not {self.run_id!r}")
+        if self.mailbox_limit is not None and self.mailbox_limit < 1:
+            raise ValueError(f"a mailbox limit is at least 1, not {self.mailbox_limit}")
         check_kinds(*self.template_keys, *self.names)
         utc = self.now.astimezone(timezone.utc) if self.now.tzinfo else self.now
         object.__setattr__(self, "now", utc.replace(microsecond=0, tzinfo=None))
@@ -115,5 +124,6 @@ class Run:
 
 
 # Calls that name no clock or run are repeatable: they use these rather than the time of day.
+# The default run is for trials only, and is refused together with an output folder.
 DEFAULT_CLOCK = datetime(2024, 1, 15)
 DEFAULT_RUN = Run("007", DEFAULT_CLOCK, names={PICKUP: "Collection"})

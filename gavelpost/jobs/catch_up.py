@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, REGISTRATION, Run
 from gavelpost.functions.times import moment
-from gavelpost.jobs.cycle import with_stored_cursors, write_audit, write_outbox
+from gavelpost.jobs.cycle import (
+    identity_of,
+    is_finished,
+    with_stored_cursors,
+    write_audit,
+    write_outbox,
+)
 from gavelpost.operators.deadlines import due_auctions_by_run
 from gavelpost.operators.decisions import auction_candidates, queued
 from gavelpost.operators.eligibility import eligible_bidders, with_contact
@@ -15,7 +21,7 @@ from gavelpost.operators.joins import lookup_join
 from gavelpost.plans import selection
 from gavelpost.plans.reminders import decide
 from gavelpost.sources.tables import Source, Tables, read_tables
-from gavelpost.storage.runs import AUDIT, RunStore
+from gavelpost.storage.runs import AUDIT, IDENTITY, RunStore
 from gavelpost.storage.scratch import stage
 
 __all__ = ["registration_catch_up"]
@@ -32,9 +38,9 @@ def registration_catch_up(
     one message, unless the audit log in ``out`` already has one. The outputs are committed as run
     ``<run id>-catch-up``, and no cursor moves.
     """
-    store, run_id = RunStore(spark, out), f"{run.run_id}-catch-up"
-    if not store.holds(AUDIT, REGISTRATION, run_id):
-        attempt = store.begin(REGISTRATION, run_id)
+    store, run_id = RunStore.for_run(spark, out, run), f"{run.run_id}-catch-up"
+    attempt, identity = store.begin(REGISTRATION, run_id), identity_of(REGISTRATION, run)
+    if not is_finished(store, attempt, identity):
         tables = with_stored_cursors(read_tables(spark, source), store, REGISTRATION, run)
         sent = queued(store.read(AUDIT, REGISTRATION)).select(_PAIR).distinct()
         missed = _missed_pairs(tables, _passed_auctions(tables, run)).join(sent, _PAIR, "left_anti")
@@ -42,6 +48,7 @@ def registration_catch_up(
         candidates = auction_candidates(with_contact(missed, bidders))
         decisions = decide(candidates, tables, REGISTRATION, run)
         write_outbox(attempt, write_audit(attempt, decisions, run))
+        attempt.write_record(IDENTITY, identity)
         attempt.commit()
     return store.read(AUDIT, REGISTRATION, run_id).select(*_PAIR, "account_id", "anchor", "outcome")
 
@@ -51,8 +58,8 @@ def _passed_auctions(tables: Tables, run: Run) -> DataFrame:
     now = moment(run.now)
     is_near = (F.col("remind_at") <= now) & (now < F.col("anchor"))
     passed = stage(
-        selection.auction_calendar(tables)
-        .where(F.col("is_open") & is_near)
+        selection.open_calendar(tables, run)
+        .where(is_near)
         .join(selection.auctions_due(tables, run), "auction_id", "left_anti")
     )
     reminded = (

@@ -1,42 +1,50 @@
 """Running reminder jobs so that a retry neither loses nor repeats a message.
 
-A job writes its audit rows, then its outbox, then its moved cursors and counters, and commits
-them together. If it stops earlier, nothing of it is visible and its cursors stay where they
-were. Once it has committed, starting it again does nothing.
+A job writes its audit rows, gate verdicts and outbox, then its moved cursors and counters, and
+commits them together. If it stops earlier, nothing of it is visible and its cursors stay where
+they were. Once it has committed, starting it again does nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gavelpost.domain import KINDS, REGISTRATION, Run, check_kinds
-from gavelpost.operators import cadence
+from gavelpost.operators import cadence, mailboxes
 from gavelpost.operators.decisions import (
     DECISION_COLUMNS,
     audit_rows,
     message_requests,
     reminder_counts,
+    with_message_ids,
 )
 from gavelpost.operators.joins import union_all
-from gavelpost.plans.reminders import INPUTS, advancing_cursors, plan_decisions
+from gavelpost.plans import reminders
+from gavelpost.plans.reminders import passing
 from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Tables
 from gavelpost.storage.runs import (
     AUDIT,
     COUNTERS,
     CURSOR_ERRORS,
+    DEFERRED,
+    GATES,
+    IDENTITY,
+    LIMIT,
     OUTBOX,
+    SET_ASIDE,
     STATE,
     Attempt,
     RunConflictError,
     RunStore,
 )
+from gavelpost.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -46,25 +54,42 @@ def run_cycle(
     store: RunStore,
     run: Run,
     kinds: Sequence[str] = KINDS,
-    batch: DataFrame | None = None,
+    batches: Mapping[str, DataFrame] | None = None,
     after_outbox: Callable[[Attempt], None] | None = None,
 ) -> None:
     """Run jobs side by side on one clock. A kind that fails raises once the others are done.
 
+    Under a ``mailbox_limit`` the kinds share each mailbox, so none commits before all have decided.
+
     Args:
         tables: The inputs. Their ``reminder_state`` counts only until a kind has run in ``store``.
         store: Where the outputs go and the latest cursors come from.
         run: The run id, clock and rules.
         kinds: The jobs to run.
-        batch: Ids to decide on instead of the candidates that the job would find.
+        batches: By kind, ids to decide on instead of the candidates that the job would find.
         after_outbox: Called for each kind between its outbox and its cursors. It can veto the
             attempt by raising.
     """
     check_kinds(*kinds)
-    remaining = [kind for kind in dict.fromkeys(kinds) if not _is_finished(store, kind, run)]
-    tables.validate({name for kind in remaining for name in INPUTS[kind]})
-    jobs = [partial(_run_job, tables, store, kind, run, batch, after_outbox) for kind in remaining]
-    side_by_side(tables.spark, jobs)
+    run, batches = with_stored_limit(store, run), batches or {}
+    jobs = [_Job(tables, store, kind, run, batches.get(kind)) for kind in dict.fromkeys(kinds)]
+    jobs = [job for job in jobs if not is_finished(store, job.attempt, job.identity)]
+    tables.validate({name for job in jobs for name in reminders.INPUTS[job.kind]})
+
+    def without_limit(job: _Job) -> None:
+        decided = job.decide()
+        job.finish(decided, partial(write_outbox, job.attempt, passing(decided)), after_outbox)
+
+    if run.mailbox_limit is None:
+        side_by_side(tables.spark, [partial(without_limit, job) for job in jobs])
+    elif jobs:
+        decided = dict(zip(jobs, side_by_side(tables.spark, [job.decide for job in jobs])))
+        placed = place_messages(store, run, {job.kind: passing(decided[job]) for job in jobs})
+        finishes = (
+            partial(job.finish, rows, partial(write_placed, job.attempt, placed, run), after_outbox)
+            for job, rows in decided.items()
+        )
+        side_by_side(tables.spark, finishes)
 
 
 def with_stored_cursors(tables: Tables, store: RunStore, kind: str, run: Run) -> Tables:
@@ -74,6 +99,20 @@ def with_stored_cursors(tables: Tables, store: RunStore, kind: str, run: Run) ->
     return tables.replace(reminder_state=state.where(F.col("kind") == kind))
 
 
+def with_stored_limit(store: RunStore, run: Run) -> Run:
+    """The run under the mailbox limit with which its first messages were published, if any were.
+
+    Mail workers may have taken those already, so a limit cannot be set or changed afterwards.
+    """
+    for kind in KINDS:
+        if store.holds(OUTBOX, kind, run.run_id):
+            limit = (store.read_record(LIMIT, kind, run.run_id) or {}).get("mailbox_limit")
+            if run.mailbox_limit not in (None, limit):
+                raise RunConflictError(f"run {run.run_id} was published with mailbox limit {limit}")
+            return replace(run, mailbox_limit=limit)
+    return run
+
+
 def decisions_of_run(
     tables: Tables, store: RunStore, run: Run, kinds: Sequence[str] = KINDS
 ) -> DataFrame:
@@ -82,7 +121,7 @@ def decisions_of_run(
     def of_kind(kind: str) -> DataFrame:
         if store.holds(AUDIT, kind, run.run_id):
             return store.read(AUDIT, kind, run.run_id).select(*DECISION_COLUMNS)
-        return plan_decisions(with_stored_cursors(tables, store, kind, run), kind, run)
+        return reminders.plan_decisions(with_stored_cursors(tables, store, kind, run), kind, run)
 
     return union_all(side_by_side(tables.spark, [partial(of_kind, kind) for kind in kinds]))
 
@@ -94,7 +133,23 @@ def write_audit(attempt: Attempt, decisions: DataFrame, run: Run) -> DataFrame:
 
 def write_outbox(attempt: Attempt, decisions: DataFrame) -> DataFrame:
     """Request one message per queued decision."""
-    return attempt.write(OUTBOX, message_requests(decisions, attempt.run_id))
+    return attempt.write(OUTBOX, with_message_ids(message_requests(decisions, attempt.run_id)))
+
+
+def place_messages(store: RunStore, run: Run, decisions: Mapping[str, DataFrame]) -> DataFrame:
+    """Apply the run's mailbox limit to the decisions of some kinds, given those already stored."""
+    others = ~F.col("kind").isin(*decisions) & F.col("kind").isin(*KINDS)
+    sent, deferred = (store.read(t, run_id=run.run_id).where(others) for t in (OUTBOX, DEFERRED))
+    requests = message_requests(union_all(decisions.values()), run.run_id)
+    return mailboxes.limit_mailboxes(requests, sent, deferred, run.mailbox_limit)
+
+
+def write_placed(attempt: Attempt, placed: DataFrame, run: Run) -> None:
+    """Request the messages of the attempt's kind that fit their mailbox, and defer the rest."""
+    of_kind = placed.where(F.col("kind") == attempt.kind)
+    attempt.write(OUTBOX, of_kind.where("fits").drop("fits"))
+    attempt.write(DEFERRED, of_kind.where("NOT fits").drop("fits"))
+    attempt.write_record(LIMIT, {"mailbox_limit": run.mailbox_limit})
 
 
 def log_cursor_errors(count: int, folder: str) -> None:
@@ -103,62 +158,98 @@ def log_cursor_errors(count: int, folder: str) -> None:
         log.error("%d accounts have a last run but no script interval; see %s", count, folder)
 
 
-def _identity(kind: str, run: Run) -> dict[str, object]:
-    """What a retry has in common with the run that it repeats."""
+def identity_of(kind: str, run: Run, batch: DataFrame | None = None) -> dict[str, object]:
+    """What a retry has in common with the run that it repeats. A batch may come in any order."""
+    digest = None
+    if batch is not None:
+        entries = reminders.batch_entries(batch, kind)
+        checksum = F.sum(F.xxhash64(*entries.columns).cast("decimal(38,0)"))
+        digest = "{} entries with checksum {}".format(*entries.agg(F.count("*"), checksum).first())
     return {
-        "run_id": run.run_id,
         "run_at": run.now.isoformat(),
-        "kind": kind,
         "template_key": run.template_key(kind),
+        "name": run.names.get(kind),
         "rules": asdict(run.rules),
+        "script_interval_hours": run.script_interval_hours,
+        "main_account_id": run.main_account_id,
+        "lot_end": run.lot_end if kind == REGISTRATION else None,
+        "batch": digest,
     }
 
 
-def _is_finished(store: RunStore, kind: str, run: Run) -> bool:
+def is_finished(store: RunStore, attempt: Attempt, identity: Mapping[str, object]) -> bool:
     """Whether the run is done. Another run under its id must not pass for it and be skipped."""
-    record = store.read_record(COUNTERS, kind, run.run_id)
+    kind, run_id = attempt.kind, attempt.run_id
+    record = store.read_record(IDENTITY, kind, run_id)
     if record is None:
         return False
-    identity = _identity(kind, run)
     if others := {name: record[name] for name in identity if record[name] != identity[name]}:
-        raise RunConflictError(f"{kind} run {run.run_id} already took place with {others}")
+        raise RunConflictError(f"{kind} run {run_id} already took place with {others}")
     return True
 
 
-def _run_job(
-    tables: Tables,
-    store: RunStore,
-    kind: str,
-    run: Run,
-    batch: DataFrame | None,
-    after_outbox: Callable[[Attempt], None] | None,
-) -> None:
-    attempt = store.begin(kind, run.run_id)
-    tables = with_stored_cursors(tables, store, kind, run)
-    audited = write_audit(attempt, plan_decisions(tables, kind, run, batch), run)
-    follow_ups = [reminder_counts(audited).first, partial(write_outbox, attempt, audited)]
-    if kind == REGISTRATION:
-        follow_ups.append(partial(_report_cursor_errors, attempt, tables))
-    counts, *_ = side_by_side(tables.spark, follow_ups)
-    if after_outbox:
-        after_outbox(attempt)
-    counters = {**counts.asDict(), "accounts_advanced": _advance_cursors(attempt, tables, run)}
-    attempt.write_record(COUNTERS, _identity(kind, run) | counters)
-    attempt.commit()
-    log.info("%s run %s is complete: %s", kind, run.run_id, counters)
-
-
-def _report_cursor_errors(attempt: Attempt, tables: Tables) -> None:
-    counter = Observation()
-    errors = cadence.cursor_errors(tables.reminder_state)
-    attempt.write(CURSOR_ERRORS, errors.observe(counter, F.count("*").alias("accounts")))
-    log_cursor_errors(counter.get["accounts"], attempt.folder(CURSOR_ERRORS).path)
-
-
-def _advance_cursors(attempt: Attempt, tables: Tables, run: Run) -> int:
-    counter = Observation()
-    moving = advancing_cursors(tables, attempt.kind, run)
-    state = cadence.advance_last_run(tables.reminder_state, moving, run)
-    moved = F.count_if(F.col("action") != cadence.KEPT)
-    attempt.write(STATE, state.observe(counter, moved.alias("accounts")))
-    return counter.get["accounts"]
+class _Job:
+    """One attempt at one kind of a run."""
+
+    def __init__(
+        self, tables: Tables, store: RunStore, kind: str, run: Run, batch: DataFrame | None
+    ) -> None:
+        self.kind, self.run, self.batch = kind, run, batch
+        self.supplied = batch is not None
+        # Begun before anything is read, so that a commit from now on overtakes this attempt.
+        self.attempt = store.begin(kind, run.run_id)
+        self.identity = identity_of(kind, run, batch)
+        self.tables = with_stored_cursors(tables, store, kind, run)
+
+    def decide(self) -> DataFrame:
+        """The decisions with their account's ``verdict``, those held back included."""
+        return stage(reminders.gated_decisions(self.tables, self.kind, self.run, self.batch))
+
+    def finish(
+        self,
+        decided: DataFrame,
+        queue: Callable[[], object],
+        after_outbox: Callable[[Attempt], None] | None,
+    ) -> None:
+        """Write all outputs, with ``queue`` for the outbox, and commit them."""
+        attempt, run = self.attempt, self.run
+        steps = [
+            reminder_counts(passing(decided)).first,
+            partial(self._log_gates, decided),
+            partial(write_audit, attempt, passing(decided), run),
+            queue,
+        ]
+        if self.supplied:
+            unknown = reminders.unknown_entries(self.batch, self.tables, self.kind)
+            steps.append(partial(attempt.write, SET_ASIDE, self._labelled(unknown)))
+        elif self.kind == REGISTRATION:
+            steps.append(self._report_cursor_errors)
+        counts, *_ = side_by_side(self.tables.spark, steps)
+        if after_outbox:
+            after_outbox(attempt)
+        counters = {**counts.asDict(), "accounts_advanced": self._advance_cursors()}
+        heading = {"run_id": run.run_id, "run_at": run.now.isoformat(), "kind": self.kind}
+        attempt.write_record(COUNTERS, heading | counters)
+        attempt.write_record(IDENTITY, self.identity)
+        attempt.commit()
+        log.info("%s run %s is complete: %s", self.kind, run.run_id, counters)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"run_id": F.lit(self.run.run_id), "kind": F.lit(self.kind)})
+
+    def _log_gates(self, decided: DataFrame) -> None:
+        gates = reminders.gate_log(decided, self.tables, self.kind, self.run, self.supplied)
+        self.attempt.write(GATES, self._labelled(gates))
+
+    def _report_cursor_errors(self) -> None:
+        counter = Observation()
+        errors = cadence.cursor_errors(self.tables.reminder_state)
+        self.attempt.write(CURSOR_ERRORS, errors.observe(counter, F.count("*").alias("accounts")))
+        log_cursor_errors(counter.get["accounts"], self.attempt.folder(CURSOR_ERRORS).path)
+
+    def _advance_cursors(self) -> int:
+        moving = reminders.advancing_cursors(self.tables, self.kind, self.run, self.supplied)
+        state = cadence.advance_last_run(self.tables.reminder_state, moving, self.run)
+        counter, moved = Observation(), F.count_if(F.col("action") != cadence.KEPT)
+        self.attempt.write(STATE, state.observe(counter, moved.alias("accounts")))
+        return counter.get["accounts"]

@@ -1,30 +1,38 @@
 """Handing a run's reminders to the mail workers: as they are, folded, limited or paced.
 
 These jobs take the decisions of a run from the audit log in ``out`` if it is there, and work
-them out from the tables otherwise. None of them moves a cursor.
+them out from the tables otherwise. Only the mailbox limit, which is part of a cycle, moves cursors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
-from gavelpost.functions.contacts import mailbox
 from gavelpost.functions.money import sum_money
 from gavelpost.functions.times import add_minutes, moment
-from gavelpost.jobs.cycle import decisions_of_run, write_audit, write_outbox
-from gavelpost.operators.decisions import LOW_PRIORITY, flatten_requests, queued
+from gavelpost.jobs.cycle import (
+    decisions_of_run,
+    run_cycle,
+    with_stored_limit,
+    write_audit,
+    write_outbox,
+)
+from gavelpost.operators.decisions import LOW_PRIORITY, flatten_requests, message_id, queued
+from gavelpost.operators.joins import union_all
+from gavelpost.operators.mailboxes import subject_id, urgency
 from gavelpost.operators.ordered import number_repeating_rows, number_rows
 from gavelpost.plans import selection
 from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Source, read_tables
-from gavelpost.storage.runs import AUDIT, DEFERRED, OUTBOX, Attempt, RunStore
+from gavelpost.storage.runs import AUDIT, DEFERRED, OUTBOX, SEND_SCHEDULE, Attempt, RunStore
 from gavelpost.storage.scratch import output_folder
-from gavelpost.storage.versions import new_version, publish
+from gavelpost.storage.versions import new_version
 
 __all__ = [
     "reminder_outbox_publish",
@@ -36,30 +44,36 @@ __all__ = [
 ]
 
 DIGEST = "digest"
+SCHEDULE = "schedule"
 
-# An auction will not wait, and money owed matters more than goods in storage.
-_MOST_URGENT_FIRST = [REGISTRATION, PAYMENT, PICKUP]
 _EXPORT_SCHEMA = "row_no bigint, auction_id bigint, user_id bigint, account_id bigint"
 
 
 def reminder_outbox_publish(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
-    """Publish a message request per queued reminder; publishing again replaces only this run."""
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    """Publish a message request per queued reminder; publishing again replaces only this run.
+
+    Mail workers then get only the messages that are new. A run under a mailbox limit is published
+    by its cycle, and only once, since any further message could be one too many.
+    """
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
 
     def write(attempt: Attempt) -> None:
         write_outbox(attempt, decisions_of_run(tables, store, run, [attempt.kind]))
 
-    _commit_each_kind(store, run, write)
-    return flatten_requests(store.read(OUTBOX, run_id=run.run_id))
+    if with_stored_limit(store, run).mailbox_limit is None:
+        _commit_each_kind(store, run, write)
+    else:
+        run_cycle(tables, store, run)
+    return flatten_requests(store.read(OUTBOX, run_id=run.run_id).where(F.col("kind") != DIGEST))
 
 
 def reminder_audit_log(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
     """Record every decision of a run, sent or skipped, with a sentence that can be searched."""
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
 
     def write(attempt: Attempt) -> None:
         write_audit(attempt, decisions_of_run(tables, store, run, [attempt.kind]), run)
@@ -77,7 +91,7 @@ def user_reminder_digest(
 
     Mail workers that send digests read that kind of the outbox instead of the other three.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
 
     def subjects(kind: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("subject_id"))))
@@ -98,15 +112,17 @@ def user_reminder_digest(
         .groupBy(*recipient)
         .agg(contents.alias("digest"))
     )
+    nothing = F.lit(None).cast("bigint")
     requests = digests.select(
         F.lit(run.run_id).alias("run_id"),
         F.lit(DIGEST).alias("kind"),
         F.lit(run.template_key(DIGEST)).alias("template_key"),
         F.lit(LOW_PRIORITY).alias("priority"),
         "account_id",
-        F.struct("user_id", "username", "email").alias("context"),
+        nothing.alias("auction_id"),
+        F.struct("user_id", "username", "email", nothing.alias("invoice_id")).alias("context"),
         "digest",
-    )
+    ).withColumn("message_id", message_id(F.lit(1)))
     attempt = store.begin(DIGEST, run.run_id)
     stored = attempt.write(OUTBOX, requests)
     attempt.commit()
@@ -120,35 +136,21 @@ def recipient_message_limit(
     out: str | None = None,
     limit: int = 3,
 ) -> DataFrame:
-    """Send each mailbox only its most urgent reminders, across all accounts and logins.
+    """Run the cycle so that each mailbox gets only its most urgent reminders, across all accounts.
 
     Reminders with the same mailbox and subject merge into that of the oldest login. The first
-    ``limit`` per mailbox become the run's outbox; the others go to the ``deferred`` table.
+    ``limit`` per mailbox become the run's outbox; the others go to the ``deferred`` table in the
+    same commit. A run that has already been published without this limit is refused.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
-    messages = _messages(decisions_of_run(tables, store, run))
-    subject = ("kind", "template_key", "account_id", "invoice_id", "auction_id", "subject_no")
-    merged = (
-        messages.withColumn("mailbox", mailbox(F.col("email")))
-        .groupBy("mailbox", "urgency", "subject_id", "outcome", *subject)
-        .agg(
-            F.min(F.struct("user_id", "username", "email")).alias("login"),
-            F.count("*").alias("copies"),
-        )
-        .select("*", "login.*")
-        .drop("login")
+    store = RunStore.for_run(spark, out, run)
+    run_cycle(read_tables(spark, source), store, replace(run, mailbox_limit=limit))
+    placed = union_all(
+        store.read(table, run_id=run.run_id).withColumn("action", F.lit(action))
+        for table, action in ((OUTBOX, "send"), (DEFERRED, "defer"))
     )
-    placed = number_rows(merged, ["mailbox"], ["urgency", "subject_id"], "place")
-    is_sent = F.col("place") <= limit
-
-    def write(attempt: Attempt) -> None:
-        of_kind = placed.where(F.col("kind") == attempt.kind)
-        write_outbox(attempt, of_kind.where(is_sent))
-        attempt.write(DEFERRED, of_kind.where(~is_sent).withColumn("run_id", F.lit(run.run_id)))
-
-    _commit_each_kind(store, run, write)
-    action = F.when(is_sent, "send").otherwise("defer").alias("action")
-    return placed.select("mailbox", "kind", "subject_id", "user_id", "copies", "place", action)
+    message = "queue.mailbox", "kind", subject_id().alias("subject_id"), "context.user_id"
+    limited = placed.where("queue IS NOT NULL")
+    return limited.select(*message, "queue.copies", "queue.place", "action")
 
 
 def outbox_send_schedule(
@@ -161,9 +163,9 @@ def outbox_send_schedule(
     """Give each message a sending time at a fixed rate, with the accounts taking turns.
 
     Every account's first message goes out before any account's second, so a large account cannot
-    hold up the small ones. The schedule replaces the table ``send_schedule``.
+    hold up the small ones. It is stored as the run's ``send_schedule``, of kind 'schedule'.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     messages = _messages(decisions_of_run(tables, store, run)).select(
         "account_id", "urgency", "kind", "subject_id", "user_id"
     )
@@ -175,7 +177,10 @@ def outbox_send_schedule(
     schedule = numbered.select(
         "send_no", "account_id", "turn", "kind", "subject_id", "user_id", send_at
     )
-    return publish(schedule, store.root / "send_schedule")
+    attempt = store.begin(SCHEDULE, run.run_id)
+    stored = attempt.write(SEND_SCHEDULE, schedule.withColumn("run_id", F.lit(run.run_id)))
+    attempt.commit()
+    return stored.drop("run_id")
 
 
 def audience_export(
@@ -197,12 +202,8 @@ def audience_export(
 
 def _messages(decisions: DataFrame) -> DataFrame:
     """Queued decisions with the ``subject_id`` they are about and their kind's ``urgency``."""
-    return queued(decisions).withColumns(
-        {
-            "subject_id": F.coalesce("invoice_id", "auction_id"),
-            "urgency": F.array_position(F.lit(_MOST_URGENT_FIRST), F.col("kind")),
-        }
-    )
+    about = F.coalesce("invoice_id", "auction_id")
+    return queued(decisions).withColumns({"subject_id": about, "urgency": urgency()})
 
 
 def _commit_each_kind(store: RunStore, run: Run, write: Callable[[Attempt], None]) -> None:

@@ -2,54 +2,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT, Run
+from gavelpost.domain import DEFAULT_RUN, INVOICE_KINDS, PAYMENT, QUEUED, Run
+from gavelpost.functions.times import moment
 from gavelpost.jobs.cycle import run_cycle
-from gavelpost.operators.changes import CHANGE_ORDER, is_delete, latest_changes, replace_by_key
+from gavelpost.operators.changes import (
+    CHANGE_ORDER,
+    is_delete,
+    latest_changes,
+    newer_changes,
+    replace_by_key,
+)
 from gavelpost.operators.decisions import queued
 from gavelpost.operators.eligibility import is_paid, is_pending
 from gavelpost.operators.joins import union_all
 from gavelpost.operators.ledger import LEDGER_COLUMNS, price_invoices
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.plans import selection
-from gavelpost.sources.schemas import INVOICE_FIELDS, as_ddl
+from gavelpost.session import side_by_side
+from gavelpost.sources.schemas import INVOICE_FIELDS, SPECS, as_ddl
 from gavelpost.sources.tables import Source, read_tables
 from gavelpost.storage.batches import KeyedTable
-from gavelpost.storage.runs import AUDIT, RETRACTIONS, RunStore
+from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.runs import AUDIT, RETRACTIONS, STATE, RunStore
 from gavelpost.storage.scratch import output_folder, stage
-from gavelpost.storage.versions import publish
+from gavelpost.storage.versions import latest_version, new_version, publish
 
 __all__ = [
     "invoice_upsert",
     "ledger_incremental_refresh",
+    "change_feed_reminder_runs",
     "invoice_status_history",
     "stale_reminder_retraction",
 ]
 
+_VERSION = "changed_on timestamp_ntz, change_id bigint"
+_MERGED = f"{SPECS['invoice'].ddl}, origin string"
+
 
 def invoice_upsert(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Merge the change feed into the invoice table and store the result as its next version.
+    """Merge the change feed into the stored invoices and store the result as their next version.
 
-    ``origin`` tells whether an invoice was 'kept', 'replaced' or 'added'.
+    The first call starts from the source's invoice table. The feed may then come in parts, in any
+    order. ``origin`` tells whether an invoice of that table was 'kept' or 'replaced', or one was
+    'added' to it.
     """
-    tables = read_tables(spark, source)
-    existing = tables.invoice.select("id", F.lit("replaced").alias("origin"))
-    changed = (
-        latest_changes(tables.invoice_change)
-        .select(F.col("invoice_id").alias("id"), *INVOICE_FIELDS, is_delete().alias("deleted"))
-        .join(existing, "id", "left")
-        .fillna("added", ["origin"])
-    )
-    stored = tables.invoice.withColumns({"deleted": F.lit(False), "origin": F.lit("kept")})
-    merged = replace_by_key(stored, stage(changed), ["id"]).where(~F.col("deleted"))
-    return publish(merged.drop("deleted"), output_folder(spark, out) / "invoice")
+    tables, stored = read_tables(spark, source), output_folder(spark, out) / "invoice"
+    return merge_invoices(tables.invoice, tables.invoice_change, stored)
+
+
+def merge_invoices(originals: DataFrame, changes: DataFrame, table: Location) -> DataFrame:
+    """Apply the changes that are newer than those already in a stored table, and return its rows.
+
+    A version holds the ``rows`` and, as ``applied``, the last change of each invoice. That outlives
+    a deletion, so that an older change which arrives later cannot bring the invoice back.
+    """
+
+    def part(version: Location | None, name: str, schema: str) -> DataFrame:
+        return read_folders(table.spark, [version / name] if version else [], schema)
+
+    before = latest_version(table)
+    kept = originals.select("id", *INVOICE_FIELDS, F.lit("kept").alias("origin"))
+    stored = part(before, "rows", _MERGED) if before else kept
+    applied = part(before, "applied", f"invoice_id bigint, {_VERSION}")
+    existing = originals.select(F.col("id").alias("invoice_id"), F.lit("replaced").alias("origin"))
+    newer = newer_changes(changes, applied).join(existing, "invoice_id", "left")
+    newer = stage(newer.fillna("added", ["origin"]))
 
+    changed = newer.withColumnRenamed("invoice_id", "id")
+    untouched = stored.join(changed, "id", "left_anti")
+    parts = {
+        "rows": untouched.unionByName(changed.where(~is_delete()).select(stored.columns)),
+        "applied": replace_by_key(applied, newer.select(applied.columns), ["invoice_id"]),
+    }
+    with new_version(table) as version:
+        writes = (partial(parts[name].write.parquet, (version / name).path) for name in parts)
+        side_by_side(table.spark, writes)
+    return part(version, "rows", _MERGED)
 
-def stored_ledger(spark: SparkSession, out: str | None) -> KeyedTable:
+
+def stored_ledger(spark: SparkSession, out: str) -> DataFrame:
     """The ledger that ``ledger_incremental_refresh`` keeps in a folder."""
-    return KeyedTable(output_folder(spark, out) / "ledger", as_ddl(LEDGER_COLUMNS), ["invoice_id"])
+    return _ledger_table(spark, out).read().where("listed").select(*LEDGER_COLUMNS)
+
+
+def _ledger_table(spark: SparkSession, out: str | None) -> KeyedTable:
+    """An invoice that leaves the ledger is no longer ``listed``, but keeps its last change."""
+    schema = f"{as_ddl(LEDGER_COLUMNS)}, listed boolean, {_VERSION}"
+    return KeyedTable(output_folder(spark, out) / "ledger", schema, ["invoice_id"])
 
 
 def ledger_incremental_refresh(
@@ -57,22 +104,28 @@ def ledger_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored ledger up to date with the change feed and report the balances that moved.
 
-    The first call builds the ledger from the invoice table. After that only invoices in the feed
-    are priced and written, and applying the same feed again moves nothing.
+    The first call builds the ledger from the invoice table. After that only invoices with a newer
+    change than their stored one are priced and written, so the feed may come in parts, in any order
+    and more than once.
     """
-    tables, ledger = read_tables(spark, source), stored_ledger(spark, out)
-    if ledger.last_batch_id() is None:
-        ledger.replace(0, selection.pending_ledger(tables).select(*LEDGER_COLUMNS))
-    before = ledger.last_batch_id()
+    tables, ledger = read_tables(spark, source), _ledger_table(spark, out)
 
-    latest = stage(latest_changes(tables.invoice_change.drop("note")))
-    touched = latest.select("invoice_id")
-    repriced = selection.pending_ledger(tables.replace(invoice=latest.where(~is_delete())))
-    fresh = stage(repriced.select(*LEDGER_COLUMNS))
-    ledger.upsert(before + 1, fresh, removed=touched)
+    def listed(invoices: DataFrame) -> DataFrame:
+        priced = selection.pending_ledger(tables.replace(invoice=invoices))
+        return priced.select(*LEDGER_COLUMNS, F.lit(True).alias("listed"))
+
+    ledger.upsert(0, listed(tables.invoice))
+    batch_id = ledger.batches()
+    changes = tables.invoice_change.drop("note")
+    stored = ledger.read(batch_id - 1, within=changes.select("invoice_id").distinct())
+    newer = stage(newer_changes(changes, stored))
+    versions = newer.select("invoice_id", *CHANGE_ORDER)
+    fresh = stage(versions.join(listed(newer.where(~is_delete())), "invoice_id", "left"))
+    ledger.upsert(batch_id, fresh)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("invoice_id", F.struct("account_id", "balance").alias(name))
+        entry = F.struct("account_id", "balance").alias(name)
+        return rows.where("listed").select("invoice_id", entry)
 
     action = (
         F.when(F.col("old").isNull(), "added")
@@ -80,7 +133,7 @@ def ledger_incremental_refresh(
         .when(~F.col("old.balance").eqNullSafe(F.col("new.balance")), "changed")
     )
     return (
-        side(ledger.read(as_of=before, within=touched), "old")
+        side(stored.join(versions, "invoice_id", "left_semi"), "old")
         .join(side(fresh, "new"), "invoice_id", "full")
         .where(action.isNotNull())
         .select(
@@ -93,6 +146,40 @@ def ledger_incremental_refresh(
     )
 
 
+def change_feed_reminder_runs(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    runs: int = 6,
+    every_days: int = 7,
+) -> DataFrame:
+    """Run the invoice jobs at intervals from the run's clock on, on invoices kept up to date.
+
+    Before each run, the changes made by its clock are merged into the invoices that the series has
+    stored. ``times_reminded`` counts an invoice's queued reminders of that kind so far. A stopped
+    series resumes at its first unfinished run, whose merge can be repeated without harm.
+    """
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    tables.validate(["invoice", "invoice_change"])
+    merged = store.root / "series_invoices" / f"run={quote(run.run_id, safe='')}"
+    logs = []
+    for number in range(runs):
+        now = run.now + timedelta(days=number * every_days)
+        each, current = replace(run, run_id=f"{run.run_id}-{now:%Y%m%d}", now=now), tables
+        if not all(store.holds(STATE, kind, each.run_id) for kind in INVOICE_KINDS):
+            known = tables.invoice_change.where(F.col("changed_on") <= moment(now))
+            current = tables.replace(invoice=merge_invoices(tables.invoice, known, merged))
+        run_cycle(current, store, each, INVOICE_KINDS)
+        decided = union_all(store.read(AUDIT, kind, each.run_id) for kind in INVOICE_KINDS)
+        logs.append(decided.withColumn("run_at", moment(now)))
+
+    so_far = Window.partitionBy("kind", "invoice_id").orderBy("run_at")
+    times = F.count_if(F.col("outcome") == QUEUED).over(so_far).alias("times_reminded")
+    decision = "kind", "invoice_id", "account_id", "user_id", "balance", "outcome"
+    return union_all(logs).select("run_at", *decision, times)
+
+
 def invoice_status_history(
     spark: SparkSession, source: Source, out: str | None = None
 ) -> DataFrame:
@@ -159,7 +246,7 @@ def stale_reminder_retraction(
     The run takes place first if ``out`` does not hold it yet. Its outbox stays as it is; the
     retractions lie beside it, and each call replaces those of the call before.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     run_cycle(tables, store, run, [PAYMENT])
     reminders = queued(store.read(AUDIT, PAYMENT, run.run_id)).select(
         "run_id", "invoice_id", F.struct("account_id", "user_id", "balance").alias("sent")

@@ -1,10 +1,12 @@
 """What the change-feed jobs return, as plain DuckDB SQL for tests to compare with."""
 
-from gavelpost.plans.reminders_sql import QUEUED
+from gavelpost.plans.reminders_sql import ACCOUNT_IDS, QUEUED, gated, invoice_decisions
 from gavelpost.plans.selection_sql import (
     DISTINCT_CHANGES,
+    INVOICES,
     LATEST_CHANGES,
     LEDGER,
+    NOW,
     ledger_of,
     priced,
 )
@@ -30,6 +32,55 @@ FROM {LEDGER} o FULL JOIN {ledger_of("merged")} n USING (invoice_id)
 WHERE action IS NOT NULL
 """
 
+_WITH_WAITING_LOT = """(
+    SELECT item.invoice_id FROM invoice_item item
+    JOIN lot_item lot ON lot.id = item.lot_item_id
+    JOIN auction_lot_item listing ON listing.lot_item_id = lot.id
+    WHERE item.active AND lot.active AND listing.lot_status_id <> 3
+        AND lot.account_id IN (SELECT id FROM accounts WHERE active)
+)"""
+
+
+def _week(number: int) -> str:
+    """Common table expressions for one week's decisions and for the state that it leaves."""
+    now, state = f"({NOW} + INTERVAL {7 * number} DAY)", f"state_{number}"
+    debts = f"(FROM {ledger_of(f'invoices_{number}')} WHERE balance > 0)"
+    pickups = f"""(
+        FROM invoices_{number} WHERE invoice_status_id = 2 AND invoice_id IN {_WITH_WAITING_LOT}
+            AND bidder_id IN (SELECT id FROM users WHERE user_status_id = 1)
+    )"""
+
+    def passing(rows: str, kind: str) -> str:
+        return gated(rows, kind, now=now, state=state)
+
+    return f"""
+    invoices_{number} AS MATERIALIZED (
+        FROM (FROM {INVOICES} UNION ALL BY NAME FROM invoice_change WHERE changed_on <= {now})
+        QUALIFY op IS DISTINCT FROM 'delete' AND 1 = row_number()
+            OVER (PARTITION BY invoice_id ORDER BY changed_on DESC NULLS LAST, change_id DESC)
+    ), week_{number} AS MATERIALIZED (
+        SELECT {now} AS run_at, * FROM (
+            FROM {invoice_decisions(passing(debts, "payment"), "payment")}
+            UNION ALL FROM {invoice_decisions(passing(pickups, "pickup"), "pickup")}
+        )
+    ), state_{number + 1} AS MATERIALIZED (
+        SELECT account_id, kind, if(m.kind IS NULL, s.last_run, {now}) AS last_run,
+            if(s.kind IS NULL, 72, s.script_interval_hours) AS script_interval_hours
+        FROM {state} s FULL JOIN (
+            SELECT *, 'payment' AS kind FROM {passing(ACCOUNT_IDS, "payment")}
+            UNION ALL SELECT *, 'pickup' FROM {passing(ACCOUNT_IDS, "pickup")}
+        ) m USING (account_id, kind)
+    )"""
+
+
+CHANGE_FEED_REMINDER_RUNS_SQL = f"""
+WITH state_0 AS (FROM reminder_state), {", ".join(map(_week, range(6)))}
+SELECT run_at, kind, invoice_id, account_id, user_id, balance, outcome,
+    count(*) FILTER (outcome = 'queued') OVER (PARTITION BY kind, invoice_id ORDER BY run_at)
+        AS times_reminded
+FROM ({" UNION ALL ".join(f"FROM week_{number}" for number in range(6))})
+"""
+
 INVOICE_STATUS_HISTORY_SQL = f"""
 WITH versions AS (
     SELECT invoice_id, changed_on,

@@ -20,6 +20,7 @@ from gavelpost.domain import (
     INVOICE_KINDS,
     KINDS,
     LEGACY_RULES,
+    LISTED_END,
     PAYMENT,
     PICKUP,
     REGISTRATION,
@@ -30,25 +31,35 @@ from gavelpost.functions.times import add_days, moment
 from gavelpost.jobs.cycle import run_cycle, with_stored_cursors
 from gavelpost.operators.cadence import PASS
 from gavelpost.operators.decisions import queued, with_template
-from gavelpost.operators.eligibility import account_ids
-from gavelpost.operators.joins import union_all
+from gavelpost.operators.eligibility import account_ids, active_rows, is_paid, open_auctions
+from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.plans import selection
 from gavelpost.plans.reminders import with_verdict
-from gavelpost.sources.tables import Source, read_tables
-from gavelpost.storage.runs import AUDIT, COUNTERS, OUTBOX, STATE, Attempt, RunStore
+from gavelpost.sources.tables import Source, Tables, read_tables
+from gavelpost.storage.runs import AUDIT, COUNTERS, GATES, OUTBOX, STATE, Attempt, RunStore
+from gavelpost.storage.scratch import stage
 
 __all__ = [
     "payment_reminders",
     "pickup_reminders",
     "registration_reminders",
     "reminder_cycle",
+    "cycle_gate_log",
     "legacy_reminder_cycle",
     "tenant_invoice_reminders",
+    "lot_end_rule_reminders",
     "late_notice_campaign",
+    "supplied_batch_reminders",
     "scheduled_reminder_runs",
     "reminder_cycle_restart",
 ]
 
+# A lot stays open an hour beyond its listed end, and for at least a week from the auction's start.
+EXTENDED_END = """
+    CASE WHEN end_date_gmt IS NOT NULL
+    THEN greatest(end_date_gmt + INTERVAL 1 HOUR, start_date_gmt + INTERVAL 168 HOURS) END
+"""
+
 _RECIPIENT = ("account_id", "user_id", "subject_no", "username", "email")
 
 
@@ -89,17 +100,29 @@ def reminder_cycle(
     kinds: Sequence[str] = KINDS,
 ) -> DataFrame:
     """Run the reminder jobs on one clock and return the counters of each."""
-    store = RunStore(spark, out)
+    store = RunStore.for_run(spark, out, run)
     run_cycle(read_tables(spark, source), store, run, kinds)
     counters = store.read(COUNTERS, run_id=run.run_id)
     return counters.where(F.col("kind").isin(*kinds)).drop("run_id", "run_at")
 
 
+def cycle_gate_log(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
+) -> DataFrame:
+    """Tell why each job of a cycle ran or skipped each account, and what a skip held back.
+
+    Every cycle stores these verdicts; the run takes place first if ``out`` does not hold it yet.
+    """
+    store = RunStore.for_run(spark, out, run)
+    run_cycle(read_tables(spark, source), store, run)
+    return store.read(GATES, run_id=run.run_id)
+
+
 def legacy_reminder_cycle(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
     """Run the jobs by the legacy rules and mark the messages that the current rules would stop."""
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     run_cycle(tables, store, replace(run, rules=LEGACY_RULES))
 
     messages = queued(store.read(AUDIT, run_id=run.run_id))
@@ -119,12 +142,33 @@ def tenant_invoice_reminders(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
     """Run the payment and pickup jobs with each account's own frequency for each of them."""
-    store = RunStore(spark, out)
+    store = RunStore.for_run(spark, out, run)
     run_cycle(read_tables(spark, source), store, replace(run, rules=TENANT_RULES), INVOICE_KINDS)
     decided = union_all(store.read(AUDIT, kind, run.run_id) for kind in INVOICE_KINDS)
     return decided.select("kind", "invoice_id", "account_id", "user_id", "outcome")
 
 
+def lot_end_rule_reminders(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    rule: str = EXTENDED_END,
+) -> DataFrame:
+    """Run the registration job with another rule for when a timed lot ends, as ``Run.lot_end``.
+
+    ``rule_only`` marks the reminders whose auction would not be due by its listed ends.
+    """
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    run_cycle(tables, store, replace(run, lot_end=rule), [REGISTRATION])
+    before = with_stored_cursors(tables, store, REGISTRATION, run)
+    as_listed = selection.auctions_due(before, replace(run, lot_end=LISTED_END))
+    anyway = as_listed.select("auction_id", F.lit(False).alias("rule_only"))
+    marked = lookup_join(store.read(AUDIT, REGISTRATION, run.run_id), anyway, "auction_id", "left")
+    decision = "auction_id", "account_id", "user_id", "anchor", "outcome"
+    return marked.select(*decision, F.nvl("rule_only", F.lit(True)).alias("rule_only"))
+
+
 def late_notice_campaign(
     spark: SparkSession,
     source: Source,
@@ -137,19 +181,58 @@ def late_notice_campaign(
     """Send a batch of invoices through the payment job under another template.
 
     ``invoice_ids`` is any table with an ``invoice_id`` column; by default, the debts that are at
-    least ``overdue_days`` old. The campaign obeys and moves the payment job's own cursors.
+    least ``overdue_days`` old. Each invoice counts once. The campaign obeys and moves the payment
+    job's own cursors, and another batch under the same run id is refused.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     if invoice_ids is None:
         long_overdue = F.col("invoice_date") <= add_days(moment(run.now), -overdue_days)
         invoice_ids = selection.debts(tables).where(long_overdue)
+    batch = stage(invoice_ids.select("invoice_id").distinct())
     campaign = replace(run, template_keys={PAYMENT: template_key})
-    run_cycle(tables, store, campaign, [PAYMENT], batch=invoice_ids)
+    run_cycle(tables, store, campaign, [PAYMENT], {PAYMENT: batch})
     return store.read(AUDIT, PAYMENT, run.run_id).select(
         "invoice_id", "account_id", "user_id", "balance", "kind", "template_key", "label", "outcome"
     )
 
 
+def supplied_batch_reminders(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    invoice_ids: DataFrame | None = None,
+    registrations: DataFrame | None = None,
+) -> DataFrame:
+    """Send a caller's own lists through the pickup and registration jobs, without their selection.
+
+    ``invoice_ids`` is any table with an ``invoice_id`` column, and ``registrations`` any with
+    ``auction_id`` and ``user_id``; a job runs if its list is given. With neither, the lists are the
+    paid lots that have no listing and all bidders of open auctions. Repeats stay, and entries with
+    an unknown id are stored in ``set_aside``. Cursors and counters are those of the two jobs.
+    """
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    given = {PICKUP: invoice_ids, REGISTRATION: registrations}
+    batches = {kind: rows for kind, rows in given.items() if rows is not None}
+    batches = batches or _overlooked(tables)
+    run_cycle(tables, store, run, list(batches), batches)
+    decided = union_all(store.read(AUDIT, kind, run.run_id) for kind in batches)
+    about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
+    return decided.select("kind", about, "account_id", "user_id", "subject_no", "outcome")
+
+
+def _overlooked(tables: Tables) -> dict[str, DataFrame]:
+    """Lists that the jobs would not find by themselves."""
+    listed = tables.auction_lot_item.select("lot_item_id").distinct()
+    unlisted = lookup_join(active_rows(tables.invoice_item), listed, "lot_item_id", "left_anti")
+    paid = tables.invoice.where(is_paid(tables.codes)).select(F.col("id").alias("invoice_id"))
+    opened = open_auctions(tables.auction, tables.codes).select(F.col("id").alias("auction_id"))
+    return {
+        PICKUP: stage(lookup_join(unlisted.select("invoice_id"), paid, "invoice_id")),
+        REGISTRATION: stage(lookup_join(tables.auction_bidder, opened, "auction_id")),
+    }
+
+
 def scheduled_reminder_runs(
     spark: SparkSession,
     source: Source,
@@ -161,7 +244,7 @@ def scheduled_reminder_runs(
 
     Days that are already committed are skipped, so a stopped series resumes where it broke off.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     clocks = [run.now + timedelta(days=day) for day in range(days)]
     series = [replace(run, run_id=f"{run.run_id}-{now:%Y%m%d}", now=now) for now in clocks]
     for daily in series:
@@ -189,7 +272,7 @@ def reminder_cycle_restart(
     def stop(attempt: Attempt) -> None:
         raise _DrillStop(attempt.kind)
 
-    tables, store = read_tables(spark, source), RunStore(spark, out)
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     with suppress(_DrillStop):
         run_cycle(tables, store, run, after_outbox=stop)
     run_cycle(tables, store, run)
@@ -207,6 +290,6 @@ def reminder_cycle_restart(
 def _run_one(
     spark: SparkSession, source: Source, kind: str, run: Run, out: str | None
 ) -> DataFrame:
-    store = RunStore(spark, out)
+    store = RunStore.for_run(spark, out, run)
     run_cycle(read_tables(spark, source), store, run, [kind])
     return store.read(AUDIT, kind, run.run_id)

@@ -1,6 +1,7 @@
 """What the reminder jobs return, as plain DuckDB SQL for tests to compare with."""
 
 from gavelpost.plans.reminders_sql import (
+    ACCOUNT_IDS,
     DECISIONS,
     KINDS,
     MAIN_FREQUENCY,
@@ -12,8 +13,19 @@ from gavelpost.plans.reminders_sql import (
     gated,
     invoice_decisions,
     main_setting,
+    outcome,
+    registration_decisions,
+)
+from gavelpost.plans.selection_sql import (
+    DEBTS,
+    DUE,
+    INVOICES,
+    NOW,
+    PICKUPS,
+    calendar,
+    due_at,
+    with_cursor,
 )
-from gavelpost.plans.selection_sql import DEBTS, NOW, PICKUPS
 
 PAYMENT_REMINDERS_SQL = f"""
 SELECT invoice_id, account_id, user_id, subject_no, username, email, balance, outcome
@@ -43,6 +55,58 @@ def _counters(now: str, state: str) -> str:
 
 REMINDER_CYCLE_SQL = _counters(NOW, "reminder_state")
 
+
+def _verdicts(kind: str, candidates: str | None = None) -> str:
+    held = f"(SELECT count(*) FROM {candidates} c WHERE c.account_id = g.account_id)"
+    return f"""
+    SELECT '007' AS run_id, '{kind}' AS kind, account_id, last_run,
+        CASE
+            WHEN effective_last_run IS NULL THEN 'no_cursor'
+            WHEN kind = 'registration' THEN if(script_interval_hours IS NULL, 'no_interval', 'pass')
+            WHEN coalesce(hours, 0) <= 0 THEN 'off'
+            WHEN last_run + to_hours(hours) > {NOW} THEN 'cooling'
+            ELSE 'pass'
+        END AS verdict,
+        if(verdict = 'cooling', last_run + to_hours(hours), NULL) AS next_run_at,
+        {f"if(verdict = 'pass', 0, {held})" if candidates else "NULL"} AS held_back
+    FROM (SELECT *, {MAIN_FREQUENCY} AS hours FROM {with_cursor(ACCOUNT_IDS, kind)}) g
+    """
+
+
+CYCLE_GATE_LOG_SQL = " UNION ALL ".join(
+    [_verdicts("payment", DEBTS), _verdicts("pickup", PICKUPS), _verdicts("registration")]
+)
+
+_EXTENDED_END = """if(
+    end_date_gmt IS NULL,
+    NULL,
+    greatest(end_date_gmt + INTERVAL 1 HOUR, a.start_date_gmt + INTERVAL 168 HOUR)
+)"""
+
+LOT_END_RULE_REMINDERS_SQL = f"""
+SELECT auction_id, account_id, user_id, anchor, outcome,
+    auction_id NOT IN (SELECT auction_id FROM {DUE}) AS rule_only
+FROM {registration_decisions(due_at(auctions=calendar(_EXTENDED_END)))}
+"""
+
+_UNLISTED = f"""(
+    SELECT i.* FROM invoice_item item JOIN {INVOICES} i USING (invoice_id)
+    WHERE item.active AND invoice_status_id = 2
+        AND lot_item_id NOT IN (SELECT lot_item_id FROM auction_lot_item)
+)"""
+
+SUPPLIED_BATCH_REMINDERS_SQL = f"""
+SELECT kind, invoice_id AS subject_id, account_id, user_id, subject_no, outcome
+FROM {invoice_decisions(gated(_UNLISTED, "pickup"), "pickup")}
+UNION ALL
+SELECT 'registration', a.id, a.account_id, u.id, sale_no,
+    {outcome("a.account_id", "registration_reminder")}
+FROM auction_bidder b
+JOIN {with_cursor("auction", "registration")} a ON a.id = b.auction_id
+JOIN users u ON u.id = b.user_id
+WHERE auction_status_id IN (1, 2) AND effective_last_run IS NOT NULL
+"""
+
 _LEGACY_DEBTS = gated(DEBTS, "payment", main_setting("payment_frequency_hours"), MAIN_FREQUENCY)
 
 LEGACY_REMINDER_CYCLE_SQL = f"""

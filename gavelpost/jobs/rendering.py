@@ -1,109 +1,229 @@
-"""Turning queued reminders into the subject and plain-text body of their emails.
+"""Turning a run's messages into the subject and plain-text body of their emails.
 
-A template is text with ``{{field}}`` placeholders. The fields are ``username``, ``email``,
-``subject_no`` (the invoice or sale number), ``balance``, and ``deadline`` with its ``time_zone``.
+A text holds placeholders: ``{username}``, ``{email}``, ``{subject_no}`` (the invoice or sale
+number), and for one kind each ``{balance}``, ``{lots}`` (how many are waiting) and ``{deadline}``.
+Subject and body each come from the first that sets it for the message's template key: the auction
+that a registration reminder is about, the account, the main account, or the standard wording.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT, PICKUP, REGISTRATION, Run
-from gavelpost.jobs.cycle import decisions_of_run
-from gavelpost.operators.cadence import with_zone
-from gavelpost.operators.decisions import queued
-from gavelpost.sources.tables import Source, read_tables
+from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
+from gavelpost.jobs.cycle import decisions_of_run, place_messages, with_stored_limit
+from gavelpost.operators import fulfilment
+from gavelpost.operators.cadence import main_account_id, with_zone
+from gavelpost.operators.decisions import message_requests, with_message_ids
+from gavelpost.operators.joins import lookup_join, union_all
+from gavelpost.operators.mailboxes import subject_id
+from gavelpost.plans import selection
+from gavelpost.sources.schemas import SourceError
+from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.sources.zones import account_zones
-from gavelpost.storage.runs import RunStore
-from gavelpost.storage.versions import publish
-
-__all__ = ["reminder_email_rendering"]
-
-STANDARD_SUBJECTS = {
-    PAYMENT: "Invoice {{subject_no}}: {{balance}} still to pay",
-    PICKUP: "Invoice {{subject_no}}: your lots are ready to collect",
-    REGISTRATION: "Sale {{subject_no}}: be ready by {{deadline}}",
+from gavelpost.storage.runs import EMAILS, OUTBOX, RETRACTIONS, RunStore
+from gavelpost.storage.scratch import stage
+
+__all__ = ["reminder_email_rendering", "wording_placeholder_check"]
+
+EMAIL = "email"
+FIELDS = ("subject", "body")
+
+# Each placeholder, and the one kind that can fill it if not all can.
+PLACEHOLDERS = {
+    "{username}": None,
+    "{email}": None,
+    "{subject_no}": None,
+    "{balance}": PAYMENT,
+    "{lots}": PICKUP,
+    "{deadline}": REGISTRATION,
 }
-STANDARD_BODIES = {
-    PAYMENT: (
-        "Hello {{username}},\n\nInvoice {{subject_no}} has an open balance of {{balance}}. "
-        "If you have paid in the meantime, please disregard this message.\n"
+
+# Subject and body by template key. Any other key reads like the usual reminder of its kind.
+STANDARD_WORDING = {
+    "payment_reminder": (
+        "Invoice {subject_no}: {balance} still to pay",
+        "Hello {username},\n\nInvoice {subject_no} has an open balance of {balance}. "
+        "If you have paid in the meantime, please disregard this message.\n",
     ),
-    PICKUP: (
-        "Hello {{username}},\n\nThank you for paying invoice {{subject_no}}. "
-        "We are still holding lots from it; please arrange to collect them.\n"
+    "Late_Notice": (
+        "Invoice {subject_no} is overdue",
+        "Hello {username},\n\nInvoice {subject_no} is long overdue, with {balance} still to pay. "
+        "Please pay it now, or get in touch with us.\n",
     ),
-    REGISTRATION: (
-        "Hello {{username}},\n\nYou are registered for sale {{subject_no}}. "
-        "Be ready to bid by {{deadline}} ({{time_zone}}).\n"
+    "pickup_reminder": (
+        "Invoice {subject_no}: your lots are ready to collect",
+        "Hello {username},\n\nThank you for paying invoice {subject_no}. "
+        "We are still holding lots from it; please arrange to collect them.\n",
+    ),
+    "registration_reminder": (
+        "Sale {subject_no}: be ready by {deadline}",
+        "Hello {username},\n\nYou are registered for sale {subject_no}. "
+        "Be ready to bid by {deadline}.\n",
     ),
 }
 
+_TOKEN = r"\{[A-Za-z0-9_ ]+\}"
+_SUBJECT = ["subject_id", "kind"]
 _ADDRESS = ("run_id", "kind", "template_key", "account_id", "user_id", "invoice_id", "auction_id")
 
 
 def reminder_email_rendering(
-    spark: SparkSession,
-    source: Source,
-    run: Run = DEFAULT_RUN,
-    out: str | None = None,
-    templates: DataFrame | None = None,
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
 ) -> DataFrame:
-    """Write the subject and body of every reminder that a run queues to the table ``emails``.
+    """Store the subject and body of every message that a run sends, as its ``emails``.
 
-    ``templates`` holds the accounts' own wording: ``subject`` and ``body``, once per
-    ``account_id`` and ``template_key``. Where it has none, the kind's standard wording applies.
-    Times are given in the account's zone.
+    The messages are those of the run's outbox if ``out`` holds it, and else those that it would
+    queue. Deferred and withdrawn ones are left out, and corrected ones show their new balance.
+    Mail workers read the kind 'email', and get each message once however often it is rendered.
     """
-    tables, store = read_tables(spark, source), RunStore(spark, out)
-    decisions = queued(decisions_of_run(tables, store, run))
-    messages = with_zone(decisions, account_zones(tables.accounts))
-
-    fields = _fields()
-    subject, body = _by_kind(STANDARD_SUBJECTS, fields), _by_kind(STANDARD_BODIES, fields)
-    if templates is not None:
-        keys = ["account_id", "template_key"]
-        own = [_as_format(F.col(part), fields).alias(part) for part in ("subject", "body")]
-        messages = messages.join(templates.select(*keys, *own), keys, "left")
-        subject, body = F.coalesce("subject", subject), F.coalesce("body", body)
-
-    emails = messages.withColumn("run_id", F.lit(run.run_id)).select(
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    attempt = store.begin(EMAIL, run.run_id)
+    lines = fulfilment.lines_on_lots(tables.invoice_item, selection.waiting_lots(tables))
+    lots = lines.groupBy(F.col("invoice_id").alias("subject_id"), F.lit(PICKUP).alias("kind"))
+    lots = lots.agg(F.count_distinct("lot_item_id").alias("lots"))
+    messages = lookup_join(_worded_messages(tables, store, run), lots, _SUBJECT, "left")
+
+    subject, body = (_fill(F.col(field)["text"]) for field in FIELDS)
+    emails = with_zone(messages, account_zones(tables.accounts)).select(
         *_ADDRESS,
         "email",
         # A line break in a subject would let a user name add mail headers.
-        F.regexp_replace(F.printf(subject, *fields.values()), r"\R", " ").alias("subject"),
-        F.printf(body, *fields.values()).alias("body"),
+        F.regexp_replace(subject, r"\R", " ").alias("subject"),
+        body.alias("body"),
+        "message_id",
     )
-    return publish(emails, store.root / "emails")
+    stored = attempt.write(EMAILS, emails)
+    attempt.commit()
+    return stored
 
 
-def _as_format(template: Column, fields: Iterable[str]) -> Column:
-    """Turn a template into a ``printf`` format; unknown placeholders stay as they are written.
+def wording_placeholder_check(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, out: str | None = None
+) -> DataFrame:
+    """Find placeholders in the stored wording that cannot be filled, and the emails they spoil.
 
-    A format is filled in one pass, so a value that looks like a placeholder is left alone.
+    The ``problem`` is 'unknown' for a name that no reminder has, and 'other_kind' for one that only
+    another kind has. Only the templates that the run uses are checked.
     """
-    slots = {"{{" + name + "}}": f"%{place}$s" for place, name in enumerate(fields, start=1)}
-    for text, replacement in {"%": "%%", **slots}.items():
-        template = F.replace(template, F.lit(text), F.lit(replacement))
-    return template
-
-
-def _fields() -> dict[str, Column]:
-    deadline = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), F.col("anchor")).cast("string")
-    subject_id = F.coalesce("invoice_id", "auction_id").cast("string")
-    return {
-        "username": F.coalesce(F.nullif("username", F.lit("")), F.lit("bidder")),
-        "email": F.col("email"),
-        "subject_no": F.coalesce(F.nullif("subject_no", F.lit("")), subject_id),
-        "balance": F.coalesce(F.col("balance").cast("string"), F.lit("")),
-        "deadline": F.coalesce(F.substring_index(deadline, ":", 2), F.lit("")),
-        "time_zone": F.col("time_zone"),
-    }
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    place = ["owner_id", "level", "template_key", "field"]
+    each_field = F.stack(F.lit(2), *(part for field in FIELDS for part in (F.lit(field), field)))
+
+    def by_field(rows: DataFrame) -> DataFrame:
+        return rows.select("template_key", each_field.alias("field", "own")).select("*", "own.*")
+
+    kinds = _lookup({run.template_key(kind): kind for kind in KINDS})
+    own_kind, needed_kind = kinds[F.col("template_key")], _lookup(PLACEHOLDERS)[F.col("token")]
+    unknown = ~F.col("token").isin(*PLACEHOLDERS)
+    problem = F.when(unknown, "unknown").when(needed_kind != own_kind, "other_kind")
+    faults = (
+        by_field(union_all(_wording(tables, level) for level in ("account", "auction")))
+        .where(own_kind.isNotNull())
+        .select(*place, F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
+        .where(problem.isNotNull())
+        .groupBy(*place, "token", problem.alias("problem"))
+        .agg(F.count("*").alias("occurrences"))
+    )
+    uses = by_field(_worded_messages(tables, store, run)).groupBy(place).count()
+    emails = F.coalesce("count", F.lit(0)).alias("emails")
+    return lookup_join(faults, uses, place, "left").select(
+        "level", "owner_id", "template_key", "field", "token", "problem", "occurrences", emails
+    )
+
+
+def _messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
+    """The messages that go out, with their context, ``balance`` and ``anchor`` as plain columns."""
+    run = with_stored_limit(store, run)
+    decisions = stage(decisions_of_run(tables, store, run))
+    stored = [kind for kind in KINDS if store.holds(OUTBOX, kind, run.run_id)]
+    requests = [store.read(OUTBOX, kind, run.run_id) for kind in stored]
+    coming = {kind: decisions.where(F.col("kind") == kind) for kind in KINDS if kind not in stored}
+    if coming and run.mailbox_limit is None:
+        requests.append(with_message_ids(message_requests(union_all(coming.values()), run.run_id)))
+    elif coming:
+        requests.append(place_messages(store, run, coming).where("fits"))
+
+    about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
+    retractions = store.read(RETRACTIONS, PAYMENT, run.run_id).select(
+        F.col("invoice_id").alias("subject_id"),
+        F.lit(PAYMENT).alias("kind"),
+        "action",
+        "new_balance",
+    )
+    standing = (
+        decisions.select(about, "kind", "balance", "anchor")
+        .distinct()
+        .join(retractions, _SUBJECT, "left")
+        .where(~F.col("action").eqNullSafe("withdraw"))
+        .select(*_SUBJECT, F.coalesce("new_balance", "balance").alias("balance"), "anchor")
+    )
+    flat = union_all(requests).select("*", "context.*", subject_id().alias("subject_id"))
+    return lookup_join(flat, standing, _SUBJECT)
+
+
+def _worded_messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
+    """Messages with ``subject`` and ``body``, each a ``text``, its ``level`` and ``owner_id``."""
+    of_auctions, of_accounts = _wording(tables, "auction"), _wording(tables, "account")
+    is_main = F.col("owner_id") == main_account_id(tables.accounts, run)
 
+    def packed(wording: DataFrame, name: str, *owner: Column) -> DataFrame:
+        return wording.select(*owner, "template_key", F.struct(*FIELDS).alias(name))
 
-def _by_kind(templates: Mapping[str, str], fields: Iterable[str]) -> Column:
-    formats = F.array(*(_as_format(F.lit(text), fields) for text in templates.values()))
-    return F.map_from_arrays(F.lit(list(templates)), formats)[F.col("kind")]
+    auction = F.col("owner_id").alias("subject_id"), F.lit(REGISTRATION).alias("kind")
+    account = F.col("owner_id").alias("account_id")
+    by_auction = packed(of_auctions, "of_auction", *auction)
+    worded = (
+        lookup_join(_messages(tables, store, run), by_auction, by_auction.columns[:-1], "left")
+        .join(packed(of_accounts, "of_account", account), ["account_id", "template_key"], "left")
+        .join(packed(of_accounts.where(is_main), "of_main"), "template_key", "left")
+    )
+
+    def first_set(field: str) -> Column:
+        texts = _lookup({key: both[FIELDS.index(field)] for key, both in STANDARD_WORDING.items()})
+        text = F.coalesce(texts[F.col("template_key")], texts[F.concat("kind", F.lit("_reminder"))])
+        stored = (F.col(owner)[field] for owner in ("of_auction", "of_account", "of_main"))
+        return F.coalesce(*stored, _sourced(text, "standard", F.lit(None).cast("bigint")))
+
+    return worded.withColumns({field: first_set(field) for field in FIELDS})
+
+
+def _wording(tables: Tables, level: str) -> DataFrame:
+    """The stored wording of accounts or auctions. Copies of a row count once."""
+    owned = tables.optional(f"{level}_wording").withColumnRenamed(f"{level}_id", "owner_id")
+    rows = owned.select("owner_id", "template_key", *FIELDS).distinct()
+    if clash := rows.groupBy("owner_id", "template_key").count().where("count > 1").first():
+        raise SourceError(f"{level} {clash.owner_id} has several texts for {clash.template_key}")
+    return rows.withColumns({f: _sourced(F.col(f), level, F.col("owner_id")) for f in FIELDS})
+
+
+def _sourced(text: Column, level: str, owner: Column) -> Column:
+    origin = F.lit(level).alias("level"), owner.alias("owner_id")
+    return F.when(text.isNotNull(), F.struct(text.alias("text"), *origin))
+
+
+def _lookup(entries: dict[str, str | None]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
+def _fill(text: Column) -> Column:
+    """Put a message's values into a text; unknown placeholders stay as they are written.
+
+    The text becomes a ``printf`` format and is filled in one pass, so a value that looks like a
+    placeholder is left alone. The deadline is given in the account's zone.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), F.col("anchor")).cast("string")
+    bare_id = F.col("subject_id").cast("string")
+    values = {
+        "{username}": F.coalesce(F.nullif("username", F.lit("")), F.lit("bidder")),
+        "{email}": F.col("email"),
+        "{subject_no}": F.coalesce(F.nullif("subject_no", F.lit("")), bare_id),
+        "{balance}": F.col("balance").cast("string"),
+        "{lots}": F.col("lots").cast("string"),
+        "{deadline}": F.concat(F.substring_index(local, ":", 2), F.lit(" "), "time_zone"),
+    }
+    slots = {name: f"%{place}$s" for place, name in enumerate(values, start=1)}
+    for written, replacement in {"%": "%%", **slots}.items():
+        text = F.replace(text, F.lit(written), F.lit(replacement))
+    return F.printf(text, *(F.nvl(value, F.lit("")) for value in values.values()))

@@ -18,6 +18,13 @@ KEPT = "kept"
 _FREQUENCIES = (PAYMENT_FREQUENCY, PICKUP_FREQUENCY)
 
 
+def main_account_id(accounts: DataFrame, run: Run) -> Column:
+    """The account whose settings apply to all: the one that the run names, or else the oldest."""
+    if run.main_account_id is not None:
+        return F.lit(run.main_account_id)
+    return accounts.select("id").orderBy("id").limit(1).scalar()
+
+
 def account_settings(
     rows: DataFrame, accounts: DataFrame, parameters: DataFrame, run: Run
 ) -> DataFrame:
@@ -30,10 +37,7 @@ def account_settings(
     if run.rules.per_account:
         known = settings.join(account_ids(accounts), "account_id", "left_semi")
         return rows.join(known, "account_id", "left")
-    main_id = run.main_account_id
-    if main_id is None:
-        main_id = accounts.select("id").orderBy("id").limit(1).scalar()
-    main = settings.where(F.col("account_id") == main_id)
+    main = settings.where(F.col("account_id") == main_account_id(accounts, run))
     return rows.withColumns({name: main.select(name).scalar() for name in _FREQUENCIES})
 
 

@@ -31,6 +31,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, ["invoice_id"], CHANGE_ORDER)
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each invoice's latest change, if it comes after the one that ``applied`` has for it."""
+    position = F.struct(*CHANGE_ORDER)
+    known = applied.select("invoice_id", position.alias("_applied"))
+    compared = latest_changes(changes).join(known, "invoice_id", "left")
+    return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
+
+
 def is_delete() -> Column:
     """Whether a change removes its invoice. Any other operation carries the whole new row."""
     return F.col("op") == "delete"

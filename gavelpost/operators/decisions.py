@@ -16,6 +16,8 @@ from gavelpost.operators.joins import lookup_join
 
 LOW_PRIORITY = "low"
 
+_COPIES_PER_CHUNK = 10_000
+
 # Columns that only some kinds of reminder fill.
 _SUBJECT_COLUMNS = {
     "invoice_id": "bigint",
@@ -40,9 +42,9 @@ def auction_candidates(registrations: DataFrame) -> DataFrame:
 
 
 def with_invoice_entities(batch: DataFrame, invoices: DataFrame, users: DataFrame) -> DataFrame:
-    """Make candidates of a caller's ``invoice_id`` values, each once and whatever its status."""
-    wanted = batch.select("invoice_id").distinct()
-    found = invoices.withColumnRenamed("id", "invoice_id").join(wanted, "invoice_id", "left_semi")
+    """Make candidates of a caller's ``invoice_id`` values, whatever their status; repeats stay."""
+    named = invoices.withColumnRenamed("id", "invoice_id")
+    found = lookup_join(batch.select("invoice_id"), named, "invoice_id")
     return with_contact(invoice_candidates(found), users)
 
 
@@ -119,6 +121,22 @@ def message_requests(decisions: DataFrame, run_id: str) -> DataFrame:
     )
 
 
+def message_id(copy: Column) -> Column:
+    """Names a message request, and is the same whenever its run is published."""
+    about = F.coalesce("context.invoice_id", "auction_id", "account_id")
+    return F.concat_ws("/", "run_id", "kind", about, "context.user_id", copy)
+
+
+def with_message_ids(requests: DataFrame) -> DataFrame:
+    """Add a ``message_id``. Repeats of a request are counted and unfolded with copy numbers."""
+    first, count = F.col("first"), F.col("count")
+    chunks = F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK)))
+    copies = F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, count)))
+    counted = requests.groupBy(requests.columns).count()
+    unfolded = counted.withColumn("first", chunks).withColumn("copy", copies)
+    return unfolded.select(*requests.columns, message_id(F.col("copy")).alias("message_id"))
+
+
 def flatten_requests(requests: DataFrame) -> DataFrame:
     """Message requests with the fields of their context as plain columns."""
     return requests.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavelpost.domain import PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.operators import cadence, decisions
 from gavelpost.operators.eligibility import account_ids
+from gavelpost.operators.joins import lookup_join
 from gavelpost.operators.ledger import price_invoices
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Tables
@@ -25,44 +26,83 @@ def with_settings(rows: DataFrame, tables: Tables, run: Run) -> DataFrame:
     return cadence.account_settings(rows, tables.accounts, tables.auction_parameters, run)
 
 
-def with_verdict(rows: DataFrame, tables: Tables, kind: str, run: Run) -> DataFrame:
-    """Add what the frequency gate of an invoice job says about each row's account."""
-    rated = with_settings(rows, tables, run)
-    return cadence.with_gate_verdict(rated, tables.reminder_state, kind, run)
-
-
-def admitted(rows: DataFrame, tables: Tables, kind: str, run: Run) -> DataFrame:
-    """Keep the rows of accounts for which the job may run now.
+def with_verdict(
+    rows: DataFrame, tables: Tables, kind: str, run: Run, supplied: bool = False
+) -> DataFrame:
+    """Add the cursor of each row's account, ``next_run_at``, and the ``verdict`` on running now.
 
-    Invoice jobs have a frequency gate; registration only needs a usable cursor.
+    Invoice jobs have a frequency gate. Registration needs a cursor, and an interval to draw its
+    window with unless the caller has ``supplied`` the candidates.
     """
     state = tables.reminder_state
-    if kind == REGISTRATION:
-        passing = cadence.with_last_run(rows, state, kind, run).where(cadence.has_usable_cursor())
-    else:
-        passing = cadence.suppress_recent(with_settings(rows, tables, run), state, kind, run)
-    return passing.select(*rows.columns)
-
-
-def advancing_cursors(tables: Tables, kind: str, run: Run) -> DataFrame:
+    if kind != REGISTRATION:
+        return cadence.with_gate_verdict(with_settings(rows, tables, run), state, kind, run)
+    verdict = (
+        F.when(F.col("effective_last_run").isNull(), "no_cursor")
+        .when(cadence.has_usable_cursor() | supplied, cadence.PASS)
+        .otherwise("no_interval")
+    )
+    added = {"next_run_at": F.lit(None).cast("timestamp_ntz"), "verdict": verdict}
+    return cadence.with_last_run(rows, state, kind, run).withColumns(added)
+
+
+def passing(gated: DataFrame) -> DataFrame:
+    """The rows whose ``verdict`` lets them through, without it."""
+    return gated.where(F.col("verdict") == cadence.PASS).drop("verdict")
+
+
+def gate_log(decided: DataFrame, tables: Tables, kind: str, run: Run, supplied: bool) -> DataFrame:
+    """Every account's verdict, and how many of the gated decisions a skip has ``held_back``."""
+    verdict = F.col("verdict")
+    held = decided.where(verdict != cadence.PASS).groupBy("account_id").count()
+    # Without a window it is unknown which registrations would have been due.
+    held_back = F.when(F.lit(kind != REGISTRATION), F.coalesce("count", F.lit(0)))
+    accounts = with_verdict(account_ids(tables.accounts), tables, kind, run, supplied)
+    return accounts.join(held, "account_id", "left").select(
+        "account_id",
+        "last_run",
+        verdict,
+        F.when(verdict == "cooling", F.col("next_run_at")).alias("next_run_at"),
+        held_back.alias("held_back"),
+    )
+
+
+def advancing_cursors(tables: Tables, kind: str, run: Run, supplied: bool = False) -> DataFrame:
     """The ``account_id`` and ``kind`` of the cursors that a run moves, with or without messages."""
     accounts = account_ids(tables.accounts)
     if not (kind == REGISTRATION and run.rules.registration_always_advances):
-        accounts = admitted(accounts, tables, kind, run)
-    return accounts.withColumn("kind", F.lit(kind))
+        accounts = passing(with_verdict(accounts, tables, kind, run, supplied))
+    return accounts.select("account_id", F.lit(kind).alias("kind"))
 
 
 def find_candidates(tables: Tables, kind: str, run: Run) -> DataFrame:
-    """Everything that calls for a reminder of this kind in this run."""
+    """Everything that calls for a reminder of this kind, before the frequency gate."""
     if kind == REGISTRATION:
         due = selection.staged_auctions_due(tables, run)
         return decisions.auction_candidates(selection.audience(tables, due))
-    # The gate goes first, so invoices of resting accounts never reach a shuffle.
-    gated = tables.replace(invoice=admitted(tables.invoice, tables, kind, run))
-    invoices = selection.debts(gated) if kind == PAYMENT else selection.pickups(gated)
+    invoices = selection.debts(tables) if kind == PAYMENT else selection.pickups(tables)
     return decisions.invoice_candidates(invoices)
 
 
+def batch_entries(batch: DataFrame, kind: str) -> DataFrame:
+    """The id columns of a caller's batch."""
+    names = ("auction_id", "user_id") if kind == REGISTRATION else ("invoice_id",)
+    return batch.select(*(F.col(name).cast("bigint") for name in names))
+
+
+def unknown_entries(batch: DataFrame, tables: Tables, kind: str) -> DataFrame:
+    """The entries of a batch whose invoice, auction or user is unknown, with that ``reason``."""
+    subject = "auction" if kind == REGISTRATION else "invoice"
+    bidder = [] if kind == REGISTRATION else [F.col("bidder_id").alias("user_id")]
+    entries = batch_entries(batch, kind)
+    for table, name, more in ((subject, subject, bidder), ("users", "user", [])):
+        known = tables[table].select(F.col("id").alias(f"{name}_id"), F.lit(1).alias(name), *more)
+        entries = lookup_join(entries, known, f"{name}_id", "left")
+    reasons = (F.when(F.isnull(name), f"unknown_{name}") for name in (subject, "user"))
+    explained = entries.withColumn("reason", F.coalesce(*reasons)).drop(subject, "user")
+    return explained.where(F.col("reason").isNotNull())
+
+
 def with_entities(batch: DataFrame, tables: Tables, kind: str) -> DataFrame:
     """Make candidates of bare ids: ``invoice_id``, or ``auction_id`` and ``user_id``.
 
@@ -82,12 +122,21 @@ def decide(candidates: DataFrame, tables: Tables, kind: str, run: Run) -> DataFr
     return decisions.classify_candidates(templated, kind)
 
 
+def gated_decisions(
+    tables: Tables, kind: str, run: Run, batch: DataFrame | None = None
+) -> DataFrame:
+    """The decision on every candidate, with the ``verdict`` that lets it through or holds it back.
+
+    Invoices are priced whatever the verdict, so an amount that is too large always fails the job.
+    """
+    supplied = batch is not None
+    found = with_entities(batch, tables, kind) if supplied else find_candidates(tables, kind, run)
+    gated = with_verdict(decide(found, tables, kind, run), tables, kind, run, supplied)
+    return gated.select(*decisions.DECISION_COLUMNS, "verdict")
+
+
 def plan_decisions(
     tables: Tables, kind: str, run: Run, batch: DataFrame | None = None
 ) -> DataFrame:
     """One job's decisions, about the candidates that it finds or about a caller's batch of ids."""
-    if batch is None:
-        candidates = find_candidates(tables, kind, run)
-    else:
-        candidates = admitted(with_entities(batch, tables, kind), tables, kind, run)
-    return decide(candidates, tables, kind, run)
+    return passing(gated_decisions(tables, kind, run, batch))

@@ -71,8 +71,30 @@ def scheduled_auctions(tables: Tables) -> DataFrame:
 
 def auction_calendar(tables: Tables) -> DataFrame:
     """Scheduled auctions of any status that have an ``anchor``, with their ``remind_at``."""
-    auctions = scheduled_auctions(tables)
     closes = deadlines.first_lot_close(tables.auction_lot_item, tables.codes)
+    return _anchored(tables, scheduled_auctions(tables), closes)
+
+
+def open_calendar(tables: Tables, run: Run) -> DataFrame:
+    """The open auctions of the calendar, under the run's rule for when a lot ends."""
+    auctions = eligibility.open_auctions(scheduled_auctions(tables), tables.codes)
+    return _anchored(tables, auctions, open_lot_closes(tables, run))
+
+
+def open_lot_closes(tables: Tables, run: Run) -> DataFrame:
+    """When the lots of each open timed auction close.
+
+    Those are few of all auctions there have been. They are worked out first, so that Spark knows
+    their size and can drop all other listings before any shuffle.
+    """
+    codes, named = tables.codes, tables.auction.withColumnRenamed("id", "auction_id")
+    auctions = eligibility.open_auctions(named, codes)
+    timed = stage(eligibility.auctions_of_type(auctions, codes.timed_types))
+    listings = lookup_join(tables.auction_lot_item, timed, "auction_id")
+    return deadlines.first_lot_close(listings, codes, F.expr(run.lot_end))
+
+
+def _anchored(tables: Tables, auctions: DataFrame, closes: DataFrame) -> DataFrame:
     live = deadlines.live_anchors(auctions, tables.codes)
     timed = deadlines.timed_anchors(auctions, closes, tables.codes)
     return live.unionByName(timed).withColumn("remind_at", deadlines.remind_at())
@@ -81,7 +103,7 @@ def auction_calendar(tables: Tables) -> DataFrame:
 def auctions_due(tables: Tables, run: Run) -> DataFrame:
     """Open auctions whose anchor is inside their account's reminder window at the run's clock."""
     return (
-        eligibility.open_auctions(auction_calendar(tables), tables.codes)
+        open_calendar(tables, run)
         .transform(cadence.with_last_run, tables.reminder_state, REGISTRATION, run)
         .transform(deadlines.in_reminder_window, moment(run.now))
     )

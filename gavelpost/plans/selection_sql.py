@@ -75,7 +75,10 @@ OUTSTANDING = """(
 )"""
 PICKUPS = f"(SELECT * FROM {INVOICES} WHERE invoice_id IN (SELECT invoice_id FROM {OUTSTANDING}))"
 
-CALENDAR = """(
+
+def calendar(lot_end: str = "end_date_gmt") -> str:
+    """A subquery with the scheduled auctions and their anchors, under a rule for a lot's end."""
+    return f"""(
     SELECT *, anchor - to_hours(lead_hours) AS remind_at
     FROM (
         SELECT a.id AS auction_id, a.account_id, a.auction_type, a.sale_no,
@@ -83,7 +86,7 @@ CALENDAR = """(
             CASE
                 WHEN a.auction_type IN ('live', 'hybrid') THEN a.start_date_gmt
                 WHEN a.auction_type = 'timed' AND a.has_cache THEN (
-                    SELECT min(end_date_gmt) FROM auction_lot_item
+                    SELECT min({lot_end}) FROM auction_lot_item
                     WHERE auction_id = a.id AND lot_status_id IN (1, 2))
             END AS anchor,
             p.reg_reminder_email AS lead_hours
@@ -91,7 +94,10 @@ CALENDAR = """(
         WHERE a.account_id IN (SELECT id FROM accounts WHERE active)
     )
     WHERE anchor IS NOT NULL
-)"""
+    )"""
+
+
+CALENDAR = calendar()
 
 
 def with_cursor(rows: str, kind: str, now: str = NOW, state: str = "reminder_state") -> str:
@@ -107,13 +113,13 @@ def with_cursor(rows: str, kind: str, now: str = NOW, state: str = "reminder_sta
     )"""
 
 
-def due_at(now: str = NOW, state: str = "reminder_state") -> str:
+def due_at(now: str = NOW, state: str = "reminder_state", auctions: str = CALENDAR) -> str:
     """A subquery with the open auctions that are in their reminder window."""
     return f"""(
         SELECT *, {now} + to_hours(lead_hours) AS window_end,
             if(lead_hours > script_interval_hours, effective_last_run + to_hours(lead_hours), {now})
                 AS window_start
-        FROM {with_cursor(CALENDAR, "registration", now, state)}
+        FROM {with_cursor(auctions, "registration", now, state)}
         WHERE is_open AND script_interval_hours IS NOT NULL AND effective_last_run IS NOT NULL
             AND anchor BETWEEN window_start AND window_end
     )"""

@@ -156,7 +156,7 @@ def reminder_outcome_cube(
     auctions need distinct counts, and each is reduced to one row per finest cell before the cube.
     """
     cell = ["kind", "account_id", "outcome"]
-    decided = decisions_of_run(read_tables(spark, source), RunStore(spark, out), run)
+    decided = decisions_of_run(read_tables(spark, source), RunStore.for_run(spark, out, run), run)
     decisions = stage(decided.select(*cell, "user_id", "invoice_id", "auction_id"))
     users = (
         decisions.groupBy(*cell, "user_id")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from gavelpost.domain import DEFAULT_CLOCK, DEFAULT_RUN, REGISTRATION, Run
 from gavelpost.functions.times import HOURS_PER_DAY, add_hours, hour_start, moment
 from gavelpost.jobs.cycle import log_cursor_errors
-from gavelpost.operators.cadence import cursor_errors
+from gavelpost.operators.cadence import cursor_errors, has_usable_cursor, with_last_run
 from gavelpost.operators.deadlines import due_auctions_by_run, first_registrations
 from gavelpost.operators.decisions import with_email, with_template
+from gavelpost.operators.eligibility import eligible_bidders, open_auctions, with_contact
 from gavelpost.operators.joins import lookup_join
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
@@ -22,6 +23,7 @@ from gavelpost.storage.versions import publish_and_count
 __all__ = [
     "auction_anchors",
     "due_auctions",
+    "unremindable_auctions",
     "reminder_window_coverage",
     "upcoming_reminder_load",
     "lead_time_comparison",
@@ -51,6 +53,41 @@ def due_auctions(
     return due.select("auction_id", "account_id", "auction_type", *timing)
 
 
+def unremindable_auctions(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """List the open auctions that cannot fall due, with the first cause and the bidders affected.
+
+    A lead time of zero counts as none, since it leaves a window of one instant.
+    """
+    tables = read_tables(spark, source)
+    codes, auction_type = tables.codes, F.col("auction_type")
+    is_live, is_timed = auction_type.isin(*codes.live_types), auction_type.isin(*codes.timed_types)
+    conditions = {
+        "inactive_account": F.col("active"),
+        "missing_parameters": F.col("has_parameters"),
+        "no_lead": F.col("reg_reminder_email") > 0,
+        "unknown_type": is_live | is_timed,
+        "no_start": is_timed | F.col("start_date_gmt").isNotNull(),
+        "no_cache": is_live | F.col("has_cache"),
+        "no_lot_end": is_live | F.col("first_close").isNotNull(),
+        "unusable_cursor": has_usable_cursor(),
+    }
+    reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in conditions.items()))
+    parameters = tables.auction_parameters.withColumn("has_parameters", F.lit(True))
+    stuck = stage(
+        open_auctions(tables.auction.withColumnRenamed("id", "auction_id"), codes)
+        .join(tables.accounts.withColumnRenamed("id", "account_id"), "account_id", "left")
+        .join(parameters, "account_id", "left")
+        .join(selection.open_lot_closes(tables, run), "auction_id", "left")
+        .transform(with_last_run, tables.reminder_state, REGISTRATION, run)
+        .select("auction_id", "account_id", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+    registered = lookup_join(tables.auction_bidder, stuck, "auction_id", "left_semi")
+    audiences = with_contact(registered, eligible_bidders(tables.users, codes))
+    bidders = audiences.groupBy("auction_id").agg(F.count_distinct("user_id").alias("bidders"))
+    return stuck.join(bidders, "auction_id", "left").fillna(0, ["bidders"])
+
+
 def reminder_window_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Audit the run log: was each auction due in no run, in one, or in several, and in time?"""
     tables = read_tables(spark, source)

@@ -1,7 +1,14 @@
 """What the schedule reports return, as plain DuckDB SQL for tests to compare with."""
 
-from gavelpost.plans.reminders_sql import registration_decisions
-from gavelpost.plans.selection_sql import CALENDAR, DUE, DUE_IN_PAST_RUNS, FIRST_REGISTRATIONS, NOW
+from gavelpost.plans.reminders_sql import registration_decisions, usable_cursors
+from gavelpost.plans.selection_sql import (
+    CALENDAR,
+    DUE,
+    DUE_IN_PAST_RUNS,
+    ELIGIBLE_USER,
+    FIRST_REGISTRATIONS,
+    NOW,
+)
 
 AUCTION_ANCHORS_SQL = f"""
 SELECT auction_id, account_id, auction_type, is_open, anchor, lead_hours, remind_at FROM {CALENDAR}
@@ -54,3 +61,26 @@ SELECT account_id, trial_lead_hours, count(*) AS registrations,
     reached / registrations AS reached_share
 FROM trials GROUP BY account_id, trial_lead_hours
 """
+
+UNREMINDABLE_AUCTIONS_SQL = f"""
+FROM (
+    SELECT a.id AS auction_id, a.account_id,
+        CASE
+            WHEN a.account_id NOT IN (SELECT id FROM accounts WHERE active) THEN 'inactive_account'
+            WHEN p.account_id IS NULL THEN 'missing_parameters'
+            WHEN coalesce(reg_reminder_email, 0) <= 0 THEN 'no_lead'
+            WHEN coalesce(auction_type, '') NOT IN ('live', 'hybrid', 'timed') THEN 'unknown_type'
+            WHEN auction_type <> 'timed' AND start_date_gmt IS NULL THEN 'no_start'
+            WHEN auction_type = 'timed' AND has_cache IS NOT TRUE THEN 'no_cache'
+            WHEN a.id NOT IN (SELECT auction_id FROM {CALENDAR}) THEN 'no_lot_end'
+            WHEN a.account_id NOT IN {usable_cursors()} THEN 'unusable_cursor'
+        END AS reason,
+        (
+            SELECT count(DISTINCT u.id) FROM auction_bidder b JOIN users u ON u.id = b.user_id
+            WHERE b.auction_id = a.id AND {ELIGIBLE_USER}
+        ) AS bidders
+    FROM auction a LEFT JOIN auction_parameters p ON p.account_id = a.account_id
+    WHERE auction_status_id IN (1, 2)
+)
+WHERE reason IS NOT NULL
+"""

@@ -69,6 +69,8 @@ INVOICE_FIELDS = {
     "note": "string",
 }
 
+_TEXTS = {"template_key": "string", "subject": "string", "body": "string"}
+
 _DECLARED = (
     TableSpec(
         "accounts",
@@ -175,9 +177,16 @@ _DECLARED = (
         {"change_id": ID, "op": "string", "changed_on": TIME, "invoice_id": ID, **INVOICE_FIELDS},
         required=("change_id", "op", "changed_on", "invoice_id", "account_id", "bidder_id"),
     ),
+    TableSpec("account_wording", {"account_id": ID, **_TEXTS}, key=("account_id", "template_key")),
+    TableSpec("auction_wording", {"auction_id": ID, **_TEXTS}, key=("auction_id", "template_key")),
 )
 
 SPECS = {spec.name: spec for spec in _DECLARED}
 
+# An installation that sends only the standard wording needs no tables of its own.
+REQUIRED_TABLES = tuple(name for name in SPECS if not name.endswith("_wording"))
+
 # The application's state at one moment. The two tables left out are logs.
-SNAPSHOT_TABLES = tuple(name for name in SPECS if name not in ("reminder_run", "invoice_change"))
+SNAPSHOT_TABLES = tuple(
+    name for name in REQUIRED_TABLES if name not in ("reminder_run", "invoice_change")
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from gavelpost.domain import Codes
 from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SPECS, SourceError
+from gavelpost.storage.files import Location, read_folders
 
 
 class Tables:
@@ -46,6 +47,14 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that the source may lack, checked against its declaration; empty if it does."""
+        on_disk = self._folder and Location(self.spark, self.path(name)).exists()
+        if self.is_stored(name) and not on_disk:
+            return read_folders(self.spark, [], SPECS[name].ddl)
+        self.validate([name])
+        return self[name]
+
     def is_stored(self, name: str) -> bool:
         """Whether a table is read from the folder rather than given as a DataFrame."""
         return name not in self._given
@@ -73,8 +82,10 @@ class Tables:
         self._validated.update(unchecked)
 
     def _validate(self, name: str) -> None:
-        found = self._read(name, self.spark.read) if self.is_stored(name) else self[name]
-        SPECS[name].check(found.schema)
+        if self.is_stored(name):
+            check_files(name, self.path(name), self._read(name, self.spark.read))
+        else:
+            SPECS[name].check(self[name].schema)
 
     def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
         try:
@@ -86,6 +97,16 @@ class Tables:
 Source = str | Tables
 
 
+def check_files(name: str, path: str, found: DataFrame) -> None:
+    """Check a table as ``found`` at a path. Partition columns, being folder names, have no type."""
+    spec = SPECS[name]
+    if Location(found.sparkSession, path).is_folder():
+        in_files = found.sparkSession.read.parquet(path, recursiveFileLookup=True).columns
+        in_names = spec.columns.keys() & set(found.columns) - set(in_files)
+        found = found.withColumns({part: found[part].cast(spec.columns[part]) for part in in_names})
+    spec.check(found.schema)
+
+
 def read_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a folder of Parquet tables; tables that are already open pass through."""
     return source if isinstance(source, Tables) else Tables(spark, str(source).rstrip("/"))

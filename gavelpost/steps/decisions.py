@@ -9,7 +9,7 @@ from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, REGISTRATION, Run
 from gavelpost.operators import cadence, decisions
 from gavelpost.operators.joins import union_all
 from gavelpost.plans import reminders
-from gavelpost.sources.schemas import SPECS
+from gavelpost.sources.schemas import REQUIRED_TABLES, SPECS
 from gavelpost.sources.tables import Source, read_tables
 
 __all__ = [
@@ -34,7 +34,7 @@ _DECISION = ("kind", "account_id", "user_id", "invoice_id", "auction_id")
 def source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Every declared column of the validated source tables, with how often it is filled."""
     tables = read_tables(spark, source)
-    tables.validate(SPECS)
+    tables.validate(REQUIRED_TABLES)
 
     def profile(name: str) -> DataFrame:
         filled = F.map_from_arrays(
@@ -44,7 +44,7 @@ def source_columns(spark: SparkSession, source: Source) -> DataFrame:
         columns = F.explode("filled").alias("column_name", "filled")
         return counts.select(F.lit(name).alias("table_name"), columns, "row_count")
 
-    return union_all(map(profile, SPECS))
+    return union_all(map(profile, REQUIRED_TABLES))
 
 
 def account_settings(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -54,10 +54,11 @@ def account_settings(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN
 
 
 def with_last_run(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The cursor from which the registration job would draw each auction's window."""
+    """The auctions that have a cursor to draw a reminder window from, with that cursor."""
     tables = read_tables(spark, source)
     auctions = tables.auction.select("account_id", F.col("id").alias("auction_id"))
-    return cadence.with_last_run(auctions, tables.reminder_state, REGISTRATION, run)
+    with_cursor = cadence.with_last_run(auctions, tables.reminder_state, REGISTRATION, run)
+    return with_cursor.where(F.col("effective_last_run").isNotNull())
 
 
 def suppress_recent(
@@ -65,7 +66,8 @@ def suppress_recent(
 ) -> DataFrame:
     """The invoices, of any status, whose account passes an invoice job's frequency gate."""
     tables = read_tables(spark, source)
-    return reminders.admitted(tables.invoice.select("id", "account_id"), tables, kind, run)
+    gated = reminders.with_verdict(tables.invoice, tables, kind, run)
+    return reminders.passing(gated).select("id", "account_id")
 
 
 def with_entities(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from gavelpost.jobs.delivery_sql import REMINDER_AUDIT_LOG_SQL, REMINDER_OUTBOX_
 from gavelpost.jobs.reminders_sql import REMINDER_CYCLE_SQL
 from gavelpost.plans.reminders_sql import DECISIONS, gated, main_setting, template_off
 from gavelpost.plans.selection_sql import HAS_EMAIL, with_cursor
-from gavelpost.sources.schemas import SPECS
+from gavelpost.sources.schemas import REQUIRED_TABLES, SPECS
 
 _DECISION = "kind, account_id, user_id, invoice_id, auction_id"
 
@@ -14,8 +14,8 @@ SOURCE_COLUMNS_SQL = " UNION ALL ".join(
         count(*) AS row_count
     FROM {table}
     """
-    for table, spec in SPECS.items()
-    for column in spec.columns
+    for table in REQUIRED_TABLES
+    for column in SPECS[table].columns
 )
 
 ACCOUNT_SETTINGS_SQL = f"""
@@ -26,6 +26,7 @@ FROM invoice
 
 WITH_LAST_RUN_SQL = f"""
 SELECT * FROM {with_cursor("(SELECT account_id, id AS auction_id FROM auction)", "registration")}
+WHERE effective_last_run IS NOT NULL
 """
 
 SUPPRESS_RECENT_SQL = f"SELECT id, account_id FROM {gated('invoice', 'payment')}"

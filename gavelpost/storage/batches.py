@@ -1,73 +1,149 @@
-"""Tables that change a batch at a time. A batch that is written again has no effect."""
+"""Tables that change a batch at a time, at a cost that does not grow with their age.
+
+Rows are split by the week of a time column, if the table has one. A batch adds a *segment* to each
+week that it touches, and then a manifest that names all current segments. Where a week has
+gathered several segments of about equal age, the batch merges them into its own. A reader opens
+only the weeks that it asks for. Batches are numbered from 0, and writing one again has no effect.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelpost.functions.times import EPOCH, day_number, moment
 from gavelpost.operators.changes import latest_by_key, replace_by_key
 from gavelpost.operators.joins import union_all
 from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.journal import Journal
 
+_WEEK = timedelta(days=7)
 
-class AppendTable:
-    """Rows that are only ever added, in one folder per batch.
 
-    A folder counts once an empty file of the same name is in ``commits``.
-    """
+class Span(NamedTuple):
+    """The times from ``first`` to ``last``, both included."""
 
-    def __init__(self, folder: Location, schema: str) -> None:
-        self._folder = folder
-        self._commits = folder / "commits"
-        self._schema = schema
+    first: datetime = datetime.min
+    last: datetime = datetime.max
 
-    def batch_ids(self) -> list[int]:
-        """The complete batches, oldest first."""
-        return list(self._complete())
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch unless it is already there."""
-        if not self._commits.count(f"{batch_id:012d}-*"):
-            name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet((self._folder / name).path)
-            (self._commits / name).create()
+NEVER = Span(datetime.max, datetime.min)
+
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        complete = self._complete()
-        wanted = [complete[batch_id] for batch_id in (complete if batch_ids is None else batch_ids)]
-        return read_folders(self._folder.spark, wanted, self._schema)
+class _Segment(NamedTuple):
+    """A folder, and how many batches have been merged into one week of it."""
 
-    def _complete(self) -> dict[int, Location]:
-        return {int(name.split("-")[0]): self._folder / name for (name,) in self._commits.find("*")}
+    name: str
+    batches: int
 
 
-class KeyedTable:
-    """The current row of each key.
+class AppendTable:
+    """Rows that are only ever added.
 
-    An upsert writes only the rows that changed, and readers lay those over the last full copy.
-    That copy is written anew every ``compact_every`` batches: more often makes reads cheaper, less
-    often writes.
+    Args:
+        folder: Where the table lies.
+        schema: Its columns.
+        time: A time column that is never null, by which reads can be limited.
+        merge_at: How many segments of equal age become one.
     """
 
     def __init__(
-        self, folder: Location, schema: str, keys: Sequence[str], compact_every: int = 64
+        self, folder: Location, schema: str, time: str | None = None, merge_at: int = 8
     ) -> None:
-        self._keys = list(keys)
-        self._compact_every = compact_every
-        self._copies = AppendTable(folder / "full", schema)
-        self._changes = AppendTable(folder / "changes", f"{schema}, batch bigint, present boolean")
+        self._folder = folder
+        self._manifests = Journal(folder / "manifests")
+        self._schema = schema
+        self._time = time
+        self._merge_at = merge_at
 
-    def last_batch_id(self) -> int | None:
-        """The newest batch that the table holds; ``None`` before the first."""
-        return max(self._copies.batch_ids() + self._changes.batch_ids(), default=None)
+    def batches(self) -> int:
+        """How many batches are complete, which is the number of the next one."""
+        return len(self._manifests)
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the whole table as it is after a batch."""
-        self._copies.append(batch_id, rows)
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the next batch, unless it is already there."""
+        if batch_id < self.batches():
+            return
+        weeks, name = self._weeks(batch_id - 1), self._write(batch_id, rows)
+        touched = [int(found.split("=")[1]) for (found,) in (self._folder / name).find("week=*")]
+        merging = {}
+        for week in touched:
+            weeks.setdefault(week, []).append(_Segment(name, 1))
+            if (count := self._mergeable(weeks[week])) > 1:
+                weeks[week], merging[week] = weeks[week][:-count], weeks[week][-count:]
+        if merging:
+            merged = self._write(batch_id, self._compact(self._open(merging)))
+            for week, parts in merging.items():
+                weeks[week].append(_Segment(merged, sum(part.batches for part in parts)))
+        if not self._manifests.claim(batch_id, weeks):
+            raise RuntimeError(f"another writer has added batch {batch_id} to {self._folder.path}")
+
+    def read(self, as_of: int | None = None, during: Span | None = None) -> DataFrame:
+        """The table after batch ``as_of``, by default the newest; or its rows of some span."""
+        return self._limit(self._open(self._weeks(as_of, during)), during)
+
+    def _weeks(self, as_of: int | None, during: Span | None = None) -> dict[int, list[_Segment]]:
+        """The segments of each week that a span touches, oldest first."""
+        as_of = self.batches() - 1 if as_of is None else as_of
+        manifest = self._manifests[as_of] if as_of >= 0 else {}
+        first, last = ((end - EPOCH) // _WEEK for end in during or Span())
+        return {
+            int(week): [_Segment(*segment) for segment in segments]
+            for week, segments in manifest.items()
+            if first <= int(week) <= last
+        }
+
+    def _mergeable(self, segments: list[_Segment]) -> int:
+        """How many of the newest segments to merge: as a counter carries its digits."""
+        count, batches = 1, 1
+        while True:
+            peers = [segment.batches for segment in segments[:-count][1 - self._merge_at :]]
+            if peers != [batches] * (self._merge_at - 1):
+                return count
+            count, batches = count + len(peers), batches * self._merge_at
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, batch_id: int, rows: DataFrame) -> str:
+        name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        if self._time:
+            week = F.floor(day_number(self._time) / _WEEK.days)
+            rows = rows.withColumn("week", week).hint("rebalance", "week")
+        else:
+            rows = rows.withColumn("week", F.lit(0))
+        rows.write.partitionBy("week").parquet((self._folder / name).path)
+        return name
+
+    def _open(self, weeks: dict[int, list[_Segment]]) -> DataFrame:
+        folders = [self._folder / s.name / f"week={week}" for week in weeks for s in weeks[week]]
+        return read_folders(self._folder.spark, folders, self._schema)
+
+    def _limit(self, rows: DataFrame, during: Span | None) -> DataFrame:
+        return rows.where(F.col(self._time).between(*map(moment, during))) if during else rows
+
+
+class KeyedTable(AppendTable):
+    """The current row of each key. An upsert appends only the rows that changed.
+
+    ``time``, if given, must be one of the keys.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        keys: Sequence[str],
+        time: str | None = None,
+        merge_at: int = 8,
+    ) -> None:
+        super().__init__(folder, f"{schema}, batch bigint, present boolean", time, merge_at)
+        self._keys = list(keys)
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Take out the keys in ``removed``, then insert or replace ``rows``, one per key."""
@@ -75,31 +151,26 @@ class KeyedTable:
         if removed is not None:
             gone = removed.select(*self._keys, F.lit(False).alias("present"))
             changes = union_all([changes, gone])
-        self._changes.append(batch_id, changes.withColumn("batch", F.lit(batch_id).cast("bigint")))
-        _, pending = self._parts(batch_id)
-        if len(pending) >= self._compact_every:
-            self.replace(batch_id, self.read(as_of=batch_id))
+        self.append(batch_id, changes.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    def read(self, as_of: int | None = None, within: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``as_of``, by default the newest.
+    def read(
+        self, as_of: int | None = None, during: Span | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
+        """The table after batch ``as_of``, by default the newest; or its rows of some span.
 
         ``within`` holds some of the key columns. Only rows that match it are read, and the others
         are left out before any merging.
         """
-        copy, pending = self._parts(as_of)
-        stored, changes = self._copies.read(copy), self._changes.read(pending)
-        columns = stored.columns
-        if within is not None:
-            stored = stored.join(within, within.columns, "left_semi")
-            changes = changes.join(within, within.columns, "left_semi")
-        latest = latest_by_key(changes, self._keys, ["batch", "present"]).drop("batch")
-        merged = replace_by_key(stored.withColumn("present", F.lit(True)), latest, self._keys)
-        return merged.where(F.col("present")).select(columns)
-
-    def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
-        """The last full copy up to a batch, if any, and the batches of changes after it."""
-        copies, changes = (
-            [batch_id for batch_id in part.batch_ids() if as_of is None or batch_id <= as_of]
-            for part in (self._copies, self._changes)
-        )
-        return copies[-1:], [batch_id for batch_id in changes if batch_id > max(copies, default=-1)]
+        weeks = self._weeks(as_of, during)
+
+        def layer(segments: slice) -> DataFrame:
+            rows = self._limit(self._open({week: weeks[week][segments] for week in weeks}), during)
+            return rows if within is None else rows.join(within, within.columns, "left_semi")
+
+        # A week's oldest segment is by far its largest, and is not sorted by key with the others.
+        newer = self._compact(layer(slice(1, None)))
+        merged = replace_by_key(layer(slice(1)), newer, self._keys)
+        return merged.where(F.col("present")).select(self._open({}).columns[:-2])
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self._keys, ["batch", "present"])

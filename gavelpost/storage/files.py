@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,9 +27,26 @@ class Location:
         paths = (match.getPath().toString() for match in self._glob(pattern))
         return sorted(tuple(path.split("/")[-depth:]) for path in paths)
 
-    def count(self, pattern: str) -> int:
-        """How many matches a glob has below this folder."""
-        return len(self._glob(pattern))
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        file_system, path = self._resolve()
+        return file_system.isDirectory(path)
+
+    def claim(self, name: str, text: str) -> bool:
+        """Make this folder appear with one small file in it, and tell whether that file is ours.
+
+        Of several callers exactly one wins, because a folder cannot be renamed onto a full one.
+        """
+        file_system, path = self._resolve()
+        draft = Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
+        (draft / name).create(text)
+        file_system.rename(draft._resolve()[1], path)
+        return (self / name).read_text() == text
 
     def create(self, text: str = "") -> None:
         """Write a new small file; an existing one is an error."""

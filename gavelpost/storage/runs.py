@@ -1,24 +1,25 @@
 """What reminder runs leave behind: outbox, audit log, cursors and counters.
 
 An attempt writes each of its tables to ``<table>/kind=<kind>/run=<run id>/attempt=<name>`` and
-then creates the empty file ``commits/kind=<kind>/<name>,<run id>,<table>,<table>...``. Readers go
-by those files alone, so a run's messages and its moved cursors appear together or not at all. Of
-several committed attempts at one run, the last that wrote a table holds that table's rows.
+then claims the next entry of the journal ``commits/kind=<kind>``. Readers go by the journal alone,
+so a run's messages and its moved cursors appear together or not at all. Of several committed
+attempts at one run, the last that wrote a table holds that table's rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavelpost.domain import DEFAULT_RUN, Run
 from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.journal import Journal
 from gavelpost.storage.scratch import output_folder
 
 _COMMITS = "commits"
@@ -27,30 +28,59 @@ _RECORD_FILE = "record.json"
 
 @dataclass(frozen=True)
 class RunTable:
-    """A table with one folder per kind and run, always read with this schema."""
+    """A table with one folder per kind and run, always read with this schema.
+
+    If it has a ``key``, consumers get each value of that only once.
+    """
 
     name: str
     schema: str
     file_format: str = "parquet"
+    key: str | None = None
 
     def folder(self, root: Location, kind: str, run_id: str, attempt: str) -> Location:
         """Where one attempt's rows lie."""
-        return root / self.name / f"kind={kind}" / f"run={_escape(run_id)}" / f"attempt={attempt}"
+        return self.attempts(root, kind, run_id) / f"attempt={attempt}"
+
+    def attempts(self, root: Location, kind: str, run_id: str) -> Location:
+        """Where the attempts at one run lie, committed or not."""
+        return root / self.name / f"kind={kind}" / f"run={quote(run_id, safe='')}"
 
     def read(self, spark: SparkSession, *folders: Location) -> DataFrame:
         """The rows in some of those folders."""
         return read_folders(spark, folders, self.schema, self.file_format)
 
 
-OUTBOX = RunTable(
-    "outbox",
-    """
+_MESSAGE = """
     run_id string, kind string, template_key string, priority string,
     account_id bigint, auction_id bigint,
     context struct<user_id: bigint, username: string, email: string,
                    invoice_id: bigint, subject_no: string>,
     digest struct<payment_invoice_ids: array<bigint>, pickup_invoice_ids: array<bigint>,
-                  auction_ids: array<bigint>, amount_due: decimal(22,2), messages_replaced: bigint>
+                  auction_ids: array<bigint>, amount_due: decimal(22,2), messages_replaced: bigint>,
+    queue struct<mailbox: string, place: bigint, copies: bigint>,
+    message_id string
+"""
+_HANDLED = f"{_MESSAGE}, handled_at timestamp_ntz, result string, balance decimal(12,2)"
+
+OUTBOX = RunTable("outbox", _MESSAGE, key="message_id")
+DEFERRED = RunTable("deferred", _MESSAGE, key="message_id")
+DISPATCHED = RunTable("dispatched", _HANDLED, key="message_id")
+WITHDRAWN = RunTable("withdrawn", _HANDLED, key="message_id")
+EMAILS = RunTable(
+    "emails",
+    """
+    run_id string, kind string, template_key string, account_id bigint, user_id bigint,
+    invoice_id bigint, auction_id bigint, email string, subject string, body string,
+    message_id string
+    """,
+    key="message_id",
+)
+SEND_SCHEDULE = RunTable(
+    "send_schedule",
+    """
+    run_id string, send_no bigint, account_id bigint, turn bigint, kind string, subject_id bigint,
+    user_id bigint, send_at timestamp_ntz
     """,
 )
 AUDIT = RunTable(
@@ -86,13 +116,21 @@ RETRACTIONS = RunTable(
     action string, queued_balance decimal(12,2), new_balance decimal(12,2)
     """,
 )
-DEFERRED = RunTable(
-    "deferred",
+GATES = RunTable(
+    "gates",
+    """
+    run_id string, kind string, account_id bigint, last_run timestamp_ntz, verdict string,
+    next_run_at timestamp_ntz, held_back bigint
+    """,
+)
+SET_ASIDE = RunTable(
+    "set_aside",
     """
-    run_id string, mailbox string, kind string, subject_id bigint, account_id bigint,
-    user_id bigint, copies bigint, place bigint
+    run_id string, kind string, invoice_id bigint, auction_id bigint, user_id bigint, reason string
     """,
 )
+LIMIT = RunTable("limit", "mailbox_limit int", file_format="json")
+IDENTITY = RunTable("identity", "run_at timestamp_ntz, template_key string", file_format="json")
 
 
 class RunConflictError(RuntimeError):
@@ -102,7 +140,6 @@ class RunConflictError(RuntimeError):
 class _Commit(NamedTuple):
     """A committed attempt, with its place among those of its kind and its folder in one table."""
 
-    kind: str
     run_id: str
     position: int
     folder: Location
@@ -114,71 +151,95 @@ class RunStore:
     def __init__(self, spark: SparkSession, out: str | None = None) -> None:
         self.spark = spark
         self.root = output_folder(spark, out)
+        self._journals: dict[str, Journal] = {}
+
+    @classmethod
+    def for_run(cls, spark: SparkSession, out: str | None, run: Run) -> RunStore:
+        """The store that a job writes to. The default run would set real cursors to its clock."""
+        if out is not None and run is DEFAULT_RUN:
+            raise ValueError("a job with an output folder needs a run: give it an id and a clock")
+        return cls(spark, out)
 
     def begin(self, kind: str, run_id: str) -> Attempt:
         """Start an attempt. Nothing that it writes is visible before its commit."""
-        return Attempt(self.root, kind, run_id)
+        return Attempt(self.root, self._journal(kind), kind, run_id)
 
     def holds(self, table: RunTable, kind: str, run_id: str) -> bool:
         """Whether a run has committed this table."""
-        return bool(self._visible(table, kind, run_id))
+        return bool(self._of_run(table, kind, run_id))
 
     def read(
         self, table: RunTable, kind: str | None = None, run_id: str | None = None
     ) -> DataFrame:
         """The committed rows of a table, for all kinds and runs unless one is named."""
-        return table.read(self.spark, *self._visible(table, kind, run_id).values())
+        visible = {}
+        for (found,) in (self.root / table.name).find(f"kind={kind or '*'}"):
+            each = found.removeprefix("kind=")
+            commits = self._of_run(table, each, run_id) if run_id else self._since(table, each, 0)
+            visible |= {(each, commit.run_id): commit.folder for commit in commits}
+        return table.read(self.spark, *visible.values())
 
     def read_record(self, table: RunTable, kind: str, run_id: str) -> dict | None:
         """The single row that a run stored with ``Attempt.write_record``, if it committed."""
-        folder = self._visible(table, kind, run_id).get((kind, run_id))
-        return json.loads((folder / _RECORD_FILE).read_text()) if folder else None
+        commits = self._of_run(table, kind, run_id)
+        return json.loads((commits[-1].folder / _RECORD_FILE).read_text()) if commits else None
 
     def read_before(self, table: RunTable, kind: str, run_id: str) -> DataFrame | None:
         """The table as the run before this one left it; a run yet to commit comes last."""
-        visible = self._visible(table, kind, None)
-        earlier = list(takewhile(lambda run: run != (kind, run_id), visible))
-        return table.read(self.spark, visible[earlier[-1]]) if earlier else None
+        own = self._of_run(table, kind, run_id)
+        earlier = range(own[0].position if own else len(self._journal(kind)))
+        for commit in self._commits(table, kind, reversed(earlier)):
+            versions = self._of_run(table, kind, commit.run_id)
+            if versions[0].position == commit.position:
+                return table.read(self.spark, versions[-1].folder)
+        return None
 
     def read_since(self, table: RunTable, kind: str, position: int = 0) -> tuple[DataFrame, int]:
-        """For consumers such as mail workers: the runs committed after a position, and the new one.
+        """For consumers such as mail workers: what was committed from a position on, and the next.
 
-        A run that is published again comes again, whole.
+        Of a run that is published again, only those rows come whose key it has not had before. If
+        the table has no key, the run comes again whole.
         """
-        commits = [commit for commit in self._commits(table, kind) if commit.position > position]
+        commits = self._since(table, kind, position)
         folders = {commit.run_id: commit.folder for commit in commits}
-        reached = max((commit.position for commit in commits), default=position)
-        return table.read(self.spark, *folders.values()), reached
-
-    def _visible(
-        self, table: RunTable, kind: str | None, run_id: str | None
-    ) -> dict[tuple[str, str], Location]:
-        """The table's folder for each matching kind and run, in the order of first commits."""
-        commits = self._commits(table, kind, run_id)
-        return {(commit.kind, commit.run_id): commit.folder for commit in commits}
-
-    def _commits(
-        self, table: RunTable, kind: str | None, run_id: str | None = None
-    ) -> Iterator[_Commit]:
-        pattern = f"kind={kind or '*'}/*,{_escape(run_id) if run_id else '*'},*"
-        for kind_folder, marker in (self.root / _COMMITS).find(pattern):
-            attempt, escaped_run_id, *written = marker.split(",")
-            run = kind_folder.removeprefix("kind="), unquote(escaped_run_id)
-            if table.name in written and run_id in (None, run[1]):
-                position = int(attempt.split("-")[0])
-                yield _Commit(*run, position, table.folder(self.root, *run, attempt))
+        rows = table.read(self.spark, *folders.values())
+        versions = (commit for run_id in folders for commit in self._of_run(table, kind, run_id))
+        if table.key and (taken := [c.folder for c in versions if c.position < position]):
+            rows = rows.join(table.read(self.spark, *taken), table.key, "anti").select(rows.columns)
+        return rows, commits[-1].position + 1 if commits else position
+
+    def _journal(self, kind: str) -> Journal:
+        return self._journals.setdefault(kind, Journal(self.root / _COMMITS / f"kind={kind}"))
+
+    def _since(self, table: RunTable, kind: str, position: int) -> list[_Commit]:
+        return list(self._commits(table, kind, range(position, len(self._journal(kind)))))
+
+    def _of_run(self, table: RunTable, kind: str, run_id: str) -> list[_Commit]:
+        """A run's commits of a table. Its attempts' names tell where in the journal to look."""
+        names = table.attempts(self.root, kind, run_id).find("attempt=*")
+        tried = {int(name.removeprefix("attempt=").split("-")[0]) for (name,) in names}
+        length = len(self._journal(kind))
+        commits = self._commits(table, kind, sorted(place for place in tried if place < length))
+        return [commit for commit in commits if commit.run_id == run_id]
+
+    def _commits(self, table: RunTable, kind: str, positions: Iterable[int]) -> Iterator[_Commit]:
+        for position in positions:
+            entry = self._journal(kind)[position]
+            if table.name in entry["tables"]:
+                folder = table.folder(self.root, kind, entry["run_id"], entry["attempt"])
+                yield _Commit(entry["run_id"], position, folder)
 
 
 class Attempt:
     """One try at writing the outputs of a kind and run."""
 
-    def __init__(self, root: Location, kind: str, run_id: str) -> None:
+    def __init__(self, root: Location, journal: Journal, kind: str, run_id: str) -> None:
         self.kind = kind
         self.run_id = run_id
         self._root = root
-        self._commits = root / _COMMITS / f"kind={kind}"
-        self._earlier_commits = self._commits.count("*")
-        self._name = f"{self._earlier_commits + 1:09d}-{uuid.uuid4().hex[:12]}"
+        self._journal = journal
+        self._position = len(journal)
+        self._name = f"{self._position:09d}-{uuid.uuid4().hex[:12]}"
         self._written: set[str] = set()
 
     def folder(self, table: RunTable) -> Location:
@@ -197,14 +258,9 @@ class Attempt:
         self._written.add(table.name)
 
     def commit(self) -> None:
-        """Make everything that this attempt wrote visible at once."""
-        if self._commits.count("*") != self._earlier_commits:
+        """Make everything that this attempt wrote visible at once, unless another came first."""
+        entry = {"attempt": self._name, "run_id": self.run_id, "tables": sorted(self._written)}
+        if not self._journal.claim(self._position, entry):
             raise RunConflictError(
                 f"{self.kind} run {self.run_id} was overtaken by another run; start it again"
             )
-        marker = ",".join([self._name, _escape(self.run_id), *sorted(self._written)])
-        (self._commits / marker).create()
-
-
-def _escape(run_id: str) -> str:
-    return quote(run_id, safe="")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gavelpost.domain import LISTED_END
 from gavelpost.operators import deadlines
 from gavelpost.operators.eligibility import open_auctions
 from gavelpost.plans import selection
@@ -20,10 +22,18 @@ CLOSE_SCHEMA = """
 
 
 def stream_first_lot_close(
-    spark: SparkSession, source: Source, out: str | None = None, feed: Feed = Feed()
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    feed: Feed = Feed(),
+    lot_end: str = LISTED_END,
 ) -> DataFrame:
-    """Keep each open timed auction's first and last lot close, and when to remind its bidders."""
-    job = StreamJob(spark, source, out, feed, "first_lot_close", stateful=True)
+    """Keep each open timed auction's first and last lot close, and when to remind its bidders.
+
+    ``lot_end`` is the installation's rule for when a lot ends, as in ``Run``.
+    """
+    static = "accounts", "auction_parameters", "auction"
+    job = StreamJob(spark, source, out, feed, "first_lot_close", static, stateful=True)
     codes = job.tables.codes
     table = KeyedTable(job.folder / "table", CLOSE_SCHEMA, ["auction_id"])
     auctions = open_auctions(selection.scheduled_auctions(job.tables), codes)
@@ -33,5 +43,9 @@ def stream_first_lot_close(
         timed = deadlines.timed_auction_lots(auctions, closes, codes)
         table.upsert(batch_id, timed.select(*closes.columns, "account_id", remind_at))
 
-    job.run(deadlines.first_lot_close(job.read("auction_lot_item"), codes), upsert, mode="update")
+    listings = job.read("auction_lot_item")
+    if lot_end != LISTED_END:
+        sales = job.tables.auction.withColumnRenamed("id", "auction_id")
+        listings = listings.join(sales, "auction_id", "left")
+    job.run(deadlines.first_lot_close(listings, codes, F.expr(lot_end)), upsert, mode="update")
     return table.read()

@@ -17,7 +17,7 @@ from gavelpost.jobs.cycle import write_audit, write_outbox
 from gavelpost.operators import fulfilment
 from gavelpost.operators.decisions import auction_candidates, invoice_candidates
 from gavelpost.plans import selection
-from gavelpost.plans.reminders import decide
+from gavelpost.plans.reminders import INPUTS, decide
 from gavelpost.sources.tables import Source
 from gavelpost.storage.runs import AUDIT, RunStore
 from gavelpost.storage.scratch import stage
@@ -36,7 +36,7 @@ def stream_payment_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Price arriving invoices and queue a payment reminder for each that has money owing."""
-    job = StreamJob(spark, source, out, feed, "payment_stream")
+    job = _job(spark, source, run, out, feed, PAYMENT, "invoice")
 
     def candidates(invoices: DataFrame) -> DataFrame:
         return invoice_candidates(selection.debts(job.tables.replace(invoice=invoices)))
@@ -53,7 +53,7 @@ def stream_pickup_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Queue one pickup reminder per paid invoice, when its first line on a waiting lot arrives."""
-    job = StreamJob(spark, source, out, feed, "pickup_stream", stateful=True)
+    job = _job(spark, source, run, out, feed, PICKUP, "invoice_item", stateful=True)
     waiting = stage(selection.waiting_lots(job.tables).select("lot_item_id"))
     lines = fulfilment.lines_on_lots(job.read("invoice_item"), waiting)
     paid = selection.paid_invoices(job.tables)
@@ -74,7 +74,7 @@ def stream_registration_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Remind bidders as they register for an auction that is due at the run's clock."""
-    job = StreamJob(spark, source, out, feed, "registration_stream")
+    job = _job(spark, source, run, out, feed, REGISTRATION, "auction_bidder")
     due = selection.staged_auctions_due(job.tables, run)
 
     def candidates(registrations: DataFrame) -> DataFrame:
@@ -85,6 +85,23 @@ def stream_registration_decisions(
     return decided.select("auction_id", "user_id", "account_id", "registered_on", "outcome")
 
 
+def _job(
+    spark: SparkSession,
+    source: Source,
+    run: Run,
+    out: str | None,
+    feed: Feed,
+    kind: str,
+    streamed: str,
+    stateful: bool = False,
+) -> StreamJob:
+    # Only the reminder window needs cursors; a stream has no frequency gate.
+    unused = {streamed} if kind == REGISTRATION else {streamed, "reminder_state"}
+    root = RunStore.for_run(spark, out, run).root.path
+    static = set(INPUTS[kind]) - unused
+    return StreamJob(spark, source, root, feed, f"{kind}_stream", static, stateful)
+
+
 def _decide_batches(
     job: StreamJob,
     rows: DataFrame,

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.functions.times import moment
-from gavelpost.session import is_local
 from gavelpost.sources.schemas import SPECS
-from gavelpost.sources.tables import Source, read_tables
+from gavelpost.sources.tables import Source, check_files, read_tables
+from gavelpost.storage.batches import NEVER, Span
 from gavelpost.storage.files import Location
+from gavelpost.storage.journal import Journal
 from gavelpost.storage.scratch import output_folder, stage, staging_scope
-from gavelpost.storage.versions import latest_version, new_version
+from gavelpost.storage.versions import new_version
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No row is ever too late for these jobs, so their state has no watermark and must live on disk.
@@ -34,13 +34,14 @@ class Feed:
 
     Attributes:
         folder: Where Parquet files arrive, in one subfolder per table. Without it the stored
-            table is replayed, which is how a job is first filled or rebuilt.
+            table is replayed, which is how a job is first filled. A later call with a folder
+            carries on from there, with the same state.
         files_per_batch: The most arriving files that one batch takes.
-        replay_batches: Into how many batches a replayed table is cut.
+        replay_batches: Into how many batches the files of a replayed table are divided.
         every: A trigger interval such as '1 minute' keeps the job running. Without it the job
             works off what has arrived and returns, and the next call resumes from there.
         state_partitions: Into how many parts the state is split, for good. By default the
-            session's shuffle partitions, or one per core on a single machine.
+            session's shuffle partitions.
     """
 
     folder: str | None = None
@@ -53,7 +54,8 @@ class Feed:
 class StreamJob:
     """One streaming job with its static tables and its own folder below the output folder.
 
-    A job is ``stateful`` if its stream aggregates or joins in Spark's state store.
+    The ``static`` tables are validated before anything is written. A job is ``stateful`` if its
+    stream aggregates or joins in Spark's state store.
     """
 
     def __init__(
@@ -63,9 +65,11 @@ class StreamJob:
         out: str | None,
         feed: Feed,
         name: str,
+        static: Iterable[str],
         stateful: bool = False,
     ) -> None:
         self.tables = read_tables(spark, source)
+        self.tables.validate(static)
         self.out = output_folder(spark, out)
         self.folder = self.out / name
         self._spark = spark
@@ -74,14 +78,17 @@ class StreamJob:
         self._stream_session = _stream_session(spark, feed) if stateful else spark
 
     def read(self, table: str) -> DataFrame:
-        """A table's arriving rows, as a stream with the declared schema."""
-        if self._feed.folder:
-            path, files = f"{self._feed.folder}/{table}", self._feed.files_per_batch
-        else:
-            path, files = self._replay(table)
+        """A table's replayed and arriving rows, as one stream with the declared schema.
+
+        A checkpoint is tied to its sources, so there are always both, and one may match no file.
+        """
         reader = self._stream_session.readStream.schema(SPECS[table].ddl)
         # Files that are moved in keep their old modification time, and must not be skipped for it.
-        return reader.options(maxFilesPerTrigger=files, maxFileAge="36500d").parquet(path)
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=self._feed.files_per_batch)
+        nowhere = (self.folder / "no_files" / "*").path
+        arriving = reader.parquet(self._arrivals(table) or nowhere)
+        replayed = reader.options(**self._replay(table) or {"path": nowhere}).load(format="parquet")
+        return arriving.unionByName(replayed)
 
     def run(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -110,36 +117,50 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _replay(self, table: str) -> tuple[str, int]:
-        """A folder that holds the table, and how many of its files make a batch.
+    def _arrivals(self, table: str) -> str | None:
+        """A pattern for the feed's files of a table. Those that are there must fit its schema."""
+        if not self._feed.folder:
+            return None
+        folder = Location(self._spark, self._feed.folder) / table
+        if folder.exists() and folder.find("[!_.]*"):
+            check_files(table, folder.path, self._spark.read.parquet(folder.path))
+        return (folder / "[!_.]*").path
+
+    def _replay(self, table: str) -> dict | None:
+        """The options that stream the stored table where it lies, if the job was ever filled.
 
-        A table with enough files is streamed where it lies; any other is copied in parts, once.
+        They are recorded, so that later calls finish this replay and never begin another, even
+        with a newer snapshot. A table given as a DataFrame has no files, and is written once.
         """
-        rows, batches = self.tables[table], self._feed.replay_batches
-        if self.tables.is_stored(table):
-            stored = Location(self._spark, self.tables.path(table))
-            if (files := stored.count("*.parquet")) >= batches:
-                return stored.path, math.ceil(files / batches)
-        copies = self.folder / "replay" / table
-        copy = latest_version(copies)
-        if copy is None:
-            with new_version(copies) as copy:
-                per_file = max(1, math.ceil(rows.count() / batches))
-                rows.write.option("maxRecordsPerFile", per_file).parquet(copy.path)
-        return copy.path, math.ceil(copy.count("*.parquet") / batches)
-
-
-def time_range(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
-    """The earliest and latest time in a batch as literals; null if it has none.
-
-    A filter on them reaches the Parquet reader, so stored rows that a batch cannot affect are
-    skipped, and its cost follows how late its rows are rather than how long the job has run.
+        record = Journal(self.folder / "filled_from" / table)
+        if not len(record) and not self._feed.folder:
+            self.tables.validate([table])
+            if self.tables.is_stored(table):
+                stored = Location(self._spark, self.tables.path(table))
+            else:
+                with new_version(self.folder / "replay" / table) as stored:
+                    self.tables[table].write.parquet(stored.path)
+            files = len(self._spark.read.schema(SPECS[table].ddl).parquet(stored.path).inputFiles())
+            record.claim(0, {"path": stored.path, "files": files})
+        if not len(record):
+            return None
+        path, files = record[0]["path"], record[0]["files"]
+        return {
+            # As a pattern, the path may name a single file, or a snapshot that has since expired.
+            "path": f"{path[:-1]}[{path[-1]}]",
+            "maxFilesPerTrigger": max(1, math.ceil(files / self._feed.replay_batches)),
+            **({"basePath": path} if Location(self._spark, path).is_folder() else {}),
+        }
+
+
+def time_span(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> Span:
+    """The times that a batch can affect: from its earliest ``first`` on, to its latest ``last``.
+
+    Only those weeks of a stored table are opened, so a batch's cost follows how late its rows are
+    rather than how long the job has run.
     """
-    earliest, latest = (
-        moment(bound) if bound else F.lit(None).cast("timestamp_ntz")
-        for bound in rows.agg(F.min(time), F.max(time)).first()
-    )
-    return earliest, latest
+    bounds = rows.agg(F.min(first), *(() if last is None else (F.max(last),))).first()
+    return NEVER if None in tuple(bounds) else Span(*bounds)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,7 +180,6 @@ def _stream_session(spark: SparkSession, feed: Feed) -> SparkSession:
     for key, value in {**_STATE_SETTINGS, **spark.conf.getAll}.items():
         if key in _STATE_SETTINGS or session.conf.isModifiable(key):
             session.conf.set(key, value)
-    if feed.state_partitions or is_local(spark):
-        partitions = feed.state_partitions or spark.sparkContext.defaultParallelism
-        session.conf.set("spark.sql.shuffle.partitions", partitions)
+    if feed.state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", feed.state_partitions)
     return session

@@ -15,7 +15,7 @@ from gavelpost.plans.payment_history import payment_frequencies
 from gavelpost.sources.tables import Source
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob, time_range
+from gavelpost.streaming.feeds import Feed, StreamJob, time_span
 
 __all__ = ["stream_invoice_balances", "stream_reminder_cooldown"]
 
@@ -39,7 +39,8 @@ def stream_invoice_balances(
 
     A deleted invoice keeps a row, so that an older change that arrives later cannot revive it.
     """
-    job = StreamJob(spark, source, out, feed, "invoice_balances", stateful=True)
+    static = ["auction_parameters"]
+    job = StreamJob(spark, source, out, feed, "invoice_balances", static, stateful=True)
     balances = KeyedTable(job.folder / "table", BALANCE_SCHEMA, ["invoice_id"])
     owner = (*_CUSTOMER, "invoice_status_id")
     amounts = (F.when(~is_delete(), F.col(name)).alias(name) for name in PRICING_INPUTS)
@@ -65,25 +66,26 @@ def stream_reminder_cooldown(
     going by when the changes were made. A late change can displace later ones, so each batch
     replays the bidders it touches, from their last acceptance before its earliest change.
     """
-    job = StreamJob(spark, source, out, feed, "reminder_cooldown")
-    seen = AppendTable(job.folder / "triggers", TRIGGER_SCHEMA)
-    accepted = KeyedTable(job.folder / "table", TRIGGER_SCHEMA, [*_CUSTOMER, "changed_on"])
+    static = "accounts", "auction_parameters", "users"
+    job = StreamJob(spark, source, out, feed, "reminder_cooldown", static)
+    time = "changed_on"
+    seen = AppendTable(job.folder / "triggers", TRIGGER_SCHEMA, time)
+    accepted = KeyedTable(job.folder / "table", TRIGGER_SCHEMA, [*_CUSTOMER, time], time)
     frequencies = payment_frequencies(job.tables)
-    changed_on = F.col("changed_on")
 
     def replay(changes: DataFrame, batch_id: int) -> None:
         owing = selection.debts(job.tables.replace(invoice=changes.where(~is_delete())))
-        seen.append(batch_id, owing.join(frequencies, "account_id", "left_semi").select(_TRIGGER))
-        arrived = seen.read([batch_id]).join(frequencies, "account_id")
-        horizon, _ = time_range(arrived, add_hours(changed_on, -F.col("frequency")))
-        before = accepted.read(as_of=batch_id - 1).where(changed_on >= horizon)
+        arrived = stage(owing.select(_TRIGGER).join(frequencies, "account_id"))
+        seen.append(batch_id, arrived.select(_TRIGGER))
+        affected = time_span(arrived, add_hours(time, -F.col("frequency")))
+        before = accepted.read(batch_id - 1, affected)
         restarts = stage(_restart_points(arrived, before))
 
         def from_restart(triggers: DataFrame) -> DataFrame:
-            joined = lookup_join(triggers.where(changed_on >= horizon), restarts, _CUSTOMER)
-            return joined.where(changed_on >= F.col("restart")).drop("restart")
+            joined = lookup_join(triggers, restarts, _CUSTOMER)
+            return joined.where(F.col(time) >= F.col("restart")).drop("restart")
 
-        triggers = from_restart(seen.read()).join(frequencies, "account_id")
+        triggers = from_restart(seen.read(batch_id, affected)).join(frequencies, "account_id")
         replayed = spaced_events(triggers, _CUSTOMER, CHANGE_ORDER, "frequency")
         accepted.upsert(batch_id, replayed.select(_TRIGGER), removed=from_restart(before))
 

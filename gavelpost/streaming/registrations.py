@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.functions.times import add_days, add_minutes, hour_start, whole_hours_between
@@ -18,7 +18,7 @@ from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Source
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals, time_range
+from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals, time_span
 
 __all__ = [
     "stream_registration_dedup",
@@ -54,7 +54,7 @@ def stream_registration_dedup(
     spark: SparkSession, source: Source, out: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Pass each pair of auction and user on once, however much later it is repeated."""
-    job = StreamJob(spark, source, out, feed, "clean_registrations", stateful=True)
+    job = StreamJob(spark, source, out, feed, "clean_registrations", ["auction"], stateful=True)
     clean = AppendTable(job.folder / "table", PAIR_SCHEMA)
     owners = selection.auction_owners(job.tables)
 
@@ -73,9 +73,9 @@ def stream_hourly_registrations(
     A batch adds its counts to the stored hours that it touches, so late rows correct them. Rows
     without a time or a known auction are kept in ``set_aside``.
     """
-    job = StreamJob(spark, source, out, feed, "hourly_registrations")
+    job = StreamJob(spark, source, out, feed, "hourly_registrations", ["auction", "users"])
     hour, figures = ["account_id", "hour_start"], ("registrations", "eligible", "reachable")
-    hours = KeyedTable(job.folder / "table", HOUR_SCHEMA, hour)
+    hours = KeyedTable(job.folder / "table", HOUR_SCHEMA, hour, "hour_start")
     set_aside = AppendTable(job.folder / "set_aside", SET_ASIDE_SCHEMA)
     owners = selection.auction_owners(job.tables)
     bidders = eligible_bidders(job.tables.users, job.tables.codes).select(
@@ -93,7 +93,8 @@ def stream_hourly_registrations(
                 F.count_if("has_email").alias("reachable"),
             )
         )
-        so_far = hours.read(as_of=batch_id - 1, within=counts.select(hour))
+        affected = time_span(counts, "hour_start", "hour_start")
+        so_far = hours.read(batch_id - 1, affected, within=counts.select(hour))
         sums = (F.sum(name).alias(name) for name in figures)
         hours.upsert(batch_id, counts.unionByName(so_far).groupBy(hour).agg(*sums))
 
@@ -119,15 +120,18 @@ def stream_registration_bursts(
     A late row may lengthen a stored burst or fuse two. So a batch regroups the registrations of
     each of its bidders, from the first burst that it could touch, and replaces those bursts.
     """
-    job = StreamJob(spark, source, out, feed, "registration_bursts")
-    bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "first_at", "last_at"])
-    seen = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA)
+    job = StreamJob(spark, source, out, feed, "registration_bursts", static=[])
+    bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "last_at"], "last_at")
+    seen = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA, "registered_on")
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, batch.where(F.isnotnull("registered_on")))
-        arrived = seen.read([batch_id])
-        reopened = stage(_reopened_bursts(bursts.read(as_of=batch_id - 1), arrived, gap_minutes))
-        rows = arrived.unionByName(_rows_of_bursts(seen.read(range(batch_id)), reopened))
+        arrived = batch.where(F.isnotnull("registered_on"))
+        seen.append(batch_id, arrived)
+        reach = add_minutes("registered_on", -gap_minutes)
+        recent = bursts.read(batch_id - 1, time_span(arrived, reach))
+        reopened = stage(_reopened_bursts(recent, arrived, reach))
+        earlier = seen.read(batch_id - 1, time_span(reopened, "first_at"))
+        rows = arrived.unionByName(_rows_of_bursts(earlier, reopened))
         regrouped = sessions(rows, "user_id", "registered_on", "auction_id", gap_minutes)
         named = regrouped.withColumnsRenamed({"rows": "registrations", "subjects": "auctions"})
         bursts.upsert(batch_id, named, removed=reopened)
@@ -136,22 +140,17 @@ def stream_registration_bursts(
     return bursts.read()
 
 
-def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, reach: Column) -> DataFrame:
     """The bursts that had not yet ended when their bidder's earliest new row happened."""
-    reach = add_minutes("registered_on", -gap_minutes)
-    horizon, _ = time_range(arrived, reach)
     touched = arrived.groupBy("user_id").agg(F.min(reach).alias("reach"))
-    recent = bursts.where(F.col("last_at") >= horizon)
-    return lookup_join(recent, touched, "user_id").where(F.col("last_at") >= F.col("reach"))
+    return lookup_join(bursts, touched, "user_id").where(F.col("last_at") >= F.col("reach"))
 
 
 def _rows_of_bursts(registrations: DataFrame, bursts: DataFrame) -> DataFrame:
     """Each bidder's registrations from the first of the given bursts on."""
-    registered = F.col("registered_on")
-    horizon, _ = time_range(bursts, "first_at")
     starts = bursts.groupBy("user_id").agg(F.min("first_at").alias("start"))
-    recent = lookup_join(registrations.where(registered >= horizon), starts, "user_id")
-    return recent.where(registered >= F.col("start")).drop("start")
+    recent = lookup_join(registrations, starts, "user_id")
+    return recent.where(F.col("registered_on") >= F.col("start")).drop("start")
 
 
 def stream_registration_invoice_match(
@@ -165,11 +164,11 @@ def stream_registration_invoice_match(
 
     Either side may come first, by any length of time, and exact copies of a registration match
     once. Without a watermark Spark's own stream-stream join would keep both tables in its state
-    store for ever, so they are kept as Parquet and each batch reads only the days it can match.
+    store for ever, so they are kept as Parquet and each batch reads only the weeks it can match.
     """
-    job = StreamJob(spark, source, out, feed, "registration_invoice_matches")
-    registrations = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA)
-    purchases = AppendTable(job.folder / "purchases", PURCHASE_SCHEMA)
+    job = StreamJob(spark, source, out, feed, "registration_invoice_matches", static=[])
+    registrations = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA, "registered_on")
+    purchases = AppendTable(job.folder / "purchases", PURCHASE_SCHEMA, "invoice_date")
     matches = AppendTable(job.folder / "table", MATCH_SCHEMA)
     registered, invoiced = F.col("registered_on"), F.col("invoice_date")
     registration_feed = job.read("auction_bidder")
@@ -186,23 +185,19 @@ def stream_registration_invoice_match(
         )
 
     def with_new_registrations(batch: DataFrame, batch_id: int) -> DataFrame:
-        first, last = time_range(batch, registered)
-        known = registrations.read(range(batch_id)).where(registered.between(first, last))
-        arrived = batch.select(known.columns).dropna().distinct()
-        registrations.append(batch_id, arrived.join(known, known.columns, "left_anti"))
-        in_reach = purchases.read().where(invoiced.between(first, add_days(last, within_days)))
-        return match(registrations.read([batch_id]), in_reach)
-
-    def with_older_registrations(batch_id: int) -> DataFrame:
-        arrived = purchases.read([batch_id])
-        first, last = time_range(arrived, invoiced)
-        older = registrations.read(range(batch_id))
-        return match(older.where(registered.between(add_days(first, -within_days), last)), arrived)
+        arrived = batch.select(registration_feed.columns).dropna()
+        known = registrations.read(batch_id - 1, time_span(arrived, registered, registered))
+        new = stage(arrived.distinct().join(known, known.columns, "left_anti"))
+        registrations.append(batch_id, new)
+        in_reach = time_span(new, registered, add_days(registered, within_days))
+        return match(new, purchases.read(batch_id, in_reach))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        purchases.append(batch_id, batch.select(purchase_feed.columns).dropna())
-        found = [with_new_registrations(batch, batch_id), with_older_registrations(batch_id)]
-        matches.append(batch_id, union_all(found))
+        bought = batch.select(purchase_feed.columns).dropna()
+        purchases.append(batch_id, bought)
+        in_reach = time_span(bought, add_days(invoiced, -within_days), invoiced)
+        with_older = match(registrations.read(batch_id - 1, in_reach), bought)
+        matches.append(batch_id, with_new_registrations(batch, batch_id).unionByName(with_older))
 
     job.run(union_all([registration_feed, purchase_feed]), handle)
     return matches.read()

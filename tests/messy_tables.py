@@ -17,6 +17,7 @@ TEXTS = [None, "", "0", "007", " x ", "\\N", "a\tb", 'say "hi"', "l1\r\nl2\n", "
 AMOUNTS = [0, 0.005, 1.005, 10, 10, 33.3333, 100, 100, 100, 250.125, 9000, -10.005, None]
 ZONES = ["America/New_York", "Europe/Berlin", "Asia/Kolkata", "europe/berlin", "+02:00", None]
 TEMPLATE_KEYS = [f"{kind}_reminder" for kind in KINDS] + ["Late_Notice", "Payment_Reminder", None]
+TOKENS = [*"{username} {balance} {lots} {deadline} {Email} { } %s$1".split(), "{ lots }"]
 CLOCK_CHANGES = [datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 5, 1, 30, 0, 900_000)]
 
 
@@ -124,6 +125,16 @@ def messy_rows(seed):
         head = {"change_id": number, "op": operation, "changed_on": time(-1, 31)}
         return head | {"invoice_id": pointer(330)} | invoice()
 
+    def wording(owner, count):
+        def text():
+            return pick([None, "".join(chance.choices(TOKENS, k=chance.randint(0, 5)))])
+
+        return [
+            {owner: number, "template_key": key, "subject": text(), "body": text()}
+            for number in range(1, count + 1)
+            for key in chance.sample(TEMPLATE_KEYS[:-1], 3)
+        ]
+
     def with_copies(rows):
         repeated = rows + chance.choices(rows, k=len(rows) // 5)
         return chance.sample(repeated, len(repeated))
@@ -150,4 +161,6 @@ def messy_rows(seed):
         "invoice": [invoice() for _ in range(300)],
         "invoice_item": [line() for _ in range(400)],
         "invoice_change": with_copies([change(number) for number in range(500)]),
+        "account_wording": wording("account_id", 13),
+        "auction_wording": wording("auction_id", 20),
     }

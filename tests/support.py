@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from functools import cache
@@ -15,11 +16,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gavelpost.domain import DEFAULT_CLOCK
+from gavelpost.domain import DEFAULT_CLOCK, DEFAULT_RUN
 from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Tables
 
 NOW = DEFAULT_CLOCK
+# Equal to the default run, but named by the caller, as jobs with an output folder require.
+RUN = replace(DEFAULT_RUN)
 
 
 def hours(count):
@@ -69,6 +72,8 @@ USUAL_ROWS = {
     "invoice": _INVOICE,
     "invoice_item": {"invoice_id": 1, "lot_item_id": 1, "active": True, "hammer_price": 100},
     "invoice_change": {"op": "update", "changed_on": hours(1), "invoice_id": 1, **_INVOICE},
+    "account_wording": {"template_key": "payment_reminder"},
+    "auction_wording": {"template_key": "registration_reminder"},
 }
 
 _ONE_ROW_TABLES = ("accounts", "auction_parameters", "users")
@@ -114,10 +119,13 @@ def frame(spark, rows, schema):
 
 
 def write_tables(folder, **rows):
-    """Write all declared tables as Parquet files and return the folder as text."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
+    """Write all declared tables, each as up to three Parquet files, and return their folder."""
     for name in SPECS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), f"{folder}/{name}.parquet")
+        table, path = arrow_table(name, rows.get(name, [])), Path(folder, f"{name}.parquet")
+        path.mkdir(parents=True)
+        per_file = len(table) // 3 + 1
+        for start in range(0, max(len(table), 1), per_file):
+            pq.write_table(table.slice(start, per_file), path / f"{start}.parquet")
     return str(folder)
 
 
@@ -145,7 +153,9 @@ def run_sql(sql, folder):
     """Run DuckDB SQL over a folder of tables and return an Arrow table."""
     with duckdb.connect() as connection:
         for name in SPECS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

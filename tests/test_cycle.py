@@ -5,20 +5,28 @@ from pathlib import Path
 
 import pytest
 
-from gavelpost.domain import DEFAULT_RUN, LEGACY_RULES, PAYMENT, REGISTRATION
+from gavelpost.domain import LEGACY_RULES, PAYMENT, PICKUP, REGISTRATION
 from gavelpost.jobs.cycle import run_cycle
-from gavelpost.jobs.reminders import late_notice_campaign, reminder_cycle, scheduled_reminder_runs
+from gavelpost.jobs.reminders import (
+    cycle_gate_log,
+    late_notice_campaign,
+    lot_end_rule_reminders,
+    reminder_cycle,
+    scheduled_reminder_runs,
+    supplied_batch_reminders,
+)
 from gavelpost.sources.schemas import SourceError
 from gavelpost.storage.runs import (
     AUDIT,
     COUNTERS,
     CURSOR_ERRORS,
     OUTBOX,
+    SET_ASIDE,
     STATE,
     RunConflictError,
     RunStore,
 )
-from tests.support import NOW, days, files_below, frame, hours, make_tables, values
+from tests.support import NOW, RUN, days, files_below, frame, hours, make_tables, values
 
 
 class PowerCut(Exception):
@@ -37,28 +45,35 @@ def test_a_stop_after_the_outbox_loses_and_repeats_nothing(spark, store, out):
         raise PowerCut
 
     with pytest.raises(PowerCut):
-        run_cycle(tables, store, DEFAULT_RUN, [PAYMENT], after_outbox=cut_power)
+        run_cycle(tables, store, RUN, [PAYMENT], after_outbox=cut_power)
     assert list(Path(out, "outbox").rglob("*.parquet"))
     assert all(store.read(table).isEmpty() for table in (OUTBOX, AUDIT, STATE, COUNTERS))
 
-    run_cycle(tables, store, DEFAULT_RUN, [PAYMENT])
+    run_cycle(tables, store, RUN, [PAYMENT])
     assert values(store.read(OUTBOX), "context.invoice_id", "priority") == [(1, "low"), (2, "low")]
     assert values(store.read(STATE)) == [(1, PAYMENT, NOW, 72, "inserted")]
 
     finished = files_below(out)
-    run_cycle(tables, store, DEFAULT_RUN, [PAYMENT])
+    run_cycle(tables, store, RUN, [PAYMENT])
     assert files_below(out) == finished
 
-    for change in ({"now": days(1)}, {"rules": LEGACY_RULES}, {"template_keys": {PAYMENT: "x"}}):
+    for change in (
+        {"now": days(1)},
+        {"rules": LEGACY_RULES},
+        {"template_keys": {PAYMENT: "x"}},
+        {"names": {PAYMENT: "x"}},
+        {"main_account_id": 2},
+        {"script_interval_hours": 1},
+    ):
         with pytest.raises(RunConflictError, match="run 007 already took place"):
-            run_cycle(tables, store, replace(DEFAULT_RUN, **change), [PAYMENT])
+            run_cycle(tables, store, replace(RUN, **change), [PAYMENT])
 
 
 def test_a_failing_kind_keeps_its_cursor_and_does_not_hold_up_the_others(spark, store):
     too_large = {"bid_total": 9_000_000_000, "buyers_premium": 9_000_000_000}
     tables = make_tables(spark, invoice=[too_large], auction=[{}], auction_bidder=[{}])
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
-        run_cycle(tables, store, DEFAULT_RUN, [PAYMENT, REGISTRATION])
+        run_cycle(tables, store, RUN, [PAYMENT, REGISTRATION])
     assert values(store.read(STATE), "kind") == [REGISTRATION]
     assert values(store.read(OUTBOX), "kind") == [REGISTRATION]
 
@@ -66,14 +81,14 @@ def test_a_failing_kind_keeps_its_cursor_and_does_not_hold_up_the_others(spark,
 def test_nothing_is_written_before_arguments_and_schemas_are_checked(spark, store, out):
     tables = make_tables(spark)
     with pytest.raises(ValueError, match="unknown reminder kinds"):
-        run_cycle(tables, store, DEFAULT_RUN, [PAYMENT, "birthday"])
+        run_cycle(tables, store, RUN, [PAYMENT, "birthday"])
     with pytest.raises(SourceError, match="sale_no should be string but is missing"):
-        run_cycle(tables.replace(auction=tables.auction.drop("sale_no")), store, DEFAULT_RUN)
+        run_cycle(tables.replace(auction=tables.auction.drop("sale_no")), store, RUN)
     assert not Path(out).exists()
 
 
 def test_a_job_without_candidates_reports_zeros_and_still_advances(spark, out):
-    counters = reminder_cycle(spark, make_tables(spark), out=out, kinds=[PAYMENT])
+    counters = reminder_cycle(spark, make_tables(spark), RUN, out, kinds=[PAYMENT])
     assert values(counters) == [(PAYMENT, 0, 0, 0, 0, 0, 1)]
 
 
@@ -87,7 +102,7 @@ def test_unusable_registration_cursors(spark, store, legacy, last_runs):
             {"account_id": 2, "kind": REGISTRATION},
         ],
     )
-    run = replace(DEFAULT_RUN, rules=LEGACY_RULES) if legacy else DEFAULT_RUN
+    run = replace(RUN, rules=LEGACY_RULES) if legacy else RUN
     run_cycle(tables, store, run, [REGISTRATION])
     assert [time for _, time in values(store.read(STATE), "account_id", "last_run")] == last_runs
     assert values(store.read(CURSOR_ERRORS), "account_id") == [1]
@@ -95,10 +110,10 @@ def test_unusable_registration_cursors(spark, store, legacy, last_runs):
 
 def test_a_series_resumes_from_the_stored_cursors(spark, out):
     tables = make_tables(spark, auction_parameters=[{"pickup_frequency_hours": 48}], invoice=[{}])
-    scheduled_reminder_runs(spark, tables, out=out, days=1)
+    scheduled_reminder_runs(spark, tables, RUN, out, days=1)
     first_day = files_below(out)
 
-    series = scheduled_reminder_runs(spark, tables, out=out, days=3).where("kind = 'payment'")
+    series = scheduled_reminder_runs(spark, tables, RUN, out, days=3).where("kind = 'payment'")
     assert values(series, "run_at", "messages_queued") == [(days(0), 1), (days(1), 0), (days(2), 1)]
     assert first_day.items() < files_below(out).items()
 
@@ -106,8 +121,82 @@ def test_a_series_resumes_from_the_stored_cursors(spark, out):
 def test_a_campaign_shares_the_payment_cursor(spark, store, out):
     tables = make_tables(spark, invoice=[{}, {}])
     ids = frame(spark, [(2,)], "invoice_id bigint")
-    sent = late_notice_campaign(spark, tables, out=out, invoice_ids=ids, template_key="Final_Call")
+    sent = late_notice_campaign(spark, tables, RUN, out, invoice_ids=ids, template_key="Final_Call")
     assert values(sent, "invoice_id", "kind", "label") == [(2, PAYMENT, "final")]
 
-    run_cycle(tables, store, replace(DEFAULT_RUN, run_id="next", now=hours(1)), [PAYMENT])
+    run_cycle(tables, store, replace(RUN, run_id="next", now=hours(1)), [PAYMENT])
     assert values(store.read(OUTBOX), "run_id", "template_key") == [("007", "Final_Call")]
+
+
+def test_another_batch_under_the_same_run_id_is_refused(spark, out):
+    tables = make_tables(spark, invoice=[{}, {}])
+
+    def campaign(*ids):
+        batch = frame(spark, zip(ids), "invoice_id int")
+        return late_notice_campaign(spark, tables, RUN, out, batch)
+
+    assert values(campaign(1, 2), "invoice_id") == values(campaign(2, 1, 2), "invoice_id") == [1, 2]
+    with pytest.raises(RunConflictError, match="batch"):
+        campaign(2)
+
+
+def test_an_output_folder_needs_a_run(spark, out):
+    with pytest.raises(ValueError, match="needs a run"):
+        reminder_cycle(spark, make_tables(spark), out=out)
+
+
+def test_too_large_an_amount_fails_the_job_even_in_a_resting_account(spark, store):
+    tables = make_tables(
+        spark,
+        reminder_state=[{"kind": PAYMENT, "last_run": hours(-1)}],
+        invoice=[{"bid_total": 9_000_000_000, "buyers_premium": 9_000_000_000}],
+    )
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        run_cycle(tables, store, RUN, [PAYMENT])
+
+
+def test_verdicts_outlast_the_cursors_that_they_were_made_from(spark, out):
+    state = [{"kind": kind, "last_run": hours(-1)} for kind in (PAYMENT, REGISTRATION)]
+    tables = make_tables(spark, reminder_state=state, invoice=[{}, {}, {"total_payment": 100}])
+    for _ in range(2):
+        log = cycle_gate_log(spark, tables, RUN, out)
+        assert values(log, "kind", "last_run", "verdict", "next_run_at", "held_back") == [
+            (PAYMENT, hours(-1), "cooling", hours(23), 2),
+            (PICKUP, None, "pass", None, 0),
+            (REGISTRATION, hours(-1), "no_interval", None, None),
+        ]
+
+
+def test_supplied_lists_keep_repeats_and_set_unknown_ids_aside(spark, store, out):
+    tables = make_tables(
+        spark,
+        reminder_state=[{"kind": REGISTRATION, "last_run": hours(-1)}],
+        invoice=[{}, {"bidder_id": 9}],
+        auction=[{"auction_status_id": 3}],
+    )
+    invoices = frame(spark, [(1,), (1,), (2,), (3,)], "invoice_id bigint")
+    pairs = frame(spark, [(1, 1), (1, 9), (9, 1)], "auction_id bigint, user_id bigint")
+    decided = supplied_batch_reminders(spark, tables, RUN, out, invoices, pairs)
+    assert values(decided, "kind", "subject_id") == [(PICKUP, 1), (PICKUP, 1), (REGISTRATION, 1)]
+    assert values(store.read(SET_ASIDE), "invoice_id", "auction_id", "reason") == [
+        (None, 1, "unknown_user"),
+        (None, 9, "unknown_auction"),
+        (2, None, "unknown_user"),
+        (3, None, "unknown_invoice"),
+    ]
+    assert values(store.read(STATE), "kind", "last_run") == [(PICKUP, NOW), (REGISTRATION, NOW)]
+
+
+def test_a_rule_for_lot_ends_moves_auctions_into_and_out_of_the_window(spark):
+    timed = {"auction_type": "timed", "start_date_gmt": None}
+    tables = make_tables(
+        spark,
+        auction=[timed, timed, timed | {"start_date_gmt": hours(-160)}],
+        auction_lot_item=[
+            {"auction_id": auction_id, "end_date_gmt": hours(end)}
+            for auction_id, end in ((1, 5), (2, 23.5), (3, -50))
+        ],
+        auction_bidder=[{"auction_id": auction_id} for auction_id in (1, 2, 3)],
+    )
+    reminded = values(lot_end_rule_reminders(spark, tables), "auction_id", "anchor", "rule_only")
+    assert reminded == [(1, hours(6), False), (3, hours(8), True)]

@@ -63,8 +63,8 @@ def test_every_job_decides_on_a_batch_of_bare_ids(spark):
     def decided(kind, batch):
         return values(plan_decisions(tables, kind, DEFAULT_RUN, batch), *subject)
 
-    assert decided(PAYMENT, invoice_ids) == [(2, None, "1001", 100)]
-    assert decided(PICKUP, invoice_ids) == [(2, None, "1001", None)]
+    assert decided(PAYMENT, invoice_ids) == [(2, None, "1001", 100)] * 2
+    assert decided(PICKUP, invoice_ids) == [(2, None, "1001", None)] * 2
     assert decided(REGISTRATION, pairs) == [(None, 1, "042", None)] * 2
 
 

@@ -6,14 +6,25 @@ from pathlib import Path
 
 import pytest
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT
+from gavelpost.domain import PAYMENT, REGISTRATION
 from gavelpost.jobs import delivery
 from gavelpost.jobs.catch_up import registration_catch_up
 from gavelpost.jobs.cycle import run_cycle
+from gavelpost.jobs.dispatch import DISPATCH, deferred_reminder_dispatch
 from gavelpost.jobs.invoice_feed import stale_reminder_retraction
-from gavelpost.jobs.rendering import reminder_email_rendering
-from gavelpost.storage.runs import DEFERRED, OUTBOX, RETRACTIONS, STATE, RunStore
-from tests.support import NOW, files_below, frame, hours, make_tables, values
+from gavelpost.jobs.rendering import EMAIL, reminder_email_rendering
+from gavelpost.sources.schemas import SourceError
+from gavelpost.storage.runs import (
+    DEFERRED,
+    DISPATCHED,
+    EMAILS,
+    OUTBOX,
+    RETRACTIONS,
+    STATE,
+    RunConflictError,
+    RunStore,
+)
+from tests.support import NOW, RUN, days, files_below, hours, make_tables, values
 
 
 @pytest.fixture
@@ -36,16 +47,16 @@ def shared_mailbox(spark):
 
 def test_publishing_a_run_again_replaces_only_that_run(spark, store, out):
     two, one = make_tables(spark, invoice=[{}, {}]), make_tables(spark, invoice=[{}])
-    delivery.reminder_outbox_publish(spark, two, DEFAULT_RUN, out)
-    delivery.reminder_outbox_publish(spark, two, replace(DEFAULT_RUN, run_id="7"), out)
-    delivery.reminder_outbox_publish(spark, one, DEFAULT_RUN, out)
+    delivery.reminder_outbox_publish(spark, two, RUN, out)
+    delivery.reminder_outbox_publish(spark, two, replace(RUN, run_id="7"), out)
+    delivery.reminder_outbox_publish(spark, one, RUN, out)
     assert values(store.read(OUTBOX), "run_id") == ["007", "7", "7"]
     assert store.read(STATE).isEmpty()
 
 
 def test_a_digest_is_built_from_the_audit_log_of_a_committed_run(spark, shared_mailbox, store, out):
-    run_cycle(shared_mailbox, store, DEFAULT_RUN)
-    digests = delivery.user_reminder_digest(spark, make_tables(spark), out=out)
+    run_cycle(shared_mailbox, store, RUN)
+    digests = delivery.user_reminder_digest(spark, make_tables(spark), RUN, out)
     assert values(digests.drop("email")) == [
         (1, 1, [1], [], [1], 100, 3),
         (1, 2, [2], [], [1], 100, 2),
@@ -55,7 +66,7 @@ def test_a_digest_is_built_from_the_audit_log_of_a_committed_run(spark, shared_m
 
 
 def test_a_mailbox_gets_its_most_urgent_reminders(spark, shared_mailbox, store, out):
-    limited = delivery.recipient_message_limit(spark, shared_mailbox, out=out, limit=2)
+    limited = delivery.recipient_message_limit(spark, shared_mailbox, RUN, out, limit=2)
     assert values(limited, "place", "kind", "subject_id", "copies", "action") == [
         (1, "registration", 1, 3, "send"),
         (2, "payment", 1, 1, "send"),
@@ -63,7 +74,79 @@ def test_a_mailbox_gets_its_most_urgent_reminders(spark, shared_mailbox, store,
         (4, "payment", 3, 1, "defer"),
     ]
     assert values(store.read(OUTBOX), "kind") == ["payment", "registration"]
-    assert values(store.read(DEFERRED), "run_id", "subject_id") == [("007", 2), ("007", 3)]
+    assert values(store.read(DEFERRED), "context.invoice_id", "queue.place") == [(2, 3), (3, 4)]
+
+
+def test_publishing_again_hands_over_only_new_messages(spark, store, out):
+    def taken_after(repeats, position):
+        tables = make_tables(spark, auction=[{}], auction_bidder=[{}] * repeats)
+        delivery.reminder_outbox_publish(spark, tables, RUN, out)
+        messages, position = store.read_since(OUTBOX, REGISTRATION, position)
+        return values(messages, "message_id"), position
+
+    first, position = taken_after(2, 0)
+    assert first == ["007/registration/1/1/1", "007/registration/1/1/2"]
+    assert taken_after(3, position)[0] == ["007/registration/1/1/3"]
+
+
+def test_nothing_that_follows_a_limited_run_exposes_more(spark, shared_mailbox, store, out):
+    run_cycle(shared_mailbox, store, replace(RUN, mailbox_limit=3))
+    limited = files_below(out)
+    delivery.recipient_message_limit(spark, shared_mailbox, RUN, out)
+    run_cycle(shared_mailbox, store, RUN)
+    assert delivery.reminder_outbox_publish(spark, shared_mailbox, RUN, out).count() == 3
+    assert files_below(out) == limited
+
+    emails = reminder_email_rendering(spark, shared_mailbox, RUN, out)
+    assert values(emails, "message_id") == values(store.read(OUTBOX), "message_id")
+    _, position = store.read_since(EMAILS, EMAIL)
+    reminder_email_rendering(spark, shared_mailbox, RUN, out)
+    assert store.read_since(EMAILS, EMAIL, position)[0].isEmpty()
+
+
+def test_a_kind_that_commits_later_gets_only_the_room_that_is_left(shared_mailbox, store):
+    run_cycle(shared_mailbox, store, replace(RUN, mailbox_limit=3), [PAYMENT])
+    run_cycle(shared_mailbox, store, RUN, [REGISTRATION])
+    assert values(store.read(OUTBOX), "kind") == [PAYMENT] * 3
+    assert values(store.read(DEFERRED), "kind") == [REGISTRATION]
+
+
+def test_a_limit_cannot_be_set_once_a_run_is_published(spark, shared_mailbox, store, out):
+    run_cycle(shared_mailbox, store, RUN, [PAYMENT])
+    with pytest.raises(RunConflictError, match="mailbox limit"):
+        delivery.recipient_message_limit(spark, shared_mailbox, RUN, out)
+
+
+def test_waiting_messages_are_released_or_withdrawn_day_by_day(spark, store, out):
+    def change(invoice_id, hour, **columns):
+        return {"invoice_id": invoice_id, "changed_on": hours(hour), **columns}
+
+    tables = make_tables(
+        spark,
+        auction=[{}, {}],
+        auction_bidder=[{}, {"auction_id": 2}],
+        invoice=[{}] * 4,
+        invoice_change=[
+            change(1, 24, invoice_status_id=2),
+            change(2, 25, op="delete"),
+            change(3, 1, total_payment=100),
+            change(3, 30, total_payment=60),
+            change(4, 72, bidder_id=2),
+        ],
+    )
+    position = 0
+    for new_messages in (3, 0):
+        handled = deferred_reminder_dispatch(spark, tables, RUN, out, limit=1)
+        assert values(handled, "kind", "subject_id", "handled_at", "result", "balance") == [
+            (PAYMENT, 1, days(1), "status_changed", None),
+            (PAYMENT, 2, days(1), "sent", 100),
+            (PAYMENT, 3, days(2), "sent", 40),
+            (PAYMENT, 4, days(3), "reassigned", None),
+            (REGISTRATION, 1, days(0), "sent", None),
+            (REGISTRATION, 2, days(1), "expired", None),
+        ]
+        taken, position = store.read_since(DISPATCHED, DISPATCH, position)
+        assert taken.count() == new_messages
 
 
 def test_accounts_take_turns_in_the_send_schedule(spark, shared_mailbox):
@@ -90,27 +173,52 @@ def test_exported_files_are_sorted_within_and_across(spread_spark, out):
 
 def test_emails_use_the_accounts_wording_and_zone(spark):
     # A made-up user name that tries to pass for a placeholder and a mail header.
-    name = "{{email}} %s\r\nBcc: x"
+    name = "{email} %s\r\nBcc: x"
     tables = make_tables(
         spark,
         accounts=[{"time_zone": "Asia/Kolkata"}, {}],
+        auction_parameters=[{}, {}],
         users=[{"username": name}, {"username": None}, {"email": "0"}],
         invoice=[{}, {"account_id": 2, "bidder_id": 2, "invoice_no": None}, {"bidder_id": 3}],
         auction=[{}],
         auction_bidder=[{"user_id": 2}],
+        account_wording=[
+            {"subject": "{username}", "body": "100% of {balance}, {username} {other}"}
+        ],
     )
-    own = frame(
-        spark,
-        [(1, "payment_reminder", "{{username}}", "100% of {{balance}}, {{username}} {{other}}")],
-        "account_id bigint, template_key string, subject string, body string",
-    )
-    emails = dict(values(reminder_email_rendering(spark, tables, templates=own), "subject", "body"))
-    assert emails.pop("{{email}} %s Bcc: x") == "100% of 100.00, " + name + " {{other}}"
+    rendered = reminder_email_rendering(spark, tables, replace(RUN, main_account_id=2))
+    emails = dict(values(rendered, "subject", "body"))
+    assert emails.pop("{email} %s Bcc: x") == "100% of 100.00, " + name + " {other}"
     assert emails.pop("Invoice 2: 100.00 still to pay").startswith("Hello bidder,")
-    assert "(Asia/Kolkata)" in emails.pop("Sale 042: be ready by 2024-01-15 17:30")
+    assert emails.pop("Sale 042: be ready by 2024-01-15 17:30 Asia/Kolkata")
     assert not emails
 
 
+def test_each_field_comes_from_the_auction_the_account_or_the_main_account(spark):
+    key = {"template_key": "registration_reminder"}
+    tables = make_tables(
+        spark,
+        accounts=[{}, {}],
+        auction_parameters=[{}, {}],
+        invoice=[{}],
+        auction=[{"account_id": 2}] * 2,
+        auction_bidder=[{}, {"auction_id": 2}],
+        account_wording=[key | {"subject": "main", "body": "main"}, key | {"subject": ""}],
+        auction_wording=[{"subject": "auction"}, {"auction_id": 1, "subject": "auction"}],
+    )
+    campaign = replace(RUN, template_keys={PAYMENT: "Late_Notice"})
+    emails = reminder_email_rendering(spark, tables, campaign)
+    notice, *sales = values(emails, "auction_id", "subject", "body")
+    assert notice[1] == "Invoice 1001 is overdue"
+    assert sales == [(1, "auction", "main"), (2, "", "main")]
+
+
+def test_two_different_texts_for_one_template_are_refused(spark):
+    wording = [{"subject": "one"}, {"account_id": 1, "subject": "other"}]
+    with pytest.raises(SourceError, match="account 1 has several texts"):
+        reminder_email_rendering(spark, make_tables(spark, account_wording=wording))
+
+
 def test_retractions_leave_the_outbox_alone_and_are_never_doubled(spark, store, out):
     tables = make_tables(
         spark,
@@ -121,13 +229,17 @@ def test_retractions_leave_the_outbox_alone_and_are_never_doubled(spark, store,
             {"invoice_id": 3, "note": "nothing that matters"},
         ],
     )
-    run_cycle(tables, store, DEFAULT_RUN, [PAYMENT])
+    run_cycle(tables, store, RUN, [PAYMENT])
     outbox = files_below(f"{out}/outbox")
     for _ in range(2):
-        stale_reminder_retraction(spark, tables, out=out)
+        stale_reminder_retraction(spark, tables, RUN, out)
     stored = values(store.read(RETRACTIONS), "invoice_id", "action", "new_balance")
     assert stored == [(1, "correct", 60), (2, "withdraw", None)]
     assert files_below(f"{out}/outbox") == outbox and store.read(OUTBOX).count() == 3
+    assert values(reminder_email_rendering(spark, tables, RUN, out), "invoice_id", "subject") == [
+        (1, "Invoice 1001: 60.00 still to pay"),
+        (3, "Invoice 1001: 100.00 still to pay"),
+    ]
 
 
 def test_a_catch_up_reaches_each_missed_bidder_once(spark, store, out):
@@ -143,7 +255,7 @@ def test_a_catch_up_reaches_each_missed_bidder_once(spark, store, out):
             *({"auction_id": auction_id} for auction_id in (1, 2, 2, 3, 4)),
         ],
     )
-    caught_up = registration_catch_up(spark, tables, out=out)
+    caught_up = registration_catch_up(spark, tables, RUN, out)
     assert values(caught_up, "auction_id", "user_id") == [(1, 2), (2, 1)]
-    assert registration_catch_up(spark, tables, replace(DEFAULT_RUN, run_id="next"), out).isEmpty()
+    assert registration_catch_up(spark, tables, replace(RUN, run_id="next"), out).isEmpty()
     assert store.read(OUTBOX).count() == 2 and store.read(STATE).isEmpty()

@@ -1,10 +1,12 @@
 """Merging the change feed into stored invoices, ledgers and histories."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavelpost.jobs import invoice_feed
+from gavelpost.jobs.cycle import run_cycle
 from gavelpost.reports.receivables import invoice_ledger
-from tests.support import hours, make_tables, values
+from tests.support import RUN, days, hours, make_tables, values
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +47,43 @@ def test_a_refreshed_ledger_equals_a_rebuilt_one(spark, tables, out):
     assert invoice_feed.ledger_incremental_refresh(spark, tables, out).isEmpty()
 
     merged = tables.replace(invoice=invoice_feed.invoice_upsert(spark, tables))
-    stored = invoice_feed.stored_ledger(spark, out).read()
+    stored = invoice_feed.stored_ledger(spark, out)
     assert values(stored) == values(invoice_ledger(spark, merged))
 
 
+def test_a_feed_in_parts_and_out_of_order_leaves_the_same_tables(spark, tables, tmp_path):
+    whole, in_parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    older_than_the_delete = tables.invoice_change.where("change_id = 3").replace("delete", "update")
+    late = older_than_the_delete.withColumn("change_id", F.lit(0).cast("bigint"))
+    parts = [tables.invoice_change.where(f"change_id IN ({ids})") for ids in ("2, 3", "4, 9", "1")]
+    for part in (*parts[:2], parts[2].union(late)):
+        arrived = tables.replace(invoice_change=part)
+        merged = invoice_feed.invoice_upsert(spark, arrived, in_parts)
+        invoice_feed.ledger_incremental_refresh(spark, arrived, in_parts)
+
+    assert values(merged) == values(invoice_feed.invoice_upsert(spark, tables, whole))
+    invoice_feed.ledger_incremental_refresh(spark, tables, whole)
+    ledgers = [values(invoice_feed.stored_ledger(spark, folder)) for folder in (whole, in_parts)]
+    assert ledgers[0] == ledgers[1] and [row[0] for row in ledgers[0]] == [1, 3, 4]
+
+
+def test_a_series_stopped_after_a_merge_resumes_where_it_was(spark, out, monkeypatch):
+    changes = [{"changed_on": days(day), "total_payment": day} for day in (7, 8)]
+    tables = make_tables(spark, invoice=[{}], invoice_change=changes)
+
+    def stop_in_the_second_week(tables, store, run, kinds):
+        if run.now == days(7):
+            raise ConnectionError
+        run_cycle(tables, store, run, kinds)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(invoice_feed, "run_cycle", stop_in_the_second_week)
+        invoice_feed.change_feed_reminder_runs(spark, tables, RUN, out)
+    series = invoice_feed.change_feed_reminder_runs(spark, tables, RUN, out, runs=2)
+    reminded = values(series, "run_at", "balance", "times_reminded")
+    assert reminded == [(days(0), 100, 1), (days(7), 93, 2)]
+
+
 def test_history_keeps_periods_of_zero_length(spark, tables):
     history = invoice_feed.invoice_status_history(spark, tables).where("invoice_id IN (1, 3, 4)")
     assert values(history) == [

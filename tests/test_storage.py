@@ -1,16 +1,18 @@
 """Stored tables show complete writes only, and never lose what was written before."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from gavelpost.storage.batches import AppendTable, KeyedTable
+from gavelpost.storage.batches import AppendTable, KeyedTable, Span
 from gavelpost.storage.files import Location
 from gavelpost.storage.runs import RunConflictError, RunStore, RunTable
 from gavelpost.storage.scratch import shared_folder, stage, staging_scope
 from gavelpost.storage.versions import new_version, publish, read_published
-from tests.support import frame, values
+from tests.support import days, frame, values
 
 SCHEMA = "key bigint, value string"
 NOTES = RunTable("notes", SCHEMA)
@@ -72,6 +74,36 @@ def test_of_two_overlapping_attempts_only_the_first_commits(spark, rows, out):
     assert values(store.read(NOTES), "value") == ["quick"]
 
 
+def test_of_simultaneous_commits_exactly_one_wins(spark, out):
+    winners, start = RunTable("winners", "name string", "json"), Barrier(4)
+
+    def race(run_id, name):
+        attempt = RunStore(spark, out).begin("payment", run_id)
+        attempt.write_record(winners, {"name": name})
+        start.wait()
+        attempt.commit()
+
+    with ThreadPoolExecutor(4) as pool:
+        for run_id in map(str, range(20)):
+            tries = {name: pool.submit(race, run_id, name) for name in "abcd"}
+            errors = {name: type(future.exception()) for name, future in tries.items()}
+            [winner] = (name for name in errors if errors[name] is not RunConflictError)
+            assert RunStore(spark, out).read_record(winners, "payment", run_id) == {"name": winner}
+
+
+def test_the_files_that_a_span_opens_do_not_grow_with_the_history(spark, out):
+    schema = "at timestamp_ntz"
+    table, opened = AppendTable(Location(spark, out), schema, "at", merge_at=2), []
+    for batch_id in range(21):
+        table.append(batch_id, frame(spark, [(days(batch_id),)], schema))
+        opened.append(len(table.read(during=Span(days(batch_id - 1))).inputFiles()))
+    assert opened[14:] == opened[7:14] and max(opened) <= 4
+
+    table.append(21, frame(spark, [(days(0.5),)], schema))
+    assert values(table.read(during=Span(days(0), days(1))), "at") == [days(0), days(0.5), days(1)]
+    assert (table.read(as_of=9).count(), table.read().count()) == (10, 22)
+
+
 def test_a_batch_is_appended_once(spark, rows, out):
     table = AppendTable(Location(spark, out), SCHEMA)
     assert table.read().isEmpty()
@@ -80,14 +112,14 @@ def test_a_batch_is_appended_once(spark, rows, out):
     assert values(table.read(), "value") == ["a", "b"]
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_upserts_give_the_same_table_with_and_without_compaction(spark, rows, out, compact_every):
-    table = KeyedTable(Location(spark, out), SCHEMA, ["key"], compact_every)
+@pytest.mark.parametrize("merge_at", [2, 16])
+def test_upserts_give_the_same_table_with_and_without_compaction(spark, rows, out, merge_at):
+    table = KeyedTable(Location(spark, out), SCHEMA, ["key"], merge_at=merge_at)
     table.upsert(0, rows((1, "a"), (2, "b"), (3, "c")))
     table.upsert(1, rows((2, None)), removed=rows((2, "b"), (3, "c")))
     table.upsert(2, rows((3, "back")), removed=rows((1, "a"), (9, "never there")))
 
-    assert table.last_batch_id() == 2
+    assert table.batches() == 3
     assert values(table.read()) == [(2, None), (3, "back")]
     assert values(table.read(as_of=1)) == [(1, "a"), (2, None)]
     assert values(table.read(within=rows((3, None)).select("key"))) == [(3, "back")]

@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or repeating output, and take late rows in."""
 
+import inspect
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from gavelpost import Tables
 from gavelpost.catalog import all_queries
+from gavelpost.sources.schemas import SourceError
 from gavelpost.storage.batches import AppendTable
 from gavelpost.storage.files import Location
 from gavelpost.storage.runs import OUTBOX, RunStore
@@ -18,6 +20,7 @@ from gavelpost.streaming import decisions, invoices, registrations
 from gavelpost.streaming.feeds import Feed, StreamJob
 from tests.messy_tables import messy_rows
 from tests.support import (
+    RUN,
     arrow_table,
     assert_same_rows,
     files_below,
@@ -31,14 +34,32 @@ from tests.support import (
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
+# The tables that each stream reads as they arrive, where those are not just the registrations.
+STREAMED = {
+    "stream_first_lot_close": ["auction_lot_item"],
+    "stream_payment_decisions": ["invoice"],
+    "stream_pickup_decisions": ["invoice_item"],
+    "stream_invoice_balances": ["invoice_change"],
+    "stream_reminder_cooldown": ["invoice_change"],
+    "stream_registration_invoice_match": ["auction_bidder", "invoice"],
+}
+
+
+def start(name, spark, source, out, feed=Feed()):
+    takes_run = "run" in inspect.signature(STREAMS[name]).parameters
+    feed = replace(feed, state_partitions=2)
+    return STREAMS[name](spark, source, *[RUN] * takes_run, out=str(out), feed=feed)
+
 
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory):
-    """A folder of tables, and each stream's result on it after a crash and a restart.
+    """A folder of tables, and each stream's result on it after a fill, a crash and a live feed.
 
-    The crash comes at the worst moment: a batch is stored, but the stream has not yet noted that.
+    The stream is filled from most of its rows, and crashes at the worst moment: a batch is stored,
+    but it has not yet noted that. It is started again with the other rows in a feed.
     """
-    folder = write_tables(tmp_path_factory.mktemp("tables"), **messy_rows(seed=2))
+    rows = messy_rows(seed=2)
+    folder = write_tables(tmp_path_factory.mktemp("tables"), **rows)
     outputs, crashed = tmp_path_factory.mktemp("outputs"), set()
     run = StreamJob.run
 
@@ -52,9 +73,14 @@ def resumed(spark, tmp_path_factory):
         run(job, rows, handle_then_crash, *arguments, **options)
 
     def crash_and_resume(name):
+        own, streamed = outputs / name, STREAMED.get(name, ["auction_bidder"])
+        stored = write_tables(own, **rows | {table: rows[table][:-60] for table in streamed})
         with pytest.raises(StreamingQueryException, match="simulated crash"):
-            STREAMS[name](spark, folder, out=str(outputs / name))
-        return STREAMS[name](spark, folder, out=str(outputs / name)).toArrow()
+            start(name, spark, stored, own / "out")
+        for table in streamed:
+            (own / table).mkdir()
+            pq.write_table(arrow_table(table, rows[table])[-60:], own / table / "rest.parquet")
+        return start(name, spark, stored, own / "out", Feed(str(own))).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(StreamJob, "run", run_with_one_crash)
@@ -62,7 +88,7 @@ def resumed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_crashed_stream_resumes_to_the_whole_result(resumed, name):
+def test_a_crashed_fill_and_a_feed_add_up_to_the_whole_result(resumed, name):
     folder, futures = resumed
     assert_same_rows(futures[name].result(), run_sql(statement_of(STREAMS[name]), folder))
 
@@ -84,9 +110,9 @@ def deliver(tmp_path):
 
 def test_a_second_start_without_new_rows_adds_nothing(spark, deliver, out):
     tables, feed = make_tables(spark, auction=[{}]), deliver("auction_bidder", {}, {})
-    decisions.stream_registration_decisions(spark, tables, out=out, feed=feed)
+    decisions.stream_registration_decisions(spark, tables, RUN, out, feed)
     outbox = files_below(Path(out, "outbox"))
-    decisions.stream_registration_decisions(spark, tables, out=out, feed=feed)
+    decisions.stream_registration_decisions(spark, tables, RUN, out, feed)
     assert files_below(Path(out, "outbox")) == outbox
     assert values(RunStore(spark, out).read(OUTBOX), "priority") == ["low", "low"]
 
@@ -95,7 +121,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, deliver, out):
     store, tables = RunStore(spark, out), make_tables(spark)
     feed = replace(deliver("invoice", {"id": 1}), every="1 second")
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(decisions.stream_payment_decisions, spark, tables, out=out, feed=feed)
+        running = pool.submit(decisions.stream_payment_decisions, spark, tables, RUN, out, feed)
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         [query] = spark.streams.active
@@ -109,22 +135,35 @@ def test_a_stream_with_an_interval_keeps_running(spark, deliver, out):
     assert len(set(values(store.read(OUTBOX), "run_id"))) == 2
 
 
-def test_a_table_of_many_files_is_replayed_in_batches_where_it_lies(spark, tmp_path, out):
+def test_a_partitioned_table_is_replayed_in_batches_where_it_lies(spark, tmp_path, deliver, out):
     usual = make_tables(spark, invoice=[{}] * 6)
-    usual.invoice.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "invoice.parquet"))
+    writer = usual.invoice.write.option("maxRecordsPerFile", 1).partitionBy("account_id")
+    writer.parquet(str(tmp_path / "invoice.parquet"))
     others = {name: usual[name] for name in ("accounts", "auction_parameters", "users")}
     tables = Tables(spark, str(tmp_path), others)
-    assert decisions.stream_payment_decisions(spark, tables, out=out).count() == 6
+    assert decisions.stream_payment_decisions(spark, tables, RUN, out).count() == 6
     assert len(set(values(RunStore(spark, out).read(OUTBOX), "run_id"))) == 3
     assert not Path(out, "payment_stream", "replay").exists()
 
+    live = decisions.stream_payment_decisions(spark, usual, RUN, out, deliver("invoice", {"id": 7}))
+    assert values(live, "invoice_id") == list(range(1, 8))
+
+
+def test_a_missing_column_stops_a_stream_before_any_write(spark, out):
+    tables = make_tables(spark, invoice=[{}])
+    for name, column in (("users", "email"), ("invoice", "tax")):
+        faulty = tables.replace(**{name: tables[name].drop(column)})
+        with pytest.raises(SourceError, match=f"{column} should be .* but is missing"):
+            decisions.stream_payment_decisions(spark, faulty, RUN, out)
+    assert not Path(out).exists()
+
 
 def test_an_invoice_is_decided_once_across_restarts(spark, deliver, out):
     paid = {"invoice_status_id": 2}
     tables = make_tables(spark, invoice=[paid, paid], lot_item=[{}], auction_lot_item=[{}])
     for lines in ([{}], [{}, {"invoice_id": 2}]):
         feed = deliver("invoice_item", *lines)
-        decided = decisions.stream_pickup_decisions(spark, tables, out=out, feed=feed)
+        decided = decisions.stream_pickup_decisions(spark, tables, RUN, out, feed)
     assert values(decided, "invoice_id") == [1, 2]
 
 
