@@ -9,13 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelpost.operators.ordered import scan_in_order
 from gavelpost.storage.files import Location
 from gavelpost.storage.versions import require_version
 
 log = logging.getLogger(__name__)
 
 _QUALITY_FILE = "quality.json"
-_PROBABILITY_STEPS = 1000
 
 
 def report_quality(model: Location, figures: Mapping[str, object]) -> None:
@@ -32,18 +32,16 @@ def read_quality(model: Location) -> dict:
 def ranking_quality(held_out: DataFrame) -> dict:
     """The area under the ROC curve of ``prediction`` for ``label``; none without both outcomes.
 
-    It is read off a histogram of the probabilities, which takes one pass and no sort.
+    It is the share of all pairs of a positive and a negative that are ranked right; a tie is half.
     """
-    steps = (
-        held_out.groupBy(F.floor(F.col("prediction") * _PROBABILITY_STEPS))
-        .agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
-        .collect()
+    steps = held_out.groupBy("prediction").agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
     )
-    positives = negatives = ranked_right = 0
-    for _, more_positives, more_negatives in sorted(steps):
-        ranked_right += more_positives * (negatives + more_negatives / 2)
-        positives += more_positives
-        negatives += more_negatives
+    ranked = scan_in_order(steps, [], ["prediction"], sums={"beaten": F.col("negatives")})
+    right = F.col("positives") * (F.col("beaten") - F.col("negatives") / 2)
+    totals = ranked.agg(F.sum("positives"), F.sum("negatives"), F.sum(right)).first()
+    positives, negatives, ranked_right = (total or 0 for total in totals)
     area = ranked_right / (positives * negatives) if positives and negatives else None
     return {"rows": positives + negatives, "area_under_roc": area}
 

@@ -70,7 +70,7 @@ def predict(design: Design, rows: DataFrame, folder: Location) -> DataFrame:
 def _fit_regression(design: Design, examples: DataFrame) -> GeneralizedLinearRegressionModel:
     rows = union_all([examples.select("label", *design.features), _prior(design, examples)])
     assembler = VectorAssembler(inputCols=list(design.features), outputCol="features")
-    estimator = GeneralizedLinearRegression(family=design.family, regParam=1e-6, tol=1e-2)
+    estimator = GeneralizedLinearRegression(family=design.family, regParam=1e-6)
     return estimator.fit(assembler.transform(rows))
 
 

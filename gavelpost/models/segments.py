@@ -37,18 +37,24 @@ def bidder_segments(
     saved as a Spark ML pipeline model in ``bidder_segments``.
     """
     profiles = stage(_profiles(read_tables(spark, source), now))
-    # Spark's k-means fails on fewer than two different points.
-    if not any(profiles.agg(*(F.min(trait) < F.max(trait) for trait in TRAITS)).first()):
-        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(F.array(*map(F.log1p, TRAITS))))
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50, tol=0.01)
-    model = Pipeline(stages=[scaling, clustering]).fit(points)
+    clustering = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50)
+    model = Pipeline(stages=[scaling, clustering]).fit(_with_two_points(points))
     with new_version(output_folder(spark, out) / "bidder_segments") as version:
         model.save((version / "model").path)
     return model.transform(points).select(*profiles.columns, "segment")
 
 
+def _with_two_points(points: DataFrame) -> DataFrame:
+    """Spark's k-means fails on fewer than two different points; stand-ins make up for them."""
+    if any(points.agg(*(F.min(trait) < F.max(trait) for trait in TRAITS)).first()):
+        return points
+    below_any_bidder = F.array_repeat(-1.0 - F.col("id"), len(TRAITS))
+    stand_ins = points.sparkSession.range(2, numPartitions=1)
+    return points.select("point").union(stand_ins.select(array_to_vector(below_any_bidder)))
+
+
 def _profiles(tables: Tables, now: datetime) -> DataFrame:
     idle_days = calendar_days_between(F.max("invoice_date"), moment(now))
     return (

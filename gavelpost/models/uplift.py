@@ -17,7 +17,7 @@ from gavelpost.domain import DEFAULT_RUN, PAYMENT, QUEUED, Run
 from gavelpost.functions.times import HOURS_PER_DAY, day_number, moment
 from gavelpost.operators.decisions import outcome, with_template
 from gavelpost.operators.eligibility import is_active_user, with_user_state
-from gavelpost.operators.joins import lookup_join
+from gavelpost.operators.ordered import number_rows
 from gavelpost.plans import payment_history
 from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.storage.scratch import output_folder, stage
@@ -42,7 +42,10 @@ def reminder_uplift(
     """Recommend a payment frequency to each account that sends payment reminders.
 
     Of the frequencies in use on the platform, the best gives the account's mix of bidders the
-    shortest expected wait, where each message counts as ``message_cost_days`` of waiting.
+    shortest expected wait, where each message counts as ``message_cost_days`` of waiting. A change
+    is advised only if it wins even with its own uplift at the low end of its range and that of the
+    present frequency at the high end. ``advice`` is then 'change'; it is 'keep' if the present
+    frequency surely helps, and 'no_evidence' if the history shows neither.
 
     There is one row per account and bidder segment. ``daily_pay_rate`` is the chance of payment
     on a day without a reminder, and ``uplift`` what a reminder at the best frequency adds to it.
@@ -59,17 +62,16 @@ def reminder_uplift(
 
 
 def _invoices(tables: Tables, run: Run) -> DataFrame:
-    """Invoices with their bidder's ``segment`` and whether reminders ``reached`` that bidder."""
+    """Invoices with their bidder's ``segment`` back then, and if reminders ``reached`` them."""
     spans = payment_history.open_spans(tables)
+    numbered = number_rows(spans, ["bidder_id"], ["invoice_date", "invoice_id"], "bought")
     segment = (
-        F.when(F.count("*") == 1, "one_time")
-        .when(F.count("*") <= MOST_INVOICES_OF_OCCASIONAL_BUYER, "occasional")
+        F.when(F.col("bought") == 1, "one_time")
+        .when(F.col("bought") <= MOST_INVOICES_OF_OCCASIONAL_BUYER, "occasional")
         .otherwise("regular")
     )
-    segments = spans.groupBy("bidder_id").agg(segment.alias("segment"))
-    bidders = with_user_state(segments, tables.users, "bidder_id")
     return (
-        lookup_join(spans, bidders, "bidder_id")
+        with_user_state(numbered.withColumn("segment", segment), tables.users, "bidder_id")
         .transform(with_template, tables.accounts, run.template_key(PAYMENT))
         .withColumn("reached", is_active_user(tables.codes) & (outcome() == QUEUED))
     )
@@ -170,26 +172,40 @@ def _recommend(cohorts: DataFrame, uplifts: DataFrame, message_cost_days: float)
             (unprompted / (F.sum("days") + 1)).alias("daily_pay_rate"),
         )
     )
-    messages_a_day = HOURS_PER_DAY / F.col("frequency")
-    usual_rate = F.col("daily_pay_rate")
-    prompted_rate = usual_rate + sure_uplift * F.least(messages_a_day, F.lit(1.0))
-    days_saved = F.col("reached_share") * (1 / usual_rate - 1 / prompted_rate)
-    messages = F.col("reached_share") * messages_a_day / prompted_rate
+    is_present = F.col("frequency") == F.col("frequency_hours")
+    # Where nothing is known of it, the present frequency might do anything.
+    high_uplift = F.coalesce(F.col("uplift") + _CAUTION * F.col("uplift_error"), F.lit(1.0))
+    assumed = F.when(is_present, F.greatest(high_uplift, F.lit(0.0))).otherwise(sure_uplift)
+    days_saved, messages = _effects(assumed)
     cost = F.col("invoices") * (message_cost_days * messages - days_saved)
-    account_cost = F.sum(cost).over(Window.partitionBy("account_id", "frequency"))
-    cheapest_first = Window.partitionBy("account_id").orderBy("account_cost", F.desc("frequency"))
+    sure_days_saved, _ = _effects(sure_uplift)
+    option = Window.partitionBy("account_id", "frequency")
+    cheapest_first = Window.partitionBy("account_id").orderBy(
+        "account_cost", ~is_present, F.desc("frequency")
+    )
+    helps = F.max(sure_days_saved).over(option) > 0
+    advice = F.when(~is_present, "change").when(helps, "keep").otherwise("no_evidence")
     return (
         segments.withColumn("in_use", uplifts.agg(F.collect_set("frequency")).scalar())
         .withColumn("frequency", F.explode("in_use"))
         .join(uplifts, ["segment", "frequency"], "left")
-        .withColumn("account_cost", account_cost)
+        .withColumns({"account_cost": F.sum(cost).over(option), "advice": advice})
         .withColumn("choice", F.rank().over(cheapest_first))
         .where(F.col("choice") == 1)
         .select(
             *segments.columns,
             F.col("frequency").alias("best_frequency_hours"),
+            "advice",
             "uplift",
             "uplift_error",
-            days_saved.alias("days_saved"),
+            sure_days_saved.alias("days_saved"),
         )
     )
+
+
+def _effects(uplift: Column) -> tuple[Column, Column]:
+    """The days of waiting that a ``frequency`` saves per invoice, and the messages it takes."""
+    messages_a_day = HOURS_PER_DAY / F.col("frequency")
+    usual_rate, reached = F.col("daily_pay_rate"), F.col("reached_share")
+    prompted_rate = usual_rate + uplift * F.least(messages_a_day, F.lit(1.0))
+    return reached * (1 / usual_rate - 1 / prompted_rate), reached * messages_a_day / prompted_rate

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gavelpost import read_tables
 from gavelpost.functions.times import moment
 from gavelpost.models import forecasts
-from gavelpost.models.quality import read_quality
+from gavelpost.models.quality import ranking_quality, read_quality
 from gavelpost.models.recommendations import HALF_LIFE_DAYS, auction_recommendations
 from gavelpost.models.segments import TRAITS, bidder_segments
 from gavelpost.models.uplift import reminder_uplift
@@ -23,7 +23,7 @@ from gavelpost.session import side_by_side
 from gavelpost.storage.files import Location
 from gavelpost.storage.versions import require_version
 from tests.messy_tables import messy_rows
-from tests.support import days, make_tables, run_sql, values, write_tables
+from tests.support import days, frame, make_tables, run_sql, values, write_tables
 
 OUTCOMES = {
     "late_payment_risk": """
@@ -143,9 +143,18 @@ def test_segments_are_tight_and_their_model_is_saved(spark, large_sample, out):
     assert len(PipelineModel.load(saved.path).stages[-1].clusterCenters()) == 6
 
 
-def test_a_single_bidder_is_one_segment(spark):
-    segments = bidder_segments(spark, make_tables(spark, invoice=[{"bid_total": -5}]))
-    assert values(segments) == [(1, 1, 1, 0, 10, 0)]
+@pytest.mark.parametrize("bidders", [0, 1])
+def test_a_model_is_saved_even_without_two_different_bidders(spark, out, bidders):
+    tables = make_tables(spark, invoice=[{"bid_total": -5}] * bidders)
+    segments = bidder_segments(spark, tables, out=out).where("segment BETWEEN 0 AND 5")
+    assert values(segments.drop("segment")) == [(1, 1, 1, 0, 10)] * bidders
+    assert (require_version(Location(spark, out) / "bidder_segments") / "model").exists()
+
+
+def test_the_area_under_the_curve_tells_the_smallest_predictions_apart(spark):
+    rows = [(1e-7, 0), (2e-7, 1), (3e-7, 0), (3e-7, 1), (4e-7, 1)]
+    figures = ranking_quality(frame(spark, rows, "prediction double, label int"))
+    assert figures == {"rows": 5, "area_under_roc": 4.5 / 6}
 
 
 def test_recommendations_beat_popularity(spark, large_sample, out):
@@ -221,5 +230,7 @@ def test_uplift_finds_the_bidders_whom_reminders_move(spark):
     assert abs(moved.uplift - 0.2) < 3 * moved.uplift_error < 0.04
     assert moved.daily_pay_rate == pytest.approx(0.04, abs=0.005)
     assert (moved.frequency_hours, moved.best_frequency_hours) == (144, 48)
-    assert (unmoved.frequency_hours, unmoved.best_frequency_hours) == (48, 144)
+    assert (unmoved.frequency_hours, unmoved.best_frequency_hours) == (48, 48)
+    advice = [row.advice for row in (found[1, "one_time"], moved, unmoved)]
+    assert advice == ["keep", "change", "no_evidence"]
     assert moved.days_saved > 10 and unmoved.days_saved == 0
