@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpost.llm.frames import hash_sample, let, text_or_empty
+from gavelpost.llm.frames import hash_sample, let, lookup_by, text_or_empty
 from gavelpost.storage.scratch import stage, stage_and_count
 
 
@@ -23,7 +23,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, most: int)
     """
     votes = labels.where(F.col(label).isNotNull()).groupBy("doc_id")
     known = votes.agg((F.avg(F.col(label).cast("int")) >= 0.5).cast("int").alias("label"))
-    present, count = stage_and_count(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    present, count = stage_and_count(lookup_by(docs.select("doc_id"), known, "doc_id").distinct())
     chosen = F.broadcast(hash_sample(present, "doc_id", most, count))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     alike = examples.groupBy("label", let(F.split("text", r"\s+"), _lowest_triple))
