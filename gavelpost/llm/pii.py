@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gavelpost.llm import spans
@@ -45,15 +45,16 @@ def fit_pii(docs: DataFrame, max_examples: int = 5000) -> PiiModel:
     """Train a classifier for each kind on a corpus without labels.
 
     Reliabilities are estimated from the votes on all spans, counted by combination. The final
-    classifier is fitted on the ``max_examples`` most frequent distinct cases of each kind. Where
-    the corpus has no spans, it follows the prior trust in the labelers.
+    classifier is fitted on a hash sample of about ``max_examples`` distinct cases of each kind.
+    Where the corpus has no spans, it follows the prior trust in the labelers.
     """
     proposed = docs.select(F.inline_outer(_candidates(text_or_empty()))).where("kind IS NOT NULL")
     cases = stage(proposed.groupBy("kind", "votes", "traits").count())
-    tallies = cases.groupBy("kind", "votes").agg(F.sum("count").alias("count")).collect()
-    commonest = Window.partitionBy("kind").orderBy(F.desc("count"), F.xxhash64("votes", "traits"))
-    ranked = cases.withColumn("rank", F.row_number().over(commonest))
-    examples = ranked.where(F.col("rank") <= max_examples).collect()
+    counts = F.sum("count").alias("count"), F.count("*").alias("cases")
+    tallies = cases.groupBy("kind", "votes").agg(*counts).collect()
+    sizes = [sum(row.cases for row in tallies if row.kind == n) or 1 for n in range(len(KINDS))]
+    draw = F.pmod(F.xxhash64("votes", "traits"), F.lit(sizes)[F.col("kind")])
+    examples = cases.where(draw < max_examples).collect()
 
     def of_kind(rows: list[Row], number: int) -> list[Row]:
         return sorted(row for row in rows if row.kind == number)
