@@ -1,25 +1,30 @@
 """Near-duplicate embeddings: the links of a neighbour graph, and their components.
 
 Equal vectors collapse into one node first, and NN-descent finds each node's links. Where a crowd
-of near copies has more links than a list may hold, they are counted exactly, tile by tile, without
-ever being written out as pairs.
+of near copies has more links than a list may hold, they are counted exactly, without ever being
+written out as pairs: those in its tight core by the triangle inequality, the others tile by tile.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpost.llm.components import smallest_reachable, star_edges
-from gavelpost.llm.frames import lookup_by
+from gavelpost.llm.frames import let, lookup_by
 from gavelpost.llm.neighbour_descent import Descent, neighbour_graph
 from gavelpost.llm.vectors import is_usable, unit_rows
 from gavelpost.operators.graphs import connected_components
-from gavelpost.operators.joins import lookup_join
+from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage, stage_and_count
 
+# Keeps rounding errors from letting a vector into a core.
+_MARGIN = 1e-9
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.98, effort: Descent = Descent()
@@ -81,8 +86,8 @@ def near_duplicate_vectors(
 def _ties(graph: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     """Edges ``(a, b)`` that span the components; a node's ``rows`` add up to the rows it links.
 
-    Links between ordinary nodes come from the lists. All links of a crowded node come from the
-    tiles of its crowd, which also takes in the nodes listed within twice the threshold's angle.
+    Links between ordinary nodes come from the lists. All links of a crowded node come from its
+    crowd, which also takes in the nodes listed within twice the threshold's angle.
     """
     near = graph.select("node", "copies", "crowded", F.inline("entries")).where(
         F.col("cosine") >= 2 * threshold**2 - 1
@@ -97,21 +102,56 @@ def _ties(graph: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     if not crowded:
         return ties
     crowds = connected_components(edges.where(in_crowd).select("node", "other").toDF("a", "b"))
-    return ties.unionByName(_count_in_tiles(graph.join(crowds, "node"), crowds, threshold, effort))
+    members = graph.select("node", "copies", "crowded", "embedding").join(crowds, "node")
+    members = _with_cores(stage(members), threshold)
+    others = F.col("core_copies") - F.col("copies")
+    in_cores = members.where("core").select("node", "core_node", others).toDF(*ties.columns)
+    return union_all([ties, in_cores, _count_in_tiles(members, threshold, effort)])
 
 
-def _count_in_tiles(
-    members: DataFrame, crowds: DataFrame, threshold: float, effort: Descent
-) -> DataFrame:
-    """Cut each crowd into blocks and compare each pair of blocks in a task of its own."""
-    needed = F.ceil(F.count("*") / effort.block_rows)
-    sizes = crowds.groupBy("component").agg(needed.alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Mark each crowd's ``core``, and add the sizes of the core and of the rim around it.
+
+    The core lies within half the threshold's angle of the mean direction, so all of it is linked.
+    """
+    parts = members.select("component", F.posexplode(_direction("embedding")).alias("axis", "part"))
+    sums = parts.groupBy("component", "axis").agg(F.sum("part").alias("part"))
+    mean = F.sort_array(F.collect_list(F.struct("axis", "part")))["part"]
+    centres = sums.groupBy("component").agg(_direction(mean).alias("centre"))
+    near = _dot(_direction("embedding"), "centre") > math.cos(math.acos(threshold) / 2) + _MARGIN
+    core = F.col("crowded") & near.eqNullSafe(True)
+    marked = lookup_join(members, centres, "component").withColumn("core", core).drop("centre")
+    marked, core = stage(marked), F.col("core")
+    sizes = marked.groupBy("component").agg(
+        F.count_if(core).alias("core_size"),
+        F.count_if(~core).alias("rim_size"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(core, F.col("node"))).alias("core_node"),
+    )
+    return lookup_join(marked, sizes, "component")
+
+
+def _dot(a: Column | str, b: Column | str) -> Column:
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _direction(vector: Column | str) -> Column:
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    return let(length, lambda bound: F.transform(vector, lambda x: F.try_divide(x, bound)))
+
+
+def _count_in_tiles(members: DataFrame, threshold: float, effort: Descent) -> DataFrame:
+    """Cut rim and core into blocks, and compare each block of the rim with all of its crowd."""
+    rim, core = (F.ceil(F.col(size) / effort.block_rows) for size in ("rim_size", "core_size"))
+    draw, in_core = F.xxhash64("node"), F.col("core")
+    block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
+    partners = F.when(in_core, rim).otherwise(rim + core)
     tiles = (
-        lookup_join(members, sizes, "component")
-        .groupBy("component", "blocks", block)
+        members.where(rim > 0)
+        .groupBy("component", block.alias("block"), partners.alias("partners"))
         .agg(F.collect_list(F.struct("node", "copies", "crowded", "embedding")).alias("members"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 

@@ -25,7 +25,8 @@ def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
     draw = np.random.default_rng(0)
     chain = np.zeros((20, 24))
     chain[:, 0], chain[:, 1] = np.cos(np.arange(20) * 0.15), np.sin(np.arange(20) * 0.15)
-    clouds = [cloud(draw, *shape) for shape in [(2, 0.1)] * 40 + [(12, 0.05), (250, 0.13), (60, 0)]]
+    shapes = [(2, 0.1)] * 40 + [(12, 0.05), (80, 0.01), (250, 0.13), (60, 0)]
+    clouds = [cloud(draw, *shape) for shape in shapes]
     vectors = np.vstack([draw.standard_normal((300, 24)), chain, *clouds, clouds[-2][:9]])
     vectors = draw.permutation(vectors).astype(np.float32)
     labels = (draw.random(len(vectors)) < 0.1).astype(int)
