@@ -39,20 +39,20 @@ def bidder_segments(
     profiles = stage(_profiles(read_tables(spark, source), now))
     points = profiles.withColumn("point", array_to_vector(F.array(*map(F.log1p, TRAITS))))
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50)
-    model = Pipeline(stages=[scaling, clustering]).fit(_with_two_points(points))
+    # The block solver fails if there are fewer different points than segments.
+    clustering = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50, solver="row")
+    model = Pipeline(stages=[scaling, clustering]).fit(_or_origin(points))
     with new_version(output_folder(spark, out) / "bidder_segments") as version:
         model.save((version / "model").path)
     return model.transform(points).select(*profiles.columns, "segment")
 
 
-def _with_two_points(points: DataFrame) -> DataFrame:
-    """Spark's k-means fails on fewer than two different points; stand-ins make up for them."""
-    if any(points.agg(*(F.min(trait) < F.max(trait) for trait in TRAITS)).first()):
+def _or_origin(points: DataFrame) -> DataFrame:
+    """Nothing can be fitted to no points; the model then has one centre, at the origin."""
+    if not points.isEmpty():
         return points
-    below_any_bidder = F.array_repeat(-1.0 - F.col("id"), len(TRAITS))
-    stand_ins = points.sparkSession.range(2, numPartitions=1)
-    return points.select("point").union(stand_ins.select(array_to_vector(below_any_bidder)))
+    origin = array_to_vector(F.array_repeat(F.lit(0.0), len(TRAITS)))
+    return points.sparkSession.range(1).select(origin.alias("point"))
 
 
 def _profiles(tables: Tables, now: datetime) -> DataFrame:

@@ -146,8 +146,8 @@ def test_segments_are_tight_and_their_model_is_saved(spark, large_sample, out):
 @pytest.mark.parametrize("bidders", [0, 1])
 def test_a_model_is_saved_even_without_two_different_bidders(spark, out, bidders):
     tables = make_tables(spark, invoice=[{"bid_total": -5}] * bidders)
-    segments = bidder_segments(spark, tables, out=out).where("segment BETWEEN 0 AND 5")
-    assert values(segments.drop("segment")) == [(1, 1, 1, 0, 10)] * bidders
+    segments = bidder_segments(spark, tables, out=out)
+    assert values(segments) == [(1, 1, 1, 0, 10, 0)] * bidders
     assert (require_version(Location(spark, out) / "bidder_segments") / "model").exists()
 
 
