@@ -126,6 +126,19 @@ def decisions_of_run(
     return union_all(side_by_side(tables.spark, [partial(of_kind, kind) for kind in kinds]))
 
 
+def messages_of_run(store: RunStore, run: Run, decisions: DataFrame) -> DataFrame:
+    """The requests that a run sends: from the outbox where it has them, else from its decisions."""
+    run = with_stored_limit(store, run)
+    stored = [kind for kind in KINDS if store.holds(OUTBOX, kind, run.run_id)]
+    requests = [store.read(OUTBOX, kind, run.run_id) for kind in stored]
+    coming = {kind: decisions.where(F.col("kind") == kind) for kind in KINDS if kind not in stored}
+    if coming and run.mailbox_limit is None:
+        requests.append(with_message_ids(message_requests(union_all(coming.values()), run.run_id)))
+    elif coming:
+        requests.append(place_messages(store, run, coming).where("fits").drop("fits"))
+    return union_all(requests)
+
+
 def write_audit(attempt: Attempt, decisions: DataFrame, run: Run) -> DataFrame:
     """Record every decision. What comes back is read from the log, so it is computed only once."""
     return attempt.write(AUDIT, audit_rows(decisions, attempt.run_id, run.names.get(attempt.kind)))

@@ -18,6 +18,7 @@ from gavelpost.functions.money import sum_money
 from gavelpost.functions.times import add_minutes, moment
 from gavelpost.jobs.cycle import (
     decisions_of_run,
+    messages_of_run,
     run_cycle,
     with_stored_limit,
     write_audit,
@@ -106,7 +107,8 @@ def user_reminder_digest(
     )
     # Repeats are counted away first, so a list holds nothing but the ids that the digest names.
     digests = (
-        _messages(decisions_of_run(tables, store, run))
+        queued(decisions_of_run(tables, store, run))
+        .withColumn("subject_id", F.coalesce("invoice_id", "auction_id"))
         .groupBy(*recipient, "kind", "subject_id", "balance")
         .count()
         .groupBy(*recipient)
@@ -163,11 +165,16 @@ def outbox_send_schedule(
     """Give each message a sending time at a fixed rate, with the accounts taking turns.
 
     Every account's first message goes out before any account's second, so a large account cannot
-    hold up the small ones. It is stored as the run's ``send_schedule``, of kind 'schedule'.
+    hold up the small ones. Deferred messages get no time. The schedule is stored as the run's
+    ``send_schedule``, of kind 'schedule'.
     """
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
-    messages = _messages(decisions_of_run(tables, store, run)).select(
-        "account_id", "urgency", "kind", "subject_id", "user_id"
+    messages = messages_of_run(store, run, decisions_of_run(tables, store, run)).select(
+        "account_id",
+        urgency().alias("urgency"),
+        "kind",
+        subject_id().alias("subject_id"),
+        "context.user_id",
     )
     in_account = ["urgency", "subject_id", "user_id"]
     turns = number_repeating_rows(messages, ["account_id"], in_account, "turn")
@@ -200,12 +207,6 @@ def audience_export(
     return spark.read.csv(version.path, schema=_EXPORT_SCHEMA, header=True, mode="FAILFAST")
 
 
-def _messages(decisions: DataFrame) -> DataFrame:
-    """Queued decisions with the ``subject_id`` they are about and their kind's ``urgency``."""
-    about = F.coalesce("invoice_id", "auction_id")
-    return queued(decisions).withColumns({"subject_id": about, "urgency": urgency()})
-
-
 def _commit_each_kind(store: RunStore, run: Run, write: Callable[[Attempt], None]) -> None:
     def commit(kind: str) -> None:
         attempt = store.begin(kind, run.run_id)

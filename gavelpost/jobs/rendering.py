@@ -12,17 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
-from gavelpost.jobs.cycle import decisions_of_run, place_messages, with_stored_limit
+from gavelpost.jobs.cycle import decisions_of_run, messages_of_run
 from gavelpost.operators import fulfilment
 from gavelpost.operators.cadence import main_account_id, with_zone
-from gavelpost.operators.decisions import message_requests, with_message_ids
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.operators.mailboxes import subject_id
 from gavelpost.plans import selection
 from gavelpost.sources.schemas import SourceError
 from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.sources.zones import account_zones
-from gavelpost.storage.runs import EMAILS, OUTBOX, RETRACTIONS, RunStore
+from gavelpost.storage.runs import EMAILS, RETRACTIONS, RunStore
 from gavelpost.storage.scratch import stage
 
 __all__ = ["reminder_email_rendering", "wording_placeholder_check"]
@@ -135,16 +134,7 @@ def wording_placeholder_check(
 
 def _messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
     """The messages that go out, with their context, ``balance`` and ``anchor`` as plain columns."""
-    run = with_stored_limit(store, run)
     decisions = stage(decisions_of_run(tables, store, run))
-    stored = [kind for kind in KINDS if store.holds(OUTBOX, kind, run.run_id)]
-    requests = [store.read(OUTBOX, kind, run.run_id) for kind in stored]
-    coming = {kind: decisions.where(F.col("kind") == kind) for kind in KINDS if kind not in stored}
-    if coming and run.mailbox_limit is None:
-        requests.append(with_message_ids(message_requests(union_all(coming.values()), run.run_id)))
-    elif coming:
-        requests.append(place_messages(store, run, coming).where("fits"))
-
     about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
     retractions = store.read(RETRACTIONS, PAYMENT, run.run_id).select(
         F.col("invoice_id").alias("subject_id"),
@@ -159,7 +149,8 @@ def _messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
         .where(~F.col("action").eqNullSafe("withdraw"))
         .select(*_SUBJECT, F.coalesce("new_balance", "balance").alias("balance"), "anchor")
     )
-    flat = union_all(requests).select("*", "context.*", subject_id().alias("subject_id"))
+    requests = messages_of_run(store, run, decisions)
+    flat = requests.select("*", "context.*", subject_id().alias("subject_id"))
     return lookup_join(flat, standing, _SUBJECT)
 
 
