@@ -96,7 +96,7 @@ class Run:
         names: Labels, by kind, for the audit log.
         lot_end: When a lot of a timed auction ends, as Spark SQL over the columns of its listing
             and of that auction.
-        mailbox_limit: The most messages that one mailbox gets from this run. The rest are deferred.
+        mailbox_limit: The most messages that one mailbox gets from a cycle. The rest are deferred.
     """
 
     run_id: str

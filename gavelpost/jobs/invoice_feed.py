@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +25,6 @@ from gavelpost.operators.joins import union_all
 from gavelpost.operators.ledger import LEDGER_COLUMNS, price_invoices
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.plans import selection
-from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import INVOICE_FIELDS, SPECS, as_ddl
 from gavelpost.sources.tables import Source, read_tables
 from gavelpost.storage.batches import KeyedTable
@@ -44,6 +42,7 @@ __all__ = [
 ]
 
 _VERSION = "changed_on timestamp_ntz, change_id bigint"
+_APPLIED = f"invoice_id bigint, {_VERSION}"
 _MERGED = f"{SPECS['invoice'].ddl}, origin string"
 
 
@@ -61,31 +60,27 @@ def invoice_upsert(spark: SparkSession, source: Source, out: str | None = None)
 def merge_invoices(originals: DataFrame, changes: DataFrame, table: Location) -> DataFrame:
     """Apply the changes that are newer than those already in a stored table, and return its rows.
 
-    A version holds the ``rows`` and, as ``applied``, the last change of each invoice. That outlives
-    a deletion, so that an older change which arrives later cannot bring the invoice back.
+    For each version, the folder ``applied`` holds the last change of each invoice. That outlives a
+    deletion, so that an older change which arrives later cannot bring the invoice back.
     """
-
-    def part(version: Location | None, name: str, schema: str) -> DataFrame:
-        return read_folders(table.spark, [version / name] if version else [], schema)
-
-    before = latest_version(table)
-    kept = originals.select("id", *INVOICE_FIELDS, F.lit("kept").alias("origin"))
-    stored = part(before, "rows", _MERGED) if before else kept
-    applied = part(before, "applied", f"invoice_id bigint, {_VERSION}")
+    spark, before = table.spark, latest_version(table)
+    stored = originals.select("id", *INVOICE_FIELDS, F.lit("kept").alias("origin"))
+    applied = read_folders(spark, [], _APPLIED)
+    if before:
+        stored = read_folders(spark, [before], _MERGED)
+        applied = read_folders(spark, [table / "applied" / before.name], _APPLIED)
     existing = originals.select(F.col("id").alias("invoice_id"), F.lit("replaced").alias("origin"))
     newer = newer_changes(changes, applied).join(existing, "invoice_id", "left")
     newer = stage(newer.fillna("added", ["origin"]))
 
     changed = newer.withColumnRenamed("invoice_id", "id")
     untouched = stored.join(changed, "id", "left_anti")
-    parts = {
-        "rows": untouched.unionByName(changed.where(~is_delete()).select(stored.columns)),
-        "applied": replace_by_key(applied, newer.select(applied.columns), ["invoice_id"]),
-    }
+    merged = untouched.unionByName(changed.where(~is_delete()).select(stored.columns))
+    applied = replace_by_key(applied, newer.select(applied.columns), ["invoice_id"])
     with new_version(table) as version:
-        writes = (partial(parts[name].write.parquet, (version / name).path) for name in parts)
-        side_by_side(table.spark, writes)
-    return part(version, "rows", _MERGED)
+        merged.write.parquet(version.path)
+        applied.write.parquet((table / "applied" / version.name).path)
+    return read_folders(spark, [version], _MERGED)
 
 
 def stored_ledger(spark: SparkSession, out: str) -> DataFrame:

@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The sorted matches of a glob below this folder, each as the names along its path."""
         depth = pattern.count("/") + 1

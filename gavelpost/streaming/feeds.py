@@ -118,40 +118,50 @@ class StreamJob:
             query.stop()
 
     def _arrivals(self, table: str) -> str | None:
-        """A pattern for the feed's files of a table. Those that are there must fit its schema."""
+        """Where the feed's files of a table arrive. Those that are there must fit its schema."""
         if not self._feed.folder:
             return None
         folder = Location(self._spark, self._feed.folder) / table
-        if folder.exists() and folder.find("[!_.]*"):
+        if not folder.exists():
+            return _as_pattern(folder.path)
+        if folder.find("[!_.]*"):
             check_files(table, folder.path, self._spark.read.parquet(folder.path))
-        return (folder / "[!_.]*").path
+        return folder.path
 
     def _replay(self, table: str) -> dict | None:
-        """The options that stream the stored table where it lies, if the job was ever filled.
+        """The options that stream the stored table where it lies, if the job began without a feed.
 
-        They are recorded, so that later calls finish this replay and never begin another, even
-        with a newer snapshot. A table given as a DataFrame has no files, and is written once.
+        The first call's choice is recorded, so that later calls finish this replay and never begin
+        another, even with a newer snapshot.
         """
         record = Journal(self.folder / "filled_from" / table)
-        if not len(record) and not self._feed.folder:
-            self.tables.validate([table])
-            if self.tables.is_stored(table):
-                stored = Location(self._spark, self.tables.path(table))
-            else:
-                with new_version(self.folder / "replay" / table) as stored:
-                    self.tables[table].write.parquet(stored.path)
-            files = len(self._spark.read.schema(SPECS[table].ddl).parquet(stored.path).inputFiles())
-            record.claim(0, {"path": stored.path, "files": files})
         if not len(record):
+            record.claim(0, {} if self._feed.folder else self._stored_files(table))
+        if not (filled := record[0]):
             return None
-        path, files = record[0]["path"], record[0]["files"]
+        path = filled["path"]
         return {
-            # As a pattern, the path may name a single file, or a snapshot that has since expired.
-            "path": f"{path[:-1]}[{path[-1]}]",
-            "maxFilesPerTrigger": max(1, math.ceil(files / self._feed.replay_batches)),
+            "path": _as_pattern(path),
+            "maxFilesPerTrigger": max(1, math.ceil(filled["files"] / self._feed.replay_batches)),
             **({"basePath": path} if Location(self._spark, path).is_folder() else {}),
         }
 
+    def _stored_files(self, table: str) -> dict:
+        """A table's ``path`` and its number of ``files``. One given as a DataFrame is written."""
+        self.tables.validate([table])
+        if self.tables.is_stored(table):
+            stored = Location(self._spark, self.tables.path(table))
+        else:
+            with new_version(self.folder / "replay" / table) as stored:
+                self.tables[table].write.parquet(stored.path)
+        files = self._spark.read.schema(SPECS[table].ddl).parquet(stored.path).inputFiles()
+        return {"path": stored.path, "files": len(files)}
+
+
+def _as_pattern(path: str) -> str:
+    """Unlike a plain path, a stream's pattern may name a single file, or nothing at present."""
+    return f"{path[:-1]}[{path[-1]}]"
+
 
 def time_span(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> Span:
     """The times that a batch can affect: from its earliest ``first`` on, to its latest ``last``.

@@ -97,6 +97,7 @@ def test_nothing_that_follows_a_limited_run_exposes_more(spark, shared_mailbox,
     assert delivery.reminder_outbox_publish(spark, shared_mailbox, RUN, out).count() == 3
     assert files_below(out) == limited
 
+    assert delivery.outbox_send_schedule(spark, shared_mailbox, RUN, out).count() == 3
     emails = reminder_email_rendering(spark, shared_mailbox, RUN, out)
     assert values(emails, "message_id") == values(store.read(OUTBOX), "message_id")
     _, position = store.read_since(EMAILS, EMAIL)
@@ -259,3 +260,5 @@ def test_a_catch_up_reaches_each_missed_bidder_once(spark, store, out):
     assert values(caught_up, "auction_id", "user_id") == [(1, 2), (2, 1)]
     assert registration_catch_up(spark, tables, replace(RUN, run_id="next"), out).isEmpty()
     assert store.read(OUTBOX).count() == 2 and store.read(STATE).isEmpty()
+    with pytest.raises(RunConflictError, match="run_at"):
+        registration_catch_up(spark, tables, replace(RUN, now=hours(1)), out)

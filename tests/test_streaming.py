@@ -16,7 +16,7 @@ from gavelpost.sources.schemas import SourceError
 from gavelpost.storage.batches import AppendTable
 from gavelpost.storage.files import Location
 from gavelpost.storage.runs import OUTBOX, RunStore
-from gavelpost.streaming import decisions, invoices, registrations
+from gavelpost.streaming import catalogue, decisions, invoices, registrations
 from gavelpost.streaming.feeds import Feed, StreamJob
 from tests.messy_tables import messy_rows
 from tests.support import (
@@ -167,6 +167,13 @@ def test_an_invoice_is_decided_once_across_restarts(spark, deliver, out):
     assert values(decided, "invoice_id") == [1, 2]
 
 
+def test_a_streamed_catalogue_follows_a_rule_for_lot_ends(spark):
+    tables = make_tables(spark, auction=[{"auction_type": "timed"}], auction_lot_item=[{}, {}])
+    staggered = "timestampadd(HOUR, id, start_date_gmt)"
+    closes = catalogue.stream_first_lot_close(spark, tables, lot_end=staggered)
+    assert values(closes, "first_close", "last_close") == [(hours(13), hours(14))]
+
+
 def test_a_late_row_fuses_two_bursts(spark, deliver, out):
     def bursts_after(*rows):
         arrivals = ({"registered_on": hours(at), "auction_id": auction} for at, auction in rows)

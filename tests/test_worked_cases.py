@@ -294,6 +294,17 @@ CASES = {
         "kind account_id legacy_only",
         [("payment", 1, True), ("registration", 1, False), ("registration", 2, True)],
     ),
+    "with_last_run": (
+        {
+            "reminder_state": [
+                {"kind": "registration", "script_interval_hours": 0},
+                resting("registration", 2),
+            ],
+            "auction": each("account_id", 1, 2, 3),
+        },
+        "account_id effective_last_run",
+        [(2, hours(-1)), (3, hours(-72))],
+    ),
     "stream_first_lot_close": (
         {
             "auction": each("has_cache", True, None, auction_type="timed"),
