@@ -237,10 +237,10 @@ class _Job:
             steps.append(partial(attempt.write, SET_ASIDE, self._labelled(unknown)))
         elif self.kind == REGISTRATION:
             steps.append(self._report_cursor_errors)
-        counts, *_ = side_by_side(self.tables.spark, steps)
+        counts, gates, *_ = side_by_side(self.tables.spark, steps)
         if after_outbox:
             after_outbox(attempt)
-        counters = {**counts.asDict(), "accounts_advanced": self._advance_cursors()}
+        counters = {**counts.asDict(), "accounts_advanced": self._advance_cursors(gates)}
         heading = {"run_id": run.run_id, "run_at": run.now.isoformat(), "kind": self.kind}
         attempt.write_record(COUNTERS, heading | counters)
         attempt.write_record(IDENTITY, self.identity)
@@ -250,9 +250,9 @@ class _Job:
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run.run_id), "kind": F.lit(self.kind)})
 
-    def _log_gates(self, decided: DataFrame) -> None:
+    def _log_gates(self, decided: DataFrame) -> DataFrame:
         gates = reminders.gate_log(decided, self.tables, self.kind, self.run, self.supplied)
-        self.attempt.write(GATES, self._labelled(gates))
+        return self.attempt.write(GATES, self._labelled(gates))
 
     def _report_cursor_errors(self) -> None:
         counter = Observation()
@@ -260,8 +260,8 @@ class _Job:
         self.attempt.write(CURSOR_ERRORS, errors.observe(counter, F.count("*").alias("accounts")))
         log_cursor_errors(counter.get["accounts"], self.attempt.folder(CURSOR_ERRORS).path)
 
-    def _advance_cursors(self) -> int:
-        moving = reminders.advancing_cursors(self.tables, self.kind, self.run, self.supplied)
+    def _advance_cursors(self, gates: DataFrame) -> int:
+        moving = reminders.advancing(gates, self.kind, self.run)
         state = cadence.advance_last_run(self.tables.reminder_state, moving, self.run)
         counter, moved = Observation(), F.count_if(F.col("action") != cadence.KEPT)
         self.attempt.write(STATE, state.observe(counter, moved.alias("accounts")))

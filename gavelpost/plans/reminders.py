@@ -67,11 +67,15 @@ def gate_log(decided: DataFrame, tables: Tables, kind: str, run: Run, supplied:
     )
 
 
-def advancing_cursors(tables: Tables, kind: str, run: Run, supplied: bool = False) -> DataFrame:
+def advancing_cursors(tables: Tables, kind: str, run: Run) -> DataFrame:
     """The ``account_id`` and ``kind`` of the cursors that a run moves, with or without messages."""
-    accounts = account_ids(tables.accounts)
+    return advancing(with_verdict(account_ids(tables.accounts), tables, kind, run), kind, run)
+
+
+def advancing(accounts: DataFrame, kind: str, run: Run) -> DataFrame:
+    """The same, from accounts that already have their ``verdict``."""
     if not (kind == REGISTRATION and run.rules.registration_always_advances):
-        accounts = passing(with_verdict(accounts, tables, kind, run, supplied))
+        accounts = passing(accounts)
     return accounts.select("account_id", F.lit(kind).alias("kind"))
 
 
