@@ -5,6 +5,9 @@ can cross, as before most spaces, it falls apart into *segments*. The forward pa
 each distinct segment of a batch, and also notes its *regret*: how far its second path lies behind
 its best. The n best paths of a text can leave the best one only in the n - 1 segments of least
 regret, so A* searches just those, with the forward scores as an exact heuristic.
+
+An arc scores its piece's log probability. With a BPE model, an arc that the merges do not give also
+pays a *detour* cost that no gain in probability makes up for.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gavelpost.llm.batches import offsets_of
+from gavelpost.llm.piece_merges import NO_PIECE, MergeOrder
 from gavelpost.llm.piece_vocabulary import SCORE_UNIT, PieceVocabulary
 
 IDS = pa.list_(pa.int32())
@@ -44,12 +48,15 @@ class Lattice:
         self.fallback[_BORDER] = self.border
         self.widths = np.ones(len(self.scores), np.intp)
         self.widths[list(vocabulary.pieces.values())] = list(map(len, vocabulary.pieces))
+        self.merges = None if vocabulary.merge_ranks is None else MergeOrder(vocabulary)
+        # As much as the bytes under the widest arc could cost on any other path.
+        self.detour = int(self.widths.max() * -self.scores.min()) if self.merges else 0
 
         # A trie of the pieces read backwards: each ending, with its id if it is a piece itself.
-        self.endings = {piece[i:]: -1 for piece in vocabulary.pieces for i in range(len(piece))}
-        self.endings |= vocabulary.pieces
+        endings = (piece[i:] for piece in vocabulary.pieces for i in range(len(piece)))
+        self.endings = dict.fromkeys(endings, NO_PIECE) | vocabulary.pieces
         states = {ending: state for state, ending in enumerate([b"", *self.endings])}
-        self.piece_of = np.array([-1, *self.endings.values()], np.int32)
+        self.piece_of = np.array([NO_PIECE, *self.endings.values()], np.int32)
         self.steps = np.zeros(len(states) << 8, np.min_scalar_type(len(states)))
         self.steps[[states[e[1:]] << 8 | e[0] for e in self.endings]] = range(1, len(states))
         self.joinable = np.zeros((256, 256), bool)
@@ -86,12 +93,12 @@ class Lattice:
         A partial path from the end is ranked by its own score plus the forward score of the node
         that it has reached. That is exactly its best completion, so no step is wasted.
         """
-        scores = self.score_list
+        merged = self.merges.merge_one(data) if self.merges else {}
         forward = [0] + [_NO_PATH] * len(data)
         for end in range(1, len(data) + 1):
-            for start, piece in self._arcs_into(data, end):
-                if forward[start] + scores[piece] > forward[end]:
-                    forward[end] = forward[start] + scores[piece]
+            for start, _, gain in self._arcs_into(data, end, merged.get(end)):
+                if forward[start] + gain > forward[end]:
+                    forward[end] = forward[start] + gain
 
         serial = count()
         agenda = [(-forward[-1], len(data), next(serial), 0, None)]
@@ -105,8 +112,8 @@ class Lattice:
                         path.append(piece)
                 yield behind, path
                 continue
-            for start, piece in self._arcs_into(data, node):
-                score = behind + scores[piece]
+            for start, piece, gain in self._arcs_into(data, node, merged.get(node)):
+                score = behind + gain
                 entry = -(forward[start] + score), start, next(serial), score, (piece, rest)
                 heapq.heappush(agenda, entry)
 
@@ -120,15 +127,16 @@ class Lattice:
             if edits := [(at, len(old), new) for at, old, new in aligned if new != old]:
                 yield score, edits
 
-    def _arcs_into(self, data: bytes, end: int) -> list[tuple[int, int]]:
-        """The start and id of each arc that ends at a node."""
+    def _arcs_into(self, data: bytes, end: int, merged: int | None) -> list[tuple[int, int, int]]:
+        """The start, id and score of each arc into a node; the merged one starts at ``merged``."""
         arcs = []
         for start in range(end - 1, -1, -1):
             piece = self.endings.get(data[start:end])
             if piece is None:
                 break
             if piece >= 0:
-                arcs.append((start, piece))
+                detour = 0 if start == merged else self.detour
+                arcs.append((start, piece, self.score_list[piece] - detour))
         if not arcs or arcs[0][0] < end - 1:
             first, last = end - 1, end
             while data[first] & 0xC0 == 0x80:
@@ -136,7 +144,8 @@ class Lattice:
             while last < len(data) and data[last] & 0xC0 == 0x80:
                 last += 1
             if data[first:last] not in self.vocabulary.pieces:
-                arcs.append((end - 1, int(self.fallback[data[end - 1]])))
+                piece = int(self.fallback[data[end - 1]])
+                arcs.append((end - 1, piece, self.score_list[piece]))
         return arcs
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -155,7 +164,7 @@ class Lattice:
         data, offsets = _bytes_of(segments)
         origins, ends = offsets[:-1], offsets[1:] - 1
         short = ends - origins <= _LOCKSTEP_BYTES
-        best, second, last = self._sweep(data, origins[short], ends[short])
+        best, second, last = self._sweep(data, offsets, short)
 
         on_path, nodes = np.zeros(len(data), bool), ends[short]
         while len(nodes):
@@ -172,18 +181,27 @@ class Lattice:
         return paths, best[ends], best[ends] - second[ends]
 
     def _sweep(
-        self, data: np.ndarray, origins: np.ndarray, ends: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, short: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Viterbi on many segments at once: the two best scores and the last id after each byte."""
+        """Viterbi on all short segments: the two best scores and the last id after each byte."""
         best, second = np.zeros(len(data), np.int64), np.full(len(data), _NO_PATH)
-        last, uncovered = np.zeros(len(data), np.int32), self._uncovered(data)
-        nodes = origins + 1
+        last, merged = np.zeros(len(data), np.int32), np.full(len(data), NO_PIECE, np.int32)
+        characters, widths = self._characters(data)
+        uncovered = np.repeat(characters == NO_PIECE, widths)
+        if self.merges:
+            lasts = np.cumsum(widths) - 1
+            lengths = np.diff(lasts.searchsorted(offsets))
+            swept = np.repeat(short, lengths)
+            merged[lasts[swept]] = self.merges.merge_many(characters[swept], lengths[short])
+            merged[uncovered] = self.fallback[data[uncovered]]
+
+        nodes, ends = offsets[:-1][short] + 1, offsets[1:][short] - 1
         while len(nodes):
             top, runner_up = np.full((2, len(nodes)), _NO_PATH)
-            winner = np.zeros(len(nodes), np.int32)
+            winner, preferred = np.zeros(len(nodes), np.int32), merged[nodes]
             for rows, starts, pieces in self._arcs_by_width(data, nodes, uncovered):
-                score, held = self.scores[pieces], top[rows]
-                offer = best[starts] + score
+                score = self.scores[pieces] - self.detour * (pieces != preferred[rows])
+                offer, held = best[starts] + score, top[rows]
                 beaten = np.maximum(np.minimum(held, offer), second[starts] + score)
                 runner_up[rows] = np.maximum(runner_up[rows], beaten)
                 top[rows] = np.maximum(held, offer)
@@ -208,15 +226,15 @@ class Lattice:
             whole = np.flatnonzero(pieces >= 0)
             yield rows[whole], nodes[whole], pieces[whole]
 
-    def _uncovered(self, data: np.ndarray) -> np.ndarray:
-        """Which bytes belong to a character that is not a piece."""
+    def _characters(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each character's id, or ``NO_PIECE``, and its number of bytes."""
         firsts = np.flatnonzero(data & 0xC0 != 0x80)
         widths = np.diff(firsts, append=len(data))
         states = self.steps[data[firsts + widths - 1]].astype(np.intp)
         for back in (2, 3, 4):
             wide = np.flatnonzero((widths >= back) & (states != 0))
             states[wide] = self.steps[states[wide] << 8 | data[firsts[wide] + widths[wide] - back]]
-        return np.repeat(self.piece_of[states] < 0, widths)
+        return self.piece_of[states], widths
 
 
 def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,7 @@ class PieceVocabulary:
         fallback: The id for each byte of a character that has no piece; -1 for none.
         leading_space: Whether a space is put before each text.
         normaliser: The model, if it rewrites texts before it segments them.
+        merge_ranks: For a BPE model, how early each id is merged, from 0.
     """
 
     surfaces: pa.Array
@@ -42,6 +43,7 @@ class PieceVocabulary:
     fallback: np.ndarray
     leading_space: bool
     normaliser: SentencePieceProcessor | None
+    merge_ranks: np.ndarray | None
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         """The bytes to segment. Spaces stay spaces, so a space mark in a text keeps its meaning."""
@@ -68,7 +70,7 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     """Read a model file; by default ``DEFAULT_MODEL`` in the folder named by ``TOKENIZER_DIR``.
 
     A unigram model's scores are log probabilities already. A BPE model stores only the order of
-    its merges, which is turned into probabilities by Zipf's law.
+    its merges. That is kept, and also turned into probabilities by Zipf's law.
     """
     model = SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
@@ -90,7 +92,10 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
 
     usable = list(pieces.values())
     stored = np.array([model.get_score(number) for number in usable])
+    merge_ranks = None
     if np.array_equal(stored, stored.round()):
+        merge_ranks = np.zeros(len(model), np.int64)
+        merge_ranks[usable] = np.unique(-stored, return_inverse=True)[1]
         ranks = np.arange(1, len(usable) + 1)
         stored = -np.log(ranks * (1 / ranks).sum())
     scores = np.full(len(model), stored.min() - _UNKNOWN_PENALTY)
@@ -105,4 +110,5 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
         fallback,
         leading_space,
         None if verbatim else model,
+        merge_ranks,
     )

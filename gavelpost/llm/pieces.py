@@ -1,8 +1,11 @@
 """SentencePiece encoding with n-best segmentations, and decoding. Neither shuffles.
 
-The best path maximises the sum of the pieces' log probabilities. For a unigram model that is the
-model's own encoding. For a BPE model it is a valid encoding in the same ids, which can differ from
-the one that applying the merges in order would give.
+The best path is the model's own encoding. With a unigram model, paths rank by the sum of their
+pieces' log probabilities. With a BPE model, each piece that its merges would not give also pays a
+high fixed cost, so the alternatives are the likeliest of the smallest departures from it.
+
+Unlike the ``sentencepiece`` package, a literal U+2581 is kept apart from a space, so that it
+decodes to itself, and a model's user-defined symbols count as ordinary pieces.
 """
 
 from __future__ import annotations

@@ -2,9 +2,12 @@
 
 import os
 import struct
+from dataclasses import replace
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -27,6 +30,16 @@ def lattice(vocabulary):
     return Lattice(vocabulary)
 
 
+@pytest.fixture(scope="module")
+def unmerged_lattice(vocabulary):
+    return Lattice(replace(vocabulary, merge_ranks=None))
+
+
+@pytest.fixture(scope="module")
+def model():
+    return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+
+
 def n_best(lattice, texts, n):
     """For each text, its segmentations as pairs of ids and score."""
     columns = (column.to_pylist() for column in lattice.n_best(pa.array(texts, pa.string()), n))
@@ -40,7 +53,7 @@ def n_best(lattice, texts, n):
         yield found
 
 
-def plain_best_scores(vocabulary, text, n):
+def plain_best_scores(vocabulary, text, n, cost=lambda before, piece: 0):
     """The n best scores, by keeping n at every character of the whole text."""
     text = " " + text if text else ""
     best = [[0]]
@@ -51,6 +64,7 @@ def plain_best_scores(vocabulary, text, n):
             ids = [vocabulary.pieces[data]] if data in vocabulary.pieces else None
             if ids or start == end - 1:
                 score = vocabulary.scores[ids or vocabulary.fallback[list(data)]].sum()
+                score -= cost(text[:start].encode(), data) if ids else 0
                 offers += [before + score for before in best[start]]
         best.append(sorted(offers, reverse=True)[:n])
     return [score * SCORE_UNIT for score in best[-1]]
@@ -59,8 +73,8 @@ def plain_best_scores(vocabulary, text, n):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.text("the an\nß▁😀.𐍈é"), min_size=1, max_size=5), st.integers(1, 7))
 @example(["a" * 700, " " * 300 + "x", "", "international" * 40], 4)
-def test_paths_are_the_best_and_decode_to_the_text(vocabulary, lattice, texts, n):
-    for text, found in zip(texts, n_best(lattice, texts, n)):
+def test_paths_are_the_best_and_decode_to_the_text(vocabulary, unmerged_lattice, texts, n):
+    for text, found in zip(texts, n_best(unmerged_lattice, texts, n)):
         paths, scores = zip(*found)
         assert list(scores) == plain_best_scores(vocabulary, text, n)
         assert list(scores) == [vocabulary.scores[ids].sum() * SCORE_UNIT for ids in paths]
@@ -68,6 +82,36 @@ def test_paths_are_the_best_and_decode_to_the_text(vocabulary, lattice, texts, n
         assert set(vocabulary.decode(pa.array(paths, pa.list_(pa.int32()))).to_pylist()) == {text}
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text() | st.text("the an\nß=😀.𐍈é"), min_size=1, max_size=5), st.integers(1, 7))
+@example(["a" * 700, " " * 300 + "x", " " * 37, "", "international" * 40], 4)
+def test_a_bpe_model_gives_its_own_encoding_and_then_the_best_detours(lattice, model, texts, n):
+    vocabulary, texts = lattice.vocabulary, [text.replace("▁", "_") for text in texts]
+    for text, found in zip(texts, n_best(lattice, texts, n)):
+        (paths, scores), own = zip(*found), model.encode(text)
+        merged = set(pairwise(accumulate(lattice.widths[own], initial=0)))
+
+        def cost(before, piece):
+            return 0 if (len(before), len(before + piece)) in merged else lattice.detour
+
+        assert paths[0] == own
+        assert list(scores) == plain_best_scores(vocabulary, text, n, cost)
+        assert len(set(map(tuple, paths))) == len(paths)
+        assert {model.decode(ids) for ids in paths} == {text}
+
+
+def test_sample_documents_get_the_ids_of_the_model(spark, sample_data, vocabulary, model):
+    texts = pq.read_table(sample_data / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    encoded = pieces.encode(documents(spark, texts), vocabulary).select("doc_id", "ids").toArrow()
+    assert encoded.sort_by("doc_id")["ids"].to_pylist() == model.encode(texts)
+
+
+def test_a_space_mark_in_a_text_decodes_to_itself(vocabulary, lattice):
+    (found,) = n_best(lattice, ["the▁end ▁"], 3)
+    paths = pa.array([ids for ids, _ in found], pa.list_(pa.int32()))
+    assert vocabulary.decode(paths).to_pylist() == ["the▁end ▁"] * 3
+
+
 def test_a_unigram_model_gives_its_own_n_best(tmp_path):
     def entry(piece, score, kind=1):
         """A piece in the wire format of a model file."""
@@ -86,11 +130,10 @@ def test_a_unigram_model_gives_its_own_n_best(tmp_path):
         assert [ids for ids, _ in found] == model.nbest_encode_as_ids(text, 4)
 
 
-def test_every_segmentation_of_odd_rows_round_trips(spark, vocabulary):
+def test_every_segmentation_of_odd_rows_round_trips(spark, vocabulary, model):
     docs = with_clashes(documents(spark, map(prose, range(20)), ODD_DOCUMENTS), "ids", "score")
     texts = [pieces.decode(pieces.segmentation(rank), vocabulary) for rank in (1, 2, 3, 4)]
     rows = pieces.encode(docs, vocabulary, 3).select("text", "ids", "lossless", *texts).collect()
-    model = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     assert len(rows) == docs.count()
     for text, ids, lossless, *decoded in rows:
         assert lossless and model.decode(ids) == (text or "")
