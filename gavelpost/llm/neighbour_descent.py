@@ -5,6 +5,9 @@ neighbours of every node, in both directions, are compared with each other, and
 better than their last entry. Leaves of random projections seed the lists, and a few more in each
 sweep reach across gaps in the graph. A list that holds nothing but links is *saturated* and
 doubles in length. Sweeps end when an audit against brute force is satisfied and little changes.
+
+All links rank alike, so a list that cannot hold them all keeps a random draw. The nearest ones
+would all lie in the node's own crowd, and hide its links to the next.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ class Descent:
         target_recall: The share of the audited links that the lists must hold.
         settled_gain: The share of new links in a sweep below which the graph counts as settled.
         max_sweeps: When to give up, with a warning, if the recall is not reached.
-        seed: Decides the projections.
+        seed: Decides the projections and draws.
     """
 
     neighbours: int = 8
@@ -154,13 +157,15 @@ def _local_join(members: DataFrame, threshold: float, effort: Descent) -> DataFr
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        draws = 1 + np.random.default_rng(effort.seed).random((effort.block_rows,) * 2)
         for group in sorted_groups(batches, "group", effort.block_rows):
             nodes, rows = np.unique(group["node"].to_numpy(), return_index=True)
             units, floor = unit_rows(group["embedding"])[rows], group["floor"].to_numpy()[rows]
             old = ~group["fresh"].to_numpy(zero_copy_only=False)[rows]
             cosines = units @ units.T
             cosines[old[:, None] & old | np.eye(len(nodes), dtype=bool)] = _NO_FLOOR
-            best = np.argsort(-cosines, axis=1)[:, : effort.max_neighbours]
+            merit = np.where(cosines >= threshold, draws[: len(nodes), : len(nodes)], cosines)
+            best = np.argsort(-merit, axis=1)[:, : effort.max_neighbours]
             cosines = np.take_along_axis(cosines, best, axis=1)
             # An enlarged list also needs entries beyond its links, to show that it has them all.
             room = np.maximum(effort.neighbours, 2 * (cosines >= threshold).sum(axis=1))
@@ -182,7 +187,8 @@ def _merge(graph: DataFrame, offers: DataFrame, threshold: float, effort: Descen
         .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
     )
     own = Window.partitionBy("node")
-    ranked = pairs.withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
+    by_merit = own.orderBy(F.least("cosine", F.lit(threshold)).desc(), F.xxhash64("node", "other"))
+    ranked = pairs.withColumn("rank", F.row_number().over(by_merit))
     links = F.count_if(F.col("cosine") >= threshold).over(own)
     doublings = F.greatest(F.ceil(F.log2((links + 1) / effort.neighbours)), F.lit(0))
     return (

@@ -37,6 +37,16 @@ def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
     assert set(values(found, "audited_recall")) == {1.0}
 
 
+def test_tight_crowds_that_link_to_each_other_are_one_component(spark):
+    draw = np.random.default_rng(2)
+    centres = cloud(draw, 3, 0.09)
+    vectors = (centres.repeat(70, axis=0) + 0.002 * draw.standard_normal((210, 24))).astype("f4")
+    expected = brute_force(vectors, np.zeros(210))
+    assert {first for _, _, first, _ in expected} == {0}
+    found = near_duplicate_vectors(embeddings(spark, vectors))
+    assert values(found.drop("audited_recall")) == expected
+
+
 def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
     draw = np.random.default_rng(1)
     vectors = np.vstack([cloud(draw, 10, 0.1) for _ in range(40)]).astype(np.float32)
