@@ -54,13 +54,14 @@ def near_duplicate_vectors(
         .select(
             F.monotonically_increasing_id().alias("node"),
             F.xxhash64("point.label", F.size("point.embedding")).alias("scope"),
-            "point.*",
+            "point.embedding",
+            _digest("point"),
             "copies",
             "first_id",
         )
     )
-    graph, recall = neighbour_graph(nodes, count, threshold, effort)
-    ties = stage(_ties(graph, threshold, effort))
+    graph, recall = neighbour_graph(nodes.drop("digest", "first_id"), count, threshold, effort)
+    ties = stage(_ties(graph, nodes.select("node", "embedding"), threshold, effort))
 
     reach = ties.groupBy(F.col("a").alias("node")).agg(F.sum("rows").alias("rows"))
     smallest = smallest_reachable(nodes, ties.select("a", "b"), "first_id")
@@ -68,13 +69,13 @@ def near_duplicate_vectors(
         nodes.join(reach, "node", "left")
         .join(smallest, "node", "left")
         .select(
-            F.struct("label", "embedding").alias("point"),
+            "digest",
             (F.col("copies") - 1 + F.coalesce("rows", F.lit(0))).alias("n_links"),
             F.coalesce("smallest", "first_id").alias("component_id"),
         )
     )
     component = F.coalesce("component_id", "vec_id")
-    return lookup_by(rows, verdicts, "point", "left").select(
+    return lookup_by(rows.select("vec_id", _digest("point")), verdicts, "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -83,11 +84,17 @@ def near_duplicate_vectors(
     )
 
 
-def _ties(graph: DataFrame, threshold: float, effort: Descent) -> DataFrame:
+def _digest(point: str) -> Column:
+    """128 bits that stand for a label and a vector in joins."""
+    return F.array(*(F.xxhash64(F.lit(seed), point) for seed in (0, 1))).alias("digest")
+
+
+def _ties(graph: DataFrame, vectors: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     """Edges ``(a, b)`` that span the components; a node's ``rows`` add up to the rows it links.
 
-    Links between ordinary nodes come from the lists. All links of a crowded node come from its
-    crowd, which also takes in the nodes listed within twice the threshold's angle.
+    Links between ordinary nodes come from the lists, and are confirmed on the ``vectors``. All
+    links of a crowded node come from its crowd, which also takes in the nodes listed within twice
+    the threshold's angle.
     """
     near = graph.select("node", "copies", "crowded", F.inline("entries")).where(
         F.col("cosine") >= 2 * threshold**2 - 1
@@ -96,19 +103,30 @@ def _ties(graph: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     in_crowd = F.col("crowded") | F.col("far_crowded")
     edges, crowded = stage_and_count(lookup_join(near, far_ends, "other"), in_crowd)
 
-    both_ways = F.stack(F.lit(2), "node", "other", "far_copies", "other", "node", "copies")
-    ordinary = edges.where(~in_crowd & (F.col("cosine") >= threshold))
-    ties = ordinary.select(both_ways.alias("a", "b", "rows")).distinct()
+    ties = _confirm(edges.where(~in_crowd & (F.col("cosine") >= threshold)), vectors, threshold)
     if not crowded:
         return ties
     crowds = connected_components(edges.where(in_crowd).select("node", "other").toDF("a", "b"))
-    members = graph.select("node", "copies", "crowded", "embedding").join(crowds, "node")
+    members = graph.select("node", "copies", "crowded").join(crowds, "node").join(vectors, "node")
     members = _with_cores(stage(members), threshold)
     others = F.col("core_copies") - F.col("copies")
     in_cores = members.where("core").select("node", "core_node", others).toDF(*ties.columns)
     return union_all([ties, in_cores, _count_in_tiles(members, threshold, effort)])
 
 
+def _confirm(listed: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Check each listed pair once by its exact cosine, and give a tie for each end of a link."""
+    ends = (("node", "copies"), ("other", "far_copies"))
+    near, far = (F.struct(F.col(n).alias("node"), F.col(c).alias("copies")) for n, c in ends)
+    pairs = listed.select(F.least(near, far).alias("low"), F.greatest(near, far).alias("high"))
+    pairs = pairs.select("low.*", "high.*").toDF("a", "a_copies", "b", "b_copies").distinct()
+    for end in "ab":
+        pairs = lookup_join(pairs, vectors.toDF(end, f"{end}_vector"), end)
+    links = pairs.where(_dot(_direction("a_vector"), _direction("b_vector")) >= threshold)
+    both_ways = F.stack(F.lit(2), "a", "b", "b_copies", "b", "a", "a_copies")
+    return links.select(both_ways.alias("a", "b", "rows"))
+
+
 def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Mark each crowd's ``core``, and add the sizes of the core and of the rim around it.
 

@@ -6,6 +6,9 @@ better than their last entry. Leaves of random projections seed the lists, and a
 sweep reach across gaps in the graph. A list that holds nothing but links is *saturated* and
 doubles in length. Sweeps end when an audit against brute force is satisfied and little changes.
 
+Sweeps shuffle and compare only sketches, so a listed ``cosine`` is a close upper bound. No link is
+lost to that, but the caller has to confirm the listed ones on the vectors themselves.
+
 All links rank alike, so a list that cannot hold them all keeps a random draw. The nearest ones
 would all lie in the node's own crowd, and hide its links to the next.
 """
@@ -19,11 +22,13 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelpost.llm.batches import merged_batches, sorted_groups
 from gavelpost.llm.frames import hash_sample
+from gavelpost.llm.sketches import cosine_ceilings, sketch, sketch_rows
 from gavelpost.llm.vectors import unit_rows
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage
@@ -67,10 +72,12 @@ def neighbour_graph(
     """The nodes with their lists, and the audited recall of links, which reach ``threshold``.
 
     The ``count`` nodes have a unique ``node``, a ``scope`` and a usable ``embedding``. Only nodes
-    of one scope are compared. They get ``entries`` of ``other`` and ``cosine``, the number of
-    ``links`` among those, and whether they are ``crowded``, and so may have more links than that.
+    of one scope are compared. In place of the embedding they get ``entries`` of ``other`` and
+    ``cosine``, the number of ``links`` among those, and whether they are ``crowded``, and so may
+    have more links than that.
     """
     true_links = _audit(nodes, count, threshold, effort)
+    nodes = stage(nodes.withColumn("sketch", sketch()).drop("embedding"))
     graph = _with_lists(nodes.withColumn("entries", F.lit(None).cast(_ENTRIES)), threshold, effort)
     found = 0
     for number in range(effort.max_sweeps + 1):
@@ -82,7 +89,7 @@ def neighbour_graph(
         merged = nodes.join(_merge(graph, offers, threshold, effort), "node", "left")
         graph = stage(_with_lists(merged, threshold, effort))
 
-        before, (found, recall) = found, _progress(graph, true_links, effort)
+        before, (found, recall) = found, _progress(graph, true_links)
         log.info("sweep %d: %d links listed, audited recall %.4f", number, found, recall)
         settled = number > 0 and found - before <= effort.settled_gain * found
         if settled and recall >= effort.target_recall:
@@ -107,21 +114,21 @@ def _leaves(graph: DataFrame, trees: int, seed: tuple[int, int]) -> DataFrame:
     """Each scope in the order of its sign codes, once per tree; a stretch of that is a leaf."""
 
     @F.arrow_udf("array<bigint>")
-    def sign_codes(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        codes = np.empty((len(vectors), trees), np.int64)
+    def sign_codes(sketches: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(sketches).to_numpy()
+        codes = np.empty((len(sketches), trees), np.int64)
         for length in np.unique(lengths):
             planes = np.random.default_rng(seed).standard_normal((length, 64 * trees))
-            signs = unit_rows(vectors.filter(lengths == length)) @ planes > 0
+            signs = sketch_rows(sketches.filter(lengths == length)) @ planes > 0
             codes[lengths == length] = np.packbits(signs, axis=1).view(np.int64)
         return pa.FixedSizeListArray.from_arrays(codes.ravel(), trees).cast(pa.list_(pa.int64()))
 
-    codes = F.posexplode_outer(sign_codes("embedding")).alias("tree", "code")
-    members = graph.select("node", "scope", "embedding", "floor", codes).select(
+    codes = F.posexplode_outer(sign_codes("sketch")).alias("tree", "code")
+    members = graph.select("node", "scope", "sketch", "floor", codes).select(
         F.xxhash64("scope", "tree").alias("group"),
         "code",
         "node",
-        "embedding",
+        "sketch",
         "floor",
         F.lit(True).alias("fresh"),
     )
@@ -146,7 +153,7 @@ def _neighbourhoods(graph: DataFrame, effort: Descent) -> DataFrame:
             listers.where(F.col("rank") <= effort.max_neighbours).select("other", "node", "fresh"),
         )
     )
-    members = lookup_join(memberships, graph.select("node", "embedding", "floor"), "node")
+    members = lookup_join(memberships, graph.select("node", "sketch", "floor"), "node")
     return members.repartition("group").sortWithinPartitions("group", "node", F.desc("fresh"))
 
 
@@ -160,9 +167,9 @@ def _local_join(members: DataFrame, threshold: float, effort: Descent) -> DataFr
         draws = 1 + np.random.default_rng(effort.seed).random((effort.block_rows,) * 2)
         for group in sorted_groups(batches, "group", effort.block_rows):
             nodes, rows = np.unique(group["node"].to_numpy(), return_index=True)
-            units, floor = unit_rows(group["embedding"])[rows], group["floor"].to_numpy()[rows]
+            floor = group["floor"].to_numpy()[rows]
             old = ~group["fresh"].to_numpy(zero_copy_only=False)[rows]
-            cosines = units @ units.T
+            cosines = cosine_ceilings(sketch_rows(group["sketch"])[rows])
             cosines[old[:, None] & old | np.eye(len(nodes), dtype=bool)] = _NO_FLOOR
             merit = np.where(cosines >= threshold, draws[: len(nodes), : len(nodes)], cosines)
             best = np.argsort(-merit, axis=1)[:, : effort.max_neighbours]
@@ -200,8 +207,8 @@ def _merge(graph: DataFrame, offers: DataFrame, threshold: float, effort: Descen
     )
 
 
-def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> dict[int, int]:
-    """The true number of links of those sampled nodes that have any, by brute force."""
+def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> dict[int, list]:
+    """By brute force, as many true links as a list can hold, for sampled nodes that have any."""
     vectors = nodes.select("node", "scope", "embedding")
     point = F.struct("scope", "embedding")
     sample = hash_sample(vectors, point, effort.audit_size, count).toArrow()
@@ -215,19 +222,26 @@ def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> d
                 ids, rows = audited["node"].to_numpy(), batch.filter(scopes == scope)
                 cosines = unit_rows(audited["embedding"]) @ unit_rows(rows["embedding"]).T
                 linked = (cosines >= threshold) & (ids[:, None] != rows["node"].to_numpy())
-                yield {"node": ids, "links": linked.sum(axis=1)}
+                own, other = np.nonzero(linked & (linked.cumsum(axis=1) <= effort.max_neighbours))
+                yield {"node": ids[own], "other": rows["node"].to_numpy()[other]}
 
-    counts = vectors.mapInArrow(lambda rows: merged_batches(compare(rows)), "node long, links long")
-    return dict(counts.where("links > 0").groupBy("node").sum("links").collect())
+    links = vectors.mapInArrow(lambda rows: merged_batches(compare(rows)), "node long, other long")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("other"))
+    held = links.withColumn("rank", rank).where(F.col("rank") <= effort.max_neighbours)
+    return dict(held.groupBy("node").agg(F.collect_list("other")).collect())
 
 
-def _progress(graph: DataFrame, true_links: dict[int, int], effort: Descent) -> tuple[int, float]:
-    """The links on all lists, and the audited nodes' mean share of the links that they could hold.
+def _progress(graph: DataFrame, true_links: dict[int, list]) -> tuple[int, float]:
+    """The links on all lists, and the audited nodes' mean share of their true links.
 
-    A crowded node counts as one link, so that crowds, which are easy to find, hide no missed pairs.
+    A crowded node counts as complete, and as one link, so that crowds hide no missed pairs.
     """
-    audited = F.when(F.col("node").isin(list(true_links)), F.struct("node", "links"))
+    lists = F.struct("node", "crowded", "entries.other")
+    audited = F.when(F.col("node").isin(list(true_links)), lists)
     counted = F.when(F.col("crowded"), 1).otherwise(F.col("links"))
     listed, checked = graph.agg(F.sum(counted), F.collect_list(audited)).first()
-    shares = [links / min(true_links[node], effort.max_neighbours) for node, links in checked]
-    return listed or 0, min(1.0, fmean(shares or [1.0]))
+    shares = [
+        1.0 if crowded else np.isin(true_links[node], others).mean()
+        for node, crowded, others in checked
+    ]
+    return listed or 0, fmean(shares or [1.0])

@@ -1,9 +1,11 @@
 """Links and components of near-duplicate vectors equal those of comparing every pair."""
 
 import numpy as np
+import pytest
 
 from gavelpost.llm.embedding_dedup import near_duplicate_vectors
 from gavelpost.llm.neighbour_descent import Descent
+from gavelpost.llm.sketches import cosine_ceilings, quantise
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, embeddings, with_clashes
 from tests.llm.plain import components
 from tests.support import frame, values
@@ -21,6 +23,16 @@ def brute_force(vectors, labels):
     return [(n, links, first[n], first[n] == n) for n, links in enumerate(linked.sum(axis=1))]
 
 
+@pytest.mark.parametrize("length", [1, 2, 24, 1536])
+@pytest.mark.parametrize("dominance", [0, 5])
+def test_sketches_bound_the_cosine_closely_from_above(length, dominance):
+    vectors = np.random.default_rng(length).standard_normal((200, length))
+    vectors[:, 0] += dominance * length**0.5
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    excess = cosine_ceilings(quantise(units)) - units @ units.T
+    assert -1e-12 < excess.min() and excess.max() < 0.05
+
+
 def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
     draw = np.random.default_rng(0)
     chain = np.zeros((20, 24))
