@@ -7,6 +7,7 @@ written out as pairs: those in its tight core by the triangle inequality, the ot
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from gavelpost.llm.components import smallest_reachable, star_edges
 from gavelpost.llm.frames import let, lookup_by
+from gavelpost.llm.link_audit import audit_links
 from gavelpost.llm.neighbour_descent import Descent, neighbour_graph
 from gavelpost.llm.vectors import is_usable, unit_rows
 from gavelpost.operators.graphs import connected_components
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage, stage_and_count
 
+log = logging.getLogger(__name__)
+
 # Keeps rounding errors from letting a vector into a core.
 _MARGIN = 1e-9
 
@@ -37,7 +41,8 @@ def near_duplicate_vectors(
     - ``n_links``: the other rows linked to it directly. Repeated rows link to each other.
     - ``component_id``: the smallest ``vec_id`` that links reach, its own included.
     - ``kept``: whether that is its own id; false for a null id.
-    - ``audited_recall``: the share of its true links that a sampled vector has in the graph.
+    - ``audited_recall``: the mean share of its true links to unequal vectors that a sampled vector
+      has in ``n_links``, in a crowd or not. A warning is logged if that is below the target.
 
     Unusable vectors and null labels link with nothing, nor do vectors of different lengths. Other
     columns are ignored, and an empty table gives no rows.
@@ -60,10 +65,13 @@ def near_duplicate_vectors(
             "first_id",
         )
     )
-    graph, recall = neighbour_graph(nodes.drop("digest", "first_id"), count, threshold, effort)
+    audit = audit_links(nodes, count, threshold, effort.audit_size, effort.max_neighbours)
+    graph = neighbour_graph(nodes.drop("digest", "first_id"), audit.links, threshold, effort)
     ties = stage(_ties(graph, nodes.select("node", "embedding"), threshold, effort))
 
     reach = ties.groupBy(F.col("a").alias("node")).agg(F.sum("rows").alias("rows"))
+    if (recall := audit.recall(reach)) < effort.target_recall:
+        log.warning("the audited recall is only %.4f; try more trees or sweeps", recall)
     smallest = smallest_reachable(nodes, ties.select("a", "b"), "first_id")
     verdicts = (
         nodes.join(reach, "node", "left")

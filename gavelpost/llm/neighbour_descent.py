@@ -27,9 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelpost.llm.batches import merged_batches, sorted_groups
-from gavelpost.llm.frames import hash_sample
 from gavelpost.llm.sketches import cosine_ceilings, sketch, sketch_rows
-from gavelpost.llm.vectors import unit_rows
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage
 
@@ -67,16 +65,15 @@ class Descent:
 
 
 def neighbour_graph(
-    nodes: DataFrame, count: int, threshold: float, effort: Descent
-) -> tuple[DataFrame, float]:
-    """The nodes with their lists, and the audited recall of links, which reach ``threshold``.
-
-    The ``count`` nodes have a unique ``node``, a ``scope`` and a usable ``embedding``. Only nodes
-    of one scope are compared. In place of the embedding they get ``entries`` of ``other`` and
-    ``cosine``, the number of ``links`` among those, and whether they are ``crowded``, and so may
-    have more links than that.
+    nodes: DataFrame, true_links: dict[int, list], threshold: float, effort: Descent
+) -> DataFrame:
+    """The nodes with their lists, refined until they hold the ``true_links`` of audited nodes.
+
+    The nodes have a unique ``node``, a ``scope`` and a usable ``embedding``. Only nodes of one
+    scope are compared. In place of the embedding they get ``entries`` of ``other`` and ``cosine``,
+    the number of ``links`` among those, which reach ``threshold``, and whether they are
+    ``crowded``, and so may have more links than that.
     """
-    true_links = _audit(nodes, count, threshold, effort)
     nodes = stage(nodes.withColumn("sketch", sketch()).drop("embedding"))
     graph = _with_lists(nodes.withColumn("entries", F.lit(None).cast(_ENTRIES)), threshold, effort)
     found = 0
@@ -94,9 +91,7 @@ def neighbour_graph(
         settled = number > 0 and found - before <= effort.settled_gain * found
         if settled and recall >= effort.target_recall:
             break
-    if recall < effort.target_recall:
-        log.warning("the audited recall is only %.4f after %d sweeps", recall, effort.max_sweeps)
-    return graph, recall
+    return graph
 
 
 def _with_lists(nodes: DataFrame, threshold: float, effort: Descent) -> DataFrame:
@@ -207,30 +202,6 @@ def _merge(graph: DataFrame, offers: DataFrame, threshold: float, effort: Descen
     )
 
 
-def _audit(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> dict[int, list]:
-    """By brute force, as many true links as a list can hold, for sampled nodes that have any."""
-    vectors = nodes.select("node", "scope", "embedding")
-    point = F.struct("scope", "embedding")
-    sample = hash_sample(vectors, point, effort.audit_size, count).toArrow()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        sampled_scopes = sample["scope"].to_numpy()
-        for batch in batches:
-            scopes = batch["scope"].to_numpy()
-            for scope in np.intersect1d(scopes, sampled_scopes):
-                audited = sample.filter(sampled_scopes == scope)
-                ids, rows = audited["node"].to_numpy(), batch.filter(scopes == scope)
-                cosines = unit_rows(audited["embedding"]) @ unit_rows(rows["embedding"]).T
-                linked = (cosines >= threshold) & (ids[:, None] != rows["node"].to_numpy())
-                own, other = np.nonzero(linked & (linked.cumsum(axis=1) <= effort.max_neighbours))
-                yield {"node": ids[own], "other": rows["node"].to_numpy()[other]}
-
-    links = vectors.mapInArrow(lambda rows: merged_batches(compare(rows)), "node long, other long")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("other"))
-    held = links.withColumn("rank", rank).where(F.col("rank") <= effort.max_neighbours)
-    return dict(held.groupBy("node").agg(F.collect_list("other")).collect())
-
-
 def _progress(graph: DataFrame, true_links: dict[int, list]) -> tuple[int, float]:
     """The links on all lists, and the audited nodes' mean share of their true links.
 

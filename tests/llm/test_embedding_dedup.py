@@ -74,6 +74,17 @@ def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
     assert recall(0) < 0.9 and recall(6) >= 0.99
 
 
+def test_the_audit_tells_of_crowds_that_never_met(spark, caplog):
+    # Two linked directions at twenty lengths each fill a leaf apiece. Every vector comes twice.
+    centres = cloud(np.random.default_rng(2), 2, 0.09)
+    vectors = np.vstack([centres * length for length in range(1, 21)] * 2).astype(np.float32)
+    assert {row[1] for row in brute_force(vectors, np.zeros(80))} == {79}
+    effort = Descent(neighbours=4, max_neighbours=8, trees=1, block_rows=20, max_sweeps=0)
+    found = near_duplicate_vectors(embeddings(spark, vectors), effort=effort)
+    assert values(found, "n_links", "audited_recall") == [(39, pytest.approx(38 / 78))] * 80
+    assert "recall is only" in caplog.text
+
+
 def test_odd_rows_link_with_nothing_but_their_copies(spread_spark):
     unusable = [(n, vector, 1) for n, vector in enumerate(UNUSABLE_VECTORS * 2, start=10)]
     rows = [
