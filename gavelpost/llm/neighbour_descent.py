@@ -83,8 +83,8 @@ def neighbour_graph(
         if number:
             groups.append(_neighbourhoods(graph, effort))
         offers = union_all(_local_join(members, threshold, effort) for members in groups)
-        merged = nodes.join(_merge(graph, offers, threshold, effort), "node", "left")
-        graph = stage(_with_lists(merged, threshold, effort))
+        lists = _merge(graph, offers, threshold, effort, has_hubs=number > 0)
+        graph = stage(_with_lists(nodes.join(lists, "node", "left"), threshold, effort))
 
         before, (found, recall) = found, _progress(graph, true_links)
         log.info("sweep %d: %d links listed, audited recall %.4f", number, found, recall)
@@ -180,11 +180,18 @@ def _local_join(members: DataFrame, threshold: float, effort: Descent) -> DataFr
     return members.mapInArrow(lambda batches: merged_batches(compare(batches)), schema)
 
 
-def _merge(graph: DataFrame, offers: DataFrame, threshold: float, effort: Descent) -> DataFrame:
-    """The best of each node's entries and offers, in a list just long enough not to saturate."""
+def _merge(
+    graph: DataFrame, offers: DataFrame, threshold: float, effort: Descent, has_hubs: bool
+) -> DataFrame:
+    """The best of each node's entries and offers, in a list just long enough not to saturate.
+
+    A hub's many offers are thinned out by pair before they meet. Leaves alone offer a node at most
+    one list per tree, so without hubs the offers go straight to their node, in one shuffle.
+    """
     held = graph.select("node", F.inline("entries")).withColumn("fresh", F.lit(False))
+    candidates = held.unionByName(offers.withColumn("fresh", F.lit(True)))
     pairs = (
-        held.unionByName(offers.withColumn("fresh", F.lit(True)))
+        (candidates if has_hubs else candidates.repartition("node"))
         .groupBy("node", "other")
         .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
     )
