@@ -3,6 +3,8 @@
 Equal vectors collapse into one node first, and NN-descent finds each node's links. Where a crowd
 of near copies has more links than a list may hold, they are counted exactly, without ever being
 written out as pairs: those in its tight core by the triangle inequality, the others tile by tile.
+Every outside vector that is near enough to link with a crowd visits its tiles too, so a crowded
+node gets all its links, whatever the lists held.
 """
 
 from __future__ import annotations
@@ -12,22 +14,24 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gavelpost.llm.components import smallest_reachable, star_edges
 from gavelpost.llm.frames import let, lookup_by
 from gavelpost.llm.link_audit import audit_links
 from gavelpost.llm.neighbour_descent import Descent, neighbour_graph
-from gavelpost.llm.vectors import is_usable, unit_rows
+from gavelpost.llm.vectors import is_usable, matrix, unit_rows
 from gavelpost.operators.graphs import connected_components
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage, stage_and_count
 
 log = logging.getLogger(__name__)
 
-# Keeps rounding errors from letting a vector into a core.
+# Keeps rounding errors from letting a vector into a core, or from keeping a visitor out.
 _MARGIN = 1e-9
+# About how many vectors, and how many centres of crowds, meet at once in the search for visitors.
+_SEARCH_ROWS = 2048
 
 
 def near_duplicate_vectors(
@@ -102,7 +106,7 @@ def _ties(graph: DataFrame, vectors: DataFrame, threshold: float, effort: Descen
 
     Links between ordinary nodes come from the lists, and are confirmed on the ``vectors``. All
     links of a crowded node come from its crowd, which also takes in the nodes listed within twice
-    the threshold's angle.
+    the threshold's angle, and from the visitors that crowds have.
     """
     near = graph.select("node", "copies", "crowded", F.inline("entries")).where(
         F.col("cosine") >= 2 * threshold**2 - 1
@@ -115,11 +119,16 @@ def _ties(graph: DataFrame, vectors: DataFrame, threshold: float, effort: Descen
     if not crowded:
         return ties
     crowds = connected_components(edges.where(in_crowd).select("node", "other").toDF("a", "b"))
-    members = graph.select("node", "copies", "crowded").join(crowds, "node").join(vectors, "node")
-    members = _with_cores(stage(members), threshold)
+    nodes = graph.select("node", "scope", "copies", "crowded").join(crowds, "node", "left")
+    nodes = nodes.join(vectors, "node")
+    members = stage(nodes.where("component IS NOT NULL"))
+    centres = stage(_centres(members))
+    members = stage(_with_cores(members, centres, threshold))
+    visitors = stage(_visitors(nodes, _with_limits(centres, members, threshold)))
+    present = _with_sizes(members, visitors)
     others = F.col("core_copies") - F.col("copies")
-    in_cores = members.where("core").select("node", "core_node", others).toDF(*ties.columns)
-    return union_all([ties, in_cores, _count_in_tiles(members, threshold, effort)])
+    in_cores = present.where("core").select("node", "core_node", others).toDF(*ties.columns)
+    return union_all([ties, in_cores, _count_in_tiles(present, threshold, effort)])
 
 
 def _confirm(listed: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -135,26 +144,92 @@ def _confirm(listed: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     return links.select(both_ways.alias("a", "b", "rows"))
 
 
-def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark each crowd's ``core``, and add the sizes of the core and of the rim around it.
+def _centres(members: DataFrame) -> DataFrame:
+    """Each crowd's mean direction as its ``centre``, which is zero if the members cancel out."""
+    axes = F.posexplode(_direction("embedding")).alias("axis", "part")
+    parts = members.select("component", "scope", axes)
+    sums = parts.groupBy("component", "scope", "axis").agg(F.sum("part").alias("part"))
+    mean = F.sort_array(F.collect_list(F.struct("axis", "part")))["part"]
+    centre = F.transform(_direction(mean), lambda x: F.coalesce(x, F.lit(0.0)))
+    return sums.groupBy("component", "scope").agg(centre.alias("centre"))
+
+
+def _with_cores(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Add each member's cosine to its centre as ``closeness``, and mark each crowd's ``core``.
 
-    The core lies within half the threshold's angle of the mean direction, so all of it is linked.
+    The core lies within half the threshold's angle of the centre, so all of it is linked.
     """
-    parts = members.select("component", F.posexplode(_direction("embedding")).alias("axis", "part"))
-    sums = parts.groupBy("component", "axis").agg(F.sum("part").alias("part"))
-    mean = F.sort_array(F.collect_list(F.struct("axis", "part")))["part"]
-    centres = sums.groupBy("component").agg(_direction(mean).alias("centre"))
-    near = _dot(_direction("embedding"), "centre") > math.cos(math.acos(threshold) / 2) + _MARGIN
-    core = F.col("crowded") & near.eqNullSafe(True)
-    marked = lookup_join(members, centres, "component").withColumn("core", core).drop("centre")
-    marked, core = stage(marked), F.col("core")
-    sizes = marked.groupBy("component").agg(
+    near = F.col("closeness") > math.cos(math.acos(threshold) / 2) + _MARGIN
+    return (
+        lookup_join(members, centres.drop("scope"), "component")
+        .withColumn("closeness", _dot(_direction("embedding"), "centre"))
+        .withColumn("core", F.col("crowded") & near)
+        .drop("centre")
+    )
+
+
+def _with_limits(centres: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Add the ``limit``: the least cosine to the centre that a vector linked to a member can have.
+
+    By the triangle inequality, its angle is the crowd's radius plus the threshold's angle.
+    """
+    radius = F.acos(F.greatest(F.min("closeness") - _MARGIN, F.lit(-1.0)))
+    limit = F.cos(F.least(radius + math.acos(threshold), F.lit(math.pi))) - _MARGIN
+    return centres.join(members.groupBy("component").agg(limit.alias("limit")), "component")
+
+
+def _visitors(nodes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each node once more for every other crowd whose limit it reaches, with that ``component``.
+
+    Of two crowds only the one with the higher label visits, so that no pair is counted twice.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("scope").agg(F.ceil(F.count("*") / _SEARCH_ROWS).alias(name))
+
+    cuts = stage(parts(nodes, "slices").join(parts(centres, "packs"), "scope"))
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        part = F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own)
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        # Both sides stem from the same rows, and Spark tells their columns apart only if renamed.
+        renamed = (F.col(name).alias(name) for name in rows.columns)
+        sent = lookup_join(rows, cuts, "scope").select(*renamed, part, partners)
+        return sent.groupBy("scope", "slice", "pack")
+
+    result = nodes.select("node", "copies", "crowded", "embedding", "component").schema
+
+    def admit(met: pa.Table, crowds: pa.Table) -> pa.Table:
+        met = met.select(result.names)
+        if not len(met) or not len(crowds):
+            return met.slice(0, 0)
+        homes = met["component"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        hosts = crowds["component"].to_numpy()
+        cosines = unit_rows(met["embedding"]) @ matrix(crowds["centre"]).T
+        row, host = np.nonzero((cosines >= crowds["limit"].to_numpy()) & (homes[:, None] > hosts))
+        return met.drop_columns("component").take(row).append_column("component", [hosts[host]])
+
+    sides = dealt(nodes, "node", "slice", "pack"), dealt(centres, "component", "pack", "slice")
+    return sides[0].cogroup(sides[1]).applyInArrow(admit, result)
+
+
+def _with_sizes(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Members and visitors, with the sizes of the crowd's core, its rim and its visit."""
+    core, visitor = F.col("core"), F.col("visitor")
+    present = union_all(
+        [
+            members.withColumn("visitor", F.lit(False)),
+            visitors.withColumns({"visitor": F.lit(True), "core": F.lit(False)}),
+        ]
+    )
+    sizes = present.groupBy("component").agg(
         F.count_if(core).alias("core_size"),
-        F.count_if(~core).alias("rim_size"),
+        F.count_if(~core & ~visitor).alias("rim_size"),
+        F.count_if(visitor).alias("visit_size"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("node"))).alias("core_node"),
     )
-    return lookup_join(marked, sizes, "component")
+    return lookup_join(present, sizes, "component")
 
 
 def _dot(a: Column | str, b: Column | str) -> Column:
@@ -167,17 +242,29 @@ def _direction(vector: Column | str) -> Column:
     return let(length, lambda bound: F.transform(vector, lambda x: F.try_divide(x, bound)))
 
 
-def _count_in_tiles(members: DataFrame, threshold: float, effort: Descent) -> DataFrame:
-    """Cut rim and core into blocks, and compare each block of the rim with all of its crowd."""
-    rim, core = (F.ceil(F.col(size) / effort.block_rows) for size in ("rim_size", "core_size"))
-    draw, in_core = F.xxhash64("node"), F.col("core")
-    block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
-    partners = F.when(in_core, rim).otherwise(rim + core)
+def _count_in_tiles(present: DataFrame, threshold: float, effort: Descent) -> DataFrame:
+    """Cut core, rim and visitors into blocks, numbered in that order, and compare those in pairs.
+
+    The core need not meet itself, nor the visitors each other.
+    """
+    sizes = "core_size", "rim_size", "visit_size"
+    core, rim, visit = (F.ceil(F.col(size) / effort.block_rows) for size in sizes)
+
+    def placed(start: Column, blocks: Column, first: Column, end: Column) -> Column:
+        block = start + F.pmod(F.xxhash64("node"), blocks)
+        return F.struct(block.alias("block"), first.alias("first"), (end - 1).alias("last"))
+
+    place = (
+        F.when(F.col("core"), placed(F.lit(0), core, core, core + rim + visit))
+        .when(F.col("visitor"), placed(core + rim, visit, F.lit(0), core + rim))
+        .otherwise(placed(core, rim, F.lit(0), core + rim + visit))
+    )
     tiles = (
-        members.where(rim > 0)
-        .groupBy("component", block.alias("block"), partners.alias("partners"))
+        present.where(rim + visit > 0)
+        .select("*", F.inline(F.array(place)))
+        .groupBy("component", "block", "first", "last")
         .agg(F.collect_list(F.struct("node", "copies", "crowded", "embedding")).alias("members"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 

@@ -10,12 +10,14 @@ Sweeps shuffle and compare only sketches, so a listed ``cosine`` is a close uppe
 lost to that, but the caller has to confirm the listed ones on the vectors themselves.
 
 All links rank alike, so a list that cannot hold them all keeps a random draw. The nearest ones
-would all lie in the node's own crowd, and hide its links to the next.
+would all lie in the node's own crowd, and hide its links to the next. Such a node is *crowded*: its
+list takes no more offers, and the caller has to find its links by other means.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import fmean
@@ -100,7 +102,9 @@ def _with_lists(nodes: DataFrame, threshold: float, effort: Descent) -> DataFram
     links = F.size(F.filter(entries, lambda entry: entry["cosine"] >= threshold))
     crowded = F.col("links") >= effort.max_neighbours
     full = F.size("entries") >= effort.neighbours
-    floor = F.when(crowded, _CLOSED).when(full, F.array_min("entries.cosine")).otherwise(_NO_FLOOR)
+    # A list that can still grow takes any link, even one weaker than all that it holds.
+    weakest = F.least(F.array_min("entries.cosine"), F.lit(math.nextafter(threshold, 0)))
+    floor = F.when(crowded, _CLOSED).when(full, weakest).otherwise(_NO_FLOOR)
     counted = nodes.withColumns({"entries": entries, "links": links})
     return counted.withColumns({"crowded": crowded, "floor": floor})
 
@@ -212,14 +216,13 @@ def _merge(
 def _progress(graph: DataFrame, true_links: dict[int, list]) -> tuple[int, float]:
     """The links on all lists, and the audited nodes' mean share of their true links.
 
-    A crowded node counts as complete, and as one link, so that crowds hide no missed pairs.
+    A crowded node counts as one link and has no share, so that crowds hide no missed pairs.
     """
     lists = F.struct("node", "crowded", "entries.other")
     audited = F.when(F.col("node").isin(list(true_links)), lists)
     counted = F.when(F.col("crowded"), 1).otherwise(F.col("links"))
     listed, checked = graph.agg(F.sum(counted), F.collect_list(audited)).first()
     shares = [
-        1.0 if crowded else np.isin(true_links[node], others).mean()
-        for node, crowded, others in checked
+        np.isin(true_links[node], others).mean() for node, crowded, others in checked if not crowded
     ]
     return listed or 0, fmean(shares or [1.0])

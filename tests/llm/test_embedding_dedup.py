@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gavelpost.llm.embedding_dedup import near_duplicate_vectors
-from gavelpost.llm.neighbour_descent import Descent
+from gavelpost.llm.neighbour_descent import Descent, _progress, _with_lists
 from gavelpost.llm.sketches import cosine_ceilings, quantise
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, embeddings, with_clashes
 from tests.llm.plain import components
@@ -59,7 +59,7 @@ def test_tight_crowds_that_link_to_each_other_are_one_component(spark):
     assert values(found.drop("audited_recall")) == expected
 
 
-def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
+def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark, caplog):
     draw = np.random.default_rng(1)
     vectors = np.vstack([cloud(draw, 10, 0.1) for _ in range(40)]).astype(np.float32)
     true_links = [row[1] for row in brute_force(vectors, np.zeros(400))]
@@ -72,17 +72,46 @@ def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
         return found
 
     assert recall(0) < 0.9 and recall(6) >= 0.99
+    assert caplog.text.count("recall is only") == 1
 
 
-def test_the_audit_tells_of_crowds_that_never_met(spark, caplog):
+def test_crowds_that_never_met_are_linked(spark, caplog):
     # Two linked directions at twenty lengths each fill a leaf apiece. Every vector comes twice.
     centres = cloud(np.random.default_rng(2), 2, 0.09)
     vectors = np.vstack([centres * length for length in range(1, 21)] * 2).astype(np.float32)
     assert {row[1] for row in brute_force(vectors, np.zeros(80))} == {79}
     effort = Descent(neighbours=4, max_neighbours=8, trees=1, block_rows=20, max_sweeps=0)
     found = near_duplicate_vectors(embeddings(spark, vectors), effort=effort)
-    assert values(found, "n_links", "audited_recall") == [(39, pytest.approx(38 / 78))] * 80
-    assert "recall is only" in caplog.text
+    assert values(found, "n_links", "component_id", "audited_recall") == [(79, 0, 1.0)] * 80
+    assert "recall is only" not in caplog.text
+
+
+def test_crowds_get_the_links_that_no_list_holds(spread_spark, monkeypatch):
+    # Crowds on an arc, so far apart that few of their pairs link, and a loner beside each.
+    draw = np.random.default_rng(3)
+    centres = np.zeros((6, 24))
+    centres[:, 0], centres[:, 1] = np.cos(np.arange(6) * 0.204), np.sin(np.arange(6) * 0.204)
+    crowds = centres.repeat(60, axis=0) + 0.001 * draw.standard_normal((360, 24))
+    vectors = np.vstack([crowds, centres + 0.204 * np.eye(24)[2:8]]).astype(np.float32)
+    expected = brute_force(vectors, np.zeros(366))
+    assert {first for _, _, first, _ in expected} == {0}
+
+    monkeypatch.setattr("gavelpost.llm.embedding_dedup._SEARCH_ROWS", 4, raising=False)
+    effort = Descent(neighbours=4, max_neighbours=8, trees=3, block_rows=20, max_sweeps=0)
+    found = near_duplicate_vectors(embeddings(spread_spark, vectors), effort=effort)
+    assert values(found.drop("audited_recall")) == expected
+
+
+def test_crowded_nodes_do_not_raise_the_recall_that_ends_the_sweeps(spark):
+    schema = "node long, crowded boolean, links int, entries array<struct<other: long>>"
+    graph = frame(spark, [(1, True, 1, [(5,)]), (2, False, 1, [(3,)])], schema)
+    assert _progress(graph, {1: [5, 6], 2: [3, 4]}) == (2, 0.5)
+
+
+def test_a_list_of_strong_links_still_takes_a_weak_one(spark):
+    schema = "entries array<struct<other: long, cosine: double, fresh: boolean>>"
+    lists = frame(spark, [([(n, 0.999, False) for n in range(8)],)], schema)
+    assert _with_lists(lists, 0.98, Descent()).first().floor < 0.98
 
 
 def test_odd_rows_link_with_nothing_but_their_copies(spread_spark):
