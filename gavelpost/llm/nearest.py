@@ -3,6 +3,7 @@
 Every vector gets a binary code. The codes are dealt into shards of bounded size and the queries
 into blocks. A task indexes one shard, retrieves for each query of one block all codes within the
 radius, and reranks them on the original floats. The radius is calibrated against brute force.
+A query with too few codes within it is compared with all rows of all shards.
 """
 
 from __future__ import annotations
@@ -100,30 +101,48 @@ def search(
 
     Queries are rows of ``vec_id`` and ``embedding``, admitted as in ``build_index``. The score is
     the exact distance in double precision, and ties go to the smaller id. The row with the query's
-    own id is no candidate. A query gets fewer than ``k`` rows only if the index has no more: in
-    one shard its radius grows until there are enough.
+    own id is no candidate. A query gets fewer than ``k`` rows only if the index has no more: one
+    that finds fewer within the radius is searched again without a radius, and so exactly.
 
     A task holds about ``shard_rows`` indexed vectors and ``block_rows`` queries.
     """
-    coder, k, radius = index.coder, index.k, index.radius
-    fitting = _one_per_id(queries).where(F.size("embedding") == len(coder.centre))
+    fitting = _one_per_id(queries).where(F.size("embedding") == len(index.coder.centre))
     asked, count = stage_and_count(fitting)
+    last = F.col("rank") == index.k
+    near = _search_within(index, asked, count, index.radius, shard_rows, block_rows)
+    near, served = stage_and_count(near, last)
+    if served == count:
+        return near
+    complete = near.where(last).select("query_id")
+    isolated = asked.join(complete.toDF("vec_id"), "vec_id", "anti")
+    far = _search_within(index, isolated, count - served, None, shard_rows, block_rows)
+    return near.join(complete, "query_id", "semi").unionByName(far)
+
+
+def _search_within(
+    index: VectorIndex,
+    asked: DataFrame,
+    count: int,
+    radius: int | None,
+    shard_rows: int,
+    block_rows: int,
+) -> DataFrame:
+    """The nearest rows to ``count`` queries among the codes within ``radius``, or among all."""
+    coder, k = index.coder, index.k
     shards = max(1, math.ceil(index.size / max(shard_rows, 16 * (k + 1))))
     blocks = max(1, math.ceil(count / block_rows))
 
-    def probe(shard: int, held: pa.Table, block: pa.Table) -> Iterator[dict[str, np.ndarray]]:
+    def probe(held: pa.Table, block: pa.Table) -> Iterator[dict[str, np.ndarray]]:
         codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint16).reshape(len(held), -1)
-        tables, ids = MultiIndex(codes), held["vec_id"].to_numpy()
+        tables, ids = None if radius is None else MultiIndex(codes), held["vec_id"].to_numpy()
         vectors, points = matrix(held["embedding"]), matrix(block["embedding"])
         for own, point, code in zip(block["vec_id"].to_numpy(), points, coder.codes(points)):
-            reach, enough = radius, min(k + 1, len(ids)) if own % shards == shard else 0
-            while len(found := tables.within(code, reach)) < enough:
-                reach += len(code)
+            found = slice(None) if tables is None else tables.within(code, radius)
             yield _closest(own, point, code, ids[found], vectors[found], codes[found], k)
 
-    def search_tile(key: tuple, held: pa.Table, block: pa.Table) -> pa.Table:
+    def search_tile(held: pa.Table, block: pa.Table) -> pa.Table:
         sides = [_unpacked(side) for side in (held, block) if len(side)]
-        found = merged_batches(probe(key[0].as_py(), *sides)) if len(sides) == 2 else []
+        found = merged_batches(probe(*sides)) if len(sides) == 2 else []
         columns = {"query_id": "int64", "vec_id": "int64", "score": "float64", "bits": "int32"}
         return pa.Table.from_batches(found, pa.schema(columns))
 

@@ -53,6 +53,21 @@ def test_recall_and_scores_against_brute_force(spread_spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_isolated_queries_get_their_true_neighbours_from_all_shards(spread_spark):
+    draw = np.random.default_rng(0)
+    clusters = draw.standard_normal((50, 32)).repeat(30, axis=0)
+    vectors = (clusters + 0.01 * draw.standard_normal((1500, 32))).astype(np.float32)
+    index = nearest.build_index(embeddings(spread_spark, vectors), sample_size=500)
+    points = dict(enumerate(draw.standard_normal((8, 32)).astype(np.float32), start=2000))
+    isolated = [(n, point.tolist(), 0) for n, point in points.items()]
+    queries = embeddings(spread_spark, vectors[:2], more=isolated)
+    found = values(nearest.search(index, queries, shard_rows=200, block_rows=4))
+    assert [row[:2] for row in found] == [(n, r) for n in (0, 1, *points) for r in range(1, 11)]
+    for query, point in points.items():
+        true = np.argsort(np.linalg.norm(vectors.astype(float) - point, axis=1))[:10]
+        assert [vec_id for asked, _, vec_id, _ in found if asked == query] == list(true)
+
+
 def test_few_and_odd_rows_give_all_candidates_there_are(spread_spark):
     rows = [
         (0, [1.0, 0.0], None),
