@@ -36,17 +36,26 @@ class BlockMaxIndex:
         np.maximum.at(self.maxima.reshape(-1), cells, weights)
 
     def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
+        self, terms: np.ndarray, weights: np.ndarray, k: int, base: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive scores, best first, ties by number."""
-        bounds = (weights[:, None] * self.maxima[terms]).sum(axis=0).round(_DECIMALS)
+        """The ``k`` examples with the highest positive scores, best first, ties by number.
+
+        ``base`` holds what each example has scored already, on terms outside this index.
+        """
+        scored = np.zeros((self.maxima.shape[1], self.block_size))
+        if base is not None:
+            scored.reshape(-1)[: len(base)] = base[: scored.size]
+        bounds = (weights @ self.maxima[terms] + scored.max(axis=1)).round(_DECIMALS)
         unread = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         examples, scores = np.empty(0, np.int64), np.empty(0)
-        stride = 2
+        stride = 2 if base is None else k
         while len(unread):
             blocks, unread, stride = unread[:stride], unread[stride:], 2 * stride
-            more, more_scores = self._read(blocks, terms, weights)
+            more, more_scores = self._read(blocks, terms, weights, scored[blocks].ravel())
             examples, scores = np.append(examples, more), np.append(scores, more_scores)
+            if len(scores) > k:
+                leading = scores >= np.partition(scores, -k)[-k]
+                examples, scores = examples[leading], scores[leading]
             best = np.lexsort((examples, -scores))[:k]
             examples, scores = examples[best], scores[best]
             if len(best) == k:
@@ -56,7 +65,7 @@ class BlockMaxIndex:
         return examples, scores
 
     def _read(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray, base: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The examples of some blocks that share a term with the query, and their scores."""
         cells = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
@@ -64,6 +73,6 @@ class BlockMaxIndex:
         postings = spread_ranges(self.starts[cells], lengths)
         term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
         slots = block * self.block_size + self.places[postings]
-        scores = np.bincount(slots, weights[term] * self.weights[postings])
+        scores = base + np.bincount(slots, weights[term] * self.weights[postings], len(base))
         block, place = np.divmod(found := np.flatnonzero(scores), self.block_size)
         return blocks[block] * self.block_size + place, scores[found].round(_DECIMALS)

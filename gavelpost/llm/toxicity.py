@@ -1,8 +1,10 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a long text toxic, and over the full vocabulary they drown among the rest. So the
-terms that the labels show to be telling get a dimension each, and all other terms share one. The
-nearest examples vote, weighted by their closeness, and the vote is calibrated on the examples.
+terms that the labels show to be telling have their full weight, and all other words together weigh
+as one term. Part of that weight lies in a dimension that they share, and the rest is spread over a
+dimension for each word. The nearest examples vote, weighted by their closeness, and the vote is
+calibrated on the examples.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from gavelpost.llm.block_max import BlockMaxIndex
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.frames import text_or_empty
 from gavelpost.llm.logistic import fit_ridge, sigmoid
+from gavelpost.llm.word_index import WordIndex
 from gavelpost.storage.scratch import stage
 
 OTHER_TERMS = "<other>"
@@ -32,6 +36,8 @@ OTHER_TERMS = "<other>"
 _STEM_LETTERS = (4, 5, 6)
 # Added to a neighbour's cosine distance, so that an identical example cannot outvote all others.
 _SOFTENING = 0.05
+# The part of the other words' squared weight that lies in dimensions of their own.
+_OWN_SHARE = 0.25
 
 
 class Vectors(NamedTuple):
@@ -44,11 +50,17 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vocabulary with its IDF, the indexed examples, and the calibration of their votes."""
+    """Telling terms and other words, each with IDF and index, and the calibration of votes.
+
+    The parts for the words are large, so they are broadcast once for all steps that need them.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
     index: BlockMaxIndex
+    words: Broadcast[pa.Array]
+    word_idf: Broadcast[np.ndarray]
+    word_index: Broadcast[WordIndex]
     example_ids: pa.Array
     labels: np.ndarray
     neighbours: int
@@ -59,18 +71,15 @@ class ToxicityModel:
         weights = (1 - cosines + _SOFTENING) ** -2.0
         return float(weights @ self.labels[examples] / weights.sum()) if len(weights) else 0.0
 
-    def nearest(
-        self, counts: Vectors, size: int, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ``k`` nearest examples and their cosines, for each of ``size`` rows of counts."""
-        rows, terms, weights = _unit_tf_idf(counts, self.idf)
-        seen = {}
-        for start, end in pairwise(np.searchsorted(rows, np.arange(size + 1))):
-            query = terms[start:end], weights[start:end]
-            key = query[0].tobytes(), query[1].tobytes()
-            if key not in seen:
-                seen[key] = self.index.nearest(*query, k)
-            yield seen[key]
+    def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``k`` nearest examples and their cosines, for each text."""
+        words, word_idf = self.words.value, self.word_idf.value
+        by_term, by_word = _vectors(texts, self.vocabulary, self.idf, words, word_idf)
+        rows, terms, weights = by_term
+        spans = pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)))
+        for (start, end), base in zip(spans, self.word_index.value.scores(*by_word, len(texts))):
+            examples, cosines = self.index.nearest(terms[start:end], weights[start:end], k, base)
+            yield examples, np.minimum(cosines, 1)
 
 
 def fit_toxicity(
@@ -83,7 +92,7 @@ def fit_toxicity(
     strictness: Sequence[float] = (4.0, 3.0),
     min_odds_ratio: float = 10.0,
 ) -> ToxicityModel:
-    """Index labelled examples. The model's size is bounded by ``max_examples`` and ``max_terms``.
+    """Index labelled examples. The model holds the distinct words of ``max_examples`` texts.
 
     Args:
         docs: The documents that the labels refer to.
@@ -91,7 +100,7 @@ def fit_toxicity(
         corpus: The documents over all of which the IDF is counted; by default ``docs``.
         neighbours: How many examples vote.
         max_examples: The size of the sample of labelled documents.
-        max_terms: The most terms with a dimension of their own; the strongest are taken.
+        max_terms: The most terms that have their full weight; the strongest are taken.
         strictness: For each search for terms, the multiple of the logarithm of the number of
             examples that a term's G statistic must reach. A later search sees only the examples
             that no term explains yet, among which rare terms stand out and chance ones do not.
@@ -103,12 +112,11 @@ def fit_toxicity(
         unexplained = _without_terms(examples, telling) if telling else examples
         telling += _telling_terms(unexplained, max_terms - len(telling), factor, min_odds_ratio)
     vocabulary = pa.array([OTHER_TERMS, *telling])
-    idf = _inverse_document_frequency(docs if corpus is None else corpus, vocabulary)
-
-    ids, targets, counts = _example_counts(examples, vocabulary)
-    index = BlockMaxIndex(*_unit_tf_idf(counts, idf), len(vocabulary))
-    model = ToxicityModel(vocabulary, idf, index, ids, targets, neighbours)
-    return replace(model, calibration=_calibrate(model, counts))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    words = broadcast(_distinct_words(examples))
+    idf, word_idf = _inverse_frequencies(docs if corpus is None else corpus, vocabulary, words)
+    model = _index_examples(examples, vocabulary, idf, words, broadcast(word_idf), neighbours)
+    return replace(model, calibration=_calibrate(model, examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
@@ -130,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) ->
         return score, [(*witnesses[e], cosine) for e, cosine in zip(examples[:evidence], cosines)]
 
     def score(texts: pa.Array) -> pa.Array:
-        found = model.nearest(term_counts(texts, model.vocabulary), len(texts), model.neighbours)
+        found = model.nearest(texts, model.neighbours)
         return pa.array([judge(*neighbours) for neighbours in found], result)
 
     scored = F.inline(F.array(map_texts("text", score, result)))
@@ -139,7 +147,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) ->
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> Vectors:
     """How often each text holds each term of the vocabulary, whose first entry counts the rest."""
-    rows, words, forms = _terms(texts)
+    return _count_terms(*_terms(texts), vocabulary)[0]
+
+
+def _count_terms(
+    rows: np.ndarray, words: np.ndarray, forms: list[pa.Array], vocabulary: pa.Array
+) -> tuple[Vectors, np.ndarray]:
+    """The counts of the vocabulary, and which of the words hold a telling term."""
     numbers = np.stack([pc.index_in(form, vocabulary).fill_null(0).to_numpy() for form in forms])
     telling = numbers.any(axis=0)[words]
     terms = numbers[:, words[telling]]
@@ -149,7 +163,33 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> Vectors:
     cells = np.append(cells, np.flatnonzero(others) * len(vocabulary))
     order = np.argsort(cells)
     counts = np.append(counts, others[others > 0])
-    return Vectors(*np.divmod(cells[order], len(vocabulary)), counts[order])
+    return Vectors(*np.divmod(cells[order], len(vocabulary)), counts[order]), telling
+
+
+def _all_counts(texts: pa.Array, vocabulary: pa.Array, known: pa.Array) -> tuple[Vectors, Vectors]:
+    """``term_counts``, and the counts of each other word; new ones are numbered after ``known``."""
+    rows, words, forms = _terms(texts)
+    by_term, telling = _count_terms(rows, words, forms, vocabulary)
+    coded = pc.dictionary_encode(forms[0])
+    size = len(known) + len(coded.dictionary)
+    numbers = np.arange(len(known), size)
+    places = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    cells = rows[~telling] * size + numbers[coded.indices.to_numpy()][words[~telling]]
+    cells, counts = np.unique(cells, return_counts=True)
+    return by_term, Vectors(*np.divmod(cells, size), counts)
+
+
+def _vectors(
+    texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray, words: pa.Array, word_idf: np.ndarray
+) -> tuple[Vectors, Vectors]:
+    """Each text's unit vector in two parts: over the vocabulary, and over the other words."""
+    by_term, by_word = map(_unit_tf_idf, _all_counts(texts, vocabulary, words), (idf, word_idf))
+    shared = by_term.terms == 0
+    weight = np.bincount(by_term.rows[shared], by_term.values[shared], len(texts))
+    own = by_word.values * weight[by_word.rows] * math.sqrt(_OWN_SHARE)
+    rest = by_term.values * np.where(shared, math.sqrt(1 - _OWN_SHARE), 1)
+    return by_term._replace(values=rest), by_word._replace(values=own)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -178,7 +218,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
 
 
 def _unit_tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
-    weights = (1 + np.log(counts.values)) * idf[counts.terms]
+    """Terms beyond the end of ``idf`` take its last value."""
+    weights = (1 + np.log(counts.values)) * idf.take(counts.terms, mode="clip")
     norms = np.sqrt(np.bincount(counts.rows, weights**2))
     return counts._replace(values=weights / norms[counts.rows])
 
@@ -243,59 +284,97 @@ def _uses(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["term", "least", "toxic", "clean"])
 
 
-def _inverse_document_frequency(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _distinct_words(examples: DataFrame) -> pa.Array:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in (batch.columns for batch in batches):
+            for part in text_slices(texts):
+                yield pa.record_batch({"word": _terms(texts[part])[2][0].unique()})
+
+    words = examples.select(F.make_valid_utf8("text")).mapInArrow(split, "word string")
+    return words.distinct().toArrow()["word"].combine_chunks().sort()
+
+
+def _inverse_frequencies(
+    corpus: DataFrame, vocabulary: pa.Array, words: Broadcast[pa.Array]
+) -> list[np.ndarray]:
+    """The IDF of the vocabulary, and of the words. A last one weighs new words as the rarest."""
+    size = len(vocabulary) + len(words.value)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The documents that hold each term and, in one more place, all documents."""
-        held = np.zeros(len(vocabulary) + 1, np.int64)
+        """The documents that hold each term and word and, in one more place, all documents."""
+        held = np.zeros(size + 1, np.int64)
         for (texts,) in (batch.columns for batch in batches):
             held[-1] += len(texts)
             for part in text_slices(texts):
-                held += np.bincount(term_counts(texts[part], vocabulary).terms, minlength=len(held))
-        yield pa.record_batch({"term": np.arange(len(held)), "held": held})
+                by_term, by_word = _all_counts(texts[part], vocabulary, words.value)
+                terms = np.append(by_term.terms, len(vocabulary) + by_word.terms)
+                held += np.bincount(terms[terms < size], minlength=len(held))
+        yield pa.record_batch({"term": np.flatnonzero(held), "held": held[held > 0]})
 
     texts = corpus.select(F.make_valid_utf8(text_or_empty()).alias("text"))
-    held = np.zeros(len(vocabulary) + 1)
     summed = texts.mapInArrow(count, "term long, held long").groupBy("term").sum("held")
-    for term, documents in summed.collect():
-        held[term] = documents
-    return 1 + np.log((1 + held[-1]) / (1 + held[:-1]))
-
-
-def _example_counts(
-    examples: DataFrame, vocabulary: pa.Array
-) -> tuple[pa.Array, np.ndarray, Vectors]:
-    """The examples' ids, labels and term counts, with those of similar terms next to each other.
+    terms, documents = (column.to_numpy() for column in summed.toArrow().columns)
+    held = np.bincount(terms, documents, size + 1)
+    idf = 1 + np.log((1 + held[-1]) / (1 + np.append(held[:-1], 0)))
+    return np.split(idf, [len(vocabulary)])
+
+
+def _index_examples(
+    examples: DataFrame,
+    vocabulary: pa.Array,
+    idf: np.ndarray,
+    words: Broadcast[pa.Array],
+    word_idf: Broadcast[np.ndarray],
+    neighbours: int,
+) -> ToxicityModel:
+    """An uncalibrated model of the examples, with those of similar terms next to each other.
 
     That order keeps the block maxima tight. Within it they follow a hash, so ties favour no label.
     """
-    entries = pa.list_(pa.struct({"term": pa.int64(), "count": pa.int64()}))
-
-    def count(texts: pa.Array) -> pa.Array:
-        rows, *fields = term_counts(texts, vocabulary)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        listed = pa.StructArray.from_arrays(fields, ["term", "count"])
-        return pa.ListArray.from_arrays(offsets, listed)
-
-    counted = examples.select("doc_id", "label", map_texts("text", count, entries).alias("counts"))
-    keys = F.get(F.col("counts.term"), 1).alias("strongest"), F.xxhash64("doc_id").alias("draw")
-    table = counted.select("*", *keys).toArrow()
+    entries = [pa.struct({"term": "int32", "weight": kind}) for kind in ("float64", "float32")]
+    result = pa.struct(zip(("by_term", "by_word"), map(pa.list_, entries)))
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        parts, lists = _vectors(texts, vocabulary, idf, words.value, word_idf.value), []
+        for (rows, *fields), entry in zip(parts, entries):
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+            listed = pa.StructArray.from_arrays(fields, entry.names).cast(entry)
+            lists.append(pa.ListArray.from_arrays(offsets, listed))
+        return pa.StructArray.from_arrays(lists, result.names)
+
+    vectors = F.inline(F.array(map_texts("text", weigh, result)))
+    keys = F.get(F.col("by_term.term"), 1).alias("strongest"), F.xxhash64("doc_id").alias("draw")
+    table = examples.select("doc_id", "label", vectors).select("*", *keys).toArrow()
     table = table.sort_by([("strongest", "ascending"), ("draw", "ascending")])
-    counts = table["counts"].combine_chunks()
-    columns = pc.list_parent_indices(counts), *counts.flatten().flatten()
-    vectors = Vectors(*(column.to_numpy() for column in columns))
-    return table["doc_id"].combine_chunks(), table["label"].to_numpy(), vectors
+    by_term, by_word = (table[name].combine_chunks() for name in result.names)
+    ids, labels = table["doc_id"].combine_chunks(), table["label"].to_numpy()
+    del table
+    pa.default_memory_pool().release_unused()
+
+    columns = pc.list_parent_indices(by_term), *by_term.flatten().flatten()
+    index = BlockMaxIndex(*(column.to_numpy() for column in columns), len(vocabulary))
+    columns = by_word.value_lengths(), *by_word.flatten().flatten()
+    word_index = WordIndex(*(column.to_numpy() for column in columns), len(words.value))
+    shared = examples.sparkSession.sparkContext.broadcast(word_index)
+    return ToxicityModel(vocabulary, idf, index, words, word_idf, shared, ids, labels, neighbours)
 
 
-def _calibrate(model: ToxicityModel, counts: Vectors) -> tuple[float, float]:
+def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]:
     """Platt scaling of the vote that each example gets from the others.
 
     A unanimous vote of each kind is added, so that few examples or one class still give a scale.
     """
-    votes = [0.0, 1.0]
-    found = model.nearest(counts, len(model.labels), model.neighbours + 1)
-    for own, (examples, cosines) in enumerate(found):
-        others = np.flatnonzero(examples != own)[: model.neighbours]
-        votes.append(model.vote(examples[others], cosines[others]))
-    design = np.column_stack([np.ones(len(votes)), votes])
-    targets = np.append([0, 1], model.labels)
+    result = pa.struct({"examples": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())})
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(list(model.nearest(texts, model.neighbours + 1)), result)
+
+    found = examples.select("doc_id", "label", map_texts("text", search, result)).collect()
+    votes, targets, ids = [0.0, 1.0], [0, 1], np.array(model.example_ids.to_pylist())
+    for own, label, (nearest, cosines) in sorted(found):
+        nearest, cosines = np.array(nearest, int), np.array(cosines)
+        others = np.flatnonzero(ids[nearest] != own)[: model.neighbours]
+        votes.append(model.vote(nearest[others], cosines[others]))
+        targets.append(label)
+    design, targets = np.column_stack([np.ones(len(votes)), votes]), np.array(targets)
     return tuple(fit_ridge(design, targets, np.ones(len(votes)), np.full(2, 0.01)).tolist())

@@ -1,0 +1,62 @@
+"""Exact dot products of long sparse vectors with every example.
+
+Whole texts share common words with nearly every example, so no bound could skip any. The commonest
+words are multiplied as dense matrices, and the others are added up from their postings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from gavelpost.llm.batches import offsets_of
+
+_DENSE_WORDS, _DENSE_ROWS = 256, 128
+
+
+class WordIndex:
+    """The postings of examples whose ``words`` and ``weights`` come in runs of ``lengths``."""
+
+    def __init__(
+        self, lengths: np.ndarray, words: np.ndarray, weights: np.ndarray, word_count: int
+    ) -> None:
+        self.size = len(lengths)
+        held = np.bincount(words, minlength=word_count)
+        self.starts = offsets_of(held)
+        self.common = np.sort(np.argsort(-held, kind="stable")[:_DENSE_WORDS])
+        order = np.argsort(words, kind="stable")
+        examples = np.arange(self.size, dtype=np.min_scalar_type(self.size)).repeat(lengths)
+        self.examples, self.weights = examples[order], weights[order]
+
+    def scores(
+        self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, size: int
+    ) -> Iterator[np.ndarray]:
+        """All examples' scores for each of ``size`` sorted rows. Unindexed words match nothing."""
+        dense = np.zeros((len(self.common), self.size))
+        for line, word in zip(dense, self.common):
+            postings = slice(self.starts[word], self.starts[word + 1])
+            line[self.examples[postings]] = self.weights[postings]
+        common = np.isin(words, self.common)
+        rare = ~common & (words < len(self.starts) - 1)
+        borders = np.searchsorted(rows, np.arange(size + 1))
+        for first in range(0, size, _DENSE_ROWS):
+            end = min(first + _DENSE_ROWS, size)
+            cells = borders[first] + np.flatnonzero(common[borders[first] : borders[end]])
+            queries = np.zeros((end - first, len(self.common)))
+            queries[rows[cells] - first, self.common.searchsorted(words[cells])] = weights[cells]
+            for row, scores in enumerate(queries @ dense, first):
+                cells = borders[row] + np.flatnonzero(rare[borders[row] : borders[row + 1]])
+                yield scores + self._add_up(words[cells], weights[cells])
+
+    def _add_up(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts, ends = self.starts[words], self.starts[words + 1]
+        runs = list(map(slice, starts.tolist(), ends.tolist()))
+        # Copying whole runs of bytes is cheaper than gathering the postings one by one.
+        examples, held = (
+            np.frombuffer(b"".join(map(memoryview(column).__getitem__, runs)), column.dtype)
+            for column in (self.examples, self.weights)
+        )
+        products = weights.repeat(ends - starts)
+        products *= held
+        return np.bincount(examples, products, self.size)

@@ -64,21 +64,43 @@ def test_evidence_has_the_highest_tf_idf_cosines(fitted):
     vocabulary = model.vocabulary.to_pylist()
 
     def counts(text):
-        found = Counter()
+        terms, others = Counter(), Counter()
         for word in re.findall(r"[^\W_]+", (text or "").lower()):
             forms = [word, *(word[:n] + "-" for n in (4, 5, 6) if len(word) >= n)]
-            found.update([form for form in forms if form in vocabulary] or [toxicity.OTHER_TERMS])
-        return [1 + math.log(found[term]) if term in found else 0 for term in vocabulary]
-
-    weights = np.array([counts(row.text) for row in rows])
-    weights *= 1 + np.log((1 + len(rows)) / (1 + (weights > 0).sum(axis=0)))
-    units = weights[:600] / np.linalg.norm(weights[:600], axis=1, keepdims=True)
+            telling = [form for form in forms if form in vocabulary]
+            terms.update(telling or [toxicity.OTHER_TERMS])
+            others.update([] if telling else [word])
+        return terms, others
+
+    def tf_idf(counted, terms, known=True):
+        weights = np.array([[1 + math.log(c[t]) if t in c else 0 for t in terms] for c in counted])
+        weights *= 1 + np.log((1 + len(rows)) / (1 + (weights > 0).sum(axis=0) * known))
+        return weights[:600] / np.linalg.norm(weights[:600], axis=1, keepdims=True)
+
+    terms, others = zip(*(counts(row.text) for row in rows))
+    by_term = tf_idf(terms, vocabulary)
+    known, words = set().union(*others[:400]), sorted(set().union(*others))
+    by_word = tf_idf(others, words, [word in known for word in words])
+    shared = by_term[:, :1]
+    units = np.hstack([by_term[:, 1:], shared * 0.75**0.5, shared * 0.25**0.5 * by_word])
     for row, cosines in zip(rows, units @ units[:400].T):
         assert [e.cosine for e in row.evidence] == pytest.approx(sorted(cosines, reverse=True)[:3])
         assert all(e.cosine == pytest.approx(cosines[e.doc_id]) for e in row.evidence)
         assert all(e.toxic == (e.doc_id % 6 == 0) for e in row.evidence)
 
 
+def test_texts_without_a_telling_term_are_judged_by_their_own_words(spark):
+    # Text 1 holds no insult but is labelled toxic. The last two texts copy it and a clean one.
+    docs = documents(spark, [*map(text_of, range(400)), text_of(1), text_of(2)])
+    labels = frame(spark, [(n, None, int(n % 6 == 0 or n == 1)) for n in range(400)], LABELS)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    toxic, clean = scored.where("doc_id >= 400").orderBy("doc_id").collect()
+    assert clean.toxicity < 0.5 <= toxic.toxicity
+    for copy, original in ((toxic, 1), (clean, 2)):
+        first, second, _ = copy.evidence
+        assert (first.doc_id, first.cosine) == (original, pytest.approx(1)) and second.cosine < 0.95
+
+
 def test_odd_rows_are_clean_and_wordless_ones_have_no_evidence(fitted):
     odd = fitted[1][601:]
     assert all(0 < row.toxicity < 0.1 for row in odd)
