@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gavelpost.llm import (
     embedding_dedup,
+    filter_audit,
     licences,
+    merkle,
     mixing,
     nearest,
     pieces,
@@ -15,6 +17,7 @@ from gavelpost.llm import (
     quality,
     sharding,
     simhash,
+    top_scores,
     toxicity,
 )
 from gavelpost.llm.examples import fold
@@ -33,6 +36,9 @@ __all__ = [
     "licence_notices",
     "training_mix",
     "toxicity_scores",
+    "manifest_proofs",
+    "top_inner_products",
+    "filter_interactions",
 ]
 
 # The number of folds, and the fold whose labels are kept for testing.
@@ -43,6 +49,7 @@ DECISION_THRESHOLD = 0.5
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS = 16
 QUERY_EVERY = 100
+PRODUCT_QUERY_EVERY, PRODUCT_SCALE, TOP_PRODUCTS = 50, 256, 5
 
 # As many tokens as the corpus holds, with each source of a domain and language weighing the same.
 DOMAIN_SOURCES = {"web": range(0, 10), "reference": range(10, 15), "community": range(15, 20)}
@@ -158,6 +165,54 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*_verdict(held_out, F.col("toxicity")), "evidence")
 
 
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether its proof shows tampering.
+
+    As a drill, every document of one of two folds has its line breaks deleted in a version of its
+    own. It is still ``verified`` only if that changes nothing.
+    """
+    text = F.when(fold(2) == 0, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    docs = read_table(spark, folder, "documents")
+    manifest = merkle.build_manifest(docs, new_leaf=merkle.row_digest(text=text))
+    siblings = F.transform("proof", lambda level: F.concat(level.left, level.right))
+    return merkle.revise(manifest, manifest.leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.col("new_root").alias("folded_root"),
+        (F.col("new_root") == F.col("root")).alias("verified"),
+        F.size("copies").alias("copied_nodes"),
+    )
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest products of quantised embeddings, for ids that are a multiple of fifty."""
+    quantised = top_scores.quantise("embedding", PRODUCT_SCALE).alias("embedding")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantised)
+    asked = vectors.where(F.col("vec_id") % PRODUCT_QUERY_EVERY == 0)
+    return top_scores.search(top_scores.build_lists(vectors), asked, TOP_PRODUCTS).drop("depth")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in each of their 120 orders.
+
+    They drop short (A), repetitive (B) and shouting (C) texts, markup (D) and later copies (E).
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    failures = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("characters"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    profiles = filter_audit.profile_documents(docs, labels)
+    return filter_audit.audit_filters(profiles, failures, F.col("lang"), losses)
+
+
 def _verdict(held_out: Column, score: Column) -> list[Column]:
     return [
         F.col("doc_id"),

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts, names and numbers are made up."""
 
 import random
+from pathlib import Path
 
+import duckdb
 import numpy as np
 
 from tests.support import frame
@@ -56,3 +58,27 @@ def embeddings(spark, vectors, labels=None, more=()):
 def with_clashes(rows, *names):
     """Add columns named like an operator's own, and one with a dot in its name."""
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "odd.name")))
+
+
+def write_corpus(spark, folder, docs=(), labels=(), vectors=()):
+    """Write the three tables, with clashing extra columns, and return their folder."""
+    tables = {
+        "documents": (docs, DOCUMENTS),
+        "labels": (labels, LABELS),
+        "embeddings": (vectors, EMBEDDINGS),
+    }
+    for name, (rows, schema) in tables.items():
+        own_names = "score", "size", "count", "row", "leaf", "position", "part", "words", "shard"
+        table = with_clashes(frame(spark, rows, schema), *own_names)
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def corpus_sql(sql, folder):
+    """Run DuckDB SQL over the three tables of a folder and return an Arrow table."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels", "embeddings"):
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        return connection.sql(sql).to_arrow_table()

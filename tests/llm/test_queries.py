@@ -9,17 +9,8 @@ import corpus_pipeline
 from gavelpost.llm import queries
 from gavelpost.llm.__main__ import main
 from gavelpost.storage.scratch import stage
-from tests.llm.corpus import (
-    DOCUMENTS,
-    EMBEDDINGS,
-    LABELS,
-    ODD_DOCUMENTS,
-    UNUSABLE_VECTORS,
-    documents,
-    prose,
-    with_clashes,
-)
-from tests.support import frame, values
+from tests.llm.corpus import ODD_DOCUMENTS, UNUSABLE_VECTORS, documents, prose, write_corpus
+from tests.support import values
 
 VERDICT = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 LEADING_COLUMNS = {
@@ -40,21 +31,18 @@ LEADING_COLUMNS = {
     queries.licence_notices: "doc_id:bigint,licence_sentences:array<string>,licences:array<string>",
     queries.training_mix: "doc_id:bigint,domain:string,lang:string,source:string,epoch:int",
     queries.toxicity_scores: VERDICT,
+    queries.manifest_proofs: (
+        "doc_id:bigint,leaf:string,subroot:string,root:string,proof_sha256:string,"
+        "folded_root:string,verified:boolean"
+    ),
+    queries.top_inner_products: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
+    queries.filter_interactions: (
+        "part:string,filter_order:string,step:int,kept:bigint,removed:bigint,redundant:bigint,"
+        "unique_fails:bigint,good_lost:bigint,toxic_lost:bigint,shapley:bigint"
+    ),
 }
 
 
-def write_corpus(spark, folder, docs=(), labels=(), vectors=()):
-    tables = {
-        "documents": (docs, DOCUMENTS),
-        "labels": (labels, LABELS),
-        "embeddings": (vectors, EMBEDDINGS),
-    }
-    for name, (rows, schema) in tables.items():
-        table = with_clashes(frame(spark, rows, schema), "score", "size", "count", "row")
-        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module", params=["odd", "empty"])
 def results(request, spark, tmp_path_factory):
     vectors = [(100 * n, vector, None) for n, vector in enumerate([*UNUSABLE_VECTORS, [1.0]])]
