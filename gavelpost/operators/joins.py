@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gavelpost.functions.times import day_number
 
+_FAN = 8
+_WIDTHS = [_FAN**level for level in range(7)]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -44,13 +47,39 @@ def join_on_shared_days(
 
     This makes a range join an equi-join; the caller applies its exact condition afterwards.
     A span is a start and an end, and matches nothing if it is reversed or has a null.
+
+    Two spans meet if one of them holds the other's first day. So each row is filed under the few
+    buckets that tile its span, and under the one bucket of each width that holds its first day.
     """
 
-    def by_day(rows: DataFrame, span: tuple[Column, Column]) -> DataFrame:
-        start, end = span
-        days = F.sequence(day_number(start), day_number(end))
-        return rows.where(start <= end).withColumn("_day", F.explode(days))
+    def filed(rows: DataFrame, span: tuple[Column, Column], side: int) -> DataFrame:
+        first, last = map(day_number, span)
+        # Spans that start on the same day would meet twice, so one side leaves that day out.
+        tiles = F.transform(tiling_buckets(first + side, last), lambda key: 2 * key + side)
+        around = (_bucket(F.floor(first / width), level) for level, width in enumerate(_WIDTHS))
+        keys = F.concat(tiles, F.array(*(2 * key + 1 - side for key in around)))
+        return rows.where(span[0] <= span[1]).withColumn("_bucket", F.explode(keys))
+
+    return filed(left, left_span, 1).join(filed(right, right_span, 0), "_bucket").drop("_bucket")
+
+
+def tiling_buckets(first: Column, last: Column) -> Column:
+    """The fewest aligned buckets, of 1, 8, 64 and more days, that make up a run of day numbers."""
+
+    def of_width(width: Column, level: Column) -> Column:
+        low, high = F.ceil(first / width), F.floor((last + 1) / width)
+        next_border = F.when(width < _WIDTHS[-1], F.ceil(low / _FAN) * _FAN)
+        head_end = F.least(high, next_border)
+        tail_start = F.greatest(head_end, F.floor(high / _FAN) * _FAN)
+        ends = (
+            F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+            for start, end in ((low, head_end), (tail_start, high))
+        )
+        return F.transform(F.concat(*ends), lambda number: _bucket(number, level))
+
+    fitting = F.filter(F.lit(_WIDTHS), lambda width: width <= last - first + 1)
+    return F.flatten(F.transform(fitting, of_width))
+
 
-    first_shared_day = day_number(F.greatest(left_span[0], right_span[0]))
-    pairs = by_day(left, left_span).join(by_day(right, right_span), "_day")
-    return pairs.where(F.col("_day") == first_shared_day).drop("_day")
+def _bucket(number: Column, level: Column | int) -> Column:
+    return number * len(_WIDTHS) + level

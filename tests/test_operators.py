@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelpost.operators.graphs import connected_components, follow_links
-from gavelpost.operators.joins import join_on_shared_days, lookup_join
+from gavelpost.operators.joins import join_on_shared_days, lookup_join, tiling_buckets
 from gavelpost.operators.ordered import exact_median, number_repeating_rows, scan_in_order
 from gavelpost.operators.sessions import sessions
 from gavelpost.operators.similarity import candidate_pairs, rarest_first, similar_sets
@@ -84,6 +84,32 @@ def test_spans_that_share_days_meet_once(spark):
     assert values(pairs, "a", "b") == [(1, 1), (1, 2)]
 
 
+def test_spans_of_any_length_meet_as_in_a_plain_range_join(spread_spark, chance):
+    def spans():
+        for number in range(150):
+            start = hours(chance.choice([0, -474_000]) + chance.uniform(-4000, 4000))
+            length = chance.choice([-5, 0, 30, 400, 9000, 900_000, 60_000_000]) * chance.random()
+            yield number, start, start + timedelta(hours=length)
+
+    lefts, rights = list(spans()), list(spans())
+    left = frame(spread_spark, lefts, "a int, s timestamp_ntz, e timestamp_ntz")
+    right = frame(spread_spark, rights, "b int, t timestamp_ntz, u timestamp_ntz")
+    pairs = join_on_shared_days(left, (F.col("s"), F.col("e")), right, (F.col("t"), F.col("u")))
+    assert values(pairs, "a", "b") == [
+        (a, b)
+        for a, s, e in lefts
+        for b, t, u in rights
+        if s <= e and t <= u and s.date() <= u.date() and t.date() <= e.date()
+    ]
+
+
+def test_a_long_span_has_few_buckets(spark):
+    first = F.col("id") * 37 - 9000
+    sizes = (F.size(tiling_buckets(first, first + days - 1)) for days in (1, 365, 36_500))
+    day, year, century = spark.range(600).agg(*map(F.max, sizes)).first()
+    assert day == 1 and year <= 30 and century <= 65
+
+
 @pytest.mark.parametrize("entries", [[], [0, 0, 5, 6, 200]])
 def test_a_timetable_places_times_before_inside_and_after_the_log(spark, entries):
     log = frame(spark, [(hours(entry),) for entry in entries], "at timestamp_ntz")
