@@ -25,13 +25,14 @@ from gavelpost.operators.joins import union_all
 from gavelpost.operators.ledger import LEDGER_COLUMNS, price_invoices
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.plans import selection
-from gavelpost.sources.schemas import INVOICE_FIELDS, SPECS, as_ddl
+from gavelpost.sources.schemas import INVOICE_FIELDS, as_ddl
 from gavelpost.sources.tables import Source, read_tables
 from gavelpost.storage.batches import KeyedTable
-from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.files import Location
+from gavelpost.storage.ranges import ROWS_PER_FILE, RangeTable
 from gavelpost.storage.runs import AUDIT, RETRACTIONS, STATE, RunStore
-from gavelpost.storage.scratch import output_folder, stage
-from gavelpost.storage.versions import latest_version, new_version, publish
+from gavelpost.storage.scratch import output_folder, stage, stage_and_count
+from gavelpost.storage.versions import publish
 
 __all__ = [
     "invoice_upsert",
@@ -42,45 +43,53 @@ __all__ = [
 ]
 
 _VERSION = "changed_on timestamp_ntz, change_id bigint"
-_APPLIED = f"invoice_id bigint, {_VERSION}"
-_MERGED = f"{SPECS['invoice'].ddl}, origin string"
+_MERGED = f"invoice_id bigint, {as_ddl(INVOICE_FIELDS)}, origin string, deleted boolean, {_VERSION}"
 
 
-def invoice_upsert(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def invoice_upsert(
+    spark: SparkSession, source: Source, out: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Merge the change feed into the stored invoices and store the result as their next version.
 
     The first call starts from the source's invoice table. The feed may then come in parts, in any
-    order. ``origin`` tells whether an invoice of that table was 'kept' or 'replaced', or one was
-    'added' to it.
+    order, and each part rewrites only the files whose range of ids it touches. ``origin`` tells
+    whether an invoice of the first table was 'kept' or 'replaced', or one was 'added' to it.
     """
     tables, stored = read_tables(spark, source), output_folder(spark, out) / "invoice"
-    return merge_invoices(tables.invoice, tables.invoice_change, stored)
+    return merge_invoices(tables.invoice, tables.invoice_change, stored, rows_per_file)
 
 
-def merge_invoices(originals: DataFrame, changes: DataFrame, table: Location) -> DataFrame:
+def merge_invoices(
+    originals: DataFrame, changes: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Apply the changes that are newer than those already in a stored table, and return its rows.
 
-    For each version, the folder ``applied`` holds the last change of each invoice. That outlives a
-    deletion, so that an older change which arrives later cannot bring the invoice back.
+    Each stored row notes its last change. A deleted invoice stays as a marked row, so that an older
+    change which arrives later cannot bring it back.
     """
-    spark, before = table.spark, latest_version(table)
-    stored = originals.select("id", *INVOICE_FIELDS, F.lit("kept").alias("origin"))
-    applied = read_folders(spark, [], _APPLIED)
-    if before:
-        stored = read_folders(spark, [before], _MERGED)
-        applied = read_folders(spark, [table / "applied" / before.name], _APPLIED)
-    existing = originals.select(F.col("id").alias("invoice_id"), F.lit("replaced").alias("origin"))
-    newer = newer_changes(changes, applied).join(existing, "invoice_id", "left")
-    newer = stage(newer.fillna("added", ["origin"]))
-
-    changed = newer.withColumnRenamed("invoice_id", "id")
-    untouched = stored.join(changed, "id", "left_anti")
-    merged = untouched.unionByName(changed.where(~is_delete()).select(stored.columns))
-    applied = replace_by_key(applied, newer.select(applied.columns), ["invoice_id"])
-    with new_version(table) as version:
-        merged.write.parquet(version.path)
-        applied.write.parquet((table / "applied" / version.name).path)
-    return read_folders(spark, [version], _MERGED)
+    table = RangeTable(folder, _MERGED, "invoice_id", rows_per_file)
+    if table.versions:
+        stored = table.read(keys=changes.select("invoice_id"))
+    else:
+        marks = F.lit("kept").alias("origin"), F.lit(False).alias("deleted")
+        first_rows = originals.select(F.col("id").alias("invoice_id"), *INVOICE_FIELDS, *marks)
+        stored = union_all([table.read(), first_rows])
+
+    origin = F.when(F.col("origin") != "added", "replaced").otherwise("added")
+    newer = newer_changes(changes, stored, "origin")
+    newer = newer.withColumns({"origin": origin, "deleted": is_delete()}).select(stored.columns)
+    newer, count = stage_and_count(newer)
+    if table.versions:
+        table.upsert(newer)
+    else:
+        table.fill(replace_by_key(stored, newer, ["invoice_id"]), originals.count() + count)
+    return stored_invoices(folder, table.versions - 1)
+
+
+def stored_invoices(folder: Location, version: int | None = None) -> DataFrame:
+    """The invoices that ``merge_invoices`` keeps in a folder: the newest version, or one from 0."""
+    rows = RangeTable(folder, _MERGED, "invoice_id").read(version).where(~F.col("deleted"))
+    return rows.select(F.col("invoice_id").alias("id"), *INVOICE_FIELDS, "origin")
 
 
 def stored_ledger(spark: SparkSession, out: str) -> DataFrame:
@@ -158,13 +167,14 @@ def change_feed_reminder_runs(
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     tables.validate(["invoice", "invoice_change"])
     merged = store.root / "series_invoices" / f"run={quote(run.run_id, safe='')}"
-    logs = []
+    logs, unmerged = [], tables.invoice_change
     for number in range(runs):
         now = run.now + timedelta(days=number * every_days)
         each, current = replace(run, run_id=f"{run.run_id}-{now:%Y%m%d}", now=now), tables
         if not all(store.holds(STATE, kind, each.run_id) for kind in INVOICE_KINDS):
-            known = tables.invoice_change.where(F.col("changed_on") <= moment(now))
-            current = tables.replace(invoice=merge_invoices(tables.invoice, known, merged))
+            is_made = F.col("changed_on") <= moment(now)
+            made, unmerged = unmerged.where(is_made), tables.invoice_change.where(~is_made)
+            current = tables.replace(invoice=merge_invoices(tables.invoice, made, merged))
         run_cycle(current, store, each, INVOICE_KINDS)
         decided = union_all(store.read(AUDIT, kind, each.run_id) for kind in INVOICE_KINDS)
         logs.append(decided.withColumn("run_at", moment(now)))

@@ -31,10 +31,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, ["invoice_id"], CHANGE_ORDER)
 
 
-def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each invoice's latest change, if it comes after the one that ``applied`` has for it."""
+def newer_changes(changes: DataFrame, applied: DataFrame, *carry: str) -> DataFrame:
+    """Each invoice's latest change, if it comes after the one that ``applied`` has for it.
+
+    The columns in ``carry`` are brought along from that earlier row.
+    """
     position = F.struct(*CHANGE_ORDER)
-    known = applied.select("invoice_id", position.alias("_applied"))
+    known = applied.select("invoice_id", position.alias("_applied"), *carry)
     compared = latest_changes(changes).join(known, "invoice_id", "left")
     return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
 

@@ -26,6 +26,11 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def absolute(self) -> Location:
+        """The same place, named with its file system and from its root."""
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The sorted matches of a glob below this folder, each as the names along its path."""
         depth = pattern.count("/") + 1
@@ -42,6 +47,16 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isDirectory(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def stamp(self) -> str:
+        """A text that changes when files are added, removed or replaced here."""
+        file_system, path = self._resolve()
+        return f"{self.path}@{file_system.getFileStatus(path).getModificationTime()}+{self.size()}"
+
     def claim(self, name: str, text: str) -> bool:
         """Make this folder appear with one small file in it, and tell whether that file is ours.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gavelpost.jobs import invoice_feed
 from gavelpost.jobs.cycle import run_cycle
 from gavelpost.reports.receivables import invoice_ledger
-from tests.support import RUN, days, hours, make_tables, values
+from gavelpost.storage.files import Location
+from tests.support import RUN, days, files_below, hours, make_tables, values
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,21 @@ def test_a_feed_in_parts_and_out_of_order_leaves_the_same_tables(spark, tables,
     assert ledgers[0] == ledgers[1] and [row[0] for row in ledgers[0]] == [1, 3, 4]
 
 
+def test_one_change_writes_one_file_and_gives_the_rows_of_a_full_merge(spark, out):
+    tables = make_tables(spark, invoice=[{}] * 100)
+    changed = make_tables(spark, invoice=[{}] * 100, invoice_change=[{"invoice_id": 42, "tax": 7}])
+    before = values(invoice_feed.invoice_upsert(spark, tables, out, rows_per_file=10))
+    old_files = files_below(out)
+    assert sum(file.suffix == ".parquet" for file in old_files) == 10
+
+    for _ in range(2):
+        merged = invoice_feed.invoice_upsert(spark, changed, out, rows_per_file=10)
+        written = files_below(out).items() - old_files.items()
+        assert sum(file.suffix == ".parquet" for file, _ in written) == 1
+    assert values(merged) == values(invoice_feed.invoice_upsert(spark, changed)) != before
+    assert values(invoice_feed.stored_invoices(Location(spark, out) / "invoice", 0)) == before
+
+
 def test_a_series_stopped_after_a_merge_resumes_where_it_was(spark, out, monkeypatch):
     changes = [{"changed_on": days(day), "total_payment": day} for day in (7, 8)]
     tables = make_tables(spark, invoice=[{}], invoice_change=changes)
