@@ -6,6 +6,8 @@ candidate with its outcome: queued, or skipped for a missing email or a disabled
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def outcome() -> Column:
     )
 
 
-def classify_candidates(candidates: DataFrame, kind: str) -> DataFrame:
+def classify_candidates(candidates: DataFrame, kind: str, carry: Sequence[str] = ()) -> DataFrame:
     """Decide candidates that carry their template. Every kind comes out as ``DECISION_COLUMNS``."""
     present = set(candidates.columns)
     blanks = {
@@ -100,7 +102,7 @@ def classify_candidates(candidates: DataFrame, kind: str) -> DataFrame:
         if name not in present
     }
     decided = candidates.withColumns({**blanks, "kind": F.lit(kind), "outcome": outcome()})
-    return decided.select(*DECISION_COLUMNS)
+    return decided.select(*DECISION_COLUMNS, *carry)
 
 
 def queued(decisions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,11 +96,23 @@ def batch_entries(batch: DataFrame, kind: str) -> DataFrame:
     return batch.select(*(F.col(name).cast("bigint") for name in names))
 
 
+def narrowed_to(batch: DataFrame, tables: Tables, kind: str) -> Tables:
+    """The tables without the files of an arranged snapshot that a batch has no use for."""
+    entries = batch_entries(batch, kind)
+    if kind == REGISTRATION:
+        auctions = tables.matching("auction", entries.select("auction_id"))
+        users = tables.matching("users", entries.select("user_id"))
+        return tables.replace(auction=auctions, users=users)
+    invoices = tables.matching("invoice", entries)
+    bidders = invoices.join(entries.toDF("id").distinct(), "id", "left_semi").select("bidder_id")
+    return tables.replace(invoice=invoices, users=tables.matching("users", bidders))
+
+
 def unknown_entries(batch: DataFrame, tables: Tables, kind: str) -> DataFrame:
     """The entries of a batch whose invoice, auction or user is unknown, with that ``reason``."""
     subject = "auction" if kind == REGISTRATION else "invoice"
     bidder = [] if kind == REGISTRATION else [F.col("bidder_id").alias("user_id")]
-    entries = batch_entries(batch, kind)
+    entries, tables = batch_entries(batch, kind), narrowed_to(batch, tables, kind)
     for table, name, more in ((subject, subject, bidder), ("users", "user", [])):
         known = tables[table].select(F.col("id").alias(f"{name}_id"), F.lit(1).alias(name), *more)
         entries = lookup_join(entries, known, f"{name}_id", "left")
@@ -112,18 +126,21 @@ def with_entities(batch: DataFrame, tables: Tables, kind: str) -> DataFrame:
 
     The caller has done the choosing, so statuses and balances are not checked again.
     """
+    tables = narrowed_to(batch, tables, kind)
     if kind == REGISTRATION:
         return decisions.with_auction_entities(batch, tables.auction, tables.users)
     invoices = decisions.with_invoice_entities(batch, tables.invoice, tables.users)
     return price_invoices(invoices, tables.auction_parameters) if kind == PAYMENT else invoices
 
 
-def decide(candidates: DataFrame, tables: Tables, kind: str, run: Run) -> DataFrame:
-    """Give each candidate its outcome."""
+def decide(
+    candidates: DataFrame, tables: Tables, kind: str, run: Run, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Give each candidate its outcome. The columns in ``carry`` stay beside the usual ones."""
     templated = decisions.with_template(candidates, tables.accounts, run.template_key(kind))
     if kind == REGISTRATION and not run.rules.registration_checks_template:
         templated = templated.withColumn("template_off", F.lit(False))
-    return decisions.classify_candidates(templated, kind)
+    return decisions.classify_candidates(templated, kind, carry)
 
 
 def gated_decisions(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpost.domain import REGISTRATION, Run
+from gavelpost.domain import LISTED_END, REGISTRATION, Run
 from gavelpost.functions.times import moment
 from gavelpost.operators import cadence, deadlines, eligibility, fulfilment, ledger
 from gavelpost.operators.joins import lookup_join
@@ -43,10 +43,24 @@ def paid_invoices(tables: Tables) -> DataFrame:
 
 def waiting_lots(tables: Tables) -> DataFrame:
     """Lots that an active account holds and that some listing does not mark as received."""
+    if together := tables.colocated_lots():
+        unreceived = eligibility.unreceived_listings(together.listings, tables.codes)
+        return fulfilment.held_lots(together.lots_with_status_of(unreceived), tables.accounts)
     held = fulfilment.held_lots(tables.lot_item, tables.accounts)
     return fulfilment.unreceived_lots(held, tables.auction_lot_item, tables.codes)
 
 
+def waiting_listings(tables: Tables) -> DataFrame:
+    """The unreceived listings of those lots, each with its ``lot_account_id``."""
+    if together := tables.colocated_lots():
+        listed = together.with_lot(eligibility.unreceived_listings(together.listings, tables.codes))
+        held = eligibility.in_active_account(eligibility.active_rows(listed), tables.accounts)
+        return held.select(*tables.auction_lot_item.columns, held.account_id.alias("lot_account_id"))
+    listings = eligibility.unreceived_listings(tables.auction_lot_item, tables.codes)
+    held = fulfilment.held_lots(tables.lot_item, tables.accounts)
+    return lookup_join(listings, held, "lot_item_id")
+
+
 def paid_lines(tables: Tables, lots: DataFrame) -> DataFrame:
     """The active lines that bill one of the lots on a paid invoice of an active bidder."""
     invoices = paid_invoices(tables).select("invoice_id", "account_id", "bidder_id", "paid_on")
@@ -89,7 +103,8 @@ def open_lot_closes(tables: Tables, run: Run) -> DataFrame:
     """
     codes, named = tables.codes, tables.auction.withColumnRenamed("id", "auction_id")
     auctions = eligibility.open_auctions(named, codes)
-    timed = stage(eligibility.auctions_of_type(auctions, codes.timed_types))
+    needed = "auction_id" if run.lot_end == LISTED_END else "*"
+    timed = stage(eligibility.auctions_of_type(auctions, codes.timed_types).select(needed))
     listings = lookup_join(tables.auction_lot_item, timed, "auction_id")
     return deadlines.first_lot_close(listings, codes, F.expr(run.lot_end))
 

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from gavelpost.domain import DEFAULT_CLOCK
 from gavelpost.functions.money import sum_money
 from gavelpost.functions.times import calendar_days_between, day_band, moment
-from gavelpost.operators.eligibility import unreceived_listings
 from gavelpost.operators.fulfilment import held_lots
-from gavelpost.operators.joins import lookup_join
 from gavelpost.plans import selection
 from gavelpost.sources.tables import Source, read_tables
 
@@ -26,9 +24,8 @@ _INVOICE = ("invoice_id", "account_id", "bidder_id")
 def outstanding_lots(spark: SparkSession, source: Source) -> DataFrame:
     """List the evidence behind pickup reminders: each paid line with each unreceived listing."""
     tables = read_tables(spark, source)
-    listings = unreceived_listings(tables.auction_lot_item, tables.codes)
-    lots = lookup_join(listings, held_lots(tables.lot_item, tables.accounts), "lot_item_id")
-    lines = selection.paid_lines(tables, lots.withColumnRenamed("id", "listing_id"))
+    listings = selection.waiting_listings(tables).withColumnRenamed("id", "listing_id")
+    lines = selection.paid_lines(tables, listings)
     listing = ("lot_item_id", "lot_account_id", "auction_id", "lot_status_id")
     return lines.select("invoice_item_id", "listing_id", *_INVOICE, *listing)
 

@@ -11,30 +11,38 @@ from pyspark.sql import functions as F
 
 from gavelpost.operators.joins import union_all
 from gavelpost.session import side_by_side
+from gavelpost.sources.arrangement import ARRANGED_TABLES, write_arranged
 from gavelpost.sources.schemas import SNAPSHOT_TABLES, SPECS, SourceError, TableSpec
-from gavelpost.sources.tables import Tables, read_tables
+from gavelpost.sources.tables import Tables
 from gavelpost.storage.files import Location
-from gavelpost.storage.versions import latest_version, new_version, publish
+from gavelpost.storage.versions import new_version, publish
 
 REPORT_COLUMNS = ("table_name", "row_count", "repeated_rows", "distinct_keys", "rows_with_null")
 
 
-def land_snapshot(tables: Tables, snapshots: Location) -> DataFrame:
+def land_snapshot(
+    tables: Tables, snapshots: Location, rows_per_file: int | None = None
+) -> DataFrame:
     """Copy the tables unchanged into the next version of ``snapshots`` and report on the copy.
 
     The keys are checked on the copy, so the source is read once and what is checked is what the
     jobs will read. The version is marked complete only if all tables pass.
 
+    With ``rows_per_file`` the large tables are also *arranged*, at the price of one shuffle each,
+    so that later jobs look up ids in a few files and join lots to listings where they lie.
+
     Raises:
         SourceError: A table or column is missing, a type is wrong, or a key is null or repeated.
     """
     tables.validate(SNAPSHOT_TABLES)
     with new_version(snapshots) as version:
         copy = Tables(tables.spark, version.path)
-        side_by_side(
-            tables.spark,
-            [partial(tables[name].write.parquet, copy.path(name)) for name in SNAPSHOT_TABLES],
-        )
+        arranged = {name: tables[name] for name in ARRANGED_TABLES} if rows_per_file else {}
+        plain = (name for name in SNAPSHOT_TABLES if name not in arranged)
+        writes = [partial(tables[name].write.parquet, copy.path(name)) for name in plain]
+        if arranged:
+            writes.append(partial(write_arranged, arranged, version, rows_per_file))
+        side_by_side(tables.spark, writes)
         profiles = union_all(_profile(copy[name], SPECS[name]) for name in SNAPSHOT_TABLES)
         report = publish(profiles, version / "load_report")
         _check_keys(report)
@@ -43,8 +51,8 @@ def land_snapshot(tables: Tables, snapshots: Location) -> DataFrame:
 
 def open_source(spark: SparkSession, folder: str) -> Tables:
     """The newest complete snapshot in a folder or, if it has none, the tables in the folder."""
-    snapshot = latest_version(Location(spark, folder))
-    return read_tables(spark, snapshot.path if snapshot else folder)
+    folder = str(folder).rstrip("/")
+    return Tables(spark, folder, snapshots=Location(spark, folder)).latest()
 
 
 def _profile(table: DataFrame, spec: TableSpec) -> DataFrame:

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from copy import copy
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from gavelpost.domain import Codes
 from gavelpost.session import side_by_side
+from gavelpost.sources.arrangement import ColocatedLots, read_arrangement
 from gavelpost.sources.schemas import SPECS, SourceError
 from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.versions import latest_version
 
 
 class Tables:
     """Gives each declared table as an attribute, such as ``tables.invoice``.
 
     A table comes from ``frames`` if it is there. Otherwise it is read on first use, with its
-    declared schema, from the file or folder ``<folder>/<table>.parquet``.
+    declared schema, from the file or folder ``<folder>/<table>.parquet``. If the folder is one of
+    a series of ``snapshots``, ``latest`` can move on to a newer one.
     """
 
     def __init__(
@@ -27,10 +31,13 @@ class Tables:
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         codes: Codes = Codes(),
+        snapshots: Location | None = None,
     ) -> None:
         self.spark = spark
         self.codes = codes
         self._folder = folder
+        self._snapshots = snapshots
+        self._arrangement = cache(lambda: folder and read_arrangement(Location(spark, folder)))
         self._given = dict(frames or {})
         self._opened: dict[str, DataFrame] = {}
         self._validated: set[str] = set()
@@ -67,10 +74,27 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped, for instance for one batch of a stream."""
-        swapped = Tables(self.spark, self._folder, {**self._given, **frames}, self.codes)
-        swapped._opened = self._opened
+        swapped = copy(self)
+        swapped._given, swapped._validated = self._given | frames, self._validated - frames.keys()
         return swapped
 
+    def latest(self) -> Tables:
+        """The source as it is stored by now: its newest snapshot, with all files listed anew."""
+        newest = self._snapshots and latest_version(self._snapshots)
+        folder = newest.path if newest else self._folder
+        return Tables(self.spark, folder, self._given, self.codes, self._snapshots)
+
+    def matching(self, name: str, ids: DataFrame) -> DataFrame:
+        """A table to join with a column of ids, less any files that are known to hold none."""
+        arrangement = self.is_stored(name) and self._arrangement()
+        return arrangement.matching(name, ids) if arrangement else self[name]
+
+    def colocated_lots(self) -> ColocatedLots | None:
+        """Lots and listings that join without a shuffle, if the snapshot is arranged so."""
+        stored = self.is_stored("lot_item") and self.is_stored("auction_lot_item")
+        arrangement = stored and self._arrangement()
+        return arrangement.lots if arrangement else None
+
     def validate(self, names: Iterable[str]) -> None:
         """Raise ``SourceError`` unless the tables exist with their declared columns and types.
 
