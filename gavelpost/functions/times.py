@@ -18,10 +18,19 @@ HOURS_PER_DAY = 24
 EPOCH = datetime(1970, 1, 1)
 
 
+def as_utc(value: datetime) -> datetime:
+    """A time in UTC, without a zone. A naive value is taken to be UTC already."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
+def time_of_day() -> datetime:
+    """The present time in UTC, for the few jobs that follow it."""
+    return as_utc(datetime.now(timezone.utc))
+
+
 def moment(value: datetime) -> Column:
     """A time literal. A naive value is taken to be UTC already."""
-    utc = value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
-    return F.lit(utc.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(as_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def add_hours(time: Column | str, hours: Column | int) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from gavelpost.operators.joins import union_all
 from gavelpost.storage.files import Location, read_folders
 from gavelpost.storage.journal import Journal
 
-_WEEK = timedelta(days=7)
+_PERIODS = {"day": timedelta(days=1), "week": timedelta(days=7)}
 
 
 class Span(NamedTuple):
@@ -36,68 +37,75 @@ NEVER = Span(datetime.max, datetime.min)
 
 
 class _Segment(NamedTuple):
-    """A folder, and how many batches have been merged into one week of it."""
+    """A folder, and how many batches have been merged into one period of it."""
 
     name: str
     batches: int
 
 
-class AppendTable:
-    """Rows that are only ever added.
+# The segments of each period, oldest first.
+Manifest = dict[int, list[_Segment]]
+
+
+class Segments:
+    """The files of such a table. Whoever stores the manifests decides when a change counts.
 
     Args:
         folder: Where the table lies.
         schema: Its columns.
         time: A time column that is never null, by which reads can be limited.
         merge_at: How many segments of equal age become one.
+        period: Whether rows are split by 'week' or by 'day'.
     """
 
     def __init__(
-        self, folder: Location, schema: str, time: str | None = None, merge_at: int = 8
+        self,
+        folder: Location,
+        schema: str,
+        time: str | None = None,
+        merge_at: int = 8,
+        period: str = "week",
     ) -> None:
         self._folder = folder
-        self._manifests = Journal(folder / "manifests")
         self._schema = schema
         self._time = time
         self._merge_at = merge_at
+        self._period = period
 
-    def batches(self) -> int:
-        """How many batches are complete, which is the number of the next one."""
-        return len(self._manifests)
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the next batch, unless it is already there."""
-        if batch_id < self.batches():
-            return
-        weeks, name = self._weeks(batch_id - 1), self._write(batch_id, rows)
-        touched = [int(found.split("=")[1]) for (found,) in (self._folder / name).find("week=*")]
+    def add(self, manifest: Manifest, number: int, rows: DataFrame) -> Manifest:
+        """Write rows, and return a manifest that names them beside those of an earlier one."""
+        periods, name = self.select(manifest), self._write(number, rows)
+        folders = (self._folder / name).find(f"{self._period}=*")
         merging = {}
-        for week in touched:
-            weeks.setdefault(week, []).append(_Segment(name, 1))
-            if (count := self._mergeable(weeks[week])) > 1:
-                weeks[week], merging[week] = weeks[week][:-count], weeks[week][-count:]
+        for period in (int(found.split("=")[1]) for (found,) in folders):
+            segments = periods.setdefault(period, [])
+            segments.append(_Segment(name, 1))
+            if (count := self._mergeable(segments)) > 1:
+                periods[period], merging[period] = segments[:-count], segments[-count:]
         if merging:
-            merged = self._write(batch_id, self._compact(self._open(merging)))
-            for week, parts in merging.items():
-                weeks[week].append(_Segment(merged, sum(part.batches for part in parts)))
-        if not self._manifests.claim(batch_id, weeks):
-            raise RuntimeError(f"another writer has added batch {batch_id} to {self._folder.path}")
-
-    def read(self, as_of: int | None = None, during: Span | None = None) -> DataFrame:
-        """The table after batch ``as_of``, by default the newest; or its rows of some span."""
-        return self._limit(self._open(self._weeks(as_of, during)), during)
-
-    def _weeks(self, as_of: int | None, during: Span | None = None) -> dict[int, list[_Segment]]:
-        """The segments of each week that a span touches, oldest first."""
-        as_of = self.batches() - 1 if as_of is None else as_of
-        manifest = self._manifests[as_of] if as_of >= 0 else {}
-        first, last = ((end - EPOCH) // _WEEK for end in during or Span())
+            merged = self._write(number, self._compact(self.open(merging)))
+            for period, parts in merging.items():
+                periods[period].append(_Segment(merged, sum(part.batches for part in parts)))
+        return periods
+
+    def select(self, manifest: Manifest, during: Span | None = None) -> Manifest:
+        """The periods that a span touches, from a manifest that may have been stored as JSON."""
+        first, last = ((end - EPOCH) // _PERIODS[self._period] for end in during or Span())
         return {
-            int(week): [_Segment(*segment) for segment in segments]
-            for week, segments in manifest.items()
-            if first <= int(week) <= last
+            int(period): [_Segment(*segment) for segment in segments]
+            for period, segments in manifest.items()
+            if first <= int(period) <= last
         }
 
+    def open(self, manifest: Manifest) -> DataFrame:
+        """The rows that a manifest names."""
+        folders = [
+            self._folder / name / f"{self._period}={period}"
+            for period, segments in manifest.items()
+            for name, _ in segments
+        ]
+        return read_folders(self._folder.spark, folders, self._schema)
+
     def _mergeable(self, segments: list[_Segment]) -> int:
         """How many of the newest segments to merge: as a counter carries its digits."""
         count, batches = 1, 1
@@ -110,19 +118,42 @@ class AppendTable:
     def _compact(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _write(self, batch_id: int, rows: DataFrame) -> str:
-        name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, number: int, rows: DataFrame) -> str:
+        name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         if self._time:
-            week = F.floor(day_number(self._time) / _WEEK.days)
-            rows = rows.withColumn("week", week).hint("rebalance", "week")
+            period = F.floor(day_number(self._time) / _PERIODS[self._period].days)
+            rows = rows.withColumn(self._period, period).hint("rebalance", self._period)
         else:
-            rows = rows.withColumn("week", F.lit(0))
-        rows.write.partitionBy("week").parquet((self._folder / name).path)
+            rows = rows.withColumn(self._period, F.lit(0))
+        rows.write.partitionBy(self._period).parquet((self._folder / name).path)
         return name
 
-    def _open(self, weeks: dict[int, list[_Segment]]) -> DataFrame:
-        folders = [self._folder / s.name / f"week={week}" for week in weeks for s in weeks[week]]
-        return read_folders(self._folder.spark, folders, self._schema)
+
+class AppendTable(Segments):
+    """Rows that are only ever added, with a manifest for each batch."""
+
+    @cached_property
+    def _manifests(self) -> Journal:
+        return Journal(self._folder / "manifests")
+
+    def batches(self) -> int:
+        """How many batches are complete, which is the number of the next one."""
+        return len(self._manifests)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the next batch, unless it is already there."""
+        if batch_id < self.batches():
+            return
+        if not self._manifests.claim(batch_id, self.add(self._weeks(batch_id - 1), batch_id, rows)):
+            raise RuntimeError(f"another writer has added batch {batch_id} to {self._folder.path}")
+
+    def read(self, as_of: int | None = None, during: Span | None = None) -> DataFrame:
+        """The table after batch ``as_of``, by default the newest; or its rows of some span."""
+        return self._limit(self.open(self._weeks(as_of, during)), during)
+
+    def _weeks(self, as_of: int | None, during: Span | None = None) -> Manifest:
+        as_of = self.batches() - 1 if as_of is None else as_of
+        return self.select(self._manifests[as_of] if as_of >= 0 else {}, during)
 
     def _limit(self, rows: DataFrame, during: Span | None) -> DataFrame:
         return rows.where(F.col(self._time).between(*map(moment, during))) if during else rows
@@ -164,13 +195,13 @@ class KeyedTable(AppendTable):
         weeks = self._weeks(as_of, during)
 
         def layer(segments: slice) -> DataFrame:
-            rows = self._limit(self._open({week: weeks[week][segments] for week in weeks}), during)
+            rows = self._limit(self.open({week: weeks[week][segments] for week in weeks}), during)
             return rows if within is None else rows.join(within, within.columns, "left_semi")
 
         # A week's oldest segment is by far its largest, and is not sorted by key with the others.
         newer = self._compact(layer(slice(1, None)))
         merged = replace_by_key(layer(slice(1)), newer, self._keys)
-        return merged.where(F.col("present")).select(self._open({}).columns[:-2])
+        return merged.where(F.col("present")).select(self.open({}).columns[:-2])
 
     def _compact(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self._keys, ["batch", "present"])

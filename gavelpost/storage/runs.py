@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -76,6 +76,9 @@ EMAILS = RunTable(
     """,
     key="message_id",
 )
+DISPATCHED_EMAILS = replace(EMAILS, schema=f"{EMAILS.schema}, mailbox string, sent_at timestamp_ntz")
+UNDISPATCHED = RunTable("undispatched", f"{_MESSAGE}, balance decimal(12,2), anchor timestamp_ntz")
+DISPATCH_PROGRESS = RunTable("dispatch_progress", "next_day int, waiting bigint", "json")
 SEND_SCHEDULE = RunTable(
     "send_schedule",
     """
@@ -92,6 +95,11 @@ AUDIT = RunTable(
     outcome string, message string
     """,
 )
+# The same table with what streams add: whether a row had to wait for its user, which table of users
+# decided it, and the tick at which it fell due.
+STREAM_AUDIT = replace(
+    AUDIT, schema=f"{AUDIT.schema}, waited boolean, users_from string, due_at timestamp_ntz"
+)
 STATE = RunTable(
     "state",
     """
@@ -184,6 +192,11 @@ class RunStore:
         commits = self._of_run(table, kind, run_id)
         return json.loads((commits[-1].folder / _RECORD_FILE).read_text()) if commits else None
 
+    def latest_record(self, table: RunTable, kind: str) -> dict | None:
+        """The record that was committed last, by whichever run."""
+        newest = next(self._commits(table, kind, reversed(range(len(self._journal(kind))))), None)
+        return json.loads((newest.folder / _RECORD_FILE).read_text()) if newest else None
+
     def read_before(self, table: RunTable, kind: str, run_id: str) -> DataFrame | None:
         """The table as the run before this one left it; a run yet to commit comes last."""
         own = self._of_run(table, kind, run_id)

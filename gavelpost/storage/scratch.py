@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -77,3 +77,26 @@ def staging_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.remove()
+
+
+class StagedCache:
+    """Keeps one staged result, across any staging scopes, until its key changes or it is closed."""
+
+    def __init__(self) -> None:
+        self._kept: tuple[object, Location, DataFrame] | None = None
+
+    def get(self, key: object, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The rows for a key, computed only if it differs from the last."""
+        if self._kept is None or self._kept[0] != key:
+            self.close()
+            rows = compute()
+            folder = fresh_folder(rows.sparkSession, "stage")
+            rows.write.parquet(folder.path)
+            self._kept = key, folder, folder.spark.read.schema(rows.schema).parquet(folder.path)
+        return self._kept[2]
+
+    def close(self) -> None:
+        """Remove the folder that this cache has made."""
+        if self._kept is not None:
+            self._kept[1].remove()
+        self._kept = None

@@ -1,31 +1,43 @@
 """The three reminders, decided as their rows arrive instead of on a schedule.
 
-Each batch is committed to the outbox and audit log as a run of its own, so mail workers read
-streamed and scheduled reminders alike, and a batch that comes again after a stop is skipped.
-There is no frequency gate, and no cursor moves.
+Each batch is decided by the users, templates and other tables that are stored at that moment. A
+candidate whose bidder is not among them is parked, and looked at again whenever the users change,
+with or without new rows. There is no frequency gate, and no cursor moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT, PICKUP, REGISTRATION, Run
-from gavelpost.jobs.cycle import write_audit, write_outbox
-from gavelpost.operators import fulfilment
+from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
+from gavelpost.operators import eligibility, fulfilment, ledger
 from gavelpost.operators.decisions import auction_candidates, invoice_candidates
+from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.plans import selection
 from gavelpost.plans.reminders import INPUTS, decide
-from gavelpost.sources.tables import Source
-from gavelpost.storage.runs import AUDIT, RunStore
-from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals
+from gavelpost.sources.tables import Source, Tables
+from gavelpost.storage.batches import Segments
+from gavelpost.storage.runs import RunStore
+from gavelpost.storage.scratch import StagedCache, stage
+from gavelpost.streaming.feeds import Edition, Feed, StreamJob
+from gavelpost.streaming.progress import Progress
 
 __all__ = ["stream_payment_decisions", "stream_pickup_decisions", "stream_registration_decisions"]
 
 STREAM_RUN_PREFIX = "stream-batch-"
+AWAITING_USER = "awaiting_user"
+STREAMED = {PAYMENT: "invoice", PICKUP: "invoice_item", REGISTRATION: "auction_bidder"}
+CALENDAR_TABLES = ("accounts", "auction_parameters", "auction", "auction_lot_item")
+
+_PARKED = """
+    account_id bigint, user_id bigint, subject_no string, invoice_id bigint, auction_id bigint,
+    balance decimal(12,2), anchor timestamp_ntz, registered_on timestamp_ntz
+"""
 
 
 def stream_payment_decisions(
@@ -36,12 +48,19 @@ def stream_payment_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Price arriving invoices and queue a payment reminder for each that has money owing."""
-    job = _job(spark, source, run, out, feed, PAYMENT, "invoice")
 
-    def candidates(invoices: DataFrame) -> DataFrame:
-        return invoice_candidates(selection.debts(job.tables.replace(invoice=invoices)))
-
-    decided = _decide_batches(job, job.read("invoice"), candidates, PAYMENT, run)
+    def candidates(invoices: DataFrame, edition: Edition) -> DataFrame:
+        tables = edition.tables
+        return (
+            eligibility.invoices_with_status(invoices, tables.codes.invoice_pending)
+            .transform(eligibility.in_active_account, tables.accounts)
+            .transform(invoice_candidates)
+            .transform(_meet_bidders, tables, PAYMENT)
+            .transform(ledger.price_invoices, tables.auction_parameters)
+            .transform(ledger.unpaid_invoices)
+        )
+
+    decided = _decide_stream(spark, source, run, out, feed, PAYMENT, candidates)
     return decided.select("invoice_id", "account_id", "user_id", "subject_no", "balance", "outcome")
 
 
@@ -53,16 +72,18 @@ def stream_pickup_decisions(
     feed: Feed = Feed(),
 ) -> DataFrame:
     """Queue one pickup reminder per paid invoice, when its first line on a waiting lot arrives."""
-    job = _job(spark, source, run, out, feed, PICKUP, "invoice_item", stateful=True)
-    waiting = stage(selection.waiting_lots(job.tables).select("lot_item_id"))
-    lines = fulfilment.lines_on_lots(job.read("invoice_item"), waiting)
-    paid = selection.paid_invoices(job.tables)
-
-    def candidates(new_ids: DataFrame) -> DataFrame:
-        return invoice_candidates(paid.join(new_ids, "invoice_id", "left_semi"))
 
-    new_ids = first_arrivals(lines, ["invoice_id"])
-    decided = _decide_batches(job, new_ids, candidates, PICKUP, run, mode="update")
+    def candidates(items: DataFrame, edition: Edition) -> DataFrame:
+        tables, stamp = edition.tables, edition.stamp("accounts", "lot_item", "auction_lot_item")
+        lots = waiting.get(stamp, lambda: selection.waiting_lots(tables).select("lot_item_id"))
+        ids = stage(fulfilment.lines_on_lots(items, lots).select("invoice_id").distinct(), spark)
+        invoices = tables.matching("invoice", ids).withColumnRenamed("id", "invoice_id")
+        paid = eligibility.invoices_with_status(invoices, tables.codes.invoice_paid)
+        billed = invoice_candidates(paid.join(ids, "invoice_id", "left_semi"))
+        return _meet_bidders(billed, tables, PICKUP)
+
+    with closing(StagedCache()) as waiting:
+        decided = _decide_stream(spark, source, run, out, feed, PICKUP, candidates)
     return decided.select("invoice_id", "account_id", "user_id", "subject_no", "outcome")
 
 
@@ -73,53 +94,129 @@ def stream_registration_decisions(
     out: str | None = None,
     feed: Feed = Feed(),
 ) -> DataFrame:
-    """Remind bidders as they register for an auction that is due at the run's clock."""
-    job = _job(spark, source, run, out, feed, REGISTRATION, "auction_bidder")
-    due = selection.staged_auctions_due(job.tables, run)
+    """Remind bidders as they register for an auction that is due at the run's clock.
 
-    def candidates(registrations: DataFrame) -> DataFrame:
-        arrived = job.tables.replace(auction_bidder=registrations)
-        return auction_candidates(selection.audience(arrived, due))
+    That clock stands still. ``stream_moving_window_reminders`` has one that moves.
+    """
 
-    decided = _decide_batches(job, job.read("auction_bidder"), candidates, REGISTRATION, run)
+    def candidates(registrations: DataFrame, edition: Edition) -> DataFrame:
+        tables, stamp = edition.tables, edition.stamp(*CALENDAR_TABLES, "reminder_state")
+        needed = "auction_id", "account_id", "sale_no", "anchor"
+        auctions = due.get(stamp, lambda: selection.auctions_due(tables, run).select(*needed))
+        registered = auction_candidates(lookup_join(registrations, auctions, "auction_id"))
+        return _meet_bidders(registered, tables, REGISTRATION)
+
+    with closing(StagedCache()) as due:
+        decided = _decide_stream(spark, source, run, out, feed, REGISTRATION, candidates)
     return decided.select("auction_id", "user_id", "account_id", "registered_on", "outcome")
 
 
-def _job(
+def streamed_reminders(spark: SparkSession, out: str) -> DataFrame:
+    """What the three streams in a folder have decided, and what is still 'awaiting_user'.
+
+    ``waited`` tells whether the bidder was unknown when the row arrived, and ``users_from`` names
+    the table of users by which it was decided.
+    """
+    store, parts = RunStore(spark, out), []
+    for kind in KINDS:
+        stream = _Stream(store, kind)
+        marks = {"kind": F.lit(kind), "waited": F.lit(True), "outcome": F.lit(AWAITING_USER)}
+        parts += [stream.progress.decisions(), stream.parked().withColumns(marks)]
+    about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
+    return union_all(parts).select(
+        "kind", about, "account_id", "user_id", "waited", "users_from", "outcome"
+    )
+
+
+def _decide_stream(
     spark: SparkSession,
     source: Source,
     run: Run,
     out: str | None,
     feed: Feed,
     kind: str,
-    streamed: str,
-    stateful: bool = False,
-) -> StreamJob:
-    # Only the reminder window needs cursors; a stream has no frequency gate.
-    unused = {streamed} if kind == REGISTRATION else {streamed, "reminder_state"}
-    root = RunStore.for_run(spark, out, run).root.path
-    static = set(INPUTS[kind]) - unused
-    return StreamJob(spark, source, root, feed, f"{kind}_stream", static, stateful)
-
-
-def _decide_batches(
-    job: StreamJob,
-    rows: DataFrame,
-    candidates: Callable[[DataFrame], DataFrame],
-    kind: str,
-    run: Run,
-    mode: str = "append",
+    candidates: Callable[[DataFrame, Edition], DataFrame],
 ) -> DataFrame:
     """Decide and commit every batch, and return all that this stream has put in the audit log."""
-    store = RunStore(job.tables.spark, job.out.path)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{STREAM_RUN_PREFIX}{batch_id}"
-        if not store.holds(AUDIT, kind, run_id):
-            attempt = store.begin(kind, run_id)
-            decisions = decide(candidates(batch), job.tables, kind, run)
-            write_outbox(attempt, write_audit(attempt, decisions, run))
-            attempt.commit()
-
-    job.run(rows, commit, mode)
-    return store.read(AUDIT, kind).where(F.col("run_id").startswith(STREAM_RUN_PREFIX))
+    store, streamed = RunStore.for_run(spark, out, run), STREAMED[kind]
+    # Only the reminder window needs cursors; a stream has no frequency gate.
+    unused = {streamed} if kind == REGISTRATION else {streamed, "reminder_state"}
+    stream = _Stream(store, kind)
+    job = StreamJob(spark, source, store.root.path, feed, stream.name, set(INPUTS[kind]) - unused)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if not stream.progress.has_taken(batch_id):
+            edition = job.current()
+            stream.step(edition, run, candidates(batch, edition), batch_id)
+
+    job.run(job.read(streamed), take, idle=lambda: stream.step(job.current(), run))
+    return stream.progress.decisions()
+
+
+def _meet_bidders(rows: DataFrame, tables: Tables, kind: str) -> DataFrame:
+    """Add contact details and whether the user is ``known``. Rows of barred users are dropped."""
+    codes, users = tables.codes, tables.matching("users", rows.select("user_id"))
+    allowed = eligibility.is_active_user(codes)
+    if kind == REGISTRATION:
+        allowed &= eligibility.is_flagged(codes).eqNullSafe(False)
+    people = users.select(F.col("id").alias("user_id"), "username", "email", allowed.alias("allowed"))
+    met = lookup_join(rows, people, "user_id", "left").where(~F.col("allowed").eqNullSafe(False))
+    return met.withColumn("known", F.col("allowed").isNotNull()).drop("allowed")
+
+
+class _Stream:
+    """What the stream of one kind has stored: its steps, parked rows and the invoices it has had."""
+
+    def __init__(self, store: RunStore, kind: str) -> None:
+        self.name = f"{kind}_stream"
+        self.progress = Progress(store, kind, STREAM_RUN_PREFIX)
+        self._kind = kind
+        self._parked = Segments(store.root / self.name / "parked", _PARKED)
+        self._seen = Segments(store.root / self.name / "seen", "invoice_id bigint")
+
+    def parked(self) -> DataFrame:
+        """The candidates that wait for their bidder."""
+        return self._parked.open(self.progress.state.get("parked", {}))
+
+    def step(
+        self, edition: Edition, run: Run, new: DataFrame | None = None, batch_id: int | None = None
+    ) -> bool:
+        """Decide or park new candidates, and the parked ones if the users have changed since.
+
+        Tells whether there was anything to do.
+        """
+        tables, users, state = edition.tables, edition.stamp("users"), self.progress.state
+        staying, blank, parts, held = state.get("parked", {}), self._parked.open({}), [], {}
+
+        def staged(met: DataFrame, waited: bool) -> DataFrame:
+            rows = union_all([blank, met]).select(*blank.columns, "username", "email", "known")
+            return stage(rows, tables.spark).withColumn("waited", F.lit(waited))
+
+        if staying and users != state["users"]:
+            parts.append(staged(_meet_bidders(self.parked(), tables, self._kind), waited=True))
+            staying = {}
+        if new is not None:
+            new = staged(new, waited=False)
+            if self._kind == PICKUP:
+                new = self._unseen(new)
+                ids = new.select("invoice_id")
+                held["seen"] = partial(self._seen.add, state.get("seen", {}), rows=ids)
+            parts.append(new)
+        if not parts:
+            return False
+
+        rows = union_all(parts).withColumn("users_from", F.lit(users))
+        unknown = rows.where(~F.col("known")).select(blank.columns)
+        held["parked"] = partial(self._parked.add, staying, rows=unknown)
+        decisions = decide(rows.where("known"), tables, self._kind, run, ["waited", "users_from"])
+        self.progress.commit(batch_id, run, decisions, held, users=users)
+        return True
+
+    def _unseen(self, candidates: DataFrame) -> DataFrame:
+        """Leave out invoices of earlier batches. Only the batch's range of their ids is read."""
+        seen, ids = self.progress.state.get("seen"), candidates.select("invoice_id")
+        if not seen:
+            return candidates
+        nearby = F.col("invoice_id").between(*ids.agg(F.min(ids[0]), F.max(ids[0])).first())
+        repeats = self._seen.open(seen).where(nearby).join(ids, "invoice_id", "left_semi")
+        return stage(candidates.join(repeats, "invoice_id", "left_anti"))

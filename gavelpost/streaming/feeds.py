@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.sources.schemas import SPECS
-from gavelpost.sources.tables import Source, check_files, read_tables
+from gavelpost.sources.snapshot import open_source
+from gavelpost.sources.tables import Source, Tables, check_files
 from gavelpost.storage.batches import NEVER, Span
 from gavelpost.storage.files import Location
 from gavelpost.storage.journal import Journal
 from gavelpost.storage.scratch import output_folder, stage, staging_scope
-from gavelpost.storage.versions import new_version
+from gavelpost.storage.versions import latest_version, new_version
+
+SLICED, IN_PLACE = REPLAYS = "sliced", "in_place"
+
+# Slices are cut by rows, and rows differ in size, so a slice aims at this share of a batch.
+_SLICE_SHARE = 1 / 4
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No row is ever too late for these jobs, so their state has no watermark and must live on disk.
@@ -36,20 +45,46 @@ class Feed:
         folder: Where Parquet files arrive, in one subfolder per table. Without it the stored
             table is replayed, which is how a job is first filled. A later call with a folder
             carries on from there, with the same state.
-        files_per_batch: The most arriving files that one batch takes.
-        replay_batches: Into how many batches the files of a replayed table are divided.
+        bytes_per_batch: The most bytes of Parquet that a batch takes, from the replay and from
+            the arrivals each, however many are waiting. A single larger file is a batch of its own.
+        replay: 'sliced' first copies the table into files that fit a batch. 'in_place' saves the
+            copy and takes the table's own files, which suits a table of many small ones.
+        replay_batches: Into how many batches even a small replay is divided.
+        updates: Where newer versions of the other tables are published, one subfolder per table,
+            as ``load_dump`` does. They take the place of the source's from the next batch on.
         every: A trigger interval such as '1 minute' keeps the job running. Without it the job
             works off what has arrived and returns, and the next call resumes from there.
+        idle_seconds: How often a running job looks after its waiting rows if nothing arrives.
         state_partitions: Into how many parts the state is split, for good. By default the
             session's shuffle partitions.
     """
 
     folder: str | None = None
-    files_per_batch: int = 1000
+    bytes_per_batch: int = 16 << 30
+    replay: str = SLICED
     replay_batches: int = 3
+    updates: str | None = None
     every: str | None = None
+    idle_seconds: float = 60
     state_partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.replay not in REPLAYS:
+            raise ValueError(f"a replay is one of {list(REPLAYS)}, not {self.replay!r}")
+        if min(self.bytes_per_batch, self.replay_batches) < 1:
+            raise ValueError("a feed needs at least one batch, of at least one byte")
+
+
+class Edition(NamedTuple):
+    """A job's static tables at one moment, and for each a text that changes when it does."""
+
+    tables: Tables
+    stamps: dict[str, str]
+
+    def stamp(self, *names: str) -> str:
+        """Tells whether any of some tables has changed."""
+        return " ".join(self.stamps[name] for name in names)
+
 
 class StreamJob:
     """One streaming job with its static tables and its own folder below the output folder.
@@ -68,14 +103,32 @@ class StreamJob:
         static: Iterable[str],
         stateful: bool = False,
     ) -> None:
-        self.tables = read_tables(spark, source)
-        self.tables.validate(static)
-        self.out = output_folder(spark, out)
-        self.folder = self.out / name
         self._spark = spark
         self._feed = feed
+        self._source = source if isinstance(source, Tables) else open_source(spark, source)
+        self._static = sorted(static)
+        self._source.validate(self._static)
+        self._start_id = uuid.uuid4().hex
+        self._edition = Edition(self._source, self._stamps(self._source, {}))
         self._stateful = stateful
         self._stream_session = _stream_session(spark, feed) if stateful else spark
+        self.tables = self.current().tables if feed.updates else self._source
+        self.out = output_folder(spark, out)
+        self.folder = self.out / name
+
+    def current(self) -> Edition:
+        """The static tables as they are stored by now, whereas ``tables`` are those of the start."""
+        tables, updated = self._source.latest(), {}
+        if self._feed.updates:
+            folder = Location(self._spark, self._feed.updates)
+            versions = {name: latest_version(folder / name) for name in self._static}
+            updated = {name: version.path for name, version in versions.items() if version}
+        if (stamps := self._stamps(tables, updated)) != self._edition.stamps:
+            frames = {name: self._spark.read.parquet(path) for name, path in updated.items()}
+            tables = tables.replace(**frames)
+            tables.validate(self._static)
+            self._edition = Edition(tables, stamps)
+        return self._edition
 
     def read(self, table: str) -> DataFrame:
         """A table's replayed and arriving rows, as one stream with the declared schema.
@@ -84,26 +137,37 @@ class StreamJob:
         """
         reader = self._stream_session.readStream.schema(SPECS[table].ddl)
         # Files that are moved in keep their old modification time, and must not be skipped for it.
-        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=self._feed.files_per_batch)
+        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self._feed.bytes_per_batch)
         nowhere = (self.folder / "no_files" / "*").path
         arriving = reader.parquet(self._arrivals(table) or nowhere)
         replayed = reader.options(**self._replay(table) or {"path": nowhere}).load(format="parquet")
         return arriving.unionByName(replayed)
 
     def run(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        mode: str = "append",
+        idle: Callable[[], bool] | None = None,
     ) -> None:
         """Pass each batch and its number to ``handle``, resuming from the job's checkpoint.
 
-        After a stop the last batch may come again, with the same number and rows.
+        After a stop the last batch may come again, with the same number and rows. ``idle`` is for
+        work that needs no new rows. It is called between batches and after the last one, for as
+        long as it reports that it had something to do.
         """
+        one_at_a_time = Lock()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with staging_scope():
+            with one_at_a_time, staging_scope():
                 # State is saved by reading the batch in full, once. Staging does that, and brings
                 # the rows back to a session in which adaptive execution can split busy keys.
                 handle(stage(batch, self._spark) if self._stateful else batch, batch_id)
 
+        def on_idle() -> bool:
+            with one_at_a_time, staging_scope():
+                return idle is not None and idle()
+
         every = self._feed.every
         query = (
             rows.writeStream.outputMode(mode)
@@ -113,10 +177,23 @@ class StreamJob:
             .start()
         )
         try:
-            query.awaitTermination()
+            ended = False
+            while not ended:
+                ended = query.awaitTermination(self._feed.idle_seconds)
+                while on_idle():
+                    pass
         finally:
             query.stop()
 
+    def _stamps(self, tables: Tables, updated: dict[str, str]) -> dict[str, str]:
+        """A table that is given as a DataFrame counts as changed whenever the job starts."""
+
+        def of_source(name: str) -> str:
+            stored = tables.is_stored(name)
+            return Location(self._spark, tables.path(name)).stamp() if stored else self._start_id
+
+        return {name: updated.get(name) or of_source(name) for name in self._static}
+
     def _arrivals(self, table: str) -> str | None:
         """Where the feed's files of a table arrive. Those that are there must fit its schema."""
         if not self._feed.folder:
@@ -129,33 +206,44 @@ class StreamJob:
         return folder.path
 
     def _replay(self, table: str) -> dict | None:
-        """The options that stream the stored table where it lies, if the job began without a feed.
+        """The options that stream the stored table, if the job began without a feed.
 
         The first call's choice is recorded, so that later calls finish this replay and never begin
         another, even with a newer snapshot.
         """
         record = Journal(self.folder / "filled_from" / table)
         if not len(record):
-            record.claim(0, {} if self._feed.folder else self._stored_files(table))
+            record.claim(0, {} if self._feed.folder else self._prepare_replay(table))
         if not (filled := record[0]):
             return None
-        path = filled["path"]
+        path, most = filled["path"], self._feed.bytes_per_batch
+        share = filled.get("bytes", math.inf) / self._feed.replay_batches
         return {
             "path": _as_pattern(path),
-            "maxFilesPerTrigger": max(1, math.ceil(filled["files"] / self._feed.replay_batches)),
+            "maxBytesPerTrigger": max(1, math.ceil(min(most, share))),
             **({"basePath": path} if Location(self._spark, path).is_folder() else {}),
         }
 
-    def _stored_files(self, table: str) -> dict:
-        """A table's ``path`` and its number of ``files``. One given as a DataFrame is written."""
+    def _prepare_replay(self, table: str) -> dict:
+        """The ``path`` and ``bytes`` of the files to replay. A DataFrame is written first."""
         self.tables.validate([table])
         if self.tables.is_stored(table):
-            stored = Location(self._spark, self.tables.path(table))
+            files = Location(self._spark, self.tables.path(table))
         else:
-            with new_version(self.folder / "replay" / table) as stored:
-                self.tables[table].write.parquet(stored.path)
-        files = self._spark.read.schema(SPECS[table].ddl).parquet(stored.path).inputFiles()
-        return {"path": stored.path, "files": len(files)}
+            with new_version(self.folder / "replay" / table) as files:
+                self.tables[table].write.parquet(files.path)
+        if self._feed.replay == SLICED:
+            files = self._slice(table, files)
+        return {"path": files.path, "bytes": files.size()}
+
+    def _slice(self, table: str, stored: Location) -> Location:
+        """Copy a table into files that each fit a batch. Every task cuts up what it reads."""
+        rows = self._spark.read.schema(SPECS[table].ddl).parquet(stored.path)
+        fitting = stored.size() / (self._feed.bytes_per_batch * _SLICE_SHARE)
+        per_file = math.ceil(rows.count() / max(self._feed.replay_batches, fitting))
+        with new_version(self.folder / "replay" / table) as slices:
+            rows.write.option("maxRecordsPerFile", per_file).parquet(slices.path)
+        return slices
 
 
 def _as_pattern(path: str) -> str:

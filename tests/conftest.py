@@ -3,9 +3,14 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gavelpost import build_session
+from gavelpost.storage.files import Location
+from gavelpost.storage.versions import new_version
+from gavelpost.streaming.feeds import Feed
+from tests.support import arrow_table, files_below
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -45,3 +50,35 @@ def sample_data():
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def feed(tmp_path):
+    return Feed(str(tmp_path / "feed"), updates=str(tmp_path / "updates"), state_partitions=2)
+
+
+@pytest.fixture
+def deliver(feed):
+    """Puts a new file with rows of a table into the feed's folder, and returns the feed."""
+
+    def write(table, *rows):
+        folder = Path(feed.folder, table)
+        folder.mkdir(parents=True, exist_ok=True)
+        # A file has to appear whole, so it is written under a name that Spark ignores.
+        pq.write_table(arrow_table(table, rows), folder / "_next")
+        (folder / "_next").rename(folder / f"{len(files_below(folder))}.parquet")
+        return feed
+
+    return write
+
+
+@pytest.fixture
+def update(spark, feed):
+    """Publishes the next version of a table among the feed's updates."""
+
+    def write(table, *rows):
+        with new_version(Location(spark, feed.updates) / table) as version:
+            Path(version.path).mkdir(parents=True)
+            pq.write_table(arrow_table(table, rows), Path(version.path, "rows.parquet"))
+
+    return write

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -141,6 +144,28 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def running(spark, stream, *arguments):
+    """Keep a stream running during a block, which gets a function that waits for a condition."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not started.done(), started.result()
+            assert time.monotonic() < deadline, "the stream did not get there"
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        started = pool.submit(stream, spark, *arguments)
+        try:
+            wait_until(lambda: spark.streams.active)
+            yield wait_until
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        started.result()
+
+
 def statement_of(query):
     """The constant ``<NAME>_SQL`` in the ``_sql`` module beside a query, if there is one."""
     module = f"{query.__module__}_sql"
