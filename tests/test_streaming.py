@@ -17,7 +17,8 @@ from gavelpost.storage.batches import AppendTable
 from gavelpost.storage.files import Location
 from gavelpost.storage.runs import OUTBOX, RunStore
 from gavelpost.streaming import catalogue, decisions, invoices, registrations
-from gavelpost.streaming.feeds import Feed, StreamJob
+from gavelpost.streaming.calendar import TRIAL_CLOCK
+from gavelpost.streaming.feeds import IN_PLACE, Feed, StreamJob
 from tests.messy_tables import messy_rows
 from tests.support import (
     RUN,
@@ -46,9 +47,10 @@ STREAMED = {
 
 
 def start(name, spark, source, out, feed=Feed()):
-    takes_run = "run" in inspect.signature(STREAMS[name]).parameters
+    takes = inspect.signature(STREAMS[name]).parameters
+    times = {key: value for key, value in (("run", RUN), ("clock", TRIAL_CLOCK)) if key in takes}
     feed = replace(feed, state_partitions=2)
-    return STREAMS[name](spark, source, *[RUN] * takes_run, out=str(out), feed=feed)
+    return STREAMS[name](spark, source, out=str(out), feed=feed, **times)
 
 
 @pytest.fixture(scope="module")
@@ -93,19 +95,39 @@ def test_a_crashed_fill_and_a_feed_add_up_to_the_whole_result(resumed, name):
     assert_same_rows(futures[name].result(), run_sql(statement_of(STREAMS[name]), folder))
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Puts a new file with rows of a table into a feed's folder, and returns that feed."""
+def test_every_stream_takes_a_table_of_one_file_in_several_batches(spark, sample_data, tmp_path):
+    def batches_of(name):
+        start(name, spark, str(sample_data / "sf0.001"), tmp_path / name)
+        return len(list((tmp_path / name).glob("*/checkpoint/commits/[0-9]*")))
 
-    def write(table, *rows):
-        folder = tmp_path / "feed" / table
-        folder.mkdir(parents=True, exist_ok=True)
-        # A file has to appear whole, so it is written under a name that Spark ignores.
-        pq.write_table(arrow_table(table, rows), folder / "_next")
-        (folder / "_next").rename(folder / f"{len(files_below(folder))}.parquet")
-        return Feed(folder=str(folder.parent), state_partitions=2)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        batches = dict(zip(STREAMS, pool.map(batches_of, STREAMS)))
+    assert min(batches.values()) >= 3, batches
 
-    return write
+
+def batch_sizes(spark, tables, out, feed):
+    job, sizes = StreamJob(spark, tables, str(out), feed, "counting", []), []
+    job.run(job.read("auction_bidder"), lambda batch, _: sizes.append(batch.count()))
+    return sizes
+
+
+def test_a_larger_table_makes_more_batches_but_no_larger_ones(spark, tmp_path):
+    def replayed(count):
+        ids = "xxhash64(id) AS auction_id", "xxhash64(-id) AS user_id"
+        no_time = "CAST(NULL AS timestamp_ntz) AS registered_on"
+        rows = spark.range(count, numPartitions=1).selectExpr(*ids, no_time)
+        tables = make_tables(spark).replace(auction_bidder=rows)
+        return batch_sizes(spark, tables, tmp_path / str(count), Feed(bytes_per_batch=100_000))
+
+    small, large = replayed(20_000), replayed(60_000)
+    assert (sum(small), sum(large)) == (20_000, 60_000) and len(large) > 2 * len(small)
+    assert max(small + large) * 16 <= 100_000
+
+
+def test_a_backlog_of_arrivals_is_taken_in_bounded_batches(spark, deliver, out):
+    for _ in range(3):
+        feed = replace(deliver("auction_bidder", {}, {}), bytes_per_batch=1)
+    assert batch_sizes(spark, make_tables(spark), out, feed) == [2, 2, 2]
 
 
 def test_a_second_start_without_new_rows_adds_nothing(spark, deliver, out):
@@ -141,7 +163,9 @@ def test_a_partitioned_table_is_replayed_in_batches_where_it_lies(spark, tmp_pat
     writer.parquet(str(tmp_path / "invoice.parquet"))
     others = {name: usual[name] for name in ("accounts", "auction_parameters", "users")}
     tables = Tables(spark, str(tmp_path), others)
-    assert decisions.stream_payment_decisions(spark, tables, RUN, out).count() == 6
+    two_files = 2 * max(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    feed = Feed(bytes_per_batch=two_files, replay=IN_PLACE, replay_batches=1)
+    assert decisions.stream_payment_decisions(spark, tables, RUN, out, feed).count() == 6
     assert len(set(values(RunStore(spark, out).read(OUTBOX), "run_id"))) == 3
     assert not Path(out, "payment_stream", "replay").exists()
 
