@@ -1,9 +1,20 @@
-"""Working off a run's messages day by day, so that no mailbox gets more than its limit a day."""
+"""Working off a run's messages day by day, so that no mailbox gets more than its limit a day.
+
+From the run's clock on, each mailbox takes its messages in order, every 24 hours, until the limit
+has been sent that day. A message is withdrawn if by its day the auction has begun, or the change
+feed shows its invoice deleted, in another status, reassigned or settled.
+
+Each call commits the days up to its clock as one *part*: what is sent, with its emails, what is
+withdrawn and what still waits. Mail workers follow ``emails`` or ``dispatched`` of kind 'dispatch'
+instead of the outbox.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +24,37 @@ from gavelpost.functions.times import (
     HOURS_PER_DAY,
     SECONDS_PER_HOUR,
     add_hours,
+    as_utc,
     moment,
     seconds_between,
+    time_of_day,
 )
 from gavelpost.jobs.cycle import run_cycle
+from gavelpost.jobs.rendering import render_emails
 from gavelpost.operators.changes import CHANGE_ORDER, is_delete, latest_by_key
 from gavelpost.operators.eligibility import is_paid, is_pending
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.operators.ledger import price_invoices
 from gavelpost.operators.mailboxes import subject_id
-from gavelpost.operators.ordered import scan_in_order
+from gavelpost.operators.quotas import days_under_quota
+from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Source, Tables, read_tables
-from gavelpost.storage.runs import AUDIT, DEFERRED, DISPATCHED, OUTBOX, WITHDRAWN, RunStore
-from gavelpost.storage.scratch import stage, stage_and_count
+from gavelpost.storage.runs import (
+    AUDIT,
+    DEFERRED,
+    DISPATCH_PROGRESS,
+    DISPATCHED,
+    DISPATCHED_EMAILS,
+    OUTBOX,
+    UNDISPATCHED,
+    WITHDRAWN,
+    RunConflictError,
+    RunStore,
+    RunTable,
+)
+from gavelpost.storage.scratch import stage_and_count
 
-__all__ = ["deferred_reminder_dispatch"]
+__all__ = ["deferred_reminder_dispatch", "dispatched_reminder_emails"]
 
 DISPATCH = "dispatch"
 SENT = "sent"
@@ -39,54 +66,150 @@ def deferred_reminder_dispatch(
     run: Run = DEFAULT_RUN,
     out: str | None = None,
     limit: int = 3,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Give each message of a limited run its day, and withdraw those that go stale while waiting.
 
-    The run takes place first if ``out`` does not hold it yet. From its clock on, each mailbox
-    takes its messages in order, every 24 hours, until ``limit`` have been sent that day. A message
-    is withdrawn if by its day the auction has begun, or the change feed shows its invoice deleted,
-    in another status, reassigned or settled.
+    The run takes place first if ``out`` does not hold it yet. The days up to ``until`` are then
+    added to those that are stored, and the messages of all of them are returned. By default that is
+    the time of day; a trial, which no mail worker sees, goes on until nothing waits.
+    """
+    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    dispatch_until(tables, store, run, _last_clock(until, out), limit)
+    handled = read_dispatch(store, run, DISPATCHED, WITHDRAWN)
+    message = "queue.mailbox", "kind", subject_id().alias("subject_id"), "context.user_id"
+    return handled.select(*message, "handled_at", "result", "balance")
+
+
+def dispatched_reminder_emails(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    limit: int = 3,
+    until: datetime | None = None,
+    first_days: int = 3,
+    standard_wording: bool = False,
+) -> DataFrame:
+    """Dispatch a limited run and return its emails, which quote each invoice as of their day.
 
-    Mail workers read the table ``dispatched`` of kind 'dispatch' instead of the outbox, and send
-    each message at its ``handled_at``. The plan is committed once; a second call returns it as is.
+    The ``first_days``, which hold most messages, are handed over before the later ones up to
+    ``until`` are worked out. A subject or body that no table of wording sets is null, unless the
+    ``standard_wording`` is allowed to stand in.
     """
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    last = _last_clock(until, out)
+    for clock in (min(run.now + timedelta(days=first_days - 1), last), last):
+        dispatch_until(tables, store, run, clock, limit, standard_wording)
+    about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
+    return read_dispatch(store, run, DISPATCHED_EMAILS).select(
+        "mailbox", "kind", about, "user_id", "account_id", "email", "sent_at", "subject", "body"
+    )
+
+
+def dispatch_until(
+    tables: Tables,
+    store: RunStore,
+    run: Run,
+    until: datetime,
+    limit: int = 3,
+    standard_wording: bool = False,
+) -> None:
+    """Commit the days of a run after the last stored one, as far as they begin by ``until``.
+
+    A day sees only the changes made by its beginning. So however the days are divided among calls,
+    and whatever the feed already says of later ones, the same messages go out.
+    """
     tables.validate(["invoice_change"])
     run_cycle(tables, store, replace(run, mailbox_limit=limit))
-    attempt = store.begin(DISPATCH, run.run_id)
-    if not store.holds(DISPATCHED, DISPATCH, run.run_id):
-        planned = _schedule(_waiting(tables, store, run), limit)
-        handled_at = add_hours(moment(run.now), F.col("day") * HOURS_PER_DAY)
-        handled = planned.withColumn("handled_at", handled_at).drop("day")
-        attempt.write(DISPATCHED, handled.where(F.col("result") == SENT))
-        attempt.write(WITHDRAWN, handled.where(F.col("result") != SENT))
-        attempt.commit()
-    stored = union_all(store.read(table, DISPATCH, run.run_id) for table in (DISPATCHED, WITHDRAWN))
-    message = "queue.mailbox", "kind", subject_id().alias("subject_id"), "context.user_id"
-    return stored.select(*message, "handled_at", "result", "balance")
+    parts, progress = _stored_parts(store, run)
+    first_day = progress["next_day"]
+    days = (as_utc(until) - run.now) // timedelta(days=1) + 1 - first_day
+    if days < 1 or progress["waiting"] == 0:
+        return
+    attempt = store.begin(DISPATCH, _part_id(run, first_day))
+    if store.holds(DISPATCH_PROGRESS, DISPATCH, attempt.run_id):
+        raise RunConflictError(f"the dispatch of run {run.run_id} was overtaken; start it again")
+
+    start = run.now + timedelta(days=first_day)
+    waiting = store.read(UNDISPATCHED, DISPATCH, parts[-1]) if parts else _queued(store, run)
+    spells = F.transform("fates", lambda fate: _spell(fate.day, fate.result == SENT))
+    fated, queue = _with_fates(waiting, tables, run, start, days), F.col("queue")
+    dated = days_under_quota(fated, queue.mailbox, queue.place, spells, limit, days)
+    fate = F.try_element_at(F.filter("fates", lambda fate: fate.day <= F.col("day")), F.lit(-1))
+    is_left = F.col("day").isNull()
+    dated, left = stage_and_count(dated.withColumn("fate", fate).drop("fates"), is_left)
+
+    handled = _as_handled(dated.where(~is_left), start)
+    sent, withdrawn = handled.where(F.col("result") == SENT), handled.where(F.col("result") != SENT)
+    flat = sent.select("*", "context.*", "queue.mailbox", subject_id().alias("subject_id"))
+    flat = flat.withColumnRenamed("handled_at", "sent_at")
+    emails = render_emails(flat, tables, run, "mailbox", "sent_at", standard_wording=standard_wording)
+    outputs = {
+        DISPATCHED_EMAILS: emails,
+        DISPATCHED: sent.drop("anchor"),
+        WITHDRAWN: withdrawn.drop("anchor"),
+        UNDISPATCHED: dated.where(is_left).select(waiting.columns),
+    }
+    side_by_side(tables.spark, [partial(attempt.write, *output) for output in outputs.items()])
+    attempt.write_record(DISPATCH_PROGRESS, {"next_day": first_day + days, "waiting": left})
+    attempt.commit()
+
+
+def read_dispatch(store: RunStore, run: Run, *tables: RunTable) -> DataFrame:
+    """The rows of some tables for all days of a run that have been dispatched."""
+    parts, _ = _stored_parts(store, run)
+    stored = (store.read(table, DISPATCH, part) for table in tables for part in parts)
+    return union_all([tables[0].read(store.spark), *stored])
+
+
+def _last_clock(until: datetime | None, out: str | None) -> datetime:
+    return as_utc(until or (datetime.max if out is None else time_of_day()))
+
+
+def _part_id(run: Run, first_day: int) -> str:
+    return f"{run.run_id}-from-day-{first_day}"
+
 
+def _stored_parts(store: RunStore, run: Run) -> tuple[list[str], dict]:
+    """The ids of a run's parts, and the ``next_day`` and number ``waiting`` after the last."""
+    parts, progress = [], {"next_day": 0, "waiting": None}
+    while True:
+        part = _part_id(run, progress["next_day"])
+        if not (record := store.read_record(DISPATCH_PROGRESS, DISPATCH, part)):
+            return parts, progress
+        parts, progress = [*parts, part], record
 
-def _waiting(tables: Tables, store: RunStore, run: Run) -> DataFrame:
-    """The run's messages with their ``fates``: what becomes of each from which day on."""
+
+def _queued(store: RunStore, run: Run) -> DataFrame:
+    """All messages of a limited run, with the ``balance`` and ``anchor`` that it found."""
     stored = union_all(store.read(table, run_id=run.run_id) for table in (OUTBOX, DEFERRED))
     messages = stored.where("queue IS NOT NULL").withColumn("subject_id", subject_id())
     decided = store.read(AUDIT, run_id=run.run_id).select(
         F.coalesce("invoice_id", "auction_id").alias("subject_id"), "kind", "balance", "anchor"
     )
-    expiry = F.greatest(_days_after(run, F.col("anchor"), F.floor) + 1, F.lit(1))
-    later = F.when(F.col("kind") == REGISTRATION, F.array(_fate(expiry, F.lit("expired"))))
-    fates = F.concat(F.array(_fate(F.lit(0), F.lit(SENT))), F.coalesce(later, "changes", F.array()))
-    return (
-        lookup_join(messages, decided.distinct(), ["subject_id", "kind"])
-        .join(_invoice_fates(messages, tables, run), "message_id", "left")
-        .select(*stored.columns, "queue.mailbox", "queue.place", fates.alias("fates"))
-    )
+    found = lookup_join(messages, decided.distinct(), ["subject_id", "kind"])
+    return found.select(*stored.columns, "balance", "anchor")
+
+
+def _with_fates(
+    messages: DataFrame, tables: Tables, run: Run, start: datetime, days: int
+) -> DataFrame:
+    """Add ``fates``: what becomes of a message from which day after ``start`` on."""
+    number = F.col("context.subject_no")
+    # Whatever a run finds due may go out on the run's own day, even if it has begun.
+    expiry = _days_after(start, F.greatest("anchor", moment(run.now)), F.floor) + 1
+    expires = F.when(F.col("kind") == REGISTRATION, F.array(_fate(expiry, F.lit("expired"), number)))
+    later = F.coalesce(expires, "changes", F.array())
+    fates = F.concat(F.array(_fate(F.lit(0), F.lit(SENT), number)), later)
+    changed = messages.join(_invoice_fates(messages, tables, start, days), "message_id", "left")
+    return changed.select(*messages.columns, fates.alias("fates"))
 
 
-def _invoice_fates(messages: DataFrame, tables: Tables, run: Run) -> DataFrame:
-    """Per message, the ``changes`` of its fate: at most one for each day."""
-    day = F.greatest(_days_after(run, F.col("changed_on"), F.ceil), F.lit(0))
-    dated = tables.invoice_change.withColumn("day", day)
+def _invoice_fates(messages: DataFrame, tables: Tables, start: datetime, days: int) -> DataFrame:
+    """Per message, the ``changes`` of its fate: at most one for each of the days."""
+    day = F.greatest(_days_after(start, F.col("changed_on"), F.ceil), F.lit(0))
+    dated = tables.invoice_change.withColumn("day", day).where(F.col("day") < days)
     daily = latest_by_key(dated, ["invoice_id", "day"], CHANGE_ORDER)
     queued = F.struct("account_id", "context.user_id").alias("queued")
     about = messages.select("message_id", "kind", "context.invoice_id", queued)
@@ -103,34 +226,32 @@ def _invoice_fates(messages: DataFrame, tables: Tables, run: Run) -> DataFrame:
         .otherwise(SENT)
     )
     by_message = price_invoices(changes, tables.auction_parameters).groupBy("message_id")
-    fates = F.collect_list(_fate(F.col("day"), result))
+    fates = F.collect_list(_fate(F.col("day"), result, F.col("invoice_no")))
     return by_message.agg(F.sort_array(fates).alias("changes"))
 
 
-def _schedule(waiting: DataFrame, limit: int) -> DataFrame:
-    """Each message's ``day``, ``result`` and ``balance``.
+def _as_handled(dated: DataFrame, start: datetime) -> DataFrame:
+    """Put the time of its ``day``, and what its ``fate`` says, into each message."""
+    fate = F.col("fate")
+    settled = {
+        "handled_at": add_hours(moment(start), F.col("day") * HOURS_PER_DAY),
+        "result": fate.result,
+        "balance": fate.balance,
+        "context": F.col("context").withField("subject_no", fate.subject_no),
+    }
+    return dated.withColumns(settled).drop("day", "fate")
 
-    A message's day follows from how many before it are sent, and that depends on their days. The
-    two are worked out in turns until they agree. Each turn settles at least one more day, and few
-    are needed, because a small shift seldom moves a message across a change of its fate.
-    """
-    fate = F.element_at(F.filter("fates", lambda fate: fate["day"] <= F.col("day")), -1)
-    is_sent = (fate["result"] == SENT).cast("long")
-    planned, revised = stage(waiting.withColumn("day", F.lit(0))), True
-    while revised:
-        assumed = planned.withColumn("assumed", is_sent)
-        counted = scan_in_order(assumed, ["mailbox"], ["place"], sums={"upto": F.col("assumed")})
-        dated = counted.withColumn("day", F.floor((F.col("upto") - F.col("assumed")) / limit))
-        planned, revised = stage_and_count(dated.drop("upto"), is_sent != F.col("assumed"))
-    settled = planned.withColumns({"result": fate["result"], "balance": fate["balance"]})
-    return settled.drop("fates", "assumed", "mailbox", "place")
-
-
-def _fate(day: Column, result: Column) -> Column:
+
+def _fate(day: Column, result: Column, subject_no: Column) -> Column:
     balance = F.when((result == SENT) & (F.col("kind") == PAYMENT), F.col("balance"))
-    return F.struct(day.cast("long").alias("day"), result.alias("result"), balance.alias("balance"))
+    fields = {"day": day.cast("long"), "result": result, "balance": balance, "subject_no": subject_no}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _spell(day: Column, counts: Column) -> Column:
+    return F.struct(day.alias("day"), counts.alias("counts"))
 
 
-def _days_after(run: Run, time: Column, whole: Callable[[Column], Column]) -> Column:
-    seconds = whole(seconds_between(moment(run.now), time)).cast("long")
+def _days_after(start: datetime, time: Column, whole: Callable[[Column], Column]) -> Column:
+    seconds = whole(seconds_between(moment(start), time)).cast("long")
     return whole(seconds / (HOURS_PER_DAY * SECONDS_PER_HOUR))

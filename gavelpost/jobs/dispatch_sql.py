@@ -1,7 +1,7 @@
 """What the dispatch returns, as plain DuckDB SQL for tests to compare with."""
 
 from gavelpost.jobs.delivery_sql import RECIPIENT_MESSAGE_LIMIT_SQL
-from gavelpost.plans.selection_sql import DISTINCT_CHANGES, DUE, INVOICES, NOW, priced
+from gavelpost.plans.selection_sql import DISTINCT_CHANGES, DUE, INVOICES, NOW, OUTSTANDING, priced
 
 _VERSIONS = f"""(
     SELECT *, lead(changed_on, 1, 'infinity')
@@ -42,3 +42,55 @@ WITH RECURSIVE waiting AS MATERIALIZED (
 SELECT mailbox, kind, subject_id, user_id, handled_at, result, balance
 FROM taken JOIN waiting USING (mailbox, place)
 """
+
+
+def _filled(field: str) -> str:
+    """The wording of a message's subject or body, cut into pieces of which placeholders are some."""
+    pieces = rf"regexp_extract_all(coalesce(x.{field}, o.{field}, m.{field}), '\{{\w+\}}|\{{|[^{{]+')"
+    return f"array_to_string([coalesce(slots[piece], piece) FOR piece IN {pieces}] || [''], '')"
+
+
+DISPATCHED_REMINDER_EMAILS_SQL = rf"""
+WITH sent AS MATERIALIZED (
+    SELECT *, kind || '_reminder' AS template_key,
+        if(kind = 'registration', subject_id, NULL) AS sale_id,
+        if(kind = 'registration', NULL, subject_id) AS bill_id
+    FROM ({DEFERRED_REMINDER_DISPATCH_SQL}) WHERE result = 'sent'
+), messages AS MATERIALIZED (
+    SELECT s.*, coalesce(d.account_id, v.account_id) AS account_id, u.email, u.username, d.anchor,
+        coalesce(d.sale_no, v.invoice_no) AS subject_no, if(kind = 'pickup', l.lots, NULL) AS lots,
+        coalesce(z.time_zone, 'UTC') AS zone_name
+    FROM sent s
+    JOIN users u ON u.id = s.user_id
+    LEFT JOIN {DUE} d ON d.auction_id = sale_id
+    LEFT JOIN {_VERSIONS} v
+        ON v.invoice_id = bill_id AND changed_on <= handled_at AND handled_at < replaced_on
+    LEFT JOIN (
+        SELECT invoice_id, count(DISTINCT lot_item_id) AS lots FROM {OUTSTANDING} GROUP BY ALL
+    ) l ON l.invoice_id = bill_id
+    LEFT JOIN (FROM accounts WHERE time_zone IN (SELECT name FROM pg_timezone_names())) z
+        ON z.id = coalesce(d.account_id, v.account_id)
+), valued AS (
+    SELECT *, MAP {{
+        '{{username}}': coalesce(nullif(username, ''), 'bidder'),
+        '{{email}}': email,
+        '{{subject_no}}': coalesce(nullif(subject_no, ''), CAST(subject_id AS VARCHAR)),
+        '{{balance}}': concat(balance),
+        '{{lots}}': concat(lots),
+        '{{deadline}}': concat(
+            strftime(timezone(zone_name, timezone('UTC', anchor)), '%Y-%m-%d %H:%M ') || zone_name)
+    }} AS slots
+    FROM messages
+)
+SELECT mailbox, kind, subject_id, user_id, e.account_id, email, handled_at AS sent_at,
+    regexp_replace({_filled("subject")}, '\r\n|[\n-\r\x85\x{{2028}}\x{{2029}}]', ' ', 'g') AS subject,
+    {_filled("body")} AS body
+FROM valued e
+LEFT JOIN (SELECT DISTINCT * FROM auction_wording) x
+    ON x.auction_id = sale_id AND x.template_key = e.template_key
+LEFT JOIN (SELECT DISTINCT * FROM account_wording) o
+    ON o.account_id = e.account_id AND o.template_key = e.template_key
+LEFT JOIN (
+    SELECT DISTINCT * FROM account_wording WHERE account_id = (SELECT min(id) FROM accounts)
+) m ON m.template_key = e.template_key
+"""

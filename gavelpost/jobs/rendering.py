@@ -79,23 +79,33 @@ def reminder_email_rendering(
     """
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     attempt = store.begin(EMAIL, run.run_id)
+    stored = attempt.write(EMAILS, render_emails(_messages(tables, store, run), tables, run))
+    attempt.commit()
+    return stored
+
+
+def render_emails(
+    messages: DataFrame, tables: Tables, run: Run, *carry: str, standard_wording: bool = True
+) -> DataFrame:
+    """The emails of messages that have ``subject_id``, ``balance``, ``anchor`` and their context.
+
+    The columns in ``carry`` stay. Without ``standard_wording``, a field that no table sets is null.
+    """
     lines = fulfilment.lines_on_lots(tables.invoice_item, selection.waiting_lots(tables))
     lots = lines.groupBy(F.col("invoice_id").alias("subject_id"), F.lit(PICKUP).alias("kind"))
     lots = lots.agg(F.count_distinct("lot_item_id").alias("lots"))
-    messages = lookup_join(_worded_messages(tables, store, run), lots, _SUBJECT, "left")
+    worded = lookup_join(_worded(messages, tables, run, standard_wording), lots, _SUBJECT, "left")
 
     subject, body = (_fill(F.col(field)["text"]) for field in FIELDS)
-    emails = with_zone(messages, account_zones(tables.accounts)).select(
+    return with_zone(worded, account_zones(tables.accounts)).select(
         *_ADDRESS,
         "email",
         # A line break in a subject would let a user name add mail headers.
         F.regexp_replace(subject, r"\R", " ").alias("subject"),
         body.alias("body"),
         "message_id",
+        *carry,
     )
-    stored = attempt.write(EMAILS, emails)
-    attempt.commit()
-    return stored
 
 
 def wording_placeholder_check(
@@ -125,7 +135,7 @@ def wording_placeholder_check(
         .groupBy(*place, "token", problem.alias("problem"))
         .agg(F.count("*").alias("occurrences"))
     )
-    uses = by_field(_worded_messages(tables, store, run)).groupBy(place).count()
+    uses = by_field(_worded(_messages(tables, store, run), tables, run)).groupBy(place).count()
     emails = F.coalesce("count", F.lit(0)).alias("emails")
     return lookup_join(faults, uses, place, "left").select(
         "level", "owner_id", "template_key", "field", "token", "problem", "occurrences", emails
@@ -154,7 +164,7 @@ def _messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
     return lookup_join(flat, standing, _SUBJECT)
 
 
-def _worded_messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
+def _worded(messages: DataFrame, tables: Tables, run: Run, standard: bool = True) -> DataFrame:
     """Messages with ``subject`` and ``body``, each a ``text``, its ``level`` and ``owner_id``."""
     of_auctions, of_accounts = _wording(tables, "auction"), _wording(tables, "account")
     is_main = F.col("owner_id") == main_account_id(tables.accounts, run)
@@ -166,7 +176,7 @@ def _worded_messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
     account = F.col("owner_id").alias("account_id")
     by_auction = packed(of_auctions, "of_auction", *auction)
     worded = (
-        lookup_join(_messages(tables, store, run), by_auction, by_auction.columns[:-1], "left")
+        lookup_join(messages, by_auction, by_auction.columns[:-1], "left")
         .join(packed(of_accounts, "of_account", account), ["account_id", "template_key"], "left")
         .join(packed(of_accounts.where(is_main), "of_main"), "template_key", "left")
     )
@@ -175,7 +185,8 @@ def _worded_messages(tables: Tables, store: RunStore, run: Run) -> DataFrame:
         texts = _lookup({key: both[FIELDS.index(field)] for key, both in STANDARD_WORDING.items()})
         text = F.coalesce(texts[F.col("template_key")], texts[F.concat("kind", F.lit("_reminder"))])
         stored = (F.col(owner)[field] for owner in ("of_auction", "of_account", "of_main"))
-        return F.coalesce(*stored, _sourced(text, "standard", F.lit(None).cast("bigint")))
+        last_resort = [_sourced(text, "standard", F.lit(None).cast("bigint"))] if standard else []
+        return F.coalesce(*stored, *last_resort)
 
     return worded.withColumns({field: first_set(field) for field in FIELDS})
 
