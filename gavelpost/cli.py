@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelpost.catalog import all_queries, summary
 from gavelpost.domain import CURRENT_RULES, KINDS, LEGACY_RULES, LISTED_END, TENANT_RULES, Run
+from gavelpost.jobs.history import bidder_timelines, update_history
 from gavelpost.jobs.ingest import import_database, load_dump
 from gavelpost.jobs.reminders import reminder_cycle
 from gavelpost.session import build_session
@@ -22,7 +23,7 @@ from gavelpost.sources.schemas import SPECS, SourceError
 from gavelpost.sources.snapshot import open_source
 from gavelpost.storage.runs import RunConflictError
 from gavelpost.storage.scratch import staging_scope
-from gavelpost.streaming.feeds import Feed
+from gavelpost.streaming.feeds import REPLAYS, Feed
 
 RULES = {"current": CURRENT_RULES, "legacy": LEGACY_RULES, "tenant": TENANT_RULES}
 
@@ -73,7 +74,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "now": options.run.now,
         "lot_end": options.run.lot_end,
         "out": options.out,
-        "feed": Feed(folder=options.feed, every=options.every),
+        "until": options.until,
+        "feed": Feed(
+            folder=options.feed,
+            bytes_per_batch=options.batch_bytes,
+            replay=options.replay,
+            updates=options.updates,
+            every=options.every,
+        ),
     }
     wanted = {name: shared[name] for name in inspect.signature(query).parameters if name in shared}
     values = {name: _value(text) for name, text in options.set}
@@ -81,10 +89,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return query(spark, open_source(spark, options.source), **wanted, **values, **frames)
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.update:
+        update_history(spark, options.out)
+    return bidder_timelines(spark, options.out, options.user_ids).orderBy("user_id", "entry_no")
+
+
 def _import_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = json.loads(options.connection.read_text())
     database = Database(settings.pop("url"), settings, options.connections)
-    return import_database(spark, database, options.out)
+    return import_database(spark, database, options.out, options.rows_per_file)
 
 
 def _load_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -141,13 +155,22 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--feed", help="folder in which a stream's files arrive, by table")
     query.add_argument("--every", help="keep a stream running at this interval, like '1 minute'")
+    query.add_argument("--updates", help="folder of newer versions of a stream's other tables")
+    query.add_argument("--replay", choices=REPLAYS, default=Feed.replay)
+    query.add_argument("--batch-bytes", type=int, default=Feed.bytes_per_batch)
+    query.add_argument("--until", type=datetime.fromisoformat, help="how far a dispatch may go")
     _add_assignments(query, "--set", "PARAMETER=VALUE", "a further parameter of the query")
     _add_assignments(query, "--table", "PARAMETER=PATH", "a parameter that takes a Parquet table")
     _add_run_options(query, required=False)
 
+    history = command("history", _history, "show what some bidders were sent, and what not")
+    history.add_argument("user_ids", nargs="+", type=int, metavar="USER_ID")
+    history.add_argument("--update", action="store_true", help="first add the newest cycles")
+
     database = command("import-database", _import_database, "land a snapshot of the database")
     database.add_argument("connection", type=Path, help="JSON file with 'url' and JDBC options")
     database.add_argument("--connections", type=int, default=Database.connections)
+    database.add_argument("--rows-per-file", type=int, help="sort and bucket the large tables")
 
     dump = command("load-dump", _load_dump, "load a tab-separated dump as a typed table")
     dump.add_argument("table", choices=[name for name in SPECS if name != "accounts"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelpost.domain import DEFAULT_RUN, REGISTRATION, Run
 from gavelpost.operators.decisions import outcome, reminder_counts, with_template
 from gavelpost.plans import selection
-from gavelpost.sources.tables import Source, read_tables
+from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.storage.scratch import output_folder, stage
 from gavelpost.storage.versions import publish
 
@@ -31,13 +31,7 @@ def registration_backfill(
     """
     tables = read_tables(spark, source)
     due = stage(due_auctions_backfill(spark, tables).drop("anchor"))
-    templated = with_template(due, tables.accounts, run.template_key(REGISTRATION))
-    registered = F.col("registered_on")
-    decisions = (
-        selection.audience(tables, templated)
-        .where(registered.isNull() | (registered <= F.col("run_at")))
-        .select(*due.columns, "user_id", registered, outcome().alias("outcome"))
-    )
+    decisions = past_decisions(tables, run, due)
     history = publish(decisions, output_folder(spark, out) / "registration_history")
 
     return (
@@ -47,3 +41,14 @@ def registration_backfill(
         .join(reminder_counts(history, "run_id").drop("candidates"), "run_id", "left")
         .fillna(0)
     )
+
+
+def past_decisions(tables: Tables, run: Run, due: DataFrame) -> DataFrame:
+    """The ``outcome`` for each bidder who had registered when a logged run found an auction due."""
+    templated = with_template(due, tables.accounts, run.template_key(REGISTRATION))
+    registered = F.col("registered_on")
+    return (
+        selection.audience(tables, templated)
+        .where(registered.isNull() | (registered <= F.col("run_at")))
+        .select(*due.columns, "user_id", registered, outcome().alias("outcome"))
+    )

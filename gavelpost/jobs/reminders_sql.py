@@ -149,8 +149,10 @@ def _day(number: int) -> str:
     )"""
 
 
+DAILY_RUNS = f"state_0 AS (FROM reminder_state), {', '.join(map(_day, range(4)))}"
+
 SCHEDULED_REMINDER_RUNS_SQL = f"""
-WITH state_0 AS (FROM reminder_state), {", ".join(map(_day, range(4)))}
+WITH {DAILY_RUNS}
 SELECT run_at, kind, messages_queued, auctions_reminded, accounts_advanced
 FROM (FROM day_0 UNION ALL FROM day_1 UNION ALL FROM day_2 UNION ALL FROM day_3)
 """
