@@ -31,10 +31,12 @@ class Rule(NamedTuple):
     sentences: str
 
 
+# Much is "subject to" something, so such words grant only what a word for a licence follows.
+_LICENCE_AHEAD = r"(?= (?:\S+ ){0,10}(?:license|[al]?gpl|mpl|cc0?|creative commons)\b)"
 _GRANT = (
-    "(?<!not )(?<!never )(?<!no longer )(?<!not be )"
+    "(?<!not )(?<!never )(?<!no longer )(?<!not be )(?<!not been )"
     "(?:(?:licensed|released|distributed|published|available|provided|shared|modify it) under"
-    "|governed by|covered by|subject to) (?:the terms of )?(?:the |an? )?"
+    f"|(?:governed by|covered by|subject to){_LICENCE_AHEAD}) (?:the terms of )?(?:the |an? )?"
 )
 _TAG = "spdx license identifier "
 _NAMED = f"(?:{_GRANT}|{_TAG})"
@@ -79,10 +81,13 @@ def _versioned(name: str, terms: str, named: str, versions: tuple[str, ...]) ->
 
 def _grants() -> Iterator[tuple[str, str, str]]:
     """The licences that one sentence can grant by name: licence, terms and pattern."""
-    yield "MIT", "permissive", f"(?:{_NAMED}mit|^(?:the )?mit license)"
+    zero = "(?: 0| no attribution)"
+    yield "MIT", "permissive", rf"(?:{_NAMED}mit(?!{zero}\b)|^(?:the )?mit license)"
+    yield "MIT-0", "permissive", f"{_NAMED}mit{zero}"
     yield "ISC", "permissive", f"{_NAMED}isc"
     yield "BSD-3-Clause", "permissive", f"{_NAMED}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"
     yield "BSD-2-Clause", "permissive", f"{_NAMED}(?:bsd 2 clause|(?:2 clause|simplified) bsd)"
+    yield "BSD", "permissive", f"{_NAMED}bsd(?! [23] clause)"
     yield "CC0-1.0", "public_domain", f"{_NAMED}(?:creative commons (?:cc0|zero)|cc0|cc zero)"
     yield from _versioned("Apache", "permissive", f"{_NAMED}apache(?: license)?+", ("1.1", "2.0"))
     mozilla = f"{_NAMED}(?:mozilla public license|mpl)"
@@ -125,7 +130,7 @@ SENTENCES = {
     **{f"grant-{licence}": pattern for licence, _, pattern in _grants()},
 }
 
-# "All rights reserved" at the head of a licence's own text is a formula and takes nothing back.
+# "All rights reserved" before a licence's text or grant is a formula and takes nothing back.
 _HEAD = "all-rights-reserved?"
 _BSD = f"{_HEAD} bsd-permission bsd-source bsd-binary"
 
@@ -140,12 +145,11 @@ RULES = (
     Rule("ISC", "permissive", f"{_HEAD} isc-permission as-is"),
     Rule("Unlicense", "public_domain", "public-domain unlicense-freedom"),
     *(
-        Rule(f"{short}-{number}-or-later", "share_alike", f"grant-{short}-{number} gnu-later")
-        for short, _, versions in _GNU
-        for number in versions
+        Rule(f"{name}-or-later", "share_alike", f"{_HEAD} grant-{name} gnu-later")
+        for name in (f"{short}-{number}" for short, _, versions in _GNU for number in versions)
     ),
     Rule("Apache-2.0", "permissive", f"{_HEAD} grant-Apache-2.0 apache-compliance"),
-    *(Rule(licence, terms, f"grant-{licence}") for licence, terms, _ in _grants()),
+    *(Rule(licence, terms, f"{_HEAD} grant-{licence}") for licence, terms, _ in _grants()),
     Rule("public-domain", "public_domain", "public-domain"),
     Rule("all-rights-reserved", "reserved", "all-rights-reserved|no-reproduction"),
 )

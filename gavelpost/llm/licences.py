@@ -22,7 +22,11 @@ _PROSE = "prose"
 # Notices wrap their lines, so only an empty line ends a sentence without a full stop.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s++|\n[ \t\r*#/]*+\n"
 _UNKNOWN_GRANT = r"\blicensed under\b|\bunder (?:\S+ ){1,8}license\b|\bspdx license identifier\b"
+# An operator on the line of a licence tag. Each licence that it joins is read as a tag of its own.
+_OPERATOR = r" (?:AND|OR) (?!LATER)(?<=(?i:identifier|licen[cs]e):[^\n]{1,300})"
 _SPELLINGS = (
+    (r"(?m)^[ \t*#/-]{0,16}+licen[cs]e ?:", " spdx license identifier "),
+    (r"n['’]t\b", " not"),
     (r"(?<=\d)\+", " or later"),
     (r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++", " "),
     ("licence", "license"),
@@ -45,7 +49,8 @@ def scan_licences(
       with ``unknown`` for a sentence that speaks of a licence in words that are not known.
     - ``licences``: what the rules found, sorted, each once.
     - ``licence_terms``: the most restrictive of their ``TERMS``; ``unknown`` if there are such
-      sentences but no rule matches; ``none`` otherwise, also for null and empty texts.
+      sentences but no rule matches; ``none`` otherwise, also for null and empty texts. Of a
+      choice such as "MIT OR GPL-3.0" too, both are listed and the stricter one counts.
 
     Args:
         docs: Rows with a ``text``. Each gives one row, repeated or not; an empty table none.
@@ -93,7 +98,8 @@ def _identifiers(text: Column, sentences: Mapping[str, str], stems: Sequence[str
             .otherwise(F.array())
         )
 
-    return F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))
+    tagged = F.regexp_replace(text, _OPERATOR, ". License: ")
+    return F.flatten(F.transform(F.split(tagged, _SENTENCE_END), identify))
 
 
 def _read_sequence(identifiers: Column, rules: Sequence[Rule]) -> Column:

@@ -1,8 +1,10 @@
 """Licences are read from sequences of sentences, however these are wrapped or spelt."""
 
+import random
+
 import pytest
 
-from gavelpost.llm.licence_rules import RULES, SENTENCES
+from gavelpost.llm.licence_rules import RULES, SENTENCES, TERMS
 from gavelpost.llm.licences import scan_licences
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, with_clashes
 from tests.llm.plain import is_one_native_scan
@@ -23,6 +25,8 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS". '
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms
 # of the GNU General Public License as published by the Free Software Foundation; either
 # version 2 of the License, or (at your option) any later version."""
+RESERVED = "Copyright (c) 2020 Example Corp. All rights reserved.\n"
+TAG = "SPDX-License-Identifier:"
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -45,8 +49,51 @@ CASES = [
     ("Licensed under the Example Fair Licence.", [], "unknown"),
     ("She studied at MIT and lost her driving licence.", [], "none"),
     (f"{LONG_TEXT}\nReleased under the MIT License.", ["MIT"], "permissive"),
+    (f"{RESERVED}Licensed under the MIT License.", ["MIT"], "permissive"),
+    (f"All Rights Reserved.\n{TAG} Apache-2.0", ["Apache-2.0"], "permissive"),
+    (f"{RESERVED}Use of this code is governed by a BSD-style license.", ["BSD"], "permissive"),
+    (f"{TAG} MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], "share_alike"),
+    (f"{TAG} (MIT OR ISC)\nHARVARD AND GPL", ["ISC", "MIT"], "permissive"),
+    (f"{TAG} MIT-0", ["MIT-0"], "permissive"),
+    ("License: CC BY-NC 4.0", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("Students are subject to MIT policies.", [], "none"),
+    ("This work isn't licensed under the MIT License.", [], "unknown"),
 ]
 
+# One way to write each of some known sentences, and one of ordinary prose.
+WORDINGS = {
+    "all-rights-reserved": "All rights reserved.",
+    "mit-permission": PERMISSION,
+    "mit-notice": NOTICE,
+    "as-is": AS_IS,
+    "bsd-permission": "Redistribution and use in source and binary forms, with or without change.",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice.",
+    "bsd-no-endorsement": "No name may be used to endorse or promote products derived from this "
+    "software.",
+    "grant-GPL-3.0": "Released under GPLv3.",
+    "grant-CC-BY-ND-4.0": "Licence: CC BY-ND 4.0.",
+    "public-domain": "It is dedicated to the public domain.",
+    None: "Then it rained.",
+}
+
+
+def read_off(names):
+    """The rules that match a list of sentences, found by walking along it for each in turn."""
+    names, matched = list(names), []
+    for rule in RULES:
+        for start in range(len(names)):
+            end = start
+            for step in rule.sentences.split():
+                if end < len(names) and names[end] in step.removesuffix("?").split("|"):
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                names[start:end] = [None] * (end - start)
+                matched.append(rule)
+    return matched
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -59,6 +106,23 @@ def test_a_notice_is_recognised(scanned, number):
     assert (scanned[number].licences, scanned[number].licence_terms) == CASES[number][1:]
 
 
+def test_generated_sequences_are_read_as_a_plain_matcher_reads_them(spark):
+    draw, names = random.Random(0), list(WORDINGS)
+
+    def sequence():
+        starts = draw.choices(range(len(names)), k=draw.randint(1, 4))
+        return [name for start in starts for name in names[start : start + draw.randint(1, 4)]]
+
+    sequences = [sequence() for _ in range(200)]
+    texts = (draw.choice(" \n").join(map(WORDINGS.get, each)) for each in sequences)
+    for each, row in zip(sequences, scan_licences(documents(spark, texts)).collect()):
+        rules, known = read_off(each), [name for name in each if name]
+        fallback = "unknown" if known else "none"
+        terms = max((rule.terms for rule in rules), key=TERMS.index, default=fallback)
+        assert row.licence_sentences == known
+        assert (row.licences, row.licence_terms) == (sorted({r.licence for r in rules}), terms)
+
+
 def test_the_sentences_are_given_as_evidence(scanned):
     opening = ["copyright", "all-rights-reserved", "bsd-permission", "bsd-source", "bsd-binary"]
     assert scanned[0].licence_sentences == opening
