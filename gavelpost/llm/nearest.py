@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +22,14 @@ from gavelpost.llm.batches import merged_batches
 from gavelpost.llm.frames import hash_sample
 from gavelpost.llm.multi_index import BinaryCoder, MultiIndex, fit_coder, hamming
 from gavelpost.llm.vectors import is_usable, matrix
+from gavelpost.operators.joins import union_all
+from gavelpost.storage.files import read_folders
 from gavelpost.storage.scratch import stage, stage_and_count
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "query_id long, vec_id long, score double, bits int"
+_RANKED = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,12 @@ def build_index(
     sample_size: int = 4096,
     audit_size: int = 128,
     seed: int = 0,
-) -> VectorIndex:
+) -> dict[int, VectorIndex]:
     """Code all vectors, and find the radius that holds ``target_recall`` of true neighbours.
 
-    Rows with a null id, unusable vectors and those of another length than most take no part. A
-    repeated id counts once, with the vector that sorts first. Other columns are ignored, and an
-    empty table gives an index in which nothing is found.
+    Vectors of different lengths have no distance, so each length gets an index of its own. Rows
+    with a null id and unusable vectors take no part. A repeated id counts once, with the vector
+    that sorts first. Other columns are ignored, and in an empty table nothing is found.
 
     Args:
         embeddings: Rows of ``vec_id`` and ``embedding``.
@@ -76,38 +79,57 @@ def build_index(
     """
     vectors = stage(_one_per_id(embeddings))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = vectors.where(F.size("embedding") == length)
-    sample = hash_sample(vectors, "vec_id", sample_size, size).toArrow()
-    coder = fit_coder(matrix(sample["embedding"]) if size else np.ones((1, 1)), bits, seed)
-
+    indexes = {}
+    for length, size in sorted(lengths.collect()):
+        alike = vectors.where(F.size("embedding") == length)
+        sample = hash_sample(alike, "vec_id", sample_size, size).toArrow()
+        coder = fit_coder(matrix(sample["embedding"]), bits, seed)
+        audited = sample.take(np.arange(min(audit_size, len(sample))))
+        indexes[length] = _index_of(alike, size, coder, audited, k, target_recall)
+    return indexes
+
+
+def _index_of(
+    vectors: DataFrame, size: int, coder: BinaryCoder, audited: pa.Table, k: int, target: float
+) -> VectorIndex:
     @F.arrow_udf("binary")
     def code(embedding: pa.Array) -> pa.Array:
         return pa.array(map(bytes, coder.codes(matrix(embedding))), pa.binary())
 
     rows = stage(vectors.withColumn("code", code("embedding")))
-    audited = sample.take(np.arange(min(audit_size, len(sample))))
     apart = np.array([row.bits for row in _brute_force(rows, audited, coder, k).collect()] or [0])
-    radius = int(np.quantile(apart, target_recall, method="higher"))
+    radius = int(np.quantile(apart, target, method="higher"))
     recall = float(np.mean(apart <= radius))
-    log.info("radius %d of %d bits holds %.3f of the audited neighbours", radius, bits, recall)
+    log.info("radius %d holds %.3f of the audited neighbours", radius, recall)
     return VectorIndex(rows, size, coder, k, radius, recall)
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, shard_rows: int = 16_384, block_rows: int = 4096
+    indexes: Mapping[int, VectorIndex],
+    queries: DataFrame,
+    shard_rows: int = 16_384,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``embedding``, admitted as in ``build_index``. The score is
     the exact distance in double precision, and ties go to the smaller id. The row with the query's
-    own id is no candidate. A query gets fewer than ``k`` rows only if the index has no more: one
+    own id is no candidate. A query gets fewer than ``k`` rows only if its length has no more: one
     that finds fewer within the radius is searched again without a radius, and so exactly.
 
     A task holds about ``shard_rows`` indexed vectors and ``block_rows`` queries.
     """
-    fitting = _one_per_id(queries).where(F.size("embedding") == len(index.coder.centre))
-    asked, count = stage_and_count(fitting)
+    found = [read_folders(queries.sparkSession, [], _RANKED)]
+    for length, index in indexes.items():
+        fitting = _one_per_id(queries).where(F.size("embedding") == length)
+        found.append(_search_index(index, fitting, shard_rows, block_rows))
+    return union_all(found)
+
+
+def _search_index(
+    index: VectorIndex, queries: DataFrame, shard_rows: int, block_rows: int
+) -> DataFrame:
+    asked, count = stage_and_count(queries)
     last = F.col("rank") == index.k
     near = _search_within(index, asked, count, index.radius, shard_rows, block_rows)
     near, served = stage_and_count(near, last)

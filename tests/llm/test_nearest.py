@@ -36,7 +36,7 @@ def test_recall_and_scores_against_brute_force(spread_spark):
     table = embeddings(spread_spark, vectors)
     index = nearest.build_index(table, sample_size=500)
     found = values(nearest.search(index, table.where("vec_id % 25 = 0"), 700, block_rows=50))
-    assert index.radius < 128 and [row[:2] for row in found] == [
+    assert index[32].radius < 128 and [row[:2] for row in found] == [
         (query, rank) for query in range(0, 3000, 25) for rank in range(1, 11)
     ]
 
@@ -76,9 +76,12 @@ def test_few_and_odd_rows_give_all_candidates_there_are(spread_spark):
         (2, [1.0, 1.0], 1),
         (3, [1.0, -1.0], 1),
         (4, [1.0, 0.0, 0.0], 1),
+        (5, [1.0, 0.0, 2.0], 1),
+        (6, [1.0], 1),
         (None, [1.0, 0.0], 1),
         *((n, vector, 1) for n, vector in enumerate(UNUSABLE_VECTORS, start=10)),
     ]
     table = with_clashes(frame(spread_spark, rows, EMBEDDINGS), "code", "score", "shard")
     found = nearest.search(nearest.build_index(table), table.where("vec_id NOT IN (1, 2, 3)"))
-    assert values(found) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 5.0)]
+    longer = [(4, 1, 5, 2.0), (5, 1, 4, 2.0)]
+    assert values(found) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 5.0), *longer]
