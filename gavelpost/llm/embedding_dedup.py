@@ -9,7 +9,6 @@ node gets all its links, whatever the lists held.
 
 from __future__ import annotations
 
-import logging
 import math
 
 import numpy as np
@@ -26,14 +25,16 @@ from gavelpost.operators.graphs import connected_components
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.storage.scratch import stage, stage_and_count
 
-log = logging.getLogger(__name__)
-
 # Keeps rounding errors from letting a vector into a core, or from keeping a visitor out.
 _MARGIN = 1e-9
 # About how many vectors, and how many centres of crowds, meet at once in the search for visitors.
 _SEARCH_ROWS = 2048
 
 
+class RecallError(RuntimeError):
+    """The audit shows that more links are missing than the target allows."""
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.98, effort: Descent = Descent()
 ) -> DataFrame:
@@ -46,10 +47,14 @@ def near_duplicate_vectors(
     - ``component_id``: the smallest ``vec_id`` that links reach, its own included.
     - ``kept``: whether that is its own id; false for a null id.
     - ``audited_recall``: the mean share of its true links to unequal vectors that a sampled vector
-      has in ``n_links``, in a crowd or not. A warning is logged if that is below the target.
+      has in ``n_links``, in a crowd or not; null if no sampled vector has any.
+    - ``audited_links``: how many such links that figure rests on.
 
     Unusable vectors and null labels link with nothing, nor do vectors of different lengths. Other
     columns are ignored, and an empty table gives no rows.
+
+    Raises:
+        RecallError: The audited recall is still below its target after the last sweep.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -69,13 +74,13 @@ def near_duplicate_vectors(
             "first_id",
         )
     )
-    audit = audit_links(nodes, count, threshold, effort.audit_size, effort.max_neighbours)
+    audit = audit_links(nodes, count, threshold, effort)
     graph = neighbour_graph(nodes.drop("digest", "first_id"), audit.links, threshold, effort)
     ties = stage(_ties(graph, nodes.select("node", "embedding"), threshold, effort))
 
     reach = ties.groupBy(F.col("a").alias("node")).agg(F.sum("rows").alias("rows"))
-    if (recall := audit.recall(reach)) < effort.target_recall:
-        log.warning("the audited recall is only %.4f; try more trees or sweeps", recall)
+    if (recall := audit.recall(reach)) is not None and recall < effort.target_recall:
+        raise RecallError(f"the audited recall is only {recall:.4f}; allow more trees or sweeps")
     smallest = smallest_reachable(nodes, ties.select("a", "b"), "first_id")
     verdicts = (
         nodes.join(reach, "node", "left")
@@ -92,7 +97,8 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
+        F.lit(sum(audit.rows.values())).cast("long").alias("audited_links"),
     )
 
 

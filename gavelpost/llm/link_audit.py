@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from gavelpost.llm.batches import merged_batches
 from gavelpost.llm.frames import hash_sample
+from gavelpost.llm.neighbour_descent import Descent
 from gavelpost.llm.vectors import unit_rows
 from gavelpost.storage.scratch import stage
 
+_NODES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class LinkAudit:
@@ -29,37 +32,57 @@ class LinkAudit:
     links: dict[int, list[int]]
     rows: dict[int, int]
 
-    def recall(self, reach: DataFrame) -> float:
-        """The mean share of its true rows that a sampled ``node`` has in ``rows`` of ``reach``."""
+    def recall(self, reach: DataFrame) -> float | None:
+        """The mean share of its true rows that a sampled ``node`` has in ``rows`` of ``reach``.
+
+        It is unknown if no sampled node has a link.
+        """
+        if not self.rows:
+            return None
         sampled = reach.where(F.col("node").isin(list(self.rows)))
         found = dict(sampled.select("node", "rows").collect())
-        return fmean([found.get(node, 0) / rows for node, rows in self.rows.items()] or [1.0])
+        return fmean(found.get(node, 0) / rows for node, rows in self.rows.items())
 
 
-def audit_links(
-    nodes: DataFrame, count: int, threshold: float, sample_size: int, most_links: int
-) -> LinkAudit:
-    """Compare ``sample_size`` of the ``count`` nodes with all others of their scope.
+def audit_links(nodes: DataFrame, count: int, threshold: float, effort: Descent) -> LinkAudit:
+    """Compare a sample of the ``count`` nodes with all others of their scope.
 
     Nodes have a unique ``node``, a ``scope``, a usable ``embedding`` and a number of ``copies``.
+    Where links are rare, the sample grows until enough of its nodes have one, or it may not.
     """
+    size, largest = effort.audit_size, min(count, effort.max_audit_size)
+    while True:
+        audit = _audit_sample(nodes, count, threshold, size, effort.max_neighbours)
+        if len(audit.rows) >= effort.audit_linked or size >= largest:
+            return audit
+        size = min(4 * size, largest)
+
+
+def _audit_sample(
+    nodes: DataFrame, count: int, threshold: float, sample_size: int, most_links: int
+) -> LinkAudit:
     vectors = nodes.select("node", "scope", "embedding", "copies")
     sample = hash_sample(vectors, F.struct("scope", "embedding"), sample_size, count).toArrow()
 
+    def links_in(met: pa.RecordBatch, sampled: pa.Table) -> Iterator[dict[str, np.ndarray]]:
+        """A node's first links in a batch; the very first carries the rows of all of them."""
+        others, units = met["node"].to_numpy(), unit_rows(met["embedding"])
+        for audited in sampled.to_batches(_NODES_AT_ONCE):
+            ids = audited["node"].to_numpy()
+            cosines = unit_rows(audited["embedding"]) @ units.T
+            linked = (cosines >= threshold) & (ids[:, None] != others)
+            rank, rows = linked.cumsum(axis=1), linked @ met["copies"].to_numpy()
+            own, other = np.nonzero(linked & (rank <= most_links))
+            carried = np.where(rank[own, other] == 1, rows[own], 0)
+            yield {"node": ids[own], "other": others[other], "rows": carried}
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        """A node's first links in each batch; the very first carries the rows of all of them."""
         sampled_scopes = sample["scope"].to_numpy()
         for batch in batches:
             scopes = batch["scope"].to_numpy()
             for scope in np.intersect1d(scopes, sampled_scopes):
-                audited, met = sample.filter(sampled_scopes == scope), batch.filter(scopes == scope)
-                ids, others = audited["node"].to_numpy(), met["node"].to_numpy()
-                cosines = unit_rows(audited["embedding"]) @ unit_rows(met["embedding"]).T
-                linked = (cosines >= threshold) & (ids[:, None] != others)
-                rank, rows = linked.cumsum(axis=1), linked @ met["copies"].to_numpy()
-                own, other = np.nonzero(linked & (rank <= most_links))
-                carried = np.where(rank[own, other] == 1, rows[own], 0)
-                yield {"node": ids[own], "other": others[other], "rows": carried}
+                sampled = sample.filter(sampled_scopes == scope).combine_chunks()
+                yield from links_in(batch.filter(scopes == scope), sampled)
 
     schema = "node long, other long, rows long"
     links = stage(vectors.mapInArrow(lambda batches: merged_batches(compare(batches)), schema))

@@ -48,10 +48,12 @@ class Descent:
         max_neighbours: A list that is saturated at this length marks its node as ``crowded``.
         trees: The random projections that seed the lists. Each sweep adds a quarter as many.
         block_rows: The most vectors that are compared with each other at once.
-        audit_size: The most vectors that are collected and compared with all rows.
+        audit_size: How many vectors are first collected and compared with all rows.
+        audit_linked: That sample grows until this many of its vectors have a link.
+        max_audit_size: It grows no further than this.
         target_recall: The share of the audited links that the lists must hold.
         settled_gain: The share of new links in a sweep below which the graph counts as settled.
-        max_sweeps: When to give up, with a warning, if the recall is not reached.
+        max_sweeps: When to give up if the recall is not reached.
         seed: Decides the projections and draws.
     """
 
@@ -60,6 +62,8 @@ class Descent:
     trees: int = 8
     block_rows: int = 256
     audit_size: int = 1024
+    audit_linked: int = 32
+    max_audit_size: int = 16_384
     target_recall: float = 0.99
     settled_gain: float = 0.001
     max_sweeps: int = 12

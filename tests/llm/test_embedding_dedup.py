@@ -3,13 +3,15 @@
 import numpy as np
 import pytest
 
-from gavelpost.llm.embedding_dedup import near_duplicate_vectors
+from gavelpost.llm.embedding_dedup import RecallError, near_duplicate_vectors
 from gavelpost.llm.neighbour_descent import Descent, _progress, _with_lists
 from gavelpost.llm.sketches import cosine_ceilings, quantise
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, embeddings, with_clashes
 from tests.llm.plain import components
 from tests.support import frame, values
 
+AUDIT = "audited_recall", "audited_links"
+
 
 def cloud(draw, size, noise):
     return draw.standard_normal(24) + noise * draw.standard_normal((size, 24))
@@ -45,7 +47,7 @@ def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
 
     effort = Descent(neighbours=4, max_neighbours=32, block_rows=96)
     found = near_duplicate_vectors(embeddings(spread_spark, vectors, labels), effort=effort)
-    assert values(found.drop("audited_recall")) == brute_force(vectors, labels)
+    assert values(found.drop(*AUDIT)) == brute_force(vectors, labels)
     assert set(values(found, "audited_recall")) == {1.0}
 
 
@@ -56,26 +58,39 @@ def test_tight_crowds_that_link_to_each_other_are_one_component(spark):
     expected = brute_force(vectors, np.zeros(210))
     assert {first for _, _, first, _ in expected} == {0}
     found = near_duplicate_vectors(embeddings(spark, vectors))
-    assert values(found.drop("audited_recall")) == expected
+    assert values(found.drop(*AUDIT)) == expected
 
 
-def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark, caplog):
+def test_descent_mends_what_a_weak_start_misses_and_the_audit_tells(spark):
     draw = np.random.default_rng(1)
     vectors = np.vstack([cloud(draw, 10, 0.1) for _ in range(40)]).astype(np.float32)
     true_links = [row[1] for row in brute_force(vectors, np.zeros(400))]
 
-    def recall(sweeps):
-        effort = Descent(neighbours=4, trees=1, block_rows=24, max_sweeps=sweeps)
+    def recall(sweeps, **target):
+        effort = Descent(neighbours=4, trees=1, block_rows=24, max_sweeps=sweeps, **target)
         rows = near_duplicate_vectors(embeddings(spark, vectors), effort=effort).collect()
         found = np.mean([r.n_links / true_links[r.vec_id] for r in rows if true_links[r.vec_id]])
         assert abs(rows[0].audited_recall - found) < 0.01
         return found
 
-    assert recall(0) < 0.9 and recall(6) >= 0.99
-    assert caplog.text.count("recall is only") == 1
+    assert recall(0, target_recall=0) < 0.9 and recall(6) >= 0.99
+    with pytest.raises(RecallError, match="recall is only"):
+        recall(0)
+
+
+def test_the_audit_grows_until_it_meets_rare_links_or_admits_that_it_has_none(spark):
+    draw = np.random.default_rng(4)
+    vectors = np.vstack([draw.standard_normal((300, 24)), cloud(draw, 2, 0.01)])
+
+    def audit(largest):
+        effort = Descent(audit_size=20, max_audit_size=largest, max_sweeps=0)
+        found = near_duplicate_vectors(embeddings(spark, vectors), effort=effort)
+        return set(values(found, *AUDIT))
+
+    assert audit(20) == {(None, 0)} and audit(1000) == {(1.0, 2)}
 
 
-def test_crowds_that_never_met_are_linked(spark, caplog):
+def test_crowds_that_never_met_are_linked(spark):
     # Two linked directions at twenty lengths each fill a leaf apiece. Every vector comes twice.
     centres = cloud(np.random.default_rng(2), 2, 0.09)
     vectors = np.vstack([centres * length for length in range(1, 21)] * 2).astype(np.float32)
@@ -83,7 +98,6 @@ def test_crowds_that_never_met_are_linked(spark, caplog):
     effort = Descent(neighbours=4, max_neighbours=8, trees=1, block_rows=20, max_sweeps=0)
     found = near_duplicate_vectors(embeddings(spark, vectors), effort=effort)
     assert values(found, "n_links", "component_id", "audited_recall") == [(79, 0, 1.0)] * 80
-    assert "recall is only" not in caplog.text
 
 
 def test_crowds_get_the_links_that_no_list_holds(spread_spark, monkeypatch):
@@ -99,7 +113,7 @@ def test_crowds_get_the_links_that_no_list_holds(spread_spark, monkeypatch):
     monkeypatch.setattr("gavelpost.llm.embedding_dedup._SEARCH_ROWS", 4, raising=False)
     effort = Descent(neighbours=4, max_neighbours=8, trees=3, block_rows=20, max_sweeps=0)
     found = near_duplicate_vectors(embeddings(spread_spark, vectors), effort=effort)
-    assert values(found.drop("audited_recall")) == expected
+    assert values(found.drop(*AUDIT)) == expected
 
 
 def test_crowded_nodes_do_not_raise_the_recall_that_ends_the_sweeps(spark):
@@ -127,7 +141,7 @@ def test_odd_rows_link_with_nothing_but_their_copies(spread_spark):
         (6, [1.0, 2.0, 0.0], 1),
     ]
     table = with_clashes(frame(spread_spark, rows + unusable, EMBEDDINGS), "node", "point", "kept")
-    assert values(near_duplicate_vectors(table).drop("audited_recall")) == [
+    assert values(near_duplicate_vectors(table).drop(*AUDIT)) == [
         (None, 3, 1, False),
         *[(1, 3, 1, True)] * 2,
         (2, 3, 1, False),
