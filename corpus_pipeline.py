@@ -2,6 +2,9 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the ``DOCUMENT_COLUMNS`` and no others.
+
+Every stage reads whole texts, however long, ignores extra columns whatever their names, and gives
+no rows for an empty table. A null language, source or count is no reason to drop a row.
 """
 
 from __future__ import annotations
@@ -18,30 +21,47 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled examples are toxic. Null and empty texts stay."""
+    """Drop the documents whose nearest labelled examples are toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir, docs))
     return scored.where(F.col("toxicity") < queries.DECISION_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. Null and blank texts are one group."""
+    """Keep one row of each SimHash group: the one with the smallest id.
+
+    Null and blank texts are one group, and so are the repeats of a row.
+    """
     kept = simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
     return kept.select(*DOCUMENT_COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count the characters again. Every row stays."""
+    """Replace personal data by marks and count the characters again.
+
+    Every row stays, repeats included. A null text stays null, with a null count.
+    """
     redacted = pii.redact_pii(docs, pii.fit_pii(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the sources have their target weights."""
+    """Thin out and repeat documents until the sources have their target weights.
+
+    Null and empty texts cost no tokens, and a source that has nothing else gets no share. Since
+    duplicates are gone by now, a row that comes twice from here is its second epoch.
+    """
     return mixing.mix(docs, queries.TRAINING_MIX).select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best segmentations. Null and empty texts have no ids."""
+    """Replace each text by its best segmentations.
+
+    Every row stays, and null and empty texts have no ids. A long run without spaces is encoded
+    whole, but up to a hundred times more slowly than prose.
+    """
     encoded = pieces.encode(docs.select(*DOCUMENT_COLUMNS), load_vocabulary())
     return encoded.drop("text").withColumn("n_pieces", F.size("ids").cast("long"))
 

@@ -72,6 +72,8 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     A unigram model's scores are log probabilities already. A BPE model stores only the order of
     its merges. That is kept, and also turned into probabilities by Zipf's law.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model file, or set TOKENIZER_DIR to where {DEFAULT_MODEL} lies")
     model = SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     )

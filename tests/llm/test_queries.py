@@ -1,6 +1,10 @@
 """The corpus queries and the pipeline, on the sample tables and on odd and empty ones."""
 
+import os
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,3 +105,39 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     redacted = [*(texts[n] for n in clean), f"{prose(90)} [EMAIL]"]
     assert values(kept["pii"], "text", "n_chars") == sorted((text, len(text)) for text in redacted)
     assert values(kept["sentencepiece"], "doc_id", "lossless") == [(n, True) for n in (*clean, 81)]
+
+
+def test_each_stage_gives_odd_rows_their_stated_result(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, ODD_DOCUMENTS, [(1004, 1, 0)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = {name: stage(step(spark, docs, folder)) for name, step in corpus_pipeline.STAGES}
+    as_given = values(docs, *corpus_pipeline.DOCUMENT_COLUMNS)
+    assert values(kept["toxicity"]) == values(kept["pii"]) == as_given
+    assert values(kept["simhash_near_dedup"], "doc_id") == [None, 1001, 1004, 1005, 1005]
+    assert 1004 in values(kept["mixing"], "doc_id")
+    assert not {1002, 1003} & set(values(kept["mixing"], "doc_id"))
+    assert kept["sentencepiece"].where("lossless").count() == len(ODD_DOCUMENTS)
+    assert values(kept["sentencepiece"].where("n_pieces = 0"), "doc_id") == [1001, 1002]
+
+
+WITHOUT_THE_PACKAGE_ON_WORKERS = """
+import sys
+from concurrent.futures import ThreadPoolExecutor
+
+sys.path.insert(0, sys.argv[1])
+from gavelpost import build_session
+from gavelpost.llm import queries
+
+settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "2g"}
+spark = build_session("local[4]", settings)
+with ThreadPoolExecutor(4) as pool:
+    list(pool.map(lambda name: vars(queries)[name](spark, sys.argv[2]).collect(), queries.__all__))
+"""
+
+
+def test_workers_need_not_be_able_to_import_the_package(sample_data, tmp_path):
+    places = Path(corpus_pipeline.__file__).parent, sample_data.absolute() / "sf0.001"
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", WITHOUT_THE_PACKAGE_ON_WORKERS, *map(str, places)]
+    ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=900)
+    assert ended.returncode == 0, ended.stderr.decode()[-3000:]

@@ -2,15 +2,18 @@
 
 import heapq
 import random
+import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gavelpost.llm import sharding
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
-from tests.support import frame
+from gavelpost.llm.queries import balanced_shards
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes, write_corpus
+from tests.support import frame, values
 
 
 def totals(sizes, placed, loads):
@@ -29,6 +32,22 @@ def test_the_textbook_case_of_differencing():
     assert sorted(totals(sizes, sharding.difference(sizes, [0, 0]), [0, 0])) == [14, 16]
 
 
+def test_differencing_stays_within_its_known_bound_of_exhaustive_search():
+    draw, loads = random.Random(1), [0] * 3
+    for _ in range(20):
+        sizes = [draw.randint(1, 100) for _ in range(7)]
+        best = min(max(totals(sizes, placed, loads)) for placed in product(range(3), repeat=7))
+        found = max(totals(sizes, sharding.difference(sizes, loads), loads))
+        assert best <= found <= (4 / 3 - 1 / 9) * best
+
+
+def test_sizes_and_checksums_are_those_of_the_utf8_bytes(spark, tmp_path):
+    placed = balanced_shards(spark, write_corpus(spark, tmp_path, ODD_DOCUMENTS))
+    texts = [(text or "").encode() for _, text, *_ in ODD_DOCUMENTS]
+    expected = sorted((len(text) + 1, zlib.crc32(text)) for text in texts)
+    assert values(placed, "size", "text_crc32") == expected
+
+
 def test_differencing_beats_placing_the_largest_first():
     draw = random.Random(0)
     sizes = [draw.randint(10_000, 1_000_000) for _ in range(500)]
