@@ -124,9 +124,9 @@ def build_manifest(
     # The serial number lets even the copies of a single row spread over many tasks.
     serial = stage(hashed.withColumn("_serial", F.monotonically_increasing_id()))
     leaves = _positioned(serial, ["source"], ["doc_id", "leaf", "_serial"]).drop("_serial")
-    bottom, *upper = _tiers(leaves.select(_tree(), "position", F.col("leaf").alias("digest")), shape)
-    outlooks = _hand_down(upper, _crown([bottom, *upper][-1], shape), shape)
-    return Manifest(leaves, bottom.drop("digest").join(outlooks, list(_ADDRESS)), shape)
+    tiers = _tiers(leaves.select(_tree(), "position", F.col("leaf").alias("digest")), shape)
+    outlooks = _hand_down(tiers[1:], _crown(tiers[-1], shape), shape)
+    return Manifest(leaves, tiers[0].drop("digest").join(outlooks, list(_ADDRESS)), shape)
 
 
 def revise(manifest: Manifest, edits: DataFrame, new_leaf: str = "new_leaf") -> DataFrame:
@@ -219,9 +219,9 @@ def _crown(tops: DataFrame, shape: Shape) -> DataFrame:
         F.lit(None).cast("string").alias("subroot"),
         F.col("digest").alias("root"),
     )
-    ways = _hand_down(tiers, summit, shape).select(F.col("block").alias("position"), "above", "root")
+    ways = _hand_down(tiers, summit, shape).withColumnRenamed("block", "position")
     only_block = F.lit(0).cast("long").alias("block")
-    return subroots.join(ways, "position").select(
+    return subroots.join(ways.drop("tree"), "position").select(
         "tree", only_block, "above", F.col("digest").alias("subroot"), "root"
     )
 
@@ -249,7 +249,8 @@ def _paths(block: dict, shape: Shape) -> list[Path]:
         level, parents, paths = packed.hex(), paths, []
         for at in range(0, len(level), _DIGITS):
             first = at - at % run
-            paths.append([(level[first:at], level[at + _DIGITS : first + run]), *parents[at // run]])
+            siblings = level[first:at], level[at + _DIGITS : first + run]
+            paths.append([siblings, *parents[at // run]])
     return paths
 
 

@@ -78,7 +78,8 @@ def test_the_query_matches_its_statement_at_each_threshold(spread_spark, tmp_pat
     texts = [prose(1, 199), prose(1, 200), "a b a b", "a b a b a", "a|b", prose(1, 200)]
     texts += ["ABC" + "😀" * 97, "ABC" + "😀" * 96]
     docs = documents(spread_spark, texts, [*ODD_DOCUMENTS, (-1, "a|b", "", "a", 3)]).collect()
-    folder = write_corpus(spread_spark, tmp_path, docs, [(0, 1, 1), (4, 1, 0), (4, 1, 0), (5, 0, 1)])
+    labels = [(0, 1, 1), (4, 1, 0), (4, 1, 0), (5, 0, 1)]
+    folder = write_corpus(spread_spark, tmp_path, docs, labels)
     audit = filter_interactions(spread_spark, folder).toArrow()
     assert audit.num_rows == 4 * 600
     assert_same_rows(audit, corpus_sql(FILTER_INTERACTIONS_SQL, folder))

@@ -116,7 +116,8 @@ def test_the_query_on_the_sample(spark, sample_data):
     rows = [tuple(row.values()) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
     found = values(manifest_proofs(spark, str(folder)))
     assert [row[:-1] for row in found] == sorted(expected_proofs(rows))
-    assert {(verified, copied > 0) for *_, verified, copied in found} == {(True, False), (False, True)}
+    verdicts = {(verified, copied > 0) for *_, verified, copied in found}
+    assert verdicts == {(True, False), (False, True)}
 
 
 def test_a_stored_manifest_proves_its_rows_and_no_others(spark, out):

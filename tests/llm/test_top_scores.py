@@ -61,7 +61,8 @@ def test_many_shards_and_lanes_give_the_rows_of_brute_force(spread_spark):
 
 
 def test_nulls_repeated_ids_and_scores_beyond_64_bits(spark):
-    rows = [(1, [2**40]), (2, [2**41]), (2, [2**40]), (2, None), (3, [None]), (None, [1]), (4, [-3])]
+    rows = [(1, [2**40]), (2, [2**41]), (2, [2**40]), (4, [-3])]
+    rows += [(2, None), (3, [None]), (None, [1])]
     vectors = frame(spark, rows, VECTORS)
     found = top_scores.search(top_scores.build_lists(vectors), vectors.where("vec_id <> 2"))
     assert values(found.drop("depth")) == [
