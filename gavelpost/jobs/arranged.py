@@ -39,7 +39,8 @@ def arranged_snapshot_reminders(
     if not all(store.holds(STATE, kind, run.run_id) for kind in INVOICE_KINDS):
         land_snapshot(tables, store.root / "snapshot", rows_per_file)
         tables = Tables(spark, require_version(store.root / "snapshot").path, codes=tables.codes)
-    notices = partial(late_notice_campaign, spark, tables, replace(run), store.root.path, invoice_ids)
+    run, root = replace(run), store.root.path
+    notices = partial(late_notice_campaign, spark, tables, run, root, invoice_ids)
     side_by_side(spark, [partial(run_cycle, tables, store, run, [PICKUP]), notices])
-    decided = union_all(store.read(AUDIT, kind, run.run_id) for kind in INVOICE_KINDS)
-    return decided.select("template_key", "invoice_id", "account_id", "user_id", "balance", "outcome")
+    log = union_all(store.read(AUDIT, kind, run.run_id) for kind in INVOICE_KINDS)
+    return log.select("template_key", "invoice_id", "account_id", "user_id", "balance", "outcome")

@@ -1,4 +1,4 @@
-"""What the jobs decide on any layout of the tables, as plain DuckDB SQL for tests to compare with."""
+"""What the jobs decide on any snapshot, as plain DuckDB SQL for tests to compare with."""
 
 from gavelpost.jobs.reminders_sql import LATE_NOTICE_CAMPAIGN_SQL, PICKUP_REMINDERS_SQL
 

@@ -143,8 +143,8 @@ def dispatch_until(
     handled = _as_handled(dated.where(~is_left), start)
     sent, withdrawn = handled.where(F.col("result") == SENT), handled.where(F.col("result") != SENT)
     flat = sent.select("*", "context.*", "queue.mailbox", subject_id().alias("subject_id"))
-    flat = flat.withColumnRenamed("handled_at", "sent_at")
-    emails = render_emails(flat, tables, run, "mailbox", "sent_at", standard_wording=standard_wording)
+    flat, carry = flat.withColumnRenamed("handled_at", "sent_at"), ("mailbox", "sent_at")
+    emails = render_emails(flat, tables, run, *carry, standard_wording=standard_wording)
     outputs = {
         DISPATCHED_EMAILS: emails,
         DISPATCHED: sent.drop("anchor"),
@@ -199,8 +199,8 @@ def _with_fates(
     number = F.col("context.subject_no")
     # Whatever a run finds due may go out on the run's own day, even if it has begun.
     expiry = _days_after(start, F.greatest("anchor", moment(run.now)), F.floor) + 1
-    expires = F.when(F.col("kind") == REGISTRATION, F.array(_fate(expiry, F.lit("expired"), number)))
-    later = F.coalesce(expires, "changes", F.array())
+    expires = F.array(_fate(expiry, F.lit("expired"), number))
+    later = F.coalesce(F.when(F.col("kind") == REGISTRATION, expires), "changes", F.array())
     fates = F.concat(F.array(_fate(F.lit(0), F.lit(SENT), number)), later)
     changed = messages.join(_invoice_fates(messages, tables, start, days), "message_id", "left")
     return changed.select(*messages.columns, fates.alias("fates"))
@@ -244,8 +244,8 @@ def _as_handled(dated: DataFrame, start: datetime) -> DataFrame:
 
 def _fate(day: Column, result: Column, subject_no: Column) -> Column:
     balance = F.when((result == SENT) & (F.col("kind") == PAYMENT), F.col("balance"))
-    fields = {"day": day.cast("long"), "result": result, "balance": balance, "subject_no": subject_no}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    quoted = balance.alias("balance"), subject_no.alias("subject_no")
+    return F.struct(day.cast("long").alias("day"), result.alias("result"), *quoted)
 
 
 def _spell(day: Column, counts: Column) -> Column:

@@ -45,8 +45,9 @@ FROM taken JOIN waiting USING (mailbox, place)
 
 
 def _filled(field: str) -> str:
-    """The wording of a message's subject or body, cut into pieces of which placeholders are some."""
-    pieces = rf"regexp_extract_all(coalesce(x.{field}, o.{field}, m.{field}), '\{{\w+\}}|\{{|[^{{]+')"
+    """A message's subject or body: its wording cut into pieces, with the placeholders filled."""
+    wording = f"coalesce(x.{field}, o.{field}, m.{field})"
+    pieces = rf"regexp_extract_all({wording}, '\{{\w+\}}|\{{|[^{{]+')"
     return f"array_to_string([coalesce(slots[piece], piece) FOR piece IN {pieces}] || [''], '')"
 
 
@@ -83,7 +84,8 @@ WITH sent AS MATERIALIZED (
     FROM messages
 )
 SELECT mailbox, kind, subject_id, user_id, e.account_id, email, handled_at AS sent_at,
-    regexp_replace({_filled("subject")}, '\r\n|[\n-\r\x85\x{{2028}}\x{{2029}}]', ' ', 'g') AS subject,
+    regexp_replace({_filled("subject")}, '\r\n|[\n-\r\x85\x{{2028}}\x{{2029}}]', ' ', 'g')
+        AS subject,
     {_filled("body")} AS body
 FROM valued e
 LEFT JOIN (SELECT DISTINCT * FROM auction_wording) x

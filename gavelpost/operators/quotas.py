@@ -44,12 +44,10 @@ def days_under_quota(
         return used + F.element_at(begun, -1).counts.cast("long")
 
     item = F.struct(place.alias("place"), spells.alias("spells"), F.struct("*").alias("row"))
-    chunks = stage(
-        rows.select(queue.alias("queue"), F.floor(place / chunk_rows).alias("chunk"), item.alias("i"))
-        .groupBy(_CHUNK)
-        .agg(F.sort_array(F.collect_list("i")).alias("items"))
-    )
-    starts = _chunk_starts(chunks, F.aggregate("items", "start", take) - F.col("start"), quota * days)
+    items = rows.select(queue, F.floor(place / chunk_rows), item).toDF(*_CHUNK, "item")
+    chunks = stage(items.groupBy(_CHUNK).agg(F.sort_array(F.collect_list("item")).alias("items")))
+    used_in_chunk = F.aggregate("items", "start", take) - F.col("start")
+    starts = _chunk_starts(chunks, used_in_chunk, quota * days)
 
     def extend(trace: Column, item: Column) -> Column:
         return F.array_append(trace, take(F.element_at(trace, -1), item))
@@ -64,9 +62,9 @@ def days_under_quota(
 
 
 def _chunk_starts(chunks: DataFrame, used: Column, most: int) -> DataFrame:
-    """For queues of several chunks, the quota used before each chunk's ``start``, up to ``most``."""
+    """For queues of several chunks, the quota used at each one's ``start``, up to ``most``."""
     long_queues = chunks.groupBy("queue").count().where("count > 1")
-    guessed = chunks.join(long_queues, "queue", "left_semi").withColumn("start", F.lit(0).cast("long"))
+    guessed = chunks.join(long_queues, "queue", "semi").withColumn("start", F.lit(0).cast("long"))
     ledger, wrong = stage_and_count(guessed.select(*_CHUNK, "start", used.alias("used")))
     while wrong:
         summed = scan_in_order(ledger, ["queue"], ["chunk"], sums={"upto": F.col("used")})
@@ -74,6 +72,7 @@ def _chunk_starts(chunks: DataFrame, used: Column, most: int) -> DataFrame:
         moved = summed.where(start != F.col("start"))
         again = chunks.join(moved.select(*_CHUNK, start.alias("start"), "used"), _CHUNK)
         redone = again.select(*_CHUNK, "start", used.alias("used"), F.col("used").alias("guess"))
-        right = summed.where(start == F.col("start")).withColumn("guess", F.col("used")).drop("upto")
-        ledger, wrong = stage_and_count(right.unionByName(redone), F.col("used") != F.col("guess"))
+        right = summed.where(start == F.col("start")).withColumn("guess", F.col("used"))
+        revised = redone.unionByName(right.drop("upto"))
+        ledger, wrong = stage_and_count(revised, F.col("used") != F.col("guess"))
     return ledger.select(*_CHUNK, "start")

@@ -9,6 +9,7 @@ from gavelpost.domain import LISTED_END, REGISTRATION, Run
 from gavelpost.functions.times import moment
 from gavelpost.operators import cadence, deadlines, eligibility, fulfilment, ledger
 from gavelpost.operators.joins import lookup_join
+from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Tables
 from gavelpost.storage.scratch import stage
 
@@ -55,7 +56,8 @@ def waiting_listings(tables: Tables) -> DataFrame:
     if together := tables.colocated_lots():
         listed = together.with_lot(eligibility.unreceived_listings(together.listings, tables.codes))
         held = eligibility.in_active_account(eligibility.active_rows(listed), tables.accounts)
-        return held.select(*tables.auction_lot_item.columns, held.account_id.alias("lot_account_id"))
+        holder = F.col("account_id").alias("lot_account_id")
+        return held.select(*SPECS["auction_lot_item"].columns, holder)
     listings = eligibility.unreceived_listings(tables.auction_lot_item, tables.codes)
     held = fulfilment.held_lots(tables.lot_item, tables.accounts)
     return lookup_join(listings, held, "lot_item_id")

@@ -109,7 +109,9 @@ class History:
         while segments and (size := sum(file.rows for file in segments[-1])) <= _GROWTH * count:
             taken, count = taken + segments.pop(), count + size
         rows = new.unionByName(read_files(self._folder, taken, _ROWS))
+        # Parquet writes no Bloom filter for a column that has a dictionary.
         bloom_filter = {
+            "parquet.enable.dictionary#user_id": False,
             "parquet.bloom.filter.enabled#user_id": True,
             "parquet.bloom.filter.expected.ndv#user_id": min(count, self._rows_per_file),
         }

@@ -35,9 +35,14 @@ class KeyFile(NamedTuple):
 
 
 def write_sorted(
-    rows: DataFrame, root: Location, name: str, order: Sequence[str], files: float, **options: object
+    rows: DataFrame,
+    root: Location,
+    name: str,
+    order: Sequence[str],
+    files: float,
+    **options: object,
 ) -> list[KeyFile]:
-    """Write about that many files to the new folder ``root/name``. ``order`` starts with the key."""
+    """Write about that many files to a new folder ``root/name``, with the key first in order."""
     ranged = rows.repartitionByRange(max(math.ceil(files), 1), *order)
     return _write_partitions(ranged, root, name, order, **options)
 

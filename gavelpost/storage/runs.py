@@ -76,7 +76,9 @@ EMAILS = RunTable(
     """,
     key="message_id",
 )
-DISPATCHED_EMAILS = replace(EMAILS, schema=f"{EMAILS.schema}, mailbox string, sent_at timestamp_ntz")
+DISPATCHED_EMAILS = replace(
+    EMAILS, schema=f"{EMAILS.schema}, mailbox string, sent_at timestamp_ntz"
+)
 UNDISPATCHED = RunTable("undispatched", f"{_MESSAGE}, balance decimal(12,2), anchor timestamp_ntz")
 DISPATCH_PROGRESS = RunTable("dispatch_progress", "next_day int, waiting bigint", "json")
 SEND_SCHEDULE = RunTable(

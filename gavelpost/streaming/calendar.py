@@ -108,11 +108,12 @@ def stream_moving_window_reminders(
         clock = TRIAL_CLOCK if run is DEFAULT_RUN else usual
     static = (*CALENDAR_TABLES, "users")
     job = StreamJob(spark, source, store.root.path, feed, "moving_window_stream", static)
+    progress = Progress(store, REGISTRATION, WINDOW_RUN_PREFIX)
     with closing(StagedCache()) as calendars:
-        window = _Window(job, Progress(store, REGISTRATION, WINDOW_RUN_PREFIX), run, clock, calendars)
+        window = _Window(job, progress, run, clock, calendars)
         job.run(job.read("auction_bidder"), window.step, idle=window.step)
 
-    rows = union_all([window.progress.decisions(), window.waiting()])
+    rows = union_all([progress.decisions(), window.waiting()])
     registration = "auction_id", "user_id", "account_id", "registered_on"
     return rows.select(*registration, "anchor", "due_at", "outcome")
 
@@ -124,21 +125,22 @@ class _Window:
         self, job: StreamJob, progress: Progress, run: Run, clock: Clock, calendars: StagedCache
     ) -> None:
         if ticks := progress.state.get("ticks"):
-            clock = replace(clock, first_tick=datetime.fromisoformat(ticks[0]), tick_minutes=ticks[1])
-        self.progress = progress
+            first, minutes = ticks
+            clock = replace(clock, first_tick=datetime.fromisoformat(first), tick_minutes=minutes)
+        self._progress = progress
         self._job, self._run, self._clock, self._calendars = job, run, clock, calendars
         self._held = Segments(job.folder / "held", _HELD, "wake_at", period="day")
 
     def waiting(self) -> DataFrame:
         """The held registrations of today's eligible bidders for auctions in the calendar."""
-        held = self._held.open(self.progress.state.get("held", {})).where("anchor IS NOT NULL")
+        held = self._held.open(self._progress.state.get("held", {})).where("anchor IS NOT NULL")
         return _of_eligible(held, self._job.current().tables).withColumn("outcome", F.lit(WAITING))
 
     def step(self, batch: DataFrame | None = None, batch_id: int | None = None) -> bool:
         """Advance the clock, decide what is due and hold the rest. Tells if anything was to do."""
-        if batch is not None and self.progress.has_taken(batch_id):
+        if batch is not None and self._progress.has_taken(batch_id):
             return False
-        state, edition, clock = self.progress.state, self._job.current(), self._clock
+        state, edition, clock = self._progress.state, self._job.current(), self._clock
         reached, stamp = state.get("tick", -1), edition.stamp(*CALENDAR_TABLES)
         tick, days = clock.advance(reached), self._held.select(state.get("held", {}))
         now = clock.tick(tick)
@@ -148,7 +150,7 @@ class _Window:
         notes = {"ticks": ticks, "tick": tick, "calendar": stamp}
         if batch is None and not taken:
             if tick > reached:
-                self.progress.commit(None, self._run, None, {}, **notes)
+                self._progress.commit(None, self._run, None, {}, **notes)
             return tick > reached
 
         tables, held = edition.tables, self._held.open(taken)
@@ -161,8 +163,9 @@ class _Window:
             "outcome", F.when(F.col("due_at").isNull(), MISSED).otherwise(F.col("outcome"))
         )
         untouched = {day: days[day] for day in days.keys() - taken.keys()}
-        hold = partial(self._held.add, untouched, rows=planned.where(~is_awake).select(held.columns))
-        self.progress.commit(batch_id, self._run, decisions, {"held": hold}, **notes)
+        asleep = planned.where(~is_awake).select(held.columns)
+        hold = partial(self._held.add, untouched, rows=asleep)
+        self._progress.commit(batch_id, self._run, decisions, {"held": hold}, **notes)
         return True
 
 

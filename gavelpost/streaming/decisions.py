@@ -159,13 +159,14 @@ def _meet_bidders(rows: DataFrame, tables: Tables, kind: str) -> DataFrame:
     allowed = eligibility.is_active_user(codes)
     if kind == REGISTRATION:
         allowed &= eligibility.is_flagged(codes).eqNullSafe(False)
-    people = users.select(F.col("id").alias("user_id"), "username", "email", allowed.alias("allowed"))
+    contact = F.col("id").alias("user_id"), "username", "email"
+    people = users.select(*contact, allowed.alias("allowed"))
     met = lookup_join(rows, people, "user_id", "left").where(~F.col("allowed").eqNullSafe(False))
     return met.withColumn("known", F.col("allowed").isNotNull()).drop("allowed")
 
 
 class _Stream:
-    """What the stream of one kind has stored: its steps, parked rows and the invoices it has had."""
+    """What the stream of one kind has stored: its steps, parked rows and past invoices."""
 
     def __init__(self, store: RunStore, kind: str) -> None:
         self.name = f"{kind}_stream"

@@ -117,7 +117,7 @@ class StreamJob:
         self.folder = self.out / name
 
     def current(self) -> Edition:
-        """The static tables as they are stored by now, whereas ``tables`` are those of the start."""
+        """The static tables as they are stored by now; ``tables`` are those of the start."""
         tables, updated = self._source.latest(), {}
         if self._feed.updates:
             folder = Location(self._spark, self._feed.updates)

@@ -18,7 +18,7 @@ from gavelpost.domain import Run
 from gavelpost.jobs.cycle import write_audit, write_outbox
 from gavelpost.session import side_by_side
 from gavelpost.storage.batches import Manifest
-from gavelpost.storage.runs import STREAM_AUDIT, Attempt, RunStore, RunTable
+from gavelpost.storage.runs import STREAM_AUDIT, RunStore, RunTable
 
 
 class Progress:
@@ -55,7 +55,8 @@ class Progress:
         attempt = self._store.begin(self._kind, f"{self._prefix}{name}")
         writes = [partial(write, number) for write in held.values()]
         if decisions is not None:
-            writes += _outputs(attempt, decisions, run)
+            writes.append(partial(write_audit, attempt, decisions, run))
+            writes.append(partial(write_outbox, attempt, decisions))
         manifests = dict(zip(held, side_by_side(self._store.spark, writes)))
         state = self.state | manifests | notes | {"steps": number + 1}
         attempt.write_record(self._states, state)
@@ -66,7 +67,3 @@ class Progress:
         """All that this stream has put in the audit log."""
         logged = self._store.read(STREAM_AUDIT, self._kind)
         return logged.where(F.col("run_id").startswith(self._prefix))
-
-
-def _outputs(attempt: Attempt, decisions: DataFrame, run: Run) -> list[Callable[[], object]]:
-    return [partial(write_audit, attempt, decisions, run), partial(write_outbox, attempt, decisions)]

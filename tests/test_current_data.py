@@ -89,7 +89,8 @@ def test_a_running_stream_moves_on_to_a_newer_snapshot(spark, deliver, tmp_path,
             )
 
     land(1)
-    feed, source = replace(deliver("invoice_item", {}), every="1 second"), str(tmp_path / "snapshot")
+    source = str(tmp_path / "snapshot")
+    feed = replace(deliver("invoice_item", {}), every="1 second")
     with running(spark, stream_pickup_decisions, source, RUN, out, feed) as wait_until:
         wait_until(lambda: outcomes(spark, out))
         land(2)

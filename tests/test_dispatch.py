@@ -35,7 +35,8 @@ def test_queues_in_many_chunks_equal_going_through_them_one_by_one(spread_spark,
         return [(day, draw.random() < 0.7) for day in [0, *sorted(draw.sample(range(1, 20), 2))]]
 
     rows = [(box, place, spells()) for box, size in enumerate((1, 9, 60)) for place in range(size)]
-    assert days_of(spread_spark, rows, days=days, chunk_rows=16) == list(days_one_by_one(rows, days))
+    found = days_of(spread_spark, rows, days=days, chunk_rows=16)
+    assert found == list(days_one_by_one(rows, days))
 
 
 def test_a_mailbox_whose_messages_go_stale_daily_takes_one_pass(spark, monkeypatch):
@@ -60,7 +61,8 @@ def test_daily_calls_on_a_growing_feed_store_the_emails_of_a_single_call(spark,
         )
 
     store, position = RunStore(spark, out), 0
-    for day, subjects in ((0, ["1001: 100.00"]), (1, ["R-3: 70.00"]), (1.9, []), (2, ["1001: 100.00"])):
+    calls = {0: ["1001: 100.00"], 1: ["R-3: 70.00"], 1.9: [], 2: ["1001: 100.00"]}
+    for day, subjects in calls.items():
         dispatch_until(known_on(day), store, RUN, days(day), limit=1)
         handed_over, position = store.read_since(DISPATCHED_EMAILS, DISPATCH, position)
         assert values(handed_over, "sent_at", "subject") == [(days(day), text) for text in subjects]

@@ -23,7 +23,7 @@ DECISIONS = """
 
 def test_runs_added_twice_out_of_order_and_after_a_stop_give_one_timeline(spark, out, monkeypatch):
     def run(run_id, hour, kind, *decisions):
-        rows = [(run_id, hours(hour), kind, 1, subject, 9, outcome) for subject, outcome in decisions]
+        rows = [(run_id, hours(hour), kind, 1, about, 9, outcome) for about, outcome in decisions]
         return frame(spark, rows, DECISIONS)
 
     first = run("7", 0, "registration", (5, "queued"), (5, "queued"))

@@ -24,7 +24,8 @@ def test_upserts_equal_a_dictionary_and_keep_files_apart_and_bounded(spark, out)
     draw, expected = random.Random(5), {}
     table = RangeTable(Location(spark, out), ROWS, "key", rows_per_file=20)
     ends = [*range(-60, 0), *range(2000, 2060), -(2**63), 2**63 - 1]
-    for number, keys in enumerate([range(0, 1000, 10), draw.sample(range(1000), 6), ends, [], [-1]]):
+    batches = range(0, 1000, 10), draw.sample(range(1000), 6), ends, [], [-1]
+    for number, keys in enumerate(batches):
         table.upsert(frame(spark, [(key, number) for key in keys], ROWS))
         expected |= dict.fromkeys(keys, number)
         assert values(table.read()) == sorted(expected.items())
@@ -85,7 +86,8 @@ def test_a_batch_of_a_hundred_ids_opens_few_files(spread_spark, snapshots):
 
 
 def test_a_batch_of_registrations_opens_one_file_of_each_table(spread_spark, snapshots):
-    batch = frame(spread_spark, [(250, 1500), (250, 1500), (250, 5000)], "auction_id int, user_id int")
+    pairs = [(250, 1500), (250, 1500), (250, 5000)]
+    batch = frame(spread_spark, pairs, "auction_id int, user_id int")
     found = with_entities(batch, snapshots[1], REGISTRATION)
     assert len(found.inputFiles()) == 2
     assert values(found, "auction_id", "user_id") == [(250, 1500)] * 2
