@@ -1,78 +1,176 @@
 """Exact top-k dot products of sparse vectors, from an inverted index with block maxima.
 
 Examples are cut into blocks of consecutive numbers, and each term records its highest weight in
-each block. Those bound a query's score in a block, so blocks are read in order of their bound and
-the search stops once no unread block can matter (Ding and Suel, 2011; Mallia and others, 2024).
+each block. Those bound a query's score in a block. A query reads its most promising block first,
+and then only those whose bound reaches its k-th best score so far (Ding and Suel, 2011; Mallia and
+others, 2024). The queries that need a block read it together.
+
+Over the many light terms of a whole text the maxima add up to a loose bound. That part is therefore
+also bounded by the product of the vectors' lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 from gavelpost.llm.batches import offsets_of, spread_ranges
 
 # Scores are compared to this many decimals, so that rounding errors do not decide ties.
 _DECIMALS = 12
+_SLACK = 10.0**-_DECIMALS
+# The longest postings of a block are multiplied as a matrix, for this many queries at once.
+_DENSE_TERMS, _QUERIES = 256, 64
+
+
+class Vectors(NamedTuple):
+    """Sparse vectors as parallel arrays, sorted by row."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+
+# A block's size and terms, where each term's postings start, and their examples and weights.
+Postings = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def block_postings(
+    lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, firsts: Sequence[int]
+) -> Iterator[Postings]:
+    """Invert examples whose ``terms`` and positive ``weights`` come in runs of ``lengths``.
+
+    A block begins at each of ``firsts``, which ascend from 0.
+    """
+    offsets = offsets_of(lengths)
+    for first, end in pairwise([*firsts, len(lengths)]):
+        sizes, entries = lengths[first:end], slice(offsets[first], offsets[end])
+        held, counts = np.unique(terms[entries], return_counts=True)
+        places = np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))).repeat(sizes)
+        order, starts = np.argsort(terms[entries], kind="stable"), offsets_of(counts)
+        yield len(sizes), held, starts.astype(np.int32), places[order], weights[entries][order]
 
 
 class BlockMaxIndex:
-    """Postings ``(example, term, weight)`` with positive weights, grouped by term and block."""
-
-    def __init__(
-        self,
-        examples: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        term_count: int,
-        block_size: int = 128,
-    ) -> None:
-        self.block_size = block_size
-        blocks = int(examples.max(initial=0)) // block_size + 1
-        cells = terms * blocks + examples // block_size
-        order = np.argsort(cells, kind="stable")
-        self.places, self.weights = examples[order] % block_size, weights[order]
-        self.starts = offsets_of(np.bincount(cells, minlength=term_count * blocks))
-        self.maxima = np.zeros((term_count, blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, weights)
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, base: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive scores, best first, ties by number.
-
-        ``base`` holds what each example has scored already, on terms outside this index.
+    """The blocks of ``block_postings``, ready to search. Light terms start at ``first_light``."""
+
+    def __init__(self, postings: Sequence[Postings], first_light: int = 0) -> None:
+        firsts = offsets_of([size for size, *_ in postings])
+        self.blocks = [_Block(first, part, first_light) for first, part in zip(firsts, postings)]
+        self._first_light = first_light
+
+    def nearest(self, queries: Vectors, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``size`` queries, the ``k`` best examples and their scores, ties by number.
+
+        Where fewer share a term with a query, its row is filled up with example -1 and score 0.
         """
-        scored = np.zeros((self.maxima.shape[1], self.block_size))
-        if base is not None:
-            scored.reshape(-1)[: len(base)] = base[: scored.size]
-        bounds = (weights @ self.maxima[terms] + scored.max(axis=1)).round(_DECIMALS)
-        unread = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        examples, scores = np.empty(0, np.int64), np.empty(0)
-        stride = 2 if base is None else k
-        while len(unread):
-            blocks, unread, stride = unread[:stride], unread[stride:], 2 * stride
-            more, more_scores = self._read(blocks, terms, weights, scored[blocks].ravel())
-            examples, scores = np.append(examples, more), np.append(scores, more_scores)
-            if len(scores) > k:
-                leading = scores >= np.partition(scores, -k)[-k]
-                examples, scores = examples[leading], scores[leading]
-            best = np.lexsort((examples, -scores))[:k]
-            examples, scores = examples[best], scores[best]
-            if len(best) == k:
-                wins_tie = unread * self.block_size < examples[-1]
-                bound = bounds[unread]
-                unread = unread[(bound > scores[-1]) | (bound == scores[-1]) & wins_tie]
+        rows, terms, weights = queries
+        examples, scores = np.full((size, k), -1), np.zeros((size, k))
+        if not self.blocks:
+            return examples, scores
+        distinct, numbers = np.unique(terms, return_inverse=True)
+        slots = [block.slots(distinct) for block in self.blocks]
+        bounds = self._bounds(queries, size, slots, numbers)
+        lengths = np.bincount(rows, minlength=size)
+        starts = offsets_of(lengths)
+
+        is_best = np.arange(len(slots))[:, None] == bounds.argmax(axis=0)
+        for turn in (is_best, ~is_best):
+            for block, slot, bound, is_due in zip(self.blocks, slots, bounds, turn):
+                readers = np.flatnonzero(is_due & (bound > 0) & (bound >= scores[:, -1] - _SLACK))
+                for some in map(np.array, batched(readers, _QUERIES)):
+                    entries = spread_ranges(starts[some], lengths[some])
+                    found = block.scores(lengths[some], slot[numbers[entries]], weights[entries])
+                    best = _merge(examples[some], scores[some], found, block.first)
+                    examples[some], scores[some] = best
         return examples, scores
 
-    def _read(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray, base: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of some blocks that share a term with the query, and their scores."""
-        cells = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
-        lengths = self.starts[cells + 1] - self.starts[cells]
-        postings = spread_ranges(self.starts[cells], lengths)
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
-        slots = block * self.block_size + self.places[postings]
-        scores = base + np.bincount(slots, weights[term] * self.weights[postings], len(base))
-        block, place = np.divmod(found := np.flatnonzero(scores), self.block_size)
-        return blocks[block] * self.block_size + place, scores[found].round(_DECIMALS)
+    def _bounds(
+        self, queries: Vectors, size: int, slots: Sequence[np.ndarray], numbers: np.ndarray
+    ) -> np.ndarray:
+        """The most that each query can score, by block: its heavy terms' part plus the light."""
+        parts = 2 * queries.rows + (queries.terms >= self._first_light)
+
+        def by_part(values: np.ndarray) -> np.ndarray:
+            return np.bincount(parts, queries.values * values, 2 * size).reshape(size, 2)
+
+        norms = np.sqrt(by_part(queries.values))
+        bounds = [
+            np.minimum(by_part(block.maxima[slot][numbers]), norms * block.norms).sum(axis=1)
+            for block, slot in zip(self.blocks, slots)
+        ]
+        return np.stack(bounds)
+
+
+class _Block:
+    """The examples from number ``first`` on. Each term has a *slot*, and one more is empty."""
+
+    def __init__(self, first: int, postings: Postings, first_light: int) -> None:
+        self.first = first
+        self._size, self._terms, self._starts, self._places, self._weights = postings
+        self.maxima = np.append(np.maximum.reduceat(self._weights, self._starts[:-1]), 0.0)
+        border = self._starts[self._terms.searchsorted(first_light)]
+        squares = (
+            np.bincount(self._places[part], self._weights[part].astype(float) ** 2, 1).max()
+            for part in (slice(border), slice(border, None))
+        )
+        self.norms = np.sqrt(list(squares))
+
+        self._lengths = np.append(np.diff(self._starts), 0)
+        longest = np.argsort(-self._lengths[:-1], kind="stable")[:_DENSE_TERMS]
+        self._lines = np.full(len(self._lengths), -1, np.int16)
+        self._lines[longest] = np.arange(len(longest))
+        self._dense = np.zeros((len(longest), self._size))
+        moved = spread_ranges(self._starts[longest], self._lengths[longest])
+        lines = self._lines[longest].repeat(self._lengths[longest])
+        self._dense[lines, self._places[moved]] = self._weights[moved]
+        self._lengths[longest] = 0
+
+    def slots(self, terms: np.ndarray) -> np.ndarray:
+        """The slot of each term; the empty one for those that no example here holds."""
+        found = self._terms.searchsorted(terms)
+        return np.where(np.append(self._terms, -1)[found] == terms, found, len(self._terms))
+
+    def scores(self, sizes: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each example's score for queries whose slots and weights come in runs of ``sizes``."""
+        rows, lines = np.arange(len(sizes)).repeat(sizes), self._lines[slots]
+        queries = np.zeros((len(sizes), len(self._dense) + 1))
+        queries[rows, lines] = weights
+        scores = queries[:, :-1] @ self._dense
+        listed = np.flatnonzero(self._lengths[slots])
+        borders = rows[listed].searchsorted(np.arange(1, len(sizes)))
+        for row, entries in zip(scores, np.split(listed, borders)):
+            row += self._add_up(slots[entries], weights[entries])
+        return scores
+
+    def _add_up(self, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts, ends = self._starts[slots], self._starts[slots + 1]
+        runs = list(map(slice, starts.tolist(), ends.tolist()))
+        # Copying whole runs of bytes is cheaper than gathering the postings one by one.
+        places, held = (
+            np.frombuffer(b"".join(map(memoryview(column).__getitem__, runs)), column.dtype)
+            for column in (self._places, self._weights)
+        )
+        products = weights.repeat(ends - starts)
+        products *= held
+        return np.bincount(places, products, self._size)
+
+
+def _merge(
+    examples: np.ndarray, scores: np.ndarray, found: np.ndarray, first: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best, from those so far and the scores ``found`` in the block at ``first``."""
+    (size, k), bars = scores.shape, scores[:, -1]
+    if found.shape[1] > k and not bars.all():
+        bars = np.maximum(bars, np.partition(found, -k, axis=1)[:, -k])
+    cells = np.flatnonzero(found > np.maximum(bars - _SLACK, 0)[:, None])
+    rows, places = np.divmod(cells, found.shape[1])
+    rows = np.append(np.arange(size).repeat(k), rows)
+    examples = np.append(examples, first + places)
+    scores = np.append(scores, found.reshape(-1)[cells].round(_DECIMALS))
+    order = np.lexsort((examples, -scores, rows))
+    best = order[offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)]
+    return examples[best], scores[best]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelpost.llm.frames import hash_sample, let, lookup_by, text_or_empty
+from gavelpost.llm.frames import hash_sample, lookup_by, text_or_empty
 from gavelpost.storage.scratch import stage, stage_and_count
 
 
@@ -14,24 +14,31 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """Up to ``most`` rows of ``doc_id``, ``label`` (0 or 1) and ``text``, chosen by hash of id.
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, label: str, most: int, most_bytes: int | None = None
+) -> DataFrame:
+    """A sample of up to ``most`` labelled documents, chosen by hash of id.
+
+    It has ``doc_id``, ``label`` (0 or 1) and ``text``. Documents with the same label and the very
+    same text are one row, under their smallest id, that counts them as ``copies``.
 
     Null labels, null ids and labels of absent documents are ignored. Repeated labels of one
-    document vote, and a tie is 1. Texts with the same label and the same lowest-hashing word
-    triple count once, so a large group of copies or near copies weighs like a few documents.
+    document vote, and a tie is 1. Of several texts under one id, the first in byte order counts.
+    Given ``most_bytes``, the sample also ends where its whole texts come to more than that.
     """
     votes = labels.where(F.col(label).isNotNull()).groupBy("doc_id")
     known = votes.agg((F.avg(F.col(label).cast("int")) >= 0.5).cast("int").alias("label"))
     present, count = stage_and_count(lookup_by(docs.select("doc_id"), known, "doc_id").distinct())
     chosen = F.broadcast(hash_sample(present, "doc_id", most, count))
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-    alike = examples.groupBy("label", let(F.split("text", r"\s+"), _lowest_triple))
-    first = alike.agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    return stage(first.select("first.doc_id", "label", "first.text"))
-
-
-def _lowest_triple(words: Column) -> Column:
-    return F.array_min(
-        F.transform(words, lambda word, i: F.xxhash64(word, *(F.get(words, i + n) for n in (1, 2))))
+    sampled = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    texts = stage(sampled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    kept = texts.groupBy("label", F.sha2("text", 256)).agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.max(F.octet_length("text")).alias("bytes"),
     )
+    if most_bytes is not None:
+        # This window has at most ``most`` short rows.
+        so_far = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+        kept = kept.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
+    return texts.join(F.broadcast(stage(kept.select("doc_id", "copies"))), "doc_id")

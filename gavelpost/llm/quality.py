@@ -95,8 +95,9 @@ def fit_quality(
         penalty: The strength of the lasso; a higher one leaves fewer rules.
     """
     examples = labelled_examples(docs, labels, "quality", max_examples)
-    table = examples.select("doc_id", "label", F.inline(F.array(text_statistics()))).toArrow()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    measured = examples.select("doc_id", "label", "copies", F.inline(F.array(text_statistics())))
+    table = measured.toArrow().sort_by("doc_id")
+    table = table.take(np.arange(len(table)).repeat(table["copies"].to_numpy()))
     statistics = {name: table[name].to_numpy() for name in STATISTICS}
     targets = table["label"].to_numpy().astype(np.float64)
     return fit_rule_ensemble(statistics, targets, trees, depth, penalty)

@@ -12,8 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpost.llm.batches import map_texts, text_slices
-from gavelpost.llm.block_max import BlockMaxIndex
+from gavelpost.llm.batches import map_texts, offsets_of, text_slices
+from gavelpost.llm.block_max import BlockMaxIndex, Postings, Vectors, block_postings
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.frames import text_or_empty
 from gavelpost.llm.logistic import fit_ridge, sigmoid
-from gavelpost.llm.word_index import WordIndex
 from gavelpost.storage.scratch import stage
 
 OTHER_TERMS = "<other>"
@@ -38,48 +36,50 @@ _STEM_LETTERS = (4, 5, 6)
 _SOFTENING = 0.05
 # The part of the other words' squared weight that lies in dimensions of their own.
 _OWN_SHARE = 0.25
-
-
-class Vectors(NamedTuple):
-    """Sparse vectors as parallel arrays, sorted by row and term."""
-
-    rows: np.ndarray
-    terms: np.ndarray
-    values: np.ndarray
+_SMALL_BLOCK, _LARGE_BLOCK = 512, 32_768
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Telling terms and other words, each with IDF and index, and the calibration of votes.
+    """Telling terms and other words with their IDF, the examples, and the calibration of votes.
 
-    The parts for the words are large, so they are broadcast once for all steps that need them.
+    The large parts are broadcast once for all steps that need them. They are plain arrays, which
+    a worker can unpack without having this package.
     """
 
     vocabulary: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
     words: Broadcast[pa.Array]
     word_idf: Broadcast[np.ndarray]
-    word_index: Broadcast[WordIndex]
+    postings: Broadcast[list[Postings]]
     example_ids: pa.Array
     labels: np.ndarray
+    copies: np.ndarray
     neighbours: int
     calibration: tuple[float, float] = (0.0, 0.0)
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of neighbours, weighted by inverse squared distance; 0 without any."""
-        weights = (1 - cosines + _SOFTENING) ** -2.0
-        return float(weights @ self.labels[examples] / weights.sum()) if len(weights) else 0.0
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """One index of terms and words, made ready once in each task."""
+        return BlockMaxIndex(self.postings.value, len(self.vocabulary))
 
-    def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ``k`` nearest examples and their cosines, for each text."""
+    def nearest(self, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest examples and their cosines, a row for each text; cosine 0 is none."""
         words, word_idf = self.words.value, self.word_idf.value
-        by_term, by_word = _vectors(texts, self.vocabulary, self.idf, words, word_idf)
-        rows, terms, weights = by_term
-        spans = pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)))
-        for (start, end), base in zip(spans, self.word_index.value.scores(*by_word, len(texts))):
-            examples, cosines = self.index.nearest(terms[start:end], weights[start:end], k, base)
-            yield examples, np.minimum(cosines, 1)
+        vectors = _vectors(texts, self.vocabulary, self.idf, words, word_idf)
+        examples, cosines = self.index.nearest(vectors, len(texts), k)
+        return examples, np.minimum(cosines, 1)
+
+    def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Each row's toxic share, weighted by inverse squared distance; 0 without neighbours.
+
+        The examples come nearest first, and each copy of one takes a place among the neighbours.
+        """
+        copies, labels = (np.append(known, 0)[examples] for known in (self.copies, self.labels))
+        filled = np.minimum((copies * (cosines > 0)).cumsum(axis=1), self.neighbours)
+        weights = np.diff(filled, prepend=0) * (1 - cosines + _SOFTENING) ** -2.0
+        totals = weights.sum(axis=1)
+        return (weights * labels).sum(axis=1) / np.where(totals > 0, totals, 1)
 
 
 def fit_toxicity(
@@ -88,11 +88,11 @@ def fit_toxicity(
     corpus: DataFrame | None = None,
     neighbours: int = 9,
     max_examples: int = 20_000,
-    max_terms: int = 4096,
+    max_example_bytes: int = 128 << 20,
     strictness: Sequence[float] = (4.0, 3.0),
     min_odds_ratio: float = 10.0,
 ) -> ToxicityModel:
-    """Index labelled examples. The model holds the distinct words of ``max_examples`` texts.
+    """Index a sample of labelled examples. The model holds the distinct words of each.
 
     Args:
         docs: The documents that the labels refer to.
@@ -100,17 +100,18 @@ def fit_toxicity(
         corpus: The documents over all of which the IDF is counted; by default ``docs``.
         neighbours: How many examples vote.
         max_examples: The size of the sample of labelled documents.
-        max_terms: The most terms that have their full weight; the strongest are taken.
+        max_example_bytes: The most text in that sample. This bounds what is collected and
+            broadcast: no part of the model is larger than a few times that.
         strictness: For each search for terms, the multiple of the logarithm of the number of
             examples that a term's G statistic must reach. A later search sees only the examples
             that no term explains yet, among which rare terms stand out and chance ones do not.
         min_odds_ratio: How many times a term must multiply the odds that a text is toxic.
     """
-    examples = labelled_examples(docs, labels, "toxic", max_examples)
+    examples = labelled_examples(docs, labels, "toxic", max_examples, max_example_bytes)
     telling: list[str] = []
     for factor in strictness:
         unexplained = _without_terms(examples, telling) if telling else examples
-        telling += _telling_terms(unexplained, max_terms - len(telling), factor, min_odds_ratio)
+        telling += _telling_terms(unexplained, factor, min_odds_ratio)
     vocabulary = pa.array([OTHER_TERMS, *telling])
     broadcast = docs.sparkSession.sparkContext.broadcast
     words = broadcast(_distinct_words(examples))
@@ -130,16 +131,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) ->
     """
     witness = pa.struct({"doc_id": model.example_ids.type, "toxic": "int32", "cosine": "float64"})
     result = pa.struct({"toxicity": pa.float64(), "evidence": pa.list_(witness)})
-    witnesses = list(zip(model.example_ids.to_pylist(), model.labels.tolist()))
     intercept, slope = model.calibration
 
-    def judge(examples: np.ndarray, cosines: np.ndarray) -> tuple:
-        score = sigmoid(intercept + slope * model.vote(examples, cosines))
-        return score, [(*witnesses[e], cosine) for e, cosine in zip(examples[:evidence], cosines)]
-
     def score(texts: pa.Array) -> pa.Array:
-        found = model.nearest(texts, model.neighbours)
-        return pa.array([judge(*neighbours) for neighbours in found], result)
+        examples, cosines = model.nearest(texts, model.neighbours)
+        scores = sigmoid(intercept + slope * model.votes(examples, cosines))
+        shown = (cosines > 0) & (np.arange(model.neighbours) < evidence)
+        cited = examples[shown]
+        facts = model.example_ids.take(cited), model.labels[cited], cosines[shown]
+        witnesses = pa.StructArray.from_arrays(facts, witness.names).cast(witness)
+        listed = pa.ListArray.from_arrays(offsets_of(shown.sum(axis=1)), witnesses)
+        return pa.StructArray.from_arrays([scores, listed], result.names)
 
     scored = F.inline(F.array(map_texts("text", score, result)))
     return docs.drop(*result.names).select("*", scored)
@@ -182,14 +184,16 @@ def _all_counts(texts: pa.Array, vocabulary: pa.Array, known: pa.Array) -> tuple
 
 def _vectors(
     texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray, words: pa.Array, word_idf: np.ndarray
-) -> tuple[Vectors, Vectors]:
-    """Each text's unit vector in two parts: over the vocabulary, and over the other words."""
+) -> Vectors:
+    """Each text's unit vector: over the vocabulary and, numbered after it, the other words."""
     by_term, by_word = map(_unit_tf_idf, _all_counts(texts, vocabulary, words), (idf, word_idf))
     shared = by_term.terms == 0
     weight = np.bincount(by_term.rows[shared], by_term.values[shared], len(texts))
     own = by_word.values * weight[by_word.rows] * math.sqrt(_OWN_SHARE)
     rest = by_term.values * np.where(shared, math.sqrt(1 - _OWN_SHARE), 1)
-    return by_term._replace(values=rest), by_word._replace(values=own)
+    places = by_word.rows.searchsorted(by_term.rows)
+    light, heavy = (by_word.rows, len(vocabulary) + by_word.terms, own), (*by_term[:2], rest)
+    return Vectors(*(np.insert(many, places, few) for many, few in zip(light, heavy)))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -234,10 +238,11 @@ def _without_terms(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
     return stage(examples.where(map_texts("text", holds_none, pa.bool_())))
 
 
-def _telling_terms(
-    examples: DataFrame, most: int, strictness: float, min_odds_ratio: float
-) -> list[str]:
-    """The terms whose use, or repeated use, is surely and strongly more common in toxic texts."""
+def _telling_terms(examples: DataFrame, strictness: float, min_odds_ratio: float) -> list[str]:
+    """The terms whose use, or repeated use, is surely and strongly more common in toxic texts.
+
+    They come strongest first. Copies of a text are no further evidence.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,7 +270,7 @@ def _telling_terms(
     sure = g_statistic >= strictness * math.log(sum(totals))
     telling = counted.where(sure & (odds_ratio >= min_odds_ratio)).groupBy("term")
     strongest = telling.agg(F.max(g_statistic).alias("g")).orderBy(F.desc("g"), "term")
-    return [row.term for row in strongest.limit(most).collect()]
+    return [row.term for row in strongest.collect()]
 
 
 def _uses(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -327,36 +332,38 @@ def _index_examples(
     word_idf: Broadcast[np.ndarray],
     neighbours: int,
 ) -> ToxicityModel:
-    """An uncalibrated model of the examples, with those of similar terms next to each other.
+    """An uncalibrated model of the examples, by rising weight in the shared dimension.
 
-    That order keeps the block maxima tight. Within it they follow a hash, so ties favour no label.
+    Those that their telling terms outweigh come first, in small blocks that ordinary texts skip.
+    No bound tells the others apart, so they form large blocks, which only telling texts skip.
+    Examples of equal weight follow a hash, so ties favour no label.
     """
-    entries = [pa.struct({"term": "int32", "weight": kind}) for kind in ("float64", "float32")]
-    result = pa.struct(zip(("by_term", "by_word"), map(pa.list_, entries)))
+    result = pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())})
 
     def weigh(texts: pa.Array) -> pa.Array:
-        parts, lists = _vectors(texts, vocabulary, idf, words.value, word_idf.value), []
-        for (rows, *fields), entry in zip(parts, entries):
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-            listed = pa.StructArray.from_arrays(fields, entry.names).cast(entry)
-            lists.append(pa.ListArray.from_arrays(offsets, listed))
+        rows, terms, weights = _vectors(texts, vocabulary, idf, words.value, word_idf.value)
+        offsets = rows.searchsorted(np.arange(len(texts) + 1))
+        entries = terms.astype(np.int32), weights.astype(np.float32)
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in entries]
         return pa.StructArray.from_arrays(lists, result.names)
 
     vectors = F.inline(F.array(map_texts("text", weigh, result)))
-    keys = F.get(F.col("by_term.term"), 1).alias("strongest"), F.xxhash64("doc_id").alias("draw")
-    table = examples.select("doc_id", "label", vectors).select("*", *keys).toArrow()
-    table = table.sort_by([("strongest", "ascending"), ("draw", "ascending")])
-    by_term, by_word = (table[name].combine_chunks() for name in result.names)
-    ids, labels = table["doc_id"].combine_chunks(), table["label"].to_numpy()
+    ordinary = F.when(F.get("terms", 0) == 0, F.get("weights", 0)).otherwise(0)
+    keys = ordinary.alias("ordinary"), F.xxhash64("doc_id").alias("draw")
+    table = examples.select("doc_id", "label", "copies", vectors).select("*", *keys).toArrow()
+    table = table.sort_by([("ordinary", "ascending"), ("draw", "ascending")])
+    # Below this weight, an example is further from a text without telling terms than any like it.
+    telling = int(table["ordinary"].to_numpy().searchsorted((1 - _OWN_SHARE) ** 1.5))
+    firsts = [*range(0, telling, _SMALL_BLOCK), *range(telling, len(table), _LARGE_BLOCK)]
+    terms, weights = (table[name].combine_chunks() for name in result.names)
+    known = table["doc_id"].combine_chunks(), table["label"].to_numpy(), table["copies"].to_numpy()
     del table
     pa.default_memory_pool().release_unused()
 
-    columns = pc.list_parent_indices(by_term), *by_term.flatten().flatten()
-    index = BlockMaxIndex(*(column.to_numpy() for column in columns), len(vocabulary))
-    columns = by_word.value_lengths(), *by_word.flatten().flatten()
-    word_index = WordIndex(*(column.to_numpy() for column in columns), len(words.value))
-    shared = examples.sparkSession.sparkContext.broadcast(word_index)
-    return ToxicityModel(vocabulary, idf, index, words, word_idf, shared, ids, labels, neighbours)
+    columns = terms.value_lengths(), terms.flatten(), weights.flatten()
+    postings = list(block_postings(*(column.to_numpy() for column in columns), firsts))
+    shared = examples.sparkSession.sparkContext.broadcast(postings)
+    return ToxicityModel(vocabulary, idf, words, word_idf, shared, *known, neighbours)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]:
@@ -365,16 +372,16 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]
     A unanimous vote of each kind is added, so that few examples or one class still give a scale.
     """
     result = pa.struct({"examples": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())})
+    k = model.neighbours + 1
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(list(model.nearest(texts, model.neighbours + 1)), result)
-
-    found = examples.select("doc_id", "label", map_texts("text", search, result)).collect()
-    votes, targets, ids = [0.0, 1.0], [0, 1], np.array(model.example_ids.to_pylist())
-    for own, label, (nearest, cosines) in sorted(found):
-        nearest, cosines = np.array(nearest, int), np.array(cosines)
-        others = np.flatnonzero(ids[nearest] != own)[: model.neighbours]
-        votes.append(model.vote(nearest[others], cosines[others]))
-        targets.append(label)
-    design, targets = np.column_stack([np.ones(len(votes)), votes]), np.array(targets)
+        return pa.array(list(zip(*model.nearest(texts, k))), result)
+
+    neighbours = F.inline(F.array(map_texts("text", search, result)))
+    found = examples.select("doc_id", "label", neighbours).toArrow().sort_by("doc_id")
+    nearest, cosines = (pc.list_flatten(found[n]).to_numpy().reshape(-1, k) for n in result.names)
+    own = pc.index_in(found["doc_id"], model.example_ids).to_numpy()
+    votes = np.append([0, 1], model.votes(nearest, cosines * (nearest != own[:, None])))
+    targets = np.append([0, 1], found["label"])
+    design = np.column_stack([np.ones(len(votes)), votes])
     return tuple(fit_ridge(design, targets, np.ones(len(votes)), np.full(2, 0.01)).tolist())

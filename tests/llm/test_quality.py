@@ -83,10 +83,12 @@ def test_labels_of_one_class_or_none_give_one_score(spark, label, score):
     assert scores == pytest.approx([score] * 12, abs=1e-3)
 
 
-def test_examples_are_bounded_and_count_copies_once(spread_spark):
+def test_examples_are_bounded_and_carry_the_count_of_their_copies(spread_spark):
     docs = documents(spread_spark, [prose(n % 20) for n in range(60)], ODD_DOCUMENTS)
     odd = [(1001, 0, 0), (1001, 1, 0), (1002, None, 0), (None, 1, 0), (9999, 1, 0)]
     labels = frame(spread_spark, [(n, 0, 0) for n in range(60)] + odd, LABELS)
-    examples = values(labelled_examples(docs, labels, "quality", 100), "doc_id", "label")
-    assert examples == [*((n, 0) for n in range(20)), (1001, 1)]
+    examples = values(labelled_examples(docs, labels, "quality", 100).drop("text"))
+    assert examples == [*((n, 0, 3) for n in range(20)), (1001, 1, 1)]
+    short = values(labelled_examples(docs, labels, "quality", 100, most_bytes=3000), "text")
+    assert 2000 < sum(len(text.encode()) for text in short) <= 3000
     assert 1 <= labelled_examples(docs, labels, "quality", 5).count() <= 5

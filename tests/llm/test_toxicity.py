@@ -4,12 +4,14 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gavelpost.llm import toxicity
-from gavelpost.llm.block_max import BlockMaxIndex
+from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings
 from tests.llm.corpus import LABELS, LONG_TEXT, ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import frame, values
 
@@ -33,24 +35,46 @@ def fitted(spark):
     return model, toxicity.score_toxicity(docs, model).collect()
 
 
+def indexed(dense, block_size, first_light):
+    """An index of the rows of a matrix, and the same rows as queries."""
+    queries = Vectors(*np.nonzero(dense), dense[dense > 0])
+    firsts = range(0, len(dense), block_size)
+    postings = block_postings((dense > 0).sum(axis=1), *queries[1:], firsts)
+    return BlockMaxIndex(list(postings), first_light), queries
+
+
+def assert_best_of_all(dense, k, examples, found):
+    for scores, numbers, best in zip(dense @ dense.T, examples, found):
+        expected = [n for n in np.argsort(-scores, kind="stable")[:k] if scores[n] > 0]
+        assert list(numbers[best > 0]) == expected
+        assert list(best[best > 0]) == list(scores[expected])
+
+
 @pytest.mark.parametrize("k", [1, 7, 500])
-def test_block_max_search_equals_scoring_every_example(k):
+@pytest.mark.parametrize("terms", [40, 900])
+def test_block_max_search_equals_scoring_every_example(k, terms):
     draw = np.random.default_rng(0)
-    dense = draw.integers(1, 4, (300, 40)) / 4 * (draw.random((300, 40)) < 0.1)
-    index = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0], 40, block_size=8)
-    for query in dense:
-        scores = dense @ query
-        expected = [n for n in np.argsort(-scores, kind="stable")[:k] if scores[n] > 0]
-        examples, found = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert list(examples) == expected and list(found) == list(scores[expected])
+    dense = draw.integers(1, 4, (300, terms)) / 4 * (draw.random((300, terms)) < 0.1)
+    dense[16:24] = 0
+    index, queries = indexed(dense, block_size=8, first_light=10)
+    assert_best_of_all(dense, k, *index.nearest(queries, 300, k))
+
 
+def test_the_word_postings_of_blocks_that_cannot_matter_are_not_read(monkeypatch):
+    # Four languages of a hundred words each, and ten words that every text holds.
+    draw = np.random.default_rng(1)
+    own_words = np.kron(np.eye(4), np.ones((50, 100))) * (draw.random((200, 400)) < 0.5)
+    dense = np.hstack([own_words, np.full((200, 10), 0.5)])
+    (index, queries), readers = indexed(dense, block_size=25, first_light=0), []
+    for block in index.blocks:
 
-def test_blocks_that_cannot_matter_are_not_read(monkeypatch):
-    index = BlockMaxIndex(np.arange(1000), np.zeros(1000, int), np.arange(1, 1001.0), 1, 10)
-    read, blocks = index._read, []
-    monkeypatch.setattr(index, "_read", lambda some, *q: blocks.extend(some) or read(some, *q))
-    assert list(index.nearest(np.array([0]), np.ones(1), 3)[0]) == [999, 998, 997]
-    assert len(blocks) == 2
+        def counted(sizes, *entries, read=block.scores):
+            readers.append(len(sizes))
+            return read(sizes, *entries)
+
+        monkeypatch.setattr(block, "scores", counted)
+    assert_best_of_all(dense, 3, *index.nearest(queries, 200, 3))
+    assert sum(readers) == 200 * len(index.blocks) / 4
 
 
 def test_held_out_texts_are_told_apart(fitted):
@@ -89,6 +113,15 @@ def test_evidence_has_the_highest_tf_idf_cosines(fitted):
         assert all(e.toxic == (e.doc_id % 6 == 0) for e in row.evidence)
 
 
+def test_toxic_and_ordinary_texts_each_skip_the_other_kind_of_example(fitted, monkeypatch):
+    model = replace(fitted[0])
+    telling, ordinary = model.index.blocks
+    for text, skipped in ((text_of(401), telling), (f"{prose(1)} {' '.join(INSULTS)}", ordinary)):
+        with monkeypatch.context() as patch:
+            patch.setattr(skipped, "scores", lambda *_: pytest.fail("the block was read"))
+            assert model.nearest(pa.array([text]), 9)[1].all()
+
+
 def test_texts_without_a_telling_term_are_judged_by_their_own_words(spark):
     # Text 1 holds no insult but is labelled toxic. The last two texts copy it and a clean one.
     docs = documents(spark, [*map(text_of, range(400)), text_of(1), text_of(2)])
@@ -101,6 +134,18 @@ def test_texts_without_a_telling_term_are_judged_by_their_own_words(spark):
         assert (first.doc_id, first.cosine) == (original, pytest.approx(1)) and second.cosine < 0.95
 
 
+def test_texts_that_share_a_long_footer_all_stay_examples(spark):
+    def text(number):
+        return f"{prose(number, 25)} {INSULTS[number % 4] * (number % 5 == 0)} {prose(-1, 300)}"
+
+    docs = documents(spark, map(text, range(1200)))
+    labels = frame(spark, [(n, None, int(n % 5 == 0)) for n in range(1000)], LABELS)
+    model = toxicity.fit_toxicity(docs, labels)
+    assert sorted(model.example_ids.to_pylist()) == list(range(1000))
+    flagged = toxicity.score_toxicity(docs.where("doc_id >= 1000"), model).where("toxicity >= 0.5")
+    assert values(flagged, "doc_id") == list(range(1000, 1200, 5))
+
+
 def test_odd_rows_are_clean_and_wordless_ones_have_no_evidence(fitted):
     odd = fitted[1][601:]
     assert all(0 < row.toxicity < 0.1 for row in odd)
