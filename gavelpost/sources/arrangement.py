@@ -71,8 +71,10 @@ class Arrangement:
         return read_files(self.folder, files_holding([self.files[name]], ids), SPECS[name].ddl)
 
     @cached_property
-    def lots(self) -> ColocatedLots:
-        """The two bucketed tables."""
+    def lots(self) -> ColocatedLots | None:
+        """The two bucketed tables, unless there were no listings to put into buckets."""
+        if not self.buckets:
+            return None
         return ColocatedLots(self._read_buckets(*_LOTS), self._read_buckets(*_LISTINGS))
 
     def _read_buckets(self, name: str, schema: str) -> DataFrame:
@@ -116,7 +118,11 @@ def _bucket_lots(tables: Mapping[str, DataFrame], folder: Location, rows_per_fil
     tables["lot_item"].write.parquet(plain)
     lots = folder.spark.read.schema(SPECS["lot_item"].ddl).parquet(plain)
     listings, count = stage_and_count(tables["auction_lot_item"])
-    buckets = max(math.ceil(max(count, lots.count()) / rows_per_file), 1)
+    if not count:
+        # A bucketed write would leave no file to tell the table's columns.
+        listings.write.parquet((folder / _LISTINGS[0]).path)
+        return 0
+    buckets = math.ceil(max(count, lots.count()) / rows_per_file)
 
     # A struct compares equal to itself even if the status is null.
     grouped = listings.withColumn("_status", F.struct("lot_status_id"))
