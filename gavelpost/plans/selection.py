@@ -55,7 +55,9 @@ def waiting_listings(tables: Tables) -> DataFrame:
     """The unreceived listings of those lots, each with its ``lot_account_id``."""
     if together := tables.colocated_lots():
         listed = together.with_lot(eligibility.unreceived_listings(together.listings, tables.codes))
-        held = eligibility.in_active_account(eligibility.active_rows(listed), tables.accounts)
+        # Spark would move a semi join ahead of the bucketed one, and might shuffle the lots for it.
+        holders = eligibility.account_ids(eligibility.active_rows(tables.accounts))
+        held = eligibility.active_rows(listed).join(holders, "account_id")
         holder = F.col("account_id").alias("lot_account_id")
         return held.select(*SPECS["auction_lot_item"].columns, holder)
     listings = eligibility.unreceived_listings(tables.auction_lot_item, tables.codes)

@@ -12,7 +12,7 @@ from gavelpost.jobs.catch_up import registration_catch_up
 from gavelpost.jobs.cycle import run_cycle
 from gavelpost.jobs.dispatch import DISPATCH, deferred_reminder_dispatch
 from gavelpost.jobs.invoice_feed import stale_reminder_retraction
-from gavelpost.jobs.rendering import EMAIL, reminder_email_rendering
+from gavelpost.jobs.rendering import EMAIL, reminder_email_rendering, wording_placeholder_check
 from gavelpost.sources.schemas import SourceError
 from gavelpost.storage.runs import (
     DEFERRED,
@@ -262,3 +262,20 @@ def test_a_catch_up_reaches_each_missed_bidder_once(spark, store, out):
     assert store.read(OUTBOX).count() == 2 and store.read(STATE).isEmpty()
     with pytest.raises(RunConflictError, match="run_at"):
         registration_catch_up(spark, tables, replace(RUN, now=hours(1)), out)
+
+
+def test_faulty_placeholders_count_nested_ones_fallbacks_and_copies(spark, shared_mailbox):
+    wording = make_tables(
+        spark,
+        account_wording=[{"subject": "{{name}} {name} {balance}", "body": "{lots} {unclosed"}],
+        auction_wording=[{"body": "{ username} {deadline}"}, {"subject": "{balance}"}],
+    )
+    tables = shared_mailbox.replace(
+        account_wording=wording.account_wording, auction_wording=wording.auction_wording
+    )
+    assert values(wording_placeholder_check(spark, tables).drop("template_key")) == [
+        ("account", 1, "body", "{lots}", "other_kind", 1, 3),
+        ("account", 1, "subject", "{name}", "unknown", 2, 3),
+        ("auction", 1, "body", "{ username}", "unknown", 1, 3),
+        ("auction", 2, "subject", "{balance}", "other_kind", 1, 0),
+    ]
