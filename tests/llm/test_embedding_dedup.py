@@ -82,12 +82,12 @@ def test_the_audit_grows_until_it_meets_rare_links_or_admits_that_it_has_none(sp
     draw = np.random.default_rng(4)
     vectors = np.vstack([draw.standard_normal((300, 24)), cloud(draw, 2, 0.01)])
 
-    def audit(largest):
-        effort = Descent(audit_size=20, max_audit_size=largest, max_sweeps=0)
-        found = near_duplicate_vectors(embeddings(spark, vectors), effort=effort)
+    def audit(rows):
+        effort = Descent(audit_size=20, max_sweeps=0)
+        found = near_duplicate_vectors(embeddings(spark, rows), effort=effort)
         return set(values(found, *AUDIT))
 
-    assert audit(20) == {(None, 0)} and audit(1000) == {(1.0, 2)}
+    assert audit(vectors[:-1]) == {(None, 0)} and audit(vectors) == {(1.0, 2)}
 
 
 def test_crowds_that_never_met_are_linked(spark):
