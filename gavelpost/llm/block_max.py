@@ -19,11 +19,12 @@ import numpy as np
 
 from gavelpost.llm.batches import offsets_of, spread_ranges
 
-# Scores are compared to this many decimals, so that rounding errors do not decide ties.
-_DECIMALS = 12
-_SLACK = 10.0**-_DECIMALS
+# Weights and scores have single precision, and a bound must allow for their rounding.
+_SLACK = 1 + 1e-4
 # The longest postings of a block are multiplied as a matrix, for this many queries at once.
-_DENSE_TERMS, _QUERIES = 256, 64
+_DENSE_TERMS, _QUERIES = 512, 128
+# How many postings are unpacked at a time while a block is made ready.
+_POSTINGS = 1 << 18
 
 
 class Vectors(NamedTuple):
@@ -80,7 +81,7 @@ class BlockMaxIndex:
         is_best = np.arange(len(slots))[:, None] == bounds.argmax(axis=0)
         for turn in (is_best, ~is_best):
             for block, slot, bound, is_due in zip(self.blocks, slots, bounds, turn):
-                readers = np.flatnonzero(is_due & (bound > 0) & (bound >= scores[:, -1] - _SLACK))
+                readers = np.flatnonzero(is_due & (bound > 0) & (bound * _SLACK >= scores[:, -1]))
                 for some in map(np.array, batched(readers, _QUERIES)):
                     entries = spread_ranges(starts[some], lengths[some])
                     found = block.scores(lengths[some], slot[numbers[entries]], weights[entries])
@@ -113,20 +114,16 @@ class _Block:
         self._size, self._terms, self._starts, self._places, self._weights = postings
         self.maxima = np.append(np.maximum.reduceat(self._weights, self._starts[:-1]), 0.0)
         border = self._starts[self._terms.searchsorted(first_light)]
-        squares = (
-            np.bincount(self._places[part], self._weights[part].astype(float) ** 2, 1).max()
-            for part in (slice(border), slice(border, None))
-        )
-        self.norms = np.sqrt(list(squares))
+        self.norms = [self._norm(0, border), self._norm(border, len(self._places))]
 
         self._lengths = np.append(np.diff(self._starts), 0)
-        longest = np.argsort(-self._lengths[:-1], kind="stable")[:_DENSE_TERMS]
+        longest = np.argsort(self._lengths[:-1], kind="stable")[-_DENSE_TERMS:]
         self._lines = np.full(len(self._lengths), -1, np.int16)
         self._lines[longest] = np.arange(len(longest))
-        self._dense = np.zeros((len(longest), self._size))
-        moved = spread_ranges(self._starts[longest], self._lengths[longest])
-        lines = self._lines[longest].repeat(self._lengths[longest])
-        self._dense[lines, self._places[moved]] = self._weights[moved]
+        self._dense = np.zeros((len(longest), self._size), np.float32)
+        for line, slot in zip(self._dense, longest):
+            of_term = slice(self._starts[slot], self._starts[slot + 1])
+            line[self._places[of_term]] = self._weights[of_term]
         self._lengths[longest] = 0
 
     def slots(self, terms: np.ndarray) -> np.ndarray:
@@ -137,7 +134,7 @@ class _Block:
     def scores(self, sizes: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Each example's score for queries whose slots and weights come in runs of ``sizes``."""
         rows, lines = np.arange(len(sizes)).repeat(sizes), self._lines[slots]
-        queries = np.zeros((len(sizes), len(self._dense) + 1))
+        queries = np.zeros((len(sizes), len(self._dense) + 1), np.float32)
         queries[rows, lines] = weights
         scores = queries[:, :-1] @ self._dense
         listed = np.flatnonzero(self._lengths[slots])
@@ -146,6 +143,14 @@ class _Block:
             row += self._add_up(slots[entries], weights[entries])
         return scores
 
+    def _norm(self, start: int, end: int) -> float:
+        """The greatest length that an example has in a range of postings."""
+        squares = np.zeros(self._size)
+        for first in range(start, end, _POSTINGS):
+            part = slice(first, min(first + _POSTINGS, end))
+            squares += np.bincount(self._places[part], self._weights[part] ** 2, self._size)
+        return squares.max() ** 0.5
+
     def _add_up(self, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
         starts, ends = self._starts[slots], self._starts[slots + 1]
         runs = list(map(slice, starts.tolist(), ends.tolist()))
@@ -166,11 +171,12 @@ def _merge(
     (size, k), bars = scores.shape, scores[:, -1]
     if found.shape[1] > k and not bars.all():
         bars = np.maximum(bars, np.partition(found, -k, axis=1)[:, -k])
-    cells = np.flatnonzero(found > np.maximum(bars - _SLACK, 0)[:, None])
+    bars = np.maximum(bars, np.finfo(np.float32).tiny).astype(np.float32)
+    cells = np.flatnonzero(found >= bars[:, None])
     rows, places = np.divmod(cells, found.shape[1])
     rows = np.append(np.arange(size).repeat(k), rows)
     examples = np.append(examples, first + places)
-    scores = np.append(scores, found.reshape(-1)[cells].round(_DECIMALS))
+    scores = np.append(scores, found.reshape(-1)[cells])
     order = np.lexsort((examples, -scores, rows))
     best = order[offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)]
     return examples[best], scores[best]

@@ -41,4 +41,4 @@ def labelled_examples(
         # This window has at most ``most`` short rows.
         so_far = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
         kept = kept.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
-    return texts.join(F.broadcast(stage(kept.select("doc_id", "copies"))), "doc_id")
+    return stage(texts.join(F.broadcast(kept.select("doc_id", "copies")), "doc_id"))

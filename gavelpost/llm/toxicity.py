@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelpost.llm.batches import map_texts, offsets_of, text_slices
-from gavelpost.llm.block_max import BlockMaxIndex, Postings, Vectors, block_postings
+from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.frames import text_or_empty
 from gavelpost.llm.logistic import fit_ridge, sigmoid
@@ -51,17 +50,20 @@ class ToxicityModel:
     idf: np.ndarray
     words: Broadcast[pa.Array]
     word_idf: Broadcast[np.ndarray]
-    postings: Broadcast[list[Postings]]
+    shared: Broadcast[dict]
     example_ids: pa.Array
     labels: np.ndarray
     copies: np.ndarray
     neighbours: int
     calibration: tuple[float, float] = (0.0, 0.0)
 
-    @cached_property
+    @property
     def index(self) -> BlockMaxIndex:
-        """One index of terms and words, made ready once in each task."""
-        return BlockMaxIndex(self.postings.value, len(self.vocabulary))
+        """One index of terms and words. Each worker builds it once, beside its ``postings``."""
+        kept = self.shared.value
+        if "index" not in kept:
+            kept["index"] = BlockMaxIndex(kept["postings"], len(self.vocabulary))
+        return kept["index"]
 
     def nearest(self, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their cosines, a row for each text; cosine 0 is none."""
@@ -362,7 +364,7 @@ def _index_examples(
 
     columns = terms.value_lengths(), terms.flatten(), weights.flatten()
     postings = list(block_postings(*(column.to_numpy() for column in columns), firsts))
-    shared = examples.sparkSession.sparkContext.broadcast(postings)
+    shared = examples.sparkSession.sparkContext.broadcast({"postings": postings})
     return ToxicityModel(vocabulary, idf, words, word_idf, shared, *known, neighbours)
 
 

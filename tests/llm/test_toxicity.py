@@ -4,7 +4,6 @@ import math
 import random
 import re
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +113,7 @@ def test_evidence_has_the_highest_tf_idf_cosines(fitted):
 
 
 def test_toxic_and_ordinary_texts_each_skip_the_other_kind_of_example(fitted, monkeypatch):
-    model = replace(fitted[0])
+    model, _ = fitted
     telling, ordinary = model.index.blocks
     for text, skipped in ((text_of(401), telling), (f"{prose(1)} {' '.join(INSULTS)}", ordinary)):
         with monkeypatch.context() as patch:
