@@ -52,7 +52,8 @@ def land_snapshot(
 def open_source(spark: SparkSession, folder: str) -> Tables:
     """The newest complete snapshot in a folder or, if it has none, the tables in the folder."""
     folder = str(folder).rstrip("/")
-    return Tables(spark, folder, snapshots=Location(spark, folder)).latest()
+    series = Tables(spark, folder, snapshots=Location(spark, folder))
+    return series.reopened(series.newest_snapshot())
 
 
 def _profile(table: DataFrame, spec: TableSpec) -> DataFrame:

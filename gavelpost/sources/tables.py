@@ -22,7 +22,7 @@ class Tables:
 
     A table comes from ``frames`` if it is there. Otherwise it is read on first use, with its
     declared schema, from the file or folder ``<folder>/<table>.parquet``. If the folder is one of
-    a series of ``snapshots``, ``latest`` can move on to a newer one.
+    a series of ``snapshots``, ``reopened`` can move on to a newer one.
     """
 
     def __init__(
@@ -78,10 +78,14 @@ class Tables:
         swapped._given, swapped._validated = self._given | frames, self._validated - frames.keys()
         return swapped
 
-    def latest(self) -> Tables:
-        """The source as it is stored by now: its newest snapshot, with all files listed anew."""
+    def newest_snapshot(self) -> str | None:
+        """The folder of the newest snapshot, if the source is a series of them."""
         newest = self._snapshots and latest_version(self._snapshots)
-        folder = newest.path if newest else self._folder
+        return newest.path if newest else None
+
+    def reopened(self, snapshot: str | None = None) -> Tables:
+        """The source with all files listed anew, in another snapshot if one is named."""
+        folder = snapshot or self._folder
         return Tables(self.spark, folder, self._given, self.codes, self._snapshots)
 
     def matching(self, name: str, ids: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ def stream_first_lot_close(
     job = StreamJob(spark, source, out, feed, "first_lot_close", static, stateful=True)
     codes = job.tables.codes
     table = KeyedTable(job.folder / "table", CLOSE_SCHEMA, ["auction_id"])
-    auctions = open_auctions(selection.scheduled_auctions(job.tables), codes)
 
     def upsert(closes: DataFrame, batch_id: int) -> None:
+        auctions = open_auctions(selection.scheduled_auctions(job.tables_of(batch_id)), codes)
         remind_at = deadlines.remind_at("first_close").alias("remind_at")
         timed = deadlines.timed_auction_lots(auctions, closes, codes)
         table.upsert(batch_id, timed.select(*closes.columns, "account_id", remind_at))

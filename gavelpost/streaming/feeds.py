@@ -118,17 +118,18 @@ class StreamJob:
 
     def current(self) -> Edition:
         """The static tables as they are stored by now; ``tables`` are those of the start."""
-        tables, updated = self._source.latest(), {}
-        if self._feed.updates:
-            folder = Location(self._spark, self._feed.updates)
-            versions = {name: latest_version(folder / name) for name in self._static}
-            updated = {name: version.path for name, version in versions.items() if version}
-        if (stamps := self._stamps(tables, updated)) != self._edition.stamps:
-            frames = {name: self._spark.read.parquet(path) for name, path in updated.items()}
-            tables = tables.replace(**frames)
-            tables.validate(self._static)
-            self._edition = Edition(tables, stamps)
-        return self._edition
+        return self._open(**self._newest())
+
+    def tables_of(self, batch_id: int) -> Tables:
+        """The current tables or, for a batch that comes again, the versions that it first saw.
+
+        A batch with several outputs needs this: if it stops between two, both must still agree.
+        """
+        editions = Journal(self.folder / "editions")
+        # Faulty tables fail here, before the batch is tied to them for good.
+        self._open(**(newest := self._newest()))
+        editions.claim(batch_id, newest)
+        return self._open(**editions[batch_id]).tables
 
     def read(self, table: str) -> DataFrame:
         """A table's replayed and arriving rows, as one stream with the declared schema.
@@ -185,6 +186,24 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _newest(self) -> dict:
+        """Where the newest ``snapshot`` lies, and the newest version of each ``updated`` table."""
+        updated = {}
+        if self._feed.updates:
+            folder = Location(self._spark, self._feed.updates)
+            versions = {name: latest_version(folder / name) for name in self._static}
+            updated = {name: version.path for name, version in versions.items() if version}
+        return {"snapshot": self._source.newest_snapshot(), "updated": updated}
+
+    def _open(self, snapshot: str | None, updated: dict[str, str]) -> Edition:
+        tables = self._source.reopened(snapshot)
+        if (stamps := self._stamps(tables, updated)) != self._edition.stamps:
+            frames = {name: self._spark.read.parquet(path) for name, path in updated.items()}
+            tables = tables.replace(**frames)
+            tables.validate(self._static)
+            self._edition = Edition(tables, stamps)
+        return self._edition
+
     def _stamps(self, tables: Tables, updated: dict[str, str]) -> dict[str, str]:
         """A table that is given as a DataFrame counts as changed whenever the job starts."""
 

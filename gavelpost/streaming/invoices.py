@@ -38,6 +38,7 @@ def stream_invoice_balances(
     """Keep the balance of each invoice in the feed at that of its latest change.
 
     A deleted invoice keeps a row, so that an older change that arrives later cannot revive it.
+    A change is priced at the discount rate that is stored when it arrives.
     """
     static = ["auction_parameters"]
     job = StreamJob(spark, source, out, feed, "invoice_balances", static, stateful=True)
@@ -49,7 +50,7 @@ def stream_invoice_balances(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select("invoice_id", "latest.*")
-        priced = price_invoices(changes, job.tables.auction_parameters)
+        priced = price_invoices(changes, job.tables_of(batch_id).auction_parameters)
         rows = priced.select("invoice_id", *CHANGE_ORDER, *owner, "is_deleted", "balance")
         balances.upsert(batch_id, rows)
 
@@ -65,16 +66,18 @@ def stream_reminder_cooldown(
     An account's payment frequency must lie between two accepted changes of one of its bidders,
     going by when the changes were made. A late change can displace later ones, so each batch
     replays the bidders it touches, from their last acceptance before its earliest change.
+    Bidders, accounts and frequencies are those that are stored when the batch arrives.
     """
     static = "accounts", "auction_parameters", "users"
     job = StreamJob(spark, source, out, feed, "reminder_cooldown", static)
     time = "changed_on"
     seen = AppendTable(job.folder / "triggers", TRIGGER_SCHEMA, time)
     accepted = KeyedTable(job.folder / "table", TRIGGER_SCHEMA, [*_CUSTOMER, time], time)
-    frequencies = payment_frequencies(job.tables)
 
     def replay(changes: DataFrame, batch_id: int) -> None:
-        owing = selection.debts(job.tables.replace(invoice=changes.where(~is_delete())))
+        tables = job.tables_of(batch_id)
+        frequencies = payment_frequencies(tables)
+        owing = selection.debts(tables.replace(invoice=changes.where(~is_delete())))
         arrived = stage(owing.select(_TRIGGER).join(frequencies, "account_id"))
         seen.append(batch_id, arrived.select(_TRIGGER))
         affected = time_span(arrived, add_hours(time, -F.col("frequency")))

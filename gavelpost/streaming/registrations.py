@@ -15,7 +15,7 @@ from gavelpost.operators.sessions import sessions
 from gavelpost.plans import selection
 from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SPECS
-from gavelpost.sources.tables import Source
+from gavelpost.sources.tables import Source, Tables
 from gavelpost.storage.batches import AppendTable, KeyedTable
 from gavelpost.storage.scratch import stage
 from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals, time_span
@@ -56,9 +56,9 @@ def stream_registration_dedup(
     """Pass each pair of auction and user on once, however much later it is repeated."""
     job = StreamJob(spark, source, out, feed, "clean_registrations", ["auction"], stateful=True)
     clean = AppendTable(job.folder / "table", PAIR_SCHEMA)
-    owners = selection.auction_owners(job.tables)
 
     def append(pairs: DataFrame, batch_id: int) -> None:
+        owners = selection.auction_owners(job.tables_of(batch_id))
         clean.append(batch_id, lookup_join(pairs, owners, "auction_id", "left"))
 
     job.run(first_arrivals(job.read("auction_bidder"), _PAIR), append, mode="update")
@@ -77,13 +77,12 @@ def stream_hourly_registrations(
     hour, figures = ["account_id", "hour_start"], ("registrations", "eligible", "reachable")
     hours = KeyedTable(job.folder / "table", HOUR_SCHEMA, hour, "hour_start")
     set_aside = AppendTable(job.folder / "set_aside", SET_ASIDE_SCHEMA)
-    owners = selection.auction_owners(job.tables)
-    bidders = eligible_bidders(job.tables.users, job.tables.codes).select(
-        F.col("id").alias("user_id"), has_email().alias("has_email")
-    )
     reason = F.when(F.isnull("registered_on"), "no_time").when(F.isnull("account_id"), "no_auction")
 
-    def add_to_hours(placed: DataFrame, batch_id: int) -> None:
+    def add_to_hours(placed: DataFrame, tables: Tables, batch_id: int) -> None:
+        bidders = eligible_bidders(tables.users, tables.codes).select(
+            F.col("id").alias("user_id"), has_email().alias("has_email")
+        )
         counts = stage(
             lookup_join(placed, bidders, "user_id", "left")
             .groupBy("account_id", hour_start("registered_on").alias("hour_start"))
@@ -99,8 +98,10 @@ def stream_hourly_registrations(
         hours.upsert(batch_id, counts.unionByName(so_far).groupBy(hour).agg(*sums))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = job.tables_of(batch_id)
+        owners = selection.auction_owners(tables)
         rows = lookup_join(batch, owners, "auction_id", "left").withColumn("reason", reason)
-        count = partial(add_to_hours, rows.where(F.isnull("reason")), batch_id)
+        count = partial(add_to_hours, rows.where(F.isnull("reason")), tables, batch_id)
         keep_apart = partial(set_aside.append, batch_id, rows.where(F.isnotnull("reason")))
         side_by_side(spark, [count, keep_apart])
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gavelpost.storage.batches import KeyedTable
 from gavelpost.storage.files import Location
 from gavelpost.storage.runs import OUTBOX, Attempt, RunStore
 from gavelpost.storage.versions import new_version
@@ -15,7 +16,9 @@ from gavelpost.streaming.decisions import (
     stream_registration_decisions,
     streamed_reminders,
 )
-from tests.support import RUN, files_below, make_tables, running, values, write_tables
+from gavelpost.streaming.invoices import stream_reminder_cooldown
+from gavelpost.streaming.registrations import stream_hourly_registrations
+from tests.support import RUN, files_below, hours, make_tables, running, values, write_tables
 
 
 def outcomes(spark, out):
@@ -97,3 +100,33 @@ def test_a_running_stream_moves_on_to_a_newer_snapshot(spark, deliver, tmp_path,
         deliver("invoice_item", {"lot_item_id": 2}, {"invoice_id": 2, "lot_item_id": 2})
         wait_until(lambda: len(outcomes(spark, out)) > 1)
     assert outcomes(spark, out) == [(1, 1, False, "queued"), (2, 1, False, "queued")]
+
+
+def test_a_running_cooldown_follows_new_bidders_and_frequencies(spark, deliver, update, out):
+    def batches():
+        return len(list(Path(out).glob("*/checkpoint/commits/[0-9]*")))
+
+    tables, feed = make_tables(spark), deliver("invoice_change", {})
+    live = replace(feed, every="1 second")
+    with running(spark, stream_reminder_cooldown, tables, out, live) as wait_until:
+        wait_until(batches)
+        update("users", {}, {})
+        update("auction_parameters", {"payment_frequency_hours": 2})
+        soon_after = {"change_id": 2, "changed_on": hours(3)}
+        deliver("invoice_change", soon_after, {"change_id": 3, "bidder_id": 2})
+        wait_until(lambda: batches() > 1)
+    assert values(stream_reminder_cooldown(spark, tables, out, feed), "change_id") == [1, 2, 3]
+
+
+def test_a_batch_that_comes_again_sees_the_same_tables(spark, deliver, update, out, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("simulated crash")
+
+    tables, feed = make_tables(spark), deliver("auction_bidder", {})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", crash)
+        stream_hourly_registrations(spark, tables, out, feed)
+    # The first row is set aside by now, and must not be counted as well.
+    update("auction", {})
+    counted = stream_hourly_registrations(spark, tables, out, deliver("auction_bidder", {}, {}))
+    assert values(counted, "registrations") == [2]
