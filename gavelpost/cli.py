@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
 
     history = command("history", _history, "show what some bidders were sent, and what not")
     history.add_argument("user_ids", nargs="+", type=int, metavar="USER_ID")
-    history.add_argument("--update", action="store_true", help="first add the newest cycles")
+    history.add_argument("--update", action="store_true", help="first add the newest decisions")
 
     database = command("import-database", _import_database, "land a snapshot of the database")
     database.add_argument("connection", type=Path, help="JSON file with 'url' and JDBC options")

@@ -18,8 +18,10 @@ from gavelpost.storage.files import Location
 from gavelpost.storage.history import History
 from gavelpost.storage.runs import RunStore
 from gavelpost.storage.scratch import stage
+from gavelpost.streaming.decisions import run_reminder_streams
+from gavelpost.streaming.feeds import Feed
 
-__all__ = ["bidder_reminder_history"]
+__all__ = ["bidder_reminder_history", "streamed_reminder_history"]
 
 _ENTRY = ("user_id", "run_at", "kind", "subject_id")
 
@@ -47,13 +49,31 @@ def bidder_reminder_history(
     return bidder_timelines(spark, store.root.path, user_ids)
 
 
+def streamed_reminder_history(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    feed: Feed = Feed(),
+    user_ids: Sequence[int] | DataFrame | None = None,
+) -> DataFrame:
+    """Work off the reminder streams, add their decisions to the history and return the timelines.
+
+    Cycles in ``out`` are added too, so a bidder's timeline shows all that they were sent in either
+    way. Calling this again adds only what has arrived since, at the clock of that call.
+    """
+    folder = run_reminder_streams(spark, source, run, out, feed)
+    update_history(spark, folder)
+    return bidder_timelines(spark, folder, user_ids)
+
+
 def open_history(spark: SparkSession, out: str) -> History:
     """The history beside the runs in a folder."""
     return History(Location(spark, out) / "reminder_history")
 
 
 def update_history(spark: SparkSession, out: str) -> None:
-    """Add the cycles that were committed in a folder since its history was last updated."""
+    """Add the decisions that were committed in a folder since its history was last updated."""
     open_history(spark, out).add_audit(RunStore(spark, out))
 
 

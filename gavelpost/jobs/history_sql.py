@@ -3,6 +3,7 @@
 from gavelpost.jobs.reminders_sql import DAILY_RUNS
 from gavelpost.plans.reminders_sql import decisions_at, registration_decisions
 from gavelpost.plans.selection_sql import DUE_IN_PAST_RUNS, NOW
+from gavelpost.streaming import decisions_sql
 
 
 def _decisions_of_day(number: int) -> str:
@@ -28,3 +29,18 @@ SELECT *,
     ) AS previous_queued_at
 FROM (SELECT *, count(*) AS decisions FROM decided GROUP BY ALL)
 """
+
+STREAMED_REMINDER_HISTORY_SQL = f"""
+WITH decided AS (
+    SELECT user_id, {NOW} AS run_at, 'payment' AS kind, invoice_id AS subject_id, account_id,
+        outcome
+    FROM ({decisions_sql.STREAM_PAYMENT_DECISIONS_SQL})
+    UNION ALL SELECT user_id, {NOW}, 'pickup', invoice_id, account_id, outcome
+    FROM ({decisions_sql.STREAM_PICKUP_DECISIONS_SQL})
+    UNION ALL SELECT user_id, {NOW}, 'registration', auction_id, account_id, outcome
+    FROM ({decisions_sql.STREAM_REGISTRATION_DECISIONS_SQL})
+)
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY kind, subject_id) AS entry_no,
+    NULL::TIMESTAMP AS previous_queued_at
+FROM (SELECT *, count(*) AS decisions FROM decided GROUP BY ALL)
+"""

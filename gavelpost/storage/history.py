@@ -20,7 +20,7 @@ from gavelpost.operators.joins import union_all
 from gavelpost.storage.files import Location, read_folders
 from gavelpost.storage.journal import Journal
 from gavelpost.storage.ranges import ROWS_PER_FILE, KeyFile, files_holding, read_files, write_sorted
-from gavelpost.storage.runs import AUDIT, COUNTERS, RunStore
+from gavelpost.storage.runs import AUDIT, COUNTERS, STEP_CLOCKS, RunStore
 from gavelpost.storage.scratch import stage_and_count, staging_scope
 
 _RUN = ["run_at", "kind", "run_id"]
@@ -51,16 +51,19 @@ class History:
         self._extend(*self._newest(), decisions)
 
     def add_audit(self, store: RunStore) -> None:
-        """Add the cycles that a store has committed since the last call; their logs stay.
+        """Add what a store's cycles and streams have committed since the last call. Logs stay.
 
-        A history follows one store. Streamed decisions belong to no cycle and are not added.
+        A history follows one store. Each step of a stream counts as a run, at that step's clock.
         """
         number, version = self._newest()
         logs, positions = [], {}
         for kind in KINDS:
             start = version["positions"][kind]
             decided, positions[kind] = store.read_since(AUDIT, kind, start)
-            clocks = store.read_since(COUNTERS, kind, start)[0].select("run_id", "run_at")
+            clocks = union_all(
+                store.read_since(table, kind, start)[0].select("run_id", "run_at")
+                for table in (COUNTERS, STEP_CLOCKS)
+            )
             logs.append(decided.join(clocks, "run_id"))
         if positions != version["positions"]:
             about = F.coalesce("invoice_id", "auction_id")

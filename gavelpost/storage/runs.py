@@ -102,6 +102,7 @@ AUDIT = RunTable(
 STREAM_AUDIT = replace(
     AUDIT, schema=f"{AUDIT.schema}, waited boolean, users_from string, due_at timestamp_ntz"
 )
+STEP_CLOCKS = RunTable("step_clocks", "run_id string, run_at timestamp_ntz", "json")
 STATE = RunTable(
     "state",
     """

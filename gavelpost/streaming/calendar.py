@@ -150,7 +150,7 @@ class _Window:
         notes = {"ticks": ticks, "tick": tick, "calendar": stamp}
         if batch is None and not taken:
             if tick > reached:
-                self._progress.commit(None, self._run, None, {}, **notes)
+                self._progress.commit(None, self._run, now, None, {}, **notes)
             return tick > reached
 
         tables, held = edition.tables, self._held.open(taken)
@@ -165,7 +165,7 @@ class _Window:
         untouched = {day: days[day] for day in days.keys() - taken.keys()}
         asleep = planned.where(~is_awake).select(held.columns)
         hold = partial(self._held.add, untouched, rows=asleep)
-        self._progress.commit(batch_id, self._run, decisions, {"held": hold}, **notes)
+        self._progress.commit(batch_id, self._run, now, decisions, {"held": hold}, **notes)
         return True
 
 

@@ -2,32 +2,43 @@
 
 Each batch is decided by the users, templates and other tables that are stored at that moment. A
 candidate whose bidder is not among them is parked, and looked at again whenever the users change,
-with or without new rows. There is no frequency gate, and no cursor moves.
+with or without new rows. Rows that come before their account, auction, invoice, payment or lot are
+held in the same way. There is no frequency gate, and no cursor moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import closing
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
+from gavelpost.functions.times import time_of_day
 from gavelpost.operators import eligibility, fulfilment, ledger
 from gavelpost.operators.decisions import auction_candidates, invoice_candidates
 from gavelpost.operators.joins import lookup_join, union_all
 from gavelpost.plans import selection
 from gavelpost.plans.reminders import INPUTS, decide
+from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Source, Tables
 from gavelpost.storage.batches import Segments
 from gavelpost.storage.runs import RunStore
 from gavelpost.storage.scratch import StagedCache, stage
+from gavelpost.streaming.early_rows import EarlyRows
 from gavelpost.streaming.feeds import Edition, Feed, StreamJob
 from gavelpost.streaming.progress import Progress
 
-__all__ = ["stream_payment_decisions", "stream_pickup_decisions", "stream_registration_decisions"]
+__all__ = [
+    "stream_payment_decisions",
+    "stream_pickup_decisions",
+    "stream_registration_decisions",
+    "stream_early_arrivals",
+]
 
 STREAM_RUN_PREFIX = "stream-batch-"
 AWAITING_USER = "awaiting_user"
@@ -111,6 +122,45 @@ def stream_registration_decisions(
     return decided.select("auction_id", "user_id", "account_id", "registered_on", "outcome")
 
 
+def stream_early_arrivals(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    out: str | None = None,
+    feed: Feed = Feed(),
+) -> DataFrame:
+    """Run the three reminder streams, and list the rows that they hold because they came early."""
+    return early_arrivals(spark, run_reminder_streams(spark, source, run, out, feed))
+
+
+def run_reminder_streams(
+    spark: SparkSession, source: Source, run: Run, out: str | None, feed: Feed
+) -> str:
+    """Run the three streams side by side into one folder, and return that."""
+    folder, named = RunStore.for_run(spark, out, run).root.path, replace(run)
+    streams = stream_payment_decisions, stream_pickup_decisions, stream_registration_decisions
+    side_by_side(spark, [partial(job, spark, source, named, folder, feed) for job in streams])
+    return folder
+
+
+def early_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that the streams in a folder hold, and the ``reason`` why each cannot be decided.
+
+    ``subject_id`` is the invoice or auction. A line has its ``invoice_item_id`` and
+    ``lot_item_id``, and an invoice or registration its ``user_id``.
+    """
+    store = RunStore(spark, out)
+    columns = {
+        PAYMENT: ("id AS subject_id", "bidder_id AS user_id"),
+        PICKUP: ("invoice_id AS subject_id", "id AS invoice_item_id", "lot_item_id"),
+        REGISTRATION: ("auction_id AS subject_id", "user_id"),
+    }
+    return union_all(
+        _Stream(store, kind).early().selectExpr(f"'{kind}' AS kind", "reason", *columns[kind])
+        for kind in KINDS
+    )
+
+
 def streamed_reminders(spark: SparkSession, out: str) -> DataFrame:
     """What the three streams in a folder have decided, and what is still 'awaiting_user'.
 
@@ -144,12 +194,13 @@ def _decide_stream(
     stream = _Stream(store, kind)
     job = StreamJob(spark, source, store.root.path, feed, stream.name, set(INPUTS[kind]) - unused)
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        if not stream.progress.has_taken(batch_id):
-            edition = job.current()
-            stream.step(edition, run, candidates(batch, edition), batch_id)
+    def step(batch: DataFrame | None = None, batch_id: int | None = None) -> bool:
+        if batch is not None and stream.progress.has_taken(batch_id):
+            return False
+        now = time_of_day() if feed.every else run.now
+        return stream.step(job.current(), run, now, candidates, batch, batch_id)
 
-    job.run(job.read(streamed), take, idle=lambda: stream.step(job.current(), run))
+    job.run(job.read(streamed), step, idle=step)
     return stream.progress.decisions()
 
 
@@ -166,7 +217,7 @@ def _meet_bidders(rows: DataFrame, tables: Tables, kind: str) -> DataFrame:
 
 
 class _Stream:
-    """What the stream of one kind has stored: its steps, parked rows and past invoices."""
+    """What the stream of one kind has stored: its steps, waiting rows and past invoices."""
 
     def __init__(self, store: RunStore, kind: str) -> None:
         self.name = f"{kind}_stream"
@@ -174,20 +225,32 @@ class _Stream:
         self._kind = kind
         self._parked = Segments(store.root / self.name / "parked", _PARKED)
         self._seen = Segments(store.root / self.name / "seen", "invoice_id bigint")
+        self._early = EarlyRows(store.root / self.name / "early", STREAMED[kind])
+
+    def early(self) -> DataFrame:
+        """The rows that are no candidates yet."""
+        return self._early.read(self.progress.state)
 
     def parked(self) -> DataFrame:
         """The candidates that wait for their bidder."""
         return self._parked.open(self.progress.state.get("parked", {}))
 
     def step(
-        self, edition: Edition, run: Run, new: DataFrame | None = None, batch_id: int | None = None
+        self,
+        edition: Edition,
+        run: Run,
+        now: datetime,
+        candidates: Callable[[DataFrame, Edition], DataFrame],
+        batch: DataFrame | None,
+        batch_id: int | None,
     ) -> bool:
-        """Decide or park new candidates, and the parked ones if the users have changed since.
+        """Decide or hold a batch's rows, and the waiting ones whose tables have changed since.
 
         Tells whether there was anything to do.
         """
         tables, users, state = edition.tables, edition.stamp("users"), self.progress.state
-        staying, blank, parts, held = state.get("parked", {}), self._parked.open({}), [], {}
+        staying, blank, parts = state.get("parked", {}), self._parked.open({}), []
+        arrived, held, notes = self._early.intake(state, edition, batch)
 
         def staged(met: DataFrame, waited: bool) -> DataFrame:
             rows = union_all([blank, met]).select(*blank.columns, "username", "email", "known")
@@ -196,8 +259,8 @@ class _Stream:
         if staying and users != state["users"]:
             parts.append(staged(_meet_bidders(self.parked(), tables, self._kind), waited=True))
             staying = {}
-        if new is not None:
-            new = staged(new, waited=False)
+        if arrived is not None:
+            new = staged(candidates(arrived, edition), waited=False)
             if self._kind == PICKUP:
                 new = self._unseen(new)
                 ids = new.select("invoice_id")
@@ -210,7 +273,7 @@ class _Stream:
         unknown = rows.where(~F.col("known")).select(blank.columns)
         held["parked"] = partial(self._parked.add, staying, rows=unknown)
         decisions = decide(rows.where("known"), tables, self._kind, run, ["waited", "users_from"])
-        self.progress.commit(batch_id, run, decisions, held, users=users)
+        self.progress.commit(batch_id, run, now, decisions, held, users=users, **notes)
         return True
 
     def _unseen(self, candidates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ wherever the stream stops and however the other tables have changed when it star
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from gavelpost.domain import Run
 from gavelpost.jobs.cycle import write_audit, write_outbox
 from gavelpost.session import side_by_side
 from gavelpost.storage.batches import Manifest
-from gavelpost.storage.runs import STREAM_AUDIT, RunStore, RunTable
+from gavelpost.storage.runs import STEP_CLOCKS, STREAM_AUDIT, RunStore, RunTable
 
 
 class Progress:
@@ -37,6 +38,7 @@ class Progress:
         self,
         batch_id: int | None,
         run: Run,
+        now: datetime,
         decisions: DataFrame | None,
         held: Mapping[str, Callable[[int], Manifest]],
         **notes: object,
@@ -46,6 +48,7 @@ class Progress:
         Args:
             batch_id: The batch that the step took, if any.
             run: The labels for the audit log.
+            now: The time under which the history files the decisions.
             decisions: What goes to the audit log and, if queued, to the outbox.
             held: For entries of the state, what writes their rows, given the step's number.
             notes: Other entries of the state. Those not named stay as they are.
@@ -55,6 +58,7 @@ class Progress:
         attempt = self._store.begin(self._kind, f"{self._prefix}{name}")
         writes = [partial(write, number) for write in held.values()]
         if decisions is not None:
+            attempt.write_record(STEP_CLOCKS, {"run_id": attempt.run_id, "run_at": now.isoformat()})
             writes.append(partial(write_audit, attempt, decisions, run))
             writes.append(partial(write_outbox, attempt, decisions))
         manifests = dict(zip(held, side_by_side(self._store.spark, writes)))

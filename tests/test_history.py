@@ -1,5 +1,6 @@
 """The history takes each run once, in any order, and finds a bidder in a few files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from gavelpost.cli import main
 from gavelpost.functions.times import add_hours, moment
-from gavelpost.jobs.history import bidder_timelines, open_history
+from gavelpost.jobs.history import bidder_timelines, open_history, update_history
 from gavelpost.jobs.reminders import payment_reminders
 from gavelpost.storage.files import Location
 from gavelpost.storage.history import History
 from gavelpost.storage.journal import Journal
+from gavelpost.streaming.calendar import Clock, stream_moving_window_reminders
+from gavelpost.streaming.decisions import stream_payment_decisions
 from tests.support import NOW, RUN, files_below, frame, hours, make_tables, values
 
 DECISIONS = """
@@ -83,3 +86,20 @@ def test_the_command_line_adds_new_cycles_and_leaves_their_logs(spark, out, tmp_
         timeline = spark.read.parquet(saved)
         assert values(timeline, "run_at", "subject_id", "decisions") == [(NOW, 1, 1), (NOW, 2, 1)]
     assert files_below(Path(out, "audit")) == logs
+
+
+def test_cycles_and_streams_share_one_timeline(spark, deliver, out):
+    tables = make_tables(spark, invoice=[{}], auction=[{"start_date_gmt": hours(29)}])
+    payment_reminders(spark, tables, RUN, out)
+    feed = deliver("invoice", {"id": 2})
+    stream_payment_decisions(spark, tables, replace(RUN, now=hours(2)), out, feed)
+    update_history(spark, out)
+    deliver("auction_bidder", {}, {})
+    stream_moving_window_reminders(spark, tables, RUN, out, feed, Clock(NOW, hours(5)))
+    for _ in range(2):
+        update_history(spark, out)
+    assert values(bidder_timelines(spark, out, [1]).drop("user_id", "account_id", "outcome")) == [
+        (NOW, "payment", 1, 1, 1, None),
+        (hours(2), "payment", 2, 1, 2, NOW),
+        (hours(5), "registration", 1, 2, 3, hours(2)),
+    ]
