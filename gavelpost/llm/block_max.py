@@ -6,23 +6,30 @@ and then only those whose bound reaches its k-th best score so far (Ding and Sue
 others, 2024). The queries that need a block read it together.
 
 Over the many light terms of a whole text the maxima add up to a loose bound. That part is therefore
-also bounded by the product of the vectors' lengths.
+also bounded by the product of the vectors' lengths, the query's over the block's own terms. Blocks
+are skipped most often if each has a vocabulary of its own, which ``vocabulary_groups`` brings about.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, pairwise
+from itertools import batched, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from gavelpost.llm.batches import offsets_of, spread_ranges
+from gavelpost.llm.batches import offsets_of, runs, spread_ranges
+from gavelpost.llm.components import star_edges
 
 # Weights and scores have single precision, and a bound must allow for their rounding.
 _SLACK = 1 + 1e-4
 # The longest postings of a block are multiplied as a matrix, for this many queries at once.
-_DENSE_TERMS, _QUERIES = 512, 128
+_DENSE_TERMS, _QUERIES = 512, 256
+# Adding up one posting costs as much as this many multiplications in the matrix.
+_POSTING_COST = 100
+# About how many postings are gathered at once, so that they stay in the processor's cache.
+_GATHERED = 1 << 15
 # How many postings are unpacked at a time while a block is made ready.
 _POSTINGS = 1 << 18
 
@@ -39,6 +46,33 @@ class Vectors(NamedTuple):
 Postings = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+def vocabulary_groups(
+    lengths: np.ndarray, terms: np.ndarray, centres: int = 16, steps: int = 6
+) -> np.ndarray:
+    """Number the examples alike that use the same frequent terms, as those of a language do.
+
+    Spherical k-means finds ``centres`` clusters, and those that are less than 60 degrees apart
+    become one. The ``terms`` come in runs of ``lengths``.
+    """
+    counts = np.bincount(terms)
+    frequent = np.argsort(counts, kind="stable")[-_DENSE_TERMS:]
+    lines = np.full(len(counts), -1, np.int16)
+    lines[frequent] = np.arange(len(frequent))
+    entries = np.flatnonzero((lines >= 0)[terms])
+    uses = np.zeros((len(lengths), len(frequent)), np.float32)
+    uses[np.cumsum(lengths).searchsorted(entries, "right"), lines[terms[entries]]] = 1
+
+    groups = np.arange(len(lengths))
+    for _ in range(steps):
+        sums = (groups == np.arange(centres)[:, None]).astype(np.float32) @ uses
+        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+        groups = (uses @ directions.T).argmax(axis=1)
+    merged = np.arange(centres)
+    leaves, roots = star_edges(*np.nonzero(directions @ directions.T > 0.5))
+    merged[leaves] = roots
+    return merged[groups]
+
+
 def block_postings(
     lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, firsts: Sequence[int]
 ) -> Iterator[Postings]:
@@ -62,6 +96,8 @@ class BlockMaxIndex:
         firsts = offsets_of([size for size, *_ in postings])
         self.blocks = [_Block(first, part, first_light) for first, part in zip(firsts, postings)]
         self._first_light = first_light
+        # Fresh memory is slow to map, so all scores are worked out in the same place.
+        self._room = np.empty(_QUERIES * np.diff(firsts).max(initial=0).astype(int), np.float32)
 
     def nearest(self, queries: Vectors, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each of ``size`` queries, the ``k`` best examples and their scores, ties by number.
@@ -84,7 +120,8 @@ class BlockMaxIndex:
                 readers = np.flatnonzero(is_due & (bound > 0) & (bound * _SLACK >= scores[:, -1]))
                 for some in map(np.array, batched(readers, _QUERIES)):
                     entries = spread_ranges(starts[some], lengths[some])
-                    found = block.scores(lengths[some], slot[numbers[entries]], weights[entries])
+                    asked = lengths[some], slot[numbers[entries]], weights[entries]
+                    found = block.scores(*asked, self._room)
                     best = _merge(examples[some], scores[some], found, block.first)
                     examples[some], scores[some] = best
         return examples, scores
@@ -98,11 +135,11 @@ class BlockMaxIndex:
         def by_part(values: np.ndarray) -> np.ndarray:
             return np.bincount(parts, queries.values * values, 2 * size).reshape(size, 2)
 
-        norms = np.sqrt(by_part(queries.values))
-        bounds = [
-            np.minimum(by_part(block.maxima[slot][numbers]), norms * block.norms).sum(axis=1)
-            for block, slot in zip(self.blocks, slots)
-        ]
+        bounds = []
+        for block, slot in zip(self.blocks, slots):
+            maxima = block.maxima[slot][numbers]
+            norms = np.sqrt(by_part(queries.values * (maxima > 0)))
+            bounds.append(np.minimum(by_part(maxima), norms * block.norms).sum(axis=1))
         return np.stack(bounds)
 
 
@@ -118,31 +155,61 @@ class _Block:
 
         self._lengths = np.append(np.diff(self._starts), 0)
         longest = np.argsort(self._lengths[:-1], kind="stable")[-_DENSE_TERMS:]
-        self._lines = np.full(len(self._lengths), -1, np.int16)
+        self._lines = np.full(len(self._lengths), len(longest), np.int16)
         self._lines[longest] = np.arange(len(longest))
         self._dense = np.zeros((len(longest), self._size), np.float32)
         for line, slot in zip(self._dense, longest):
             of_term = slice(self._starts[slot], self._starts[slot + 1])
             line[self._places[of_term]] = self._weights[of_term]
-        self._lengths[longest] = 0
+        self._runs = [_byte_runs(column, self._starts) for column in (self._places, self._weights)]
 
     def slots(self, terms: np.ndarray) -> np.ndarray:
         """The slot of each term; the empty one for those that no example here holds."""
         found = self._terms.searchsorted(terms)
         return np.where(np.append(self._terms, -1)[found] == terms, found, len(self._terms))
 
-    def scores(self, sizes: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each example's score for queries whose slots and weights come in runs of ``sizes``."""
-        rows, lines = np.arange(len(sizes)).repeat(sizes), self._lines[slots]
-        queries = np.zeros((len(sizes), len(self._dense) + 1), np.float32)
-        queries[rows, lines] = weights
-        scores = queries[:, :-1] @ self._dense
-        listed = np.flatnonzero(self._lengths[slots])
-        borders = rows[listed].searchsorted(np.arange(1, len(sizes)))
-        for row, entries in zip(scores, np.split(listed, borders)):
-            row += self._add_up(slots[entries], weights[entries])
+    def scores(
+        self, sizes: np.ndarray, slots: np.ndarray, weights: np.ndarray, room: np.ndarray
+    ) -> np.ndarray:
+        """Each example's score for queries whose slots and weights come in runs of ``sizes``.
+
+        The result lies in ``room``.
+        """
+        rows, weights = np.arange(len(sizes)).repeat(sizes), weights.astype(np.float32)
+        scores = room[: len(sizes) * self._size].reshape(len(sizes), self._size)
+        multiplied = self._multiply(rows, slots, weights, scores)
+        listed = np.flatnonzero((self._lengths[slots] > 0) & ~multiplied)
+        slots, weights = slots[listed], weights[listed]
+        borders = rows[listed].searchsorted(np.arange(len(sizes) + 1))
+        ends = offsets_of(self._lengths[slots])[borders]
+        # Added one by one to a large score, the many small products would lose their last digits.
+        sums = np.empty(self._size, np.float32)
+        for first, end in runs(ends[1:] // _GATHERED):
+            entries = slice(borders[first], borders[end])
+            examples, products = self._weighted(slots[entries], weights[entries])
+            parts = pairwise((ends[first : end + 1] - ends[first]).tolist())
+            for row, part in zip(scores[first:end], starmap(slice, parts)):
+                sums.fill(0)
+                np.add.at(sums, examples[part], products[part])
+                row += sums
         return scores
 
+    def _multiply(
+        self, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
+        """Fill in the scores of the terms that are cheaper as a matrix, and mark their entries."""
+        lines, spare = self._lines[slots], len(self._dense)
+        postings = np.bincount(lines, self._lengths[slots], spare + 1)[:spare]
+        chosen = np.flatnonzero(postings * _POSTING_COST > scores.size)
+        if 2 * len(chosen) > spare:
+            chosen = slice(spare)
+        queries = np.zeros((len(scores), spare + 1), np.float32)
+        queries[rows, lines] = weights
+        np.matmul(queries[:, chosen], self._dense[chosen], out=scores)
+        is_chosen = np.zeros(spare + 1, bool)
+        is_chosen[chosen] = True
+        return is_chosen[lines]
+
     def _norm(self, start: int, end: int) -> float:
         """The greatest length that an example has in a range of postings."""
         squares = np.zeros(self._size)
@@ -151,17 +218,21 @@ class _Block:
             squares += np.bincount(self._places[part], self._weights[part] ** 2, self._size)
         return squares.max() ** 0.5
 
-    def _add_up(self, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts, ends = self._starts[slots], self._starts[slots + 1]
-        runs = list(map(slice, starts.tolist(), ends.tolist()))
-        # Copying whole runs of bytes is cheaper than gathering the postings one by one.
-        places, held = (
-            np.frombuffer(b"".join(map(memoryview(column).__getitem__, runs)), column.dtype)
-            for column in (self._places, self._weights)
+    def _weighted(self, slots: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in the postings of some slots, and their weights times those given."""
+        products = weights.repeat(self._lengths[slots])
+        examples, held = (
+            np.frombuffer(by_term.take(slots).buffers()[2], column.dtype, len(products))
+            for by_term, column in zip(self._runs, (self._places, self._weights))
         )
-        products = weights.repeat(ends - starts)
         products *= held
-        return np.bincount(places, products, self._size)
+        return examples, products
+
+
+def _byte_runs(column: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each term's stretch of a column as one value, which Arrow copies whole when it is taken."""
+    buffers = None, pa.py_buffer(starts.astype(np.int64) * column.itemsize), pa.py_buffer(column)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, list(buffers))
 
 
 def _merge(
@@ -169,8 +240,11 @@ def _merge(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best, from those so far and the scores ``found`` in the block at ``first``."""
     (size, k), bars = scores.shape, scores[:, -1]
-    if found.shape[1] > k and not bars.all():
-        bars = np.maximum(bars, np.partition(found, -k, axis=1)[:, -k])
+    if found.shape[1] > k:
+        # The best scores of k different stretches are a floor for the k best of all.
+        stretches = np.arange(0, found.shape[1], max(1, found.shape[1] // (8 * k)))
+        peaks = np.maximum.reduceat(found, stretches, axis=1)
+        bars = np.maximum(bars, np.partition(peaks, -k, axis=1)[:, -k])
     bars = np.maximum(bars, np.finfo(np.float32).tiny).astype(np.float32)
     cells = np.flatnonzero(found >= bars[:, None])
     rows, places = np.divmod(cells, found.shape[1])

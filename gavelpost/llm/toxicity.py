@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelpost.llm.batches import map_texts, offsets_of, text_slices
-from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings
+from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings, vocabulary_groups
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.frames import text_or_empty
 from gavelpost.llm.logistic import fit_ridge, sigmoid
@@ -206,9 +207,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """
     chunks = pc.utf8_split_whitespace(texts)
     coded = pc.dictionary_encode(chunks.flatten())
-    # The pattern is slow, so it is applied to each distinct chunk between spaces only once.
-    spaced = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+", " ")
-    parts = pc.split_pattern(spaced, " ")
+    # The pattern is slow, so it sees each distinct chunk between spaces once, and no plain word.
+    lowered = pc.utf8_lower(coded.dictionary)
+    mixed = pc.invert(pc.ascii_is_alnum(lowered))
+    spaced = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pM\pN]+", " ")
+    parts = pc.split_pattern(pc.replace_with_mask(lowered, mixed, spaced), " ")
     distinct = parts.flatten()
     numbered = pa.ListArray.from_arrays(parts.offsets, np.arange(len(distinct))).take(coded.indices)
     words = numbered.flatten().to_numpy()
@@ -337,8 +340,8 @@ def _index_examples(
     """An uncalibrated model of the examples, by rising weight in the shared dimension.
 
     Those that their telling terms outweigh come first, in small blocks that ordinary texts skip.
-    No bound tells the others apart, so they form large blocks, which only telling texts skip.
-    Examples of equal weight follow a hash, so ties favour no label.
+    The others form a large block for each vocabulary, of which a text in another one reads few
+    postings or none. Examples of equal weight follow a hash, so ties favour no label.
     """
     result = pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())})
 
@@ -353,17 +356,27 @@ def _index_examples(
     ordinary = F.when(F.get("terms", 0) == 0, F.get("weights", 0)).otherwise(0)
     keys = ordinary.alias("ordinary"), F.xxhash64("doc_id").alias("draw")
     table = examples.select("doc_id", "label", "copies", vectors).select("*", *keys).toArrow()
-    table = table.sort_by([("ordinary", "ascending"), ("draw", "ascending")])
+    table = table.sort_by([("ordinary", "ascending"), ("draw", "ascending")]).combine_chunks()
+    pa.default_memory_pool().release_unused()
     # Below this weight, an example is further from a text without telling terms than any like it.
     telling = int(table["ordinary"].to_numpy().searchsorted((1 - _OWN_SHARE) ** 1.5))
-    firsts = [*range(0, telling, _SMALL_BLOCK), *range(telling, len(table), _LARGE_BLOCK)]
-    terms, weights = (table[name].combine_chunks() for name in result.names)
-    known = table["doc_id"].combine_chunks(), table["label"].to_numpy(), table["copies"].to_numpy()
+
+    def columns(rows: pa.Table) -> list[np.ndarray]:
+        entries = (pc.list_flatten(rows[name]) for name in result.names)
+        return [column.to_numpy() for column in (pc.list_value_length(rows["terms"]), *entries)]
+
+    groups = vocabulary_groups(*columns(table[telling:])[:2])
+    # Every block costs each text a visit, so the groups too small for one share it.
+    groups[np.bincount(groups)[groups] < _SMALL_BLOCK] = -1
+    blocks = list(batched(range(telling), _SMALL_BLOCK))
+    for group in np.unique(groups):
+        blocks += batched(telling + np.flatnonzero(groups == group), _LARGE_BLOCK)
+    postings = [next(block_postings(*columns(table.take(list(rows))), [0])) for rows in blocks]
+    facts = table.select(["doc_id", "label", "copies"]).take(np.fromiter(chain(*blocks), int))
+    known = facts["doc_id"].combine_chunks(), facts["label"].to_numpy(), facts["copies"].to_numpy()
     del table
     pa.default_memory_pool().release_unused()
 
-    columns = terms.value_lengths(), terms.flatten(), weights.flatten()
-    postings = list(block_postings(*(column.to_numpy() for column in columns), firsts))
     shared = examples.sparkSession.sparkContext.broadcast({"postings": postings})
     return ToxicityModel(vocabulary, idf, words, word_idf, shared, *known, neighbours)
 

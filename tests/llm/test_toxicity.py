@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gavelpost.llm import toxicity
-from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings
+from gavelpost.llm.block_max import BlockMaxIndex, Vectors, block_postings, vocabulary_groups
 from tests.llm.corpus import LABELS, LONG_TEXT, ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import frame, values
 
@@ -76,6 +76,14 @@ def test_the_word_postings_of_blocks_that_cannot_matter_are_not_read(monkeypatch
     assert sum(readers) == 200 * len(index.blocks) / 4
 
 
+def test_examples_of_one_language_share_a_group():
+    draw = np.random.default_rng(2)
+    languages = draw.choice(3, 400, p=[0.6, 0.25, 0.15])
+    uses = (languages[:, None] == np.arange(300) // 100) & (draw.random((400, 300)) < 0.4)
+    groups = vocabulary_groups(uses.sum(axis=1), np.nonzero(uses)[1])
+    assert len(set(groups)) == len(set(zip(groups, languages))) == 3
+
+
 def test_held_out_texts_are_told_apart(fitted):
     _, rows = fitted
     assert [row.toxicity >= 0.5 for row in rows[400:601]] == [n % 6 == 0 for n in range(400, 601)]
