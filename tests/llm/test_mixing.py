@@ -1,5 +1,6 @@
 """Budgets follow the weights as far as supplies allow, and leaves spend them on seeded prefixes."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate
@@ -34,6 +35,41 @@ def test_shortages_go_to_siblings_before_ancestors(spark, held, changes, budgets
     assert {row.path[2]: row.budget for row in funded.collect()} == dict(zip("abc", budgets))
 
 
+def plain_budgets(held, recipe, node, purse):
+    """Hand out a purse by weight, and what the children cannot take again among the others."""
+
+    def children(path):
+        return {leaf[: len(path) + 1] for leaf in held if leaf[: len(path)] == path}
+
+    def supply(path):
+        return held[path] * recipe.max_epochs if path in held else sum(map(supply, children(path)))
+
+    if node in held:
+        return {node: purse}
+    shares = dict.fromkeys(children(node), 0)
+    for _ in shares:
+        takers = {child: recipe.weights[child] for child in shares if shares[child] < supply(child)}
+        left = purse - sum(shares.values())
+        for child, weight in takers.items():
+            shares[child] = min(supply(child), shares[child] + left * weight / sum(takers.values()))
+    below = (plain_budgets(held, recipe, child, share) for child, share in shares.items())
+    return {leaf: budget for budgets in below for leaf, budget in budgets.items()}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_budgets_of_a_random_tree_equal_repeated_redistribution(spark, seed):
+    draw = random.Random(seed)
+    paths = [(draw.choice("xyz"), draw.choice(["en", "de", "fr"]), str(n)) for n in range(30)]
+    held = {path: int(10 ** draw.uniform(2, 5)) for path in paths}
+    weights = {path[:depth]: draw.uniform(0.2, 5) for path in paths for depth in (1, 2, 3)}
+    recipe = Recipe(weights=weights, tokens=sum(held.values()))
+    leaves = frame(spark, held.items(), "path array<string>, tokens bigint")
+    budgets = {tuple(row.path): row.budget for row in leaf_budgets(leaves, recipe).collect()}
+    assert sum(budgets.values()) == recipe.tokens
+    # Each of the three levels rounds to whole tokens.
+    assert budgets == pytest.approx(plain_budgets(held, recipe, (), recipe.tokens), abs=3)
+
+
 def test_each_leaf_takes_whole_epochs_and_the_shortest_prefix(spread_spark):
     sources = ["a"] * 200 + ["b"] * 60 + ["c"] * 25
     rows = [(n, prose(n, 5 + n % 11), "en", source, 0) for n, source in enumerate(sources)]
