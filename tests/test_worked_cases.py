@@ -34,7 +34,63 @@ def resting(kind, account_id):
     return {"kind": kind, "account_id": account_id, "last_run": hours(-1)}
 
 
+# A debt, a lot to collect whose template is off, and a registration that was sent twice.
+ONE_OF_EACH = {
+    "accounts": [disabled("pickup")],
+    "invoice": [{}, PAID],
+    "invoice_item": [{"invoice_id": 2}],
+    "lot_item": [{}],
+    "auction": [{}],
+    "auction_lot_item": [{}],
+    "auction_bidder": [{}, {}],
+}
+
 CASES = {
+    "auction_anchors": (
+        {
+            "auction": [
+                *each("auction_type", "hybrid", "timed", "Live", "timed"),
+                {"auction_type": "timed", "has_cache": False},
+                {"auction_status_id": None},
+                {"start_date_gmt": None},
+            ],
+            "auction_lot_item": [
+                *each("end_date_gmt", hours(40), hours(30), None, auction_id=2),
+                {"auction_id": 2, "end_date_gmt": hours(1), "lot_status_id": 3},
+                {"auction_id": 5, "end_date_gmt": hours(1)},
+            ],
+        },
+        "auction_id is_open anchor remind_at",
+        [
+            (1, True, hours(12), hours(-12)),
+            (2, True, hours(30), hours(6)),
+            (6, False, hours(12), hours(-12)),
+        ],
+    ),
+    "tenant_invoice_reminders": (
+        {
+            "accounts": [{}] * 4,
+            "auction_parameters": each("payment_frequency_hours", 0, 24, 24),
+            "reminder_state": [resting("payment", 2), resting("pickup", 3)],
+            "invoice": each("account_id", 1, 2, 3, 4),
+        },
+        "kind account_id outcome",
+        [("payment", 3, "queued")],
+    ),
+    "reminder_audit_log": (
+        ONE_OF_EACH,
+        "label invoice_id auction_id outcome",
+        [
+            ("Collection", 2, None, "template_disabled"),
+            ("payment", 1, None, "queued"),
+            *[("registration", None, 1, "queued")] * 2,
+        ],
+    ),
+    "reminder_cycle_restart": (
+        ONE_OF_EACH,
+        "kind outbox_messages audit_rows last_run",
+        [("payment", 1, 1, hours(0)), ("pickup", 0, 1, hours(0)), ("registration", 2, 2, hours(0))],
+    ),
     "receivables_aging": (
         {"invoice": each("invoice_date", *map(days, (1, -30, -30.5, -60, -61, -90, -91)), None)},
         "account_id band invoices debtors",
