@@ -40,7 +40,8 @@ STREAMED = {
     "stream_first_lot_close": ["auction_lot_item"],
     "stream_payment_decisions": ["invoice"],
     "stream_pickup_decisions": ["invoice_item"],
-    "stream_early_arrivals": ["invoice", "invoice_item", "auction_bidder"],
+    # Lines are looked up in the stored invoices, so that table has to stay whole.
+    "stream_early_arrivals": ["invoice_item", "auction_bidder"],
     "stream_invoice_balances": ["invoice_change"],
     "stream_reminder_cooldown": ["invoice_change"],
     "stream_registration_invoice_match": ["auction_bidder", "invoice"],
