@@ -7,7 +7,7 @@ others, 2024). The queries that need a block read it together.
 
 Over the many light terms of a whole text the maxima add up to a loose bound. That part is therefore
 also bounded by the product of the vectors' lengths, the query's over the block's own terms. Blocks
-are skipped most often if each has a vocabulary of its own, which ``vocabulary_groups`` brings about.
+are skipped most often if each has a vocabulary of its own, as ``vocabulary_groups`` arranges.
 """
 
 from __future__ import annotations
