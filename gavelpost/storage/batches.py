@@ -178,11 +178,13 @@ class KeyedTable(AppendTable):
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Take out the keys in ``removed``, then insert or replace ``rows``, one per key."""
-        changes = rows.withColumn("present", F.lit(True))
-        if removed is not None:
-            gone = removed.select(*self._keys, F.lit(False).alias("present"))
-            changes = union_all([changes, gone])
-        self.append(batch_id, changes.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        self.append(batch_id, self._changes(batch_id, rows, removed))
+
+    def revise(
+        self, manifest: Manifest, number: int, rows: DataFrame, removed: DataFrame | None = None
+    ) -> Manifest:
+        """Write an upsert without making it visible, for a caller who stores the manifests."""
+        return self.add(manifest, number, self._changes(number, rows, removed))
 
     def read(
         self, as_of: int | None = None, during: Span | None = None, within: DataFrame | None = None
@@ -192,7 +194,12 @@ class KeyedTable(AppendTable):
         ``within`` holds some of the key columns. Only rows that match it are read, and the others
         are left out before any merging.
         """
-        weeks = self._weeks(as_of, during)
+        return self.merged(self._weeks(as_of, during), during, within)
+
+    def merged(
+        self, weeks: Manifest, during: Span | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows by a manifest, limited as in ``read``."""
 
         def layer(segments: slice) -> DataFrame:
             rows = self._limit(self.open({week: weeks[week][segments] for week in weeks}), during)
@@ -203,5 +210,12 @@ class KeyedTable(AppendTable):
         merged = replace_by_key(layer(slice(1)), newer, self._keys)
         return merged.where(F.col("present")).select(self.open({}).columns[:-2])
 
+    def _changes(self, number: int, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
+        changes = rows.withColumn("present", F.lit(True))
+        if removed is not None:
+            gone = removed.select(*self._keys, F.lit(False).alias("present"))
+            changes = union_all([changes, gone])
+        return changes.withColumn("batch", F.lit(number).cast("bigint"))
+
     def _compact(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self._keys, ["batch", "present"])

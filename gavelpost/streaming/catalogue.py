@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gavelpost.domain import LISTED_END
 from gavelpost.operators import deadlines
-from gavelpost.operators.eligibility import open_auctions
+from gavelpost.operators.eligibility import auctions_of_type, open_auctions
 from gavelpost.plans import selection
-from gavelpost.sources.tables import Source
-from gavelpost.storage.batches import KeyedTable
+from gavelpost.sources.tables import Source, Tables
+from gavelpost.storage.files import Location
+from gavelpost.streaming.derived import Derivation, keep_derived, read_derived
 from gavelpost.streaming.feeds import Feed, StreamJob
 
 __all__ = ["stream_first_lot_close"]
@@ -20,6 +21,8 @@ CLOSE_SCHEMA = """
     last_close timestamp_ntz, remind_at timestamp_ntz
 """
 
+_JOB = "first_lot_close"
+
 
 def stream_first_lot_close(
     spark: SparkSession,
@@ -30,22 +33,36 @@ def stream_first_lot_close(
 ) -> DataFrame:
     """Keep each open timed auction's first and last lot close, and when to remind its bidders.
 
-    ``lot_end`` is the installation's rule for when a lot ends, as in ``Run``.
+    An auction that is added, closed or reopened later, or whose lead time changes, is revised
+    without any new listing. ``lot_end`` is the installation's rule for when a lot ends, as in
+    ``Run``. It is applied once to each listing, with the auctions of the job's start.
     """
     static = "accounts", "auction_parameters", "auction"
-    job = StreamJob(spark, source, out, feed, "first_lot_close", static, stateful=True)
-    codes = job.tables.codes
-    table = KeyedTable(job.folder / "table", CLOSE_SCHEMA, ["auction_id"])
-
-    def upsert(closes: DataFrame, batch_id: int) -> None:
-        auctions = open_auctions(selection.scheduled_auctions(job.tables_of(batch_id)), codes)
-        remind_at = deadlines.remind_at("first_close").alias("remind_at")
-        timed = deadlines.timed_auction_lots(auctions, closes, codes)
-        table.upsert(batch_id, timed.select(*closes.columns, "account_id", remind_at))
-
+    job = StreamJob(spark, source, out, feed, _JOB, static, stateful=True)
     listings = job.read("auction_lot_item")
     if lot_end != LISTED_END:
         sales = job.tables.auction.withColumnRenamed("id", "auction_id")
         listings = listings.join(sales, "auction_id", "left")
-    job.run(deadlines.first_lot_close(listings, codes, F.expr(lot_end)), upsert, mode="update")
-    return table.read()
+    closes = deadlines.first_lot_close(listings, job.tables.codes, F.expr(lot_end))
+    return keep_derived(job, closes, _CALENDAR)
+
+
+def stored_lot_closes(spark: SparkSession, out: str) -> DataFrame:
+    """The table that ``stream_first_lot_close`` keeps in a folder, also while it runs."""
+    return read_derived(Location(spark, out) / _JOB, _CALENDAR)
+
+
+def _open_timed_auctions(tables: Tables) -> DataFrame:
+    auctions = open_auctions(selection.scheduled_auctions(tables), tables.codes)
+    timed = auctions_of_type(auctions, tables.codes.timed_types).where(F.col("has_cache"))
+    return timed.select("auction_id", "account_id", "lead_hours")
+
+
+def _with_reminder_times(closes: DataFrame, auctions: DataFrame) -> DataFrame:
+    remind_at = deadlines.remind_at("first_close").alias("remind_at")
+    return closes.join(auctions, "auction_id").select(*closes.columns, "account_id", remind_at)
+
+
+_CALENDAR = Derivation(
+    CLOSE_SCHEMA, "auction_id", "auction_id", _open_timed_auctions, _with_reminder_times
+)

@@ -12,9 +12,11 @@ from gavelpost.operators.ledger import PRICING_INPUTS, price_invoices
 from gavelpost.operators.spacing import spaced_events
 from gavelpost.plans import selection
 from gavelpost.plans.payment_history import payment_frequencies
-from gavelpost.sources.tables import Source
+from gavelpost.sources.tables import Source, Tables
 from gavelpost.storage.batches import AppendTable, KeyedTable
+from gavelpost.storage.files import Location
 from gavelpost.storage.scratch import stage
+from gavelpost.streaming.derived import Derivation, keep_derived, read_derived
 from gavelpost.streaming.feeds import Feed, StreamJob, time_span
 
 __all__ = ["stream_invoice_balances", "stream_reminder_cooldown"]
@@ -28,7 +30,9 @@ TRIGGER_SCHEMA = """
     changed_on timestamp_ntz, balance decimal(12,2)
 """
 
+_BALANCE_JOB = "invoice_balances"
 _CUSTOMER = ["account_id", "bidder_id"]
+_OWNER = [*_CUSTOMER, "invoice_status_id"]
 _TRIGGER = ["change_id", *_CUSTOMER, "invoice_id", "changed_on", "balance"]
 
 
@@ -38,24 +42,18 @@ def stream_invoice_balances(
     """Keep the balance of each invoice in the feed at that of its latest change.
 
     A deleted invoice keeps a row, so that an older change that arrives later cannot revive it.
-    A change is priced at the discount rate that is stored when it arrives.
+    When an account's discount rate changes, its invoices are priced again.
     """
-    static = ["auction_parameters"]
-    job = StreamJob(spark, source, out, feed, "invoice_balances", static, stateful=True)
-    balances = KeyedTable(job.folder / "table", BALANCE_SCHEMA, ["invoice_id"])
-    owner = (*_CUSTOMER, "invoice_status_id")
+    job = StreamJob(spark, source, out, feed, _BALANCE_JOB, ["auction_parameters"], stateful=True)
     amounts = (F.when(~is_delete(), F.col(name)).alias(name) for name in PRICING_INPUTS)
-    change = F.struct(*CHANGE_ORDER, *owner, is_delete().alias("is_deleted"), *amounts)
+    change = F.struct(*CHANGE_ORDER, *_OWNER, is_delete().alias("is_deleted"), *amounts)
     latest = job.read("invoice_change").groupBy("invoice_id").agg(F.max(change).alias("latest"))
+    return keep_derived(job, latest.select("invoice_id", "latest.*"), _BALANCES)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("invoice_id", "latest.*")
-        priced = price_invoices(changes, job.tables_of(batch_id).auction_parameters)
-        rows = priced.select("invoice_id", *CHANGE_ORDER, *owner, "is_deleted", "balance")
-        balances.upsert(batch_id, rows)
 
-    job.run(latest, upsert, mode="update")
-    return balances.read()
+def stored_balances(spark: SparkSession, out: str) -> DataFrame:
+    """The table that ``stream_invoice_balances`` keeps in a folder, also while it runs."""
+    return read_derived(Location(spark, out) / _BALANCE_JOB, _BALANCES)
 
 
 def stream_reminder_cooldown(
@@ -106,3 +104,15 @@ def _restart_points(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
         .groupBy(_CUSTOMER)
         .agg(F.coalesce(F.max(standing), F.min("since")).alias("restart"))
     )
+
+
+def _discount_rates(tables: Tables) -> DataFrame:
+    return tables.auction_parameters.select("account_id", "cash_discount")
+
+
+def _priced(changes: DataFrame, rates: DataFrame) -> DataFrame:
+    priced = price_invoices(changes, rates)
+    return priced.select("invoice_id", *CHANGE_ORDER, *_OWNER, "is_deleted", "balance")
+
+
+_BALANCES = Derivation(BALANCE_SCHEMA, "invoice_id", "account_id", _discount_rates, _priced)
