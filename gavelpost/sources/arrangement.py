@@ -1,9 +1,9 @@
 """Snapshots whose large tables are laid out for the joins that every run repeats.
 
-Users, invoices and auctions are sorted by id, so a small batch opens only the files that hold its
-ids. Lots and listings are bucketed alike, so they join without a shuffle. The listings of a busy
-lot are dealt into *shares* that fall into different buckets, and each share has a copy of the lot.
-Every table can still be read as plain Parquet.
+Users, invoices, auctions and lots are sorted by id, so a small batch opens only the files that hold
+its ids. Listings and a copy of the lots are bucketed alike, so they join without a shuffle. The
+listings of a busy lot are dealt into *shares* that fall into different buckets, and each share has
+the lot's row. Every table can still be read as plain Parquet.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from gavelpost.operators.joins import lookup_join
 from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SPECS
-from gavelpost.storage.files import Location
+from gavelpost.storage.files import Location, read_folders
 from gavelpost.storage.ranges import KeyFile, files_holding, read_files, write_sorted
 from gavelpost.storage.scratch import stage, stage_and_count, staging_scope
 
-SORTED_TABLES = ("users", "invoice", "auction")
-ARRANGED_TABLES = (*SORTED_TABLES, "lot_item", "auction_lot_item")
+SORTED_TABLES = ("users", "invoice", "auction", "lot_item")
+ARRANGED_TABLES = (*SORTED_TABLES, "auction_lot_item")
 
 _DESCRIPTION = "_arrangement.json"
 _BUCKET_KEY = ["lot_item_id", "share"]
@@ -94,8 +94,9 @@ def read_arrangement(folder: Location) -> Arrangement | None:
     if not (folder / _DESCRIPTION).exists():
         return None
     stored = json.loads((folder / _DESCRIPTION).read_text())
-    files = {name: [KeyFile(*file) for file in stored[name]] for name in SORTED_TABLES}
-    return Arrangement(folder.absolute(), stored["buckets"], files)
+    buckets = stored.pop("buckets")
+    files = {name: [KeyFile(*file) for file in listed] for name, listed in stored.items()}
+    return Arrangement(folder.absolute(), buckets, files)
 
 
 def write_arranged(tables: Mapping[str, DataFrame], folder: Location, rows_per_file: int) -> None:
@@ -106,18 +107,16 @@ def write_arranged(tables: Mapping[str, DataFrame], folder: Location, rows_per_f
         rows, count = stage_and_count(tables[name])
         return write_sorted(rows, folder, f"{name}.parquet", ["id"], count / rows_per_file)
 
-    bucket = partial(_bucket_lots, tables, folder, rows_per_file)
     with staging_scope():
-        written = side_by_side(folder.spark, [bucket, *(partial(sort, n) for n in SORTED_TABLES)])
-    (folder / _DESCRIPTION).create(json.dumps(dict(zip(("buckets", *SORTED_TABLES), written))))
+        written = side_by_side(folder.spark, [partial(sort, name) for name in SORTED_TABLES])
+        buckets = _bucket_lots(tables["auction_lot_item"], folder, rows_per_file)
+    (folder / _DESCRIPTION).create(json.dumps(dict(zip(SORTED_TABLES, written), buckets=buckets)))
 
 
-def _bucket_lots(tables: Mapping[str, DataFrame], folder: Location, rows_per_file: int) -> int:
-    """Write lots and listings, and tell into how many buckets."""
-    plain = (folder / "lot_item.parquet").path
-    tables["lot_item"].write.parquet(plain)
-    lots = folder.spark.read.schema(SPECS["lot_item"].ddl).parquet(plain)
-    listings, count = stage_and_count(tables["auction_lot_item"])
+def _bucket_lots(listings: DataFrame, folder: Location, rows_per_file: int) -> int:
+    """Write the listings and the folder's lots into buckets, and tell into how many."""
+    lots = read_folders(folder.spark, [folder / "lot_item.parquet"], SPECS["lot_item"].ddl)
+    listings, count = stage_and_count(listings)
     if not count:
         # A bucketed write would leave no file to tell the table's columns.
         listings.write.parquet((folder / _LISTINGS[0]).path)

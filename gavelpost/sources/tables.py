@@ -91,7 +91,8 @@ class Tables:
     def matching(self, name: str, ids: DataFrame) -> DataFrame:
         """A table to join with a column of ids, less any files that are known to hold none."""
         arrangement = self.is_stored(name) and self._arrangement()
-        return arrangement.matching(name, ids) if arrangement else self[name]
+        is_sorted = arrangement and name in arrangement.files
+        return arrangement.matching(name, ids) if is_sorted else self[name]
 
     def colocated_lots(self) -> ColocatedLots | None:
         """Lots and listings that join without a shuffle, if the snapshot is arranged so."""

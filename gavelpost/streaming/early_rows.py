@@ -43,7 +43,9 @@ def early_lines(items: DataFrame, tables: Tables) -> DataFrame:
     invoices = tables.matching("invoice", lines.select("invoice_id")).select(
         F.col("id").alias("invoice_id"), "invoice_status_id", F.lit(True).alias("has_invoice")
     )
-    lots = tables.lot_item.select(F.col("id").alias("lot_item_id"), F.lit(True).alias("has_lot"))
+    lots = tables.matching("lot_item", lines.select("lot_item_id")).select(
+        F.col("id").alias("lot_item_id"), F.lit(True).alias("has_lot")
+    )
     billed = lookup_join(lines, invoices, "invoice_id", "left")
     status = F.col("invoice_status_id")
     reason = (

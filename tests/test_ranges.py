@@ -14,6 +14,7 @@ from gavelpost.plans.reminders import unknown_entries, with_entities
 from gavelpost.sources.snapshot import open_source
 from gavelpost.storage.files import Location
 from gavelpost.storage.ranges import KeyFile, RangeTable, files_holding
+from gavelpost.streaming.early_rows import early_lines
 from tests.support import frame, make_tables, values
 
 ROWS = "key bigint, value int"
@@ -93,6 +94,19 @@ def test_a_batch_of_registrations_opens_one_file_of_each_table(spread_spark, sna
     assert values(found, "auction_id", "user_id") == [(250, 1500)] * 2
 
 
+def test_a_batch_of_lines_opens_only_the_files_of_its_lots(spread_spark, snapshots):
+    lines = [{"lot_item_id": lot} for lot in (300, 300, 9999)]
+    batch = make_tables(spread_spark, invoice_item=lines, invoice=[{"invoice_status_id": 2}])
+    plain, arranged = (
+        early_lines(batch.invoice_item, tables.replace(invoice=batch.invoice))
+        for tables in snapshots
+    )
+    opened = [file for file in arranged.inputFiles() if "/lot_item.parquet/" in file]
+    assert len(opened) == 1 < len(snapshots[1].lot_item.inputFiles())
+    assert values(arranged) == values(plain)
+    assert values(arranged, "lot_item_id", "reason") == [(9999, "awaiting_lot")]
+
+
 @pytest.mark.parametrize("select", [selection.waiting_lots, selection.waiting_listings])
 def test_lots_meet_their_listings_without_a_shuffle(snapshots, capsys, select):
     plain, arranged = map(select, snapshots)
