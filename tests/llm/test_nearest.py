@@ -20,6 +20,25 @@ def test_probing_retrieves_every_code_within_the_radius(radius):
         assert list(index.within(code, radius)) == list(expected)
 
 
+@pytest.mark.parametrize("size", [2048, 16_384])
+def test_probing_reads_few_codes_of_clustered_vectors(size, monkeypatch):
+    draw = np.random.default_rng(0)
+    centres = draw.standard_normal((size // 32, 64)).repeat(32, axis=0)
+    vectors = draw.permutation(centres + 0.2 * draw.standard_normal((size, 64)))
+    codes = fit_coder(vectors[:2048], 256, seed=0).codes(vectors)
+    true = [np.argsort(np.linalg.norm(vectors - point, axis=1))[1:11] for point in vectors[:50]]
+    radius = max(hamming(codes[rows], code).max() for rows, code in zip(true, codes))
+    index, read = MultiIndex(codes), []
+
+    def counting(candidates, code):
+        read.append(len(candidates))
+        return hamming(candidates, code)
+
+    monkeypatch.setattr("gavelpost.llm.multi_index.hamming", counting)
+    assert all(set(rows) <= set(index.within(code, radius)) for rows, code in zip(true, codes))
+    assert np.mean(read) < size / 10
+
+
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     draw = np.random.default_rng(0)
     turned = np.linalg.qr(draw.standard_normal((16, 16)))[0]

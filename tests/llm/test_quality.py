@@ -1,12 +1,17 @@
 """Rules learnt from some texts tell good from bad in others."""
 
+import random
+import re
+import unicodedata
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from gavelpost.llm import quality
 from gavelpost.llm.examples import labelled_examples
 from gavelpost.llm.logistic import fit_lasso, sigmoid
-from gavelpost.llm.rule_ensemble import fit_rule_ensemble
+from gavelpost.llm.rule_ensemble import _best_split, fit_rule_ensemble
 from tests.llm.corpus import LABELS, ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.llm.plain import is_one_native_scan
 from tests.support import frame, values
@@ -21,6 +26,52 @@ SPOILERS = (
 )
 
 
+def plain_statistics(text):
+    words = re.findall(r"\S+", text, re.ASCII)
+    lines = [line for line in text.split("\n") if line]
+
+    def share(items, test):
+        return sum(map(test, items)) / max(len(items), 1)
+
+    return {
+        "words": len(words),
+        "characters_per_word": len(text) / max(len(words), 1),
+        "words_per_line": len(words) / max(len(lines), 1),
+        "capital_share": share(text, lambda letter: unicodedata.category(letter) == "Lu"),
+        "digit_share": share(text, lambda letter: letter in "0123456789"),
+        "symbol_share": share(text, lambda letter: letter in "#$%&*+/<=>@[\\]^_`{|}~"),
+        "punctuation_share": share(text, lambda letter: letter in "!,.:;?"),
+        "short_word_share": share(words, lambda word: len(word) in (2, 3)),
+        "stutter_share": sum(a == b for a, b in pairwise(words)) / max(len(words), 1),
+        "repeated_word_share": (len(words) - len(set(words))) / max(len(words), 1),
+        "repeated_line_share": (len(lines) - len(set(lines))) / max(len(lines), 1),
+        "finished_line_share": share(lines, lambda line: line.rstrip(" ").endswith((*'.!?"',))),
+    }
+
+
+def test_statistics_of_random_and_odd_texts_equal_plain_counting(spark):
+    draw = random.Random(0)
+    pieces = [*map(chr, range(32, 127)), *"ÄßЖж字😀\t\r\xa0", *[" ", "\n", " go ", ".\n"] * 15]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(300))) for _ in range(200)]
+    docs = documents(spark, texts, ODD_DOCUMENTS)
+    for text, measured in docs.select("text", quality.text_statistics()).collect():
+        assert measured.asDict() == pytest.approx(plain_statistics(text or ""))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_best_split_equals_trying_every_threshold(seed):
+    draw = np.random.default_rng(seed)
+    measured, residuals = draw.integers(0, 15, 60).astype(float), draw.standard_normal(60)
+
+    def gain(threshold):
+        sides = residuals[measured <= threshold], residuals[measured > threshold]
+        fall = 60 * residuals.var() - sum(len(side) * side.var() for side in sides)
+        return fall if min(map(len, sides)) >= 3 else 0
+
+    best = max(((low + high) / 2 for low, high in pairwise(np.unique(measured))), key=gain)
+    assert _best_split(measured, residuals) == pytest.approx((gain(best), best))
+
+
 def test_statistics_of_a_small_text(spark):
     docs = documents(spark, ["Go go go #1.\nok\nok", None])
     worked, empty = (row[0].asDict() for row in docs.select(quality.text_statistics()).collect())
