@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from gavelpost.operators.graphs import connected_components
 from gavelpost.operators.joins import lookup_join
 from gavelpost.storage.scratch import stage
 
+# How many edges a task gathers before it merges them.
+_HELD_EDGES = 1 << 20
+
 
 def smallest_reachable(nodes: DataFrame, edges: DataFrame, value: str) -> DataFrame:
     """For each ``node`` that an edge ``(a, b)`` links, the ``smallest`` value in its component."""
@@ -18,6 +24,32 @@ def smallest_reachable(nodes: DataFrame, edges: DataFrame, value: str) -> DataFr
     return stage(lookup_join(linked, smallest, "component").select("node", "smallest"))
 
 
+def condense(edges: DataFrame) -> DataFrame:
+    """Merge each task's edges ``(a, b, rows)`` into one per node, without a shuffle.
+
+    The components stay the same, and so does the sum of ``rows`` for every ``a``.
+    """
+    longs = edges.select(*(F.col(name).cast("long") for name in ("a", "b", "rows")))
+    return longs.mapInArrow(condense_batches, "a long, b long, rows long")
+
+
+def condense_batches(
+    batches: Iterable[pa.RecordBatch], most_held: int = _HELD_EDGES
+) -> Iterator[pa.RecordBatch]:
+    """``condense`` within a task. What merging no longer shrinks is passed on, to bound memory."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= most_held:
+            held = [_one_edge_per_node(held)]
+            if len(held[0]) > most_held // 2:
+                yield held.pop()
+            count = sum(map(len, held))
+    if count:
+        yield _one_edge_per_node(held)
+
+
 def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the edges that one task found by at most one per node, with the same components."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -30,3 +62,15 @@ def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             root = above
     moved = root != np.arange(len(nodes))
     return nodes[moved], nodes[root[moved]]
+
+
+def _one_edge_per_node(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.concat_batches(batches)
+    a, b, rows = (column.to_numpy() for column in edges.columns)
+    nodes = np.union1d(a, b)
+    parents, sums = nodes.copy(), np.zeros_like(nodes)
+    leaves, roots = star_edges(a, b)
+    parents[nodes.searchsorted(leaves)] = roots
+    np.add.at(sums, nodes.searchsorted(a), rows)
+    merged = pa.record_batch([nodes, parents, sums], schema=edges.schema)
+    return merged.filter((parents != nodes) | (sums != 0))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gavelpost.llm.components import smallest_reachable, star_edges
+from gavelpost.llm.components import condense, smallest_reachable, star_edges
 from gavelpost.llm.frames import let, lookup_by
 from gavelpost.llm.link_audit import audit_links
 from gavelpost.llm.neighbour_descent import Descent, neighbour_graph
@@ -81,7 +81,7 @@ def near_duplicate_vectors(
     reach = ties.groupBy(F.col("a").alias("node")).agg(F.sum("rows").alias("rows"))
     if (recall := audit.recall(reach)) is not None and recall < effort.target_recall:
         raise RecallError(f"the audited recall is only {recall:.4f}; allow more trees or sweeps")
-    smallest = smallest_reachable(nodes, ties.select("a", "b"), "first_id")
+    smallest = smallest_reachable(nodes, condense(ties), "first_id")
     verdicts = (
         nodes.join(reach, "node", "left")
         .join(smallest, "node", "left")
@@ -124,7 +124,8 @@ def _ties(graph: DataFrame, vectors: DataFrame, threshold: float, effort: Descen
     ties = _confirm(edges.where(~in_crowd & (F.col("cosine") >= threshold)), vectors, threshold)
     if not crowded:
         return ties
-    crowds = connected_components(edges.where(in_crowd).select("node", "other").toDF("a", "b"))
+    listed = edges.where(in_crowd).select("node", "other", F.lit(0)).toDF(*ties.columns)
+    crowds = connected_components(condense(listed))
     nodes = graph.select("node", "scope", "copies", "crowded").join(crowds, "node", "left")
     nodes = nodes.join(vectors, "node")
     members = stage(nodes.where("component IS NOT NULL"))
@@ -288,4 +289,4 @@ def _count_in_tiles(present: DataFrame, threshold: float, effort: Descent) -> Da
         return pa.table({"a": nodes, "b": nodes[parents], "rows": linked @ copies})
 
     by_tile = tiles.groupBy("component", "low", "high")
-    return by_tile.applyInArrow(compare, "a long, b long, rows long")
+    return condense(by_tile.applyInArrow(compare, "a long, b long, rows long"))

@@ -1,8 +1,10 @@
 """Links and components of near-duplicate vectors equal those of comparing every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gavelpost.llm.components import condense_batches
 from gavelpost.llm.embedding_dedup import RecallError, near_duplicate_vectors
 from gavelpost.llm.neighbour_descent import Descent, _progress, _with_lists
 from gavelpost.llm.sketches import cosine_ceilings, quantise
@@ -35,6 +37,21 @@ def test_sketches_bound_the_cosine_closely_from_above(length, dominance):
     assert -1e-12 < excess.min() and excess.max() < 0.05
 
 
+@pytest.mark.parametrize(("most_held", "most_left"), [(100, 6000), (700, 300), (10**6, 300)])
+def test_condensed_edges_keep_the_components_and_the_sums(most_held, most_left):
+    draw = np.random.default_rng(0)
+    a = draw.integers(0, 300, 3000)
+    edges = pa.table({"a": a, "b": a // 50 * 50 + draw.integers(0, 50, 3000), "rows": a % 3})
+    condensed = pa.Table.from_batches(condense_batches(edges.to_batches(64), most_held))
+
+    def meaning(table):
+        a, b, rows = (column.to_pylist() for column in table.columns)
+        return components(range(300), list(zip(a, b))), np.bincount(a, rows, 300).tolist()
+
+    assert meaning(condensed) == meaning(edges) and len(condensed) <= most_left
+    assert not list(condense_batches([], most_held))
+
+
 def test_pairs_chains_and_crowds_match_brute_force(spread_spark):
     draw = np.random.default_rng(0)
     chain = np.zeros((20, 24))
