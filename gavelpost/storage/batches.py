@@ -196,6 +196,10 @@ class KeyedTable(AppendTable):
         """
         return self.merged(self._weeks(as_of, during), during, within)
 
+    def versions(self, as_of: int | None = None, during: Span | None = None) -> DataFrame:
+        """The rows of ``read``, mixed with some that were replaced or removed. Needs no shuffle."""
+        return super().read(as_of, during).where(F.col("present")).drop("batch", "present")
+
     def merged(
         self, weeks: Manifest, during: Span | None = None, within: DataFrame | None = None
     ) -> DataFrame:

@@ -7,7 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.functions.times import add_days, add_minutes, hour_start, whole_hours_between
+from gavelpost.functions.times import (
+    add_days,
+    add_minutes,
+    day_number,
+    hour_start,
+    whole_hours_between,
+)
 from gavelpost.operators.decisions import has_email
 from gavelpost.operators.eligibility import billed_invoices, eligible_bidders
 from gavelpost.operators.joins import lookup_join, union_all
@@ -118,8 +124,8 @@ def stream_registration_bursts(
 ) -> DataFrame:
     """Group each bidder's registrations into sittings, which a gap of over ``gap_minutes`` ends.
 
-    A late row may lengthen a stored burst or fuse two. So a batch regroups the registrations of
-    each of its bidders, from the first burst that it could touch, and replaces those bursts.
+    A late row may lengthen a stored burst or fuse two. So a batch regroups its registrations with
+    those of the bursts that they come near, and replaces those bursts. The others stay as stored.
     """
     job = StreamJob(spark, source, out, feed, "registration_bursts", static=[])
     bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "last_at"], "last_at")
@@ -129,9 +135,9 @@ def stream_registration_bursts(
         arrived = batch.where(F.isnotnull("registered_on"))
         seen.append(batch_id, arrived)
         reach = add_minutes("registered_on", -gap_minutes)
-        recent = bursts.read(batch_id - 1, time_span(arrived, reach))
-        reopened = stage(_reopened_bursts(recent, arrived, reach))
-        earlier = seen.read(batch_id - 1, time_span(reopened, "first_at"))
+        recent = bursts.versions(batch_id - 1, time_span(arrived, reach))
+        reopened = stage(_reopened_bursts(recent, arrived, gap_minutes))
+        earlier = seen.read(batch_id - 1, time_span(reopened, "first_at", "last_at"))
         rows = arrived.unionByName(_rows_of_bursts(earlier, reopened))
         regrouped = sessions(rows, "user_id", "registered_on", "auction_id", gap_minutes)
         named = regrouped.withColumnsRenamed({"rows": "registrations", "subjects": "auctions"})
@@ -141,17 +147,45 @@ def stream_registration_bursts(
     return bursts.read()
 
 
-def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, reach: Column) -> DataFrame:
-    """The bursts that had not yet ended when their bidder's earliest new row happened."""
-    touched = arrived.groupBy("user_id").agg(F.min(reach).alias("reach"))
-    return lookup_join(bursts, touched, "user_id").where(F.col("last_at") >= F.col("reach"))
+def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+    """The bursts within the gap of the time that their bidder's new rows span on some day.
+
+    Superseded bursts may be among those given. Bursts only grow, so each of them lies inside a
+    current one, which is reopened whenever it is.
+    """
+    start, end = add_minutes("first_at", -gap_minutes), add_minutes("last_at", gap_minutes)
+    dated = arrived.withColumn("day", day_number("registered_on"))
+    daily = bursts.withColumn("day", _each_day(start, end))
+    spans = (
+        _on_days_of(dated, daily)
+        .groupBy("user_id", "day")
+        .agg(F.min("registered_on").alias("earliest"), F.max("registered_on").alias("latest"))
+    )
+    return (
+        _on_days_of(daily, dated)
+        .join(spans, ["user_id", "day"])
+        .where((F.col("earliest") <= end) & (F.col("latest") >= start))
+        .groupBy("user_id", "last_at")
+        .agg(F.min("first_at").alias("first_at"))
+    )
 
 
 def _rows_of_bursts(registrations: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Each bidder's registrations from the first of the given bursts on."""
-    starts = bursts.groupBy("user_id").agg(F.min("first_at").alias("start"))
-    recent = lookup_join(registrations, starts, "user_id")
-    return recent.where(F.col("registered_on") >= F.col("start")).drop("start")
+    """The registrations that lie inside any of the bursts."""
+    daily = bursts.withColumn("day", _each_day("first_at", "last_at")).alias("burst")
+    dated = _on_days_of(registrations.withColumn("day", day_number("registered_on")), daily)
+    same = [F.col(f"row.{name}") == F.col(f"burst.{name}") for name in ("user_id", "day")]
+    inside = F.col("registered_on").between(F.col("first_at"), F.col("last_at"))
+    return dated.alias("row").join(daily, [*same, inside], "left_semi").drop("day")
+
+
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(day_number(first), day_number(last)))
+
+
+def _on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Drop rows of any other ``day`` before a shuffle. The calendar bounds what is broadcast."""
+    return rows.join(F.broadcast(others.select("day").distinct()), "day", "left_semi")
 
 
 def stream_registration_invoice_match(

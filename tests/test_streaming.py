@@ -216,6 +216,25 @@ def test_a_late_row_fuses_two_bursts(spark, deliver, out):
     assert bursts_after((0.5, 1)) == [early, (hours(0), hours(1), 3, 2)]
 
 
+def test_a_late_row_rewrites_only_the_bursts_near_it(spark, deliver, out):
+    def bursts_after(*times):
+        feed = deliver("auction_bidder", *({"registered_on": hours(at)} for at in times))
+        stored = registrations.stream_registration_bursts(spark, make_tables(spark), out, feed)
+        return values(stored, "first_at", "last_at", "registrations")
+
+    def rows_written():
+        files = Path(out, "registration_bursts", "table").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    later = [(hours(at), hours(at), 1) for at in range(2, 50)]
+    bursts_after(-0.25, *range(2, 50))
+    before = rows_written()
+    assert bursts_after(0.25) == [(hours(-0.25), hours(0.25), 2), *later]
+    assert rows_written() == before + 2
+    # This row is also near the superseded burst, whose registration must not count twice.
+    assert bursts_after(-0.75) == [(hours(-0.75), hours(0.25), 3), *later]
+
+
 def test_a_late_change_displaces_the_accepted_ones_after_it(spark, deliver, out):
     def accepted_after(*times):
         feed = deliver("invoice_change", *({"change_id": t, "changed_on": hours(t)} for t in times))
