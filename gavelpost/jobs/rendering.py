@@ -15,7 +15,7 @@ from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION,
 from gavelpost.jobs.cycle import decisions_of_run, messages_of_run
 from gavelpost.operators import fulfilment
 from gavelpost.operators.cadence import main_account_id, with_zone
-from gavelpost.operators.joins import lookup_join, union_all
+from gavelpost.operators.joins import hashed_lookup_join, lookup_join, union_all
 from gavelpost.operators.mailboxes import subject_id
 from gavelpost.plans import selection
 from gavelpost.sources.schemas import SourceError
@@ -94,7 +94,9 @@ def render_emails(
     lines = fulfilment.lines_on_lots(tables.invoice_item, selection.waiting_lots(tables))
     lots = lines.groupBy(F.col("invoice_id").alias("subject_id"), F.lit(PICKUP).alias("kind"))
     lots = lots.agg(F.count_distinct("lot_item_id").alias("lots"))
-    worded = lookup_join(_worded(messages, tables, run, standard_wording), lots, _SUBJECT, "left")
+    counted = hashed_lookup_join(messages, lots, _SUBJECT, "left")
+    # The texts come last, so that no shuffle by subject carries a copy of them for each message.
+    worded = _worded(counted, tables, run, standard_wording)
 
     subject, body = (_fill(F.col(field)["text"]) for field in FIELDS)
     return with_zone(worded, account_zones(tables.accounts)).select(
@@ -176,7 +178,7 @@ def _worded(messages: DataFrame, tables: Tables, run: Run, standard: bool = True
     account = F.col("owner_id").alias("account_id")
     by_auction = packed(of_auctions, "of_auction", *auction)
     worded = (
-        lookup_join(messages, by_auction, by_auction.columns[:-1], "left")
+        hashed_lookup_join(messages, by_auction, by_auction.columns[:-1], "left")
         .join(packed(of_accounts, "of_account", account), ["account_id", "template_key"], "left")
         .join(packed(of_accounts.where(is_main), "of_main"), "template_key", "left")
     )

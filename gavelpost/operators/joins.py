@@ -37,6 +37,17 @@ def lookup_join(
     return rows.withColumn("_id", complement).join(right, ["_id", *others], how).drop("_id")
 
 
+def hashed_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` in which a task holds only its part of ``lookup``, and ``rows`` pass by.
+
+    This is for wide rows that compress well. Adaptive execution goes by compressed bytes, so it
+    would leave one task to sort gigabytes of a busy id's rows before it splits them.
+    """
+    return lookup_join(rows, lookup.hint("shuffle_hash"), on, how)
+
+
 def join_on_shared_days(
     left: DataFrame,
     left_span: tuple[Column, Column],
