@@ -164,7 +164,7 @@ def change_feed_reminder_runs(
     stored. ``times_reminded`` counts an invoice's queued reminders of that kind so far. A stopped
     series resumes at its first unfinished run, whose merge can be repeated without harm.
     """
-    tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
+    tables, store = read_tables(spark, source).for_series(), RunStore.for_run(spark, out, run)
     tables.validate(["invoice", "invoice_change"])
     merged = store.root / "series_invoices" / f"run={quote(run.run_id, safe='')}"
     logs, unmerged = [], tables.invoice_change

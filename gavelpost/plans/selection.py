@@ -13,6 +13,8 @@ from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Tables
 from gavelpost.storage.scratch import stage
 
+_LINE_INPUTS = ("accounts", "invoice_item", "lot_item", "auction_lot_item")
+
 
 def pending_ledger(tables: Tables) -> DataFrame:
     """Pending invoices of active bidders and accounts, priced and with contact details."""
@@ -73,8 +75,13 @@ def paid_lines(tables: Tables, lots: DataFrame) -> DataFrame:
 
 def pickups(tables: Tables) -> DataFrame:
     """Paid invoices with at least one lot that is waiting to be collected."""
-    lines = fulfilment.lines_on_lots(tables.invoice_item, waiting_lots(tables))
-    return fulfilment.invoices_awaiting_pickup(paid_invoices(tables), lines)
+
+    def billing_waiting_lots() -> DataFrame:
+        lines = fulfilment.lines_on_lots(tables.invoice_item, waiting_lots(tables))
+        return lines.select("invoice_id").distinct()
+
+    waiting = tables.derived("billing_waiting_lots", _LINE_INPUTS, billing_waiting_lots)
+    return fulfilment.invoices_awaiting_pickup(paid_invoices(tables), waiting)
 
 
 def scheduled_auctions(tables: Tables) -> DataFrame:

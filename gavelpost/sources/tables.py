@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from copy import copy
 from functools import cache, partial
 
@@ -14,6 +14,7 @@ from gavelpost.session import side_by_side
 from gavelpost.sources.arrangement import ColocatedLots, read_arrangement
 from gavelpost.sources.schemas import SPECS, SourceError
 from gavelpost.storage.files import Location, read_folders
+from gavelpost.storage.scratch import stage
 from gavelpost.storage.versions import latest_version
 
 
@@ -41,6 +42,8 @@ class Tables:
         self._given = dict(frames or {})
         self._opened: dict[str, DataFrame] = {}
         self._validated: set[str] = set()
+        self._steady: set[str] = set()
+        self._derived: dict[Hashable, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
@@ -76,8 +79,28 @@ class Tables:
         """The same tables with some swapped, for instance for one batch of a stream."""
         swapped = copy(self)
         swapped._given, swapped._validated = self._given | frames, self._validated - frames.keys()
+        swapped._steady = self._steady - frames.keys()
         return swapped
 
+    def for_series(self) -> Tables:
+        """The same tables for several runs, which share what is ``derived`` from them."""
+        shared = copy(self)
+        shared._steady, shared._derived = set(SPECS), {}
+        return shared
+
+    def derived(
+        self, key: Hashable, sources: Iterable[str], compute: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """Rows that depend only on ``key`` and on the tables named in ``sources``.
+
+        A series stages them on first use and reads them from there, unless a source was replaced.
+        """
+        if not self._steady.issuperset(sources):
+            return compute()
+        if key not in self._derived:
+            self._derived[key] = stage(compute())
+        return self._derived[key]
+
     def newest_snapshot(self) -> str | None:
         """The folder of the newest snapshot, if the source is a series of them."""
         newest = self._snapshots and latest_version(self._snapshots)

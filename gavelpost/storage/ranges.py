@@ -16,13 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpost.operators.changes import replace_by_key
+from gavelpost.operators.changes import latest_by_key, replace_by_key
 from gavelpost.storage.files import Location, read_folders
 from gavelpost.storage.journal import Journal
 
 ROWS_PER_FILE = 1_000_000
 
 _PIECE_OF = "piece_of"
+_TASK = "_task"
 
 
 class KeyFile(NamedTuple):
@@ -119,19 +120,22 @@ class RangeTable:
         full = [n for n in sizes if sizes[n] > 2 * self._rows_per_file]
         roomy = sorted(sizes.keys() - full)
 
-        def merged(numbers: list[int], changes: DataFrame) -> DataFrame:
-            old = read_files(self._folder, (files[n] for n in numbers if files), self._schema)
-            return replace_by_key(old, changes, [self._key])
+        def stored(numbers: list[int]) -> DataFrame:
+            return read_files(self._folder, (files[n] for n in numbers if files), self._schema)
 
         after = [file for number, file in enumerate(files) if number not in sizes]
         if roomy:
             task = _count_leading([files[n].first for n in roomy[1:]], lambda first: first <= key)
-            dealt = merged(roomy, rows.where(~owner.isin(full))).withColumn("_task", task)
-            one_each = dealt.repartitionById(len(roomy), "_task").drop("_task")
+            old = stored(roomy).withColumn("_is_new", F.lit(False))
+            new = rows.where(~owner.isin(full)).withColumn("_is_new", F.lit(True))
+            # The shuffle and sort that form a file also put each new row beside the old one.
+            dealt = old.unionByName(new).withColumn(_TASK, task).repartitionById(len(roomy), _TASK)
+            one_each = latest_by_key(dealt, [_TASK, self._key], ["_is_new"]).drop("_is_new")
             after += _write_partitions(one_each, self._folder, self._new_name(), [self._key])
         if full:
             # A folder for each former file keeps the new ones from reaching across untouched ones.
-            marked = merged(full, rows.where(owner.isin(full))).withColumn(_PIECE_OF, owner)
+            merged = replace_by_key(stored(full), rows.where(owner.isin(full)), [self._key])
+            marked = merged.withColumn(_PIECE_OF, owner)
             tasks = math.ceil(sum(sizes[n] for n in full) / self._rows_per_file)
             evened = marked.repartitionByRange(tasks, self._key)
             after += _write_partitions(evened, self._folder, self._new_name(), [self._key])
@@ -153,7 +157,10 @@ def _write_partitions(
     """Write each partition in order, and read back the keys to see which file has which."""
     key, path = order[0], (root / name).path
     folders = [_PIECE_OF] if _PIECE_OF in rows.columns else []
-    writer = rows.sortWithinPartitions(*folders, *order).write.options(**options)
+    # Spark skips this sort for rows that it knows to be in order of their task and key.
+    tasks = [_TASK] if _TASK in rows.columns else []
+    writer = rows.sortWithinPartitions(*tasks, *folders, *order).drop(_TASK).write
+    writer = writer.options(**options)
     writer.partitionBy(folders).parquet(path)
     keys = root.spark.read.schema(f"{key} bigint").parquet(path).where(F.col(key).isNotNull())
     below = F.substring_index("_metadata.file_path", "/", -1 - len(folders))

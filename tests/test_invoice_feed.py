@@ -1,10 +1,13 @@
 """Merging the change feed into stored invoices, ledgers and histories."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from gavelpost.jobs import invoice_feed
 from gavelpost.jobs.cycle import run_cycle
+from gavelpost.plans import selection
 from gavelpost.reports.receivables import invoice_ledger
 from gavelpost.storage.files import Location
 from tests.support import RUN, days, files_below, hours, make_tables, values
@@ -100,6 +103,21 @@ def test_a_series_stopped_after_a_merge_resumes_where_it_was(spark, out, monkeyp
     assert reminded == [(days(0), 100, 1), (days(7), 93, 2)]
 
 
+def test_a_series_joins_the_lots_once_and_still_follows_the_invoices(spark, out, monkeypatch):
+    tables = make_tables(
+        spark,
+        invoice=[{}],
+        invoice_item=[{}],
+        lot_item=[{}],
+        auction_lot_item=[{}],
+        invoice_change=[{"changed_on": days(1), "invoice_status_id": 2}],
+    )
+    monkeypatch.setattr(selection, "waiting_lots", Mock(wraps=selection.waiting_lots))
+    series = invoice_feed.change_feed_reminder_runs(spark, tables, RUN, out, runs=2)
+    assert values(series, "run_at", "kind") == [(days(0), "payment"), (days(7), "pickup")]
+    assert selection.waiting_lots.call_count == 1
+
+
 def test_history_keeps_periods_of_zero_length(spark, tables):
     history = invoice_feed.invoice_status_history(spark, tables).where("invoice_id IN (1, 3, 4)")
     assert values(history) == [
