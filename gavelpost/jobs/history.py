@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, QUEUED, REGISTRATION, Run
@@ -17,13 +17,17 @@ from gavelpost.sources.tables import Source, read_tables
 from gavelpost.storage.files import Location
 from gavelpost.storage.history import History
 from gavelpost.storage.runs import RunStore
-from gavelpost.storage.scratch import stage
+from gavelpost.storage.scratch import stage, stage_and_count
 from gavelpost.streaming.decisions import run_reminder_streams
 from gavelpost.streaming.feeds import Feed
 
 __all__ = ["bidder_reminder_history", "streamed_reminder_history"]
 
-_ENTRY = ("user_id", "run_at", "kind", "subject_id")
+_WITHIN_CLOCK = ("kind", "subject_id", "account_id", "outcome")
+
+# The timeline of a bidder with more rows than this is spread over several tasks.
+_BUSY_ROWS = 100_000
+_ROWS_PER_TASK = 250_000
 
 
 def bidder_reminder_history(
@@ -85,19 +89,46 @@ def bidder_timelines(
     ``decisions`` counts repeats, ``entry_no`` numbers a bidder's rows in time order, and
     ``previous_queued_at`` is the last earlier clock at which any message to them was queued.
     """
-    entries = stage(
-        open_history(spark, out)
-        .read(user_ids)
-        .groupBy(*_ENTRY, "account_id", "outcome")
-        .agg(F.sum("decisions").alias("decisions"))
+    rows = open_history(spark, out).read(user_ids)
+    sizes = rows.groupBy("user_id").count()
+    busy, count = stage_and_count(sizes.where(F.col("count") > _BUSY_ROWS).select("user_id"))
+    tasks = rows.count() // _ROWS_PER_TASK + 1
+    if not count:
+        return _short_timelines(rows, tasks)
+    short, long = (rows.join(F.broadcast(busy), "user_id", how) for how in ("anti", "semi"))
+    return _short_timelines(short, tasks).unionByName(_long_timelines(long))
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    alike = rows.groupBy("user_id", "run_at", *_WITHIN_CLOCK)
+    return alike.agg(F.sum("decisions").alias("decisions"))
+
+
+def _short_timelines(rows: DataFrame, tasks: int) -> DataFrame:
+    """Timelines that each fit a task, in one shuffle."""
+    in_order = Window.partitionBy("user_id").orderBy("run_at", *_WITHIN_CLOCK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_clock = Window.partitionBy("user_id", "run_at").orderBy(*_WITHIN_CLOCK)
+    queued_at = F.when(F.col("outcome") == QUEUED, F.col("run_at"))
+    numbered = _entries(rows.repartition(tasks, "user_id")).select(
+        "*",
+        F.row_number().over(in_order).cast("bigint").alias("entry_no"),
+        F.max(queued_at).over(earlier).alias("previous_queued_at"),
     )
+    # Only the first entry of a clock has nothing but earlier clocks before it.
+    return numbered.withColumn("previous_queued_at", F.first("previous_queued_at").over(in_clock))
+
+
+def _long_timelines(rows: DataFrame) -> DataFrame:
+    """Timelines of any length."""
+    entries = stage(_entries(rows))
     # A mark after the entries of a clock passes that clock on to later ones only.
     marks = entries.where(F.col("outcome") == QUEUED).select("user_id", "run_at").distinct()
     is_entry = F.col("queued_at").isNull()
     scanned = scan_in_order(
         union_all([entries, marks.withColumn("queued_at", F.col("run_at"))]),
         by=["user_id"],
-        order=["run_at", "queued_at", "kind", "subject_id", "account_id", "outcome"],
+        order=["run_at", "queued_at", *_WITHIN_CLOCK],
         sums={"entry_no": is_entry.cast("int")},
         previous={"previous_queued_at": F.col("queued_at")},
     )

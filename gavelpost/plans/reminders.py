@@ -151,8 +151,19 @@ def gated_decisions(
     Invoices are priced whatever the verdict, so an amount that is too large always fails the job.
     """
     supplied = batch is not None
-    found = with_entities(batch, tables, kind) if supplied else find_candidates(tables, kind, run)
-    gated = with_verdict(decide(found, tables, kind, run), tables, kind, run, supplied)
+
+    def decide_all() -> DataFrame:
+        if supplied:
+            return decide(with_entities(batch, tables, kind), tables, kind, run)
+        return decide(find_candidates(tables, kind, run), tables, kind, run)
+
+    if supplied or kind == REGISTRATION:
+        decided = decide_all()
+    else:
+        # Of an invoice job, only the verdict depends on the clock and the cursors.
+        sources = set(INPUTS[kind]) - {"reminder_state"}
+        decided = tables.derived((kind, run.template_key(kind)), sources, decide_all)
+    gated = with_verdict(decided, tables, kind, run, supplied)
     return gated.select(*decisions.DECISION_COLUMNS, "verdict")
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from gavelpost.cli import main
 from gavelpost.functions.times import add_hours, moment
 from gavelpost.jobs.history import bidder_timelines, open_history, update_history
-from gavelpost.jobs.reminders import payment_reminders
+from gavelpost.jobs.reminders import payment_reminders, scheduled_reminder_runs
+from gavelpost.plans import selection
+from gavelpost.plans.reminders import gated_decisions
 from gavelpost.storage.files import Location
 from gavelpost.storage.history import History
 from gavelpost.storage.journal import Journal
@@ -51,6 +54,36 @@ def test_runs_added_twice_out_of_order_and_after_a_stop_give_one_timeline(spark,
     ]
 
 
+def test_only_busy_bidders_take_the_sliced_scan_and_both_ways_agree(spark, out, monkeypatch):
+    outcomes = ("queued", "missing_email", "queued", "template_disabled", "missing_email")
+    rows = [
+        (str(n % 4), hours(n % 4), "payment", user, n % 3, 9, outcomes[n % 5])
+        for user, size in ((1, 70), (2, 5))
+        for n in range(size)
+    ]
+    open_history(spark, out).add(frame(spark, rows, DECISIONS))
+    with monkeypatch.context() as patch:
+        patch.setattr("gavelpost.jobs.history.scan_in_order", Mock(side_effect=AssertionError))
+        in_one_shuffle = bidder_timelines(spark, out)
+    monkeypatch.setattr("gavelpost.jobs.history._BUSY_ROWS", 10)
+    sliced = bidder_timelines(spark, out)
+    assert sliced.dtypes == in_one_shuffle.dtypes and values(sliced) == values(in_one_shuffle)
+
+
+def test_daily_runs_look_for_debts_once_and_gate_them_each_day(spark, out, monkeypatch):
+    cursor = {"kind": "payment", "last_run": hours(-1), "script_interval_hours": 24}
+    verdicts = []
+
+    def payment_job(tables, store, run):
+        verdicts.extend(values(gated_decisions(tables, "payment", run), "verdict"))
+
+    monkeypatch.setattr("gavelpost.jobs.reminders.run_cycle", payment_job)
+    monkeypatch.setattr(selection, "debts", Mock(wraps=selection.debts))
+    tables = make_tables(spark, invoice=[{}], reminder_state=[cursor])
+    scheduled_reminder_runs(spark, tables, RUN, out, days=2)
+    assert verdicts == ["cooling", "pass"] and selection.debts.call_count == 1
+
+
 def test_a_bidder_is_found_in_a_few_files_among_a_thousand_runs(spark, out):
     def runs(first, end):
         number = F.floor(F.col("id") / 20)
