@@ -33,7 +33,7 @@ from gavelpost.jobs.cycle import run_cycle
 from gavelpost.jobs.rendering import render_emails
 from gavelpost.operators.changes import CHANGE_ORDER, is_delete, latest_by_key
 from gavelpost.operators.eligibility import is_paid, is_pending
-from gavelpost.operators.joins import lookup_join, union_all
+from gavelpost.operators.joins import hashed_lookup_join, lookup_join, union_all
 from gavelpost.operators.ledger import price_invoices
 from gavelpost.operators.mailboxes import subject_id
 from gavelpost.operators.quotas import days_under_quota
@@ -133,9 +133,10 @@ def dispatch_until(
 
     start = run.now + timedelta(days=first_day)
     waiting = store.read(UNDISPATCHED, DISPATCH, parts[-1]) if parts else _queued(store, run)
+    count = progress["waiting"] if parts else _placed(store, run).count()
     spells = F.transform("fates", lambda fate: _spell(fate.day, fate.result == SENT))
     fated, queue = _with_fates(waiting, tables, run, start, days), F.col("queue")
-    dated = days_under_quota(fated, queue.mailbox, queue.place, spells, limit, days)
+    dated = days_under_quota(fated, queue.mailbox, queue.place, spells, limit, days, count=count)
     fate = F.try_element_at(F.filter("fates", lambda fate: fate.day <= F.col("day")), F.lit(-1))
     is_left = F.col("day").isNull()
     dated, left = stage_and_count(dated.withColumn("fate", fate).drop("fates"), is_left)
@@ -181,14 +182,20 @@ def _stored_parts(store: RunStore, run: Run) -> tuple[list[str], dict]:
         parts, progress = [*parts, part], record
 
 
+def _placed(store: RunStore, run: Run) -> DataFrame:
+    """The messages of a run that have a place in a mailbox's queue."""
+    stored = union_all(store.read(table, run_id=run.run_id) for table in (OUTBOX, DEFERRED))
+    return stored.where("queue IS NOT NULL")
+
+
 def _queued(store: RunStore, run: Run) -> DataFrame:
     """All messages of a limited run, with the ``balance`` and ``anchor`` that it found."""
-    stored = union_all(store.read(table, run_id=run.run_id) for table in (OUTBOX, DEFERRED))
-    messages = stored.where("queue IS NOT NULL").withColumn("subject_id", subject_id())
+    stored = _placed(store, run)
+    messages = stored.withColumn("subject_id", subject_id())
     decided = store.read(AUDIT, run_id=run.run_id).select(
         F.coalesce("invoice_id", "auction_id").alias("subject_id"), "kind", "balance", "anchor"
     )
-    found = lookup_join(messages, decided.distinct(), ["subject_id", "kind"])
+    found = hashed_lookup_join(messages, decided.distinct(), ["subject_id", "kind"])
     return found.select(*stored.columns, "balance", "anchor")
 
 
@@ -202,7 +209,9 @@ def _with_fates(
     expires = F.array(_fate(expiry, F.lit("expired"), number))
     later = F.coalesce(F.when(F.col("kind") == REGISTRATION, expires), "changes", F.array())
     fates = F.concat(F.array(_fate(F.lit(0), F.lit(SENT), number)), later)
-    changed = messages.join(_invoice_fates(messages, tables, start, days), "message_id", "left")
+    # A hash table of the few changed messages spares sorting all the whole ones.
+    changes = _invoice_fates(messages, tables, start, days).hint("shuffle_hash")
+    changed = messages.join(changes, "message_id", "left")
     return changed.select(*messages.columns, fates.alias("fates"))
 
 

@@ -15,6 +15,7 @@ from gavelpost.operators.ordered import scan_in_order
 from gavelpost.storage.scratch import stage, stage_and_count
 
 _CHUNK = ["queue", "chunk"]
+_ROWS_PER_TASK = 25_000
 
 
 def days_under_quota(
@@ -25,6 +26,7 @@ def days_under_quota(
     quota: int,
     days: int,
     chunk_rows: int = 512,
+    count: int | None = None,
 ) -> DataFrame:
     """Add the ``day``, from 0, on which each row is taken; null if not within ``days``.
 
@@ -37,6 +39,7 @@ def days_under_quota(
         quota: A queue takes rows in order, each day until this many have counted.
         days: How many days to work out.
         chunk_rows: How many places of a queue are gone through at a time.
+        count: About how many rows there are; if it is not given, they are counted.
     """
 
     def take(used: Column, item: Column) -> Column:
@@ -45,6 +48,9 @@ def days_under_quota(
 
     item = F.struct(place.alias("place"), spells.alias("spells"), F.struct("*").alias("row"))
     items = rows.select(queue, F.floor(place / chunk_rows), item).toDF(*_CHUNK, "item")
+    # Spark sizes tasks by compressed bytes, and these rows take many times that when gathered.
+    count = rows.count() if count is None else count
+    items = items.repartition(count // _ROWS_PER_TASK + 1, *_CHUNK)
     chunks = stage(items.groupBy(_CHUNK).agg(F.sort_array(F.collect_list("item")).alias("items")))
     used_in_chunk = F.aggregate("items", "start", take) - F.col("start")
     starts = _chunk_starts(chunks, used_in_chunk, quota * days)

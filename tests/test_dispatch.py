@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gavelpost.jobs import dispatch
 from gavelpost.jobs.dispatch import DISPATCH, dispatch_until, dispatched_reminder_emails
 from gavelpost.operators import quotas
-from gavelpost.storage.runs import DISPATCHED, DISPATCHED_EMAILS, RunStore
+from gavelpost.storage.runs import AUDIT, DISPATCHED, DISPATCHED_EMAILS, OUTBOX, RunStore
 from tests.support import RUN, days, frame, hours, make_tables, values
 
 WAITING = "box int, place int, spells array<struct<day: int, counts: boolean>>"
@@ -45,6 +46,33 @@ def test_a_mailbox_whose_messages_go_stale_daily_takes_one_pass(spark, monkeypat
     assert days_of(spark, rows, days=1000) == list(days_one_by_one(rows, 1000))
 
 
+def test_more_rows_are_gathered_by_more_tasks(spark, monkeypatch):
+    staged, stage = [], quotas.stage
+
+    def stage_and_keep(chunks):
+        staged.append(stage(chunks))
+        return staged[-1]
+
+    monkeypatch.setattr(quotas, "stage", stage_and_keep)
+    spells = F.array(F.struct(F.lit(0).alias("day"), F.lit(True).alias("counts")))
+    rows = spark.range(60_000, numPartitions=1)
+    quotas.days_under_quota(rows, F.col("id") % 100, F.col("id") / 100, spells, quota=3, days=1)
+    per_task = staged[0].groupBy(F.input_file_name()).agg(F.sum(F.size("items")).alias("rows"))
+    sizes = values(per_task, "rows")
+    assert sum(sizes) == 60_000 and max(sizes) < 30_000
+
+
+def test_waiting_messages_get_their_anchor_without_being_sorted(spread_spark, out, capsys):
+    store = RunStore(spread_spark, out)
+    attempt = store.begin("registration", RUN.run_id)
+    for table in (OUTBOX, AUDIT):
+        attempt.write(table, table.read(spread_spark))
+    attempt.commit()
+    dispatch._queued(store, RUN).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_daily_calls_on_a_growing_feed_store_the_emails_of_a_single_call(spark, out):
     changes = [
         {"invoice_id": 2, "changed_on": hours(20), "op": "delete"},
