@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 from urllib.parse import quote
@@ -20,18 +21,18 @@ from gavelpost.operators.changes import (
     replace_by_key,
 )
 from gavelpost.operators.decisions import queued
-from gavelpost.operators.eligibility import is_paid, is_pending
+from gavelpost.operators.eligibility import active_users, billed_invoices, is_paid, is_pending
 from gavelpost.operators.joins import union_all
 from gavelpost.operators.ledger import LEDGER_COLUMNS, price_invoices
 from gavelpost.operators.ordered import scan_in_order
 from gavelpost.plans import selection
 from gavelpost.sources.schemas import INVOICE_FIELDS, as_ddl
-from gavelpost.sources.tables import Source, read_tables
+from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.storage.batches import KeyedTable
 from gavelpost.storage.files import Location
 from gavelpost.storage.ranges import ROWS_PER_FILE, RangeTable
 from gavelpost.storage.runs import AUDIT, RETRACTIONS, STATE, RunStore
-from gavelpost.storage.scratch import output_folder, stage, stage_and_count
+from gavelpost.storage.scratch import output_folder, stage, stage_and_count, stage_by
 from gavelpost.storage.versions import publish
 
 __all__ = [
@@ -167,17 +168,26 @@ def change_feed_reminder_runs(
     tables, store = read_tables(spark, source).for_series(), RunStore.for_run(spark, out, run)
     tables.validate(["invoice", "invoice_change"])
     merged = store.root / "series_invoices" / f"run={quote(run.run_id, safe='')}"
-    logs, unmerged = [], tables.invoice_change
-    for number in range(runs):
-        now = run.now + timedelta(days=number * every_days)
-        each, current = replace(run, run_id=f"{run.run_id}-{now:%Y%m%d}", now=now), tables
-        if not all(store.holds(STATE, kind, each.run_id) for kind in INVOICE_KINDS):
-            is_made = F.col("changed_on") <= moment(now)
-            made, unmerged = unmerged.where(is_made), tables.invoice_change.where(~is_made)
-            current = tables.replace(invoice=merge_invoices(tables.invoice, made, merged))
+    clocks = (run.now + timedelta(days=number * every_days) for number in range(runs))
+    series = [replace(run, run_id=f"{run.run_id}-{now:%Y%m%d}", now=now) for now in clocks]
+    unfinished = {
+        number: each
+        for number, each in enumerate(series)
+        if not all(store.holds(STATE, kind, each.run_id) for kind in INVOICE_KINDS)
+    }
+    feed = _changes_by_run(tables.invoice_change, unfinished) if unfinished else None
+    logs, bidders = [], None
+    for number, each in enumerate(series):
+        current = tables
+        if number in unfinished:
+            made = feed.where(F.col("run_no") == number).drop("run_no")
+            invoices = merge_invoices(tables.invoice, made, merged)
+            if bidders is None:
+                bidders = _active_bidders(tables, invoices, feed)
+            current = tables.replace(invoice=invoices, users=bidders)
         run_cycle(current, store, each, INVOICE_KINDS)
         decided = union_all(store.read(AUDIT, kind, each.run_id) for kind in INVOICE_KINDS)
-        logs.append(decided.withColumn("run_at", moment(now)))
+        logs.append(decided.withColumn("run_at", moment(each.now)))
 
     so_far = Window.partitionBy("kind", "invoice_id").orderBy("run_at")
     times = F.count_if(F.col("outcome") == QUEUED).over(so_far).alias("times_reminded")
@@ -185,6 +195,21 @@ def change_feed_reminder_runs(
     return union_all(logs).select("run_at", *decision, times)
 
 
+def _changes_by_run(changes: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
+    """The changes that some runs merge, staged by the ``run_no`` of the first that sees them."""
+    seen_by = (F.when(F.col("changed_on") <= moment(run.now), no) for no, run in runs.items())
+    numbered = changes.withColumn("run_no", F.coalesce(*seen_by))
+    return stage_by(numbered.where(F.isnotnull("run_no")), "run_no")
+
+
+def _active_bidders(tables: Tables, invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The active users whom the invoices or their changes bill, staged for all jobs of a series."""
+    tables.validate(["users"])
+    versions = (billed_invoices(rows, tables.codes) for rows in (invoices, changes))
+    ids = union_all(rows.select(F.col("bidder_id").alias("id")) for rows in versions).distinct()
+    return stage(active_users(tables.users, tables.codes).join(ids, "id", "left_semi"))
+
+
 def invoice_status_history(
     spark: SparkSession, source: Source, out: str | None = None
 ) -> DataFrame:

@@ -55,6 +55,18 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Stage rows for readers that each want a part: a filter on the columns opens only its files.
+
+    The columns must have few values, and none may be an empty text.
+    """
+    folder = fresh_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(*columns).parquet(folder.path)
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(folder)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+
+
 def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Stage rows and count them, or those that meet a condition, in the same pass."""
     counter = Observation()

@@ -144,6 +144,18 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def watched(rows):
+    """The same rows, and an accumulator of how many of them all scans together have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 @contextmanager
 def running(spark, stream, *arguments):
     """Keep a stream running during a block, which gets a function that waits for a condition."""

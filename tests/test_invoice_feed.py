@@ -10,7 +10,7 @@ from gavelpost.jobs.cycle import run_cycle
 from gavelpost.plans import selection
 from gavelpost.reports.receivables import invoice_ledger
 from gavelpost.storage.files import Location
-from tests.support import RUN, days, files_below, hours, make_tables, values
+from tests.support import RUN, days, files_below, hours, make_tables, values, watched
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +118,37 @@ def test_a_series_joins_the_lots_once_and_still_follows_the_invoices(spark, out,
     assert selection.waiting_lots.call_count == 1
 
 
+def test_a_series_reads_the_feed_and_the_users_once(spark):
+    changes = [{"changed_on": days(day), "total_payment": day} for day in (0, 7, 15)]
+    tables = make_tables(spark, invoice=[{}], users=[{}, {}], invoice_change=changes)
+    (feed, changes_read), (users, users_read) = map(watched, (tables.invoice_change, tables.users))
+    tables = tables.replace(invoice_change=feed, users=users)
+    series = invoice_feed.change_feed_reminder_runs(spark, tables, runs=2)
+    assert values(series, "run_at", "balance") == [(days(0), 100), (days(7), 93)]
+    assert (changes_read.value, users_read.value) == (3, 2)
+
+
+def test_a_resumed_series_finds_the_bidders_of_stored_invoices_and_of_odd_changes(spark, out):
+    users = [{}, {"email": None}, {}, {"id": 3}, {"user_status_id": None}]
+    earlier = [{"changed_on": days(0), "bidder_id": 2}]
+    tables = make_tables(spark, invoice=[{}], users=users, invoice_change=earlier)
+    invoice_feed.change_feed_reminder_runs(spark, tables, RUN, out, runs=1)
+
+    added = {"op": "insert", "changed_on": days(14)}
+    later = [
+        *[{**added, "change_id": 2, "invoice_id": 2, "bidder_id": 3}] * 2,
+        {**added, "invoice_id": 3, "bidder_id": 5},
+        {**added, "invoice_id": 4, "bidder_id": None},
+        {**added, "invoice_id": 5, "changed_on": None},
+    ]
+    tables = make_tables(spark, invoice=[{}], users=users, invoice_change=later)
+    series = invoice_feed.change_feed_reminder_runs(spark, tables, RUN, out, runs=3)
+    assert values(series, "run_at", "invoice_id", "user_id", "outcome") == [
+        *((days(day), 1, 2, "missing_email") for day in (0, 7, 14)),
+        *[(days(14), 2, 3, "queued")] * 2,
+    ]
+
+
 def test_history_keeps_periods_of_zero_length(spark, tables):
     history = invoice_feed.invoice_status_history(spark, tables).where("invoice_id IN (1, 3, 4)")
     assert values(history) == [
