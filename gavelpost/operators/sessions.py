@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelpost.functions.times import EPOCH, add_minutes, moment
 from gavelpost.operators.joins import lookup_join
-from gavelpost.storage.scratch import stage
+from gavelpost.storage.scratch import stage_by
 
 
 def sessions(rows: DataFrame, key: str, time: str, subject: str, gap_minutes: int) -> DataFrame:
@@ -30,19 +30,29 @@ def sessions(rows: DataFrame, key: str, time: str, subject: str, gap_minutes: in
     )
     in_order = Window.partitionBy(key).orderBy("slot")
     carries_on = first_at <= add_minutes(F.lag(last_at).over(in_order), gap_minutes)
-    session_start = F.max(F.when(carries_on, None).otherwise(first_at)).over(in_order)
-    spans = stage(
-        slots.withColumn("first_at", session_start)
-        .groupBy(key, first_at)
-        .agg(F.max(last_at).alias("last_at"), F.sum("rows").alias("rows"))
+    goes_on = F.lead(first_at).over(in_order) <= add_minutes(last_at, gap_minutes)
+    so_far = F.sum("rows").over(in_order)
+
+    def at_start(rising: Column) -> Column:
+        return F.max(F.when(carries_on, None).otherwise(rising)).over(in_order)
+
+    # The last slot of a session stands for it, which spares a second aggregation.
+    running = slots.select(
+        key,
+        at_start(first_at).alias("first_at"),
+        last_at,
+        (so_far - at_start(so_far - F.col("rows"))).alias("rows"),
+        goes_on.eqNullSafe(True).alias("goes_on"),
     )
+    spans = running.where("NOT goes_on").drop("goes_on")
+    staged = stage_by(spans.withColumn("single", F.col("rows") == 1), "single")
+    single, several = (staged.where(part).drop("single") for part in ("single", "NOT single"))
 
     # Distinct counts do not add up, so a session of several rows has to look at them again.
-    is_single = F.col("rows") == 1
     its_slots = F.explode(F.sequence(slot_of(first_at), slot_of(last_at)))
     recounted = (
-        lookup_join(slotted, spans.where(~is_single).withColumn("slot", its_slots), [key, "slot"])
+        lookup_join(slotted, several.withColumn("slot", its_slots), [key, "slot"])
         .groupBy(spans.columns)
         .agg(F.count_distinct(subject).alias("subjects"))
     )
-    return recounted.unionByName(spans.where(is_single).withColumn("subjects", F.lit(1)))
+    return recounted.unionByName(single.withColumn("subjects", F.lit(1)))

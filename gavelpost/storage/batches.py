@@ -9,7 +9,7 @@ only the weeks that it asks for. Batches are numbered from 0, and writing one ag
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -151,6 +151,13 @@ class AppendTable(Segments):
         """The table after batch ``as_of``, by default the newest; or its rows of some span."""
         return self._limit(self.open(self._weeks(as_of, during)), during)
 
+    def read_spans(self, as_of: int, spans: Iterable[Span]) -> DataFrame:
+        """All rows that were added, by batch ``as_of``, to the weeks that the spans touch."""
+        stored, touched = self._weeks(as_of), {}
+        for span in spans:
+            touched |= self.select(stored, span)
+        return self.open(touched)
+
     def _weeks(self, as_of: int | None, during: Span | None = None) -> Manifest:
         as_of = self.batches() - 1 if as_of is None else as_of
         return self.select(self._manifests[as_of] if as_of >= 0 else {}, during)

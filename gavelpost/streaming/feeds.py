@@ -280,6 +280,12 @@ def time_span(rows: DataFrame, first: Column | str, last: Column | str | None =
     return NEVER if None in tuple(bounds) else Span(*bounds)
 
 
+def daily_spans(rows: DataFrame, first: str, last: str) -> list[Span]:
+    """A ``time_span`` for each day on which rows begin, so one late row adds only its own week."""
+    bounds = rows.groupBy(F.to_date(first)).agg(F.min(first), F.max(last)).collect()
+    return [Span(*times) for _, *times in bounds]
+
+
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of a stream once, in the batch that first brings it; needs output mode 'update'.
 

@@ -23,8 +23,8 @@ from gavelpost.session import side_by_side
 from gavelpost.sources.schemas import SPECS
 from gavelpost.sources.tables import Source, Tables
 from gavelpost.storage.batches import AppendTable, KeyedTable
-from gavelpost.storage.scratch import stage
-from gavelpost.streaming.feeds import Feed, StreamJob, first_arrivals, time_span
+from gavelpost.storage.scratch import stage, stage_and_count
+from gavelpost.streaming.feeds import Feed, StreamJob, daily_spans, first_arrivals, time_span
 
 __all__ = [
     "stream_registration_dedup",
@@ -131,14 +131,25 @@ def stream_registration_bursts(
     bursts = KeyedTable(job.folder / "table", BURST_SCHEMA, ["user_id", "last_at"], "last_at")
     seen = AppendTable(job.folder / "registrations", REGISTRATION_SCHEMA, "registered_on")
 
+    def near_bursts(arrived: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored bursts, if any, once for each ``day`` of the batch that they reach."""
+        if batch_id == 0:
+            return None
+        by_day = arrived.groupBy(day_number("registered_on").alias("day"))
+        days = stage(by_day.agg(F.min("registered_on").alias("earliest")))
+        reach = add_minutes("earliest", -gap_minutes)
+        recent = bursts.versions(batch_id - 1, time_span(days, reach))
+        near, count = stage_and_count(_on_days_of(_days_in_reach(recent, gap_minutes), days))
+        return near if count else None
+
     def regroup(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.isnotnull("registered_on"))
         seen.append(batch_id, arrived)
-        reach = add_minutes("registered_on", -gap_minutes)
-        recent = bursts.versions(batch_id - 1, time_span(arrived, reach))
-        reopened = stage(_reopened_bursts(recent, arrived, gap_minutes))
-        earlier = seen.read(batch_id - 1, time_span(reopened, "first_at", "last_at"))
-        rows = arrived.unionByName(_rows_of_bursts(earlier, reopened))
+        rows, reopened = arrived, None
+        if (near := near_bursts(arrived, batch_id)) is not None:
+            reopened = stage(_reopened_bursts(near, arrived, gap_minutes))
+            earlier = seen.read_spans(batch_id - 1, daily_spans(reopened, "first_at", "last_at"))
+            rows = arrived.unionByName(stage(_rows_of_bursts(earlier, reopened)))
         regrouped = sessions(rows, "user_id", "registered_on", "auction_id", gap_minutes)
         named = regrouped.withColumnsRenamed({"rows": "registrations", "subjects": "auctions"})
         bursts.upsert(batch_id, named, removed=reopened)
@@ -147,23 +158,31 @@ def stream_registration_bursts(
     return bursts.read()
 
 
-def _reopened_bursts(bursts: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+def _days_in_reach(bursts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each burst on every ``day`` that comes within its gap."""
+    start, end = _reach(gap_minutes)
+    return bursts.select("user_id", "first_at", "last_at", _each_day(start, end).alias("day"))
+
+
+def _reach(gap_minutes: int) -> tuple[Column, Column]:
+    return add_minutes("first_at", -gap_minutes), add_minutes("last_at", gap_minutes)
+
+
+def _reopened_bursts(daily: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The bursts within the gap of the time that their bidder's new rows span on some day.
 
     Superseded bursts may be among those given. Bursts only grow, so each of them lies inside a
     current one, which is reopened whenever it is.
     """
-    start, end = add_minutes("first_at", -gap_minutes), add_minutes("last_at", gap_minutes)
+    start, end = _reach(gap_minutes)
     dated = arrived.withColumn("day", day_number("registered_on"))
-    daily = bursts.withColumn("day", _each_day(start, end))
     spans = (
         _on_days_of(dated, daily)
         .groupBy("user_id", "day")
         .agg(F.min("registered_on").alias("earliest"), F.max("registered_on").alias("latest"))
     )
     return (
-        _on_days_of(daily, dated)
-        .join(spans, ["user_id", "day"])
+        daily.join(spans, ["user_id", "day"])
         .where((F.col("earliest") <= end) & (F.col("latest") >= start))
         .groupBy("user_id", "last_at")
         .agg(F.min("first_at").alias("first_at"))

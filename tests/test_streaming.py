@@ -235,6 +235,37 @@ def test_a_late_row_rewrites_only_the_bursts_near_it(spark, deliver, out):
     assert bursts_after(-0.75) == [(hours(-0.75), hours(0.25), 3), *later]
 
 
+def test_late_rows_open_only_the_weeks_of_the_bursts_near_them(spark, deliver, out):
+    def bursts_after(*times):
+        feed = deliver("auction_bidder", *({"registered_on": hours(at)} for at in times))
+        stored = registrations.stream_registration_bursts(spark, make_tables(spark), out, feed)
+        return values(stored, "registrations")
+
+    assert bursts_after(0, 400, 800) == [1, 1, 1]
+    _, between, _ = sorted(Path(out, "registration_bursts", "registrations").rglob("*.parquet"))
+    between.write_text("Made up for the test: not Parquet, so reading this file fails.")
+    assert bursts_after(0.25, 800.25) == [1, 2, 2]
+
+
+def test_bursts_keep_repeats_and_cross_weeks_whatever_is_null(spark, deliver, out):
+    def bursts_after(*rows):
+        feed = deliver("auction_bidder", *rows)
+        stored = registrations.stream_registration_bursts(spark, make_tables(spark), out, feed)
+        return values(stored)
+
+    def at(hour, **columns):
+        return {"registered_on": hours(hour), **columns}
+
+    # Stored weeks begin on Thursdays, and one does so 72 hours after the default clock.
+    assert bursts_after({"registered_on": None}) == []
+    bursts_after(at(71.5), at(71.5), at(72, auction_id=2), at(0, auction_id=None))
+    assert bursts_after(at(71), at(9, user_id=None), *[at(20, user_id=None)] * 2) == [
+        (None, hours(9), hours(9), 1, 1),
+        (1, hours(0), hours(0), 1, 1),
+        (1, hours(71), hours(72), 4, 2),
+    ]
+
+
 def test_a_late_change_displaces_the_accepted_ones_after_it(spark, deliver, out):
     def accepted_after(*times):
         feed = deliver("invoice_change", *({"change_id": t, "changed_on": hours(t)} for t in times))
