@@ -44,7 +44,7 @@ from gavelpost.storage.runs import (
     RunConflictError,
     RunStore,
 )
-from gavelpost.storage.scratch import stage
+from gavelpost.storage.scratch import stage, stage_by
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +85,8 @@ def run_cycle(
     elif jobs:
         decided = dict(zip(jobs, side_by_side(tables.spark, [job.decide for job in jobs])))
         placed = place_messages(store, run, {job.kind: passing(decided[job]) for job in jobs})
+        # Each kind writes those that fit and those that do not, and reads no others.
+        placed = stage_by(placed, "kind", "fits")
         finishes = (
             partial(job.finish, rows, partial(write_placed, job.attempt, placed, run), after_outbox)
             for job, rows in decided.items()

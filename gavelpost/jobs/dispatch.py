@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT, REGISTRATION, Run
+from gavelpost.domain import DEFAULT_RUN, PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.functions.times import (
     HOURS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -37,6 +37,7 @@ from gavelpost.operators.joins import hashed_lookup_join, lookup_join, union_all
 from gavelpost.operators.ledger import price_invoices
 from gavelpost.operators.mailboxes import subject_id
 from gavelpost.operators.quotas import days_under_quota
+from gavelpost.plans.selection import with_lots_counted
 from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.storage.runs import (
@@ -99,6 +100,9 @@ def dispatched_reminder_emails(
     """
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     last = _last_clock(until, out)
+    if not store.holds(OUTBOX, PICKUP, run.run_id):
+        # The pickup job and the emails of both parts all ask which lots are waiting.
+        tables = with_lots_counted(tables)
     for clock in (min(run.now + timedelta(days=first_days - 1), last), last):
         dispatch_until(tables, store, run, clock, limit, standard_wording)
     about = F.coalesce("invoice_id", "auction_id").alias("subject_id")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gavelpost.domain import DEFAULT_RUN, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.jobs.cycle import decisions_of_run, messages_of_run
-from gavelpost.operators import fulfilment
 from gavelpost.operators.cadence import main_account_id, with_zone
 from gavelpost.operators.joins import hashed_lookup_join, lookup_join, union_all
 from gavelpost.operators.mailboxes import subject_id
@@ -91,9 +90,8 @@ def render_emails(
 
     The columns in ``carry`` stay. Without ``standard_wording``, a field that no table sets is null.
     """
-    lines = fulfilment.lines_on_lots(tables.invoice_item, selection.waiting_lots(tables))
-    lots = lines.groupBy(F.col("invoice_id").alias("subject_id"), F.lit(PICKUP).alias("kind"))
-    lots = lots.agg(F.count_distinct("lot_item_id").alias("lots"))
+    about = F.col("invoice_id").alias("subject_id"), F.lit(PICKUP).alias("kind")
+    lots = selection.waiting_lot_counts(tables).select(*about, "lots")
     counted = hashed_lookup_join(messages, lots, _SUBJECT, "left")
     # The texts come last, so that no shuffle by subject carries a copy of them for each message.
     worded = _worded(counted, tables, run, standard_wording)

@@ -69,14 +69,16 @@ def days_under_quota(
 
 def _chunk_starts(chunks: DataFrame, used: Column, most: int) -> DataFrame:
     """For queues of several chunks, the quota used at each one's ``start``, up to ``most``."""
-    long_queues = chunks.groupBy("queue").count().where("count > 1")
-    guessed = chunks.join(long_queues, "queue", "semi").withColumn("start", F.lit(0).cast("long"))
+    # Once Spark knows how few the long queues are, it finds their chunks without a shuffle.
+    long_queues = stage(chunks.groupBy("queue").count().where("count > 1"))
+    long_chunks = stage(chunks.join(long_queues, "queue", "semi"))
+    guessed = long_chunks.withColumn("start", F.lit(0).cast("long"))
     ledger, wrong = stage_and_count(guessed.select(*_CHUNK, "start", used.alias("used")))
     while wrong:
         summed = scan_in_order(ledger, ["queue"], ["chunk"], sums={"upto": F.col("used")})
         start = F.least(F.col("upto") - F.col("used"), F.lit(most))
         moved = summed.where(start != F.col("start"))
-        again = chunks.join(moved.select(*_CHUNK, start.alias("start"), "used"), _CHUNK)
+        again = long_chunks.join(moved.select(*_CHUNK, start.alias("start"), "used"), _CHUNK)
         redone = again.select(*_CHUNK, "start", used.alias("used"), F.col("used").alias("guess"))
         right = summed.where(start == F.col("start")).withColumn("guess", F.col("used"))
         revised = redone.unionByName(right.drop("upto"))

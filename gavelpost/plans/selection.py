@@ -84,6 +84,24 @@ def pickups(tables: Tables) -> DataFrame:
     return fulfilment.invoices_awaiting_pickup(paid_invoices(tables), waiting)
 
 
+def waiting_lot_counts(tables: Tables) -> DataFrame:
+    """For each invoice that bills any, the number of ``lots`` that are waiting to be collected."""
+
+    def count() -> DataFrame:
+        lines = fulfilment.lines_on_lots(tables.invoice_item, waiting_lots(tables))
+        return lines.groupBy("invoice_id").agg(F.count_distinct("lot_item_id").alias("lots"))
+
+    return tables.derived("waiting_lot_counts", _LINE_INPUTS, count)
+
+
+def with_lots_counted(tables: Tables) -> Tables:
+    """The tables with ``waiting_lot_counts`` staged, which then serve ``pickups`` too."""
+    tables.validate(_LINE_INPUTS)
+    counts = stage(waiting_lot_counts(tables))
+    known = {"waiting_lot_counts": counts, "billing_waiting_lots": counts.select("invoice_id")}
+    return tables.knowing(known, _LINE_INPUTS)
+
+
 def scheduled_auctions(tables: Tables) -> DataFrame:
     """Auctions of active accounts that have parameters, with ``lead_hours`` and ``is_open``."""
     return (

@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gavelpost.jobs import dispatch
+from gavelpost.jobs import cycle, dispatch
 from gavelpost.jobs.dispatch import DISPATCH, dispatch_until, dispatched_reminder_emails
 from gavelpost.operators import quotas
 from gavelpost.storage.runs import AUDIT, DISPATCHED, DISPATCHED_EMAILS, OUTBOX, RunStore
-from tests.support import RUN, days, frame, hours, make_tables, values
+from tests.support import RUN, days, frame, hours, make_tables, values, watched
 
 WAITING = "box int, place int, spells array<struct<day: int, counts: boolean>>"
 
@@ -102,6 +102,39 @@ def test_daily_calls_on_a_growing_feed_store_the_emails_of_a_single_call(spark,
     assert ids[0] == ids[1]
 
 
+def test_the_lots_are_read_once_for_the_run_and_all_its_emails(spark):
+    lines = [(1, 1), (1, 1), (1, 2), (1, None), (2, 2), (2, 3), (3, 3), (None, 1)]
+    tables = make_tables(
+        spark,
+        invoice=[{"invoice_status_id": 2}] * 3,
+        invoice_item=[{"invoice_id": invoice, "lot_item_id": lot} for invoice, lot in lines],
+        lot_item=[{}, {}, {"id": 2}, {"id": 3, "active": None}],
+        auction_lot_item=[{"lot_item_id": lot} for lot in (1, 1, 2, 3, None)],
+        account_wording=[{"template_key": "pickup_reminder", "subject": "{lots} waiting"}],
+    )
+    listings, read = watched(tables.auction_lot_item)
+    tables = tables.replace(auction_lot_item=listings)
+    emails = dispatched_reminder_emails(spark, tables, limit=1, first_days=1)
+    assert values(emails, "sent_at", "subject") == [(days(0), "2 waiting"), (days(1), "1 waiting")]
+    # The registration job makes the only other pass, for the times at which lots close.
+    assert read.value <= 2 * 5
+
+
+def test_placed_messages_are_read_once_for_all_outboxes(spark, out, monkeypatch):
+    place_messages, reads = cycle.place_messages, []
+
+    def place_and_watch(*arguments):
+        placed, read = watched(place_messages(*arguments))
+        reads.append(read)
+        return placed
+
+    monkeypatch.setattr(cycle, "place_messages", place_and_watch)
+    store = RunStore(spark, out)
+    dispatch_until(make_tables(spark, invoice=[{}] * 3), store, RUN, days(-1), limit=2)
+    assert values(store.read(OUTBOX), "queue.place") == [1, 2]
+    assert [read.value for read in reads] == [3]
+
+
 def test_nothing_is_handed_over_before_its_day(spark, out):
     tables, options = make_tables(spark, invoice=[{}] * 3), {"limit": 1, "standard_wording": True}
     assert dispatched_reminder_emails(spark, tables, RUN, out, until=hours(-1), **options).isEmpty()
