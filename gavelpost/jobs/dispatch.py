dispatched_reminder_emails: stop rereading messages and wording

Symptom: The dispatch scanned its messages just to count them, read registration messages to look for invoice changes, grouped all mailboxes to find the long queues, and checked the wording again for each part.
Evidence: For 384,608 emails the outbox and the deferred messages were scanned three times each, and 230,184 queue chunks were grouped to find 3 long queues.
Fix: The count comes from the run's counters, only invoice messages meet the change feed, long queues are found by a filter, and both parts share the checked wording.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1543 -> 1201 s, shuffle 4.69 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.66 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 319 -> 188 MB; at 6 GB of input CPU 5069 -> 3776 s, shuffle 35.06 -> 22.34 GB, spill 0.00 -> 0.00 GB, read 31.15 -> 22.16 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1313 -> 1206 s, shuffle 4.96 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.32 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 306 -> 188 MB.

@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpost.domain import DEFAULT_RUN, PAYMENT, PICKUP, REGISTRATION, Run
+from gavelpost.domain import DEFAULT_RUN, INVOICE_KINDS, KINDS, PAYMENT, PICKUP, REGISTRATION, Run
 from gavelpost.functions.times import (
     HOURS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -30,7 +30,7 @@ from gavelpost.functions.times import (
     time_of_day,
 )
 from gavelpost.jobs.cycle import run_cycle
-from gavelpost.jobs.rendering import render_emails
+from gavelpost.jobs.rendering import WORDING_TABLES, render_emails
 from gavelpost.operators.changes import CHANGE_ORDER, is_delete, latest_by_key
 from gavelpost.operators.eligibility import is_paid, is_pending
 from gavelpost.operators.joins import hashed_lookup_join, lookup_join, union_all
@@ -42,6 +42,7 @@ from gavelpost.session import side_by_side
 from gavelpost.sources.tables import Source, Tables, read_tables
 from gavelpost.storage.runs import (
     AUDIT,
+    COUNTERS,
     DEFERRED,
     DISPATCH_PROGRESS,
     DISPATCHED,
@@ -101,8 +102,8 @@ def dispatched_reminder_emails(
     tables, store = read_tables(spark, source), RunStore.for_run(spark, out, run)
     last = _last_clock(until, out)
     if not store.holds(OUTBOX, PICKUP, run.run_id):
-        # The pickup job and the emails of both parts all ask which lots are waiting.
-        tables = with_lots_counted(tables)
+        # The emails of both parts share their wording, and with the pickup job the waiting lots.
+        tables = with_lots_counted(tables, also_steady=WORDING_TABLES)
     for clock in (min(run.now + timedelta(days=first_days - 1), last), last):
         dispatch_until(tables, store, run, clock, limit, standard_wording)
     about = F.coalesce("invoice_id", "auction_id").alias("subject_id")
@@ -136,10 +137,15 @@ def dispatch_until(
         raise RunConflictError(f"the dispatch of run {run.run_id} was overtaken; start it again")
 
     start = run.now + timedelta(days=first_day)
-    waiting = store.read(UNDISPATCHED, DISPATCH, parts[-1]) if parts else _queued(store, run)
-    count = progress["waiting"] if parts else _placed(store, run).count()
+    if parts:
+        waiting = requests = store.read(UNDISPATCHED, DISPATCH, parts[-1])
+        count = progress["waiting"]
+    else:
+        waiting, requests = _queued(store, run), _placed(store, run)
+        count = _messages_queued(store, run)
+    changes = _invoice_fates(requests, tables, start, days)
     spells = F.transform("fates", lambda fate: _spell(fate.day, fate.result == SENT))
-    fated, queue = _with_fates(waiting, tables, run, start, days), F.col("queue")
+    fated, queue = _with_fates(waiting, changes, run, start), F.col("queue")
     dated = days_under_quota(fated, queue.mailbox, queue.place, spells, limit, days, count=count)
     fate = F.try_element_at(F.filter("fates", lambda fate: fate.day <= F.col("day")), F.lit(-1))
     is_left = F.col("day").isNull()
@@ -192,6 +198,11 @@ def _placed(store: RunStore, run: Run) -> DataFrame:
     return stored.where("queue IS NOT NULL")
 
 
+def _messages_queued(store: RunStore, run: Run) -> int:
+    """How many messages a run has placed at most: its counters include the copies merged since."""
+    return sum(store.read_record(COUNTERS, kind, run.run_id)["messages_queued"] for kind in KINDS)
+
+
 def _queued(store: RunStore, run: Run) -> DataFrame:
     """All messages of a limited run, with the ``balance`` and ``anchor`` that it found."""
     stored = _placed(store, run)
@@ -203,9 +214,7 @@ def _queued(store: RunStore, run: Run) -> DataFrame:
     return found.select(*stored.columns, "balance", "anchor")
 
 
-def _with_fates(
-    messages: DataFrame, tables: Tables, run: Run, start: datetime, days: int
-) -> DataFrame:
+def _with_fates(messages: DataFrame, changes: DataFrame, run: Run, start: datetime) -> DataFrame:
     """Add ``fates``: what becomes of a message from which day after ``start`` on."""
     number = F.col("context.subject_no")
     # Whatever a run finds due may go out on the run's own day, even if it has begun.
@@ -214,8 +223,7 @@ def _with_fates(
     later = F.coalesce(F.when(F.col("kind") == REGISTRATION, expires), "changes", F.array())
     fates = F.concat(F.array(_fate(F.lit(0), F.lit(SENT), number)), later)
     # A hash table of the few changed messages spares sorting all the whole ones.
-    changes = _invoice_fates(messages, tables, start, days).hint("shuffle_hash")
-    changed = messages.join(changes, "message_id", "left")
+    changed = messages.join(changes.hint("shuffle_hash"), "message_id", "left")
     return changed.select(*messages.columns, fates.alias("fates"))
 
 
@@ -225,7 +233,8 @@ def _invoice_fates(messages: DataFrame, tables: Tables, start: datetime, days: i
     dated = tables.invoice_change.withColumn("day", day).where(F.col("day") < days)
     daily = latest_by_key(dated, ["invoice_id", "day"], CHANGE_ORDER)
     queued = F.struct("account_id", "context.user_id").alias("queued")
-    about = messages.select("message_id", "kind", "context.invoice_id", queued)
+    of_invoices = messages.where(F.col("kind").isin(*INVOICE_KINDS))
+    about = of_invoices.select("message_id", "kind", "context.invoice_id", queued)
     changes = lookup_join(daily, about, "invoice_id")
 
     is_payment, codes = F.col("kind") == PAYMENT, tables.codes

@@ -27,6 +27,7 @@ __all__ = ["reminder_email_rendering", "wording_placeholder_check"]
 
 EMAIL = "email"
 FIELDS = ("subject", "body")
+WORDING_TABLES = ("account_wording", "auction_wording")
 
 # Each placeholder, and the one kind that can fill it if not all can.
 PLACEHOLDERS = {
@@ -194,9 +195,15 @@ def _worded(messages: DataFrame, tables: Tables, run: Run, standard: bool = True
 def _wording(tables: Tables, level: str) -> DataFrame:
     """The stored wording of accounts or auctions. Copies of a row count once."""
     owned = tables.optional(f"{level}_wording").withColumnRenamed(f"{level}_id", "owner_id")
-    rows = owned.select("owner_id", "template_key", *FIELDS).distinct()
-    if clash := rows.groupBy("owner_id", "template_key").count().where("count > 1").first():
-        raise SourceError(f"{level} {clash.owner_id} has several texts for {clash.template_key}")
+
+    def checked() -> DataFrame:
+        texts = owned.select("owner_id", "template_key", *FIELDS).distinct()
+        if clash := texts.groupBy("owner_id", "template_key").count().where("count > 1").first():
+            owner = f"{level} {clash.owner_id}"
+            raise SourceError(f"{owner} has several texts for {clash.template_key}")
+        return texts
+
+    rows = tables.derived(("wording", level), [f"{level}_wording"], checked)
     return rows.withColumns({f: _sourced(F.col(f), level, F.col("owner_id")) for f in FIELDS})
 
 

@@ -68,9 +68,9 @@ def days_under_quota(
 
 
 def _chunk_starts(chunks: DataFrame, used: Column, most: int) -> DataFrame:
-    """For queues of several chunks, the quota used at each one's ``start``, up to ``most``."""
+    """For queues not within chunk 0, the quota used at each chunk's ``start``, up to ``most``."""
     # Once Spark knows how few the long queues are, it finds their chunks without a shuffle.
-    long_queues = stage(chunks.groupBy("queue").count().where("count > 1"))
+    long_queues = stage(chunks.where("chunk != 0").select("queue").distinct())
     long_chunks = stage(chunks.join(long_queues, "queue", "semi"))
     guessed = long_chunks.withColumn("start", F.lit(0).cast("long"))
     ledger, wrong = stage_and_count(guessed.select(*_CHUNK, "start", used.alias("used")))

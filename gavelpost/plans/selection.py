@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,12 +96,15 @@ def waiting_lot_counts(tables: Tables) -> DataFrame:
     return tables.derived("waiting_lot_counts", _LINE_INPUTS, count)
 
 
-def with_lots_counted(tables: Tables) -> Tables:
-    """The tables with ``waiting_lot_counts`` staged, which then serve ``pickups`` too."""
+def with_lots_counted(tables: Tables, also_steady: Iterable[str] = ()) -> Tables:
+    """The tables with ``waiting_lot_counts`` staged, which then serve ``pickups`` too.
+
+    What is derived from the tables named in ``also_steady`` is staged on its first use.
+    """
     tables.validate(_LINE_INPUTS)
     counts = stage(waiting_lot_counts(tables))
     known = {"waiting_lot_counts": counts, "billing_waiting_lots": counts.select("invoice_id")}
-    return tables.knowing(known, _LINE_INPUTS)
+    return tables.knowing(known, [*_LINE_INPUTS, *also_steady])
 
 
 def scheduled_auctions(tables: Tables) -> DataFrame:

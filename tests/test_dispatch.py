@@ -40,6 +40,12 @@ def test_queues_in_many_chunks_equal_going_through_them_one_by_one(spread_spark,
     assert found == list(days_one_by_one(rows, days))
 
 
+def test_queues_may_begin_at_any_place(spark):
+    places = [range(4), range(33, 38), range(14, 20), range(-3, 3)]
+    rows = [(box, place, [(0, True)]) for box, taken in enumerate(places) for place in taken]
+    assert days_of(spark, rows, days=9, chunk_rows=16) == list(days_one_by_one(rows, 9))
+
+
 def test_a_mailbox_whose_messages_go_stale_daily_takes_one_pass(spark, monkeypatch):
     monkeypatch.setattr(quotas, "scan_in_order", lambda *_, **__: pytest.fail("a second pass"))
     rows = [(1, place, [(0, True), (place // 13 + 1, place % 13 < 3)]) for place in range(200)]
@@ -120,6 +126,26 @@ def test_the_lots_are_read_once_for_the_run_and_all_its_emails(spark):
     assert read.value <= 2 * 5
 
 
+def test_both_parts_share_the_wording_and_count_no_messages(spark, monkeypatch):
+    wording = [
+        *[{"account_id": 1, "subject": "{subject_no}: {balance}", "body": None}] * 2,
+        {"account_id": None, "subject": "of no account"},
+    ]
+    change = {"change_id": 1, "invoice_id": 2, "invoice_no": None, "total_payment": 30}
+    changes = [change, change, {"invoice_id": None, "op": "delete"}]
+    tables = make_tables(spark, invoice=[{}, {}], invoice_change=changes, account_wording=wording)
+    texts, read = watched(tables.account_wording)
+    tables = tables.replace(account_wording=texts)
+    monkeypatch.setattr(type(texts), "count", lambda _: pytest.fail("a pass just to count"))
+    emails = dispatched_reminder_emails(spark, tables, limit=1, first_days=1)
+    assert values(emails, "sent_at", "subject", "body") == [
+        (days(0), "1001: 100.00", None),
+        (days(1), "2: 70.00", None),
+    ]
+    # One pass looks for clashing texts, and one stages them.
+    assert read.value == 2 * len(wording)
+
+
 def test_placed_messages_are_read_once_for_all_outboxes(spark, out, monkeypatch):
     place_messages, reads = cycle.place_messages, []
 
