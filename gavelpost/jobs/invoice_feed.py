@@ -77,13 +77,14 @@ def merge_invoices(
         stored = union_all([table.read(), first_rows])
 
     origin = F.when(F.col("origin") != "added", "replaced").otherwise("added")
-    newer = newer_changes(changes, stored, "origin")
-    newer = newer.withColumns({"origin": origin, "deleted": is_delete()}).select(stored.columns)
-    newer, count = stage_and_count(newer)
+    newer = newer_changes(changes, stored, "origin").withColumn("unseen", F.isnull("origin"))
+    newer = newer.withColumns({"origin": origin, "deleted": is_delete()})
+    newer, count = stage_and_count(newer.select(*stored.columns, "unseen"))
     if table.versions:
-        table.upsert(newer)
+        table.upsert(newer, added="unseen")
     else:
-        table.fill(replace_by_key(stored, newer, ["invoice_id"]), originals.count() + count)
+        merged = replace_by_key(stored, newer.drop("unseen"), ["invoice_id"])
+        table.fill(merged, originals.count() + count)
     return stored_invoices(folder, table.versions - 1)
 
 

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gavelpost.operators.changes import latest_by_key, replace_by_key
@@ -105,18 +105,22 @@ class RangeTable:
         files = count / self._rows_per_file
         self._commit(write_sorted(rows, self._folder, self._new_name(), [self._key], files))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, added: str | None = None) -> None:
         """Store a version in which ``rows``, one per key, replace or join the others.
 
         Only the files that own those keys are read and written again, and without rows there is no
         new version. A file that could grow beyond twice the usual size is split. ``rows`` is read
         several times, so stage it first.
+
+        ``added`` may name a further column of ``rows`` that is true where the table lacks the key.
+        What a rewritten file holds is then known beforehand, and it need not be read back.
         """
         files = self.files()
         key = F.col(self._key)
         owner = _count_leading([file.first for file in files[1:]], lambda first: first <= key)
-        arriving = rows.groupBy(owner.alias("owner")).count().collect()
-        sizes = {n: count + (files[n].rows if files else 0) for n, count in arriving}
+        arriving = _arrivals(rows, key, owner, F.col(added) if added else F.lit(False))
+        rows = rows.drop(added) if added else rows
+        sizes = {n: new.rows + (files[n].rows if files else 0) for n, new in arriving.items()}
         full = [n for n in sizes if sizes[n] > 2 * self._rows_per_file]
         roomy = sorted(sizes.keys() - full)
 
@@ -131,7 +135,11 @@ class RangeTable:
             # The shuffle and sort that form a file also put each new row beside the old one.
             dealt = old.unionByName(new).withColumn(_TASK, task).repartitionById(len(roomy), _TASK)
             one_each = latest_by_key(dealt, [_TASK, self._key], ["_is_new"]).drop("_is_new")
-            after += _write_partitions(one_each, self._folder, self._new_name(), [self._key])
+            if added and files:
+                known = [_grown(files[n], arriving[n]) for n in roomy]
+                after += _write_known(one_each, self._folder, self._new_name(), self._key, known)
+            else:
+                after += _write_partitions(one_each, self._folder, self._new_name(), [self._key])
         if full:
             # A folder for each former file keeps the new ones from reaching across untouched ones.
             merged = replace_by_key(stored(full), rows.where(owner.isin(full)), [self._key])
@@ -151,6 +159,34 @@ class RangeTable:
         self.versions += 1
 
 
+def _arrivals(rows: DataFrame, key: Column, owner: Column, added: Column) -> dict[int, Row]:
+    """By owning file: how many ``rows`` arrive, their ``ends`` and how many keys are ``added``."""
+    summary = rows.groupBy(owner.alias("owner")).agg(
+        F.count("*").alias("rows"),
+        F.array_compact(F.array(F.min(key), F.max(key))).alias("ends"),
+        F.count(F.when(added, key)).alias("added"),
+    )
+    return {row.owner: row for row in summary.collect()}
+
+
+def _grown(file: KeyFile, arriving: Row) -> KeyFile:
+    """A file with its arrivals. If it had repeated keys, ``rows`` is an upper bound."""
+    ends = [file.first, file.last, *arriving.ends]
+    return file._replace(first=min(ends), last=max(ends), rows=file.rows + arriving.added)
+
+
+def _write_known(
+    rows: DataFrame, root: Location, name: str, key: str, known: Sequence[KeyFile]
+) -> list[KeyFile]:
+    """Write exactly one file for each task, in order, and give its path to what is ``known``."""
+    pieces = rows.withColumnRenamed(_TASK, _PIECE_OF).sortWithinPartitions(_PIECE_OF, key)
+    pieces.write.option("maxRecordsPerFile", 0).partitionBy(_PIECE_OF).parquet((root / name).path)
+    return [
+        known[int(folder.split("=")[1])]._replace(path=f"{name}/{folder}/{file}")
+        for folder, file in (root / name).find(f"{_PIECE_OF}=*/part-*.parquet")
+    ]
+
+
 def _write_partitions(
     rows: DataFrame, root: Location, name: str, order: Sequence[str], **options: object
 ) -> list[KeyFile]:

@@ -35,6 +35,41 @@ def test_upserts_equal_a_dictionary_and_keep_files_apart_and_bounded(spark, out)
     assert table.versions == 4 and table.read(0).count() == 100
 
 
+def upserted(spark, out, keys, added=None, repeated=()):
+    """A table of three files after new values for some keys, which may say if they are added."""
+    table, stored = RangeTable(Location(spark, out), ROWS, "key", 10), range(0, 300, 10)
+    table.fill(frame(spark, [(key, 0) for key in (*stored, *repeated)], ROWS), len(stored))
+    rows = frame(spark, [(key, 1, key not in stored) for key in keys], f"{ROWS}, new boolean")
+    table.upsert(rows if added else rows.drop("new"), added)
+    return table
+
+
+def test_files_are_not_read_back_if_the_added_keys_are_known(spark, out, monkeypatch):
+    keys = [None, -5, 10, 15, 290, 400]
+    plain = upserted(spark, f"{out}/plain", keys)
+    opened, parquet = [], type(spark.read).parquet
+    monkeypatch.setattr(
+        type(spark.read), "parquet", lambda *given: opened.append(given[-1]) or parquet(*given)
+    )
+    told = upserted(spark, f"{out}/told", keys, "new")
+    rewritten = told.files()[0].path.split("/")[0]
+    assert opened and not any(path.endswith(rewritten) for path in opened)
+    assert [file[:3] for file in told.files()] == [file[:3] for file in plain.files()]
+    assert values(told.read()) == values(plain.read())
+    assert 400 in values(told.read(keys=frame(spark, [(400,)], "key bigint")), "key")
+
+
+def test_repeated_keys_and_a_session_that_cuts_files_short_lose_no_rows(spark, out):
+    cutting = spark.newSession()
+    cutting.conf.set("spark.sql.files.maxRecordsPerFile", "12")
+    keys = [1, 2, 3, 4, 5, 10]
+    plain, told = (upserted(cutting, f"{out}/{how}", keys, how, [10, 20]) for how in (None, "new"))
+    assert len(plain.files()) > 3 and values(told.read()) == values(plain.read())
+    for file in told.files():
+        held = values(spark.read.parquet(f"{out}/new/{file.path}"), "key")
+        assert (file.first, file.last) == (held[0], held[-1]) and file.rows >= len(held)
+
+
 def test_of_two_writers_the_later_fails(spark, out):
     first, second = (RangeTable(Location(spark, out), ROWS, "key") for _ in range(2))
     first.upsert(frame(spark, [(1, 1)], ROWS))
